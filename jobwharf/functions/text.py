@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,18 +48,21 @@ def is_filled(text: Column | str) -> Column:
     return as_column(text) != ""
 
 
+def _any_of(terms: Iterable[str]) -> str:
+    """A pattern for any of ``terms``. They are grouped by first character, which is then tested once for all."""
+    groups = groupby(sorted(terms), key=lambda term: term[:1])
+    branches = [f"{re.escape(head)}(?:{'|'.join(re.escape(term[1:]) for term in group)})" for head, group in groups]
+    return "|".join(branches) or "(?!)"
+
+
 def contains_any(text: Column | str, terms: Iterable[str]) -> Column:
     """Whether the lower-cased text holds one of ``terms``, even inside a word. Never null."""
-    patterns = [re.escape(term) for term in terms]
-    if not patterns:
-        return F.lit(False)
-    return F.coalesce(F.lower(text).rlike("|".join(patterns)), F.lit(False))
+    return F.coalesce(F.lower(text).rlike(_any_of(terms)), F.lit(False))
 
 
 def whole_words(text: Column | str, terms: Iterable[str]) -> Column:
     """The ``terms`` that stand in the lower-cased text with no letter or digit beside them, sorted."""
-    choices = "|".join(re.escape(term) for term in terms) or "(?!)"
-    pattern = rf"(?<![\p{{L}}\p{{N}}])({choices})(?![\p{{L}}\p{{N}}])"
+    pattern = rf"(?<![\p{{L}}\p{{N}}])({_any_of(terms)})(?![\p{{L}}\p{{N}}])"
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern))))
 
 

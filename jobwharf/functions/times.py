@@ -64,8 +64,8 @@ def _utc_text(time: Column | str) -> Column:
 
 def format_iso(time: Column | str) -> Column:
     """Like 2024-01-31T10:00:00.250000, which ``parse_iso`` reads back to the microsecond."""
-    fraction = F.format_string(".%06d", F.pmod(F.unix_micros(time), F.lit(1_000_000)))
-    return F.concat(F.translate(format_clock(time), " ", "T"), fraction)
+    micros = F.pmod(F.unix_micros(time), F.lit(1_000_000)).cast("string")
+    return F.concat(F.replace(format_clock(time), F.lit(" "), F.lit("T")), F.lit("."), F.lpad(micros, 6, "0"))
 
 
 def format_clock(time: Column | str) -> Column:

@@ -138,7 +138,6 @@ def selector_coverage(fetches: DataFrame) -> DataFrame:
 
 def _linked_pages(fetches: DataFrame, companies: DataFrame, layout: Layout, host: str) -> DataFrame:
     """Follow each ``(run_id, slug)`` to its board, and each job link there to its page in the same run."""
-    companies = checkpoint(companies.select("run_id", "slug"))
     # Posting pages are most of the data. They need no search for links unless a slug could name one.
     plain_slugs = companies.where(F.col("slug").contains("/")).isEmpty()
     boards = board_pages(fetches.where(urls.is_board("url", host)) if plain_slugs else fetches, host)

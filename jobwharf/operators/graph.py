@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Every pass is checkpointed and works on what is still unsettled."""
+"""Graph algorithms as repeated joins and aggregations. Every pass ends on shared storage."""
 
 from __future__ import annotations
 
@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.operators.grouping import join_lookup
-from jobwharf.storage import checkpoint
-
-
-def _checkpoint_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """Checkpoint ``rows`` and say whether any meets ``condition``."""
-    saved = checkpoint(rows)
-    return saved, not saved.where(condition).isEmpty()
+from jobwharf.storage import checkpoint, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,29 +21,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes about log n passes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges = []
-    is_link = F.col("node") != F.col("neighbour")
-    edges, unsettled = checkpoint(edges), True
-    while unsettled:
-        ends = F.array("node", "neighbour")
-        drawn = F.least(*(_drawn(end, seed=len(merges)) for end in ("node", "neighbour")))
-        offers = edges.select(F.explode(ends).alias("node"), drawn.alias("drawn"))
-        merge = checkpoint(offers.groupBy("node").agg(F.min("drawn").getField("node").alias("component")))
-        merges.append(merge)
-        for _ in ("one end", "the other end"):
-            edges = join_lookup(edges, merge, ["node"], ["neighbour"])
-            edges = edges.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
-        edges, unsettled = _checkpoint_and_test(edges.where(is_link).distinct(), is_link)
+    edges = write_and_read(edges)
+    while not merges or not edges.isEmpty():
+        merges.append(write_and_read(_draw_merges(edges, seed=len(merges))))
+        edges = write_and_read(_merge_ends(edges, merges[-1]))
 
     components = merges.pop()
     while merges:
         later = components.toDF("component", "merged_into")
-        traced = join_lookup(merges.pop(), later, ["component"], ["node"], "left")
+        traced = join_lookup(merges.pop(), later, ["component"], spread_by=["node"], how="left")
         components = traced.select("node", F.coalesce("merged_into", "component").alias("component"))
     return components
 
 
-def _drawn(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
+def _draw_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``component`` that it merges into in this pass."""
+    ends = ("node", "neighbour")
+    lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder")) for end in ends)
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*lots).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["holder"].alias("component"))
+
+
+def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that are left between the merged nodes."""
+    for _ in range(2):
+        renamed = join_lookup(edges, merges, ["node"], spread_by=["neighbour"])
+        edges = renamed.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
+    return edges.where("node != neighbour").distinct()
 
 
 def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) -> DataFrame:
@@ -62,8 +60,8 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) ->
     reach, moving = 1, True
     while moving and reach <= max_hops:
         onward = chains.toDF(*scope, "target", "next_target", "more_hops")
-        extended = join_lookup(chains, onward, [*scope, "target"], ["node"], "left")
-        extended, moving = _checkpoint_and_test(extended, F.col("more_hops") == reach)
+        extended = checkpoint(join_lookup(chains, onward, [*scope, "target"], spread_by=["node"], how="left"))
+        moving = not extended.where(F.col("more_hops") == reach).isEmpty()
         chains = extended.select(
             *scope,
             "node",
@@ -78,18 +76,20 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) ->
 def shortest_depths(nodes: DataFrame, scope: Sequence[str], is_root: Column) -> DataFrame:
     """Breadth-first search within each ``scope`` over distinct ``node`` rows with a ``targets`` array.
 
-    Returns ``scope``, ``node`` and ``depth``, which is null where no root leads to the node. Targets are
-    made distinct before each join, so a node that everything links to costs one row.
+    Returns ``scope``, ``node`` and ``depth``, which is null where no root leads to the node. A level is one
+    aggregation, so a node that everything links to receives one row from each task.
     """
     keys = [*scope, "node"]
     levels = []
     step = nodes.withColumn("reached", is_root)
     for depth in count():
-        step, any_reached = _checkpoint_and_test(step, F.col("reached"))
-        if not any_reached:
+        step = checkpoint(step)
+        frontier, waiting = step.where("reached"), step.where("not reached")
+        if frontier.isEmpty():
             break
-        frontier, waiting = step.where("reached"), step.where("reached is not true").drop("reached")
         levels.append(frontier.select(*keys, F.lit(depth).alias("depth")))
-        linked = frontier.select(*scope, F.explode("targets").alias("node")).distinct()
-        step = waiting.join(linked.withColumn("reached", F.lit(True)), keys, "left")
+        calls = frontier.select(*scope, F.explode("targets").alias("node"), "reached")
+        met = waiting.unionByName(calls, allowMissingColumns=True).groupBy(*keys)
+        step = met.agg(F.any_value("targets", True).alias("targets"), F.bool_or("reached").alias("reached"))
+        step = step.where(F.isnotnull("targets"))
     return reduce(DataFrame.unionByName, levels, step.select(*keys, F.lit(None).cast("int").alias("depth")))

@@ -50,7 +50,7 @@ def run_documents(
     headers = runs.where("total_jobs > 0").withColumn("chunk", part_numbers)
     headers = headers.select("run_id", "chunk", "run_time", companies.alias("companies_processed"))
 
-    documents = parts.join(headers, ["run_id", "chunk"]).withColumns(
+    documents = parts.join(headers.hint("shuffle_hash"), ["run_id", "chunk"]).withColumns(
         {
             "scraped_at": format_iso("run_time"),
             "jobs": F.col("items.posting"),

@@ -46,12 +46,17 @@ def ingest_requests(requests: DataFrame, serving_dir: str, quarantine_dir: str,
 
 
 def upsert_requests(
-    requests: DataFrame, serving_dir: str, quarantine_dir: str, stored: DataFrame | None = None
+    requests: DataFrame,
+    serving_dir: str,
+    quarantine_dir: str,
+    stored: DataFrame | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """Merge pushed postings into the serving table so that it has one row per URL; say what each URL got.
 
     The merge starts from the table's own rows unless ``stored`` gives others. Rows without a URL, pushed
-    or stored, go to the quarantine. The earlier table stands until the merged one is complete.
+    or stored, go to the quarantine, once per ``batch`` name. The earlier table stands until the merged one
+    is complete.
     """
     spark = requests.sparkSession
     table = ServingTable(spark, serving_dir)
@@ -62,10 +67,11 @@ def upsert_requests(
     unkeyed = pushed.unionByName(stored, allowMissingColumns=True).where(or_empty("job_url") == "")
     content = to_json_with_nulls(F.struct("profile_id", *PROFILE_FIELDS))
     rejected = payloads.rejected_entries(entries).union(unkeyed.select("request_id", "position", F.lit("no_url"), content))
-    quarantine_table(spark, quarantine_dir).append(rejected)
+    quarantine_table(spark, quarantine_dir).append(rejected, batch)
 
     merged = checkpoint(merge_by_url(stored, pushed))
-    table.replace(merged.withColumn("profile_id", F.coalesce("profile_id", new_profile_id("job_url"))))
+    profile_id = F.coalesce("profile_id", new_profile_id("job_url"))
+    table.replace(merged.select(profile_id.alias("profile_id"), *PROFILE_FIELDS))
     return merged.select(
         "job_url", "action", "job_title", "company_name", "location", "scraped_at", "profile_id", "request_id"
     )

@@ -40,14 +40,16 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(self._folder(generation)).select(*self._columns())
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add ``rows``. A named batch is added once, however often it is offered."""
+    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
+        """Add ``rows``. A named batch is added once: offered again, it is skipped and False returned."""
         batch = batch or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
-        if not storage.matching_names(self.spark, f"{self.path}/v*/batch={batch}"):
-            folder = f"{self._folder(max(self.generation(), 1))}/batch={batch}"
-            storage.publish(self.spark, folder, lambda draft: self._write(rows, draft))
+        if storage.matching_names(self.spark, f"{self.path}/v*/batch={batch}"):
+            return False
+        folder = f"{self._folder(max(self.generation(), 1))}/batch={batch}"
+        storage.publish(self.spark, folder, lambda draft: self._write(rows, draft))
+        return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from it; until they are complete, it stands."""
@@ -95,13 +97,14 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._winners().drop("revision")
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Apply a named batch once. It must not hold two rows that tie for one key."""
+    def upsert(self, rows: DataFrame, batch: str) -> bool:
+        """Apply a named batch once, like ``Table.append``. It must not hold two rows that tie for one key."""
         generation = self._changes.generation()
         batches = self._changes.batches(generation)
-        self._changes.append(rows.withColumn("revision", _revision(generation, batches)), batch)
+        is_new = self._changes.append(rows.withColumn("revision", _revision(generation, batches)), batch)
         if batches >= self._max_batches:
             self._changes.replace(self._winners())
+        return is_new
 
     def _winners(self) -> DataFrame:
         return last_per_key(self._changes.read(), self._keys, [*self._order, "revision"])

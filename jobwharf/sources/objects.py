@@ -17,6 +17,7 @@ from jobwharf.schemas import LISTING_ENTRY
 from jobwharf.sources.tables import file_stream_options
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 # Characters that are percent-encoded in a file name, each with the places where it needs to be.
 # Spark skips names that start with '.' or '_', Hadoop rejects ':', and '..' would leave the folder.
@@ -85,20 +86,21 @@ def list_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",))
 
 
 def empty_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The files of zero bytes, for which Spark's file sources give no row."""
-    return list_objects(spark, root, folders).where("size_bytes = 0").withColumn("body", F.lit(""))
+    """The JSON files of zero bytes, for which Spark's file sources give no row."""
+    empty = list_objects(spark, root, folders).where("size_bytes = 0 and object_key like '%.json'")
+    return empty.withColumn("body", F.lit(""))
 
 
 def read_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
-    """Every file in ``folders`` under ``root``, at any depth."""
+    """Every JSON file in ``folders`` under ``root``, at any depth."""
     paths = [f"{root}/{folder}" for folder in _folders_present(spark, root, folders)]
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths, **_JSON_FILES)
     return _as_objects(files, root).unionByName(empty_objects(spark, root, folders))
 
 
 def stream_objects(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The non-empty JSON files of one folder under ``root``, each once, as they arrive."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json", **file_stream_options(files_per_batch))
+    reader = reader.options(**_JSON_FILES, **file_stream_options(files_per_batch))
     # As a glob, the path may name a folder that does not exist yet.
     return _as_objects(reader.load(f"{root}/{{{folder}}}"), root)

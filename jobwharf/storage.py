@@ -38,6 +38,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_read(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, by way of a Parquet table, for loops of joins.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes
+    the number has millions of digits and planning stalls. A table has its real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_dir(spark, "pass")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""

@@ -13,9 +13,9 @@ from jobwharf import storage
 def run_batches(
     stream: DataFrame,
     state_dir: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, str], object],
     every: str | None = None,
-    output_mode: str = "update",
+    output_mode: str = "append",
 ) -> None:
     """Call ``handle(rows, name)`` for each batch of new or changed rows, going on from ``state_dir``.
 
@@ -35,3 +35,23 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_stateful(
+    stream: DataFrame,
+    state_dir: str,
+    write: Callable[[DataFrame, str], bool],
+    every: str | None = None,
+    output_mode: str = "update",
+) -> None:
+    """``run_batches`` for a stream that aggregates or joins, with a ``write`` that says if it took the batch.
+
+    Spark saves a batch's state only while its rows are computed. A repeated batch that the table
+    turns down is therefore computed all the same.
+    """
+
+    def handle(rows: DataFrame, name: str) -> None:
+        if not write(rows, name):
+            rows.write.format("noop").mode("append").save()
+
+    run_batches(stream, state_dir, handle, every, output_mode)

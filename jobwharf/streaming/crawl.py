@@ -10,7 +10,7 @@ from jobwharf.functions.html import link_hrefs
 from jobwharf.functions.times import seconds_between
 from jobwharf.operators.pages import successful
 from jobwharf.sinks.tables import Table
-from jobwharf.streaming.batches import run_batches
+from jobwharf.streaming.batches import run_stateful
 from jobwharf.vocabulary import BOARD_HOST, RUN_LIMIT_SECONDS
 
 _LINK_PAIR = (
@@ -55,5 +55,5 @@ def maintain_link_pairs(
 ) -> DataFrame:
     """Append each pair to ``link_pairs`` once, as soon as both of its fetches have arrived."""
     table = link_pairs(fetches.sparkSession, table_dir)
-    run_batches(pair_links(fetches, host), f"{table_dir}/_state", table.append, every, output_mode="append")
+    run_stateful(pair_links(fetches, host), f"{table_dir}/_state", table.append, every, output_mode="append")
     return table.read()

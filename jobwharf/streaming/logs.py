@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobwharf import storage
 from jobwharf.operators.logs import RUN_EVENT, RUN_VERDICT, run_events, run_verdicts, trailing_counts
 from jobwharf.sinks.tables import KeyedTable, Table
-from jobwharf.streaming.batches import run_batches
+from jobwharf.streaming.batches import run_batches, run_stateful
 from jobwharf.vocabulary import LOG_MARKERS, RUN_LIMIT_SECONDS, LogMarkers
 
 
@@ -26,7 +26,7 @@ def maintain_log_windows(
 ) -> DataFrame:
     """Keep ``log_windows`` up to date. The state holds one entry per hour and about two per run."""
     table = log_windows(logs.sparkSession, table_dir)
-    run_batches(trailing_counts(logs, markers), f"{table_dir}/_state", table.upsert, every)
+    run_stateful(trailing_counts(logs, markers), f"{table_dir}/_state", table.upsert, every)
     return table.read()
 
 

@@ -17,7 +17,7 @@ from jobwharf.operators.listing import parse_requests, search_groups, with_match
 from jobwharf.operators.serving import dimension_counts
 from jobwharf.schemas import TEXT_FIELDS, strings
 from jobwharf.sinks.tables import KeyedTable
-from jobwharf.streaming.batches import run_batches
+from jobwharf.streaming.batches import run_batches, run_stateful
 
 
 def current_postings(spark: SparkSession, table_dir: str) -> KeyedTable:
@@ -43,7 +43,7 @@ def serving_counts(spark: SparkSession, table_dir: str) -> KeyedTable:
 def maintain_serving_counts(profiles: DataFrame, table_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``serving_counts`` up to date, writing only the counts that a batch changed."""
     table = serving_counts(profiles.sparkSession, table_dir)
-    run_batches(dimension_counts(profiles), f"{table_dir}/_state", table.upsert, every)
+    run_stateful(dimension_counts(profiles), f"{table_dir}/_state", table.upsert, every)
     return table.read()
 
 
@@ -64,5 +64,5 @@ def maintain_notifications(
         F.min("landed_at").alias("first_landed_at")
     )
     table = notifications(postings.sparkSession, table_dir)
-    run_batches(first_matches, f"{table_dir}/_state", table.upsert, every)
+    run_stateful(first_matches, f"{table_dir}/_state", table.upsert, every)
     return table.read()
