@@ -29,13 +29,14 @@ _OPTIONS = {
     "slug": {"help": "the one company to crawl"},
     "batch": {"help": "a name for this batch; a batch of that name is written only once"},
     "every": {"help": "keep running, with a batch at this interval, like '1 minute'"},
+    "lateness": {"help": "ignore rows that come later than this, like '7 days', to bound the state"},
     "company": {"help": "regular expression for the company's name"},
     "location": {"help": "regular expression for the location"},
     "limit": {"help": "rows on the page, 0 for all (default: %(default)s)", "type": int},
     "skip": {"help": "rows before the page", "type": int},
     "keep_days": {"help": "age at which a file expires (default: %(default)s)", "type": int},
     "test_from": {"help": "ISO-8601 time from which labels are held out", "type": datetime.fromisoformat},
-    "as_of": {"help": "ISO-8601 time of the run, UTC unless it has a zone (default: now)", "type": datetime.fromisoformat},
+    "as_of": {"help": "ISO-8601 time of the run, in UTC by default (default: now)", "type": datetime.fromisoformat},
 }
 
 

@@ -113,7 +113,9 @@ def expire_files(spark: SparkSession, data: str, output: str, as_of: datetime, k
 
 
 @command
-def ingest_requests(spark: SparkSession, data: str, serving: str, quarantine: str, batch: str | None = None) -> DataFrame:
+def ingest_requests(
+    spark: SparkSession, data: str, serving: str, quarantine: str, batch: str | None = None
+) -> DataFrame:
     """Append the pushed requests' postings to the serving table."""
     return ingest.ingest_requests(read_table(spark, data, "push_requests"), serving, quarantine, batch)
 
@@ -126,7 +128,9 @@ def ingest_landing(spark: SparkSession, landing: str, serving: str, quarantine:
 
 
 @command
-def upsert_requests(spark: SparkSession, data: str, serving: str, quarantine: str, batch: str | None = None) -> DataFrame:
+def upsert_requests(
+    spark: SparkSession, data: str, serving: str, quarantine: str, batch: str | None = None
+) -> DataFrame:
     """Merge the pushed requests' postings into the serving table by URL."""
     return ingest.upsert_requests(read_table(spark, data, "push_requests"), serving, quarantine, batch=batch)
 
@@ -174,7 +178,8 @@ def analyse(spark: SparkSession, data: str, output: str, as_of: datetime) -> Dat
 @command
 def analyse_sources(spark: SparkSession, data: str, lake: str, output: str, as_of: datetime) -> DataFrame:
     """Write an analysis report for each lake zone and for the key-value table."""
-    return analysis.analyse_sources(read_objects(spark, lake, ZONES), read_table(spark, data, "kv_records"), output, as_of)
+    objects, records = read_objects(spark, lake, ZONES), read_table(spark, data, "kv_records")
+    return analysis.analyse_sources(objects, records, output, as_of)
 
 
 @command
@@ -239,9 +244,11 @@ def follow_counts(spark: SparkSession, data: str, output: str, every: str | None
 
 
 @command
-def follow_logs(spark: SparkSession, data: str, output: str, every: str | None = None) -> DataFrame:
+def follow_logs(
+    spark: SparkSession, data: str, output: str, every: str | None = None, lateness: str | None = None
+) -> DataFrame:
     """Keep a table of trailing 24-hour counts of run events."""
-    return maintain_log_windows(stream_table(spark, data, "crawler_logs"), output, every)
+    return maintain_log_windows(stream_table(spark, data, "crawler_logs"), output, every, lateness)
 
 
 @command
@@ -252,7 +259,12 @@ def follow_runs(spark: SparkSession, data: str, output: str, every: str | None =
 
 @command
 def follow_links(
-    spark: SparkSession, data: str, output: str, every: str | None = None, host: str = BOARD_HOST
+    spark: SparkSession,
+    data: str,
+    output: str,
+    every: str | None = None,
+    lateness: str | None = None,
+    host: str = BOARD_HOST,
 ) -> DataFrame:
     """Keep a table of job links paired with their fetches."""
-    return maintain_link_pairs(stream_table(spark, data, "crawl_pages"), output, every, host)
+    return maintain_link_pairs(stream_table(spark, data, "crawl_pages"), output, every, lateness, host)

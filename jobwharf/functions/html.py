@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -28,11 +29,11 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-          !--.*?(?:-->|\Z)
-        | (script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-        | (/?[a-z][^\s/>]*+)({_TAG_BODY})>
-        | /?[a-z].*
-        | [!?/][^>]*+>?
+          !--.*?(?:-->|\Z)                                                      # a comment
+        | (script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)   # an element of code
+        | (/?[a-z][^\s/>]*+)({_TAG_BODY})>                                      # a tag and its attributes
+        | /?[a-z].*                                                             # a tag cut short
+        | [!?/][^>]*+>?                                                         # a doctype or the like
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -70,42 +71,58 @@ def read_hrefs(page: str) -> list[str]:
     return [href for href in hrefs if href is not None]
 
 
-def read_texts(page: str, selectors: Sequence[Selector]) -> list[str | None]:
-    """Each selector's text, or None if nothing matches: its trimmed pieces, joined with no separator."""
-    parts = _MARKUP.split(page)
-    pieces = parts[0::4]
-    wanted_tags = {selector.tag for selector in selectors}
-    spans: dict[Selector, list[list[int]]] = {}
-    open_elements: list[tuple[str, list[int]]] = []
-    open_tags: Counter[str] = Counter()
-
-    for next_piece, (tag, tag_body) in enumerate(zip(parts[2::4], parts[3::4]), start=1):
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if tag[0] == "/":
-            closing = open_tags[tag[1:]] > 0
-            while closing:
-                closed, span = open_elements.pop()
-                open_tags[closed] -= 1
-                span[1] = next_piece
-                closing = closed != tag[1:]
-            continue
-        span = [next_piece, next_piece]
-        if not _closes_itself(tag, tag_body):
-            span[1] = len(pieces)
-            open_elements.append((tag, span))
-            open_tags[tag] += 1
-        if tag in wanted_tags:
-            classes = _attribute(tag_body, "class") or ""
-            for css_class in {"", classes, *classes.split()}:
-                spans.setdefault((tag, css_class), []).append(span)
-
-    def text(start: int, end: int) -> str:
-        return "".join([unescape(piece).strip(WHITE_SPACE) for piece in pieces[start:end]])
-
-    found = (spans.get(selector[:2], [])[: None if selector.every else 1] for selector in selectors)
-    return ["\n".join([text(*span) for span in matches]) if matches else None for matches in found]
+class TextReader:
+    """Reads the same selectors from many pages."""
+
+    def __init__(self, selectors: Sequence[Selector]) -> None:
+        self._selectors = selectors
+        # A site's pages repeat the same few tags, so each is worked out once.
+        self._describe = lru_cache(maxsize=4096)(self._describe_tag)
+
+    def _describe_tag(self, tag: str, tag_body: str) -> tuple[str, bool, list[int]]:
+        """The tag's name, whether it closes itself, and the selectors that match it."""
+        name = tag.lower().removeprefix("/")
+        classes = _attribute(tag_body, "class") or ""
+        offered = {(name, css_class) for css_class in ("", classes, *classes.split())}
+        matches = [index for index, each in enumerate(self._selectors) if (each.tag, each.css_class) in offered]
+        return name, _closes_itself(name, tag_body), matches
+
+    def _find_spans(self, tags: list[str | None], tag_bodies: list[str]) -> list[list[list[int]]]:
+        """For each selector, the range of text pieces inside each matching element. Piece i precedes tag i."""
+        spans: list[list[list[int]]] = [[] for _ in self._selectors]
+        open_elements: list[tuple[str, list[int]]] = []
+        open_counts: dict[str, int] = defaultdict(int)
+        for next_piece, (tag, tag_body) in enumerate(zip(tags, tag_bodies), start=1):
+            if tag is None:
+                continue
+            name, is_void, matches = self._describe(tag, tag_body)
+            if tag[0] != "/":
+                span = [next_piece, next_piece if is_void else len(tags) + 1]
+                for index in matches:
+                    spans[index].append(span)
+                if not is_void:
+                    open_elements.append((name, span))
+                    open_counts[name] += 1
+            elif open_counts[name]:
+                closed = None
+                while closed != name:
+                    closed, span = open_elements.pop()
+                    open_counts[closed] -= 1
+                    span[1] = next_piece
+        return spans
+
+    def read(self, page: str) -> list[str | None]:
+        """Each selector's text, or None if nothing matches: its trimmed pieces, joined with no separator."""
+        parts = _MARKUP.split(page)
+        pieces = parts[0::4]
+        texts = []
+        for selector, spans in zip(self._selectors, self._find_spans(parts[2::4], parts[3::4])):
+            lines = [
+                "".join([unescape(piece).strip(WHITE_SPACE) for piece in pieces[start:end]])
+                for start, end in (spans if selector.every else spans[:1])
+            ]
+            texts.append("\n".join(lines) if lines else None)
+        return texts
 
 
 def link_hrefs(body: Column | str) -> Column:
@@ -123,6 +140,7 @@ def element_texts(body: Column | str, selectors: Sequence[Selector]) -> Column:
 
     @F.arrow_udf("array<string>")
     def texts(pages: pa.Array) -> pa.Array:
-        return pa.array([read_texts(page or "", selectors) for page in pages.to_pylist()], pa.list_(pa.string()))
+        reader = TextReader(selectors)
+        return pa.array([reader.read(page or "") for page in pages.to_pylist()], pa.list_(pa.string()))
 
     return texts(body)

@@ -62,7 +62,7 @@ def contains_any(text: Column | str, terms: Iterable[str]) -> Column:
 
 def whole_words(text: Column | str, terms: Iterable[str]) -> Column:
     """The ``terms`` that stand in the lower-cased text with no letter or digit beside them, sorted."""
-    pattern = rf"(?<![\p{{L}}\p{{N}}])({_any_of(terms)})(?![\p{{L}}\p{{N}}])"
+    pattern = rf"(?:^|[^\p{{L}}\p{{N}}])({_any_of(terms)})(?![\p{{L}}\p{{N}}])"
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern))))
 
 

@@ -7,6 +7,8 @@ of ``classify_by_text`` show how much that matters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ INLINE_TERMS = 2_000
 # Slugs of known companies: a list, or a table with the column ``slug``.
 Known = DataFrame | Sequence[str]
 
+_COMPANY_FIELDS = ("company_name", "company_path")
+_SEARCHED_FIELDS = ("company_name", "location", "description")
+
 
 def inline_slugs(known: Known, limit: int = INLINE_TERMS) -> list[str] | None:
     """The known slugs as a list, or None if they are a table of more than ``limit`` rows."""
@@ -53,8 +58,8 @@ def _terms_in_companies(companies: DataFrame, terms: DataFrame) -> DataFrame:
     return found.groupBy(*companies.columns).agg(F.collect_set("term").alias("terms"))
 
 
-def _company_mentions(terms: Sequence[str]) -> Column:
-    return contains_any("company_name", terms) | contains_any("company_path", terms)
+def _mentioned_in(fields: Sequence[str], terms: Sequence[str]) -> Column:
+    return reduce(or_, (contains_any(field, terms) for field in fields))
 
 
 def classify_by_company(
@@ -72,11 +77,11 @@ def classify_by_company(
         postings = join_lookup(keyed, hits, ["_name", "_path"], spread_by=columns, how="left")
         is_known = F.isnotnull("terms")
     else:
-        is_known = _company_mentions(slugs)
+        is_known = _mentioned_in(_COMPANY_FIELDS, slugs)
     reason = (
         F.when(or_empty("company_name") == "", "no_name")
         .when(is_known, "known")
-        .when(_company_mentions(keywords), "keyword")
+        .when(_mentioned_in(_COMPANY_FIELDS, keywords), "keyword")
         .otherwise("none")
     )
     classified = postings.select(*columns, reason.alias("reason"))
@@ -85,18 +90,13 @@ def classify_by_company(
 
 def mentions_region(keywords: Sequence[str] = REGION_KEYWORDS) -> Column:
     """The directory crawler's rule: the company's name, the location or the description holds a keyword."""
-    return contains_any(_searched_text(), keywords)
-
-
-def _searched_text() -> Column:
-    return F.concat_ws(" ", "company_name", "location", "description")
+    return _mentioned_in(_SEARCHED_FIELDS, keywords)
 
 
 def classify_by_text(postings: DataFrame, keywords: Sequence[str] = REGION_KEYWORDS) -> DataFrame:
     """Add ``is_australian`` by the directory crawler's rule, and the stricter ``by_word`` with its ``words``."""
-    matched = postings.withColumns(
-        {"is_australian": mentions_region(keywords), "words": whole_words(_searched_text(), keywords)}
-    )
+    words = whole_words(F.concat_ws(" ", *_SEARCHED_FIELDS), keywords)
+    matched = postings.withColumns({"is_australian": mentions_region(keywords), "words": words})
     return matched.select(*postings.columns, "is_australian", (F.size("words") > 0).alias("by_word"), "words")
 
 

@@ -20,17 +20,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash each time. That shrinks the graph by a constant factor in expectation, so a chain of n nodes
     takes about log n passes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
-    merges = []
+    passes = []
     edges = write_and_read(edges)
-    while not merges or not edges.isEmpty():
-        merges.append(write_and_read(_draw_merges(edges, seed=len(merges))))
-        edges = write_and_read(_merge_ends(edges, merges[-1]))
+    while node_bound := 2 * edges.count():
+        merges = write_and_read(_draw_merges(edges, seed=len(passes)))
+        edges = write_and_read(_merge_ends(edges, merges, node_bound))
+        passes.append((merges, node_bound))
 
-    components = merges.pop()
-    while merges:
+    components, later_bound = edges.toDF("node", "component"), 0
+    for merges, node_bound in reversed(passes):
         later = components.toDF("component", "merged_into")
-        traced = join_lookup(merges.pop(), later, ["component"], spread_by=["node"], how="left")
+        traced = join_lookup(merges, later, ["component"], spread_by=["node"], how="left", lookup_rows=later_bound)
         components = traced.select("node", F.coalesce("merged_into", "component").alias("component"))
+        later_bound = node_bound
     return components
 
 
@@ -42,10 +44,10 @@ def _draw_merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["holder"].alias("component"))
 
 
-def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merges: DataFrame, node_bound: int) -> DataFrame:
     """The edges that are left between the merged nodes."""
     for _ in range(2):
-        renamed = join_lookup(edges, merges, ["node"], spread_by=["neighbour"])
+        renamed = join_lookup(edges, merges, ["node"], spread_by=["neighbour"], lookup_rows=node_bound)
         edges = renamed.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
     return edges.where("node != neighbour").distinct()
 
@@ -57,10 +59,11 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) ->
     more than ``max_hops`` hops. The distance covered doubles with every pass.
     """
     chains = checkpoint(pointers.select(*scope, "node", "target", F.lit(1).alias("hops")))
-    reach, moving = 1, True
+    size = chains.count()
+    reach, moving = 1, size > 0
     while moving and reach <= max_hops:
         onward = chains.toDF(*scope, "target", "next_target", "more_hops")
-        extended = checkpoint(join_lookup(chains, onward, [*scope, "target"], spread_by=["node"], how="left"))
+        extended = checkpoint(join_lookup(chains, onward, [*scope, "target"], ["node"], "left", lookup_rows=size))
         moving = not extended.where(F.col("more_hops") == reach).isEmpty()
         chains = extended.select(
             *scope,

@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A lookup of short values that is known to have no more rows than this is broadcast.
+BROADCAST_ROWS = 100_000
+
 _SALT = "_salt"
 
 
@@ -74,13 +77,21 @@ def with_group_totals(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """An inner or left join to a ``lookup`` with one row per key, for ``rows`` that crowd on some keys.
 
     The rows are salted by ``spread_by``, and a lookup row is copied only to the salts that its key
-    has in use, so rare keys are not copied at all.
+    has in use, so rare keys are not copied at all. A caller that has counted the lookup passes
+    ``lookup_rows``, and a small one is then broadcast instead.
     """
+    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)

@@ -80,7 +80,9 @@ def daily_health(
             F.count_if(F.col("kind") == "load").alias("loaded_rows"),
         )
     )
-    calendar = active_days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    span = active_days.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    days_passed = span.withColumn("passed", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))))
+    calendar = days_passed.select(F.date_add("first_day", "passed").alias("day"))
     alert = (
         F.when(F.col("successes") == 0, "no_success")
         .when(F.col("raw_files") == 0, "no_file")

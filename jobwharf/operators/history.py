@@ -64,7 +64,7 @@ def posting_versions(postings: DataFrame) -> DataFrame:
         F.unhex(F.sha2(description, 256)).alias("digest"),
     )
     seen = dated_sightings(postings).select("job_url", *SIGHTING_ORDER, content.alias("content")).distinct()
-    ordered = OrderedGroups.of(seen, ["job_url"], SIGHTING_ORDER)
+    ordered = OrderedGroups.of(seen, "job_url", SIGHTING_ORDER, sized_by=postings.where(is_filled("job_url")))
     numbered = ordered.with_streak("content", "version").with_next("scraped_at", "next_time").rows()
     versions = numbered.groupBy("job_url", "version", "content").agg(
         F.count("*").alias("sightings"),

@@ -31,19 +31,19 @@ def company_alias_groups(postings: DataFrame) -> DataFrame:
     components = checkpoint(connected_components(edges))
     aliases = with_group_totals(components, ["component"], ["node"], group_path=(F.min, "node"))
     aliases = checkpoint(aliases.select(F.col("node").alias("company_path"), "group_path"))
+    alias_count = aliases.count()
 
-    group_path = F.coalesce("group_path", "company_path")
-    members = boards.select("company_path").distinct().join(aliases, "company_path", "left")
-    members = members.withColumn("group_path", group_path)
-    listings = boards.select("company_path", null_if_empty("job_url").alias("job_url")).distinct()
-    groups = (
-        join_lookup(listings, aliases, ["company_path"], spread_by=["job_url"], how="left")
-        .groupBy(group_path.alias("group_path"))
-        .agg(F.count_distinct("company_path").alias("boards"), F.count_distinct("job_url").alias("urls"))
-    )
-    return join_lookup(members, groups, ["group_path"], spread_by=["company_path"]).select(
-        "company_path", "group_path", "boards", "urls"
+    def with_group(rows: DataFrame) -> DataFrame:
+        grouped = join_lookup(rows, aliases, ["company_path"], rows.columns, "left", lookup_rows=alias_count)
+        return grouped.withColumn("group_path", F.coalesce("group_path", "company_path"))
+
+    listings = with_group(boards.select("company_path", null_if_empty("job_url").alias("job_url")).distinct())
+    groups = listings.groupBy("group_path").agg(
+        F.count_distinct("company_path").alias("boards"), F.count_distinct("job_url").alias("urls")
     )
+    members = with_group(boards.select("company_path").distinct())
+    counted = join_lookup(members, groups, ["group_path"], spread_by=["company_path"])
+    return counted.select("company_path", "group_path", "boards", "urls")
 
 
 def reposted_jobs(postings: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def reposted_jobs(postings: DataFrame) -> DataFrame:
     texts = dated_sightings(postings).withColumn("texts", F.array(name, title, description, location))
     is_described = ~F.array_contains(F.slice("texts", 1, 3), "")
     job = F.when(is_described, F.unhex(F.sha2(F.to_json("texts"), 256)))
-    adverts = first_per_key(texts.select("job_url", *SIGHTING_ORDER, "day", job.alias("job")), ["job_url"], SIGHTING_ORDER)
+    seen = texts.select("job_url", *SIGHTING_ORDER, "day", job.alias("job"))
+    adverts = first_per_key(seen, ["job_url"], SIGHTING_ORDER)
     grouped = with_group_totals(
         checkpoint(adverts.where(F.isnotnull("job"))),
         ["job"],
@@ -90,7 +91,7 @@ def _spelling_fixes(spellings: DataFrame) -> DataFrame:
         .agg(F.max("best").getField("spelling").alias("target"))
     )
     # Counts grow fourfold with every hop, so no chain of slips loops or has more hops than this.
-    return follow_pointers(slips, [], max_hops=32).select(F.col("node").alias("spelling"), F.col("target").alias("meant"))
+    return follow_pointers(slips, [], max_hops=32).select("node", "target").toDF("spelling", "meant")
 
 
 def role_families(postings: DataFrame) -> DataFrame:

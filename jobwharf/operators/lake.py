@@ -44,7 +44,7 @@ def run_documents(
     names the run's companies. A part has a curated twin only if it has Australian postings.
     """
     entry = F.struct("is_australian", F.struct(*POSTING_FIELDS).alias("posting"))
-    parts = pack_in_order(postings, ["run_id"], order, entry, size)
+    parts = pack_in_order(postings, "run_id", order, entry, size)
     part_numbers = F.explode(F.sequence(F.lit(1), chunk_number("total_jobs", size).cast("int")))
     companies = F.when(F.col("chunk") == 1, F.col("companies_processed")).otherwise(F.array())
     headers = runs.where("total_jobs > 0").withColumn("chunk", part_numbers)
@@ -106,7 +106,10 @@ def run_headers(objects: DataFrame) -> DataFrame:
 def header_audit(objects: DataFrame) -> DataFrame:
     """Check each raw document's header against its own postings and against its curated twin's."""
     raw = _headers(objects, [RAW_ZONE]).select(
-        "object_key", F.col("total_jobs").alias("header_jobs"), "jobs", F.col("australian_jobs").alias("header_australian")
+        "object_key",
+        F.col("total_jobs").alias("header_jobs"),
+        "jobs",
+        F.col("australian_jobs").alias("header_australian"),
     )
     twins = _headers(objects, [CURATED_ZONE]).select(
         F.regexp_replace("object_key", f"^{CURATED_ZONE}", RAW_ZONE).alias("object_key"), F.struct("jobs").alias("twin")
@@ -140,7 +143,7 @@ def payload_body(postings: Column) -> Column:
 def run_payloads(postings: DataFrame, size: int = POSTINGS_PER_PAYLOAD) -> DataFrame:
     """Cut each run's postings, by ``record_id``, into payloads: a description of each, and its ``body``."""
     entry = F.struct("record_id", F.struct(*POSTING_FIELDS).alias("posting"))
-    return pack_in_order(postings, ["run_id"], ["record_id"], entry, size).select(
+    return pack_in_order(postings, "run_id", ["record_id"], entry, size).select(
         "run_id",
         "chunk",
         F.lit(SERVING_TABLE_NAME).alias("table_name"),
@@ -153,7 +156,8 @@ def run_payloads(postings: DataFrame, size: int = POSTINGS_PER_PAYLOAD) -> DataF
 
 def document_payloads(objects: DataFrame, size: int = POSTINGS_PER_PAYLOAD) -> DataFrame:
     """Cut each curated document's postings into payloads, as ``body``. Needs no shuffle and works on a stream."""
-    jobs = parse_documents(objects, [CURATED_ZONE]).select(json.member("document", "$.jobs", json.POSTINGS).alias("jobs"))
+    documents = parse_documents(objects, [CURATED_ZONE])
+    jobs = documents.select(json.member("document", "$.jobs", json.POSTINGS).alias("jobs"))
     starts = F.when(F.size("jobs") > 0, F.sequence(F.lit(1), F.size("jobs"), F.lit(size)))
     bodies = F.transform(starts, lambda start: payload_body(F.slice("jobs", start, size)))
     return jobs.select(F.explode(bodies).alias("body"))

@@ -6,12 +6,12 @@ only on the number of labels.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from jobwharf.functions.text import or_empty
 
 # The model is sent to every task. These two bound it at about 100 MB.
-HASH_BUCKETS = 2**15
+HASH_BUCKETS = 2**16
 MAX_LABELS = 200
 
 # Most buckets are empty, so add-one smoothing would outweigh a small training set.
@@ -50,18 +50,16 @@ class TextFeatures:
 
     def add_to(self, postings: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        tokens = {
-            "_key_tokens": F.concat(*(_phrases(field) for field in self.key_fields)),
-            "_prose_tokens": _words(F.concat_ws(" ", *self.prose_fields)),
-        }
-        stages = [
-            HashingTF(inputCol="_key_tokens", outputCol="_key", numFeatures=HASH_BUCKETS, binary=True),
-            HashingTF(inputCol="_prose_tokens", outputCol="_prose", numFeatures=HASH_BUCKETS, binary=True),
-            Normalizer(inputCol="_prose", outputCol="_unit_prose"),
-            VectorAssembler(inputCols=["_key", "_unit_prose"], outputCol="_features"),
-        ]
-        vectors = PipelineModel(stages).transform(postings.withColumns(tokens))
-        return vectors.select(*postings.columns, F.col("_features").alias("features", metadata={}))
+        prose = F.array_distinct(_words(F.concat_ws(" ", *self.prose_fields)))
+        phrases = F.array_distinct(F.concat(*(_phrases(field) for field in self.key_fields)))
+        # Repeating the phrases and then dividing by the greatest count scales the prose down instead.
+        repeats = F.greatest(F.sqrt(F.size("_prose")).cast("int"), F.lit(1))
+        tokens = F.concat(F.flatten(F.array_repeat(phrases, repeats)), "_prose")
+        counted = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=HASH_BUCKETS).transform(
+            postings.withColumn("_prose", prose).withColumn("_tokens", tokens)
+        )
+        scaled = Normalizer(inputCol="_counts", outputCol="features", p=math.inf).transform(counted)
+        return scaled.select(*postings.columns, "features")
 
 
 @dataclass(frozen=True)

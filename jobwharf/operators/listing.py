@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from itertools import islice
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ class Search:
         if self.limit < 0 or self.skip < 0:
             raise ValueError(f"limit and skip must not be negative: limit={self.limit}, skip={self.skip}")
 
+    @property
+    def patterns(self) -> list[tuple[str, str]]:
+        """The columns that are filtered, each with its pattern."""
+        return [test for test in (("company_name", self.company), ("location", self.location)) if test[1]]
+
     @property
     def first(self) -> int:
         """The first position on the page."""
@@ -58,17 +64,30 @@ def _newest_first() -> list[Column]:
 
 
 def _matches(field: str, pattern: str) -> Column:
-    return F.col(field).rlike(f"(?iu){pattern}") if pattern else F.lit(True)
+    return F.col(field).rlike(f"(?diu){pattern}")
+
+
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))
+
+
+def _integers(values: Iterable[int]) -> Column:
+    return F.lit(list(values)).cast("array<bigint>")
 
 
 def with_matching_searches(rows: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
-    """Repeat each row for every search whose patterns it matches, adding that search's ``listing_id``."""
-    matches = cache(_matches)
+    """Repeat each row for every search whose patterns it matches, adding that search's ``listing_id``.
+
+    A pattern that several searches share is run once per row.
+    """
+    tests = sorted({test for search in searches.values() for test in search.patterns})
+    flags = {test: f"_passes_{index}" for index, test in enumerate(tests)}
+    flagged = rows.withColumns({flag: _matches(*test) for test, flag in flags.items()})
     hits = (
-        F.when(matches("company_name", search.company) & matches("location", search.location), listing_id)
+        F.when(_all(F.col(flags[test]) for test in search.patterns), listing_id)
         for listing_id, search in searches.items()
     )
-    listed = rows.withColumn("listing_id", F.explode(F.array(*hits).cast("array<bigint>")))
+    listed = flagged.select(*rows.columns, F.explode(F.array(*hits).cast("array<bigint>")).alias("listing_id"))
     return listed.where(F.isnotnull("listing_id"))
 
 
@@ -98,7 +117,7 @@ def _pages(profiles: DataFrame, searches: Mapping[int, Search]) -> tuple[DataFra
         )
     )
     nearby = matches.join(F.broadcast(one_row_per_search), "listing_id").where("day between oldest_day and newest_day")
-    numbered = OrderedGroups.of(checkpoint(nearby), ["listing_id"], _newest_first()).with_number("number").rows()
+    numbered = OrderedGroups.of(checkpoint(nearby), "listing_id", _newest_first()).with_number("number").rows()
     placed = numbered.withColumn("position", F.col("before") + F.col("number"))
     pages = placed.where("position between first and last").select("listing_id", "position", *profiles.columns, "total")
     return pages, one_row_per_search.select("listing_id", "total", F.isnull("before").alias("is_empty"))
@@ -107,7 +126,7 @@ def _pages(profiles: DataFrame, searches: Mapping[int, Search]) -> tuple[DataFra
 def listing_page(profiles: DataFrame, search: Search = Search()) -> DataFrame:
     """One page of the matching profiles, newest first, with the page's size and the ``total`` of matches."""
     if search.last <= TOP_K_ROWS:
-        matches = profiles.where(_matches("company_name", search.company) & _matches("location", search.location))
+        matches = profiles.where(_all(_matches(*test) for test in search.patterns))
         position = F.row_number().over(Window.orderBy(*_newest_first())).cast("bigint")
         head = matches.orderBy(*_newest_first()).limit(search.last).withColumn("position", position)
         page = head.where(F.col("position") >= search.first).withColumn("total", matches.agg(F.count("*")).scalar())
@@ -143,10 +162,6 @@ def _is_pattern(text: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull()
 
 
-def _integers(values: Iterable[int]) -> Column:
-    return F.lit(list(values)).cast("array<bigint>")
-
-
 def search_groups(parsed_requests: DataFrame) -> Iterator[dict[int, Search]]:
     """The searches by ``listing_id``, in groups that one scan can serve."""
     rows = parsed_requests.select("listing_id", "limit", "skip", "company", "location").toLocalIterator()

@@ -39,10 +39,10 @@ def classed_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFr
     )
 
 
-def run_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:
-    """The distinct starts, successes and failures. On a stream, the events seen so far are kept as state."""
-    events = classed_events(logs, markers).where(F.col("kind").isin("start", "success", "failure"))
-    return events.drop("seconds").distinct()
+def run_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS, lateness: str | None = None) -> DataFrame:
+    """The distinct starts, successes and failures. A stream remembers them for ``lateness``, or for ever."""
+    events = classed_events(logs, markers).where(F.col("kind").isin("start", "success", "failure")).drop("seconds")
+    return (events.withWatermark("time", lateness) if lateness else events).distinct()
 
 
 def event_counts() -> list[Column]:
@@ -75,7 +75,7 @@ def log_health(logs: DataFrame, as_of: datetime, markers: LogMarkers = LOG_MARKE
 def _starts_with_sequel(events: DataFrame) -> DataFrame:
     """Each start among ``run_events``, with the next event of its stream as ``sequel``."""
     events = events.withColumn("event", F.struct("time", "kind", "total_jobs"))
-    paired = OrderedGroups.of(events, ["log_stream"], ["time", "event_id"]).with_next("event", "sequel").rows()
+    paired = OrderedGroups.of(events, "log_stream", ["time", "event_id"]).with_next("event", "sequel").rows()
     return paired.where(_is("start")).select(
         F.col("event_id").alias("start_event_id"), "log_stream", F.col("time").alias("started_at"), "sequel"
     )
@@ -105,9 +105,9 @@ def run_verdicts(events: DataFrame, limit_seconds: int = RUN_LIMIT_SECONDS) -> D
     ).drop("sequel")
 
 
-def trailing_counts(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:
+def trailing_counts(logs: DataFrame, markers: LogMarkers = LOG_MARKERS, lateness: str | None = None) -> DataFrame:
     """Run events and scraped jobs in 24-hour windows that begin every hour. Works on a stream too."""
-    windows = run_events(logs, markers).groupBy(F.window("time", "24 hours", "1 hour"))
+    windows = run_events(logs, markers, lateness).groupBy(F.window("time", "24 hours", "1 hour"))
     counts = windows.agg(*event_counts(), _jobs_scraped())
     return counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counts.columns[1:]

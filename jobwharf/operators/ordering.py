@@ -18,7 +18,8 @@ from jobwharf.storage import checkpoint
 # A group of up to this many rows is never worth slicing, whatever its share of the table.
 SMALL_GROUP_ROWS = 5_000
 
-_SLICE, _ROW = "_slice", "_row"
+_SLICE, _ROW, _CARRY = "_slice", "_row", "_carry"
+_UNSLICED = -1
 
 
 def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -39,11 +40,10 @@ def _running_sum(value: Column | str, window: WindowSpec) -> Column:
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``: each row's place among all rows, from 1 and without gaps."""
     sliced = _sort_into_slices(rows, order)
-    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(_ROW).alias("last_row"))
+    one_row_per_slice = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(_ROW).alias("last_row"))
     shift = _running_sum("size", Window.orderBy(_SLICE)) - F.col("last_row")
-    one_row_per_slice = F.broadcast(slices.select(_SLICE, shift.alias("_shift")))
-    placed = sliced.join(one_row_per_slice, _SLICE)
-    return placed.select(*rows.columns, (F.col(_ROW) + F.col("_shift")).alias("position"))
+    placed = sliced.join(F.broadcast(one_row_per_slice.select(_SLICE, shift.alias(_CARRY))), _SLICE)
+    return placed.select(*rows.columns, (F.col(_ROW) + F.col(_CARRY)).alias("position"))
 
 
 def chunk_number(position: Column | str, size: int) -> Column:
@@ -53,29 +53,41 @@ def chunk_number(position: Column | str, size: int) -> Column:
     return F.ceil(F.try_divide(position, F.lit(size)))
 
 
-def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(SMALL_GROUP_ROWS, total / shuffle_partitions(rows))
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than one shuffle partition's share of the rows. There are fewer than partitions."""
+    sizes = rows.groupBy(key).count()
+    fair_share = rows.agg(F.count("*") / shuffle_partitions(rows)).scalar()
+    hot = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(SMALL_GROUP_ROWS)))
+    return [row[key] for row in hot.collect()]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Window functions over the rows of each key, in order. Keys must not be null.
+    """Window functions over the rows of each non-null key, in order.
 
-    ``OrderedGroups.of(events, ["stream"], ["time"]).with_next("kind", "next_kind").rows()``
+    ``OrderedGroups.of(events, "stream", ["time"]).with_next("kind", "next_kind").rows()``
 
-    ``of`` measures the groups. While none exceeds a task's fair share, this is one plain window.
+    The windows run over pieces. An ordinary group is one piece, and a hot one has a piece in each
+    slice that it reaches. Without a hot group this is one plain window.
     """
 
     frame: DataFrame
-    keys: Sequence[str]
+    key: str
     order: Sequence[Column | str]
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        sliced = _has_hot_group(rows, keys)
-        return cls(_sort_into_slices(rows, [*keys, *order]) if sliced else rows, keys, order, sliced)
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[Column | str], sized_by: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Find and slice the hot groups. ``sized_by`` may give a superset of ``rows`` that is cheaper to count."""
+        hot_keys = _hot_keys(rows if sized_by is None else sized_by, key)
+        if not hot_keys:
+            return cls(rows, key, order, sliced=False)
+        is_hot = F.col(key).isin(hot_keys)
+        ordinary = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNSLICED))
+        slices = _sort_into_slices(rows.where(is_hot), [key, *order])
+        return cls(ordinary.unionByName(slices, allowMissingColumns=True), key, order, sliced=True)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(_SLICE, _ROW)
@@ -84,69 +96,60 @@ class OrderedGroups:
         """Add each row's place in its group, from 1."""
         frame = self.frame.withColumn(name, F.row_number().over(self._within).cast("bigint"))
         if self.sliced:
-            pieces = self._pieces(self.frame, size=F.count("*"))
-            earlier_rows = _running_sum("size", self._across) - F.col("size")
-            frame = self._shifted(frame, name, pieces, earlier_rows)
+            pieces = self._hot_pieces(self.frame, size=F.count("*"))
+            frame = self._shifted(frame, name, pieces, _running_sum("size", self._across) - F.col("size"))
         return replace(self, frame=frame)
 
     def with_next(self, value: str, name: str) -> OrderedGroups:
         """Add the ``value`` of the following row of the group; null in its last row."""
-        if not self.sliced:
-            return replace(self, frame=self.frame.withColumn(name, F.lead(value).over(self._within)))
-        pieces = self._pieces(self.frame, head=F.min_by(value, _ROW))
-        carried = self._carried(self.frame, pieces, F.lead("head").over(self._across))
-        ends_piece = F.lead(_ROW).over(self._within).isNull()
-        following = F.when(ends_piece, F.col("_carry")).otherwise(F.lead(value).over(self._within))
-        return replace(self, frame=carried.withColumn(name, following).drop("_carry"))
+        frame, following = self.frame, F.lead(value).over(self._within)
+        if self.sliced:
+            pieces = self._hot_pieces(frame, head=F.min_by(value, _ROW))
+            frame = self._carried(frame, pieces, F.lead("head").over(self._across))
+            ends_piece = F.lead(_SLICE).over(self._within).isNull()
+            following = F.when(ends_piece, F.col(_CARRY)).otherwise(following)
+        return replace(self, frame=frame.withColumn(name, following).drop(_CARRY))
 
     def with_streak(self, value: str, name: str) -> OrderedGroups:
         """Number the group's unbroken stretches of one non-null ``value``, from 1."""
         changes = ~F.col(value).eqNullSafe(F.lag(value).over(self._within))
-        frame = self.frame.withColumn(name, changes.cast("int"))
-        frame = frame.withColumn(name, _running_sum(name, self._within))
+        frame = self.frame.withColumn(name, changes.cast("int")).withColumn(name, _running_sum(name, self._within))
         if self.sliced:
-            pieces = self._pieces(
-                frame, streaks=F.max(name), head=F.min_by(value, _ROW), tail=F.max_by(value, _ROW)
-            )
-            continued = F.col("head").eqNullSafe(F.lag("tail").over(self._across))
-            pieces = pieces.withColumn("begun", F.col("streaks") - continued.cast("int"))
+            ends = {"head": F.min_by(value, _ROW), "tail": F.max_by(value, _ROW)}
+            continues = F.col("head").eqNullSafe(F.lag("tail").over(self._across))
+            pieces = self._hot_pieces(frame, streaks=F.max(name), **ends)
+            pieces = pieces.withColumn("begun", F.col("streaks") - continues.cast("int"))
             frame = self._shifted(frame, name, pieces, _running_sum("begun", self._across) - F.col("streaks"))
         return replace(self, frame=frame)
 
     @property
     def _within(self) -> WindowSpec:
-        """The rows of one piece: a group's share of a slice, or the whole group if nothing is sliced."""
-        if self.sliced:
-            return Window.partitionBy(*self.keys, _SLICE).orderBy(_ROW)
-        return Window.partitionBy(*self.keys).orderBy(*self.order)
+        """The rows of one piece."""
+        piece = Window.partitionBy(self.key, _SLICE) if self.sliced else Window.partitionBy(self.key)
+        return piece.orderBy(*self.order)
 
     @property
     def _across(self) -> WindowSpec:
         """The pieces of one group."""
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _pieces(self, frame: DataFrame, **facts: Column) -> DataFrame:
-        return frame.groupBy(*self.keys, _SLICE).agg(*(fact.alias(name) for name, fact in facts.items()))
+        return Window.partitionBy(self.key).orderBy(_SLICE)
 
-    def _carried(self, frame: DataFrame, pieces: DataFrame, carry: Column) -> DataFrame:
-        """Add ``_carry`` to the rows of groups that span slices.
+    def _hot_pieces(self, frame: DataFrame, **facts: Column) -> DataFrame:
+        """One row per piece of a hot group. Slices and hot keys are both bounded by the shuffle partitions."""
+        pieces = frame.where(F.col(_SLICE) != _UNSLICED).groupBy(self.key, _SLICE)
+        return pieces.agg(*(fact.alias(name) for name, fact in facts.items()))
 
-        Only a slice's first and last group can do so, which bounds the broadcast at two rows a slice.
-        """
-        spans_slices = F.count("*").over(Window.partitionBy(*self.keys)) > 1
-        carries = pieces.select(*self.keys, _SLICE, carry.alias("_carry"), spans_slices.alias("_spans"))
-        return frame.join(F.broadcast(carries.where("_spans").drop("_spans")), [*self.keys, _SLICE], "left")
+    def _carried(self, frame: DataFrame, hot_pieces: DataFrame, carry: Column) -> DataFrame:
+        carries = F.broadcast(hot_pieces.select(self.key, _SLICE, carry.alias(_CARRY)))
+        return frame.join(carries, [self.key, _SLICE], "left").select(*frame.columns, _CARRY)
 
-    def _shifted(self, frame: DataFrame, name: str, pieces: DataFrame, shift: Column) -> DataFrame:
-        carried = self._carried(frame, pieces, shift)
-        return carried.withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0))).drop("_carry")
+    def _shifted(self, frame: DataFrame, name: str, hot_pieces: DataFrame, shift: Column) -> DataFrame:
+        carried = self._carried(frame, hot_pieces, shift)
+        return carried.withColumn(name, F.col(name) + F.coalesce(_CARRY, F.lit(0))).drop(_CARRY)
 
 
-def pack_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], item: Column, size: int
-) -> DataFrame:
-    """Cut each group into arrays of ``size`` items: ``keys``, ``chunk`` from 1, and ``items`` in order."""
-    numbered = OrderedGroups.of(rows, keys, order).with_number("_number").rows()
+def pack_in_order(rows: DataFrame, key: str, order: Sequence[Column | str], item: Column, size: int) -> DataFrame:
+    """Cut each group into arrays of ``size`` items: ``key``, ``chunk`` from 1, and ``items`` in order."""
+    numbered = OrderedGroups.of(rows, key, order).with_number("_number").rows()
     entries = F.collect_list(F.struct("_number", item.alias("item")))
-    chunks = numbered.groupBy(*keys, chunk_number("_number", size).cast("int").alias("chunk"))
+    chunks = numbered.groupBy(key, chunk_number("_number", size).cast("int").alias("chunk"))
     return chunks.agg(F.sort_array(entries).getField("item").alias("items"))

@@ -65,7 +65,8 @@ def company_profiles(postings: DataFrame) -> DataFrame:
     named = postings.where(F.isnotnull("company_name"))
     leaders = {"top_title": "job_title", "top_department": "department", "top_location": location_label("location")}
     facets = labelled({"row": F.lit("any"), "url": "job_url", **leaders}, "facet", "value")
-    counts = named.select("company_name", facets).where(is_filled("value")).groupBy("company_name", "facet", "value").count()
+    values = named.select("company_name", facets).where(is_filled("value"))
+    counts = values.groupBy("company_name", "facet", "value").count()
 
     def of_facet(facet: str, value: Column) -> Column:
         return F.when(F.col("facet") == facet, value)
@@ -81,10 +82,12 @@ def company_profiles(postings: DataFrame) -> DataFrame:
 
 def company_preview(directory_postings: DataFrame, per_company: int = 2) -> DataFrame:
     """Each company's earliest postings that mention the region, shortened for display."""
-    shown = {name: F.coalesce(name, F.lit("N/A")) for name in ("job_url", "job_title", "location", "department", "team")}
+    fields = ("job_url", "job_title", "location", "department", "team")
+    shown = {field: F.coalesce(field, F.lit("N/A")) for field in fields}
     shown["preview"] = F.concat(F.left(F.coalesce("description", F.lit("N/A")), F.lit(PREVIEW_LENGTH)), F.lit("..."))
     kept = directory_postings.where(mentions_region()).withColumns(shown)
-    return top_per_key(kept, ["company_name"], ["scraped_at", *shown], per_company).select("company_name", "rank", *shown)
+    earliest = top_per_key(kept, ["company_name"], ["scraped_at", *shown], per_company)
+    return earliest.select("company_name", "rank", *shown)
 
 
 def field_completeness(postings: DataFrame) -> DataFrame:

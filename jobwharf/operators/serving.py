@@ -31,8 +31,10 @@ def serving_stats(profiles: DataFrame, top: int = 10) -> DataFrame:
         F.count_if(dimension == "location").alias("total_locations"),
         F.max("latest_scrape").alias("latest_scrape"),
     )
-    ranked = top_per_key(counts.where(dimension != "all"), ["dimension"], [F.desc("jobs"), F.asc_nulls_last("label")], top)
-    return ranked.withColumn("totals", counts.agg(totals).scalar()).select("dimension", "rank", "label", "jobs", "totals.*")
+    largest_first = [F.desc("jobs"), F.asc_nulls_last("label")]
+    ranked = top_per_key(counts.where(dimension != "all"), ["dimension"], largest_first, top)
+    ranked = ranked.withColumn("totals", counts.agg(totals).scalar())
+    return ranked.select("dimension", "rank", "label", "jobs", "totals.*")
 
 
 def daily_summary(profiles: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def job_id_collisions(profiles: DataFrame) -> DataFrame:
         F.count_distinct(null_if_empty("job_url")).alias("urls"),
         F.min("profile_id").alias("first_profile_id"),
     )
-    return ids.where("profiles > 1").withColumn("kind", F.when(F.col("urls") > 1, "different_jobs").otherwise("same_job"))
+    kind = F.when(F.col("urls") > 1, "different_jobs").otherwise("same_job")
+    return ids.where("profiles > 1").withColumn("kind", kind)
 
 
 def new_profile_id(*origin: Column | str) -> Column:
@@ -71,7 +74,8 @@ def merge_by_url(stored: DataFrame, pushed: DataFrame) -> DataFrame:
         versions = last_per_key(profiles.where(is_filled("job_url")), ["job_url"], ["scraped_at", *tie_breakers])
         return versions.select("job_url", tie_breakers[0], F.struct(*PROFILE_FIELDS).alias(side))
 
-    both = newest(stored, "stored", "profile_id").join(newest(pushed, "pushed", "request_id", "position"), "job_url", "full")
+    pushed_versions = newest(pushed, "pushed", "request_id", "position")
+    both = newest(stored, "stored", "profile_id").join(pushed_versions, "job_url", "full")
     is_newer = F.coalesce(F.col("pushed.scraped_at") > F.col("stored.scraped_at"), F.isnotnull("pushed.scraped_at"))
     action = F.when(F.isnull("stored"), "inserted").when(is_newer, "updated").otherwise("kept")
     return both.select(

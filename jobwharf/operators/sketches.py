@@ -32,7 +32,8 @@ def approx_serving_stats(profiles: DataFrame) -> DataFrame:
     sketches = (
         F.theta_sketch_agg(F.concat(F.lit("="), field), _LOG_SKETCH_SIZE).alias(name) for name, field in counted.items()
     )
-    cities = profiles.groupBy(F.coalesce("city", F.lit("other")).alias("city")).agg(F.count("*").alias("jobs"), *sketches)
+    city = F.coalesce("city", F.lit("other")).alias("city")
+    cities = profiles.groupBy(city).agg(F.count("*").alias("jobs"), *sketches)
     overall = cities.agg(
         F.coalesce(F.sum("jobs"), F.lit(0)), *(F.theta_union_agg(name, _LOG_SKETCH_SIZE) for name in counted)
     )
@@ -53,7 +54,10 @@ def approx_top_values(
     partial = (
         values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("field", "merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
     )
     merged = partial.groupBy("field").agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total")

@@ -67,6 +67,7 @@ def analyse_sources(objects: DataFrame, records: DataFrame, output_dir: str, rep
     postings = landed.select(F.col("zone").alias("source"), *PROFILED_COLUMNS).union(
         decode_postings(records).select(F.lit("kv"), *PROFILED_COLUMNS)
     )
-    profile = storage.checkpoint(profile_postings(postings.withColumn("scraped_at", utc_date("scraped_at")), ["source"]))
+    dated = postings.withColumn("scraped_at", utc_date("scraped_at"))
+    profile = storage.checkpoint(profile_postings(dated, ["source"]))
     _write_reports(profile, ["source"], output_dir, report_time)
     return profile

@@ -20,7 +20,8 @@ from jobwharf.schemas import DIRECTORY_TEXT_FIELDS, strings
 from jobwharf.sinks.objects import write_objects
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources.lake import EXPORT_ZONE
-from jobwharf.storage import checkpoint, exists
+from jobwharf.sources.objects import filled_objects
+from jobwharf.storage import checkpoint
 from jobwharf.streaming.ingest import ingest_landed_payloads, push_curated_documents
 from jobwharf.vocabulary import BOARD_HOST, KNOWN_COMPANIES
 
@@ -103,7 +104,7 @@ def export_directory_crawl(
     found = checkpoint(crawl_directory_postings(fetches, companies, host).withColumn("is_kept", mentions_region()))
 
     posting = F.struct("run_id", "slug", *DIRECTORY_TEXT_FIELDS, to_epoch_seconds("scraped_at").alias("scraped_at"))
-    parts = pack_in_order(found.where("is_kept"), ["run_id"], ["slug", "position"], posting, POSTINGS_PER_DOCUMENT)
+    parts = pack_in_order(found.where("is_kept"), "run_id", ["slug", "position"], posting, POSTINGS_PER_DOCUMENT)
     name = document_key(EXPORT_ZONE, "results", F.col("chunk"), F.timestamp_seconds(F.array_max("items.scraped_at")))
     write_objects(parts.select(name.alias("object_key"), to_json_with_nulls("items").alias("body")), export_dir)
 
@@ -113,5 +114,5 @@ def export_directory_crawl(
 
 
 def _read_export(spark: SparkSession, export_dir: str) -> DataFrame:
-    folder = f"{export_dir}/{EXPORT_ZONE}"
-    return spark.read.json([folder] if exists(spark, folder) else [], schema=_EXPORTED_POSTING)
+    files = filled_objects(spark, export_dir, [EXPORT_ZONE])
+    return files.select(F.inline(F.from_json("body", f"array<struct<{_EXPORTED_POSTING}>>")))

@@ -66,7 +66,8 @@ def upsert_requests(
 
     unkeyed = pushed.unionByName(stored, allowMissingColumns=True).where(or_empty("job_url") == "")
     content = to_json_with_nulls(F.struct("profile_id", *PROFILE_FIELDS))
-    rejected = payloads.rejected_entries(entries).union(unkeyed.select("request_id", "position", F.lit("no_url"), content))
+    without_url = unkeyed.select("request_id", "position", F.lit("no_url"), content)
+    rejected = payloads.rejected_entries(entries).union(without_url)
     quarantine_table(spark, quarantine_dir).append(rejected, batch)
 
     merged = checkpoint(merge_by_url(stored, pushed))

@@ -14,7 +14,7 @@ from jobwharf.sinks.landing import write_payloads
 from jobwharf.sinks.objects import write_objects
 from jobwharf.sinks.tables import Table
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
-from jobwharf.sources.objects import read_objects
+from jobwharf.sources.objects import filled_objects
 from jobwharf.vocabulary import KNOWN_COMPANIES
 
 _RUN_LOG = (
@@ -65,7 +65,7 @@ def land_raw_postings(
         F.max("landed_at").alias("run_time"), F.sort_array(F.collect_set("company_path")).alias("companies_processed")
     )
     land_runs(classify_by_company(pending, known), runs, ["record_id"], lake_dir, part_size)
-    return run_headers(read_objects(postings.sparkSession, lake_dir, [RAW_ZONE, CURATED_ZONE]))
+    return run_headers(filled_objects(postings.sparkSession, lake_dir, [RAW_ZONE, CURATED_ZONE]))
 
 
 def push_raw_postings(postings: DataFrame, landing_dir: str, batch: str, known: Known = KNOWN_COMPANIES) -> DataFrame:

@@ -59,7 +59,8 @@ def _train_and_classify(examples: DataFrame, features: TextFeatures, model_dir:
     examples = storage.checkpoint(examples)
     model = TextClassifier.train(examples.where("split = 'train'"), features)
     save_model(spark, model, model_dir)
-    results = storage.checkpoint(model.classify(examples).select("job_url", "split", "label", "predicted", "confidence"))
+    classified = model.classify(examples)
+    results = storage.checkpoint(classified.select("job_url", "split", "label", "predicted", "confidence"))
 
     is_test = F.col("split") == "test"
     report = results.agg(

@@ -22,7 +22,8 @@ SELECT source, 'overview' AS section, 1 AS rank, 'total_jobs' AS label, count(*)
 UNION ALL
 SELECT source, 'overview', 2, 'unique_companies', count(DISTINCT company_name) FROM postings GROUP BY source
 UNION ALL
-SELECT source, section, row_number() OVER (PARTITION BY source, section ORDER BY count(*) DESC, label)::INTEGER AS place,
+SELECT source, section,
+    row_number() OVER (PARTITION BY source, section ORDER BY count(*) DESC, label)::INTEGER AS place,
     label, count(*)
 FROM (SELECT source, unnest(['companies', 'titles', 'departments', 'teams', 'locations', 'scrape_times']) AS section,
           unnest([company_name, job_title, department, team, {LOCATION_LABEL}, scraped_at]) AS label

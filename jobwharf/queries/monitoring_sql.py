@@ -72,7 +72,8 @@ FROM kv_postings"""
 
 _QUALITY = f"""
 SELECT count(*) AS records,
-    count(*) FILTER (list_has_all(json_keys(document), ['job_title', 'company_name', 'description'])) AS complete_records,
+    count(*) FILTER (list_has_all(json_keys(document), ['job_title', 'company_name', 'description']))
+        AS complete_records,
     count(*) FILTER ({mentions("company_name", MONITOR_KEYWORDS)}) AS australian_jobs,
     coalesce(avg(coalesce(length(description), 0)), 0) AS avg_description_length,
     count(DISTINCT company_name) AS companies
@@ -85,7 +86,8 @@ QUALITY_SAMPLE = f"WITH {key_value_postings('(FROM kv_records ORDER BY md5(item_
 
 def _section(name: str, check: str, *counts: str, **formatted: str) -> str:
     values = {**{count: f"{count}::VARCHAR" for count in counts}, **formatted}
-    return f"""SELECT '{name}' AS section, unnest({list(values)}) AS metric, unnest([{", ".join(values.values())}]) AS value
+    return f"""SELECT '{name}' AS section, unnest({list(values)}) AS metric,
+    unnest([{", ".join(values.values())}]) AS value
 FROM ({check})"""
 
 

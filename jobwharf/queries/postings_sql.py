@@ -151,7 +151,8 @@ QUALIFY job_url <> original_url"""
 
 COMPANY_ALIAS_GROUPS = f"""
 WITH RECURSIVE boards AS (
-    SELECT DISTINCT company_path, nullif({fold("company_name")}, '') AS name FROM raw_postings WHERE company_path <> ''),
+    SELECT DISTINCT company_path, nullif({fold("company_name")}, '') AS name
+    FROM raw_postings WHERE company_path <> ''),
 reach AS (
     SELECT company_path, company_path AS reached FROM boards
     UNION

@@ -85,7 +85,8 @@ survivors AS (
 stored_ids AS (
     SELECT job_url, first(profile_id ORDER BY scraped_at DESC NULLS LAST, profile_id DESC) AS stored_id
     FROM job_profiles GROUP BY job_url)
-SELECT job_url, CASE WHEN stored_id IS NULL THEN 'inserted' WHEN request_id IS NULL THEN 'kept' ELSE 'updated' END AS action,
+SELECT job_url,
+    CASE WHEN stored_id IS NULL THEN 'inserted' WHEN request_id IS NULL THEN 'kept' ELSE 'updated' END AS action,
     job_title, company_name, location, seen_at AS scraped_at, stored_id AS profile_id, request_id
 FROM survivors LEFT JOIN stored_ids USING (job_url)"""
 

@@ -34,7 +34,8 @@ def utc(instant: str) -> str:
 def iso_time(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
     local = rf"try_cast(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)"
-    offset = rf"coalesce(try_cast(ltrim(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+') || ':00' AS INTERVAL), INTERVAL 0 SECOND)"
+    zone = rf"ltrim(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+')"
+    offset = f"coalesce(try_cast({zone} || ':00' AS INTERVAL), INTERVAL 0 SECOND)"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {local} - {offset} END"
 
 

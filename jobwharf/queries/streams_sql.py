@@ -5,7 +5,8 @@ from jobwharf.queries.sql_fragments import EVENTS, LAKE, LINKS, MATCHES_SEARCH,
 
 STREAM_LAKE_LOAD = rf"""
 WITH {LAKE}
-SELECT object_key, try_strptime(regexp_extract(object_key, '(\d{{8}}_\d{{6}})\.json$', 1), '%Y%m%d_%H%M%S') AS file_time,
+SELECT object_key,
+    try_strptime(regexp_extract(object_key, '(\d{{8}}_\d{{6}})\.json$', 1), '%Y%m%d_%H%M%S') AS file_time,
     if(jobs IS NULL, 'unreadable', 'loaded') AS outcome, count(position) AS postings,
     count(DISTINCT company_name) AS companies, max(text_time) AS latest_scrape
 FROM lake_files LEFT JOIN lake_postings USING (object_key, zone) WHERE zone = 'raw_data' GROUP BY ALL"""

@@ -6,19 +6,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job here has more generated classes than the default cache holds, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression costs milliseconds each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lake documents are small. This gives a task up to 256 of them instead of 32.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streaming state may outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Results do not depend on these settings, only speed does."""
-    builder = SparkSession.builder.appName("jobwharf").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Results do not depend on its settings, only speed does.
+
+    An SQL setting that comes from ``settings``, spark-submit or the cluster's defaults is left as it is.
+    """
+    builder = SparkSession.builder.appName("jobwharf").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # A file stream would otherwise start a task for each new file just to look at it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    given = spark.conf.getAll
+    for name, value in (_SQL_DEFAULTS | listing).items():
+        if name not in given:
+            spark.conf.set(name, value)
+    return spark

@@ -91,11 +91,16 @@ def empty_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> Dat
     return empty.withColumn("body", F.lit(""))
 
 
-def read_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
-    """Every JSON file in ``folders`` under ``root``, at any depth."""
+def filled_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The JSON files that have content."""
     paths = [f"{root}/{folder}" for folder in _folders_present(spark, root, folders)]
     files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths, **_JSON_FILES)
-    return _as_objects(files, root).unionByName(empty_objects(spark, root, folders))
+    return _as_objects(files, root)
+
+
+def read_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """Every JSON file in ``folders`` under ``root``, at any depth."""
+    return filled_objects(spark, root, folders).unionByName(empty_objects(spark, root, folders))
 
 
 def stream_objects(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> DataFrame:

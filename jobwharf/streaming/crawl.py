@@ -36,13 +36,16 @@ def pair_links(fetches: DataFrame, host: str = BOARD_HOST, max_wait: int = RUN_L
         urls.board_slug("url", host).alias("company_path"),
     )
     postings = pages.where(urls.is_job_link("url")).select(
-        "run_id", F.col("url").alias("job_url"), slot.alias("slot"), F.col("fetch_id").alias("posting_fetch_id"), "fetched_at"
-    )
-    pairs = links.join(postings, ["run_id", "job_url", "slot"])
-    pairs = pairs.withColumn("wait_seconds", seconds_between("listed_at", "fetched_at"))
-    return pairs.where(F.col("wait_seconds").between(0, max_wait)).select(
-        "board_fetch_id", "posting_fetch_id", "run_id", "company_path", "job_url", "wait_seconds"
+        "run_id",
+        F.col("url").alias("job_url"),
+        slot.alias("slot"),
+        F.col("fetch_id").alias("posting_fetch_id"),
+        "fetched_at",
     )
+    in_time = F.expr(f"fetched_at >= listed_at and fetched_at <= listed_at + interval {max_wait:d} seconds")
+    wait = seconds_between("listed_at", "fetched_at").alias("wait_seconds")
+    pairs = links.join(postings, ["run_id", "job_url", "slot"]).where(in_time)
+    return pairs.select("board_fetch_id", "posting_fetch_id", "run_id", "company_path", "job_url", wait)
 
 
 def link_pairs(spark: SparkSession, table_dir: str) -> Table:
@@ -51,9 +54,14 @@ def link_pairs(spark: SparkSession, table_dir: str) -> Table:
 
 
 def maintain_link_pairs(
-    fetches: DataFrame, table_dir: str, every: str | None = None, host: str = BOARD_HOST
+    fetches: DataFrame, table_dir: str, every: str | None = None, lateness: str | None = None, host: str = BOARD_HOST
 ) -> DataFrame:
-    """Append each pair to ``link_pairs`` once, as soon as both of its fetches have arrived."""
+    """Append each pair to ``link_pairs`` once, as soon as both of its fetches have arrived.
+
+    Links and fetches wait for ever, without their bodies. A ``lateness`` like '7 days' bounds that state,
+    at the price of ignoring fetches that come later still.
+    """
     table = link_pairs(fetches.sparkSession, table_dir)
-    run_stateful(pair_links(fetches, host), f"{table_dir}/_state", table.append, every, output_mode="append")
+    pairs = pair_links(fetches.withWatermark("fetched_at", lateness) if lateness else fetches, host)
+    run_stateful(pairs, f"{table_dir}/_state", table.append, every, output_mode="append")
     return table.read()

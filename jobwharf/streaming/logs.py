@@ -22,11 +22,19 @@ def log_windows(spark: SparkSession, table_dir: str) -> KeyedTable:
 
 
 def maintain_log_windows(
-    logs: DataFrame, table_dir: str, every: str | None = None, markers: LogMarkers = LOG_MARKERS
+    logs: DataFrame,
+    table_dir: str,
+    every: str | None = None,
+    lateness: str | None = None,
+    markers: LogMarkers = LOG_MARKERS,
 ) -> DataFrame:
-    """Keep ``log_windows`` up to date. The state holds one entry per hour and about two per run."""
+    """Keep ``log_windows`` up to date.
+
+    The state holds one entry per hour and about two per run. A ``lateness`` like '30 days' bounds it,
+    at the price of ignoring events that come later still.
+    """
     table = log_windows(logs.sparkSession, table_dir)
-    run_stateful(trailing_counts(logs, markers), f"{table_dir}/_state", table.upsert, every)
+    run_stateful(trailing_counts(logs, markers, lateness), f"{table_dir}/_state", table.upsert, every)
     return table.read()
 
 

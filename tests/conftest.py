@@ -20,7 +20,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # Many short queries finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

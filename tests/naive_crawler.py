@@ -71,7 +71,8 @@ class Page(HTMLParser):
 
 def main_reading(body: str | None) -> dict[str, tuple[str, str]]:
     page = Page(body)
-    present = [each for each in ("div.description", "div.content", "div.job-description") if page.text(each) is not None]
+    descriptions = ("div.description", "div.content", "div.job-description")
+    present = [selector for selector in descriptions if page.text(selector) is not None]
     return {
         "job_title": page.first_filled("h1", "h2"),
         "company_name": page.first_filled("div.company-name"),
@@ -135,4 +136,5 @@ class Run:
 
 
 def runs_of(fetches: list[dict]) -> dict[int, Run]:
-    return {run: Run([each for each in fetches if each["run_id"] == run]) for run in {each["run_id"] for each in fetches}}
+    run_ids = {fetch["run_id"] for fetch in fetches}
+    return {run_id: Run([fetch for fetch in fetches if fetch["run_id"] == run_id]) for run_id in run_ids}

@@ -63,10 +63,10 @@ _POSTINGS = [
     _posting(-5, "odd:a", "2024-10-06T02:30:00", location=None),
     _posting(-6, "odd:a", "2024-10-09T00:00:00.5Z", location=""),
     _posting(-7, "odd:a", "2024-10-20T23:30:00-00:45"),
-    _posting(-8, "odd:b", "2024-10-07T00:00:00", job_title=" cook\t", company_name="ODD CO", company_path="odd-2"),
+    _posting(-8, "odd:b", "2024-10-07T00:00:00", job_title="\u00a0cook\t", company_name="ODD CO", company_path="odd-2"),
     _posting(-9, "odd:c", "2024", company_name=" ", company_path=None),
     _posting(-10, "odd:c", "2024-02-30T00:00:00", company_name="Visa", company_path=""),
-    _posting(-11, "odd:c", "2024-10-05T12:00", company_name="ÉCOLE 𝒳", location="　"),
+    _posting(-11, "odd:c", "2024-10-05T12:00", company_name="ÉCOLE 𝒳", location="\u3000"),
     _posting(-12, "odd:d", "2024-10-07T00:00:00", company_name="Odd Two", company_path="odd-2", description=" "),
     _posting(-13, "odd:e", "2024-10-07T00:00:00", company_name="odd two", company_path="Odd-3", description=" "),
 ]
@@ -148,7 +148,7 @@ def _events() -> list[tuple]:
         (86_399_998, "执行时间: 4."),
         (86_399_999, "执行时间: n/a"),
         (86_400_000, "开始执行"),
-        (86_400_000, "fetch failed company= reason=x fetch failed company=a=b reason=c d"),
+        (86_400_000, "fetch failed company= reason=x fetch failed company=a=b reason=c\u00a0d"),
         (86_400_000, None),
     ]
     return [(index - 1000, "odd", day_before + after, 0, message) for index, (after, message) in enumerate(lines)] * 2

@@ -43,7 +43,8 @@ def test_region_model(spark, data_dir, tmp_path):
     labels = stored_records(data_dir, "region_labels")
     spoiled = [{**row, "is_australian": False} if row["labelled_at"] >= at("2024-12-01") else row for row in labels]
     postings = read_table(spark, data_dir, "raw_postings").repartition(5)
-    again = learning.learn_region(postings, frame(spark, "region_labels", spoiled), str(tmp_path / "m"), queries.TEST_FROM)
+    other_labels = frame(spark, "region_labels", spoiled)
+    again = learning.learn_region(postings, other_labels, str(tmp_path / "model"), queries.TEST_FROM)
     assert_rows(again.select("job_url", "score"), scored.select("job_url", "score"))
 
 

@@ -28,12 +28,13 @@ def test_every_command_explains_itself(command, capsys):
 def test_pushed_postings_can_be_listed(run, data_dir, tmp_path):
     landing, serving = tmp_path / "landing", tmp_path / "serving"
     payloads = run("push-postings", data=data_dir, landing=landing, batch="first", show=10_000)
-    run("ingest-landing", landing=landing, serving=serving, quarantine=tmp_path / "quarantine", as_of="2025-01-01", show=0)
+    run("ingest-landing", landing=landing, serving=serving, quarantine=tmp_path / "quarantine", as_of="2025-01-01")
 
     page = run("list-jobs", serving=serving, limit=2, skip=1)
     assert [row["position"] for row in page] == [2, 3]
     assert page[0]["processed_at"] == "2025-01-01T00:00:00.000000Z"
-    assert page[0]["total"] == run("stats", serving=serving)[0]["total_jobs"] == sum(row["postings"] for row in payloads)
+    pushed = sum(payload["postings"] for payload in payloads)
+    assert page[0]["total"] == run("stats", serving=serving)[0]["total_jobs"] == pushed
 
 
 def test_a_query_result_can_be_kept(run, spark, data_dir, tmp_path):

@@ -86,7 +86,7 @@ def test_selector_coverage(spark, data_dir, posting_fetches):
     assert_rows(queries.selector_coverage(spark, data_dir), expected)
 
 
-def test_the_daily_job_lands_and_pushes_exactly_the_crawled_postings(spark, data_dir, fetches, known, crawled, tmp_path):
+def test_the_daily_job_lands_and_pushes_what_it_crawled(spark, data_dir, fetches, known, crawled, tmp_path):
     lake, landing = tmp_path / "lake", tmp_path / "landing"
     summary = crawl.crawl_to_lake(read_table(spark, data_dir, "crawl_pages"), str(lake), str(landing), known)
 
@@ -110,7 +110,8 @@ def test_the_daily_job_lands_and_pushes_exactly_the_crawled_postings(spark, data
     assert all(tuple(job) == POSTING_FIELDS for each in payloads for job in each["data"])
 
     for entry in records(run_log(spark, str(lake)).read()):
-        for pattern, count in ((entry["raw_files"], entry["total_jobs"]), (entry["curated_files"], entry["australian_jobs"])):
+        for files, jobs in (("raw_files", "total_jobs"), ("curated_files", "australian_jobs")):
+            pattern, count = entry[files], entry[jobs]
             assert len(list(lake.glob(pattern))) == 1 if count else pattern is None
 
 

@@ -15,7 +15,7 @@ def check(spark, expression, cases, kind="string"):
 
 
 def test_strip_removes_all_unicode_white_space(spark):
-    check(spark, text.strip("value"), {"\t a b \n": "a b", "　": "", "​x": "​x", None: None})
+    check(spark, text.strip("value"), {"\t a b\u00a0\n": "a b", "\u3000": "", "\u200bx": "\u200bx", None: None})
 
 
 def test_terms_are_plain_substrings(spark):
@@ -25,7 +25,7 @@ def test_terms_are_plain_substrings(spark):
 
 
 def test_whole_words(spark):
-    cases = {"Perth, WA / wa": ("wa",), "éwa wa2 awake": (), "Australian_australia": ("australia", "australian")}
+    cases = {"Perth, WA / wa": ("wa",), "éwa 𝒳wa wa2 awake": (), "Australian_australia": ("australia", "australian")}
     check(spark, text.whole_words("value", ["wa", "australia", "australian"]), cases)
 
 
@@ -77,7 +77,8 @@ def test_a_document_is_exactly_one_json_value(spark):
     cases = {' {"a": 1}\n': '{"a":1}', '{"a": 1, "a": 2}': '{"a":2}', "null": "null"}
     cases |= dict.fromkeys(['{"a": 1} x', '{"a": 1}]', "{} {}", "1, 2", '{"a": 1', "{'a': 1}", "NaN", "", None])
     parsed = json.with_document(frame(spark, "body string", [(body,) for body in cases]), "body")
-    assert {row["body"]: row["text"] for row in records(parsed.select("body", F.to_json("document").alias("text")))} == cases
+    texts = records(parsed.select("body", F.to_json("document").alias("text")))
+    assert {row["body"]: row["text"] for row in texts} == cases
 
 
 def test_json_values_keep_their_kind(spark):
@@ -95,6 +96,6 @@ def test_role_of(spark):
         "Senior Team Lead": "team lead",
         "Front-end Dev": "front end developer",
         "Graduate": "graduate",
-        " (Contract) ": "(contract)",
+        " (Remote) ": "(remote)",
     }
     check(spark, role_of("value"), cases)

@@ -1,15 +1,19 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from jobwharf.operators import graph
+from jobwharf.operators import graph, grouping
 from tests.support import assert_rows, frame, records
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, monkeypatch):
+    """The first passes take the salted joins and the later ones the broadcast."""
+    monkeypatch.setattr(grouping, "BROADCAST_ROWS", 2_000)
     chain = [f"c{number}" for number in random.Random(1).sample(range(2_000), 2_000)]
     star = [f"s{number}" for number in range(300)]
-    edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), ("x", "y"), ("y", "z"), ("z", "x"), ("y", "x")]
+    ring = [("x", "y"), ("y", "z"), ("z", "x"), ("y", "x")]
+    edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *ring]
 
     members = {}
     for row in records(graph.connected_components(frame(spark, "node string, neighbour string", edges))):
@@ -21,8 +25,11 @@ def test_no_edges_give_no_components(spark):
     assert_rows(graph.connected_components(frame(spark, "node string, neighbour string", [])), [])
 
 
-def test_pointers_are_followed_up_to_the_limit_and_within_their_scope(spark):
-    pointers = [(1, node, target) for node, target in ("ab", "bc", "cd", "de", "ef", "xy", "yx", "wx")] + [(2, "a", "b")]
+@pytest.mark.parametrize("broadcast_rows", [0, grouping.BROADCAST_ROWS])
+def test_pointers_are_followed_up_to_the_limit_and_within_their_scope(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(grouping, "BROADCAST_ROWS", broadcast_rows)
+    pointers = [(1, node, target) for node, target in ("ab", "bc", "cd", "de", "ef", "xy", "yx", "wx")]
+    pointers.append((2, "a", "b"))
     ends = graph.follow_pointers(frame(spark, "run int, node string, target string", pointers), ["run"], max_hops=4)
     arrived = [(1, "b", "f", 4), (1, "c", "f", 3), (1, "d", "f", 2), (1, "e", "f", 1), (2, "a", "b", 1)]
     assert_rows(ends, arrived + [(1, node, None, None) for node in "axyw"])

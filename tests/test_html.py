@@ -6,10 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobwharf.functions.html import Selector, read_hrefs, read_texts
+from jobwharf.functions.html import Selector, TextReader, read_hrefs
 from tests.naive_crawler import Page
 
 
+def read_texts(page, selectors):
+    return TextReader(selectors).read(page)
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -18,7 +22,7 @@ from tests.naive_crawler import Page
         ('<div class="X">a</div><div class="x-old">b</div>', None),
         ('<div class="x"></div><div class="x">later</div>', ""),
         ('<div class="x">a <!--c--> b<script>"</div>"</script><style>p{}</style>c</div>', "abc"),
-        ('<div class="x">&nbsp;a &lt; b &amp; 1 < 2　</div>', "a < b & 1 < 2"),
+        ('<div class="x">&nbsp;a &lt; b &amp; 1 < 2\u3000</div>', "a < b & 1 < 2"),
         ('<div class="x"><div>a</div>b</i>c</div>d', "abc"),
         ('<p><div class="x">a<p>b</p>c</p>d</div>', "abc"),
         ('<br><div class="x">a</br>b</div>', "ab"),
@@ -39,8 +43,9 @@ def test_a_class_with_a_space_matches_the_whole_attribute():
 
 
 def test_links():
-    page = """<a href="/a?x=1&amp;y=2"><A\nHREF=/b><a data-href="/no" href = ' /c '><a name="top"><a href><abbr href="/no">
-        <!-- <a href="/no"> --><script>'<a href="/no">'</script><img alt='<a href="/no">'><a title="href=/no" href="/d">"""
+    page = """<a href="/a?x=1&amp;y=2"><A\nHREF=/b><a data-href="/no" href = ' /c '><a name="top"><a href>
+        <abbr href="/no"><!-- <a href="/no"> --><script>'<a href="/no">'</script><img alt='<a href="/no">'>
+        <a title="href=/no" href="/d">"""
     assert read_hrefs(page) == ["/a?x=1&y=2", "/b", " /c ", "", "/d"]
 
 

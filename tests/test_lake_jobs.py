@@ -44,7 +44,8 @@ def test_documents_keep_their_postings_and_runs_stay_apart(spark, tmp_path):
 
 
 def test_a_large_run_continues_in_parts_that_pass_the_audit(spark, tmp_path):
-    rows = [posting(index, company_name="Visa" if index < 5 else "Globex", company_path="xy"[index % 2]) for index in range(10)]
+    names = ["Visa"] * 5 + ["Globex"] * 5
+    rows = [posting(index, company_name=name, company_path="xy"[index % 2]) for index, name in enumerate(names)]
     headers = landing.land_raw_postings(frame(spark, "raw_postings", rows), str(tmp_path), [], part_size=4)
     assert_rows(headers, [(1, "raw_data", LANDED, 10, 5, ["x", "y"]), (1, "australian_jobs", LANDED, 5, None, None)])
 
@@ -66,7 +67,11 @@ def test_payloads_are_written_once_and_pass_validation(spark, tmp_path):
 
 
 def test_loading_quarantines_unreadable_files_and_replaces_the_earlier_load(spark, tmp_path):
-    files = {"raw_data/good.json": '{"jobs": [{"team": "a"}]}', "raw_data/cut.json": '{"jobs": [{', "exports/empty.json": ""}
+    files = {
+        "raw_data/good.json": '{"jobs": [{"team": "a"}]}',
+        "raw_data/cut.json": '{"jobs": [{',
+        "exports/empty.json": "",
+    }
     lake_dir, table_dir, quarantine_dir = (str(tmp_path / name) for name in ("lake", "postings", "quarantine"))
     lake.restore_lake(frame(spark, "object_key string, body string", files.items()), lake_dir)
     for _ in range(2):

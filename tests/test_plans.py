@@ -17,7 +17,8 @@ def plan_of(spark, data_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["keyword_hits", "company_profiles", "serving_stats", "serving_page", "crawler_agreement", "board_freshness"]
+    "name",
+    ["keyword_hits", "company_profiles", "serving_stats", "serving_page", "crawler_agreement", "board_freshness"],
 )
 def test_no_join_compares_all_pairs(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(name))
@@ -25,7 +26,12 @@ def test_no_join_compares_all_pairs(plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "unread"),
-    [("crawl_run_stats", "body"), ("file_inventory", "body"), ("chart_frames", "description"), ("board_changes", "description")],
+    [
+        ("crawl_run_stats", "body"),
+        ("file_inventory", "body"),
+        ("chart_frames", "description"),
+        ("board_changes", "description"),
+    ],
 )
 def test_large_columns_are_read_only_where_needed(plan_of, name, unread):
     schemas = re.findall("ReadSchema: .*", plan_of(name))

@@ -13,7 +13,8 @@ NOW = at("2024-05-01T10:00:00")
 
 def test_analysis_report_and_chart_data(spark, tmp_path):
     places = [("B *Co*", "North Sydney"), ("A\nCo", "sydney"), ("B *Co*", " Oslo"), (None, None)]
-    postings = frame(spark, "raw_postings", [{"company_name": name, "location": place, "team": ""} for name, place in places])
+    rows = [{"company_name": name, "location": place, "team": ""} for name, place in places]
+    postings = frame(spark, "raw_postings", rows)
     analysis.analyse_postings(postings, str(tmp_path), NOW)
 
     assert (tmp_path / "analysis_report_20240501_100000.md").read_text().split("\n\n") == [
@@ -29,7 +30,10 @@ def test_analysis_report_and_chart_data(spark, tmp_path):
     ]
     points = [(point["chart"], point["label"], point["pct"]) for point in json_lines(tmp_path, "chart_data_*.json")]
     assert points == [
-        ("companies", "B *Co*", None), ("companies", "A\nCo", None), ("locations", "Sydney", 66.7), ("locations", "Oslo", 33.3)
+        ("companies", "B *Co*", None),
+        ("companies", "A\nCo", None),
+        ("locations", "Sydney", 66.7),
+        ("locations", "Oslo", 33.3),
     ]
 
 
@@ -57,7 +61,11 @@ def test_a_failing_check_does_not_stop_the_others(spark, tmp_path):
     assert_rows(metrics.where("metric = 'error'").select("section"), [("logs",), ("table",), ("quality",)])
     files = {row["metric"]: row["value"] for row in records(metrics.where("section = 'files'"))}
     assert files == {
-        "total_files": "2", "total_size_mb": "2048.12", "files_last_24h": "1", "latest_key": "a.json", "latest_size_mb": "0.12"
+        "total_files": "2",
+        "total_size_mb": "2048.12",
+        "files_last_24h": "1",
+        "latest_key": "a.json",
+        "latest_size_mb": "0.12",
     }
     report = (tmp_path / "monitoring_report_20240501_100000.md").read_text()
     assert report.count("\n## ") == 4 and report.count("- error: ") == 3 and "- latest_key: a.json" in report
@@ -71,8 +79,13 @@ def test_checks_of_empty_sources(spark):
 
 
 def test_log_markers_and_stream_count_are_parameters(spark):
-    lines = [("old", 'done "total_jobs": 9'), ("new", "begin"), ("new", 'done "total_jobs": 3'), ("new", "took (s): 1.5")]
-    events = frame(spark, "crawler_logs", [(index, stream, index * 1000, 0, text) for index, (stream, text) in enumerate(lines)])
+    lines = [
+        (1, "old", 0, 0, 'done "total_jobs": 9'),
+        (2, "new", 1_000, 0, "begin"),
+        (3, "new", 2_000, 0, 'done "total_jobs": 3'),
+        (4, "new", 3_000, 0, "took (s): 1.5"),
+    ]
+    events = frame(spark, "crawler_logs", lines)
     checked = logs.log_health(events, at("1970-01-02"), LogMarkers("begin", "done", "broke", "took (s)"), streams=1)
     assert_rows(checked, [(at("1970-01-01T00:00:01"), 1, 0, 3, 1.5)])
 

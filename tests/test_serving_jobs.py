@@ -29,16 +29,19 @@ def push(request_id, *elements):
 
 
 def test_ingest_appends_and_quarantines(spark, folders):
-    requests = frame(spark, "push_requests", [push(1, {"job_title": "T", "location": "PERTH"}, 7), push(2), (3, NOW, "{")])
+    rows = [push(1, {"job_title": "T", "location": "PERTH"}, 7), push(2), (3, NOW, "{")]
+    requests = frame(spark, "push_requests", rows)
     answers = ingest.ingest_requests(requests, *folders, batch="monday")
     assert_rows(answers, [(1, "ok", 1, 1), (2, "ok", 0, 0), (3, "not_json", 0, 0)])
 
     ingest.ingest_requests(requests, *folders, batch="monday")
-    assert_rows(ingest.quarantine_table(spark, folders[1]).read(), [(1, 1, "not_object", "7"), (3, None, "not_json", "{")])
+    rejected = ingest.quarantine_table(spark, folders[1]).read()
+    assert_rows(rejected, [(1, 1, "not_object", "7"), (3, None, "not_json", "{")])
 
     ingest.ingest_requests(requests, *folders)
     profiles = ServingTable(spark, folders[0]).read()
-    assert_rows(profiles.select("job_id", "team", "scraped_at", "city"), [("unknown_T_20240501_100000", "", NOW, "perth")] * 2)
+    expected = [("unknown_T_20240501_100000", "", NOW, "perth")] * 2
+    assert_rows(profiles.select("job_id", "team", "scraped_at", "city"), expected)
     assert len(bag(profiles.select("profile_id"))) == 2
 
 
@@ -49,7 +52,8 @@ def test_merging_the_same_requests_again_changes_nothing(spark, folders):
     table = ServingTable(spark, folders[0])
     stored = push(1, sighting("a", "stored", 1), sighting("b", "stored", 3), sighting("b", "older", 2), {})
     ingest.ingest_requests(frame(spark, "push_requests", [stored]), *folders)
-    requests = frame(spark, "push_requests", [push(2, *(sighting(url, "pushed", 3) for url in "abc"), {}), (3, NOW, None)])
+    pushed = push(2, *(sighting(url, "pushed", 3) for url in "abc"), {})
+    requests = frame(spark, "push_requests", [pushed, (3, NOW, None)])
 
     actions = ingest.upsert_requests(requests, *folders, batch="tuesday")
     merged = table.read()
@@ -70,7 +74,8 @@ def test_backfill_appends_each_missing_sighting_once(spark, folders):
 
     for repaired in ([("lost",)], []):
         assert_rows(serving.backfill_from_lake(objects, folders[0], quarantine_dir, NOW).select("job_url"), repaired)
-    assert_rows(ServingTable(spark, folders[0]).read().select("job_url", "status"), [("arrived", "active"), ("lost", "active")])
+    profiles = ServingTable(spark, folders[0]).read()
+    assert_rows(profiles.select("job_url", "status"), [("arrived", "active"), ("lost", "active")])
     assert_rows(file_quarantine(spark, quarantine_dir).read(), [("australian_jobs/b.json",)])
 
 
@@ -102,7 +107,8 @@ def test_listing_page(spark, data_dir, search):
         return not pattern or (value is not None and re.search(pattern, value, re.IGNORECASE))
 
     rows = stored_records(data_dir, "job_profiles")
-    rows = [row for row in rows if matches(search.company, row["company_name"]) and matches(search.location, row["location"])]
+    rows = [row for row in rows if matches(search.company, row["company_name"])]
+    rows = [row for row in rows if matches(search.location, row["location"])]
     rows.sort(key=lambda row: (row["scraped_at"] or at("0001-01-01"), -row["profile_id"]), reverse=True)
     page = list(enumerate(rows, start=1))[search.skip :][: search.limit or None]
     expected = [(position, *(row[name] for name in PROFILE_FIELDS), len(page), len(rows)) for position, row in page]
@@ -131,5 +137,7 @@ def test_the_export_has_every_profile_but_no_internal_id(spark, data_dir, tmp_pa
     places = serving.export_pages(read_table(spark, data_dir, "job_profiles"), str(tmp_path / "pages"))
     exported = json_lines(tmp_path, "pages/*.json")
     assert {tuple(row) for row in exported} == {("page", "position", *PROFILE_FIELDS)}
-    written = [(row["position"], row["page"], row["job_url"], row["scraped_at"] and at(row["scraped_at"])) for row in exported]
+    written = [
+        (row["position"], row["page"], row["job_url"], row["scraped_at"] and at(row["scraped_at"])) for row in exported
+    ]
     assert_rows(places.drop("profile_id"), written)

@@ -52,7 +52,7 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_frequent_values_among_more_than_the_sketch_holds(spark):
-    title = "case when id % 200 = 0 then '' when id % 251 = 1 then 'rare' when id % 3 = 0 then 'hot' else string(id) end"
+    title = "case when id % 200 = 0 then '' when id % 251 = 1 then 'rare' when id % 3 = 0 then 'hot' else hex(id) end"
     titles = spark.range(300_000).select(F.expr(title).alias("job_title"))
     exact = Counter(titles.toArrow()["job_title"].to_pylist())
     assert_frequent_values(records(sketches.approx_top_values(titles, ["job_title"])), "job_title", exact)

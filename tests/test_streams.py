@@ -48,12 +48,13 @@ def watch_runs(logs, folder):
 @pytest.mark.parametrize(
     ("job", "name", "sql"),
     [
-        pytest.param(postings.maintain_current_postings, "raw_postings", streams_sql.STREAM_CURRENT_POSTINGS, id="postings"),
-        pytest.param(postings.maintain_serving_counts, "job_profiles", streams_sql.STREAM_SERVING_COUNTS, id="counts"),
-        pytest.param(maintain_log_windows, "crawler_logs", streams_sql.STREAM_LOG_WINDOWS, id="windows"),
-        pytest.param(watch_runs, "crawler_logs", streams_sql.STREAM_RUN_ALERTS, id="runs"),
-        pytest.param(maintain_link_pairs, "crawl_pages", streams_sql.STREAM_LINK_PAGES, id="links"),
+        (postings.maintain_current_postings, "raw_postings", streams_sql.STREAM_CURRENT_POSTINGS),
+        (postings.maintain_serving_counts, "job_profiles", streams_sql.STREAM_SERVING_COUNTS),
+        (maintain_log_windows, "crawler_logs", streams_sql.STREAM_LOG_WINDOWS),
+        (watch_runs, "crawler_logs", streams_sql.STREAM_RUN_ALERTS),
+        (maintain_link_pairs, "crawl_pages", streams_sql.STREAM_LINK_PAGES),
     ],
+    ids=["postings", "counts", "windows", "runs", "links"],
 )
 def test_maintained_table(interrupted, data_dir, job, name, sql):
     assert_matches_sql(interrupted(name, job), sql, data_dir)
@@ -110,3 +111,18 @@ def test_the_incremental_load_takes_each_file_once_however_old(spark, tmp_path):
             ("raw_data/array.json", None, "unreadable", 0, 0, None),
         ],
     )
+
+
+def test_a_lateness_bound_drops_only_the_rows_beyond_it(spark, tmp_path):
+    def starts_counted(*days):
+        deliver(tmp_path, "crawler_logs", [(day, "w", day * 86_400_000, 0, "开始执行") for day in days])
+        logs = stream_table(spark, str(tmp_path), "crawler_logs")
+        return maintain_log_windows(logs, str(tmp_path / "output"), lateness="5 days").count() / 24
+
+    assert starts_counted(20) == 1
+    assert starts_counted(20, 17, 10) == 2
+
+
+def test_links_are_paired_within_a_lateness_bound(spark, data_dir, tmp_path):
+    pairs = maintain_link_pairs(stream_table(spark, data_dir, "crawl_pages"), str(tmp_path), lateness="1 day")
+    assert_matches_sql(pairs, streams_sql.STREAM_LINK_PAGES, data_dir)
