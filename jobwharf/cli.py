@@ -16,7 +16,7 @@ from jobwharf.queries.catalogue import all_queries
 from jobwharf.session import build_session
 
 _OPTIONS = {
-    "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "QUERY"},
+    "name": {"help": "one of the queries below", "choices": all_queries(), "metavar": "QUERY"},
     "data": {"help": "folder with the input tables"},
     "lake": {"help": "folder of the lake's JSON files"},
     "landing": {"help": "folder where push payloads wait"},
@@ -51,9 +51,15 @@ def _build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name], **presence)
         subparser.add_argument("--result", help="write the whole result to this new folder as Parquet")
         subparser.add_argument("--show", type=int, default=100, help="else print up to this many rows (default: 100)")
+    _list_queries(subparsers.choices["query"])
     return parser
 
 
+def _list_queries(parser: argparse.ArgumentParser) -> None:
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "queries:" + "".join(f"\n  {name:30}{query.__doc__}" for name, query in all_queries().items())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_build_parser().parse_args(arguments))
     job, result_dir, shown = COMMANDS[options.pop("command")], options.pop("result"), options.pop("show")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import contains_any, is_filled, or_empty, whole_words
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import join_lookup, labelled, last_per_key
 from jobwharf.vocabulary import KNOWN_COMPANIES, MONITOR_KEYWORDS, REGION_KEYWORDS
 
 # A vocabulary of up to this many terms is built into the scan's expression. A larger one is joined.
@@ -93,10 +93,13 @@ def mentions_region(keywords: Sequence[str] = REGION_KEYWORDS) -> Column:
     return _mentioned_in(_SEARCHED_FIELDS, keywords)
 
 
+def _region_words(keywords: Sequence[str]) -> Column:
+    return whole_words(F.concat_ws(" ", *_SEARCHED_FIELDS), keywords)
+
+
 def classify_by_text(postings: DataFrame, keywords: Sequence[str] = REGION_KEYWORDS) -> DataFrame:
     """Add ``is_australian`` by the directory crawler's rule, and the stricter ``by_word`` with its ``words``."""
-    words = whole_words(F.concat_ws(" ", *_SEARCHED_FIELDS), keywords)
-    matched = postings.withColumns({"is_australian": mentions_region(keywords), "words": words})
+    matched = postings.withColumns({"is_australian": mentions_region(keywords), "words": _region_words(keywords)})
     return matched.select(*postings.columns, "is_australian", (F.size("words") > 0).alias("by_word"), "words")
 
 
@@ -128,6 +131,29 @@ def classifier_agreement(postings: DataFrame, known: Known = KNOWN_COMPANIES) ->
     return flags.agg(F.count("*").alias("postings"), F.count_distinct("company_path").alias("companies"))
 
 
+def rule_accuracy(postings: DataFrame, labels: DataFrame, known: Known = KNOWN_COMPANIES) -> DataFrame:
+    """Each keyword rule against hand-made labels, going by the last record of every labelled URL."""
+    decided = labels.where(F.isnotnull("is_australian")).select("job_url", F.col("is_australian").alias("label"))
+    texts = postings.select("job_url", "record_id", "company_path", *_SEARCHED_FIELDS)
+    labelled_urls = last_per_key(texts, ["job_url"], ["record_id"]).join(decided, "job_url")
+    rules = {
+        "company": "is_australian",
+        "text": mentions_region(),
+        "word": F.size(_region_words(REGION_KEYWORDS)) > 0,
+        "monitor": contains_any("company_name", MONITOR_KEYWORDS),
+    }
+    verdicts = classify_by_company(labelled_urls, known).select("label", labelled(rules, "rule", "verdict"))
+    hits = F.count_if(F.col("verdict") & F.col("label"))
+    return verdicts.groupBy("rule").agg(
+        F.count("*").alias("urls"),
+        hits.alias("hits"),
+        (F.count_if("verdict") - hits).alias("false_hits"),
+        (F.count_if("label") - hits).alias("misses"),
+        F.try_divide(hits, F.count_if("verdict")).alias("precision"),
+        F.try_divide(hits, F.count_if("label")).alias("recall"),
+    )
+
+
 def company_run_counts(postings: DataFrame, known: Known = KNOWN_COMPANIES) -> DataFrame:
     """All and Australian postings at three levels of ``scope``: 'company' within a run, 'run' and 'all'."""
     names = postings.groupBy("run_id", "company_path", "company_name").count()

@@ -76,9 +76,8 @@ def _starts_with_sequel(events: DataFrame) -> DataFrame:
     """Each start among ``run_events``, with the next event of its stream as ``sequel``."""
     events = events.withColumn("event", F.struct("time", "kind", "total_jobs"))
     paired = OrderedGroups.of(events, "log_stream", ["time", "event_id"]).with_next("event", "sequel").rows()
-    return paired.where(_is("start")).select(
-        F.col("event_id").alias("start_event_id"), "log_stream", F.col("time").alias("started_at"), "sequel"
-    )
+    starts = paired.where(_is("start")).drop("event", "kind", "total_jobs")
+    return starts.withColumnsRenamed({"event_id": "start_event_id", "time": "started_at"})
 
 
 def run_outcomes(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:

@@ -54,11 +54,12 @@ def chunk_number(position: Column | str, size: int) -> Column:
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more than one shuffle partition's share of the rows. There are fewer than partitions."""
-    sizes = rows.groupBy(key).count()
-    fair_share = rows.agg(F.count("*") / shuffle_partitions(rows)).scalar()
-    hot = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(SMALL_GROUP_ROWS)))
-    return [row[key] for row in hot.collect()]
+    """The keys with more than one shuffle partition's share of the rows, which are fewer than the partitions."""
+    partitions = shuffle_partitions(rows)
+    sizes = rows.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    largest = sizes.orderBy(F.desc("count")).limit(partitions).collect()
+    fair_share = rows.count() / partitions if largest else 0
+    return [value for value, size in largest if size > fair_share]
 
 
 @dataclass(frozen=True)

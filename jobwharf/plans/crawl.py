@@ -45,8 +45,8 @@ def crawl_to_lake(
     if slugs is None:
         raise ValueError("too many known companies: every run visits each of them and lists it in its header")
 
-    pending = not_yet_landed(fetches, lake_dir)
-    runs = checkpoint(run_companies(pending, slugs, host).toDF("run_id", "run_time", "companies_processed"))
+    runs = checkpoint(run_companies(fetches, slugs, host).toDF("run_id", "run_time", "companies_processed"))
+    runs, pending = not_yet_landed(runs, fetches, lake_dir)
     companies = runs.select("run_id", F.explode("companies_processed").alias("slug"))
     postings = crawl_main_postings(pending, companies, host).withColumn("scraped_at", format_iso("scraped_at"))
     land_runs(checkpoint(classify_by_company(postings, slugs)), runs, ["company_path", "position"], lake_dir)

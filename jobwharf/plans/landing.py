@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.operators.classify import Known, classify_by_company
+from jobwharf.operators.grouping import BROADCAST_ROWS
 from jobwharf.operators.lake import POSTINGS_PER_DOCUMENT, document_key, run_documents, run_headers, run_payloads
 from jobwharf.sinks.landing import write_payloads
 from jobwharf.sinks.objects import write_objects
@@ -28,9 +29,19 @@ def run_log(spark: SparkSession, lake_dir: str) -> Table:
     return Table(spark, f"{lake_dir}/_run_log", _RUN_LOG)
 
 
-def not_yet_landed(rows: DataFrame, lake_dir: str) -> DataFrame:
-    """The rows whose ``run_id`` is not in the lake's run log."""
-    return rows.join(run_log(rows.sparkSession, lake_dir).read().select("run_id"), "run_id", "left_anti")
+def not_yet_landed(runs: DataFrame, rows: DataFrame, lake_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ``runs`` that are not in the lake's run log, and ``rows`` that include all of theirs.
+
+    The rows are bulky, so they are narrowed down only if the runs are few enough to broadcast. Any
+    others fall away later, when they meet no run.
+    """
+    log = run_log(runs.sparkSession, lake_dir)
+    if log.generation() == 0:
+        return runs, rows
+    runs = storage.checkpoint(runs.join(log.read().select("run_id"), "run_id", "left_anti"))
+    if runs.count() <= BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    return runs, rows
 
 
 def land_runs(
@@ -60,10 +71,10 @@ def land_raw_postings(
     postings: DataFrame, lake_dir: str, known: Known = KNOWN_COMPANIES, part_size: int = POSTINGS_PER_DOCUMENT
 ) -> DataFrame:
     """Land postings that are already extracted, and return the lake's headers per run and zone."""
-    pending = not_yet_landed(postings, lake_dir)
-    runs = pending.groupBy("run_id").agg(
+    runs = postings.groupBy("run_id").agg(
         F.max("landed_at").alias("run_time"), F.sort_array(F.collect_set("company_path")).alias("companies_processed")
     )
+    runs, pending = not_yet_landed(runs, postings, lake_dir)
     land_runs(classify_by_company(pending, known), runs, ["record_id"], lake_dir, part_size)
     return run_headers(filled_objects(postings.sparkSession, lake_dir, [RAW_ZONE, CURATED_ZONE]))
 

@@ -16,31 +16,31 @@ from jobwharf.queries.sql_fragments import (
     utc,
 )
 
-# Profiles each source of a relation named postings.
-_PROFILE = f"""
-SELECT source, 'overview' AS section, 1 AS rank, 'total_jobs' AS label, count(*) AS cnt FROM postings GROUP BY source
-UNION ALL
-SELECT source, 'overview', 2, 'unique_companies', count(DISTINCT company_name) FROM postings GROUP BY source
+
+def _profile(postings: str, by: str = "") -> str:
+    """``by`` is empty, or a column name and a comma."""
+    return f"""
+SELECT {by} 'overview' AS section, unnest([1, 2]) AS rank, unnest(['total_jobs', 'unique_companies']) AS label,
+    unnest(figures) AS cnt
+FROM (SELECT {by} [count(*), count(DISTINCT company_name)] AS figures FROM {postings} GROUP BY ALL)
 UNION ALL
-SELECT source, section,
-    row_number() OVER (PARTITION BY source, section ORDER BY count(*) DESC, label)::INTEGER AS place,
+SELECT {by} section, row_number() OVER (PARTITION BY {by} section ORDER BY count(*) DESC, label)::INTEGER AS place,
     label, count(*)
-FROM (SELECT source, unnest(['companies', 'titles', 'departments', 'teams', 'locations', 'scrape_times']) AS section,
+FROM (SELECT {by} unnest(['companies', 'titles', 'departments', 'teams', 'locations', 'scrape_times']) AS section,
           unnest([company_name, job_title, department, team, {LOCATION_LABEL}, scraped_at]) AS label
-      FROM postings)
-WHERE label IS NOT NULL GROUP BY source, section, label
+      FROM {postings})
+WHERE label IS NOT NULL GROUP BY {by} section, label
 QUALIFY place <= if(section = 'scrape_times', 5, 10)"""
 
-ANALYSIS_REPORT = f"""
-WITH postings AS (SELECT *, 'raw' AS source FROM raw_postings)
-SELECT * EXCLUDE (source) FROM ({_PROFILE})"""
+
+ANALYSIS_REPORT = _profile("raw_postings")
 
 _PROFILED = "company_name, job_title, department, team, location, scraped_at::DATE::VARCHAR AS scraped_at"
 
 SOURCE_ANALYSIS_REPORTS = f"""
 WITH {LAKE}, {key_value_postings()},
 postings AS (SELECT zone AS source, {_PROFILED} FROM lake_postings UNION ALL SELECT 'kv', {_PROFILED} FROM kv_postings)
-{_PROFILE}"""
+{_profile("postings", by="source,")}"""
 
 CHART_FRAMES = f"""
 SELECT chart, rank, label, cnt, CASE WHEN chart = 'locations' THEN ((2000 * cnt + shown) // (2 * shown)) / 10 END AS pct

@@ -99,3 +99,9 @@ def directory_crawl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the directory crawler's Australian postings, and read them back."""
     fetches = read_table_spread(spark, data_dir, "crawl_pages")
     return crawl.export_directory_crawl(fetches, scratch_dir(spark, "export")).postings
+
+
+def directory_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same export, and return how many postings it found and kept for each company."""
+    fetches = read_table_spread(spark, data_dir, "crawl_pages")
+    return crawl.export_directory_crawl(fetches, scratch_dir(spark, "export")).companies

@@ -47,6 +47,12 @@ def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classifier_agreement(*_postings_and_known(spark, data_dir))
 
 
+def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each keyword rule matches the hand-made labels."""
+    postings, known = _postings_and_known(spark, data_dir)
+    return classify.rule_accuracy(postings, read_table(spark, data_dir, "region_labels"), known)
+
+
 def company_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and Australian postings per company and run, per run and overall."""
     return classify.company_run_counts(*_postings_and_known(spark, data_dir))

@@ -21,11 +21,12 @@ WITH {CLASSIFIED}
 SELECT record_id, company_name, company_path, reason, reason IN ('known', 'keyword') AS is_australian
 FROM classified"""
 
-AUSTRALIAN_JOB = rf"""
+_WORDS = rf"list_sort(list_intersect(regexp_extract_all(lower({SEARCHED_TEXT}), '[\pL\pN]+'), {KEYWORDS}))"
+
+AUSTRALIAN_JOB = f"""
 SELECT job_url, company_name, location, {mentions(SEARCHED_TEXT, KEYWORDS)} AS is_australian,
     len(words) > 0 AS by_word, words
-FROM (SELECT *, list_sort(list_intersect(regexp_extract_all(lower({SEARCHED_TEXT}), '[\pL\pN]+'), {KEYWORDS})) AS words
-      FROM raw_postings_b)"""
+FROM (SELECT *, {_WORDS} AS words FROM raw_postings_b)"""
 
 KEYWORD_HITS = f"""
 WITH terms AS (SELECT slug AS term FROM known_companies UNION SELECT unnest({KEYWORDS})),
@@ -44,6 +45,20 @@ SELECT reason IN ('known', 'keyword') AS by_company, {mentions(SEARCHED_TEXT, KE
     count(*) AS postings, count(DISTINCT company_path) AS companies
 FROM classified GROUP BY ALL"""
 
+RULE_ACCURACY = f"""
+WITH {CLASSIFIED},
+last_records AS (FROM classified QUALIFY row_number() OVER (PARTITION BY job_url ORDER BY record_id DESC) = 1),
+verdicts AS (
+    SELECT is_australian, unnest(['company', 'text', 'word', 'monitor']) AS rule,
+        unnest([reason IN ('known', 'keyword'), {mentions(SEARCHED_TEXT, KEYWORDS)}, len({_WORDS}) > 0,
+                {mentions("company_name", MONITOR_KEYWORDS)}]) AS verdict
+    FROM last_records JOIN region_labels USING (job_url) WHERE is_australian IS NOT NULL)
+SELECT rule, count(*) AS urls, count(*) FILTER (verdict AND is_australian) AS hits,
+    count(*) FILTER (verdict AND NOT is_australian) AS false_hits,
+    count(*) FILTER (is_australian AND NOT verdict) AS misses,
+    hits / nullif(hits + false_hits, 0) AS precision, hits / nullif(hits + misses, 0) AS recall
+FROM verdicts GROUP BY rule"""
+
 COMPANY_RUN_COUNTS = f"""
 WITH {CLASSIFIED}
 SELECT CASE grouping(run_id, company_path) WHEN 0 THEN 'company' WHEN 1 THEN 'run' ELSE 'all' END AS scope,

@@ -11,6 +11,7 @@ from jobwharf.plans.ingest import ingest_requests, upsert_requests
 from jobwharf.plans.serving import backfill_from_lake, export_pages, rewrite_table
 from jobwharf.queries import SNAPSHOT_TIME
 from jobwharf.sinks.serving import ServingTable
+from jobwharf.sources import payloads
 from jobwharf.sources.tables import read_table
 from jobwharf.storage import scratch_dir
 
@@ -66,6 +67,11 @@ def push_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_requests(read_table(spark, data_dir, "push_requests"), f"{folder}/serving", f"{folder}/quarantine")
 
 
+def push_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pushed requests and elements that ingestion turns down, and why."""
+    return payloads.rejected_entries(payloads.request_entries(read_table(spark, data_dir, "push_requests")))
+
+
 def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pushed postings with the stored ones by URL, and say what each URL got."""
     folder = scratch_dir(spark, "upsert")

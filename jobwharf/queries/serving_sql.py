@@ -68,6 +68,15 @@ SELECT request_id, outcome, len([e FOR e IN elements IF json_type(e) = 'OBJECT']
     len(elements) - inserted AS quarantined
 FROM requests"""
 
+PUSH_REJECTIONS = f"""
+WITH {PUSHES}
+SELECT request_id, NULL::INTEGER AS position, outcome AS reason, body AS content
+FROM requests JOIN push_requests USING (request_id) WHERE outcome <> 'ok'
+UNION ALL
+SELECT request_id, (place - 1)::INTEGER, 'not_object', coalesce(element::VARCHAR, 'null')
+FROM (SELECT request_id, unnest(elements) AS element, generate_subscripts(elements, 1) AS place FROM requests)
+WHERE json_type(element) IS DISTINCT FROM 'OBJECT'"""
+
 SERVING_UPSERT = f"""
 WITH {PUSHES},
 versions AS (

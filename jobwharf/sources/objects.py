@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.schemas import LISTING_ENTRY
-from jobwharf.sources.tables import file_stream_options
+from jobwharf.sources.tables import FILES_PER_BATCH, file_stream_options
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
@@ -103,7 +103,7 @@ def read_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",))
     return filled_objects(spark, root, folders).unionByName(empty_objects(spark, root, folders))
 
 
-def stream_objects(spark: SparkSession, root: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_objects(spark: SparkSession, root: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The non-empty JSON files of one folder under ``root``, each once, as they arrive."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(**_JSON_FILES, **file_stream_options(files_per_batch))

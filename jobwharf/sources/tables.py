@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf.schemas import INPUT_TABLES
 
+# A stream works off a backlog in batches of this many files, so that a stop costs one batch at most.
+FILES_PER_BATCH = 20_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -18,16 +21,13 @@ def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of a table as its files arrive."""
     reader = spark.readStream.schema(INPUT_TABLES[name]).options(**file_stream_options(files_per_batch))
     # A stream accepts a single file only if its path is a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def file_stream_options(files_per_batch: int | None = None) -> dict[str, str]:
+def file_stream_options(files_per_batch: int = FILES_PER_BATCH) -> dict[str, str]:
     """Options of a file stream that misses nothing; by default Spark ignores a file that is a week late."""
-    options = {"maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options
+    return {"maxFileAge": "36500d", "maxFilesPerTrigger": str(files_per_batch)}

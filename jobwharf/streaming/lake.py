@@ -10,6 +10,7 @@ from jobwharf.plans.lake import file_quarantine, postings_table
 from jobwharf.sinks.tables import Table
 from jobwharf.sources import lake
 from jobwharf.sources.objects import empty_objects, stream_objects
+from jobwharf.sources.tables import FILES_PER_BATCH
 from jobwharf.streaming.batches import run_batches
 
 
@@ -22,7 +23,7 @@ class IncrementalLoad:
         self.loaded = Table(spark, f"{output_dir}/loaded", "object_key string")
         self.quarantine = file_quarantine(spark, f"{output_dir}/quarantine")
 
-    def load_new_files(self, lake_dir: str, files_per_batch: int | None = None) -> None:
+    def load_new_files(self, lake_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Load the raw files that no earlier call has seen, however old they are, and stop."""
         objects = stream_objects(self._spark, lake_dir, lake.RAW_ZONE, files_per_batch)
         entries = lake.document_entries(lake.parse_documents(objects), epoch_times=False)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf import storage
+from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.logs import RUN_EVENT, RUN_VERDICT, run_events, run_verdicts, trailing_counts
 from jobwharf.sinks.tables import KeyedTable, Table
 from jobwharf.streaming.batches import run_batches, run_stateful
@@ -42,7 +43,7 @@ class RunWatch:
     """Alerts for the runs that failed or have not succeeded in time, kept under ``output_dir``.
 
     A late event can overturn a verdict: a run stands as timed out until its success arrives. So the
-    run events are kept, and each batch judges afresh the starts that its events can bear on.
+    run events are kept, and each batch renews the verdicts that its events can bear on.
     """
 
     def __init__(
@@ -58,22 +59,26 @@ class RunWatch:
 
     def follow(self, logs: DataFrame, every: str | None = None) -> DataFrame:
         """Take in a stream of log rows and return the ``alerts``."""
-        run_batches(logs, self._state_dir, self._judge, every)
+        run_batches(logs, self._state_dir, self._take_in, every)
         return self.alerts()
 
     def alerts(self) -> DataFrame:
         return self._verdicts.read().where(F.isnotnull("alert"))
 
-    def _judge(self, logs: DataFrame, batch: str) -> None:
+    def _take_in(self, logs: DataFrame, batch: str) -> None:
         with storage.cached(run_events(logs, self._markers)) as events:
-            earliest, latest = events.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
-            if earliest is None:
-                return
             self._events.append(events, batch)
-        reach = self._limit_seconds * 1_000_000
-        first_start, last_start, last_sequel = (
-            F.timestamp_micros(F.lit(micros)) for micros in (earliest - reach, latest, latest + reach)
-        )
-        nearby = self._events.read().where(F.col("time").between(first_start, last_sequel)).distinct()
-        verdicts = run_verdicts(nearby, self._limit_seconds)
-        self._verdicts.upsert(verdicts.where(F.col("started_at") <= last_start), batch)
+            self._verdicts.upsert(self._verdicts_near(events), batch)
+
+    def _verdicts_near(self, new_events: DataFrame) -> DataFrame:
+        """An event bears on the starts of its log stream up to one time limit before it."""
+        micros, limit = F.unix_micros("time"), self._limit_seconds * 1_000_000
+        spans = new_events.groupBy("log_stream").agg(F.min(micros - limit).alias("since"), F.max(micros).alias("until"))
+        streams, since, until = spans.agg(F.count("*"), F.min("since"), F.max("until") + limit).first()
+
+        # The overall range lets the scan skip the older files.
+        overall = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in (since, until))
+        recent = self._events.read().where(F.col("time").between(*overall))
+        events = join_lookup(recent, spans, ["log_stream"], spread_by=["event_id"], lookup_rows=streams)
+        nearby = events.where(micros.between(F.col("since"), F.col("until") + limit)).distinct()
+        return run_verdicts(nearby, self._limit_seconds).where(F.unix_micros("started_at") <= F.col("until"))

@@ -43,6 +43,8 @@ def serving_counts(spark: SparkSession, table_dir: str) -> KeyedTable:
 def maintain_serving_counts(profiles: DataFrame, table_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``serving_counts`` up to date, writing only the counts that a batch changed."""
     table = serving_counts(profiles.sparkSession, table_dir)
+    nothing_yet = "select 'all' as dimension, string(null) as label, 0L as jobs, timestamp(null) as latest_scrape"
+    table.upsert(profiles.sparkSession.sql(nothing_yet), "start")
     run_stateful(dimension_counts(profiles), f"{table_dir}/_state", table.upsert, every)
     return table.read()
 

@@ -138,15 +138,21 @@ def test_a_crawl_without_postings_writes_no_documents(spark, tmp_path):
 
 
 def test_directory_export(spark, data_dir, fetches):
-    expected = []
+    exported, found = [], Counter()
     for run_id, run in naive.runs_of(fetches).items():
         for slug in run.directory_slugs():
-            for posting in filter(None, map(naive.directory_posting, run.linked_pages(slug))):
+            postings = list(filter(None, map(naive.directory_posting, run.linked_pages(slug))))
+            found[run_id, slug] += len(postings)
+            for posting in postings:
                 *texts, scraped_at = posting.values()
                 searched = "{company_name} {location} {description}".format(**posting).lower()
                 if any(keyword in searched for keyword in REGION_KEYWORDS):
-                    expected.append((run_id, slug, *texts, scraped_at.replace(tzinfo=UTC).timestamp()))
-    assert_rows(queries.directory_crawl_export(spark, data_dir), expected)
+                    exported.append((run_id, slug, *texts, scraped_at.replace(tzinfo=UTC).timestamp()))
+    assert_rows(queries.directory_crawl_export(spark, data_dir), exported)
+
+    kept = Counter(row[:2] for row in exported)
+    counts = [(*company, found[company], kept[company]) for company in found]
+    assert_rows(queries.directory_company_counts(spark, data_dir), counts)
 
 
 def test_exporting_one_company(spark, data_dir, tmp_path):
