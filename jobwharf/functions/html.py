@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
 
 
 class Selector(NamedTuple):
@@ -54,10 +55,15 @@ class Selector(NamedTuple):
         return f"{self.tag}.{self.css_class}" if self.css_class else self.tag
 
 
+def _decode(text: str) -> str:
+    """Replace entities. Python refuses to read a number of thousands of digits, which names no character anyway."""
+    return unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text
+
+
 def _attribute(tag_body: str, wanted: str) -> str | None:
     for name, *values in reversed(_ATTRIBUTE.findall(tag_body)):
         if name.lower() == wanted:
-            return unescape("".join(values))
+            return _decode("".join(values))
     return None
 
 
@@ -118,7 +124,7 @@ class TextReader:
         texts = []
         for selector, spans in zip(self._selectors, self._find_spans(parts[2::4], parts[3::4])):
             lines = [
-                "".join([unescape(piece).strip(WHITE_SPACE) for piece in pieces[start:end]])
+                "".join([_decode(piece).strip(WHITE_SPACE) for piece in pieces[start:end]])
                 for start, end in (spans if selector.every else spans[:1])
             ]
             texts.append("\n".join(lines) if lines else None)
@@ -132,7 +138,7 @@ def link_hrefs(body: Column | str) -> Column:
     def hrefs(pages: pa.Array) -> pa.Array:
         return pa.array([read_hrefs(page or "") for page in pages.to_pylist()], pa.list_(pa.string()))
 
-    return hrefs(body)
+    return hrefs(F.make_valid_utf8(body))
 
 
 def element_texts(body: Column | str, selectors: Sequence[Selector]) -> Column:
@@ -143,4 +149,4 @@ def element_texts(body: Column | str, selectors: Sequence[Selector]) -> Column:
         reader = TextReader(selectors)
         return pa.array([reader.read(page or "") for page in pages.to_pylist()], pa.list_(pa.string()))
 
-    return texts(body)
+    return texts(F.make_valid_utf8(body))

@@ -20,6 +20,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array, typed even when it is empty."""
+    return F.lit(list(values)).cast("array<string>")
+
+
 def strip(text: Column | str) -> Column:
     """``text`` without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import as_column
+from jobwharf.vocabulary import JOB_PATH
 
 
 def absolute(href: Column | str, host: str) -> Column:
@@ -17,7 +18,7 @@ def absolute(href: Column | str, host: str) -> Column:
 
 
 def is_job_link(url: Column | str) -> Column:
-    return as_column(url).contains("/job/")
+    return as_column(url).contains(JOB_PATH)
 
 
 def is_company_link(href: Column | str, min_length: int = 1) -> Column:

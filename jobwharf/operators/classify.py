@@ -13,7 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwharf.functions.text import contains_any, is_filled, or_empty, whole_words
+from jobwharf.functions.evaluation import with_computed
+from jobwharf.functions.text import contains_any, is_filled, or_empty, string_array, whole_words
 from jobwharf.operators.grouping import join_lookup, labelled, last_per_key
 from jobwharf.vocabulary import KNOWN_COMPANIES, MONITOR_KEYWORDS, REGION_KEYWORDS
 
@@ -27,12 +28,12 @@ _COMPANY_FIELDS = ("company_name", "company_path")
 _SEARCHED_FIELDS = ("company_name", "location", "description")
 
 
-def inline_slugs(known: Known, limit: int = INLINE_TERMS) -> list[str] | None:
-    """The known slugs as a list, or None if they are a table of more than ``limit`` rows."""
+def inline_slugs(known: Known) -> list[str] | None:
+    """The known slugs as a list, or None if they are a table of more than ``INLINE_TERMS`` rows."""
     if not isinstance(known, DataFrame):
         return sorted(set(known))
-    rows = known.select("slug").limit(limit + 1).collect()
-    return sorted({row.slug for row in rows}) if len(rows) <= limit else None
+    rows = known.select("slug").limit(INLINE_TERMS + 1).collect()
+    return sorted({row.slug for row in rows}) if len(rows) <= INLINE_TERMS else None
 
 
 def _company_key() -> dict[str, Column]:
@@ -70,7 +71,7 @@ def classify_by_company(
     Adds ``is_australian`` and its ``reason``: 'no_name', 'known', 'keyword' or 'none'.
     """
     columns = postings.columns
-    slugs = inline_slugs(known, INLINE_TERMS)
+    slugs = inline_slugs(known)
     if slugs is None:
         keyed = postings.withColumns(_company_key())
         hits = _terms_in_companies(keyed.select("_name", "_path").distinct(), known.select("slug").toDF("term"))
@@ -106,13 +107,21 @@ def classify_by_text(postings: DataFrame, keywords: Sequence[str] = REGION_KEYWO
 def keyword_hits(postings: DataFrame, known: DataFrame, keywords: Sequence[str] = REGION_KEYWORDS) -> DataFrame:
     """For each term of the company rule, the postings and companies it catches, and those it alone catches."""
     listed = postings.sparkSession.range(1).select(
-        F.explode(F.lit(list(keywords)).cast("array<string>")).alias("term"), F.lit(False).alias("is_known")
+        F.explode(string_array(keywords)).alias("term"), F.lit(False).alias("is_known")
     )
     kind = F.when(F.bool_or("is_known"), "known").otherwise("keyword")
     terms = listed.union(known.select("slug", F.lit(True))).groupBy("term").agg(kind.alias("kind"))
 
     companies = postings.where(is_filled("company_name")).withColumns(_company_key()).groupBy("_name", "_path").count()
-    hits = _terms_in_companies(companies, terms).select(
+    slugs = inline_slugs(known)
+    if slugs is None:
+        matched = _terms_in_companies(companies, terms)
+    else:
+        name, path = F.col("lower_name"), F.col("lower_path")
+        found = F.filter(string_array(sorted({*slugs, *keywords})), lambda t: name.contains(t) | path.contains(t))
+        lowered = companies.withColumns({"lower_name": F.lower("_name"), "lower_path": F.lower("_path")})
+        matched = with_computed(lowered, terms=found)
+    hits = matched.select(
         "_name", "count", F.when(F.size("terms") == 1, F.col("count")).alias("sole"), F.explode("terms").alias("term")
     )
     totals = hits.groupBy("term").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobwharf.functions import json, urls
 from jobwharf.functions.html import link_hrefs
-from jobwharf.functions.text import is_filled
+from jobwharf.functions.text import is_filled, string_array
 from jobwharf.operators.ordering import chunk_number, with_position
 from jobwharf.operators.pages import run_pages, successful
 from jobwharf.vocabulary import BOARD_HOST, COMPANIES_PER_RUN
@@ -37,7 +37,7 @@ def run_companies(fetches: DataFrame, known: Sequence[str], host: str = BOARD_HO
     """Each run's ``started_at`` and ``companies``: the known slugs and those that its home page links."""
     runs = fetches.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
     homes = run_pages(fetches.where(F.col("url") == host), linked=urls.company_slugs(link_hrefs("body")))
-    companies = F.array_union(F.lit(list(known)).cast("array<string>"), F.coalesce("linked", F.array()))
+    companies = F.array_union(string_array(known), F.coalesce("linked", F.array()))
     return runs.join(homes, "run_id", "left").select("run_id", "started_at", F.sort_array(companies).alias("companies"))
 
 

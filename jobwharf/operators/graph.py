@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.operators.grouping import join_lookup
 from jobwharf.storage import checkpoint, write_and_read
 
+# A scope with up to this many nodes and links together is searched inside one task.
+SMALL_SCOPE_SIZE = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(node, neighbour)`` a ``component``, one of its nodes.
@@ -79,20 +83,53 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) ->
 def shortest_depths(nodes: DataFrame, scope: Sequence[str], is_root: Column) -> DataFrame:
     """Breadth-first search within each ``scope`` over distinct ``node`` rows with a ``targets`` array.
 
-    Returns ``scope``, ``node`` and ``depth``, which is null where no root leads to the node. A level is one
-    aggregation, so a node that everything links to receives one row from each task.
+    Returns ``scope``, ``node`` and ``depth``, which is null where no root leads to the node. Scopes are
+    measured first. A small one is searched in one step however deep it is, a large one level by level.
     """
+    nodes = checkpoint(nodes.select(*scope, "node", "targets", is_root.alias("reached")))
+    sizes = nodes.groupBy(*scope).agg(F.sum(F.size("targets") + 1).alias("large_size"))
+    large = checkpoint(sizes.where(F.col("large_size") > SMALL_SCOPE_SIZE))
+    large_scopes = large.count()
+    if not large_scopes:
+        return _search_each_scope(nodes, scope)
+    marked = join_lookup(nodes, large, scope, spread_by=["node"], how="left", lookup_rows=large_scopes)
+    in_small, in_large = (marked.where(test("large_size")).drop("large_size") for test in (F.isnull, F.isnotnull))
+    return _search_each_scope(in_small, scope).unionByName(_search_by_levels(in_large, scope))
+
+
+def _search_each_scope(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    keys = [*scope, "node"]
+
+    def search(group: pa.Table) -> pa.Table:
+        targets_of = dict(zip(group["node"].to_pylist(), group["targets"].to_pylist()))
+        queue = group["node"].filter(group["reached"]).to_pylist()
+        depths = dict.fromkeys(queue, 0)
+        for node in queue:
+            for target in targets_of.get(node, ()):
+                if target not in depths:
+                    depths[target] = depths[node] + 1
+                    queue.append(target)
+        return group.select(keys).append_column("depth", pa.array(map(depths.get, targets_of), pa.int32()))
+
+    return nodes.groupBy(*scope).applyInArrow(search, _unreached(nodes, keys).schema)
+
+
+def _search_by_levels(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A level is one aggregation, so a node that everything links to receives one row from each task."""
     keys = [*scope, "node"]
     levels = []
-    step = nodes.withColumn("reached", is_root)
     for depth in count():
-        step = checkpoint(step)
-        frontier, waiting = step.where("reached"), step.where("not reached")
+        nodes = checkpoint(nodes)
+        frontier, waiting = nodes.where("reached"), nodes.where("not reached")
         if frontier.isEmpty():
             break
         levels.append(frontier.select(*keys, F.lit(depth).alias("depth")))
         calls = frontier.select(*scope, F.explode("targets").alias("node"), "reached")
         met = waiting.unionByName(calls, allowMissingColumns=True).groupBy(*keys)
-        step = met.agg(F.any_value("targets", True).alias("targets"), F.bool_or("reached").alias("reached"))
-        step = step.where(F.isnotnull("targets"))
-    return reduce(DataFrame.unionByName, levels, step.select(*keys, F.lit(None).cast("int").alias("depth")))
+        nodes = met.agg(F.any_value("targets", True).alias("targets"), F.bool_or("reached").alias("reached"))
+        nodes = nodes.where(F.isnotnull("targets"))
+    return reduce(DataFrame.unionByName, levels, _unreached(nodes, keys))
+
+
+def _unreached(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return nodes.select(*keys, F.lit(None).cast("int").alias("depth"))

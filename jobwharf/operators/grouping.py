@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,19 @@ def labelled(values: Mapping[str, Column | str], name: str, value: str) -> Colum
     return F.stack(F.lit(len(values)), *pairs).alias(name, value)
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch.
+
+    On a stream, ``distinct`` has no partial step and would send every copy of a row to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Salt by row content, not at random, so that a retried task sends every row the same way."""
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows))))

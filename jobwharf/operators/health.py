@@ -36,25 +36,41 @@ def file_inventory(listing: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def table_recency(records: DataFrame, as_of: datetime) -> DataFrame:
-    """One row on the key-value table: its records, those scraped in the last 24 hours, and those with no time."""
-    return decode_postings(records).agg(
+def _recency_figures(as_of: datetime) -> list[Column]:
+    return [
         F.count("*").alias("total_items"),
         F.count_if(_is_recent("scraped_at", as_of)).alias("items_last_24h"),
         F.count_if(F.isnull("scraped_at")).alias("without_time"),
-    )
+    ]
 
 
-def data_quality(records: DataFrame, keywords: Sequence[str] = MONITOR_KEYWORDS) -> DataFrame:
-    """One row on the quality of key-value records. One without a description counts as length 0."""
+def _quality_figures(keywords: Sequence[str]) -> list[Column]:
     mean_length = F.try_divide(F.sum(F.length("description")), F.count("*"))
-    return decode_postings(records).agg(
+    return [
         F.count("*").alias("records"),
         F.count_if("is_complete").alias("complete_records"),
         F.count_if(contains_any("company_name", keywords)).alias("australian_jobs"),
         F.coalesce(mean_length, F.lit(0.0)).alias("avg_description_length"),
         F.count_distinct("company_name").alias("companies"),
-    )
+    ]
+
+
+def table_recency(records: DataFrame, as_of: datetime) -> DataFrame:
+    """One row on the key-value table: its records, those scraped in the last 24 hours, and those with no time.
+
+    A record of exactly 24 hours before ``as_of`` is not recent, and one from the future is.
+    """
+    return decode_postings(records).agg(*_recency_figures(as_of))
+
+
+def data_quality(records: DataFrame, keywords: Sequence[str] = MONITOR_KEYWORDS) -> DataFrame:
+    """One row on the quality of key-value records. One without a description counts as length 0."""
+    return decode_postings(records).agg(*_quality_figures(keywords))
+
+
+def recency_and_quality(records: DataFrame, as_of: datetime) -> DataFrame:
+    """``table_recency`` and ``data_quality`` in one row, from one scan."""
+    return decode_postings(records).agg(*_recency_figures(as_of), *_quality_figures(MONITOR_KEYWORDS))
 
 
 def repeatable_sample(records: DataFrame, size: int = 100) -> DataFrame:

@@ -14,8 +14,9 @@ from jobwharf.storage import checkpoint
 
 # A spelling is taken for a slip of one that is at least this many times as common.
 _SLIP_RATIO = 4
-# Shorter words that differ by a letter are usually different words, like baker and maker.
-_SLIP_MIN_LENGTH = 8
+# The lengths at which a slip is looked for. Shorter words that differ by a letter are usually different
+# words, like baker and maker, and a longer text is a sentence, not the name of a role.
+_SLIP_LENGTHS = (8, 80)
 
 
 def company_alias_groups(postings: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _spelling_fixes(spellings: DataFrame) -> DataFrame:
     meet on those shortened forms, and only the commonest of each form is offered, so no pairs are built.
     """
     cut = F.explode(F.sequence(F.lit(1), F.length("spelling") + 1))
-    forms = spellings.where(F.length("spelling") >= _SLIP_MIN_LENGTH).withColumn("cut", cut)
+    forms = spellings.where(F.length("spelling").between(*_SLIP_LENGTHS)).withColumn("cut", cut)
     forms = forms.select("spelling", "postings", F.overlay("spelling", F.lit(""), "cut", 1).alias("form"))
     offers = with_group_totals(forms, ["form"], ["spelling"], best=(F.max, F.struct("postings", "spelling")))
     slips = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobwharf.functions.evaluation import with_computed
 from jobwharf.functions.text import first_contained
 from jobwharf.functions.times import as_utc, instant, seconds_between, utc_date
+from jobwharf.operators.grouping import without_nearby_copies
 from jobwharf.operators.ordering import OrderedGroups
 from jobwharf.vocabulary import LOG_MARKERS, RUN_LIMIT_SECONDS, LogMarkers
 
@@ -42,6 +43,8 @@ def classed_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFr
 def run_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS, lateness: str | None = None) -> DataFrame:
     """The distinct starts, successes and failures. A stream remembers them for ``lateness``, or for ever."""
     events = classed_events(logs, markers).where(F.col("kind").isin("start", "success", "failure")).drop("seconds")
+    if events.isStreaming:
+        events = without_nearby_copies(events)
     return (events.withWatermark("time", lateness) if lateness else events).distinct()
 
 

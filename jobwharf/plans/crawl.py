@@ -95,7 +95,8 @@ def export_directory_crawl(
 ) -> DirectoryExport:
     """The directory crawler's job: export the postings that mention the region, of one company or of all.
 
-    Each run becomes a JSON array under ``exports`` in ``export_dir``; one exported there before stays as it is.
+    Each run becomes a JSON array under ``exports`` in ``export_dir``. Repeating an export adds nothing,
+    but a different choice of companies needs a folder of its own.
     """
     if company is None:
         companies = checkpoint(directory_entries(fetches, host))

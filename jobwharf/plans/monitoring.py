@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.functions.times import as_utc, format_clock
 from jobwharf.operators import health
+from jobwharf.operators.grouping import labelled
 from jobwharf.operators.logs import log_health
 from jobwharf.sinks.markdown import inline_text, render_report
 from jobwharf.sinks.tables import Table
@@ -44,28 +47,41 @@ def _fixed_point(number: str, decimals: int) -> Column:
     return F.replace(F.format_number(number, decimals), F.lit(","))
 
 
-def _run_check(spark: SparkSession, section: str, check: Source) -> DataFrame:
-    """The check's metrics as rows of text, or a single 'error' row if it cannot be computed."""
+def _attempt(spark: SparkSession, check: Source) -> DataFrame:
+    """The check's one row, or a row with only an ``error`` if it cannot be computed."""
     try:
-        values = (_FORMATS.get(name, F.col)(name).cast("string").alias(name) for name in _METRICS[section])
-        result = storage.checkpoint(check().select(*values))
+        return storage.checkpoint(check())
     except Exception as failure:
-        logger.exception("the %s check failed", section)
-        result = spark.range(1).select(F.lit(f"{type(failure).__name__}: {failure}".splitlines()[0]).alias("error"))
-    return result.withColumn("section", F.lit(section)).unpivot("section", None, "metric", "value")
+        logger.exception("a monitoring check failed")
+        message = f"{type(failure).__name__}: {failure}".splitlines()[0]
+        return spark.range(1).select(F.lit(message).alias("error"))
+
+
+def _section_rows(section: str, result: DataFrame) -> DataFrame:
+    """A section's metrics from its check's row, as text."""
+    names = ("error",) if "error" in result.columns else _METRICS[section]
+    values = {name: _FORMATS.get(name, F.col)(name).cast("string") for name in names}
+    return result.select(F.lit(section).alias("section"), labelled(values, "metric", "value"))
 
 
 def monitor(
     spark: SparkSession, logs: Source, listing: Source, records: Source, report_dir: str, as_of: datetime
 ) -> DataFrame:
-    """Check logs, lake and key-value table, write the report, and return ``section``, ``metric`` and ``value``."""
-    checks = {
-        "logs": lambda: log_health(logs(), as_of),
-        "files": lambda: health.file_inventory(listing(), as_of),
-        "table": lambda: health.table_recency(records(), as_of),
-        "quality": lambda: health.data_quality(records()),
-    }
-    metrics = reduce(DataFrame.union, (_run_check(spark, section, check) for section, check in checks.items()))
+    """Check logs, lake and key-value table, write the report, and return ``section``, ``metric`` and ``value``.
+
+    The sources are checked side by side. A section whose source fails has the single metric 'error'.
+    """
+    checks = (
+        lambda: log_health(logs(), as_of),
+        lambda: health.file_inventory(listing(), as_of),
+        lambda: health.recency_and_quality(records(), as_of),
+    )
+    with ThreadPoolExecutor(len(checks)) as pool:
+        attempts = [pool.submit(inheritable_thread_target(spark)(_attempt), spark, check) for check in checks]
+    of_logs, of_files, of_records = (attempt.result() for attempt in attempts)
+    results = {"logs": of_logs, "files": of_files, "table": of_records, "quality": of_records}
+    metrics = reduce(DataFrame.union, (_section_rows(section, result) for section, result in results.items()))
+
     rows = metrics.collect()
     sections = {
         heading: [f"- {row.metric}: {inline_text(row.value)}" for row in rows if row.section == section]

@@ -1,4 +1,4 @@
-"""Default word lists and constants. The operators that use one take it as a parameter."""
+"""Word lists and constants of the domain. Most are the defaults of operators' parameters."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 BOARD_HOST = "https://jobs.example"
 
+# What a URL contains if it leads to a posting.
+JOB_PATH = "/job/"
+
 # The table name that a pushed payload must carry.
 SERVING_TABLE_NAME = "jobsprofiles"
 

@@ -28,6 +28,7 @@ def test_both_vocabularies_are_parameters(spark):
 def test_a_large_vocabulary_is_joined_with_the_same_result(spark, data_dir, monkeypatch):
     monkeypatch.setattr(classify, "INLINE_TERMS", 10)
     assert_matches_sql(queries.australian_company(spark, data_dir), postings_sql.AUSTRALIAN_COMPANY, data_dir)
+    assert_matches_sql(queries.keyword_hits(spark, data_dir), postings_sql.KEYWORD_HITS, data_dir)
 
 
 def test_region_model(spark, data_dir, tmp_path):

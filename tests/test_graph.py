@@ -35,8 +35,23 @@ def test_pointers_are_followed_up_to_the_limit_and_within_their_scope(spark, mon
     assert_rows(ends, arrived + [(1, node, None, None) for node in "axyw"])
 
 
+def line_of_pages(run, length):
+    """Nodes that each link to the next, to the first and to nowhere, with an island; and their depths."""
+    nodes = [(run, str(page), [str(page + 1), "0", "elsewhere"]) for page in range(length)] + [(run, "island", ["0"])]
+    return nodes, [(run, str(page), page) for page in range(length)] + [(run, "island", None)]
+
+
+def depths(spark, nodes):
+    rows = frame(spark, "run int, node string, targets array<string>", nodes)
+    return graph.shortest_depths(rows, ["run"], F.col("node") == "0")
+
+
 def test_depth_has_no_limit(spark):
-    line = [(1, str(page), [str(page + 1), "0", "elsewhere"]) for page in range(32)]
-    nodes = frame(spark, "run int, node string, targets array<string>", [*line, (1, "island", ["0"]), (2, "1", [])])
-    expected = [(1, str(page), page) for page in range(32)] + [(1, "island", None), (2, "1", None)]
-    assert_rows(graph.shortest_depths(nodes, ["run"], F.col("node") == "0"), expected)
+    nodes, expected = line_of_pages(1, 3_000)
+    assert_rows(depths(spark, [*nodes, (2, "1", [])]), [*expected, (2, "1", None)])
+
+
+def test_a_large_scope_is_searched_level_by_level_beside_the_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SMALL_SCOPE_SIZE", 20)
+    (large, large_depths), (small, small_depths) = line_of_pages(1, 32), line_of_pages(2, 3)
+    assert_rows(depths(spark, large + small), large_depths + small_depths)

@@ -5,9 +5,11 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from jobwharf.functions.html import Selector, TextReader, read_hrefs
+from jobwharf.functions.html import Selector, TextReader, element_texts, link_hrefs, read_hrefs
 from tests.naive_crawler import Page
+from tests.support import assert_rows
 
 
 def read_texts(page, selectors):
@@ -57,6 +59,12 @@ def test_hostile_pages_take_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+def test_broken_bytes_and_endless_entities_stop_nothing(spark):
+    body = F.lit(b"<a href=/\xff><h1>a&#" + b"9" * 5_000 + b";b").cast("string")
+    read = spark.range(1).select(link_hrefs(body).alias("links"), element_texts(body, [Selector("h1")]).alias("texts"))
+    assert_rows(read, [(["/\ufffd"], ["a\ufffdb"])])
+
+
 _FRAGMENTS = [
     "<div>", '<div class="x">', "<DIV CLASS=x>", "<div class='y x'>", "<div/>", "</div>", "<span class=x>", "</span>",
     "<h1>", "</H1>", "<p>", "</p>", "<br>", "<br/>", '<a href="/a&amp;b">', "<a href=/c/>", "</a>",

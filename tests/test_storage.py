@@ -15,6 +15,11 @@ from tests.support import assert_rows, at, frame
 SCHEMA = "key string, value int"
 
 
+def test_the_session_keeps_given_settings_and_fills_in_the_rest(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Australia/Sydney"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or storage.shared_dir(spark)
     first, second = (storage.scratch_dir(spark, "job") for _ in range(2))
