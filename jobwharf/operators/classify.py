@@ -166,13 +166,15 @@ def rule_accuracy(postings: DataFrame, labels: DataFrame, known: Known = KNOWN_C
 def company_run_counts(postings: DataFrame, known: Known = KNOWN_COMPANIES) -> DataFrame:
     """All and Australian postings at three levels of ``scope``: 'company' within a run, 'run' and 'all'."""
     names = postings.groupBy("run_id", "company_path", "company_name").count()
-    classified = classify_by_company(names, known)
-    counts = (
-        F.coalesce(F.sum("count"), F.lit(0)).alias("total_jobs"),
-        F.coalesce(F.sum(F.when(F.col("is_australian"), F.col("count"))), F.lit(0)).alias("australian_jobs"),
+    australian = F.when(F.col("is_australian"), F.col("count")).otherwise(0)
+    companies = classify_by_company(names, known).groupBy("run_id", "company_path").agg(
+        F.sum("count").alias("total_jobs"), F.sum(australian).alias("australian_jobs")
     )
-    companies, runs, overall = (
-        classified.groupBy(*keys).agg(*counts).select(F.lit(scope).alias("scope"), "*")
-        for scope, keys in (("company", ["run_id", "company_path"]), ("run", ["run_id"]), ("all", []))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("total_jobs", "australian_jobs")]
+    runs = companies.groupBy("run_id").agg(*sums).withColumn("scope", F.lit("run"))
+    overall = companies.agg(*sums).withColumn("scope", F.lit("all"))
+    return (
+        companies.select(F.lit("company").alias("scope"), "*")
+        .unionByName(runs, allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
     )
-    return companies.unionByName(runs, allowMissingColumns=True).unionByName(overall, allowMissingColumns=True)

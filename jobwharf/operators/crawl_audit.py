@@ -34,7 +34,10 @@ def _hasty_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def run_stats(fetches: DataFrame, limit_seconds: int = RUN_LIMIT_SECONDS) -> DataFrame:
-    """Each run's fetches, errors, repeats and running time, and how often it skipped its pause."""
+    """Each run's fetches, errors, repeats and running time, and how often it skipped its pause.
+
+    A time-out, which has no status, counts as an error. A crawler should wait a second between postings.
+    """
     seconds = seconds_between(F.min("fetched_at"), F.max("fetched_at"))
     runs = fetches.groupBy("run_id").agg(
         F.count("*").alias("fetches"),
@@ -47,7 +50,10 @@ def run_stats(fetches: DataFrame, limit_seconds: int = RUN_LIMIT_SECONDS) -> Dat
 
 
 def job_link_outcomes(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
-    """Per run and board, how many of the linked postings were fetched, redirected, failed or never tried."""
+    """Per run and board, how many of the linked postings were fetched, redirected, failed or never tried.
+
+    ``links`` includes repeats. Each distinct target counts once, under the best that any try of the run got.
+    """
     boards = board_pages(fetches.where(urls.is_board("url", host)), host)
     targets = boards.withColumn("links", F.size("job_urls").cast("bigint")).select(
         "run_id", "slug", "links", F.explode_outer(F.array_distinct("job_urls")).alias("url")
@@ -67,7 +73,11 @@ def job_link_outcomes(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
 
 
 def resolve_redirects(fetches: DataFrame, host: str = BOARD_HOST, max_redirects: int = 30) -> DataFrame:
-    """Where each redirecting URL leads within its run, going by every URL's last answer."""
+    """Where each redirecting URL leads within its run, going by every URL's last answer.
+
+    The ``outcome`` is 'ok' or 'failed' by the final URL's status, 'missing' if the run never fetched it, and
+    'too_many' for a loop or a chain beyond ``max_redirects``.
+    """
     answers = fetches.select("run_id", "url", "fetch_id", "status", "redirect_to")
     answers = last_per_key(answers, ["run_id", "url"], ["fetch_id"])
     redirects = answers.where(F.col("status").isin(*REDIRECT_STATUSES) & is_filled("redirect_to")).select(

@@ -16,7 +16,10 @@ from jobwharf.vocabulary import BOARD_HOST, COMPANIES_PER_RUN
 
 
 def company_universe(fetches: DataFrame, known: DataFrame, host: str = BOARD_HOST) -> DataFrame:
-    """Every slug that is known or that a home page links, with the runs and times that linked it."""
+    """Every slug that is known or that a home page links, with the runs and times that linked it.
+
+    Any link of the form ``/slug`` counts, so a page like ``/about`` passes for a company.
+    """
     slugs = F.explode(urls.company_slugs(link_hrefs("body"))).alias("slug")
     linked = successful(fetches).where(F.col("url") == host).select(slugs, "run_id", "fetched_at")
     mentions = linked.unionByName(known.select("slug"), allowMissingColumns=True)

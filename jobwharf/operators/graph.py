@@ -41,10 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _draw_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``component`` that it merges into in this pass."""
+    """Each ``node`` with the ``component`` that it merges into in this pass.
+
+    The first pass draws no lots and takes the least node, which settles any star around one at once.
+    """
+
+    def ticket(end: str) -> Column:
+        lot = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("holder"))
+
     ends = ("node", "neighbour")
-    lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder")) for end in ends)
-    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*lots).alias("offer"))
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*map(ticket, ends)).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["holder"].alias("component"))
 
 

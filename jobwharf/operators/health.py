@@ -24,7 +24,10 @@ def _is_recent(time: str, as_of: datetime) -> Column:
 
 
 def file_inventory(listing: DataFrame, as_of: datetime) -> DataFrame:
-    """One row on a lake's listing: its files, their size, those of the last 24 hours, and the newest."""
+    """One row on a lake's listing: its files, their size, those of the last 24 hours, and the newest.
+
+    No file is opened, so unreadable ones count too. Of equally new files the least key is named.
+    """
     newest_first = F.struct((-F.unix_micros("last_modified")).alias("age"), "object_key", "size_bytes")
     return listing.agg(
         F.count("*").alias("total_files"),
@@ -81,7 +84,10 @@ def repeatable_sample(records: DataFrame, size: int = 100) -> DataFrame:
 def daily_health(
     logs: DataFrame, listing: DataFrame, profiles: DataFrame, markers: LogMarkers = LOG_MARKERS
 ) -> DataFrame:
-    """Runs, raw files and loaded rows of every day, silent days too, with the first thing wrong as ``alert``."""
+    """Runs, raw files and loaded rows of every day, silent days too, with the first thing wrong as ``alert``.
+
+    In the order of the flow, the alerts are 'no_success', 'no_file', 'no_load' and 'failures'.
+    """
     # Other events only show that the day had a log, so they collapse to one row before the shuffle.
     events = classed_events(logs, markers).select(
         utc_date("time").alias("day"), "kind", F.when(F.col("kind") != "duration", F.col("event_id"))

@@ -41,7 +41,10 @@ def dated_sightings(postings: DataFrame) -> DataFrame:
 
 
 def newest_sightings(postings: DataFrame) -> DataFrame:
-    """The newest sighting of each URL, whole."""
+    """The newest sighting of each URL, whole.
+
+    Of equal times the higher ``record_id`` wins. A null field is not filled in from an older sighting.
+    """
     return last_per_key(sightings(postings), ["job_url"], SIGHTING_ORDER)
 
 
@@ -55,7 +58,11 @@ def latest_postings(postings: DataFrame) -> DataFrame:
 
 
 def posting_versions(postings: DataFrame) -> DataFrame:
-    """One row for every period in which a posting's title, location and description stayed the same."""
+    """One row for every period in which a posting's title, location and description stayed the same.
+
+    Null counts as '', and going back to earlier content is a new version. A version is valid until the next
+    begins. Descriptions are compared by their SHA-256 digests, so they are never shuffled.
+    """
     description = or_empty("description")
     content = F.struct(
         or_empty("job_title").alias("job_title"),
@@ -82,7 +89,11 @@ def _listings(postings: DataFrame) -> DataFrame:
 
 
 def posting_lifetimes(postings: DataFrame) -> DataFrame:
-    """When each posting was listed on its board, how many crawls missed it, and which one found it gone."""
+    """When each posting was listed on its board, how many crawls missed it, and which one found it gone.
+
+    A board counts as crawled on the days on which any of its postings was seen. A posting stays 'active'
+    until such a day passes without it and it does not come back.
+    """
     listings = _listings(postings)
     spans = listings.groupBy("company_path", "job_url").agg(
         F.min("day").alias("first_day"),

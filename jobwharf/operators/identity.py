@@ -48,7 +48,7 @@ def company_alias_groups(postings: DataFrame) -> DataFrame:
 
 
 def reposted_jobs(postings: DataFrame) -> DataFrame:
-    """URLs that advertise the same job as an earlier URL, judged by each URL's first sighting.
+    """URLs that advertise the same job as an earlier URL, going by each URL's first sighting.
 
     Jobs are the same if company, title, location and description are, regardless of case and padding.
     """

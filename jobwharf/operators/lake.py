@@ -104,7 +104,11 @@ def run_headers(objects: DataFrame) -> DataFrame:
 
 
 def header_audit(objects: DataFrame) -> DataFrame:
-    """Check each raw document's header against its own postings and against its curated twin's."""
+    """Check each raw document's header against its own postings and against its curated twin's.
+
+    The ``verdict`` is the first fault found: 'unreadable', 'wrong_total' or 'curated_mismatch'; else 'ok'.
+    The twin has the same name in the curated zone, and a missing one holds no postings.
+    """
     raw = _headers(objects, [RAW_ZONE]).select(
         "object_key",
         F.col("total_jobs").alias("header_jobs"),

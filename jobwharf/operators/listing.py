@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobwharf.functions.times import utc_date
 from jobwharf.operators.ordering import OrderedGroups, chunk_number, with_position
 from jobwharf.schemas import PROFILE_FIELDS
 from jobwharf.storage import checkpoint
@@ -59,6 +60,13 @@ class Search:
         return min(self.skip + (self.limit or _UNLIMITED), _UNLIMITED)
 
 
+class _Answers(NamedTuple):
+    """The profiles on the searches' pages, and for each search with matches its total and if its page is empty."""
+
+    pages: DataFrame
+    totals: DataFrame
+
+
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("scraped_at"), F.asc("profile_id")]
 
@@ -91,47 +99,50 @@ def with_matching_searches(rows: DataFrame, searches: Mapping[int, Search]) -> D
     return listed.where(F.isnotnull("listing_id"))
 
 
-def _pages(profiles: DataFrame, searches: Mapping[int, Search]) -> tuple[DataFrame, DataFrame]:
-    """The profiles on each search's page, with ``listing_id`` and ``position``, and each search's ``total``.
-
-    A first scan only counts matches per day. That tells which days a page covers and how many matches
-    precede them, so the second scan sorts those days and nothing else.
-    """
-    day = F.coalesce(F.floor(F.unix_seconds("scraped_at") / 86_400), F.lit(-_UNLIMITED))
-    matches = with_matching_searches(profiles.withColumn("day", day), searches)
-    first, last = (
-        F.map_from_arrays(_integers(searches), _integers(getattr(search, end) for search in searches.values()))
-        for end in ("first", "last")
-    )
-    reached = F.sum("count").over(Window.partitionBy("listing_id").orderBy(F.desc("day")))
-    days = matches.groupBy("listing_id", "day").count().withColumns(
-        {"first": first[F.col("listing_id")], "last": last[F.col("listing_id")], "before": reached - F.col("count")}
+def _locate_pages(matches: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
+    """One row per search with matches: their ``total``, the days on its page, and the matches ``before`` those."""
+    listing_id, day = F.col("listing_id"), F.col("day")
+    firsts = F.map_from_arrays(_integers(searches), _integers(search.first for search in searches.values()))
+    lasts = F.map_from_arrays(_integers(searches), _integers(search.last for search in searches.values()))
+    up_to_day = F.sum("count").over(Window.partitionBy(listing_id).orderBy(day.desc()))
+    days = matches.groupBy(listing_id, day).count().withColumns(
+        {"first": firsts[listing_id], "last": lasts[listing_id], "before": up_to_day - F.col("count")}
     )
     on_page = (F.col("before") < F.col("last")) & (F.col("before") + F.col("count") >= F.col("first"))
-    one_row_per_search = checkpoint(
-        days.groupBy("listing_id", "first", "last").agg(
-            F.sum("count").alias("total"),
-            F.min(F.when(on_page, F.col("day"))).alias("oldest_day"),
-            F.max(F.when(on_page, F.col("day"))).alias("newest_day"),
-            F.min(F.when(on_page, F.col("before"))).alias("before"),
-        )
+    return days.groupBy(listing_id, "first", "last").agg(
+        F.sum("count").alias("total"),
+        F.min(F.when(on_page, day)).alias("oldest_day"),
+        F.max(F.when(on_page, day)).alias("newest_day"),
+        F.min(F.when(on_page, F.col("before"))).alias("before"),
     )
-    nearby = matches.join(F.broadcast(one_row_per_search), "listing_id").where("day between oldest_day and newest_day")
+
+
+def _answer(profiles: DataFrame, searches: Mapping[int, Search]) -> _Answers:
+    """A first scan only counts matches per day, so that the second can sort the days on a page and no others."""
+    day = F.coalesce(F.unix_date(utc_date("scraped_at")), F.lit(-_UNLIMITED))
+    matches = with_matching_searches(profiles.withColumn("day", day), searches)
+    located = checkpoint(_locate_pages(matches, searches))
+    nearby = matches.join(F.broadcast(located), "listing_id").where("day between oldest_day and newest_day")
     numbered = OrderedGroups.of(checkpoint(nearby), "listing_id", _newest_first()).with_number("number").rows()
     placed = numbered.withColumn("position", F.col("before") + F.col("number"))
-    pages = placed.where("position between first and last").select("listing_id", "position", *profiles.columns, "total")
-    return pages, one_row_per_search.select("listing_id", "total", F.isnull("before").alias("is_empty"))
+    return _Answers(
+        placed.where("position between first and last").select("listing_id", "position", *profiles.columns, "total"),
+        located.select("listing_id", "total", F.isnull("before").alias("is_empty")),
+    )
 
 
 def listing_page(profiles: DataFrame, search: Search = Search()) -> DataFrame:
-    """One page of the matching profiles, newest first, with the page's size and the ``total`` of matches."""
+    """One page of the matching profiles, with the page's size and the ``total`` of matches.
+
+    The newest scrape comes first and profiles without a time last; ``profile_id`` breaks ties but is not shown.
+    """
     if search.last <= TOP_K_ROWS:
         matches = profiles.where(_all(_matches(*test) for test in search.patterns))
         position = F.row_number().over(Window.orderBy(*_newest_first())).cast("bigint")
         head = matches.orderBy(*_newest_first()).limit(search.last).withColumn("position", position)
         page = head.where(F.col("position") >= search.first).withColumn("total", matches.agg(F.count("*")).scalar())
     else:
-        page, _ = _pages(profiles, {0: search})
+        page = _answer(profiles, {0: search}).pages
     page_count = F.least("total", F.lit(search.last)) - (search.first - 1)
     return page.select("position", *PROFILE_FIELDS, page_count.alias("page_count"), "total")
 
@@ -163,10 +174,17 @@ def _is_pattern(text: Column) -> Column:
 
 
 def search_groups(parsed_requests: DataFrame) -> Iterator[dict[int, Search]]:
-    """The searches by ``listing_id``, in groups that one scan can serve."""
-    rows = parsed_requests.select("listing_id", "limit", "skip", "company", "location").toLocalIterator()
-    while group := {row[0]: Search(*row[1:]) for row in islice(rows, SEARCHES_PER_SCAN)}:
-        yield group
+    """The searches by ``listing_id``, fetched a scan's worth at a time. The last group may be empty.
+
+    Patterns have to be constants of the plan, or Spark would compile them again for every row.
+    """
+    remaining = requests = parsed_requests.select("listing_id", "limit", "skip", "company", "location")
+    while True:
+        rows = remaining.orderBy("listing_id").limit(SEARCHES_PER_SCAN).collect()
+        yield {listing_id: Search(*arguments) for listing_id, *arguments in rows}
+        if len(rows) < SEARCHES_PER_SCAN:
+            return
+        remaining = requests.where(F.col("listing_id") > rows[-1].listing_id)
 
 
 def listing_batch(profiles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -176,8 +194,9 @@ def listing_batch(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     """
     parsed = parse_requests(requests).withColumn("is_ok", F.expr("patterns_valid and limit >= 0 and skip >= 0"))
     narrow = profiles.select("profile_id", "job_url", "company_name", "location", "scraped_at")
-    answered = [_pages(narrow, group) for group in search_groups(parsed.where("is_ok"))]
-    pages, totals = (reduce(DataFrame.union, frames) for frames in zip(*answered or [_pages(narrow, {})]))
+    answers = [_answer(narrow, group) for group in search_groups(parsed.where("is_ok"))]
+    pages = reduce(DataFrame.union, (answer.pages for answer in answers))
+    totals = reduce(DataFrame.union, (answer.totals for answer in answers))
 
     unanswered = (
         parsed.join(totals, "listing_id", "left")

@@ -59,7 +59,11 @@ def _jobs_scraped() -> Column:
 
 
 def log_health(logs: DataFrame, as_of: datetime, markers: LogMarkers = LOG_MARKERS, streams: int = 5) -> DataFrame:
-    """One row on the 24 hours before ``as_of``, from the log streams that were written to last."""
+    """One row on the 24 hours before ``as_of``, from the log streams that were written to last.
+
+    It gives the latest start, the successes and failures, the jobs that the successes report, and the
+    latest duration that was logged with a number.
+    """
     last_writes = logs.groupBy("log_stream").agg(F.max("ts_ms").alias("last_ms"))
     newest = last_writes.orderBy(F.desc("last_ms"), "log_stream").limit(streams)
     since, until = (F.ceil(F.unix_micros(instant(end)) / 1000) for end in (as_utc(as_of) - timedelta(hours=24), as_of))
@@ -84,7 +88,10 @@ def _starts_with_sequel(events: DataFrame) -> DataFrame:
 
 
 def run_outcomes(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:
-    """One row per run: 'success' or 'failure' with its running time, or 'unfinished' if neither was logged."""
+    """One row per run: 'success' or 'failure' with its running time, or 'unfinished' if neither was logged.
+
+    A log stream holds one run after another, so an ending belongs to the start just before it.
+    """
     has_ended = F.col("sequel.kind") != "start"
     return _starts_with_sequel(run_events(logs, markers)).withColumns(
         {

@@ -61,7 +61,10 @@ def chart_frames(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def company_profiles(postings: DataFrame) -> DataFrame:
-    """Every company's volume and share, and its commonest title, department and location."""
+    """Every company's volume and share, and its commonest title, department and location.
+
+    Every sighting counts. Null and empty values never lead, and of equally common ones the least does.
+    """
     named = postings.where(F.isnotnull("company_name"))
     leaders = {"top_title": "job_title", "top_department": "department", "top_location": location_label("location")}
     facets = labelled({"row": F.lit("any"), "url": "job_url", **leaders}, "facet", "value")

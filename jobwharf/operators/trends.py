@@ -14,7 +14,10 @@ from jobwharf.operators.history import SIGHTING_ORDER, dated_sightings
 
 
 def monthly_city_titles(postings: DataFrame, top: int = 10) -> DataFrame:
-    """The most advertised titles of each month and Australian city."""
+    """The most advertised titles of each month and Australian city.
+
+    Titles are compared regardless of case and padding, and equal counts rank by title.
+    """
     adverts = with_computed(dated_sightings(postings), city=city_of("location"), title=fold("job_title"))
     counts = (
         adverts.where(F.isnotnull("city") & is_filled("title"))
@@ -26,7 +29,11 @@ def monthly_city_titles(postings: DataFrame, top: int = 10) -> DataFrame:
 
 
 def weekly_hiring_trend(postings: DataFrame) -> DataFrame:
-    """Newly seen postings per week and department, their change on the week before and share of the week."""
+    """Newly seen postings per week and department, their change on the week before and share of the week.
+
+    A posting counts in the week, from Monday, of its first sighting and under the department given there,
+    regardless of case and padding. A week without postings counts as 0 in the next week's ``change``.
+    """
     seen = dated_sightings(postings).select("job_url", *SIGHTING_ORDER, "department")
     week = F.trunc(utc_date("scraped_at"), "week")
     counts = (

@@ -36,7 +36,7 @@ def not_yet_landed(runs: DataFrame, rows: DataFrame, lake_dir: str) -> tuple[Dat
     others fall away later, when they meet no run.
     """
     log = run_log(runs.sparkSession, lake_dir)
-    if log.generation() == 0:
+    if not log.exists():
         return runs, rows
     runs = storage.checkpoint(runs.join(log.read().select("run_id"), "run_id", "left_anti"))
     if runs.count() <= BROADCAST_ROWS:

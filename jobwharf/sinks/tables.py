@@ -56,11 +56,15 @@ class Table:
         folder = self._folder(self.generation() + 1)
         storage.publish(self.spark, folder, lambda draft: self._write(rows, f"{draft}/batch={uuid.uuid4().hex}"))
 
+    def exists(self) -> bool:
+        return self.generation() > 0
+
     def generation(self) -> int:
         """The number of the newest generation; 0 before the first write."""
         return max((int(name[1:]) for name in storage.matching_names(self.spark, f"{self.path}/v[0-9]*")), default=0)
 
     def batches(self, generation: int) -> int:
+        """How many batches a generation holds."""
         return len(storage.matching_names(self.spark, f"{self._folder(generation)}/batch=*"))
 
     def _folder(self, generation: int) -> str:
@@ -97,6 +101,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._winners().drop("revision")
 
+    def exists(self) -> bool:
+        return self._changes.exists()
+
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Apply a named batch once, like ``Table.append``. It must not hold two rows that tie for one key."""
         generation = self._changes.generation()

@@ -19,18 +19,22 @@ _LINK_PAIR = (
 )
 
 
-def pair_links(fetches: DataFrame, host: str = BOARD_HOST, max_wait: int = RUN_LIMIT_SECONDS) -> DataFrame:
+def pair_links(
+    fetches: DataFrame, host: str = BOARD_HOST, max_wait: int = RUN_LIMIT_SECONDS, salts: int = 4
+) -> DataFrame:
     """Pair each board's job links with the fetches of their targets up to ``max_wait`` seconds later.
 
-    On a stream both sides wait in the join's state, so either may come first. The join key includes
-    a time slot, so that a URL fetched all day long is compared with nearby links only.
+    On a stream both sides wait in the join's state, so either may come first. The fetches of a much
+    fetched URL are split by hour and then ``salts`` ways. A stream cannot know such URLs in advance, so
+    every link is kept once per salt.
     """
     pages = successful(fetches)
-    slot = F.floor(F.unix_seconds("fetched_at") / max_wait)
+    hour, last_hour = (F.floor((F.unix_seconds("fetched_at") + wait) / 3_600) for wait in (0, max_wait))
     links = pages.where(urls.is_board("url", host)).select(
         "run_id",
         F.explode(F.array_distinct(urls.job_targets(link_hrefs("body"), host))).alias("job_url"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.explode(F.sequence(hour, last_hour)).alias("hour"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
         F.col("fetch_id").alias("board_fetch_id"),
         F.col("fetched_at").alias("listed_at"),
         urls.board_slug("url", host).alias("company_path"),
@@ -38,14 +42,15 @@ def pair_links(fetches: DataFrame, host: str = BOARD_HOST, max_wait: int = RUN_L
     postings = pages.where(urls.is_job_link("url")).select(
         "run_id",
         F.col("url").alias("job_url"),
-        slot.alias("slot"),
+        hour.alias("hour"),
+        F.pmod(F.hash("fetch_id"), F.lit(salts)).alias("salt"),
         F.col("fetch_id").alias("posting_fetch_id"),
         "fetched_at",
     )
     in_time = F.expr(f"fetched_at >= listed_at and fetched_at <= listed_at + interval {max_wait:d} seconds")
-    wait = seconds_between("listed_at", "fetched_at").alias("wait_seconds")
-    pairs = links.join(postings, ["run_id", "job_url", "slot"]).where(in_time)
-    return pairs.select("board_fetch_id", "posting_fetch_id", "run_id", "company_path", "job_url", wait)
+    waited = seconds_between("listed_at", "fetched_at").alias("wait_seconds")
+    pairs = links.join(postings, ["run_id", "job_url", "hour", "salt"]).where(in_time)
+    return pairs.select("board_fetch_id", "posting_fetch_id", "run_id", "company_path", "job_url", waited)
 
 
 def link_pairs(spark: SparkSession, table_dir: str) -> Table:

@@ -43,8 +43,9 @@ def serving_counts(spark: SparkSession, table_dir: str) -> KeyedTable:
 def maintain_serving_counts(profiles: DataFrame, table_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``serving_counts`` up to date, writing only the counts that a batch changed."""
     table = serving_counts(profiles.sparkSession, table_dir)
-    nothing_yet = "select 'all' as dimension, string(null) as label, 0L as jobs, timestamp(null) as latest_scrape"
-    table.upsert(profiles.sparkSession.sql(nothing_yet), "start")
+    if not table.exists():
+        nothing_yet = "select 'all' as dimension, string(null) as label, 0L as jobs, timestamp(null) as latest_scrape"
+        table.upsert(profiles.sparkSession.sql(nothing_yet), "start")
     run_stateful(dimension_counts(profiles), f"{table_dir}/_state", table.upsert, every)
     return table.read()
 
@@ -60,7 +61,7 @@ def maintain_notifications(
 ) -> DataFrame:
     """Keep ``notifications`` up to date for the listing requests that have a pattern and no invalid one."""
     searches = parse_requests(requests).where("patterns_valid and (company != '' or location != '')")
-    groups = list(search_groups(searches.withColumns({"limit": F.lit(0), "skip": F.lit(0)}))) or [{}]
+    groups = search_groups(searches.withColumns({"limit": F.lit(0), "skip": F.lit(0)}))
     matches = (with_matching_searches(postings.where(is_filled("job_url")), group) for group in groups)
     first_matches = reduce(DataFrame.union, matches).groupBy("listing_id", "job_url").agg(
         F.min("landed_at").alias("first_landed_at")

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from jobwharf.session import build_session
 from tests.odd_rows import ODD_ROWS
 from tests.support import deliver, stored_records
+from tests.tangled_rows import tangled_rows
 
 
 @pytest.fixture(scope="session")
@@ -35,10 +36,11 @@ def sample_root() -> str:
 
 @pytest.fixture(scope="session")
 def data_dir(sample_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The sample tables with the odd rows mixed in, shuffled into two files each."""
+    """The sample tables with the odd and tangled rows mixed in, shuffled into two files each."""
     folder = tmp_path_factory.mktemp("tables")
+    tangled = tangled_rows(seed=1)
     for name, odd_rows in ODD_ROWS.items():
-        rows = stored_records(f"{sample_root}/sf0.01", name) + odd_rows
+        rows = stored_records(f"{sample_root}/sf0.01", name) + odd_rows + tangled.get(name, [])
         random.Random(name).shuffle(rows)
         deliver(folder, name, rows[0::2])
         deliver(folder, name, rows[1::2])

@@ -156,7 +156,7 @@ def test_directory_export(spark, data_dir, fetches):
 
 
 def test_exporting_one_company(spark, data_dir, tmp_path):
-    pages = read_table(spark, data_dir, "crawl_pages").where("run_id < 0")
+    pages = read_table(spark, data_dir, "crawl_pages").where("run_id in (-1, -2, -3)")
     export = crawl.export_directory_crawl(pages, str(tmp_path), company="odd")
     assert_rows(export.companies, [(-1, "odd", 2, 2), (-2, "odd", 2, 2), (-3, "odd", 0, 0)])
     assert [len(postings) for postings in json_files(tmp_path / "exports").values()] == [2, 2]
