@@ -12,6 +12,7 @@ from jobwharf.functions.times import seconds_between
 from jobwharf.operators.graph import follow_pointers, shortest_depths
 from jobwharf.operators.grouping import join_lookup, last_per_key
 from jobwharf.operators.pages import board_pages, run_pages
+from jobwharf.storage import checkpoint
 from jobwharf.vocabulary import BOARD_HOST, RUN_LIMIT_SECONDS
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
@@ -54,7 +55,7 @@ def job_link_outcomes(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
 
     ``links`` includes repeats. Each distinct target counts once, under the best that any try of the run got.
     """
-    boards = board_pages(fetches.where(urls.is_board("url", host)), host)
+    boards = checkpoint(board_pages(fetches.where(urls.is_board("url", host)), host))
     targets = boards.withColumn("links", F.size("job_urls").cast("bigint")).select(
         "run_id", "slug", "links", F.explode_outer(F.array_distinct("job_urls")).alias("url")
     )

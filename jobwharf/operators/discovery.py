@@ -49,12 +49,17 @@ def directory_entries(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
 
     Where the directory is missing or is no JSON array of objects, the home page's links stand in.
     """
-    directories = json.with_document(fetches.where(F.col("url") == f"{host}/api/companies"), "body")
+    is_home, is_directory = F.col("url") == host, F.col("url") == f"{host}/api/companies"
+    sources = json.with_document(fetches.where(is_home | is_directory), F.when(is_directory, F.col("body")))
     entries = json.elements("document")
     slugs = F.filter(F.transform(entries, lambda entry: json.as_string(json.member(entry, "$.slug"))), is_filled)
-    listed = run_pages(directories, listed=F.when(F.forall(entries, json.is_object), slugs))
-    linked = run_pages(fetches.where(F.col("url") == host), linked=urls.company_slugs(link_hrefs("body"), 2))
-    return listed.join(linked, "run_id", "full").select(
+    pages = run_pages(
+        sources,
+        listed=F.when(F.forall(entries, json.is_object), slugs),
+        linked=F.when(is_home, urls.company_slugs(link_hrefs("body"), min_length=2)),
+    )
+    runs = pages.groupBy("run_id").agg(F.max("listed").alias("listed"), F.max("linked").alias("linked"))
+    return runs.select(
         "run_id",
         F.explode(F.coalesce("listed", "linked")).alias("slug"),
         F.when(F.isnull("listed"), "home").otherwise("directory").alias("origin"),

@@ -1,7 +1,7 @@
 """What repeated sightings say about postings and boards over time.
 
-A window here either runs over days, which the calendar bounds however many rows a key has, or goes
-through ``OrderedGroups``.
+A window or array here holds distinct days, which the calendar bounds however many rows a key has.
+Anything longer goes through ``OrderedGroups``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from jobwharf.functions.times import parse_iso, utc_date
 from jobwharf.operators.grouping import join_lookup, last_per_key
 from jobwharf.operators.ordering import OrderedGroups
 from jobwharf.schemas import TEXT_FIELDS
+from jobwharf.storage import checkpoint
 
 # The order of a posting's sightings. One without a readable time comes first.
 SIGHTING_ORDER = ("scraped_at", "record_id")
@@ -94,14 +95,12 @@ def posting_lifetimes(postings: DataFrame) -> DataFrame:
     A board counts as crawled on the days on which any of its postings was seen. A posting stays 'active'
     until such a day passes without it and it does not come back.
     """
-    listings = _listings(postings)
-    spans = listings.groupBy("company_path", "job_url").agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count_distinct("day").cast("int").alias("days_seen"),
-    )
-    boards = listings.select("company_path", "day").distinct()
-    boards = boards.groupBy("company_path").agg(F.sort_array(F.collect_list("day")).alias("crawl_days"))
+    seen = checkpoint(_listings(postings).groupBy("company_path", "job_url").agg(F.collect_set("day").alias("days")))
+    crawls = seen.select("company_path", F.explode("days").alias("day"))
+    boards = crawls.groupBy("company_path").agg(F.sort_array(F.collect_set("day")).alias("crawl_days"))
+    spans = seen.withColumns(
+        {"first_day": F.array_min("days"), "last_day": F.array_max("days"), "days_seen": F.size("days")}
+    ).drop("days")
     first, last = (F.array_position("crawl_days", F.col(day)).cast("int") for day in ("first_day", "last_day"))
     closed_on = F.get("crawl_days", last)
     return join_lookup(spans, boards, ["company_path"], spread_by=["job_url"]).select(

@@ -75,7 +75,7 @@ def run_documents(
     return documents.select(files.alias("object_key", "body")).where(F.isnotnull("body"))
 
 
-def _headers(objects: DataFrame, zones: Sequence[str]) -> DataFrame:
+def _headers(objects: DataFrame) -> DataFrame:
     """What each readable document's header claims, beside the length of its ``jobs``; all null if unreadable."""
     header = {
         "scraped_at": json.as_iso_time(json.member("document", "$.scraped_at")),
@@ -85,14 +85,14 @@ def _headers(objects: DataFrame, zones: Sequence[str]) -> DataFrame:
         "jobs": F.size("jobs").cast("bigint"),
     }
     readings = (F.when(F.isnotnull("jobs"), value).alias(name) for name, value in header.items())
-    return parse_documents(objects, zones).select("object_key", "zone", *readings)
+    return parse_documents(objects, [RAW_ZONE, CURATED_ZONE]).select("object_key", "zone", *readings)
 
 
 def run_headers(objects: DataFrame) -> DataFrame:
     """The headers of ``run_documents`` as read back, one row per run and zone with the parts added up."""
     companies = F.when(F.col("zone") == RAW_ZONE, F.flatten(F.collect_set("companies_processed")))
     return (
-        _headers(objects, [RAW_ZONE, CURATED_ZONE])
+        _headers(objects)
         .groupBy(run_of("object_key").alias("run_id"), "zone")
         .agg(
             F.max("scraped_at").alias("scraped_at"),
@@ -109,17 +109,19 @@ def header_audit(objects: DataFrame) -> DataFrame:
     The ``verdict`` is the first fault found: 'unreadable', 'wrong_total' or 'curated_mismatch'; else 'ok'.
     The twin has the same name in the curated zone, and a missing one holds no postings.
     """
-    raw = _headers(objects, [RAW_ZONE]).select(
-        "object_key",
-        F.col("total_jobs").alias("header_jobs"),
-        "jobs",
-        F.col("australian_jobs").alias("header_australian"),
+    counts = F.struct("total_jobs", "jobs", "australian_jobs")
+    raw, twin = (F.max(F.when(F.col("zone") == zone, counts)) for zone in (RAW_ZONE, CURATED_ZONE))
+    pairs = (
+        _headers(objects)
+        .groupBy(F.regexp_replace("object_key", f"^{CURATED_ZONE}", RAW_ZONE).alias("object_key"))
+        .agg(raw.alias("raw"), twin.alias("twin"))
     )
-    twins = _headers(objects, [CURATED_ZONE]).select(
-        F.regexp_replace("object_key", f"^{CURATED_ZONE}", RAW_ZONE).alias("object_key"), F.struct("jobs").alias("twin")
-    )
-    paired = raw.join(twins, "object_key", "left").select(
-        *raw.columns, F.nvl2("twin", "twin.jobs", F.lit(0)).alias("curated_jobs")
+    paired = pairs.where(F.isnotnull("raw")).select(
+        "object_key",
+        F.col("raw.total_jobs").alias("header_jobs"),
+        "raw.jobs",
+        F.col("raw.australian_jobs").alias("header_australian"),
+        F.nvl2("twin", "twin.jobs", F.lit(0)).alias("curated_jobs"),
     )
     verdict = (
         F.when(F.isnull("jobs"), "unreadable")

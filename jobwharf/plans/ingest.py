@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.json import to_json_with_nulls
-from jobwharf.functions.text import or_empty
 from jobwharf.operators.normalise import as_profiles
 from jobwharf.operators.serving import merge_by_url, new_profile_id
 from jobwharf.schemas import PROFILE_FIELDS
@@ -64,7 +63,7 @@ def upsert_requests(
     entries = checkpoint(payloads.request_entries(requests))
     pushed = _pushed_profiles(entries)
 
-    unkeyed = pushed.unionByName(stored, allowMissingColumns=True).where(or_empty("job_url") == "")
+    unkeyed = pushed.unionByName(stored, allowMissingColumns=True).where("job_url is null or job_url = ''")
     content = to_json_with_nulls(F.struct("profile_id", *PROFILE_FIELDS))
     without_url = unkeyed.select("request_id", "position", F.lit("no_url"), content)
     rejected = payloads.rejected_entries(entries).union(without_url)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from jobwharf import storage
 from jobwharf.operators.grouping import last_per_key
 
+MAX_BATCHES = 64
+
 
 @dataclass
 class Table:
@@ -56,6 +58,11 @@ class Table:
         folder = self._folder(self.generation() + 1)
         storage.publish(self.spark, folder, lambda draft: self._write(rows, f"{draft}/batch={uuid.uuid4().hex}"))
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame], max_batches: int = MAX_BATCHES) -> None:
+        """Once over ``max_batches`` have piled up, replace them with ``merge`` of their rows."""
+        if self.batches(self.generation()) > max_batches:
+            self.replace(merge(self.read()))
+
     def exists(self) -> bool:
         return self.generation() > 0
 
@@ -93,13 +100,13 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        max_batches: int = 64,
+        max_batches: int = MAX_BATCHES,
     ) -> None:
         self._changes = Table(spark, path, f"{schema}, revision struct<generation int, batch int>")
         self._keys, self._order, self._max_batches = keys, order, max_batches
 
     def read(self) -> DataFrame:
-        return self._winners().drop("revision")
+        return self._winners(self._changes.read()).drop("revision")
 
     def exists(self) -> bool:
         return self._changes.exists()
@@ -107,14 +114,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Apply a named batch once, like ``Table.append``. It must not hold two rows that tie for one key."""
         generation = self._changes.generation()
-        batches = self._changes.batches(generation)
-        is_new = self._changes.append(rows.withColumn("revision", _revision(generation, batches)), batch)
-        if batches >= self._max_batches:
-            self._changes.replace(self._winners())
+        revision = _revision(generation, self._changes.batches(generation))
+        is_new = self._changes.append(rows.withColumn("revision", revision), batch)
+        self._changes.compact(self._winners, self._max_batches)
         return is_new
 
-    def _winners(self) -> DataFrame:
-        return last_per_key(self._changes.read(), self._keys, [*self._order, "revision"])
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self._keys, [*self._order, "revision"])
 
 
 def _revision(generation: int, batch: int) -> Column:

@@ -69,6 +69,7 @@ class RunWatch:
         with storage.cached(run_events(logs, self._markers)) as events:
             self._events.append(events, batch)
             self._verdicts.upsert(self._verdicts_near(events), batch)
+        self._events.compact(lambda all_events: all_events.distinct().orderBy("time", "event_id"))
 
     def _verdicts_near(self, new_events: DataFrame) -> DataFrame:
         """An event bears on the starts of its log stream up to one time limit before it."""

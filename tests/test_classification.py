@@ -59,6 +59,26 @@ def test_department_model_is_saved_with_its_accuracy(spark, data_dir, tmp_path):
     assert_rows(learning.apply_model(postings, str(model_dir)), predictions.drop("split", "label"))
 
 
+def test_departments_are_learnt_from_early_rows_only(spark, tmp_path):
+    jobs = [("Pastry Cook", "Bake.", " Kitchen"), ("会計", "Close the books.", "FINANCE"), (None, "Fix pipes.", "Works")]
+    late = [("Senior Cook", None, "Finance"), ("会計", "", "Audit"), ("", "Pipes! " * 5_000, " "), (None, None, None)]
+    rows = [
+        {
+            "record_id": index, "job_url": str(index), "job_title": title, "description": description,
+            "department": department, "landed_at": at("2024-11-30T23:59:59" if index < 9 else "2024-12-01"),
+        }
+        for index, (title, description, department) in enumerate(jobs * 3 + late)
+    ]
+    postings = frame(spark, "raw_postings", rows)
+    predictions = learning.learn_department(postings, str(tmp_path / "model"), queries.TEST_FROM)
+    held_out = predictions.where("job_url in ('9', '10', '11')").select("split", "label", "predicted")
+    assert_rows(held_out, [("test", "finance", "kitchen"), ("test", "audit", "finance"), ("unlabelled", None, "works")])
+    assert predictions.where("predicted is null").isEmpty()
+
+    untrained = learning.learn_department(postings, str(tmp_path / "untrained"), at("2020-01-01"))
+    assert_rows(untrained.select("predicted", "confidence"), [(None, None)] * len(rows))
+
+
 def test_region_scores_with_no_label_or_a_single_one(spark, tmp_path):
     postings = frame(spark, "raw_postings", [{"record_id": 1, "job_url": "a"}])
     for label, expected in ((None, ("a", "unlabelled", None, 0.5, True)), (False, ("a", "train", False, 0.0, False))):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobwharf.operators import sketches
 from jobwharf.queries import analysis, serving
-from tests.support import assert_rows, records, stored_records
+from tests.support import assert_rows, at, records, stored_records
 
 
 def assert_close(estimate, exact):
@@ -73,7 +73,29 @@ def test_length_quantiles(spark, data_dir):
             assert sum(length <= row[name] for length in lengths) >= (share - 0.005) * len(lengths)
 
 
-def test_rolling_distinct_counts(spark):
+def utc_day(text):
+    """The shortest readable times are a bare date and one with seconds."""
+    try:
+        time = at(text) if text and (len(text) == 10 or len(text) >= 19) else None
+    except ValueError:
+        return None
+    return time and (time - (time.utcoffset() or timedelta())).date()
+
+
+def test_rolling_distinct_counts(spark, data_dir):
+    days = defaultdict(list)
+    for posting in stored_records(data_dir, "raw_postings"):
+        days[utc_day(posting["scraped_at"])].append(posting)
+    rows = records(analysis.rolling_distinct_postings(spark, data_dir))
+    assert sorted(row["day"] for row in rows) == sorted(days.keys() - {None})
+    for row in rows:
+        window = [posting for back in range(30) for posting in days.get(row["day"] - timedelta(days=back), [])]
+        assert row["sightings"] == len(window)
+        for estimate, field in (("urls", "job_url"), ("boards", "company_path")):
+            assert_close(row[estimate], len({posting[field] for posting in window} - {None, ""}))
+
+
+def test_rolling_distinct_counts_of_many_values(spark):
     """Every third day sees 3,000 URLs, a third of them new, and one row that names nothing."""
     sightings = spark.range(20 * 3_001).selectExpr("int(id div 3001) as crawl", "id % 3001 as item").selectExpr(
         "concat(date_add('2024-01-01', 3 * crawl), 'T23:59:59') as scraped_at",
