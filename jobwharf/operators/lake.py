@@ -21,9 +21,16 @@ POSTINGS_PER_DOCUMENT = 2_000
 POSTINGS_PER_PAYLOAD = 20
 KEEP_DAYS = 365
 
+_BYTES_PER_PLACE = 16_384
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def places_taken(fields: Sequence[str] = POSTING_FIELDS, size: int = POSTINGS_PER_DOCUMENT) -> Column:
+    """A long posting takes several of a document's places, which keeps a full document to about 32 MB."""
+    length = sum(F.coalesce(F.octet_length(field), F.lit(0)) for field in fields)
+    return F.least(F.floor(length / _BYTES_PER_PLACE) + 1, F.lit(size))
+
+
 def document_key(zone: str, stem: str, part: Column, time: Column | str) -> Column:
     """The name of a part of a run's document, like raw_data/jobs_run7_part1_20240131_100000.json."""
     return F.format_string(f"{zone}/{stem}_run%s_part%s_%s.json", "run_id", part, format_stamp(time))
@@ -40,14 +47,14 @@ def run_documents(
     """The raw and curated documents of each run, as ``object_key`` and ``body``.
 
     ``postings`` have ``run_id`` and ``is_australian``; ``runs`` have ``run_time``, ``companies_processed`` and
-    ``total_jobs``. Each part is a complete document whose header counts its own postings; the first
-    names the run's companies. A part has a curated twin only if it has Australian postings.
+    the sum of ``places_taken`` as ``places``. Each part is a complete document whose header counts its own
+    postings; the first names the run's companies. Only a part with Australian postings has a curated twin.
     """
     entry = F.struct("is_australian", F.struct(*POSTING_FIELDS).alias("posting"))
-    parts = pack_in_order(postings, "run_id", order, entry, size)
-    part_numbers = F.explode(F.sequence(F.lit(1), chunk_number("total_jobs", size).cast("int")))
+    parts = pack_in_order(postings, "run_id", order, entry, size, places_taken(size=size))
+    part_numbers = F.explode(F.sequence(F.lit(1), chunk_number("places", size).cast("int")))
     companies = F.when(F.col("chunk") == 1, F.col("companies_processed")).otherwise(F.array())
-    headers = runs.where("total_jobs > 0").withColumn("chunk", part_numbers)
+    headers = runs.where("places > 0").withColumn("chunk", part_numbers)
     headers = headers.select("run_id", "chunk", "run_time", companies.alias("companies_processed"))
 
     documents = parts.join(headers.hint("shuffle_hash"), ["run_id", "chunk"]).withColumns(

@@ -95,10 +95,14 @@ class OrderedGroups:
 
     def with_number(self, name: str) -> OrderedGroups:
         """Add each row's place in its group, from 1."""
-        frame = self.frame.withColumn(name, F.row_number().over(self._within).cast("bigint"))
+        return self.with_running_sum(F.lit(1), name)
+
+    def with_running_sum(self, amount: Column, name: str) -> OrderedGroups:
+        """Add the sum of ``amount`` over the group's rows up to and including this one."""
+        frame = self.frame.withColumn(name, _running_sum(amount, self._within))
         if self.sliced:
-            pieces = self._hot_pieces(self.frame, size=F.count("*"))
-            frame = self._shifted(frame, name, pieces, _running_sum("size", self._across) - F.col("size"))
+            pieces = self._hot_pieces(self.frame, amount=F.sum(amount))
+            frame = self._shifted(frame, name, pieces, _running_sum("amount", self._across) - F.col("amount"))
         return replace(self, frame=frame)
 
     def with_next(self, value: str, name: str) -> OrderedGroups:
@@ -148,9 +152,16 @@ class OrderedGroups:
         return carried.withColumn(name, F.col(name) + F.coalesce(_CARRY, F.lit(0))).drop(_CARRY)
 
 
-def pack_in_order(rows: DataFrame, key: str, order: Sequence[Column | str], item: Column, size: int) -> DataFrame:
-    """Cut each group into arrays of ``size`` items: ``key``, ``chunk`` from 1, and ``items`` in order."""
-    numbered = OrderedGroups.of(rows, key, order).with_number("_number").rows()
-    entries = F.collect_list(F.struct("_number", item.alias("item")))
-    chunks = numbered.groupBy(key, chunk_number("_number", size).cast("int").alias("chunk"))
+def pack_in_order(
+    rows: DataFrame, key: str, order: Sequence[Column | str], item: Column, size: int, places: Column | None = None
+) -> DataFrame:
+    """Cut each group into arrays of ``size`` places: ``key``, ``chunk`` from 1, and ``items`` in order.
+
+    An item takes one place, or from one to ``size`` of them as given by ``places``. It goes into the chunk in
+    which it ends.
+    """
+    groups = OrderedGroups.of(rows, key, order)
+    placed = groups.with_running_sum(F.lit(1) if places is None else places, "_end").rows()
+    entries = F.collect_list(F.struct("_end", item.alias("item")))
+    chunks = placed.groupBy(key, chunk_number("_end", size).cast("int").alias("chunk"))
     return chunks.agg(F.sort_array(entries).getField("item").alias("items"))

@@ -13,7 +13,7 @@ from jobwharf.functions.times import format_iso, to_epoch_seconds
 from jobwharf.operators.classify import Known, classify_by_company, inline_slugs, mentions_region
 from jobwharf.operators.discovery import directory_entries, run_companies
 from jobwharf.operators.extraction import crawl_directory_postings, crawl_main_postings
-from jobwharf.operators.lake import POSTINGS_PER_DOCUMENT, document_key
+from jobwharf.operators.lake import POSTINGS_PER_DOCUMENT, document_key, places_taken
 from jobwharf.operators.ordering import pack_in_order
 from jobwharf.plans.landing import land_runs, not_yet_landed, run_log
 from jobwharf.schemas import DIRECTORY_TEXT_FIELDS, strings
@@ -105,7 +105,8 @@ def export_directory_crawl(
     found = checkpoint(crawl_directory_postings(fetches, companies, host).withColumn("is_kept", mentions_region()))
 
     posting = F.struct("run_id", "slug", *DIRECTORY_TEXT_FIELDS, to_epoch_seconds("scraped_at").alias("scraped_at"))
-    parts = pack_in_order(found.where("is_kept"), "run_id", ["slug", "position"], posting, POSTINGS_PER_DOCUMENT)
+    kept, places = found.where("is_kept"), places_taken(DIRECTORY_TEXT_FIELDS)
+    parts = pack_in_order(kept, "run_id", ["slug", "position"], posting, POSTINGS_PER_DOCUMENT, places)
     name = document_key(EXPORT_ZONE, "results", F.col("chunk"), F.timestamp_seconds(F.array_max("items.scraped_at")))
     write_objects(parts.select(name.alias("object_key"), to_json_with_nulls("items").alias("body")), export_dir)
 

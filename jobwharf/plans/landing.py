@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from jobwharf import storage
 from jobwharf.operators.classify import Known, classify_by_company
 from jobwharf.operators.grouping import BROADCAST_ROWS
-from jobwharf.operators.lake import POSTINGS_PER_DOCUMENT, document_key, run_documents, run_headers, run_payloads
+from jobwharf.operators.lake import (
+    POSTINGS_PER_DOCUMENT,
+    document_key,
+    places_taken,
+    run_documents,
+    run_headers,
+    run_payloads,
+)
 from jobwharf.sinks.landing import write_payloads
 from jobwharf.sinks.objects import write_objects
 from jobwharf.sinks.tables import Table
@@ -54,7 +61,9 @@ def land_runs(
     lets a job that stopped before the log entry start over without landing anything twice.
     """
     counts = postings.groupBy("run_id").agg(
-        F.count("*").alias("total_jobs"), F.count_if("is_australian").alias("australian_jobs")
+        F.count("*").alias("total_jobs"),
+        F.count_if("is_australian").alias("australian_jobs"),
+        F.sum(places_taken(size=part_size)).alias("places"),
     )
     runs = storage.checkpoint(runs.join(counts, "run_id", "left").fillna(0))
     write_objects(run_documents(postings, runs, order, part_size), lake_dir)

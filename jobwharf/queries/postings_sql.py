@@ -168,13 +168,14 @@ COMPANY_ALIAS_GROUPS = f"""
 WITH RECURSIVE boards AS (
     SELECT DISTINCT company_path, nullif({fold("company_name")}, '') AS name
     FROM raw_postings WHERE company_path <> ''),
-reach AS (
-    SELECT company_path, company_path AS reached FROM boards
-    UNION
-    SELECT reach.company_path, other.company_path
-    FROM reach JOIN boards AS own ON own.company_path = reached JOIN boards AS other USING (name)),
-members AS (SELECT company_path, min(reached) AS group_path, count(*) AS boards FROM reach GROUP BY company_path),
+members(company_path, group_path) USING KEY (company_path) AS (
+    SELECT DISTINCT company_path, company_path FROM boards
+    UNION ALL
+    SELECT company_path, min(offer)
+    FROM (SELECT name, min(group_path) AS offer FROM members JOIN boards USING (company_path) GROUP BY name)
+    JOIN boards USING (name) JOIN recurring.members AS held USING (company_path)
+    WHERE offer < held.group_path GROUP BY company_path),
 totals AS (
-    SELECT group_path, count(DISTINCT nullif(job_url, '')) AS urls
+    SELECT group_path, count(DISTINCT company_path) AS boards, count(DISTINCT nullif(job_url, '')) AS urls
     FROM members JOIN raw_postings USING (company_path) GROUP BY group_path)
 SELECT company_path, group_path, boards, urls FROM members JOIN totals USING (group_path)"""

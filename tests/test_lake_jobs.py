@@ -53,6 +53,14 @@ def test_a_large_run_continues_in_parts_that_pass_the_audit(spark, tmp_path):
     assert_rows(audit.select("jobs", "curated_jobs", "verdict"), [(4, 4, "ok"), (4, 1, "ok"), (2, 0, "ok")])
 
 
+def test_long_postings_fill_a_document_sooner(spark, tmp_path):
+    lengths = [100_000, 20_000, 20_000, 10]
+    rows = [posting(index, description="x" * length) for index, length in enumerate(lengths)]
+    landing.land_raw_postings(frame(spark, "raw_postings", rows), str(tmp_path), [], part_size=4)
+    documents = json_files(tmp_path / "raw_data").values()
+    assert [[len(job["description"]) for job in each["jobs"]] for each in documents] == [[100_000], [20_000] * 2, [10]]
+
+
 def test_payloads_are_written_once_and_pass_validation(spark, tmp_path):
     rows = [posting(index, job_url=str(index)) for index in range(45)] + [posting(99, company_name="Globex")]
     for _ in range(2):
