@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf import storage
 from jobwharf.operators.classify import Known
-from jobwharf.operators.lake import KEEP_DAYS
+from jobwharf.operators.lake import KEEP_DAYS, with_expiry
 from jobwharf.operators.listing import PAGE_SIZE, Search, listing_page
 from jobwharf.operators.serving import serving_stats
 from jobwharf.plans import analysis, crawl, ingest, learning, monitoring
@@ -112,6 +112,12 @@ def expire_files(spark: SparkSession, data: str, output: str, as_of: datetime, k
     return expire_objects(read_table(spark, data, "lake_objects"), output, as_of, keep_days)
 
 
+@command
+def list_expired(spark: SparkSession, lake: str, as_of: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """List the lake's expired files, for whoever may remove them."""
+    return with_expiry(list_objects(spark, lake), as_of, keep_days).where("expired").drop("expired")
+
+
 @command
 def ingest_requests(
     spark: SparkSession, data: str, serving: str, quarantine: str, batch: str | None = None
@@ -238,9 +244,10 @@ def follow_searches(spark: SparkSession, data: str, output: str, every: str | No
 
 
 @command
-def follow_counts(spark: SparkSession, data: str, output: str, every: str | None = None) -> DataFrame:
-    """Keep a table of the profiles per company and location."""
-    return posting_streams.maintain_serving_counts(stream_table(spark, data, "job_profiles"), output, every)
+def follow_counts(spark: SparkSession, serving: str, output: str, every: str | None = None) -> DataFrame:
+    """Keep a table of the profiles per company and location. Start it again after a merge or rewrite."""
+    generation, profiles = ServingTable(spark, serving).follow()
+    return posting_streams.maintain_serving_counts(profiles, f"{output}/generation-{generation}", every)
 
 
 @command

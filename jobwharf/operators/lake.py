@@ -99,7 +99,7 @@ def run_headers(objects: DataFrame) -> DataFrame:
     """The headers of ``run_documents`` as read back, one row per run and zone with the parts added up."""
     companies = F.when(F.col("zone") == RAW_ZONE, F.flatten(F.collect_set("companies_processed")))
     return (
-        _headers(objects)
+        _headers(objects.where(run_of("object_key").isNotNull()))
         .groupBy(run_of("object_key").alias("run_id"), "zone")
         .agg(
             F.max("scraped_at").alias("scraped_at"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from jobwharf.operators.normalise import as_profiles
 from jobwharf.operators.serving import merge_by_url, new_profile_id
 from jobwharf.schemas import PROFILE_FIELDS
 from jobwharf.sinks.serving import ServingTable
-from jobwharf.sinks.tables import Table
+from jobwharf.sinks.tables import Table, new_batch_name
 from jobwharf.sources import payloads
 from jobwharf.storage import checkpoint
 
@@ -40,7 +38,7 @@ def ingest_requests(requests: DataFrame, serving_dir: str, quarantine_dir: str,
     Name the ``batch`` to make the call repeatable: a second call with that name stores nothing new.
     """
     entries = checkpoint(payloads.request_entries(requests))
-    store_entries(entries, serving_dir, quarantine_dir, batch or uuid.uuid4().hex)
+    store_entries(entries, serving_dir, quarantine_dir, batch or new_batch_name())
     return payloads.answers(entries)
 
 

@@ -48,6 +48,11 @@ class ServingTable:
         """All profiles, with the ``request_id`` and ``position`` of those that were pushed."""
         return self._table.read().drop("scrape_month")
 
+    def follow(self) -> tuple[int, DataFrame]:
+        """The present generation's number and a stream of its profiles. A rewrite starts another generation."""
+        generation = self._table.generation()
+        return generation, self._table.stream(generation).drop(*_ORIGIN)
+
     def append(self, profiles: DataFrame, batch: str | None = None) -> None:
         """Add profiles without a shuffle. A named batch is added once."""
         self._table.append(_as_stored(profiles).sortWithinPartitions(*_SORT_ORDER), batch)

@@ -21,10 +21,16 @@ from pyspark.sql.types import StructType
 
 from jobwharf import storage
 from jobwharf.operators.grouping import last_per_key
+from jobwharf.sources.tables import file_stream_options
 
 MAX_BATCHES = 64
 
 
+def new_batch_name() -> str:
+    """The prefix keeps Spark from taking the name for a number when it reads the folders."""
+    return f"id-{uuid.uuid4().hex}"
+
+
 @dataclass
 class Table:
     """A table at ``path``. ``schema`` is DDL text and includes the ``partition_by`` columns."""
@@ -35,16 +41,22 @@ class Table:
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result. Empty if never written."""
-        generation = self.generation()
+    def read(self, generation: int | None = None) -> DataFrame:
+        """A generation as it is now, by default the newest. Later writes do not change the result."""
+        generation = self.generation() if generation is None else generation
         if not self.batches(generation):
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(self._folder(generation)).select(*self._columns())
 
+    def stream(self, generation: int) -> DataFrame:
+        """The rows of a generation as they are appended, without the partition columns."""
+        stored = StructType([each for each in StructType.fromDDL(self.schema) if each.name not in self.partition_by])
+        reader = self.spark.readStream.schema(stored).options(**file_stream_options())
+        return reader.parquet(self._folder(generation), recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Add ``rows``. A named batch is added once: offered again, it is skipped and False returned."""
-        batch = batch or uuid.uuid4().hex
+        batch = batch or new_batch_name()
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
         if storage.matching_names(self.spark, f"{self.path}/v*/batch={batch}"):
@@ -56,7 +68,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from it; until they are complete, it stands."""
         folder = self._folder(self.generation() + 1)
-        storage.publish(self.spark, folder, lambda draft: self._write(rows, f"{draft}/batch={uuid.uuid4().hex}"))
+        storage.publish(self.spark, folder, lambda draft: self._write(rows, f"{draft}/batch={new_batch_name()}"))
 
     def compact(self, merge: Callable[[DataFrame], DataFrame], max_batches: int = MAX_BATCHES) -> None:
         """Once over ``max_batches`` have piled up, replace them with ``merge`` of their rows."""
@@ -106,13 +118,16 @@ class KeyedTable:
         self._keys, self._order, self._max_batches = keys, order, max_batches
 
     def read(self) -> DataFrame:
-        return self._winners(self._changes.read()).drop("revision")
+        generation = self._changes.generation()
+        changes = self._changes.read(generation)
+        has_rivals = self._changes.batches(generation) > 1
+        return (self._winners(changes) if has_rivals else changes).drop("revision")
 
     def exists(self) -> bool:
         return self._changes.exists()
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
-        """Apply a named batch once, like ``Table.append``. It must not hold two rows that tie for one key."""
+        """Apply a named batch once, like ``Table.append``. It must hold one row per key at most."""
         generation = self._changes.generation()
         revision = _revision(generation, self._changes.batches(generation))
         is_new = self._changes.append(rows.withColumn("revision", revision), batch)

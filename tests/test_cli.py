@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 
@@ -35,6 +36,16 @@ def test_pushed_postings_can_be_listed(run, data_dir, tmp_path):
     assert page[0]["processed_at"] == "2025-01-01T00:00:00.000000Z"
     pushed = sum(payload["postings"] for payload in payloads)
     assert page[0]["total"] == run("stats", serving=serving)[0]["total_jobs"] == pushed
+    counts = run("follow-counts", serving=serving, output=tmp_path / "counts", show=10_000)
+    assert [row["jobs"] for row in counts if row["dimension"] == "all"] == [pushed]
+
+
+def test_expired_files_are_listed_and_left_in_place(run, tmp_path):
+    for name in ("old.json", "new.json"):
+        (tmp_path / name).touch()
+    os.utime(tmp_path / "old.json", (0, 0))
+    assert [row["object_key"] for row in run("list-expired", lake=tmp_path)] == ["old.json"]
+    assert (tmp_path / "old.json").exists()
 
 
 def test_a_query_result_can_be_kept(run, spark, data_dir, tmp_path):
