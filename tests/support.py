@@ -41,10 +41,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 
 
 def deliver(data_dir: Path, name: str, rows: Iterable[dict | tuple]) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table, whole, so that a running stream never sees half of it."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), folder / ".draft")
+    (folder / ".draft").rename(path)
 
 
 def _plain(value):

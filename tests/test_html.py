@@ -1,10 +1,13 @@
 """The page reader. All markup here, broken or not, is made up for the tests."""
 
+import subprocess
+import sys
 import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from jobwharf.functions.html import Selector, TextReader, element_texts, link_hrefs, read_hrefs
@@ -65,6 +68,12 @@ def test_broken_bytes_and_endless_entities_stop_nothing(spark):
     assert_rows(read, [(["/\ufffd"], ["a\ufffdb"])])
 
 
+def test_a_task_needs_no_copy_of_the_package():
+    task = "import pickle, sys; sys.modules['jobwharf'] = None; print(pickle.load(sys.stdin.buffer)('<a href=x>'))"
+    ran = subprocess.run([sys.executable, "-c", task], input=cloudpickle.dumps(read_hrefs), capture_output=True)
+    assert ran.stdout.strip() == b"['x']", ran.stderr
+
+
 _FRAGMENTS = [
     "<div>", '<div class="x">', "<DIV CLASS=x>", "<div class='y x'>", "<div/>", "</div>", "<span class=x>", "</span>",
     "<h1>", "</H1>", "<p>", "</p>", "<br>", "<br/>", '<a href="/a&amp;b">', "<a href=/c/>", "</a>",

@@ -2,6 +2,8 @@
 
 import json
 import os
+import queue
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +15,7 @@ from jobwharf.sinks.tables import Table
 from jobwharf.sources import payloads
 from jobwharf.sources.tables import read_table, stream_table
 from jobwharf.streaming import postings
+from jobwharf.streaming.batches import run_batches
 from jobwharf.streaming.crawl import maintain_link_pairs
 from jobwharf.streaming.ingest import ingest_request_stream
 from jobwharf.streaming.lake import IncrementalLoad
@@ -126,3 +129,22 @@ def test_a_lateness_bound_drops_only_the_rows_beyond_it(spark, tmp_path):
 def test_links_are_paired_within_a_lateness_bound(spark, data_dir, tmp_path):
     pairs = maintain_link_pairs(stream_table(spark, data_dir, "crawl_pages"), str(tmp_path), lateness="1 day")
     assert_matches_sql(pairs, streams_sql.STREAM_LINK_PAGES, data_dir)
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    batches = queue.Queue()
+    deliver(tmp_path, "known_companies", [("a",)])
+    slugs = stream_table(spark, str(tmp_path), "known_companies")
+    arguments = (slugs, str(tmp_path / "state"), lambda rows, _: batches.put(rows.count()), "1 second")
+    job = threading.Thread(target=run_batches, args=arguments, daemon=True)
+    job.start()
+    try:
+        assert batches.get(timeout=120) == 1
+        deliver(tmp_path, "known_companies", [("b",), ("c",)])
+        assert batches.get(timeout=120) == 2
+        spark.streams.active[0].processAllAvailable()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    job.join(timeout=120)
+    assert not job.is_alive()
