@@ -23,7 +23,7 @@ from jobwharf.sources.lake import CURATED_ZONE, ZONES
 from jobwharf.sources.objects import list_objects, read_objects
 from jobwharf.sources.tables import read_table, read_table_spread, stream_table
 from jobwharf.streaming import postings as posting_streams
-from jobwharf.streaming.crawl import maintain_link_pairs
+from jobwharf.streaming.crawl import LinkWatch
 from jobwharf.streaming.ingest import ingest_landed_payloads, ingest_request_stream
 from jobwharf.streaming.lake import IncrementalLoad
 from jobwharf.streaming.logs import RunWatch, maintain_log_windows
@@ -266,12 +266,7 @@ def follow_runs(spark: SparkSession, data: str, output: str, every: str | None =
 
 @command
 def follow_links(
-    spark: SparkSession,
-    data: str,
-    output: str,
-    every: str | None = None,
-    lateness: str | None = None,
-    host: str = BOARD_HOST,
+    spark: SparkSession, data: str, output: str, every: str | None = None, host: str = BOARD_HOST
 ) -> DataFrame:
     """Keep a table of job links paired with their fetches."""
-    return maintain_link_pairs(stream_table(spark, data, "crawl_pages"), output, every, lateness, host)
+    return LinkWatch(spark, output, host).follow(stream_table(spark, data, "crawl_pages"), every)

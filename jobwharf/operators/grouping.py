@@ -98,7 +98,7 @@ def join_lookup(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """An inner or left join to a ``lookup`` with one row per key, for ``rows`` that crowd on some keys.
+    """An inner or left join to a ``lookup`` with few rows per key, for ``rows`` that crowd on some keys.
 
     The rows are salted by ``spread_by``, and a lookup row is copied only to the salts that its key
     has in use, so rare keys are not copied at all. A caller that has counted the lookup passes

@@ -10,7 +10,7 @@ from jobwharf.sources.lake import RAW_ZONE
 from jobwharf.sources.tables import read_table, stream_table
 from jobwharf.storage import scratch_dir
 from jobwharf.streaming import postings
-from jobwharf.streaming.crawl import maintain_link_pairs
+from jobwharf.streaming.crawl import LinkWatch
 from jobwharf.streaming.ingest import ingest_request_stream
 from jobwharf.streaming.lake import IncrementalLoad
 from jobwharf.streaming.logs import RunWatch, maintain_log_windows
@@ -66,4 +66,4 @@ def stream_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job links paired with the fetches that followed them."""
-    return maintain_link_pairs(stream_table(spark, data_dir, "crawl_pages"), scratch_dir(spark, "link-pairs"))
+    return LinkWatch(spark, scratch_dir(spark, "link-pairs")).follow(stream_table(spark, data_dir, "crawl_pages"))

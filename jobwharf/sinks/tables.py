@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobwharf import storage
-from jobwharf.operators.grouping import last_per_key
+from jobwharf.operators.grouping import first_per_key, last_per_key
 from jobwharf.sources.tables import file_stream_options
 
 MAX_BATCHES = 64
@@ -101,8 +101,8 @@ class KeyedTable:
     """A table with one row per key, for streams that change a few keys at a time.
 
     An upsert only appends the changed rows, and a read picks each key's winner: the row with the
-    greatest ``order`` and, after that, the one written last. Once ``max_batches`` have piled up, the
-    winners become a new generation.
+    greatest ``order`` and, after that, the one written last; or the opposite with ``first_wins``. Once
+    ``max_batches`` have piled up, the winners become a new generation.
     """
 
     def __init__(
@@ -112,10 +112,12 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
+        first_wins: bool = False,
         max_batches: int = MAX_BATCHES,
     ) -> None:
         self._changes = Table(spark, path, f"{schema}, revision struct<generation int, batch int>")
         self._keys, self._order, self._max_batches = keys, order, max_batches
+        self._pick = first_per_key if first_wins else last_per_key
 
     def read(self) -> DataFrame:
         generation = self._changes.generation()
@@ -135,7 +137,7 @@ class KeyedTable:
         return is_new
 
     def _winners(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self._keys, [*self._order, "revision"])
+        return self._pick(changes, self._keys, [*self._order, "revision"])
 
 
 def _revision(generation: int, batch: int) -> Column:

@@ -8,65 +8,71 @@ from pyspark.sql import functions as F
 from jobwharf.functions import urls
 from jobwharf.functions.html import link_hrefs
 from jobwharf.functions.times import seconds_between
+from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.pages import successful
 from jobwharf.sinks.tables import Table
-from jobwharf.streaming.batches import run_stateful
+from jobwharf.streaming.batches import run_batches
+from jobwharf.streaming.history import History
 from jobwharf.vocabulary import BOARD_HOST, RUN_LIMIT_SECONDS
 
-_LINK_PAIR = (
+_MENTION = "run_id bigint, fetch_id bigint, time timestamp, job_url string, company_path string, arrival string"
+_PAIR = (
     "board_fetch_id bigint, posting_fetch_id bigint, run_id bigint, company_path string, job_url string, "
     "wait_seconds double"
 )
 
 
-def pair_links(
-    fetches: DataFrame, host: str = BOARD_HOST, max_wait: int = RUN_LIMIT_SECONDS, salts: int = 4
-) -> DataFrame:
-    """Pair each board's job links with the fetches of their targets up to ``max_wait`` seconds later.
+class LinkWatch:
+    """Each board's job links paired with the fetches of their targets, kept under ``output_dir``.
 
-    On a stream both sides wait in the join's state, so either may come first. The fetches of a much
-    fetched URL are split by hour and then ``salts`` ways. A stream cannot know such URLs in advance, so
-    every link is kept once per salt.
+    A link pairs with every successful fetch of its target in the same run from 0 to ``max_wait`` seconds
+    later. Either may arrive first: the pair is written by the batch that brings the second.
     """
-    pages = successful(fetches)
-    hour, last_hour = (F.floor((F.unix_seconds("fetched_at") + wait) / 3_600) for wait in (0, max_wait))
-    links = pages.where(urls.is_board("url", host)).select(
-        "run_id",
-        F.explode(F.array_distinct(urls.job_targets(link_hrefs("body"), host))).alias("job_url"),
-        F.explode(F.sequence(hour, last_hour)).alias("hour"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        F.col("fetch_id").alias("board_fetch_id"),
-        F.col("fetched_at").alias("listed_at"),
-        urls.board_slug("url", host).alias("company_path"),
-    )
-    postings = pages.where(urls.is_job_link("url")).select(
-        "run_id",
-        F.col("url").alias("job_url"),
-        hour.alias("hour"),
-        F.pmod(F.hash("fetch_id"), F.lit(salts)).alias("salt"),
-        F.col("fetch_id").alias("posting_fetch_id"),
-        "fetched_at",
-    )
-    in_time = F.expr(f"fetched_at >= listed_at and fetched_at <= listed_at + interval {max_wait:d} seconds")
-    waited = seconds_between("listed_at", "fetched_at").alias("wait_seconds")
-    pairs = links.join(postings, ["run_id", "job_url", "hour", "salt"]).where(in_time)
-    return pairs.select("board_fetch_id", "posting_fetch_id", "run_id", "company_path", "job_url", waited)
 
+    def __init__(
+        self, spark: SparkSession, output_dir: str, host: str = BOARD_HOST, max_wait: int = RUN_LIMIT_SECONDS
+    ) -> None:
+        self._state_dir, self._host, self._max_wait = f"{output_dir}/_state", host, max_wait
+        self._history = History(spark, f"{output_dir}/mentions", _MENTION, key="run_id", event_id="fetch_id")
+        self._pairs = Table(spark, f"{output_dir}/pairs", _PAIR)
 
-def link_pairs(spark: SparkSession, table_dir: str) -> Table:
-    """The rows of ``pair_links`` so far."""
-    return Table(spark, table_dir, _LINK_PAIR)
+    def follow(self, fetches: DataFrame, every: str | None = None) -> DataFrame:
+        """Take in a stream of fetches and return the ``pairs``."""
+        run_batches(self._mentions(fetches), self._state_dir, self._take_in, every)
+        return self.pairs()
 
+    def pairs(self) -> DataFrame:
+        return self._pairs.read()
 
-def maintain_link_pairs(
-    fetches: DataFrame, table_dir: str, every: str | None = None, lateness: str | None = None, host: str = BOARD_HOST
-) -> DataFrame:
-    """Append each pair to ``link_pairs`` once, as soon as both of its fetches have arrived.
+    def _take_in(self, mentions: DataFrame, batch: str) -> None:
+        arrived = mentions.withColumn("arrival", F.lit(batch))
+        nearby = self._history.add_and_look_around(arrived, batch, self._max_wait)
+        self._pairs.append(self._pair(nearby.withColumn("is_new", F.col("arrival") == batch)), batch)
 
-    Links and fetches wait for ever, without their bodies. A ``lateness`` like '7 days' bounds that state,
-    at the price of ignoring fetches that come later still.
-    """
-    table = link_pairs(fetches.sparkSession, table_dir)
-    pairs = pair_links(fetches.withWatermark("fetched_at", lateness) if lateness else fetches, host)
-    run_stateful(pairs, f"{table_dir}/_state", table.append, every, output_mode="append")
-    return table.read()
+    def _mentions(self, fetches: DataFrame) -> DataFrame:
+        """A row for each posting URL that a board links, with its ``company_path``, or that was fetched."""
+        is_board = urls.is_board("url", self._host)
+        linked = F.array_distinct(urls.job_targets(link_hrefs(F.when(is_board, F.col("body"))), self._host))
+        return successful(fetches).where(is_board | urls.is_job_link("url")).select(
+            "run_id",
+            "fetch_id",
+            F.col("fetched_at").alias("time"),
+            F.explode(F.when(is_board, linked).otherwise(F.array("url"))).alias("job_url"),
+            F.when(is_board, urls.board_slug("url", self._host)).alias("company_path"),
+        )
+
+    def _pair(self, mentions: DataFrame) -> DataFrame:
+        """The pairs with a new side. Matching by hour too keeps distant fetches of one URL from being compared."""
+        hour, last_hour = (F.floor((F.unix_seconds("time") + wait) / 3_600) for wait in (0, self._max_wait))
+        keys, side = ["run_id", "job_url", "hour"], F.struct("fetch_id", "time", "is_new")
+        links = mentions.where(F.isnotnull("company_path")).withColumn("hour", F.explode(F.sequence(hour, last_hour)))
+        links = links.select(*keys, "company_path", side.alias("link"))
+        pages = mentions.where(F.isnull("company_path")).withColumn("hour", hour).select(*keys, side.alias("page"))
+        met = join_lookup(pages, links, keys, spread_by=["page.fetch_id"]).withColumns(
+            {
+                "board_fetch_id": F.col("link.fetch_id"),
+                "posting_fetch_id": F.col("page.fetch_id"),
+                "wait_seconds": seconds_between("link.time", "page.time"),
+            }
+        )
+        return met.where("link.is_new or page.is_new").where(F.col("wait_seconds").between(0, self._max_wait))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwharf import storage
-from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.logs import RUN_EVENT, RUN_VERDICT, run_events, run_verdicts, trailing_counts
-from jobwharf.sinks.tables import KeyedTable, Table
+from jobwharf.sinks.tables import KeyedTable
 from jobwharf.streaming.batches import run_batches, run_stateful
+from jobwharf.streaming.history import History
 from jobwharf.vocabulary import LOG_MARKERS, RUN_LIMIT_SECONDS, LogMarkers
 
 
@@ -54,7 +53,7 @@ class RunWatch:
         markers: LogMarkers = LOG_MARKERS,
     ) -> None:
         self._state_dir, self._limit_seconds, self._markers = f"{output_dir}/_state", limit_seconds, markers
-        self._events = Table(spark, f"{output_dir}/events", RUN_EVENT)
+        self._history = History(spark, f"{output_dir}/events", RUN_EVENT, key="log_stream", event_id="event_id")
         self._verdicts = KeyedTable(spark, f"{output_dir}/verdicts", RUN_VERDICT, ["start_event_id"])
 
     def follow(self, logs: DataFrame, every: str | None = None) -> DataFrame:
@@ -66,20 +65,7 @@ class RunWatch:
         return self._verdicts.read().where(F.isnotnull("alert"))
 
     def _take_in(self, logs: DataFrame, batch: str) -> None:
-        with storage.cached(run_events(logs, self._markers)) as events:
-            self._events.append(events, batch)
-            self._verdicts.upsert(self._verdicts_near(events), batch)
-        self._events.compact(lambda all_events: all_events.distinct().orderBy("time", "event_id"))
-
-    def _verdicts_near(self, new_events: DataFrame) -> DataFrame:
-        """An event bears on the starts of its log stream up to one time limit before it."""
-        micros, limit = F.unix_micros("time"), self._limit_seconds * 1_000_000
-        spans = new_events.groupBy("log_stream").agg(F.min(micros - limit).alias("since"), F.max(micros).alias("until"))
-        streams, since, until = spans.agg(F.count("*"), F.min("since"), F.max("until") + limit).first()
-
-        # The overall range lets the scan skip the older files.
-        overall = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in (since, until))
-        recent = self._events.read().where(F.col("time").between(*overall))
-        events = join_lookup(recent, spans, ["log_stream"], spread_by=["event_id"], lookup_rows=streams)
-        nearby = events.where(micros.between(F.col("since"), F.col("until") + limit)).distinct()
-        return run_verdicts(nearby, self._limit_seconds).where(F.unix_micros("started_at") <= F.col("until"))
+        """An event bears on the starts of its log stream up to one time limit before it, and on none after it."""
+        nearby = self._history.add_and_look_around(run_events(logs, self._markers), batch, self._limit_seconds)
+        verdicts = run_verdicts(nearby.distinct(), self._limit_seconds)
+        self._verdicts.upsert(verdicts.where("started_at <= latest_new"), batch)

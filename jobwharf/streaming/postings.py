@@ -1,7 +1,7 @@
 """Tables that follow the arriving postings and profiles.
 
-No row is too late for these, so none of them sets a watermark. State grows with the number of keys
-in the table, not with the rows read.
+No row is too late for these, so none of them sets a watermark. Only the counts keep state, one entry
+per company and location.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def maintain_serving_counts(profiles: DataFrame, table_dir: str, every: str | No
 def notifications(spark: SparkSession, table_dir: str) -> KeyedTable:
     """One row for each saved search and URL that it matched. Sending them is left to the table's readers."""
     schema = "listing_id bigint, job_url string, first_landed_at timestamp"
-    return KeyedTable(spark, table_dir, schema, ["listing_id", "job_url"])
+    return KeyedTable(spark, table_dir, schema, ["listing_id", "job_url"], ["first_landed_at"], first_wins=True)
 
 
 def maintain_notifications(
@@ -61,11 +61,14 @@ def maintain_notifications(
 ) -> DataFrame:
     """Keep ``notifications`` up to date for the listing requests that have a pattern and no invalid one."""
     searches = parse_requests(requests).where("patterns_valid and (company != '' or location != '')")
-    groups = search_groups(searches.withColumns({"limit": F.lit(0), "skip": F.lit(0)}))
-    matches = (with_matching_searches(postings.where(is_filled("job_url")), group) for group in groups)
-    first_matches = reduce(DataFrame.union, matches).groupBy("listing_id", "job_url").agg(
-        F.min("landed_at").alias("first_landed_at")
-    )
+    groups = list(search_groups(searches.withColumns({"limit": F.lit(0), "skip": F.lit(0)})))
     table = notifications(postings.sparkSession, table_dir)
-    run_stateful(first_matches, f"{table_dir}/_state", table.upsert, every)
+
+    def notify(arrived: DataFrame, batch: str) -> None:
+        matches = (with_matching_searches(arrived.where(is_filled("job_url")), group) for group in groups)
+        pairs = reduce(DataFrame.union, matches).groupBy("listing_id", "job_url")
+        table.upsert(pairs.agg(F.min("landed_at").alias("first_landed_at")), batch)
+
+    searched = postings.select("job_url", "company_name", "location", "landed_at")
+    run_batches(searched, f"{table_dir}/_state", notify, every)
     return table.read()

@@ -16,11 +16,12 @@ from jobwharf.sources import payloads
 from jobwharf.sources.tables import read_table, stream_table
 from jobwharf.streaming import postings
 from jobwharf.streaming.batches import run_batches
-from jobwharf.streaming.crawl import maintain_link_pairs
+from jobwharf.streaming.crawl import LinkWatch
+from jobwharf.streaming.history import History
 from jobwharf.streaming.ingest import ingest_request_stream
 from jobwharf.streaming.lake import IncrementalLoad
 from jobwharf.streaming.logs import RunWatch, maintain_log_windows
-from tests.support import assert_matches_sql, assert_rows, at, deliver, stop, stored_records
+from tests.support import assert_matches_sql, assert_rows, at, deliver, frame, stop, stored_records
 
 
 @pytest.fixture
@@ -48,6 +49,10 @@ def watch_runs(logs, folder):
     return RunWatch(logs.sparkSession, folder).follow(logs)
 
 
+def watch_links(fetches, folder):
+    return LinkWatch(fetches.sparkSession, folder).follow(fetches)
+
+
 @pytest.mark.parametrize(
     ("job", "name", "sql"),
     [
@@ -55,7 +60,7 @@ def watch_runs(logs, folder):
         (postings.maintain_serving_counts, "job_profiles", streams_sql.STREAM_SERVING_COUNTS),
         (maintain_log_windows, "crawler_logs", streams_sql.STREAM_LOG_WINDOWS),
         (watch_runs, "crawler_logs", streams_sql.STREAM_RUN_ALERTS),
-        (maintain_link_pairs, "crawl_pages", streams_sql.STREAM_LINK_PAGES),
+        (watch_links, "crawl_pages", streams_sql.STREAM_LINK_PAGES),
     ],
     ids=["postings", "counts", "windows", "runs", "links"],
 )
@@ -126,9 +131,20 @@ def test_a_lateness_bound_drops_only_the_rows_beyond_it(spark, tmp_path):
     assert starts_counted(20, 17, 10) == 2
 
 
-def test_links_are_paired_within_a_lateness_bound(spark, data_dir, tmp_path):
-    pairs = maintain_link_pairs(stream_table(spark, data_dir, "crawl_pages"), str(tmp_path), lateness="1 day")
-    assert_matches_sql(pairs, streams_sql.STREAM_LINK_PAGES, data_dir)
+def test_a_batch_sees_only_the_history_near_it_even_after_a_compaction(spark, tmp_path, monkeypatch):
+    compact = Table.compact
+    monkeypatch.setattr(Table, "compact", lambda table, merge: compact(table, merge, max_batches=1))
+    schema = "stream string, id int, time timestamp"
+    history = History(spark, str(tmp_path), schema, key="stream", event_id="id")
+
+    def ids_near(batch, *events):
+        rows = [(stream, second, at(f"2024-01-01T00:00:{second:02}")) for stream, second in events]
+        return history.add_and_look_around(frame(spark, schema, rows), batch, seconds=10).select("id")
+
+    ids_near("first", ("a", 9), ("a", 10), ("b", 21), ("a", 30), ("a", 31))
+    assert_rows(ids_near("second", ("a", 20), ("b", 50)), [(10,), (20,), (30,), (50,)])
+    assert (tmp_path / "v000002").is_dir()
+    assert_rows(ids_near("empty"), [])
 
 
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
