@@ -56,10 +56,10 @@ def chunk_number(position: Column | str, size: int) -> Column:
 def _hot_keys(rows: DataFrame, key: str) -> list:
     """The keys with more than one shuffle partition's share of the rows, which are fewer than the partitions."""
     partitions = shuffle_partitions(rows)
-    sizes = rows.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
-    largest = sizes.orderBy(F.desc("count")).limit(partitions).collect()
-    fair_share = rows.count() / partitions if largest else 0
-    return [value for value, size in largest if size > fair_share]
+    sizes = rows.rollup(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    total = largest.pop(None, 0)
+    return [value for value, size in largest.items() if size > total / partitions]
 
 
 @dataclass(frozen=True)
