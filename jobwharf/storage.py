@@ -39,17 +39,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_and_read(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, by way of a Parquet table, for loops of joins.
+    """Like ``checkpoint``, by way of a Parquet table, which is compressed and can be read column by column.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes
-    the number has millions of digits and planning stalls. A table has its real size.
+    A table also has its real size, where a checkpoint inherits an estimate that every join multiplies. The
+    shuffle files behind the table are released at once, and the table itself when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_dir(spark, "pass")
-    rows.write.parquet(folder)
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder)
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the time being, unless the session has chosen its own."""
+    is_free = spark.conf.get(name, None) is None
+    if is_free:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_free:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""
