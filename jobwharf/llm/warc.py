@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobwharf import storage
+from jobwharf.functions.times import format_clock
 from jobwharf.llm.arrays import PORTION_BYTES
 from jobwharf.llm.frames import unit_hash
 from jobwharf.llm.warc_records import capture_member, info_member, read_records
@@ -143,9 +144,8 @@ def read_files(files: DataFrame, folder: str, with_payloads: bool = True) -> Dat
 def _records(pages: DataFrame, fetched_at: Column) -> DataFrame:
     """Each page's sort ``key``, the ``capture`` that identifies it, and its ``payload``."""
     payload, url = F.coalesce("html", F.lit("")).cast("binary"), F.make_valid_utf8("url")
-    seconds = F.coalesce(F.unix_seconds(fetched_at.cast("timestamp")), F.lit(0))
-    utc = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
-    date, page_id = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.col("page_id").cast("long")
+    clock = format_clock(F.coalesce(fetched_at.cast("timestamp"), F.timestamp_seconds(F.lit(0))))
+    date, page_id = F.concat(F.translate(clock, " ", "T"), F.lit("Z")), F.col("page_id").cast("long")
     capture = F.struct(url.alias("url"), date.alias("date"), page_id.alias("page_id"), F.sha1(payload).alias("digest"))
 
     host, rest = (F.regexp_extract(url, r"(?s)^(?:[^/:]*://)?([^/?#]*)(.*)", group) for group in (1, 2))
