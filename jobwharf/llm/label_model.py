@@ -13,6 +13,7 @@ import numpy as np
 
 # The first guess counts as this many labelled documents. Without labels, it settles which class is the toxic one.
 _GUESS_WEIGHT = 20.0
+_LABELS_FOR_HALF_TRUST = 400
 _SMOOTHING = 0.02
 _MAX_STEPS = 100
 
@@ -27,13 +28,13 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guesses: np.ndarray) -> LabelModel:
         """Fit to rows of ``votes`` that each stand for ``counts`` documents with one label: 0, 1 or NaN for none.
 
-        The labelled rows and the ``guesses`` together weigh at least as much as the unlabelled ones. A large
-        corpus therefore cannot pull the two classes towards some other split, such as by language.
+        The search starts from the ``guesses``. Labelled rows, once there are some hundreds, weigh about as much
+        as all others, so that a large corpus cannot pull the classes towards another split, such as by language.
         """
         known = ~np.isnan(labels)
         labelled, unlabelled = counts * known, counts * ~known
         guessed = counts * (_GUESS_WEIGHT / max(counts.sum(), 1))
-        emphasis = max(1.0, unlabelled.sum() / (labelled.sum() + _GUESS_WEIGHT))
+        emphasis = max(1.0, unlabelled.sum() / (labelled.sum() + _LABELS_FOR_HALF_TRUST))
         weights = emphasis * (labelled + guessed) + unlabelled
         fixed_toxic = emphasis * (labelled * np.nan_to_num(labels) + guessed * guesses)
 

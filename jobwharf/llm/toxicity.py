@@ -174,7 +174,7 @@ def _induce_voters(sample: DataFrame, voters: Sequence[Voter], max_terms: int) -
         best = gains.argmax()
         if gains[best] < _MIN_SUPPORT:
             break
-        lexicons[max(names[best].find("*"), 0)].append(names[best])
+        lexicons[max(names[best].find("+"), 0)].append(names[best])
         gain_of_example[example[feature == best]] = 0
     return [
         Voter(f"learned_stems_{length}" if length else "learned_words", _MIN_PRECISION, tuple(terms))

@@ -1,10 +1,12 @@
 """Weak voters on toxicity, and the reading of their votes and of a vocabulary's terms from texts.
 
-A term is a lower-case word, or a stem such as ``idiot*`` that matches every word which begins with it.
+A term is a lower-case word, or a stem such as ``idiot+`` that matches every longer word which begins with it.
+The two are kept apart because abuse is often built on a harmless word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,12 +33,13 @@ class Voter:
     pattern: str | None = None
 
     def __post_init__(self) -> None:
-        if any(term.endswith("*") and len(term) - 1 not in STEM_LENGTHS for term in self.terms):
+        if any(term.endswith("+") and len(term) - 1 not in STEM_LENGTHS for term in self.terms):
             raise ValueError(f"the stems of {self.name} must have one of the lengths {STEM_LENGTHS}")
 
 
 def _lexicon(name: str, trust: float, terms: str) -> Voter:
-    return Voter(name, trust, tuple(terms.split()))
+    """``idiot*`` is short for the word and its stem."""
+    return Voter(name, trust, tuple(re.sub(r"(\S+)\*", r"\1 \1+", terms).split()))
 
 
 # Everyday abusive words and turns of phrase, as a start. Labelled documents add the corpus's own.
@@ -68,8 +71,8 @@ def _spell_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
 
     terms, term_owners = [words.filter(lengths > 0)], [owners[lengths > 0]]
     for length in STEM_LENGTHS:
-        terms.append(pc.utf8_replace_slice(words.filter(lengths >= length), length, 2**31 - 1, "*"))
-        term_owners.append(owners[lengths >= length])
+        terms.append(pc.utf8_replace_slice(words.filter(lengths > length), length, 2**31 - 1, "+"))
+        term_owners.append(owners[lengths > length])
     text_of_token = np.repeat(np.arange(len(texts)), np.diff(offsets))
     return pa.concat_arrays(terms), np.concatenate(term_owners), text_of_token, tokens.indices.to_numpy()
 
