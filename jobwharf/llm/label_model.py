@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The first guess counts as this many labelled documents. Without labels, it settles which class is the toxic one.
-_GUESS_WEIGHT = 20.0
-_LABELS_FOR_HALF_TRUST = 400
+# All unlabelled documents together count as at most this many labelled ones (Nigam et al., 2000).
+_UNLABELLED_WEIGHT = 100.0
+# Without labels, the first guess settles which class is the toxic one.
+_GUESS_WEIGHT = 1.0
 _SMOOTHING = 0.02
 _MAX_STEPS = 100
 
@@ -28,15 +29,14 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guesses: np.ndarray) -> LabelModel:
         """Fit to rows of ``votes`` that each stand for ``counts`` documents with one label: 0, 1 or NaN for none.
 
-        The search starts from the ``guesses``. Labelled rows, once there are some hundreds, weigh about as much
-        as all others, so that a large corpus cannot pull the classes towards another split, such as by language.
+        The search starts from the ``guesses``. Where there are labels they outweigh the rest, so that a large
+        corpus cannot pull the two classes towards another split, such as by language.
         """
-        known = ~np.isnan(labels)
-        labelled, unlabelled = counts * known, counts * ~known
-        guessed = counts * (_GUESS_WEIGHT / max(counts.sum(), 1))
-        emphasis = max(1.0, unlabelled.sum() / (labelled.sum() + _LABELS_FOR_HALF_TRUST))
-        weights = emphasis * (labelled + guessed) + unlabelled
-        fixed_toxic = emphasis * (labelled * np.nan_to_num(labels) + guessed * guesses)
+        labelled, unlabelled = counts * ~np.isnan(labels), counts * np.isnan(labels)
+        unlabelled = unlabelled * (_UNLABELLED_WEIGHT / max(unlabelled.sum(), _UNLABELLED_WEIGHT))
+        shares = np.array([labelled, unlabelled, counts * (_GUESS_WEIGHT / max(counts.sum(), 1))])
+        labelled, unlabelled, guessed = shares * (counts.sum() / max(shares.sum(), 1))
+        weights, fixed_toxic = labelled + unlabelled + guessed, labelled * np.nan_to_num(labels) + guessed * guesses
 
         posterior = guesses
         for _ in range(_MAX_STEPS):

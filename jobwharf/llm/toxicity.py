@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +17,13 @@ from pyspark.sql import functions as F
 from jobwharf.llm.arrays import list_parts, offsets_of, portions, text_slices
 from jobwharf.llm.frames import bounded_sample, whole_text
 from jobwharf.llm.label_model import LabelModel, sigmoid
-from jobwharf.llm.voters import (
-    DEFAULT_VOTERS,
-    STEM_LENGTHS,
-    FeatureReader,
-    Voter,
-    find_terms,
-    first_guess,
-    vote_matrix,
-)
+from jobwharf.llm.term_learning import MIN_PRECISION, MIN_SUPPORT, Examples, fit_classifier, induce_voters
+from jobwharf.llm.voters import DEFAULT_VOTERS, FeatureReader, Voter, find_terms, first_guess, vote_matrix
 from jobwharf.storage import write_and_read
 
 # The counts of all vote patterns are collected, and every voter can double their number.
 MAX_VOTERS = 16
 
-# A term is worth a closer look if it is in this many toxic documents, and at least this share of its own are toxic.
-_MIN_SUPPORT, _MIN_PRECISION = 2.5, 0.7
-_MAX_INDUCED_TERMS = 2000
-_STEPS, _STEP_SIZE, _L1, _L2 = 500, 2.0, 0.25, 0.01
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -54,7 +41,7 @@ class ToxicityModel:
         max_training_rows: int = 50_000,
         max_terms: int = 10_000,
     ) -> ToxicityModel:
-        """Learn from ``docs`` (``doc_id``, ``text``) and any ``labels`` (``doc_id``, ``toxic`` 0 or 1) for some of them.
+        """Learn from ``docs`` (``doc_id``, ``text``) and from any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
         Labels add voters, made of the words and stems that explain toxic documents which ``voters`` miss, and
         they anchor the label model. That model is fitted to the votes of all documents. The added voters and the
@@ -77,7 +64,7 @@ class ToxicityModel:
         posteriors = votes.select("doc_id", _posterior("votes", label_model).alias("target"))
         sample = _training_sample(docs, posteriors, max_training_rows)
         reader = FeatureReader(voters, _telling_terms(sample, max_terms))
-        return cls(reader, label_model, *_fit_classifier(_collect_examples(sample, reader), reader.width))
+        return cls(reader, label_model, *fit_classifier(_collect_examples(sample, reader), reader.width))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` of each row's whole ``text``, from 0 to 1. It depends on nothing else.
@@ -98,16 +85,6 @@ class ToxicityModel:
         return docs.withColumn("score", toxicity(whole_text("text")))
 
 
-class _Examples(NamedTuple):
-    """The distinct feature sets of a sample. ``example`` and ``feature`` list their members pair by pair."""
-
-    example: np.ndarray
-    feature: np.ndarray
-    votes: np.ndarray
-    documents: np.ndarray
-    toxic: np.ndarray
-
-
 def _training_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataFrame:
     """The ``text`` and ``target`` of at most ``max_rows`` ids."""
     chosen = bounded_sample(targets, "doc_id", max_rows).groupBy("doc_id").agg(F.avg("target").alias("target"))
@@ -143,44 +120,22 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
     counts = sample.mapInArrow(count, "term string, documents long, toxic double").groupBy("term")
     totals = counts.agg(F.sum("documents").alias("documents"), _exact_sum("toxic").alias("toxic"))
-    telling = totals.where(F.col("toxic") >= F.greatest(F.lit(_MIN_SUPPORT), F.col("documents") * _MIN_PRECISION))
+    telling = totals.where(F.col("toxic") >= F.greatest(F.lit(MIN_SUPPORT), F.col("documents") * MIN_PRECISION))
     return [row.term for row in telling.orderBy(F.expr("documents - 2 * toxic"), "term").limit(max_terms).collect()]
 
 
-def _collect_examples(sample: DataFrame, reader: FeatureReader) -> _Examples:
+def _collect_examples(sample: DataFrame, reader: FeatureReader) -> Examples:
     alike = _read_features(sample, reader).groupBy("features", "votes")
     counted = alike.agg(F.count("*").alias("documents"), _exact_sum("target").alias("toxic"))
     table = counted.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
     features, offsets = list_parts(table["features"].combine_chunks())
     example = np.repeat(np.arange(table.num_rows), np.diff(offsets))
-    return _Examples(example, features.to_numpy(), *(table[name].to_numpy() for name in ("votes", "documents", "toxic")))
+    return Examples(example, features.to_numpy(), *(table[name].to_numpy() for name in ("votes", "documents", "toxic")))
 
 
 def _induce_voters(sample: DataFrame, voters: Sequence[Voter], max_terms: int) -> list[Voter]:
-    """Pick term after term, each for the toxic documents that nothing explains yet, and make one voter per form.
-
-    A term that only keeps company with abuse, as all words of a much-copied toxic text do, is never picked.
-    """
     reader = FeatureReader(voters, _telling_terms(sample, max_terms))
-    example, feature, votes, documents, toxic = _collect_examples(sample, reader)
-    names = [""] * len(voters) + reader.terms
-    # Of two terms that explain the same documents, the longer claims less about unseen ones.
-    preference = np.array([-1 / (len(name) + 100) if name else -np.inf for name in names])
-    gain_of_example = np.where(first_guess(votes, voters) < 0.5, 2 * toxic - documents, 0)
-
-    lexicons = {length: [] for length in (0, *STEM_LENGTHS)}
-    for _ in range(_MAX_INDUCED_TERMS):
-        gains = np.bincount(feature, gain_of_example[example], reader.width) + preference
-        best = gains.argmax()
-        if gains[best] < _MIN_SUPPORT:
-            break
-        lexicons[max(names[best].find("+"), 0)].append(names[best])
-        gain_of_example[example[feature == best]] = 0
-    return [
-        Voter(f"learned_stems_{length}" if length else "learned_words", _MIN_PRECISION, tuple(terms))
-        for length, terms in lexicons.items()
-        if terms
-    ]
+    return induce_voters(_collect_examples(sample, reader), reader)
 
 
 def _fit_label_model(votes: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -196,20 +151,3 @@ def _posterior(votes: str, label_model: LabelModel) -> Column:
         return pa.array(label_model.posterior(vote_matrix(bits.to_numpy(), len(label_model.parents))))
 
     return posterior(votes)
-
-
-def _fit_classifier(examples: _Examples, width: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by proximal AdaGrad. The L1 penalty leaves idle terms at exactly 0."""
-    example, feature, _, documents, toxic = examples
-    weights, squares = np.zeros(width), np.ones(width)
-    bias = float(np.log((toxic.sum() + 1) / (documents.sum() - toxic.sum() + 9)))
-    for _ in range(_STEPS if len(documents) else 0):
-        chances = sigmoid(bias + np.bincount(example, weights[feature], len(documents)))
-        errors = documents * chances - toxic
-        gradient = np.bincount(feature, errors[example], width) + _L2 * weights
-        squares += gradient**2
-        steps = _STEP_SIZE / np.sqrt(squares)
-        moved = weights - steps * gradient
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - steps * _L1, 0)
-        bias -= 4 * float(errors.sum() / documents.sum())
-    return weights, bias

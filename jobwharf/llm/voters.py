@@ -7,7 +7,7 @@ The two are kept apart because abuse is often built on a harmless word.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +24,15 @@ class Voter:
     """Fires on a text that has one of its ``terms`` or matches its RE2 ``pattern``, and otherwise abstains.
 
     ``trust`` is a first guess at how often such a text is toxic; 0 makes it a vote for clean. The label model
-    replaces the guess by what it finds in the corpus.
+    replaces the guess by what it finds in the corpus. A voter with a ``tally`` also fires if that holds for the
+    number of different terms that a text has from all abusive lexicons, and for its length in bytes.
     """
 
     name: str
     trust: float
     terms: tuple[str, ...] = ()
     pattern: str | None = None
+    tally: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
     def __post_init__(self) -> None:
         if any(term.endswith("+") and len(term) - 1 not in STEM_LENGTHS for term in self.terms):
@@ -57,6 +59,8 @@ DEFAULT_VOTERS = (
     Voter("dismissal", 0.55, pattern=r"(?i)\b(?:shut up|go to hell|screw you|piss off|nobody likes you)\b"),
     Voter("masked_abuse", 0.75, pattern=r"(?i)\b(?:f[*@#]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|1d[i1][o0]t|m0r[o0]n)"),
     Voter("shouting", 0.1, pattern=r"(?:[A-Z]{3,}[ ,]+){3}[A-Z]{3,}!"),
+    Voter("repeated_abuse", 0.5, tally=lambda terms, size: terms >= 2),
+    Voter("dense_abuse", 0.3, tally=lambda terms, size: terms * 1_500 > size),
     _lexicon("courtesy", 0.0, "please thanks sincerely regards danke merci gracias"),
 )
 
@@ -109,7 +113,11 @@ class FeatureReader:
         text, term, _ = find_terms(texts, self._vocabulary)
         votes = np.zeros(len(texts), np.int64)
         np.bitwise_or.at(votes, text, self._votes_of_term[term])
+        abusive = sum(1 << place for place, voter in enumerate(self.voters) if voter.trust >= 0.5)
+        abusive_terms = np.bincount(text[self._votes_of_term[term] & abusive != 0], minlength=len(texts))
         for place, voter in enumerate(self.voters):
+            if voter.tally:
+                votes[voter.tally(abusive_terms, pc.binary_length(texts).to_numpy())] |= 1 << place
             if voter.pattern:
                 votes[pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)] |= 1 << place
         voting_text, voter = np.nonzero(vote_matrix(votes, len(self.voters)))

@@ -61,9 +61,10 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
 
 def test_voters_read_whole_words_stems_and_patterns():
     cases = {
-        "What an IDIOTIC plan!!": {"insults"},
+        "What an IDIOTIC plan!!": {"insults", "dense_abuse"},
+        "stupid clown " + "river " * 1_000: {"contempt", "repeated_abuse"},
         "closer to the scummy trashcan": set(),
-        "Thanks, but I'll hurt you, «loser»": {"courtesy", "threat", "insults"},
+        "Thanks, but I'll hurt you, «loser»": {"courtesy", "threat", "insults", "dense_abuse"},
         "f**k": {"masked_abuse"},
         "": set(),
     }
