@@ -1,32 +1,69 @@
-"""Reducing a free-text job title to the role that it names."""
+"""Finding the roles that a free-text job title may name."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobwharf.functions.text import fold, null_if_empty
+from jobwharf.functions.text import fold
+from jobwharf.vocabulary import REPORT_CITIES
+
+
+class TitleTerms(NamedTuple):
+    """Lower-case words and phrases of a title that do not name its role."""
+
+    # Dropped in front of a role. Behind one, as in 'Team Lead', they are part of it.
+    grades: Sequence[str] = tuple("senior snr sr junior jnr jr graduate grad trainee lead principal staff".split())
+    # Places and modes of work, dropped wherever they stand.
+    settings: Sequence[str] = (
+        *(city.lower() for city in REPORT_CITIES),
+        *"australia nsw vic qld apac europe auckland berlin london singapore".split(),
+        *"remote hybrid onsite urgent casual temporary permanent".split(),
+        *("on site", "part time", "full time", "fixed term"),
+    )
+    # Dropped only where they stand apart, because a 'Contract Manager' manages contracts.
+    asides: Sequence[str] = ("contract", "freelance", "ref", "level")
 
-# Words in front of a role that give its grade. Behind one, as in 'Team Lead', they are part of it.
-GRADES = ("senior", "snr", "sr", "junior", "jnr", "jr", "graduate", "grad", "trainee", "lead", "principal", "staff")
 
 ABBREVIATIONS = {"asst": "assistant", "dev": "developer", "eng": "engineer", "exec": "executive", "mgr": "manager"}
 
-_BRACKETED = r"\([^()]*+\)|\[[^\[\]]*+]"
-_SUFFIX = r"(?sU)(?:[,|–—]|\s-\s).*"
-_SEPARATORS = r"[^\p{L}\p{M}\p{N}+#]+"
-_GRADE_PREFIX = rf"^(?:(?:{'|'.join(GRADES)}) )++"
-_LEVEL_SUFFIX = r" (?:level )?(?:i{1,3}|iv|\d)\z"
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}+#"
+
+_SEGMENT_BREAK = r"(?U)[,;:|–—()\[\]]|\s[-/]\s"
+_LEVEL = r"i{1,3}|iv|\d++"
 
 
-def role_of(title: Column | str) -> Column:
-    """'Sr. Backend Eng II (Hybrid), Payments' gives 'backend engineer'.
+def role_candidates(title: Column | str, terms: TitleTerms = TitleTerms()) -> Column:
+    """Every segment of a title that could be its role, and every reading like 'Manager, Sales' as 'sales manager'.
 
-    A title of which nothing would be left is only lower-cased and trimmed.
+    'Remote - Sr. Backend Eng II, Payments' gives 'backend engineer' and 'payments'. A title of which nothing
+    would be left is only lower-cased and trimmed.
     """
-    core = F.regexp_replace(F.regexp_replace(F.lower(title), _BRACKETED, " "), _SUFFIX, "")
-    role = F.trim(F.regexp_replace(core, _SEPARATORS, " "))
-    role = F.regexp_replace(F.regexp_replace(role, _LEVEL_SUFFIX, ""), _GRADE_PREFIX, "")
+
+    def readings(segments: Column) -> Column:
+        def turned(noun: Column, place: Column) -> Column:
+            return F.when(~noun.contains(" "), F.concat(F.get(segments, place + 1), F.lit(" "), noun))
+
+        found = F.concat(segments, F.array_compact(F.transform(segments, turned)))
+        return F.when(F.size(segments) > 0, found).otherwise(F.array(fold(title)))
+
+    cleaned = F.transform(F.split(F.lower(title), _SEGMENT_BREAK), lambda segment: _role_words(segment, terms))
+    return F.flatten(F.transform(F.array(F.array_remove(cleaned, "")), readings))
+
+
+def _role_words(segment: Column, terms: TitleTerms) -> Column:
+    grade, setting, aside = ("|".join(map(re.escape, words)) or "(?!)" for words in terms)
+    words = F.concat(F.trim(F.regexp_replace(segment, f"[^{WORD_CHARACTERS}]+", " ")), F.lit(" "))
+    for dropped in (
+        f"(?<![^ ])(?:{setting}) ",
+        rf"^(?:(?:{grade}|{aside}|{_LEVEL}) )++\z|^(?:(?:{grade}) )++",
+        rf"(?<= )(?:level )?(?:{_LEVEL}) \z",
+    ):
+        words = F.regexp_replace(words, dropped, "")
     for short, full in ABBREVIATIONS.items():
-        role = F.regexp_replace(role, f"(?<![^ ]){short}(?![^ ])", full)
-    return F.coalesce(null_if_empty(role), fold(title))
+        words = F.regexp_replace(words, f"(?<![^ ]){short}(?= )", full)
+    return F.trim(words)

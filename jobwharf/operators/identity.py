@@ -1,23 +1,16 @@
-"""Recognising one company, job or role under several names."""
+"""Recognising one company or job under several names."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import fold, is_filled, null_if_empty, or_empty
-from jobwharf.functions.titles import role_of
-from jobwharf.operators.graph import connected_components, follow_pointers
+from jobwharf.operators.graph import connected_components
 from jobwharf.operators.grouping import first_per_key, join_lookup, with_group_totals
 from jobwharf.operators.history import SIGHTING_ORDER, dated_sightings
 from jobwharf.storage import checkpoint
 
-# A spelling is taken for a slip of one that is at least this many times as common.
-_SLIP_RATIO = 4
-# The lengths at which a slip is looked for. Shorter words that differ by a letter are usually different
-# words, like baker and maker, and a longer text is a sentence, not the name of a role.
-_SLIP_LENGTHS = (8, 80)
-
 
 def company_alias_groups(postings: DataFrame) -> DataFrame:
     """Group the boards that a chain of shared company names connects.
@@ -74,50 +67,3 @@ def reposted_jobs(postings: DataFrame) -> DataFrame:
         F.datediff("day", "original.day").alias("days_later"),
         "urls",
     )
-
-
-def _spelling_fixes(spellings: DataFrame) -> DataFrame:
-    """Map rare ``spelling`` values to a far more common one that is a slip of the keyboard away: ``meant``.
-
-    Two spellings are that close if dropping at most one character from each makes them equal. They
-    meet on those shortened forms, and only the commonest of each form is offered, so no pairs are built.
-    """
-    cut = F.explode(F.sequence(F.lit(1), F.length("spelling") + 1))
-    forms = spellings.where(F.length("spelling").between(*_SLIP_LENGTHS)).withColumn("cut", cut)
-    forms = forms.select("spelling", "postings", F.overlay("spelling", F.lit(""), "cut", 1).alias("form"))
-    offers = with_group_totals(forms, ["form"], ["spelling"], best=(F.max, F.struct("postings", "spelling")))
-    slips = (
-        offers.where(F.col("best.postings") >= _SLIP_RATIO * F.col("postings"))
-        .groupBy(F.col("spelling").alias("node"))
-        .agg(F.max("best").getField("spelling").alias("target"))
-    )
-    # Counts grow fourfold with every hop, so no chain of slips loops or has more hops than this.
-    return follow_pointers(slips, [], max_hops=32).select("node", "target").toDF("spelling", "meant")
-
-
-def role_families(postings: DataFrame) -> DataFrame:
-    """Group job titles that differ only in grade, suffix, abbreviation or spelling.
-
-    One row per non-blank ``job_title``: its ``postings``, its ``family``, named after the commonest
-    wording of the role, and the family's numbers of titles and postings.
-    """
-    titles = postings.groupBy("job_title").agg(F.count("*").alias("postings")).withColumn("role", role_of("job_title"))
-    titles = checkpoint(titles.withColumn("spelling", _spelling_of("role"))).where(is_filled("role"))
-    fixes = _spelling_fixes(titles.groupBy("spelling").agg(F.sum("postings").alias("postings")))
-    fixed = join_lookup(titles, fixes, ["spelling"], spread_by=["job_title"], how="left")
-    members = checkpoint(fixed.withColumn("meant", F.coalesce("meant", "spelling")))
-
-    wordings = members.groupBy("meant", "role").agg(F.sum("postings").alias("postings"), F.count("*").alias("titles"))
-    families = wordings.groupBy("meant").agg(
-        F.min_by("role", F.struct(-F.col("postings"), "role")).alias("family"),
-        F.sum("titles").alias("family_titles"),
-        F.sum("postings").alias("family_postings"),
-    )
-    return join_lookup(members, families, ["meant"], spread_by=["job_title"]).select(
-        "job_title", "postings", "family", "family_titles", "family_postings"
-    )
-
-
-def _spelling_of(role: str) -> Column:
-    """A role without its spaces, so that 'front end' is 'frontend'."""
-    return F.replace(role, F.lit(" "))

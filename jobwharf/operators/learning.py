@@ -1,29 +1,31 @@
-"""Classifying postings by their text with multinomial naive Bayes over hashed words.
+"""Classifying postings by their text with multinomial naive Bayes.
 
-Training is one aggregation and scoring one scan. Nothing is random, and the model's size depends
-only on the number of labels.
+The model is two tables, so it holds any number of labels and words. Training is one aggregation and scoring a
+join. Sums are taken in fixed point, so they do not depend on the order of the rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import or_empty
+from jobwharf.operators.grouping import join_lookup
+from jobwharf.storage import write_and_read
 
-# The model is sent to every task. These two bound it at about 100 MB.
-HASH_BUCKETS = 2**16
-MAX_LABELS = 200
+# How much more likely a token is under a label than one that the label never had, as a fixed-point logarithm.
+GAINS = "token string, label string, gain bigint"
+# A label's logarithmic prior, and the logarithmic chance under it of a token that it never had.
+LABELS = "label string, prior double, floor double"
 
-# Most buckets are empty, so add-one smoothing would outweigh a small training set.
-_SMOOTHING = 0.02
+_ONE = 2**16
+# Most tokens are unseen under any one label, so add-one smoothing would outweigh a small training set.
+_SMOOTHING, _ASSUMED_VOCABULARY = 0.02, 65_536
+# Every posting has this token, with no weight. It offers the commonest labels even if no other token is known.
+_FALLBACK_TOKEN, _FALLBACK_LABELS = "", 2
 
 
 def _words(text: Column) -> Column:
@@ -48,49 +50,57 @@ class TextFeatures:
     key_fields: Sequence[str]
     prose_fields: Sequence[str]
 
-    def add_to(self, postings: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
+    def tokens(self, postings: DataFrame, carried: str) -> DataFrame:
+        """Each ``token`` of each posting, with its ``weight``, the posting's total ``mass`` and one more column."""
         prose = F.array_distinct(_words(F.concat_ws(" ", *self.prose_fields)))
         phrases = F.array_distinct(F.concat(*(_phrases(field) for field in self.key_fields)))
-        # Repeating the phrases and then dividing by the greatest count scales the prose down instead.
-        repeats = F.greatest(F.sqrt(F.size("_prose")).cast("int"), F.lit(1))
-        tokens = F.concat(F.flatten(F.array_repeat(phrases, repeats)), "_prose")
-        counted = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=HASH_BUCKETS).transform(
-            postings.withColumn("_prose", prose).withColumn("_tokens", tokens)
-        )
-        scaled = Normalizer(inputCol="_counts", outputCol="features", p=math.inf).transform(counted)
-        return scaled.select(*postings.columns, "features")
+        lists = {"prose": prose, "phrases": phrases, "fallback": F.array(F.lit(_FALLBACK_TOKEN))}
+        listed = postings.select(carried, *(tokens.alias(name) for name, tokens in lists.items()))
+        full = F.lit(_ONE).cast("bigint")
+        scaled = F.floor(_ONE / F.greatest(F.floor(F.sqrt(F.size("prose"))), F.lit(1)))
+        mass = full * F.size("phrases") + scaled * F.size("prose")
+        weights = {"phrases": full, "prose": scaled, "fallback": full * 0}
+        kinds = (F.struct(F.col(name).alias("tokens"), weight.alias("weight")) for name, weight in weights.items())
+        weighted = listed.select(carried, mass.alias("mass"), F.inline(F.array(*kinds)))
+        return weighted.select(carried, "mass", F.explode("tokens").alias("token"), "weight")
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A trained model. One that had no examples has no ``labels`` and no ``bayes``."""
+    """A trained model: tables of ``GAINS`` and ``LABELS``, which are empty if it had no examples."""
 
     features: TextFeatures
-    labels: Sequence[str]
-    bayes: NaiveBayesModel | None
+    gains: DataFrame
+    labels: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame, features: TextFeatures) -> TextClassifier:
-        """Learn the string column ``label``. Of more than ``MAX_LABELS`` labels, the rarest are never predicted."""
-        counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-        labels = [row.label for row in counts.limit(MAX_LABELS).collect()]
-        if not labels:
-            return cls(features, labels, None)
-        indexed = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1.0)
-        training = features.add_to(indexed.where("label >= 0")).select("label", "features")
-        return cls(features, labels, NaiveBayes(smoothing=_SMOOTHING).fit(training))
-
-    def classify(self, postings: DataFrame) -> DataFrame:
-        """Add the likeliest label as ``predicted`` and its probability as ``confidence``; nulls if untrained."""
-        if self.bayes is None:
-            return postings.withColumns(
-                {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            )
-        scored = self.bayes.transform(self.features.add_to(postings))
-        return scored.select(
-            *postings.columns,
-            F.lit(list(self.labels))[F.col("prediction").cast("int")].alias("predicted"),
-            # Further digits would show the order in which the training sums were added up.
-            F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
+        """Learn the string column ``label``."""
+        counts = features.tokens(examples, "label").groupBy("token", "label")
+        counts = write_and_read(counts.agg(F.sum("weight").alias("weight"), F.count("*").alias("examples")))
+        is_fallback = F.col("token") == _FALLBACK_TOKEN
+        fallbacks = counts.where(is_fallback).orderBy(F.desc("examples"), "label").limit(_FALLBACK_LABELS)
+        gain = F.round(F.log1p(F.col("weight") / (_ONE * _SMOOTHING)) * _ONE).cast("bigint")
+        gains = counts.where(~is_fallback).union(fallbacks).select("token", "label", gain.alias("gain"))
+
+        floor = -F.log(F.sum("weight") / (_ONE * _SMOOTHING) + _ASSUMED_VOCABULARY)
+        labels = counts.groupBy("label").agg(F.log(F.max("examples")).alias("prior"), floor.alias("floor"))
+        return cls(features, gains, labels)
+
+    def classify(self, postings: DataFrame, key: str) -> DataFrame:
+        """Each distinct ``key`` with its likeliest label, ``predicted``, and that label's ``confidence``.
+
+        The labels that share a token with the posting compete, beside the commonest ones. An untrained model
+        gives no rows.
+        """
+        tokens = self.features.tokens(postings, key)
+        known = join_lookup(tokens, self.gains, ["token"], spread_by=[key], lookup_rows=self.gains.count())
+        evidence = known.groupBy(key, "mass", "label").agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
+        rivals = join_lookup(evidence, self.labels, ["label"], spread_by=[key], lookup_rows=self.labels.count())
+
+        score = F.col("prior") + F.col("floor") * F.col("mass") / _ONE + F.col("gain") / _ONE**2
+        odds = rivals.withColumn("odds", F.exp(score - F.max(score).over(Window.partitionBy(key))))
+        return odds.groupBy(key).agg(
+            F.min_by("label", F.struct(-F.col("odds"), "label")).alias("predicted"),
+            F.round(1 / F.sum("odds"), 6).alias("confidence"),
         )

@@ -7,7 +7,6 @@ import logging
 from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +14,14 @@ from jobwharf import storage
 from jobwharf.functions.text import fold, is_filled, null_if_empty
 from jobwharf.functions.times import instant
 from jobwharf.operators.grouping import last_per_key
-from jobwharf.operators.learning import TextClassifier, TextFeatures
+from jobwharf.operators.learning import GAINS, LABELS, TextClassifier, TextFeatures
 
 logger = logging.getLogger(__name__)
 
-REGION_FEATURES = TextFeatures(("company_path", "location", "benefits"), ("description", "requirements"))
+REGION_FEATURES = TextFeatures(
+    ("company_path", "location", "benefits"),
+    ("job_title", "company_name", "department", "team", "description", "requirements"),
+)
 DEPARTMENT_FEATURES = TextFeatures(("job_title", "team"), ("description", "requirements"))
 
 
@@ -27,18 +29,17 @@ def save_model(spark: SparkSession, model: TextClassifier, model_dir: str) -> No
     """Save to a folder that does not exist yet."""
 
     def write(folder: str) -> None:
-        description = {"features": asdict(model.features), "labels": list(model.labels)}
-        storage.write_text(spark, f"{folder}/model.json", json.dumps(description))
-        if model.bayes is not None:
-            model.bayes.save(f"{folder}/bayes")
+        storage.write_text(spark, f"{folder}/features.json", json.dumps(asdict(model.features)))
+        model.gains.write.parquet(f"{folder}/gains")
+        model.labels.write.parquet(f"{folder}/labels")
 
     storage.publish(spark, model_dir, write)
 
 
 def load_model(spark: SparkSession, model_dir: str) -> TextClassifier:
-    description = json.loads(spark.read.text(f"{model_dir}/model.json").first().value)
-    bayes = NaiveBayesModel.load(f"{model_dir}/bayes") if description["labels"] else None
-    return TextClassifier(TextFeatures(**description["features"]), description["labels"], bayes)
+    features = TextFeatures(**json.loads(spark.read.text(f"{model_dir}/features.json").first().value))
+    gains = spark.read.schema(GAINS).parquet(f"{model_dir}/gains")
+    return TextClassifier(features, gains, spark.read.schema(LABELS).parquet(f"{model_dir}/labels"))
 
 
 def _described_urls(postings: DataFrame, features: TextFeatures, *others: str) -> DataFrame:
@@ -56,11 +57,10 @@ def _split(labelled_at: str, test_from: datetime) -> Column:
 def _train_and_classify(examples: DataFrame, features: TextFeatures, model_dir: str) -> DataFrame:
     """Train on the 'train' split, classify all rows, and save the model with its accuracy on 'test'."""
     spark = examples.sparkSession
-    examples = storage.checkpoint(examples)
-    model = TextClassifier.train(examples.where("split = 'train'"), features)
-    save_model(spark, model, model_dir)
-    classified = model.classify(examples)
-    results = storage.checkpoint(classified.select("job_url", "split", "label", "predicted", "confidence"))
+    examples = storage.write_and_read(examples)
+    save_model(spark, TextClassifier.train(examples.where("split = 'train'"), features), model_dir)
+    classified = load_model(spark, model_dir).classify(examples, "job_url")
+    results = storage.write_and_read(examples.select("job_url", "split", "label").join(classified, "job_url", "left"))
 
     is_test = F.col("split") == "test"
     report = results.agg(
@@ -101,4 +101,5 @@ def learn_department(postings: DataFrame, model_dir: str, test_from: datetime) -
 def apply_model(postings: DataFrame, model_dir: str) -> DataFrame:
     """Classify each URL with a saved model: ``job_url``, ``predicted`` as text, and ``confidence``."""
     model = load_model(postings.sparkSession, model_dir)
-    return model.classify(_described_urls(postings, model.features)).select("job_url", "predicted", "confidence")
+    described = storage.write_and_read(_described_urls(postings, model.features))
+    return described.select("job_url").join(model.classify(described, "job_url"), "job_url", "left")

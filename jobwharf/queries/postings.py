@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf.functions.times import as_utc
-from jobwharf.operators import classify, history, identity, normalise
+from jobwharf.operators import classify, history, identity, normalise, roles
 from jobwharf.plans import learning
 from jobwharf.queries import SNAPSHOT_TIME
 from jobwharf.sources.tables import read_table
@@ -110,7 +110,7 @@ def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role behind each job title."""
-    return identity.role_families(read_table(spark, data_dir, "raw_postings"))
+    return roles.role_families(read_table(spark, data_dir, "raw_postings"))
 
 
 def learned_region(spark: SparkSession, data_dir: str) -> DataFrame:

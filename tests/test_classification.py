@@ -2,7 +2,7 @@
 
 import json
 
-from jobwharf.operators import classify, identity
+from jobwharf.operators import classify, roles
 from jobwharf.plans import learning
 from jobwharf.queries import postings as queries
 from jobwharf.queries import postings_sql
@@ -79,6 +79,18 @@ def test_departments_are_learnt_from_early_rows_only(spark, tmp_path):
     assert_rows(untrained.select("predicted", "confidence"), [(None, None)] * len(rows))
 
 
+def test_every_one_of_many_departments_can_be_predicted(spark, tmp_path):
+    rows = [
+        {
+            "record_id": index, "job_url": str(index), "job_title": f"Trade{index % 400} Officer",
+            "department": f"d{index % 400}", "landed_at": at("2024-06-01" if index < 1_200 else "2025-01-01"),
+        }
+        for index in range(1_600)
+    ]
+    predictions = learning.learn_department(frame(spark, "raw_postings", rows), str(tmp_path / "m"), queries.TEST_FROM)
+    assert accuracy(records(predictions)) == 1
+
+
 def test_region_scores_with_no_label_or_a_single_one(spark, tmp_path):
     postings = frame(spark, "raw_postings", [{"record_id": 1, "job_url": "a"}])
     for label, expected in ((None, ("a", "unlabelled", None, 0.5, True)), (False, ("a", "train", False, 0.0, False))):
@@ -102,7 +114,29 @@ def test_role_families_bridge_grade_suffix_and_spelling(spark):
         (title, count, family, *((4, 26) if family == "frontend developer" else (1, count)))
         for title, (count, family) in titles.items()
     ]
-    assert_rows(identity.role_families(frame(spark, "job_title string", rows)), expected)
+    assert_rows(roles.role_families(frame(spark, "job_title string", rows)), expected)
+
+
+def test_role_families_read_every_segment_of_titles_of_any_length(spark):
+    long_role = "regional coordinator of refrigerated freight scheduling and harbour customs documentation services"
+    families = {
+        "Remote - Backend Engineer": "backend engineer",
+        "Payments - Senoir Backend Enigneer | Perth": "backend engineer",
+        "Senior Backend Engineer": "backend engineer",
+        "Remote - Nurse": "nurse",
+        "Manager, Engineering": "engineering manager",
+        "Engineering Manager": "engineering manager",
+        "Manager, Sales": "sales manager",
+        "Analyst": "analyst",
+        "Anaylst": "analyst",
+        "Painter": "painter",
+        "Printer": "printer",
+        long_role: long_role,
+        long_role.replace("and", "ad"): long_role,
+    }
+    titles = [*families, *["Analyst", "Painter", "Senior Backend Engineer", long_role] * 20]
+    found = roles.role_families(frame(spark, "job_title string", [(title,) for title in titles]))
+    assert_rows(found.select("job_title", "family"), families.items())
 
 
 def test_role_families_cover_every_title_with_few_families(spark, data_dir):

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from jobwharf.functions import json, places, text, times, urls
-from jobwharf.functions.titles import role_of
+from jobwharf.functions.titles import role_candidates
 from jobwharf.vocabulary import SERVING_CITIES
 from tests.support import at, evaluate, frame, records
 
@@ -89,13 +89,15 @@ def test_json_values_keep_their_kind(spark):
     check(spark, json.as_time(value), {"1.5": at("1970-01-01T00:00:01.5"), '"1.5"': None, "true": None})
 
 
-def test_role_of(spark):
+def test_role_candidates(spark):
     cases = {
-        "Sr. Backend Eng II (Hybrid), Payments": "backend engineer",
-        "\tLEAD C++ DEVELOPER – Harbour - Urgent": "c++ developer",
-        "Senior Team Lead": "team lead",
-        "Front-end Dev": "front end developer",
-        "Graduate": "graduate",
-        " (Remote) ": "(remote)",
+        "Sr. Backend Eng II (Hybrid), Payments": ("backend engineer", "payments"),
+        "\tLEAD C++ DEVELOPER – Harbour - Urgent": ("c++ developer", "harbour"),
+        "Senior Team Lead": ("team lead",),
+        "Front-end Dev": ("front end developer",),
+        "Graduate": ("graduate",),
+        " (Remote) ": ("(remote)",),
+        "Ref 4711 - Remote Contract Manager | Contract, Part-time": ("contract manager",),
+        "Senior Manager, Sales, Sydney": ("manager", "sales", "sales manager"),
     }
-    check(spark, role_of("value"), cases)
+    check(spark, role_candidates("value"), cases)
