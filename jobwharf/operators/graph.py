@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.operators.grouping import join_lookup
-from jobwharf.storage import checkpoint, write_and_read
-
-# A scope with up to this many nodes and links together is searched inside one task.
-SMALL_SCOPE_SIZE = 20_000
+from jobwharf.storage import write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,12 +63,12 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) ->
     Returns ``scope``, ``node``, that ``target`` and the ``hops`` taken. Both are null for a loop or for
     more than ``max_hops`` hops. The distance covered doubles with every pass.
     """
-    chains = checkpoint(pointers.select(*scope, "node", "target", F.lit(1).alias("hops")))
+    chains = write_and_read(pointers.select(*scope, "node", "target", F.lit(1).alias("hops")))
     size = chains.count()
     reach, moving = 1, size > 0
     while moving and reach <= max_hops:
         onward = chains.toDF(*scope, "target", "next_target", "more_hops")
-        extended = checkpoint(join_lookup(chains, onward, [*scope, "target"], ["node"], "left", lookup_rows=size))
+        extended = write_and_read(join_lookup(chains, onward, [*scope, "target"], ["node"], "left", lookup_rows=size))
         moving = not extended.where(F.col("more_hops") == reach).isEmpty()
         chains = extended.select(
             *scope,
@@ -88,55 +82,46 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) ->
 
 
 def shortest_depths(nodes: DataFrame, scope: Sequence[str], is_root: Column) -> DataFrame:
-    """Breadth-first search within each ``scope`` over distinct ``node`` rows with a ``targets`` array.
+    """The fewest links from a root, within each ``scope``, to distinct ``node`` rows with a ``targets`` array.
 
-    Returns ``scope``, ``node`` and ``depth``, which is null where no root leads to the node. Scopes are
-    measured first. A small one is searched in one step however deep it is, a large one level by level.
+    Returns ``scope``, ``node`` and ``depth``, which is null where no root leads to the node. A node with a single
+    way in lies one link below the node that it hangs from. Such chains are folded by pointer doubling, however
+    long they are, and the search itself visits only roots and junctions.
     """
-    nodes = checkpoint(nodes.select(*scope, "node", "targets", is_root.alias("reached")))
-    sizes = nodes.groupBy(*scope).agg(F.sum(F.size("targets") + 1).alias("large_size"))
-    large = checkpoint(sizes.where(F.col("large_size") > SMALL_SCOPE_SIZE))
-    large_scopes = large.count()
-    if not large_scopes:
-        return _search_each_scope(nodes, scope)
-    marked = join_lookup(nodes, large, scope, spread_by=["node"], how="left", lookup_rows=large_scopes)
-    in_small, in_large = (marked.where(test("large_size")).drop("large_size") for test in (F.isnull, F.isnotnull))
-    return _search_each_scope(in_small, scope).unionByName(_search_by_levels(in_large, scope))
-
-
-def _search_each_scope(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     keys = [*scope, "node"]
-
-    def search(group: pa.Table) -> pa.Table:
-        targets_of = dict(zip(group["node"].to_pylist(), group["targets"].to_pylist()))
-        queue = group["node"].filter(group["reached"]).to_pylist()
-        depths = dict.fromkeys(queue, 0)
-        for node in queue:
-            for target in targets_of.get(node, ()):
-                if target not in depths:
-                    depths[target] = depths[node] + 1
-                    queue.append(target)
-        return group.select(keys).append_column("depth", pa.array(map(depths.get, targets_of), pa.int32()))
-
-    return nodes.groupBy(*scope).applyInArrow(search, _unreached(nodes, keys).schema)
-
-
-def _search_by_levels(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A level is one aggregation, so a node that everything links to receives one row from each task."""
+    nodes = write_and_read(nodes.select(*keys, "targets", is_root.alias("is_root")))
+    links = nodes.select(*scope, F.col("node").alias("source"), F.explode("targets").alias("node"))
+    links = links.where("source != node")
+    mentions = nodes.select(*keys, "is_root").unionByName(links, allowMissingColumns=True)
+    sole_source = F.when((F.min("source") == F.max("source")) & ~F.max("is_root"), F.min("source"))
+    ways_in = mentions.groupBy(*keys).agg(F.max("is_root").alias("is_root"), sole_source.alias("target"))
+    ways_in = write_and_read(ways_in.where(F.isnotnull("is_root")))
+
+    size, junctions = ways_in.count(), ways_in.where(F.isnull("target"))
+    chains = follow_pointers(ways_in.where(F.isnotnull("target")), scope, max_hops=size)
+    anchors = chains.union(junctions.select(*keys, "node", F.lit(0))).toDF(*keys, "anchor", "hops")
+
+    crossings = links.join(junctions.where("not is_root"), keys, "left_semi")
+    sources = anchors.withColumnRenamed("node", "source")
+    folded = join_lookup(crossings, sources, [*scope, "source"], spread_by=["node"], lookup_rows=size)
+    edges = folded.where("anchor != node").groupBy(*keys, "anchor").agg((F.min("hops") + 1).alias("hops"))
+    depths = _search(write_and_read(edges), junctions.where("is_root").select(*keys), scope)
+
+    anchored = depths.withColumnRenamed("node", "anchor")
+    placed = join_lookup(anchors, anchored, [*scope, "anchor"], spread_by=["node"], how="left", lookup_rows=size)
+    return placed.select(*keys, (F.col("depth") + F.col("hops")).alias("depth"))
+
+
+def _search(edges: DataFrame, roots: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The ``depth`` of every node that edges of some ``hops`` lead to. The edges stay put; only the frontier moves."""
     keys = [*scope, "node"]
-    levels = []
-    for depth in count():
-        nodes = checkpoint(nodes)
-        frontier, waiting = nodes.where("reached"), nodes.where("not reached")
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.select(*keys, F.lit(depth).alias("depth")))
-        calls = frontier.select(*scope, F.explode("targets").alias("node"), "reached")
-        met = waiting.unionByName(calls, allowMissingColumns=True).groupBy(*keys)
-        nodes = met.agg(F.any_value("targets", True).alias("targets"), F.bool_or("reached").alias("reached"))
-        nodes = nodes.where(F.isnotnull("targets"))
-    return reduce(DataFrame.unionByName, levels, _unreached(nodes, keys))
-
-
-def _unreached(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return nodes.select(*keys, F.lit(None).cast("int").alias("depth"))
+    reached = roots.withColumns({"depth": F.lit(0), "is_frontier": F.lit(True)})
+    while frontier_size := reached.where("is_frontier").count():
+        frontier = reached.where("is_frontier").withColumnRenamed("node", "anchor")
+        offers = join_lookup(edges, frontier, [*scope, "anchor"], spread_by=["node"], lookup_rows=frontier_size)
+        offers = offers.select(*keys, (F.col("depth") + F.col("hops")).alias("depth"), "is_frontier")
+        rivals = reached.withColumn("is_frontier", F.lit(False)).union(offers).groupBy(*keys)
+        known_depth = F.min(F.when(~F.col("is_frontier"), F.col("depth")))
+        improved = ~F.min("depth").eqNullSafe(known_depth)
+        reached = write_and_read(rivals.agg(F.min("depth").alias("depth"), improved.alias("is_frontier")))
+    return reached.drop("is_frontier")

@@ -51,7 +51,15 @@ def test_depth_has_no_limit(spark):
     assert_rows(depths(spark, [*nodes, (2, "1", [])]), [*expected, (2, "1", None)])
 
 
-def test_a_large_scope_is_searched_level_by_level_beside_the_small_ones(spark, monkeypatch):
-    monkeypatch.setattr(graph, "SMALL_SCOPE_SIZE", 20)
-    (large, large_depths), (small, small_depths) = line_of_pages(1, 32), line_of_pages(2, 3)
-    assert_rows(depths(spark, large + small), large_depths + small_depths)
+def test_depths_in_tangled_graphs_against_a_plain_search(spark):
+    draw, nodes, expected = random.Random(1), [], []
+    for run in range(20):
+        targets = {str(page): [str(draw.randrange(45)) for _ in range(draw.randrange(4))] for page in range(40)}
+        found, queue = {"0": 0}, ["0"]
+        for page in queue:
+            fresh = set(targets.get(page, ())) - found.keys()
+            found |= dict.fromkeys(fresh, found[page] + 1)
+            queue += fresh
+        nodes += [(run, page, links) for page, links in targets.items()]
+        expected += [(run, page, found.get(page)) for page in targets]
+    assert_rows(depths(spark, nodes), expected)
