@@ -24,12 +24,14 @@ _OPTIONS = {
     "quarantine": {"help": "folder of the table of rejected input"},
     "output": {"help": "folder that the job writes to"},
     "state": {"help": "folder where the stream keeps its progress"},
+    "index": {"help": "folder of the index of newest pages"},
+    "dimension": {"help": "the kind of list (default: %(default)s)", "choices": ("all", "company", "location")},
+    "label": {"help": "the exact company or location; without it, those that have none"},
     "model": {"help": "folder of the saved model"},
     "host": {"help": "address of the job board site (default: %(default)s)"},
     "slug": {"help": "the one company to crawl"},
     "batch": {"help": "a name for this batch; a batch of that name is written only once"},
     "every": {"help": "keep running, with a batch at this interval, like '1 minute'"},
-    "lateness": {"help": "ignore rows that come later than this, like '7 days', to bound the state"},
     "company": {"help": "regular expression for the company's name"},
     "location": {"help": "regular expression for the location"},
     "limit": {"help": "rows on the page, 0 for all (default: %(default)s)", "type": int},

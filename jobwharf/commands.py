@@ -14,14 +14,16 @@ from jobwharf.operators.lake import KEEP_DAYS, with_expiry
 from jobwharf.operators.listing import PAGE_SIZE, Search, listing_page
 from jobwharf.operators.serving import serving_stats
 from jobwharf.plans import analysis, crawl, ingest, learning, monitoring
-from jobwharf.plans.lake import expire_objects, load_lake
+from jobwharf.plans.lake import expire_folder, expire_objects, load_lake
 from jobwharf.plans.landing import land_raw_postings, push_raw_postings
+from jobwharf.plans.replay import replay_lake
 from jobwharf.plans.serving import backfill_from_lake, export_pages, rewrite_table
 from jobwharf.queries.catalogue import all_queries
+from jobwharf.sinks.newest import NewestIndex
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources.lake import CURATED_ZONE, ZONES
 from jobwharf.sources.objects import list_objects, read_objects
-from jobwharf.sources.tables import read_table, read_table_spread, stream_table
+from jobwharf.sources.tables import read_table, stream_table
 from jobwharf.streaming import postings as posting_streams
 from jobwharf.streaming.crawl import LinkWatch
 from jobwharf.streaming.ingest import ingest_landed_payloads, ingest_request_stream
@@ -53,7 +55,7 @@ def crawl_to_lake(
     spark: SparkSession, data: str, lake: str, landing: str | None = None, host: str = BOARD_HOST
 ) -> DataFrame:
     """Extract the postings of new crawl runs, land them in the lake and optionally push them."""
-    return crawl.crawl_to_lake(read_table_spread(spark, data, "crawl_pages"), lake, landing, _known(spark, data), host)
+    return crawl.crawl_to_lake(read_table(spark, data, "crawl_pages"), lake, landing, _known(spark, data), host)
 
 
 @command
@@ -68,7 +70,7 @@ def crawl_to_serving(
     host: str = BOARD_HOST,
 ) -> DataFrame:
     """Take new crawl runs all the way into the serving table."""
-    fetches = read_table_spread(spark, data, "crawl_pages")
+    fetches = read_table(spark, data, "crawl_pages")
     return crawl.crawl_to_serving(fetches, lake, landing, serving, quarantine, as_of, _known(spark, data), host)
 
 
@@ -77,7 +79,7 @@ def export_directory(
     spark: SparkSession, data: str, output: str, slug: str | None = None, host: str = BOARD_HOST
 ) -> DataFrame:
     """Export the Australian postings of the directory's companies, and count them per company."""
-    return crawl.export_directory_crawl(read_table_spread(spark, data, "crawl_pages"), output, slug, host).companies
+    return crawl.export_directory_crawl(read_table(spark, data, "crawl_pages"), output, slug, host).companies
 
 
 @command
@@ -107,8 +109,25 @@ def load_new_files(spark: SparkSession, lake: str, output: str) -> DataFrame:
 
 
 @command
-def expire_files(spark: SparkSession, data: str, output: str, as_of: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
-    """Keep a copy of the archived lake that lacks its expired files."""
+def replay(spark: SparkSession, data: str, lake: str, output: str, serving: str, as_of: datetime) -> DataFrame:
+    """Rebuild the curated zone and the serving table from the raw lake, with today's known companies."""
+    return replay_lake(spark, lake, _known(spark, data), f"{output}/curated", serving, f"{output}/quarantine", as_of)
+
+
+@command
+def expire_files(
+    spark: SparkSession,
+    output: str,
+    as_of: datetime,
+    lake: str | None = None,
+    data: str | None = None,
+    keep_days: int = KEEP_DAYS,
+) -> DataFrame:
+    """Keep a copy of a --lake folder, or of the archived lake in --data, that lacks its expired files."""
+    if bool(lake) == bool(data):
+        raise ValueError("give either a lake or a data folder")
+    if lake:
+        return expire_folder(spark, lake, output, as_of, keep_days)
     return expire_objects(read_table(spark, data, "lake_objects"), output, as_of, keep_days)
 
 
@@ -159,8 +178,17 @@ def list_jobs(
     spark: SparkSession, serving: str, limit: int = PAGE_SIZE, skip: int = 0, company: str = "", location: str = ""
 ) -> DataFrame:
     """One page of the serving table, newest first."""
-    search = Search(limit, skip, company, location)
-    return listing_page(ServingTable(spark, serving).read(), search).orderBy("position")
+    table = ServingTable(spark, serving)
+    return listing_page(table.read(), Search(limit, skip, company, location), table.read).orderBy("position")
+
+
+@command
+def newest_jobs(
+    spark: SparkSession, serving: str, index: str, dimension: str = "all", label: str | None = None
+) -> DataFrame:
+    """The newest page of all profiles, one company or one location, from the index that follow-newest keeps."""
+    generation = ServingTable(spark, serving).generation()
+    return NewestIndex(spark, f"{index}/generation-{generation}").page(dimension, label).orderBy("position")
 
 
 @command
@@ -251,11 +279,16 @@ def follow_counts(spark: SparkSession, serving: str, output: str, every: str | N
 
 
 @command
-def follow_logs(
-    spark: SparkSession, data: str, output: str, every: str | None = None, lateness: str | None = None
-) -> DataFrame:
+def follow_newest(spark: SparkSession, serving: str, index: str, every: str | None = None) -> DataFrame:
+    """Keep the newest page of every company and location. Start it again after a merge or rewrite."""
+    generation, profiles = ServingTable(spark, serving).follow()
+    return posting_streams.maintain_newest_index(profiles, f"{index}/generation-{generation}", every)
+
+
+@command
+def follow_logs(spark: SparkSession, data: str, output: str, every: str | None = None) -> DataFrame:
     """Keep a table of trailing 24-hour counts of run events."""
-    return maintain_log_windows(stream_table(spark, data, "crawler_logs"), output, every, lateness)
+    return maintain_log_windows(stream_table(spark, data, "crawler_logs"), output, every)
 
 
 @command

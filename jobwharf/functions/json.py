@@ -6,45 +6,63 @@ the wrong kind gives null without spoiling its neighbours.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.functions.evaluation import with_computed
+from jobwharf.functions.json_source import VARIANT_BYTES, read_source
 from jobwharf.functions.text import as_column
 from jobwharf.functions.times import from_epoch_seconds, parse_iso
 from jobwharf.schemas import TEXT_FIELDS, strings
 
 POSTING = f"struct<{strings(TEXT_FIELDS)}, scraped_at variant>"
-POSTINGS = f"array<{POSTING}>"
 
 # How JSON is written: with its nulls, and with times in UTC and to the microsecond.
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_END_MARK = "jobwharf: end of document"
+# A text field that is no string would come out of a variant respelled, as 1000.0 for 1e3. An escaped letter
+# could hide the name of such a field.
+_NEEDS_SOURCE = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*+:\s*+[^"n]|\\u00[5-7]'
+
+
+def _parsed(rows: DataFrame, text: Column, wants_source: Column, array_member: Column) -> DataFrame:
+    """Add ``document``, and a ``_source`` reading where Spark's parser fails or that is wanted anyway."""
+    # Spark stops reading after the first value. Reaching a mark that no text can know proves that nothing follows it.
+    mark = uuid.uuid4().hex
+    fitting = F.when(F.octet_length(text) <= VARIANT_BYTES, text)
+    parsed = with_computed(rows, document=F.try_parse_json(F.concat(F.lit("["), fitting, F.lit(f',"{mark}"]'))))
+    is_whole = member("document", "$[1]", "string").eqNullSafe(mark)
+    read = with_computed(parsed, _source=read_source(F.when(~is_whole | wants_source, text), array_member))
+    document = F.when(is_whole, member("document", "$[0]")).otherwise(F.try_parse_json("_source.head"))
+    return read.withColumn("document", document)
 
 
 def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     """Add ``document``: the value that ``text`` holds, or null unless all of it is one valid JSON value.
 
-    Of a repeated member name the last counts. Spark offers that only as a session setting, which
-    this function turns on.
+    Of a repeated name the last counts. This is for records: it must fit one variant, of 128 MB, and a string of
+    over 16 million characters reads as null. Only the texts that Spark's parser refuses reach Python.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. Reaching the mark proves that nothing else follows it.
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = member("document", "$[1]", "string") == _END_MARK
-    parsed = with_computed(rows, document=pair)
-    return parsed.withColumn("document", F.when(is_whole, member("document", "$[0]")))
+    return _parsed(rows, as_column(text), F.lit(False), F.lit(None)).drop("_source")
 
 
-def member(value: Column | str, path: str, data_type: str = "variant") -> Column:
-    """The part of ``value`` at ``path``; null if absent. As a variant, a JSON null counts as present."""
-    return F.try_variant_get(value, path, data_type)
+def with_elements(rows: DataFrame, text: Column | str, path: Column) -> DataFrame:
+    """Add the ``document`` of a text of any size, and the ``elements`` of its array at ``$`` or ``$.name``.
+
+    ``elements`` is null if no array is there. Each has its ``value``, and can be read by ``as_posting``, with
+    text fields of any length. ``document`` is for what lies beside the array.
+    """
+    read = _parsed(rows, as_column(text), as_column(text).rlike(_NEEDS_SOURCE), path)
+    values = F.coalesce(F.transform("_source.rests", F.try_parse_json), member("document", path, "array<variant>"))
+    texts = F.coalesce("_source.texts", F.array())
+    return read.withColumn("elements", F.arrays_zip(values.alias("value"), texts.alias("texts"))).drop("_source")
 
 
-def elements(value: Column | str, path: str = "$") -> Column:
-    """The array at ``path``; null if something else is there."""
-    return member(value, path, "array<variant>")
+def member(value: Column | str, path: Column | str, data_type: str = "variant") -> Column:
+    """The part of ``value`` at ``path``; null if absent. As a variant, a JSON null counts as present."""
+    return F.try_variant_get(value, path, data_type)
 
 
 def is_object(value: Column | str) -> Column:
@@ -77,12 +95,13 @@ def as_time(value: Column | str) -> Column:
     return F.coalesce(as_iso_time(value), F.when(is_number, from_epoch_seconds(value)))
 
 
-def as_posting(value: Column | str) -> Column:
-    """A JSON object as a posting struct; null for any other kind of value.
+def as_posting(element: Column | str) -> Column:
+    """One of ``elements`` as a posting struct; null unless it is an object.
 
-    A text field that is not a string becomes its JSON text. ``scraped_at`` stays a variant.
+    A text field that is not a string keeps its JSON text. ``scraped_at`` stays a variant.
     """
-    return member(value, "$", POSTING)
+    value, texts = as_column(element)["value"], as_column(element)["texts"]
+    return F.coalesce(texts.withField("scraped_at", member(value, "$.scraped_at")), member(value, "$", POSTING))
 
 
 def to_json_with_nulls(value: Column | str) -> Column:

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.evaluation import with_computed
@@ -28,12 +29,17 @@ _COMPANY_FIELDS = ("company_name", "company_path")
 _SEARCHED_FIELDS = ("company_name", "location", "description")
 
 
+def known_table(spark: SparkSession, known: Known) -> DataFrame:
+    if isinstance(known, DataFrame):
+        return known.select("slug")
+    return spark.createDataFrame(pa.table({"slug": pa.array(known, pa.string())}))
+
+
 def inline_slugs(known: Known) -> list[str] | None:
-    """The known slugs as a list, or None if they are a table of more than ``INLINE_TERMS`` rows."""
-    if not isinstance(known, DataFrame):
-        return sorted(set(known))
-    rows = known.select("slug").limit(INLINE_TERMS + 1).collect()
-    return sorted({row.slug for row in rows}) if len(rows) <= INLINE_TERMS else None
+    """The known slugs as a list, or None if they are more than ``INLINE_TERMS``."""
+    if isinstance(known, DataFrame):
+        known = [row.slug for row in known.select("slug").limit(INLINE_TERMS + 1).collect()]
+    return sorted(set(known)) if len(known) <= INLINE_TERMS else None
 
 
 def _company_key() -> dict[str, Column]:
@@ -74,7 +80,8 @@ def classify_by_company(
     slugs = inline_slugs(known)
     if slugs is None:
         keyed = postings.withColumns(_company_key())
-        hits = _terms_in_companies(keyed.select("_name", "_path").distinct(), known.select("slug").toDF("term"))
+        terms = known_table(postings.sparkSession, known).toDF("term")
+        hits = _terms_in_companies(keyed.select("_name", "_path").distinct(), terms)
         postings = join_lookup(keyed, hits, ["_name", "_path"], spread_by=columns, how="left")
         is_known = F.isnotnull("terms")
     else:

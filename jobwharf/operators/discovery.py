@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.functions import json, urls
 from jobwharf.functions.html import link_hrefs
-from jobwharf.functions.text import is_filled, string_array
+from jobwharf.functions.text import is_filled
 from jobwharf.operators.ordering import chunk_number, with_position
-from jobwharf.operators.pages import run_pages, successful
+from jobwharf.operators.pages import could_be_board, run_pages, successful
 from jobwharf.vocabulary import BOARD_HOST, COMPANIES_PER_RUN
 
 
@@ -36,12 +34,25 @@ def crawl_batches(companies: DataFrame, size: int = COMPANIES_PER_RUN) -> DataFr
     return with_position(companies.select("slug"), ["slug"]).withColumn("batch", chunk_number("position", size))
 
 
-def run_companies(fetches: DataFrame, known: Sequence[str], host: str = BOARD_HOST) -> DataFrame:
-    """Each run's ``started_at`` and ``companies``: the known slugs and those that its home page links."""
-    runs = fetches.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
-    homes = run_pages(fetches.where(F.col("url") == host), linked=urls.company_slugs(link_hrefs("body")))
-    companies = F.array_union(string_array(known), F.coalesce("linked", F.array()))
-    return runs.join(homes, "run_id", "left").select("run_id", "started_at", F.sort_array(companies).alias("companies"))
+def run_boards(fetches: DataFrame, known: DataFrame, host: str = BOARD_HOST) -> DataFrame:
+    """The companies that a run's home page links, and the ``known`` ones whose board the run fetched.
+
+    Each has ``run_id``, ``slug``, ``is_known`` and its board's ``job_urls``, which are null without a board.
+    The other known companies would add a row for every run and nothing else, so they are left out.
+    """
+    is_home, hrefs = F.col("url") == host, F.col("hrefs")
+    read = successful(fetches).where(is_home | could_be_board(known, host)).withColumn("hrefs", link_hrefs("body"))
+    pages = run_pages(
+        read,
+        slugs=F.when(is_home, urls.company_slugs(hrefs)).otherwise(F.array(urls.board_slug("url", host))),
+        job_urls=F.when(~is_home, urls.job_targets(hrefs, host)),
+    )
+    mentions = pages.select("run_id", F.explode("slugs").alias("slug"), "job_urls", is_home.alias("is_linked"))
+    boards = mentions.groupBy("run_id", "slug").agg(
+        F.max("job_urls").alias("job_urls"), F.bool_or("is_linked").alias("is_linked")
+    )
+    marked = boards.join(known.select("slug", F.lit(True).alias("is_known")).distinct(), "slug", "left")
+    return marked.where("is_linked or is_known").fillna(False, "is_known").drop("is_linked")
 
 
 def directory_entries(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
@@ -50,8 +61,9 @@ def directory_entries(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
     Where the directory is missing or is no JSON array of objects, the home page's links stand in.
     """
     is_home, is_directory = F.col("url") == host, F.col("url") == f"{host}/api/companies"
-    sources = json.with_document(fetches.where(is_home | is_directory), F.when(is_directory, F.col("body")))
-    entries = json.elements("document")
+    directory = F.when(is_directory, F.col("body"))
+    sources = json.with_elements(fetches.where(is_home | is_directory), directory, F.lit("$"))
+    entries = F.col("elements.value")
     slugs = F.filter(F.transform(entries, lambda entry: json.as_string(json.member(entry, "$.slug"))), is_filled)
     pages = run_pages(
         sources,

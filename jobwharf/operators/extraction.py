@@ -17,10 +17,8 @@ from jobwharf.functions.evaluation import with_computed
 from jobwharf.functions.html import Selector, element_texts
 from jobwharf.functions.text import is_filled, null_if_empty, strip
 from jobwharf.operators.grouping import join_lookup, labelled
-from jobwharf.operators.pages import board_pages, run_pages, successful
+from jobwharf.operators.pages import run_pages, successful
 from jobwharf.schemas import DIRECTORY_TEXT_FIELDS, POSTING_FIELDS
-from jobwharf.storage import checkpoint
-from jobwharf.vocabulary import BOARD_HOST
 
 
 @dataclass(frozen=True)
@@ -136,27 +134,22 @@ def selector_coverage(fetches: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("count", "pages").withColumn("share", share)
 
 
-def _linked_pages(fetches: DataFrame, companies: DataFrame, layout: Layout, host: str) -> DataFrame:
-    """Follow each ``(run_id, slug)`` to its board, and each job link there to its page in the same run."""
-    # Posting pages are most of the data. They need no search for links unless a slug could name one.
-    plain_slugs = companies.where(F.col("slug").contains("/")).isEmpty()
-    boards = board_pages(fetches.where(urls.is_board("url", host)) if plain_slugs else fetches, host)
-    links = companies.join(boards, ["run_id", "slug"]).select(
-        "run_id", "slug", F.posexplode("job_urls").alias("position", "job_url")
-    )
+def _linked_pages(fetches: DataFrame, boards: DataFrame, layout: Layout) -> DataFrame:
+    """Follow each of the boards' ``job_urls`` to its page in the same run."""
+    links = boards.select("run_id", "slug", F.posexplode("job_urls").alias("position", "job_url"))
     pages = run_pages(
         fetches.where(urls.is_job_link("url")), scraped_at=F.col("fetched_at"), texts=layout.read("body")
     ).withColumnRenamed("url", "job_url")
-    return join_lookup(checkpoint(links), pages, ["run_id", "job_url"], spread_by=["slug", "position"])
+    return join_lookup(links, pages, ["run_id", "job_url"], spread_by=["slug", "position"])
 
 
-def crawl_main_postings(fetches: DataFrame, companies: DataFrame, host: str = BOARD_HOST) -> DataFrame:
-    """One posting per job link on the boards of ``companies``, with ``run_id`` and the link's ``position``."""
-    postings = _as_main_postings(_linked_pages(fetches, companies, MAIN_LAYOUT, host), F.col("slug"))
+def crawl_main_postings(fetches: DataFrame, boards: DataFrame) -> DataFrame:
+    """One posting per job link on the ``boards``, with ``run_id`` and the link's ``position``."""
+    postings = _as_main_postings(_linked_pages(fetches, boards, MAIN_LAYOUT), F.col("slug"))
     return postings.select("run_id", "position", *POSTING_FIELDS)
 
 
-def crawl_directory_postings(fetches: DataFrame, companies: DataFrame, host: str = BOARD_HOST) -> DataFrame:
+def crawl_directory_postings(fetches: DataFrame, boards: DataFrame) -> DataFrame:
     """Like ``crawl_main_postings``, as the directory crawler reads the pages and with the board's ``slug``."""
-    postings = _as_directory_postings(_linked_pages(fetches, companies, DIRECTORY_LAYOUT, host))
+    postings = _as_directory_postings(_linked_pages(fetches, boards, DIRECTORY_LAYOUT))
     return postings.select("run_id", "slug", "position", *DIRECTORY_TEXT_FIELDS, "scraped_at")

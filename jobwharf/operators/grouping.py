@@ -109,3 +109,19 @@ def join_lookup(
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_crowds(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_left: Sequence[str], spread_right: Sequence[str]
+) -> DataFrame:
+    """An inner join in which either side may crowd on a key.
+
+    Both sides are salted. A row is copied to the salts that its key has in use on the other side, so a crowd
+    spreads over the tasks whichever side it is on, and a key with one row on each side is not copied at all.
+    """
+    salts = ["_left_salt", "_right_salt"]
+    sides = _salted(left, spread_left), _salted(right, spread_right)
+    left, right = (side.withColumnRenamed(_SALT, salt) for side, salt in zip(sides, salts))
+    cells = left.select(*keys, salts[0]).distinct().join(right.select(*keys, salts[1]).distinct(), list(keys))
+    left, right = (side.join(cells, [*keys, salt]) for side, salt in zip((left, right), salts))
+    return left.join(right, [*keys, *salts]).drop(*salts)

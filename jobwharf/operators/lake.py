@@ -1,115 +1,51 @@
-"""Building, auditing and ageing the lake's documents, and wrapping postings for a push."""
+"""Naming, auditing and ageing the lake's documents, and wrapping postings for a push."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.functions import json
-from jobwharf.functions.times import format_iso, format_stamp, instant
-from jobwharf.operators.ordering import chunk_number, pack_in_order
+from jobwharf.functions.times import instant
+from jobwharf.operators.ordering import pack_in_order
 from jobwharf.schemas import POSTING_FIELDS
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE, parse_documents
 from jobwharf.vocabulary import SERVING_TABLE_NAME
 
-# A run that keeps to its time limit fits one document several times over. A larger one is continued
-# in further parts, since a document is built and read in one piece.
-POSTINGS_PER_DOCUMENT = 2_000
 POSTINGS_PER_PAYLOAD = 20
 KEEP_DAYS = 365
 
-_BYTES_PER_PLACE = 16_384
+# A folder holds the documents of this many runs at most, so that many tasks can share the listing of a zone.
+_RUNS_PER_FOLDER = 1_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def places_taken(fields: Sequence[str] = POSTING_FIELDS, size: int = POSTINGS_PER_DOCUMENT) -> Column:
-    """A long posting takes several of a document's places, which keeps a full document to about 32 MB."""
-    length = sum(F.coalesce(F.octet_length(field), F.lit(0)) for field in fields)
-    return F.least(F.floor(length / _BYTES_PER_PLACE) + 1, F.lit(size))
-
-
-def document_key(zone: str, stem: str, part: Column, time: Column | str) -> Column:
-    """The name of a part of a run's document, like raw_data/jobs_run7_part1_20240131_100000.json."""
-    return F.format_string(f"{zone}/{stem}_run%s_part%s_%s.json", "run_id", part, format_stamp(time))
+def document_key(zone: str, stem: str) -> Column:
+    """The name of a run's document, like raw_data/runs_2/jobs_run2507.json. It depends on ``run_id`` alone."""
+    return F.format_string(f"{zone}/runs_%s/{stem}_run%s.json", F.expr(f"run_id div {_RUNS_PER_FOLDER}"), "run_id")
 
 
 def run_of(object_key: Column | str) -> Column:
     """The run in a ``document_key``; null for a file that is named otherwise."""
-    return F.regexp_extract(object_key, r"_run(-?\d+)_part", 1).try_cast("bigint")
-
-
-def run_documents(
-    postings: DataFrame, runs: DataFrame, order: Sequence[str], size: int = POSTINGS_PER_DOCUMENT
-) -> DataFrame:
-    """The raw and curated documents of each run, as ``object_key`` and ``body``.
-
-    ``postings`` have ``run_id`` and ``is_australian``; ``runs`` have ``run_time``, ``companies_processed`` and
-    the sum of ``places_taken`` as ``places``. Each part is a complete document whose header counts its own
-    postings; the first names the run's companies. Only a part with Australian postings has a curated twin.
-    """
-    entry = F.struct("is_australian", F.struct(*POSTING_FIELDS).alias("posting"))
-    parts = pack_in_order(postings, "run_id", order, entry, size, places_taken(size=size))
-    part_numbers = F.explode(F.sequence(F.lit(1), chunk_number("places", size).cast("int")))
-    companies = F.when(F.col("chunk") == 1, F.col("companies_processed")).otherwise(F.array())
-    headers = runs.where("places > 0").withColumn("chunk", part_numbers)
-    headers = headers.select("run_id", "chunk", "run_time", companies.alias("companies_processed"))
-
-    documents = parts.join(headers.hint("shuffle_hash"), ["run_id", "chunk"]).withColumns(
-        {
-            "scraped_at": format_iso("run_time"),
-            "jobs": F.col("items.posting"),
-            "curated": F.filter("items", lambda item: item["is_australian"])["posting"],
-        }
-    )
-    raw = F.struct(
-        "scraped_at",
-        F.size("jobs").alias("total_jobs"),
-        F.size("curated").alias("australian_jobs"),
-        "companies_processed",
-        "jobs",
-    )
-    curated = F.struct("scraped_at", F.size("curated").alias("total_jobs"), F.col("curated").alias("jobs"))
-    files = F.stack(
-        F.lit(2),
-        document_key(RAW_ZONE, "jobs", F.col("chunk"), "run_time"),
-        json.to_json_with_nulls(raw),
-        document_key(CURATED_ZONE, "jobs", F.col("chunk"), "run_time"),
-        F.when(F.size("curated") > 0, json.to_json_with_nulls(curated)),
-    )
-    return documents.select(files.alias("object_key", "body")).where(F.isnotnull("body"))
+    return F.regexp_extract(object_key, r"_run(-?\d+)\.json\z", 1).try_cast("bigint")
 
 
 def _headers(objects: DataFrame) -> DataFrame:
     """What each readable document's header claims, beside the length of its ``jobs``; all null if unreadable."""
     header = {
-        "scraped_at": json.as_iso_time(json.member("document", "$.scraped_at")),
         "total_jobs": json.as_integer(json.member("document", "$.total_jobs")),
         "australian_jobs": json.as_integer(json.member("document", "$.australian_jobs")),
-        "companies_processed": json.member("document", "$.companies_processed", "array<string>"),
         "jobs": F.size("jobs").cast("bigint"),
     }
     readings = (F.when(F.isnotnull("jobs"), value).alias(name) for name, value in header.items())
     return parse_documents(objects, [RAW_ZONE, CURATED_ZONE]).select("object_key", "zone", *readings)
 
 
-def run_headers(objects: DataFrame) -> DataFrame:
-    """The headers of ``run_documents`` as read back, one row per run and zone with the parts added up."""
-    companies = F.when(F.col("zone") == RAW_ZONE, F.flatten(F.collect_set("companies_processed")))
-    return (
-        _headers(objects.where(run_of("object_key").isNotNull()))
-        .groupBy(run_of("object_key").alias("run_id"), "zone")
-        .agg(
-            F.max("scraped_at").alias("scraped_at"),
-            F.sum("total_jobs").alias("total_jobs"),
-            F.sum("australian_jobs").alias("australian_jobs"),
-            companies.alias("companies_processed"),
-        )
-    )
-
-
 def header_audit(objects: DataFrame) -> DataFrame:
     """Check each raw document's header against its own postings and against its curated twin's.
 
@@ -167,10 +103,13 @@ def run_payloads(postings: DataFrame, size: int = POSTINGS_PER_PAYLOAD) -> DataF
     )
 
 
-def document_payloads(objects: DataFrame, size: int = POSTINGS_PER_PAYLOAD) -> DataFrame:
-    """Cut each curated document's postings into payloads, as ``body``. Needs no shuffle and works on a stream."""
-    documents = parse_documents(objects, [CURATED_ZONE])
-    jobs = documents.select(json.member("document", "$.jobs", json.POSTINGS).alias("jobs"))
-    starts = F.when(F.size("jobs") > 0, F.sequence(F.lit(1), F.size("jobs"), F.lit(size)))
-    bodies = F.transform(starts, lambda start: payload_body(F.slice("jobs", start, size)))
-    return jobs.select(F.explode(bodies).alias("body"))
+def wrap_as_payloads(postings: DataFrame, size: int = POSTINGS_PER_PAYLOAD) -> DataFrame:
+    """Wrap neighbouring JSON texts of ``posting`` as the ``body`` of payloads, without a shuffle."""
+
+    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.ListArray.from_arrays([*range(0, batch.num_rows, size), batch.num_rows], batch["posting"])
+            yield pa.record_batch({"data": pc.binary_join(groups, ",")})
+
+    body = F.concat(F.lit(f'{{"table":"{SERVING_TABLE_NAME}","data":['), "data", F.lit("]}"))
+    return postings.select("posting").mapInArrow(join_neighbours, "data string").select(body.alias("body"))

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwharf.functions.times import utc_date
+from jobwharf.functions.times import instant, utc_date
+from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.ordering import OrderedGroups, chunk_number, with_position
+from jobwharf.operators.searches import PATTERN_FLAGS, is_pattern, match_patterns, searched_values
 from jobwharf.schemas import PROFILE_FIELDS
-from jobwharf.storage import checkpoint
+from jobwharf.storage import write_and_read
 
 PAGE_SIZE = 50
 
 # A page that ends within this many rows is found by a top-k, which ends in a single task.
 TOP_K_ROWS = 1_000
 
-# The number of saved searches whose patterns are built into one scan.
-SEARCHES_PER_SCAN = 200
-
 _UNLIMITED = 2**61
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,10 @@ class Search:
             raise ValueError(f"limit and skip must not be negative: limit={self.limit}, skip={self.skip}")
 
     @property
-    def patterns(self) -> list[tuple[str, str]]:
-        """The columns that are filtered, each with its pattern."""
-        return [test for test in (("company_name", self.company), ("location", self.location)) if test[1]]
+    def condition(self) -> Column:
+        patterns = {"company_name": self.company, "location": self.location}
+        tests = (F.col(name).rlike(PATTERN_FLAGS + pattern) for name, pattern in patterns.items() if pattern)
+        return reduce(and_, tests, F.lit(True))
 
     @property
     def first(self) -> int:
@@ -60,154 +61,124 @@ class Search:
         return min(self.skip + (self.limit or _UNLIMITED), _UNLIMITED)
 
 
-class _Answers(NamedTuple):
-    """The profiles on the searches' pages, and for each search with matches its total and if its page is empty."""
-
-    pages: DataFrame
-    totals: DataFrame
-
-
-def _newest_first() -> list[Column]:
+def newest_first() -> list[Column]:
     return [F.desc_nulls_last("scraped_at"), F.asc("profile_id")]
 
 
-def _matches(field: str, pattern: str) -> Column:
-    return F.col(field).rlike(f"(?diu){pattern}")
+def _day() -> Column:
+    """The day of the scrape as a number. Profiles without a time come before all days."""
+    return F.coalesce(F.unix_date(utc_date("scraped_at")), F.lit(-_UNLIMITED)).alias("day")
 
 
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
-
-
-def _integers(values: Iterable[int]) -> Column:
-    return F.lit(list(values)).cast("array<bigint>")
+def listing_page(
+    profiles: DataFrame, search: Search = Search(), read_since: Callable[[datetime], DataFrame] | None = None
+) -> DataFrame:
+    """One page of the matching profiles, with the page's size and the ``total`` of matches.
 
+    The newest scrape comes first and profiles without a time last; ``profile_id`` breaks ties but is not shown.
+    A first scan, of the narrow columns only, counts the matches of each day. The texts are then read just for
+    the days on the page, through ``read_since`` if the table has a cheaper way to its profiles from a time on.
+    """
+    time = F.unix_micros("scraped_at")
+    days = profiles.where(search.condition).groupBy(_day()).agg(F.count("*"), F.min(time), F.max(time)).collect()
+    total, before, on_page = 0, 0, []
+    for _, count, oldest, newest in sorted(days, reverse=True):
+        if total + count < search.first:
+            before += count
+        elif total < search.last:
+            on_page += [newest, oldest]
+        total += count
 
-def with_matching_searches(rows: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
-    """Repeat each row for every search whose patterns it matches, adding that search's ``listing_id``.
+    newest, oldest = (_moment(on_page[0]), _moment(on_page[-1])) if on_page else (None, None)
+    rows = (read_since(oldest) if read_since and oldest else profiles).where(_scraped_between(oldest, newest))
+    last = min(search.last, total)
+    placed = _first_rows(rows.where(search.condition), last - before).withColumn("position", F.col("position") + before)
+    page = placed.where(F.col("position").between(search.first, last)).select("position", *PROFILE_FIELDS)
+    sizes = {"page_count": max(last - search.first + 1, 0), "total": total}
+    return page.withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
 
-    A pattern that several searches share is run once per row.
-    """
-    tests = sorted({test for search in searches.values() for test in search.patterns})
-    flags = {test: f"_passes_{index}" for index, test in enumerate(tests)}
-    flagged = rows.withColumns({flag: _matches(*test) for test, flag in flags.items()})
-    hits = (
-        F.when(_all(F.col(flags[test]) for test in search.patterns), listing_id)
-        for listing_id, search in searches.items()
-    )
-    listed = flagged.select(*rows.columns, F.explode(F.array(*hits).cast("array<bigint>")).alias("listing_id"))
-    return listed.where(F.isnotnull("listing_id"))
-
-
-def _locate_pages(matches: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
-    """One row per search with matches: their ``total``, the days on its page, and the matches ``before`` those."""
-    listing_id, day = F.col("listing_id"), F.col("day")
-    firsts = F.map_from_arrays(_integers(searches), _integers(search.first for search in searches.values()))
-    lasts = F.map_from_arrays(_integers(searches), _integers(search.last for search in searches.values()))
-    up_to_day = F.sum("count").over(Window.partitionBy(listing_id).orderBy(day.desc()))
-    days = matches.groupBy(listing_id, day).count().withColumns(
-        {"first": firsts[listing_id], "last": lasts[listing_id], "before": up_to_day - F.col("count")}
-    )
-    on_page = (F.col("before") < F.col("last")) & (F.col("before") + F.col("count") >= F.col("first"))
-    return days.groupBy(listing_id, "first", "last").agg(
-        F.sum("count").alias("total"),
-        F.min(F.when(on_page, day)).alias("oldest_day"),
-        F.max(F.when(on_page, day)).alias("newest_day"),
-        F.min(F.when(on_page, F.col("before"))).alias("before"),
-    )
 
+def _moment(micros: int | None) -> datetime | None:
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
-def _answer(profiles: DataFrame, searches: Mapping[int, Search]) -> _Answers:
-    """A first scan only counts matches per day, so that the second can sort the days on a page and no others."""
-    day = F.coalesce(F.unix_date(utc_date("scraped_at")), F.lit(-_UNLIMITED))
-    matches = with_matching_searches(profiles.withColumn("day", day), searches)
-    located = checkpoint(_locate_pages(matches, searches))
-    nearby = matches.join(F.broadcast(located), "listing_id").where("day between oldest_day and newest_day")
-    numbered = OrderedGroups.of(checkpoint(nearby), "listing_id", _newest_first()).with_number("number").rows()
-    placed = numbered.withColumn("position", F.col("before") + F.col("number"))
-    return _Answers(
-        placed.where("position between first and last").select("listing_id", "position", *profiles.columns, "total"),
-        located.select("listing_id", "total", F.isnull("before").alias("is_empty")),
-    )
 
+def _scraped_between(oldest: datetime | None, newest: datetime | None) -> Column:
+    """None stands for the profiles without a time, which are the oldest of all."""
+    up_to_newest = F.col("scraped_at") <= instant(newest) if newest else F.lit(False)
+    return up_to_newest & (F.col("scraped_at") >= instant(oldest)) if oldest else up_to_newest | F.isnull("scraped_at")
 
-def listing_page(profiles: DataFrame, search: Search = Search()) -> DataFrame:
-    """One page of the matching profiles, with the page's size and the ``total`` of matches.
 
-    The newest scrape comes first and profiles without a time last; ``profile_id`` breaks ties but is not shown.
-    """
-    if search.last <= TOP_K_ROWS:
-        matches = profiles.where(_all(_matches(*test) for test in search.patterns))
-        position = F.row_number().over(Window.orderBy(*_newest_first())).cast("bigint")
-        head = matches.orderBy(*_newest_first()).limit(search.last).withColumn("position", position)
-        page = head.where(F.col("position") >= search.first).withColumn("total", matches.agg(F.count("*")).scalar())
-    else:
-        page = _answer(profiles, {0: search}).pages
-    page_count = F.least("total", F.lit(search.last)) - (search.first - 1)
-    return page.select("position", *PROFILE_FIELDS, page_count.alias("page_count"), "total")
+def _first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """At least the ``count`` newest rows, with their ``position``."""
+    if count > TOP_K_ROWS:
+        return with_position(rows, newest_first())
+    position = F.row_number().over(Window.orderBy(*newest_first())).cast("bigint")
+    return rows.orderBy(*newest_first()).limit(count).withColumn("position", position)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Saved listing requests with their raw arguments read: a number that is no integer takes its default.
-
-    ``patterns_valid`` comes from the regular expression engine that will run the patterns.
-    """
+    """Saved listing requests with their raw arguments read: a number that is no integer takes its default."""
 
     def number(argument: str, default: int) -> Column:
         text = F.col(argument)
         huge = F.when(text.startswith("-"), -1).otherwise(_UNLIMITED)
-        return F.when(text.rlike(r"^[+-]?\d+\z"), F.coalesce(text.try_cast("bigint"), huge)).otherwise(default)
+        given = F.least(F.coalesce(text.try_cast("bigint"), huge), F.lit(_UNLIMITED))
+        return F.when(text.rlike(r"^[+-]?\d+\z"), given).otherwise(default)
 
     company, location = (F.coalesce(argument, F.lit("")) for argument in ("company_arg", "location_arg"))
     return requests.select(
         "listing_id",
         number("limit_arg", PAGE_SIZE).alias("limit"),
         number("skip_arg", 0).alias("skip"),
-        company.alias("company"),
-        location.alias("location"),
-        (_is_pattern(company) & _is_pattern(location)).alias("patterns_valid"),
+        F.struct(company.alias("company"), location.alias("location")).alias("patterns"),
+        (is_pattern(company) & is_pattern(location)).alias("patterns_valid"),
     )
 
 
-def _is_pattern(text: Column) -> Column:
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull()
-
-
-def search_groups(parsed_requests: DataFrame) -> Iterator[dict[int, Search]]:
-    """The searches by ``listing_id``, fetched a scan's worth at a time. The last group may be empty.
-
-    Patterns have to be constants of the plan, or Spark would compile them again for every row.
-    """
-    remaining = requests = parsed_requests.select("listing_id", "limit", "skip", "company", "location")
-    while True:
-        rows = remaining.orderBy("listing_id").limit(SEARCHES_PER_SCAN).collect()
-        yield {listing_id: Search(*arguments) for listing_id, *arguments in rows}
-        if len(rows) < SEARCHES_PER_SCAN:
-            return
-        remaining = requests.where(F.col("listing_id") > rows[-1].listing_id)
-
-
 def listing_batch(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer all saved requests: a row per returned profile, or one at position 0 if there is none.
 
-    A request with a negative number or an invalid pattern is 'refused' and does not affect the others.
+    A request with a negative number or an invalid pattern is 'refused' and does not affect the others. However
+    many requests there are, the profiles are scanned twice: to count the matches of each day, and then to sort
+    the days that lie on some page.
     """
-    parsed = parse_requests(requests).withColumn("is_ok", F.expr("patterns_valid and limit >= 0 and skip >= 0"))
-    narrow = profiles.select("profile_id", "job_url", "company_name", "location", "scraped_at")
-    answers = [_answer(narrow, group) for group in search_groups(parsed.where("is_ok"))]
-    pages = reduce(DataFrame.union, (answer.pages for answer in answers))
-    totals = reduce(DataFrame.union, (answer.totals for answer in answers))
-
-    unanswered = (
-        parsed.join(totals, "listing_id", "left")
-        .where("is_empty is not false")
-        .withColumns({"position": F.lit(0), "total": F.when(F.col("is_ok"), F.coalesce("total", F.lit(0)))})
-    )
-    results = pages.withColumn("is_ok", F.lit(True)).unionByName(unanswered, allowMissingColumns=True)
-    outcome = F.when(F.col("is_ok"), "ok").otherwise("refused")
-    return results.select("listing_id", "position", outcome.alias("outcome"), "profile_id", "job_url", "total")
+    is_ok, last = F.expr("patterns_valid and limit >= 0 and skip >= 0"), F.col("skip") + F.nullif("limit", F.lit(0))
+    bounds = {"is_ok": is_ok, "first": F.col("skip") + 1, "last": F.coalesce(last, F.lit(_UNLIMITED))}
+    parsed = parse_requests(requests).withColumns(bounds)
+    rows = profiles.select("profile_id", "job_url", "scraped_at", searched_values(), _day())
+
+    cells = write_and_read(rows.groupBy("values", "day").count())
+    matches = write_and_read(match_patterns(parsed.where("is_ok"), cells))
+    matched_cells = join_lookup(cells, matches, ["values"], spread_by=["day"], lookup_rows=matches.count())
+    days = write_and_read(_count_days(matched_cells))
+
+    page_days = parsed.where("is_ok").join(days, "patterns").where("before < last and before + count >= first")
+    page_days = write_and_read(page_days.select("listing_id", "first", "last", "patterns", "day", "before"))
+    wanted = write_and_read(matched_cells.join(page_days, ["patterns", "day"], "left_semi"))
+    nearby = join_lookup(rows, wanted, ["values", "day"], spread_by=["profile_id"], lookup_rows=wanted.count())
+    nearby = write_and_read(nearby.drop("values").withColumn("list", F.to_json(F.struct("patterns", "day"))))
+    numbered = OrderedGroups.of(nearby, "list", newest_first()).with_number("number").rows()
+    placed = join_lookup(numbered, page_days, ["patterns", "day"], ["profile_id"], lookup_rows=page_days.count())
+    pages = placed.withColumn("position", F.col("before") + F.col("number")).where("position between first and last")
+
+    totals = days.groupBy("patterns").agg(F.sum("count").alias("total"))
+    total = F.when(F.col("is_ok"), F.coalesce("total", F.lit(0))).alias("total")
+    outcome = F.when(F.col("is_ok"), "ok").otherwise("refused").alias("outcome")
+    answers = write_and_read(parsed.join(totals, "patterns", "left").select("listing_id", "skip", outcome, total))
+    shown = pages.select("listing_id", "position", "profile_id", "job_url")
+    filled = join_lookup(shown, answers, ["listing_id"], spread_by=["position"], lookup_rows=answers.count())
+    empty = answers.where("(skip < total) is not true").withColumn("position", F.lit(0))
+    results = filled.unionByName(empty, allowMissingColumns=True)
+    return results.select("listing_id", "position", "outcome", "profile_id", "job_url", "total")
+
+
+def _count_days(matched_cells: DataFrame) -> DataFrame:
+    """The matches of each pair of ``patterns`` on each ``day``, and how many come ``before`` those in the listing."""
+    days = matched_cells.groupBy("patterns", "day").agg(F.sum("count").alias("count"))
+    up_to_day = F.sum("count").over(Window.partitionBy("patterns").orderBy(F.desc("day")))
+    return days.withColumn("before", up_to_day - F.col("count"))
 
 
 def with_page_numbers(profiles: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Add the ``position`` and ``page`` at which an unfiltered listing shows each profile."""
-    return with_position(profiles, _newest_first()).withColumn("page", chunk_number("position", page_size))
+    return with_position(profiles, newest_first()).withColumn("page", chunk_number("position", page_size))

@@ -40,12 +40,10 @@ def classed_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFr
     )
 
 
-def run_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS, lateness: str | None = None) -> DataFrame:
-    """The distinct starts, successes and failures. A stream remembers them for ``lateness``, or for ever."""
+def run_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:
+    """The distinct starts, successes and failures. Works on a stream too."""
     events = classed_events(logs, markers).where(F.col("kind").isin("start", "success", "failure")).drop("seconds")
-    if events.isStreaming:
-        events = without_nearby_copies(events)
-    return (events.withWatermark("time", lateness) if lateness else events).distinct()
+    return (without_nearby_copies(events) if events.isStreaming else events).distinct()
 
 
 def event_counts() -> list[Column]:
@@ -114,9 +112,9 @@ def run_verdicts(events: DataFrame, limit_seconds: int = RUN_LIMIT_SECONDS) -> D
     ).drop("sequel")
 
 
-def trailing_counts(logs: DataFrame, markers: LogMarkers = LOG_MARKERS, lateness: str | None = None) -> DataFrame:
+def trailing_counts(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:
     """Run events and scraped jobs in 24-hour windows that begin every hour. Works on a stream too."""
-    windows = run_events(logs, markers, lateness).groupBy(F.window("time", "24 hours", "1 hour"))
+    windows = run_events(logs, markers).groupBy(F.window("time", "24 hours", "1 hour"))
     counts = windows.agg(*event_counts(), _jobs_scraped())
     return counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counts.columns[1:]

@@ -152,16 +152,9 @@ class OrderedGroups:
         return carried.withColumn(name, F.col(name) + F.coalesce(_CARRY, F.lit(0))).drop(_CARRY)
 
 
-def pack_in_order(
-    rows: DataFrame, key: str, order: Sequence[Column | str], item: Column, size: int, places: Column | None = None
-) -> DataFrame:
-    """Cut each group into arrays of ``size`` places: ``key``, ``chunk`` from 1, and ``items`` in order.
-
-    An item takes one place, or from one to ``size`` of them as given by ``places``. It goes into the chunk in
-    which it ends.
-    """
-    groups = OrderedGroups.of(rows, key, order)
-    placed = groups.with_running_sum(F.lit(1) if places is None else places, "_end").rows()
-    entries = F.collect_list(F.struct("_end", item.alias("item")))
-    chunks = placed.groupBy(key, chunk_number("_end", size).cast("int").alias("chunk"))
+def pack_in_order(rows: DataFrame, key: str, order: Sequence[Column | str], item: Column, size: int) -> DataFrame:
+    """Cut each group into arrays of ``size`` items: ``key``, ``chunk`` from 1, and ``items`` in order."""
+    placed = OrderedGroups.of(rows, key, order).with_number("_place").rows()
+    entries = F.collect_list(F.struct("_place", item.alias("item")))
+    chunks = placed.groupBy(key, chunk_number("_place", size).cast("int").alias("chunk"))
     return chunks.agg(F.sort_array(entries).getField("item").alias("items"))

@@ -41,6 +41,12 @@ def page_links(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
     )
 
 
+def could_be_board(companies: DataFrame, host: str = BOARD_HOST) -> Column:
+    """Posting pages are most of the data. They need no search for links unless some ``slug`` could name one."""
+    plain_slugs = companies.where(F.col("slug").contains("/")).isEmpty()
+    return urls.is_board("url", host) if plain_slugs else F.col("url").startswith(f"{host}/")
+
+
 def board_pages(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
     """The pages under the host as ``run_id``, ``slug`` (the rest of the URL) and ``job_urls``, with repeats."""
     under_host = fetches.where(F.col("url").startswith(f"{host}/"))

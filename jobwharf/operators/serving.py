@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from jobwharf.functions.text import is_filled, null_if_empty
 from jobwharf.functions.times import utc_date
-from jobwharf.operators.grouping import first_per_key, labelled, last_per_key, top_per_key
-from jobwharf.schemas import PROFILE_FIELDS
+from jobwharf.operators.grouping import first_per_key, labelled, top_per_key
 
 
 def dimension_counts(profiles: DataFrame) -> DataFrame:
@@ -63,27 +62,20 @@ def new_profile_id(*origin: Column | str) -> Column:
     return F.xxhash64(*origin)
 
 
-def merge_by_url(stored: DataFrame, pushed: DataFrame) -> DataFrame:
-    """One profile per URL: the newest stored one, unless a pushed one is strictly newer.
+def merge_by_url(versions: DataFrame) -> DataFrame:
+    """One version per URL: the newest stored one, unless a pushed one is strictly newer.
 
-    ``pushed`` holds serving rows with ``request_id`` and ``position``. The result has the serving columns,
-    the ``action`` taken, the stored ``profile_id`` if any and the winning ``request_id`` if any.
+    A stored version has a ``profile_id``, and a pushed one a ``request_id`` and ``position`` instead. The winner
+    comes with the ``action`` taken and with the id of the URL's newest stored version, ``stored_id``, if any.
     """
-
-    def newest(profiles: DataFrame, side: str, *tie_breakers: str) -> DataFrame:
-        versions = last_per_key(profiles.where(is_filled("job_url")), ["job_url"], ["scraped_at", *tie_breakers])
-        return versions.select("job_url", tie_breakers[0], F.struct(*PROFILE_FIELDS).alias(side))
-
-    pushed_versions = newest(pushed, "pushed", "request_id", "position")
-    both = newest(stored, "stored", "profile_id").join(pushed_versions, "job_url", "full")
-    is_newer = F.coalesce(F.col("pushed.scraped_at") > F.col("stored.scraped_at"), F.isnotnull("pushed.scraped_at"))
-    action = F.when(F.isnull("stored"), "inserted").when(is_newer, "updated").otherwise("kept")
-    return both.select(
-        action.alias("action"),
-        "profile_id",
-        F.when(action != "kept", F.col("request_id")).alias("request_id"),
-        F.when(action == "kept", F.col("stored")).otherwise(F.col("pushed")).alias("survivor"),
-    ).select("action", "profile_id", "request_id", "survivor.*")
+    others = [name for name in versions.columns if name != "job_url"]
+    stored_order = F.when(F.isnotnull("profile_id"), F.struct("scraped_at", "profile_id"))
+    winners = versions.where(is_filled("job_url")).groupBy("job_url").agg(
+        F.max_by(F.struct(*others), F.struct("scraped_at", "profile_id", "request_id", "position")).alias("winner"),
+        F.max_by("profile_id", stored_order).alias("stored_id"),
+    )
+    action = F.when(F.isnull("stored_id"), "inserted").when(F.isnull("profile_id"), "updated").otherwise("kept")
+    return winners.select("job_url", "winner.*", "stored_id").withColumn("action", action)
 
 
 def missing_sightings(lake_postings: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -5,24 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.functions.json import to_json_with_nulls
 from jobwharf.functions.times import format_iso, to_epoch_seconds
-from jobwharf.operators.classify import Known, classify_by_company, inline_slugs, mentions_region
-from jobwharf.operators.discovery import directory_entries, run_companies
+from jobwharf.operators.classify import Known, classify_by_company, known_table, mentions_region
+from jobwharf.operators.discovery import directory_entries, run_boards
 from jobwharf.operators.extraction import crawl_directory_postings, crawl_main_postings
-from jobwharf.operators.lake import POSTINGS_PER_DOCUMENT, document_key, places_taken
-from jobwharf.operators.ordering import pack_in_order
-from jobwharf.plans.landing import land_runs, not_yet_landed, run_log
+from jobwharf.operators.lake import document_key
+from jobwharf.operators.pages import board_pages, could_be_board
+from jobwharf.plans.landing import land_runs, push_curated_postings, rows_to_land, run_log, run_version, zone_lines
 from jobwharf.schemas import DIRECTORY_TEXT_FIELDS, strings
-from jobwharf.sinks.objects import write_objects
+from jobwharf.sinks.documents import items_of, write_documents
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources.lake import EXPORT_ZONE
-from jobwharf.sources.objects import filled_objects
-from jobwharf.storage import checkpoint
-from jobwharf.streaming.ingest import ingest_landed_payloads, push_curated_documents
+from jobwharf.storage import write_and_read
+from jobwharf.streaming.ingest import ingest_landed_payloads
 from jobwharf.vocabulary import BOARD_HOST, KNOWN_COMPANIES
 
 _EXPORTED_POSTING = f"run_id bigint, slug string, {strings(DIRECTORY_TEXT_FIELDS)}, scraped_at double"
@@ -37,29 +36,41 @@ def crawl_to_lake(
 ) -> DataFrame:
     """The daily job: discover each run's companies, extract and classify their postings, and land them.
 
-    Runs that have landed before are skipped. With a ``push_dir``, curated postings that have not been
-    pushed yet are written there as payloads. Returns one row for each run in the lake.
+    A run that has landed is skipped unless ``fetches`` has late rows for it; then it lands again as a whole.
+    With a ``push_dir``, curated postings that have not been pushed yet are written there as payloads. Returns
+    one row for each run in the lake.
     """
     spark = fetches.sparkSession
-    slugs = inline_slugs(known)
-    if slugs is None:
-        raise ValueError("too many known companies: every run visits each of them and lists it in its header")
-
-    runs = checkpoint(run_companies(fetches, slugs, host).toDF("run_id", "run_time", "companies_processed"))
-    runs, pending = not_yet_landed(runs, fetches, lake_dir)
-    companies = runs.select("run_id", F.explode("companies_processed").alias("slug"))
-    postings = crawl_main_postings(pending, companies, host).withColumn("scraped_at", format_iso("scraped_at"))
-    land_runs(checkpoint(classify_by_company(postings, slugs)), runs, ["company_path", "position"], lake_dir)
+    pending = rows_to_land(fetches, "fetch_id", lake_dir)
+    if pending is not None:
+        slugs = known_table(spark, known)
+        boards = write_and_read(run_boards(pending, slugs, host))
+        postings = crawl_main_postings(pending, boards).withColumn("scraped_at", format_iso("scraped_at"))
+        postings = classify_by_company(write_and_read(postings), known)
+        land_runs(postings, _describe_runs(pending, slugs, boards, postings), ["company_path", "position"], lake_dir)
     if push_dir:
-        push_curated_documents(spark, lake_dir, push_dir)
-
-    return run_log(spark, lake_dir).read().select(
-        "run_id",
-        F.col("run_time").alias("started_at"),
-        F.size("companies_processed").cast("bigint").alias("companies"),
-        "total_jobs",
-        "australian_jobs",
+        push_curated_postings(spark, lake_dir, push_dir)
+    landed = run_log(spark, lake_dir).read().withColumnRenamed("run_time", "started_at")
+    return landed.select("run_id", "started_at", "companies", "total_jobs", "australian_jobs")
+
+
+def _describe_runs(fetches: DataFrame, known: DataFrame, boards: DataFrame, postings: DataFrame) -> DataFrame:
+    """A run's ``companies`` are the known and the linked ones. It has processed those whose board it fetched."""
+    processed = F.when(F.isnotnull("job_urls"), F.col("slug")).alias("processed")
+    facts = (
+        fetches.select("run_id", "fetch_id", "fetched_at")
+        .unionByName(boards.select("run_id", "is_known", processed), allowMissingColumns=True)
+        .unionByName(postings.select("run_id", "is_australian"), allowMissingColumns=True)
     )
+    runs = facts.groupBy("run_id").agg(
+        *run_version("fetch_id"),
+        F.min("fetched_at").alias("run_time"),
+        F.count_if(~F.col("is_known")).alias("discovered"),
+        F.sort_array(F.collect_set("processed")).alias("companies_processed"),
+        F.count("is_australian").alias("total_jobs"),
+        F.count_if("is_australian").alias("australian_jobs"),
+    )
+    return runs.withColumn("companies", F.col("discovered") + known.agg(F.count_distinct("slug")).scalar())
 
 
 def crawl_to_serving(
@@ -95,26 +106,23 @@ def export_directory_crawl(
 ) -> DirectoryExport:
     """The directory crawler's job: export the postings that mention the region, of one company or of all.
 
-    Each run becomes a JSON array under ``exports`` in ``export_dir``. Repeating an export adds nothing,
-    but a different choice of companies needs a folder of its own.
+    Each run becomes one JSON array under ``exports`` in ``export_dir``, in place of any earlier export of that run.
     """
     if company is None:
-        companies = checkpoint(directory_entries(fetches, host))
+        companies = write_and_read(directory_entries(fetches, host))
     else:
         companies = fetches.select("run_id", F.lit(company).alias("slug")).distinct()
-    found = checkpoint(crawl_directory_postings(fetches, companies, host).withColumn("is_kept", mentions_region()))
+    pages = board_pages(fetches.where(could_be_board(companies, host)), host)
+    boards = write_and_read(companies.join(pages, ["run_id", "slug"]))
+    found = write_and_read(crawl_directory_postings(fetches, boards).withColumn("is_kept", mentions_region()))
 
     posting = F.struct("run_id", "slug", *DIRECTORY_TEXT_FIELDS, to_epoch_seconds("scraped_at").alias("scraped_at"))
-    kept, places = found.where("is_kept"), places_taken(DIRECTORY_TEXT_FIELDS)
-    parts = pack_in_order(kept, "run_id", ["slug", "position"], posting, POSTINGS_PER_DOCUMENT, places)
-    name = document_key(EXPORT_ZONE, "results", F.col("chunk"), F.timestamp_seconds(F.array_max("items.scraped_at")))
-    write_objects(parts.select(name.alias("object_key"), to_json_with_nulls("items").alias("body")), export_dir)
+    key = document_key(EXPORT_ZONE, "results").alias("object_key")
+    heads = fetches.select("run_id").distinct().select(key, F.lit("[").alias("head"))
+    items = found.where("is_kept").select(key, "slug", "position", to_json_with_nulls(posting).alias("item"))
+    write_documents(heads, items, ["slug", "position"], export_dir)
 
     counts = found.groupBy("run_id", "slug").agg(F.count("*").alias("found"), F.count_if("is_kept").alias("kept"))
     report = companies.select("run_id", "slug").distinct().join(counts, ["run_id", "slug"], "left").fillna(0)
-    return DirectoryExport(_read_export(fetches.sparkSession, export_dir), report)
-
-
-def _read_export(spark: SparkSession, export_dir: str) -> DataFrame:
-    files = filled_objects(spark, export_dir, [EXPORT_ZONE])
-    return files.select(F.inline(F.from_json("body", f"array<struct<{_EXPORTED_POSTING}>>")))
+    exported = items_of(zone_lines(fetches.sparkSession, export_dir, EXPORT_ZONE), _EXPORTED_POSTING)
+    return DirectoryExport(exported.select("item.*"), report)

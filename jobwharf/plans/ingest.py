@@ -9,10 +9,10 @@ from jobwharf.functions.json import to_json_with_nulls
 from jobwharf.operators.normalise import as_profiles
 from jobwharf.operators.serving import merge_by_url, new_profile_id
 from jobwharf.schemas import PROFILE_FIELDS
-from jobwharf.sinks.serving import ServingTable
+from jobwharf.sinks.serving import IDENTITY, ServingTable
 from jobwharf.sinks.tables import Table, new_batch_name
 from jobwharf.sources import payloads
-from jobwharf.storage import checkpoint
+from jobwharf.storage import write_and_read
 
 
 def quarantine_table(spark: SparkSession, quarantine_dir: str) -> Table:
@@ -37,7 +37,7 @@ def ingest_requests(requests: DataFrame, serving_dir: str, quarantine_dir: str,
 
     Name the ``batch`` to make the call repeatable: a second call with that name stores nothing new.
     """
-    entries = checkpoint(payloads.request_entries(requests))
+    entries = write_and_read(payloads.request_entries(requests))
     store_entries(entries, serving_dir, quarantine_dir, batch or new_batch_name())
     return payloads.answers(entries)
 
@@ -58,18 +58,17 @@ def upsert_requests(
     spark = requests.sparkSession
     table = ServingTable(spark, serving_dir)
     stored = table.read() if stored is None else stored
-    entries = checkpoint(payloads.request_entries(requests))
-    pushed = _pushed_profiles(entries)
+    entries = write_and_read(payloads.request_entries(requests))
+    versions = _pushed_profiles(entries).unionByName(stored, allowMissingColumns=True)
 
-    unkeyed = pushed.unionByName(stored, allowMissingColumns=True).where("job_url is null or job_url = ''")
+    unkeyed = versions.where("job_url is null or job_url = ''")
     content = to_json_with_nulls(F.struct("profile_id", *PROFILE_FIELDS))
     without_url = unkeyed.select("request_id", "position", F.lit("no_url"), content)
     rejected = payloads.rejected_entries(entries).union(without_url)
     quarantine_table(spark, quarantine_dir).append(rejected, batch)
 
-    merged = checkpoint(merge_by_url(stored, pushed))
-    profile_id = F.coalesce("profile_id", new_profile_id("job_url"))
-    table.replace(merged.select(profile_id.alias("profile_id"), *PROFILE_FIELDS))
-    return merged.select(
-        "job_url", "action", "job_title", "company_name", "location", "scraped_at", "profile_id", "request_id"
-    )
+    winners = write_and_read(merge_by_url(versions.select(*IDENTITY, "job_title")))
+    new_id = F.coalesce("stored_id", new_profile_id("job_url"))
+    table.replace_with_chosen(versions, winners.withColumn("new_id", new_id))
+    shown = ["job_url", "action", "job_title", "company_name", "location", "scraped_at"]
+    return winners.select(*shown, F.col("stored_id").alias("profile_id"), "request_id")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.operators.lake import KEEP_DAYS, with_expiry
-from jobwharf.schemas import INPUT_TABLES
+from jobwharf.sinks.archive import Archive
 from jobwharf.sinks.objects import write_objects
 from jobwharf.sinks.tables import Table
 from jobwharf.sources import lake
-from jobwharf.sources.objects import read_objects
-from jobwharf.storage import cached
+from jobwharf.sources.objects import list_files, read_objects, with_bodies
+from jobwharf.storage import cached, write_and_read
 
 
 def postings_table(spark: SparkSession, path: str) -> Table:
@@ -27,11 +27,6 @@ def file_quarantine(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "object_key string")
 
 
-def archive_table(spark: SparkSession, path: str) -> Table:
-    """A lake kept as a table, with one row per file."""
-    return Table(spark, path, INPUT_TABLES["lake_objects"])
-
-
 def restore_lake(objects: DataFrame, lake_dir: str, zones: Sequence[str] = lake.ZONES) -> None:
     """Lay an archived lake's documents out as the files that they were."""
     write_objects(lake.in_zones(objects, zones), lake_dir)
@@ -47,12 +42,26 @@ def load_lake(spark: SparkSession, lake_dir: str, table_dir: str, quarantine_dir
     return postings.read()
 
 
-def expire_objects(objects: DataFrame, archive_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
-    """Make the archive at ``archive_dir`` hold the objects that have not expired, and report on each object.
+def expire_objects(
+    objects: DataFrame,
+    archive_dir: str,
+    as_of: datetime,
+    keep_days: int = KEEP_DAYS,
+    add_bodies: Callable[[DataFrame], DataFrame] = lambda objects: objects,
+) -> DataFrame:
+    """Make the ``Archive`` at ``archive_dir`` hold the objects that have not expired, and report on each object.
 
-    ``objects`` are only read, and may be that archive's own rows. The survivors are kept as a table
-    because copied files would get new modification times and never grow old.
+    ``objects`` are only read, and may be that archive's own rows. A body is copied once, in the first run that
+    meets it.
     """
     aged = with_expiry(objects, as_of, keep_days)
-    archive_table(objects.sparkSession, archive_dir).replace(aged.where(~F.col("expired")))
+    Archive(objects.sparkSession, archive_dir).hold(aged.where(~F.col("expired")), add_bodies)
     return aged.select("object_key", "size_bytes", "age_days", "expired")
+
+
+def expire_folder(
+    spark: SparkSession, lake_dir: str, archive_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS
+) -> DataFrame:
+    """``expire_objects`` for a lake of files. Only the files that the archive lacks are opened."""
+    files = write_and_read(list_files(spark, lake_dir))
+    return expire_objects(files, archive_dir, as_of, keep_days, lambda arrivals: with_bodies(arrivals, lake_dir))

@@ -4,92 +4,154 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf import storage
+from jobwharf.functions.json import to_json_with_nulls
+from jobwharf.functions.times import format_iso, parse_iso
 from jobwharf.operators.classify import Known, classify_by_company
-from jobwharf.operators.grouping import BROADCAST_ROWS
-from jobwharf.operators.lake import (
-    POSTINGS_PER_DOCUMENT,
-    document_key,
-    places_taken,
-    run_documents,
-    run_headers,
-    run_payloads,
-)
-from jobwharf.sinks.landing import write_payloads
-from jobwharf.sinks.objects import write_objects
-from jobwharf.sinks.tables import Table
+from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.lake import document_key, run_of, run_payloads, wrap_as_payloads
+from jobwharf.schemas import POSTING_FIELDS, strings
+from jobwharf.sinks.documents import envelope_head, headers_of, items_of, read_lines, write_documents
+from jobwharf.sinks.landing import read_ledger, write_payloads
+from jobwharf.sinks.tables import KeyedTable, new_batch_name
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
-from jobwharf.sources.objects import filled_objects
 from jobwharf.vocabulary import KNOWN_COMPANIES
 
+# Up to this many documents are opened by name. More are found by reading their zone.
+NAMED_FILES = 1_000
+
+# The state of a run's input. A late row changes it.
+_RUN_VERSION = "run_id bigint, input_rows bigint, last_id bigint"
 _RUN_LOG = (
-    "run_id bigint, run_time timestamp, companies_processed array<string>, total_jobs bigint, "
-    "australian_jobs bigint, raw_files string, curated_files string"
+    f"{_RUN_VERSION}, run_time timestamp, companies bigint, companies_processed array<string>, total_jobs bigint, "
+    "australian_jobs bigint, raw_file string, curated_file string"
 )
+_HEADER = "scraped_at string, total_jobs bigint, australian_jobs bigint, companies_processed array<string>"
 
 
-def run_log(spark: SparkSession, lake_dir: str) -> Table:
-    """The runs that have landed in a lake, each with globs for its files, or nulls where it has none."""
-    return Table(spark, f"{lake_dir}/_run_log", _RUN_LOG)
+def run_log(spark: SparkSession, lake_dir: str) -> KeyedTable:
+    """The runs that have landed in a lake, each with the keys of its files, or nulls where it has none."""
+    return KeyedTable(spark, f"{lake_dir}/_run_log", _RUN_LOG, ["run_id"])
 
 
-def not_yet_landed(runs: DataFrame, rows: DataFrame, lake_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The ``runs`` that are not in the lake's run log, and ``rows`` that include all of theirs.
+def run_version(row_id: str) -> list[Column]:
+    """Aggregates over a run's input that tell whether it has grown."""
+    return [F.count(row_id).alias("input_rows"), F.max(row_id).alias("last_id")]
 
-    The rows are bulky, so they are narrowed down only if the runs are few enough to broadcast. Any
-    others fall away later, when they meet no run.
-    """
-    log = run_log(runs.sparkSession, lake_dir)
+
+def rows_to_land(rows: DataFrame, row_id: str, lake_dir: str) -> DataFrame | None:
+    """All rows of the runs that are new or have grown since they landed; None if there is no such run."""
+    log = run_log(rows.sparkSession, lake_dir)
     if not log.exists():
-        return runs, rows
-    runs = storage.checkpoint(runs.join(log.read().select("run_id"), "run_id", "left_anti"))
-    if runs.count() <= BROADCAST_ROWS:
-        rows = rows.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
-    return runs, rows
+        return rows
+    landed = log.read().select("run_id", F.struct("input_rows", "last_id").alias("landed"))
+    versions = rows.groupBy("run_id").agg(*run_version(row_id)).join(landed, "run_id", "left")
+    grown = versions.where("landed is null or input_rows > landed.input_rows or last_id > landed.last_id")
+    due = storage.write_and_read(grown.select("run_id"))
+    runs, first, last = due.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    if not runs:
+        return None
+    # As constants, the ends of the range let the scan skip the files of older runs.
+    return join_lookup(rows.where(F.col("run_id").between(first, last)), due, ["run_id"], [row_id], lookup_rows=runs)
+
+
+def land_runs(postings: DataFrame, runs: DataFrame, order: Sequence[str], lake_dir: str) -> None:
+    """Write one raw and one curated document for each run, and then enter the runs in the run log.
+
+    ``postings`` have ``run_id`` and ``is_australian``, and ``runs`` the log's columns up to the counts. A run's
+    files never change their names, so landing it again, after a stop or a late row, replaces them.
+    """
+    raw_key, curated_key = (document_key(zone, "jobs") for zone in (RAW_ZONE, CURATED_ZONE))
+    runs = storage.write_and_read(runs).withColumn("scraped_at", format_iso("run_time"))
+    raw_head = envelope_head(F.struct("scraped_at", "total_jobs", "australian_jobs", "companies_processed"))
+    curated_head = envelope_head(F.struct("scraped_at", F.col("australian_jobs").alias("total_jobs")))
+    heads = runs.select(F.stack(F.lit(2), raw_key, raw_head, curated_key, curated_head).alias("object_key", "head"))
 
+    keys = F.when(F.col("is_australian"), F.array(raw_key, curated_key)).otherwise(F.array(raw_key))
+    items = postings.withColumn("item", to_json_with_nulls(F.struct(*POSTING_FIELDS)))
+    write_documents(heads, items.withColumn("object_key", F.explode(keys)), order, lake_dir)
 
-def land_runs(
-    postings: DataFrame, runs: DataFrame, order: Sequence[str], lake_dir: str, part_size: int = POSTINGS_PER_DOCUMENT
-) -> None:
-    """Write each run's raw and curated documents, and then enter the runs in the run log.
+    files = {
+        "raw_file": F.when(F.col("total_jobs") > 0, raw_key),
+        "curated_file": F.when(F.col("australian_jobs") > 0, curated_key),
+    }
+    run_log(postings.sparkSession, lake_dir).upsert(runs.withColumns(files), new_batch_name())
 
-    ``postings`` have ``run_id`` and ``is_australian``; ``runs`` have ``run_time`` and ``companies_processed``.
-    A run lands as a whole, so it should have finished. Its files always get the same names, which
-    lets a job that stopped before the log entry start over without landing anything twice.
-    """
-    counts = postings.groupBy("run_id").agg(
-        F.count("*").alias("total_jobs"),
-        F.count_if("is_australian").alias("australian_jobs"),
-        F.sum(places_taken(size=part_size)).alias("places"),
-    )
-    runs = storage.checkpoint(runs.join(counts, "run_id", "left").fillna(0))
-    write_objects(run_documents(postings, runs, order, part_size), lake_dir)
-
-    raw_files, curated_files = (
-        F.when(F.col(count) > 0, document_key(zone, "jobs", F.lit("*"), "run_time"))
-        for zone, count in ((RAW_ZONE, "total_jobs"), (CURATED_ZONE, "australian_jobs"))
-    )
-    logged = runs.withColumns({"raw_files": raw_files, "curated_files": curated_files})
-    run_log(postings.sparkSession, lake_dir).append(logged)
-
-
-def land_raw_postings(
-    postings: DataFrame, lake_dir: str, known: Known = KNOWN_COMPANIES, part_size: int = POSTINGS_PER_DOCUMENT
-) -> DataFrame:
+
+def land_raw_postings(postings: DataFrame, lake_dir: str, known: Known = KNOWN_COMPANIES) -> DataFrame:
     """Land postings that are already extracted, and return the lake's headers per run and zone."""
-    runs = postings.groupBy("run_id").agg(
-        F.max("landed_at").alias("run_time"), F.sort_array(F.collect_set("company_path")).alias("companies_processed")
-    )
-    runs, pending = not_yet_landed(runs, postings, lake_dir)
-    land_runs(classify_by_company(pending, known), runs, ["record_id"], lake_dir, part_size)
-    return run_headers(filled_objects(postings.sparkSession, lake_dir, [RAW_ZONE, CURATED_ZONE]))
+    pending = rows_to_land(postings, "record_id", lake_dir)
+    if pending is not None:
+        classified = classify_by_company(pending, known)
+        runs = classified.groupBy("run_id").agg(
+            *run_version("record_id"),
+            F.max("landed_at").alias("run_time"),
+            F.sort_array(F.collect_set("company_path")).alias("companies_processed"),
+            F.count("*").alias("total_jobs"),
+            F.count_if("is_australian").alias("australian_jobs"),
+        )
+        runs = runs.withColumn("companies", F.size("companies_processed").cast("bigint"))
+        land_runs(classified, runs, ["record_id"], lake_dir)
+    raw, curated = (_run_headers(postings.sparkSession, lake_dir, zone) for zone in (RAW_ZONE, CURATED_ZONE))
+    return raw.union(curated)
+
+
+def zone_lines(spark: SparkSession, lake_dir: str, zone: str) -> DataFrame:
+    """The lines of the runs' documents in a zone, which need not exist."""
+    folders = [f"{lake_dir}/{zone}"] if storage.exists(spark, f"{lake_dir}/{zone}") else []
+    return read_lines(spark, folders).where(run_of("file").isNotNull())
+
+
+def _run_headers(spark: SparkSession, lake_dir: str, zone: str) -> DataFrame:
+    headers = headers_of(zone_lines(spark, lake_dir, zone), _HEADER)
+    flat = headers.select(run_of("file").alias("run_id"), F.lit(zone).alias("zone"), "header.*")
+    return flat.withColumn("scraped_at", parse_iso("scraped_at"))
 
 
 def push_raw_postings(postings: DataFrame, landing_dir: str, batch: str, known: Known = KNOWN_COMPANIES) -> DataFrame:
     """Land each run's Australian postings as the payloads of a named batch, and describe each payload."""
-    payloads = storage.checkpoint(run_payloads(classify_by_company(postings, known).where("is_australian")))
+    payloads = storage.write_and_read(run_payloads(classify_by_company(postings, known).where("is_australian")))
     write_payloads(payloads, landing_dir, batch)
     return payloads.drop("body")
+
+
+def push_curated_postings(spark: SparkSession, lake_dir: str, landing_dir: str) -> None:
+    """Write those curated postings of the lake's runs as payloads that the landing folder has not had yet.
+
+    Of a run that has landed again, only the added postings go out. What was pushed is never taken back.
+    """
+    version = ["run_id", "input_rows", "last_id"]
+    due = run_log(spark, lake_dir).read().where(F.isnotnull("curated_file")).select(*version, "curated_file")
+    pushed_runs = read_ledger(spark, landing_dir, "runs", _RUN_VERSION)
+    if pushed_runs is not None:
+        due = storage.write_and_read(due.join(pushed_runs, version, "left_anti"))
+    files = [f"{lake_dir}/{row.curated_file}" for row in due.limit(NAMED_FILES + 1).collect()]
+    if not files:
+        return
+
+    by_name = len(files) <= NAMED_FILES
+    lines = read_lines(spark, files) if by_name else zone_lines(spark, lake_dir, CURATED_ZONE)
+    posting = to_json_with_nulls("item").alias("posting")
+    postings = items_of(lines, strings(POSTING_FIELDS)).select(run_of("file").alias("run_id"), posting)
+    if not by_name:
+        postings = postings.join(due, "run_id", "left_semi")
+    postings = postings.withColumn("digest", F.unhex(F.md5("posting")))
+    if pushed_runs is not None:
+        pushed = read_ledger(spark, landing_dir, "postings", "run_id bigint, digest binary")
+        postings = _not_among(postings, pushed.join(due, "run_id", "left_semi"))
+
+    added = storage.write_and_read(postings)
+    ledgers = {"runs": due.select(*version), "postings": added.select("run_id", "digest")}
+    write_payloads(wrap_as_payloads(added), landing_dir, new_batch_name(), **ledgers)
+
+
+def _not_among(postings: DataFrame, pushed: DataFrame) -> DataFrame:
+    """Each posting of a run as many times as it occurs more often than it was pushed."""
+    key = ["run_id", "digest"]
+    sent = pushed.groupBy(*key).agg(F.count("*").alias("sent"))
+    counted = postings.groupBy(*key).agg(F.any_value("posting").alias("posting"), F.count("*").alias("copies"))
+    owed = counted.join(sent, key, "left").fillna(0, "sent").where("copies > sent")
+    return owed.select(*key, "posting", F.explode(F.sequence(F.col("sent") + 1, "copies")).alias("copy")).drop("copy")

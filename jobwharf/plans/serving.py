@@ -15,7 +15,7 @@ from jobwharf.plans.lake import file_quarantine
 from jobwharf.schemas import PROFILE_FIELDS
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources import lake
-from jobwharf.storage import checkpoint
+from jobwharf.storage import write_and_read
 
 
 def rewrite_table(profiles: DataFrame, serving_dir: str) -> DataFrame:
@@ -29,10 +29,11 @@ def backfill_from_lake(objects: DataFrame, serving_dir: str, quarantine_dir: str
     """Append the curated sightings that never reached the serving table, once each, and return them."""
     spark = objects.sparkSession
     table = ServingTable(spark, serving_dir)
-    entries = checkpoint(lake.document_entries(lake.parse_documents(objects, [lake.CURATED_ZONE]), epoch_times=False))
+    documents = lake.parse_documents(objects, [lake.CURATED_ZONE])
+    entries = write_and_read(lake.document_entries(documents, epoch_times=False))
     file_quarantine(spark, quarantine_dir).replace(lake.unreadable_files(entries))
 
-    missing = checkpoint(missing_sightings(lake.postings_of(entries), table.read()).drop("position"))
+    missing = write_and_read(missing_sightings(lake.postings_of(entries), table.read()).drop("position"))
     repairs = as_profiles(missing, instant(run_time))
     table.append(repairs.withColumn("profile_id", new_profile_id("job_url", "scraped_at")))
     return repairs.select("job_url", "scraped_at", "object_key", "files", "job_title", "company_name")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from jobwharf.operators import crawl_audit, discovery, extraction, pages
 from jobwharf.plans import crawl
 from jobwharf.queries import SNAPSHOT_TIME
-from jobwharf.sources.tables import read_table, read_table_spread
+from jobwharf.sources.tables import read_table
 from jobwharf.storage import scratch_dir
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every page, made absolute and marked as a job, company or other link."""
-    return pages.page_links(read_table_spread(spark, data_dir, "crawl_pages"))
+    return pages.page_links(read_table(spark, data_dir, "crawl_pages"))
 
 
 def company_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,17 @@ def directory_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_crawler_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting page as the main crawler reads it."""
-    return extraction.extract_main_postings(read_table_spread(spark, data_dir, "crawl_pages"))
+    return extraction.extract_main_postings(read_table(spark, data_dir, "crawl_pages"))
 
 
 def directory_crawler_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting page with a title and a company, as the directory crawler reads it."""
-    return extraction.extract_directory_postings(read_table_spread(spark, data_dir, "crawl_pages"))
+    return extraction.extract_directory_postings(read_table(spark, data_dir, "crawl_pages"))
 
 
 def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which element supplied each field on each board, to spot layouts that extraction misses."""
-    return extraction.selector_coverage(read_table_spread(spark, data_dir, "crawl_pages"))
+    return extraction.selector_coverage(read_table(spark, data_dir, "crawl_pages"))
 
 
 def job_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +67,14 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links lie between the home page and each page."""
-    return crawl_audit.page_depths(read_table_spread(spark, data_dir, "crawl_pages"))
+    return crawl_audit.page_depths(read_table(spark, data_dir, "crawl_pages"))
 
 
 def crawl_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and push every run's postings, and summarise each run."""
     folder = scratch_dir(spark, "crawl")
     return crawl.crawl_to_lake(
-        read_table_spread(spark, data_dir, "crawl_pages"),
+        read_table(spark, data_dir, "crawl_pages"),
         lake_dir=f"{folder}/lake",
         push_dir=f"{folder}/landing",
         known=read_table(spark, data_dir, "known_companies"),
@@ -85,7 +85,7 @@ def crawl_to_serving(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     """Take the pages through lake and push into a new serving table, and return it."""
     folder = scratch_dir(spark, "crawl")
     return crawl.crawl_to_serving(
-        read_table_spread(spark, data_dir, "crawl_pages"),
+        read_table(spark, data_dir, "crawl_pages"),
         lake_dir=f"{folder}/lake",
         push_dir=f"{folder}/landing",
         serving_dir=f"{folder}/serving",
@@ -97,11 +97,11 @@ def crawl_to_serving(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
 
 def directory_crawl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the directory crawler's Australian postings, and read them back."""
-    fetches = read_table_spread(spark, data_dir, "crawl_pages")
+    fetches = read_table(spark, data_dir, "crawl_pages")
     return crawl.export_directory_crawl(fetches, scratch_dir(spark, "export")).postings
 
 
 def directory_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same export, and return how many postings it found and kept for each company."""
-    fetches = read_table_spread(spark, data_dir, "crawl_pages")
+    fetches = read_table(spark, data_dir, "crawl_pages")
     return crawl.export_directory_crawl(fetches, scratch_dir(spark, "export")).companies

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf.operators.lake import header_audit
-from jobwharf.plans import lake, landing
+from jobwharf.plans import lake, landing, replay
 from jobwharf.queries import SNAPSHOT_TIME
+from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
 from jobwharf.sources.tables import read_table
 from jobwharf.storage import scratch_dir
 
@@ -32,6 +33,14 @@ def lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.load_lake(spark, f"{folder}/lake", f"{folder}/postings", f"{folder}/quarantine")
 
 
+def lake_replay(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Restore the archived lake's files, and rebuild its curated zone and the serving table from the raw ones."""
+    folder, known = scratch_dir(spark, "replay"), read_table(spark, data_dir, "known_companies")
+    lake.restore_lake(read_table(spark, data_dir, "lake_objects"), f"{folder}/lake", [RAW_ZONE, CURATED_ZONE])
+    outputs = (f"{folder}/{name}" for name in ("curated", "serving", "quarantine"))
+    return replay.replay_lake(spark, f"{folder}/lake", known, *outputs, as_of)
+
+
 def lake_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw document agrees with its header and with its curated twin."""
     return header_audit(read_table(spark, data_dir, "lake_objects"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries that write, read and look after the lake."""
 
-from jobwharf.queries.sql_fragments import AS_OF, CLASSIFIED, LAKE, utc
+from jobwharf.queries.sql_fragments import AS_OF, CLASSIFIED, LAKE, serving_row, utc
 
 LAKE_SPLIT_WRITE = f"""
 WITH {CLASSIFIED},
@@ -20,7 +20,18 @@ SELECT run_id, ((place + 19) // 20)::INTEGER AS chunk, 'jobsprofiles' AS table_n
 FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY record_id) AS place FROM australian)
 GROUP BY run_id, chunk"""
 
-LAKE_LOAD = f"WITH {LAKE} SELECT * EXCLUDE (text_time) FROM lake_postings"
+LAKE_LOAD = f"WITH {LAKE} SELECT * EXCLUDE (text_time, is_undated) FROM lake_postings"
+
+LAKE_REPLAY = f"""
+WITH {LAKE},
+raw_postings AS (FROM lake_postings WHERE zone = 'raw_data'),
+{CLASSIFIED}
+SELECT object_key, position, {serving_row(AS_OF, f"if(is_undated, {AS_OF}, scraped_at)")},
+    NOT EXISTS (
+        FROM lake_postings AS twin
+        WHERE twin.object_key = 'australian_jobs' || australian.object_key[9:]
+            AND coalesce(twin.job_url, '') = coalesce(australian.job_url, '')) AS newly_curated
+FROM australian"""
 
 
 def _header_count(name: str) -> str:

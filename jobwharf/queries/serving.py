@@ -10,6 +10,7 @@ from jobwharf.operators import listing, serving, sketches
 from jobwharf.plans.ingest import ingest_requests, upsert_requests
 from jobwharf.plans.serving import backfill_from_lake, export_pages, rewrite_table
 from jobwharf.queries import SNAPSHOT_TIME
+from jobwharf.sinks.newest import NewestIndex
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources import payloads
 from jobwharf.sources.tables import read_table
@@ -61,6 +62,13 @@ def serving_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewrite_table(read_table(spark, data_dir, "job_profiles"), scratch_dir(spark, "serving"))
 
 
+def serving_newest_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the newest page of the table, of every company and of every location, and read them back."""
+    index = NewestIndex(spark, scratch_dir(spark, "newest"))
+    index.add(read_table(spark, data_dir, "job_profiles"), "first-load")
+    return index.read()
+
+
 def push_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the pushed requests into a new serving table, and answer each."""
     folder = scratch_dir(spark, "ingest")

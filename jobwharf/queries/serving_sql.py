@@ -62,6 +62,15 @@ SELECT {utc("scraped_at")}::DATE AS scrape_date, count(*) AS jobs, count(DISTINC
     count(DISTINCT location) AS locations, {utc("max(scraped_at)")} AS latest_scrape
 FROM job_profiles GROUP BY scrape_date"""
 
+SERVING_NEWEST_INDEX = f"""
+WITH members AS (
+    SELECT *, CASE dimension WHEN 'company' THEN company_name WHEN 'location' THEN location END AS label
+    FROM (SELECT *, unnest(['all', 'company', 'location']) AS dimension FROM job_profiles))
+SELECT dimension, label, row_number() OVER (PARTITION BY dimension, label {_NEWEST_FIRST})::INTEGER AS position,
+    profile_id, job_title, company_name, location, job_url, {utc("scraped_at")} AS scraped_at,
+    count(*) OVER (PARTITION BY dimension, label) AS total
+FROM members QUALIFY position <= 50"""
+
 PUSH_INGEST = f"""
 WITH {PUSHES}
 SELECT request_id, outcome, len([e FOR e IN elements IF json_type(e) = 'OBJECT']) AS inserted,

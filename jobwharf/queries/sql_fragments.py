@@ -114,7 +114,8 @@ LAKE = f"""lake_files AS (
 lake_postings AS (
     SELECT object_key, (place - 1)::INTEGER AS position, zone, {_MEMBERS},
         {json_time("(element -> '$.scraped_at')")} AS scraped_at,
-        CASE WHEN json_type(element, '$.scraped_at') = 'VARCHAR' THEN scraped_at END AS text_time
+        CASE WHEN json_type(element, '$.scraped_at') = 'VARCHAR' THEN scraped_at END AS text_time,
+        (element ->> '$.scraped_at') IS NULL AS is_undated
     FROM (SELECT object_key, zone, unnest(jobs) AS element, generate_subscripts(jobs, 1) AS place FROM lake_files)
     WHERE json_type(element) = 'OBJECT')"""
 

@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf import storage
 
 
-def write_payloads(payloads: DataFrame, landing_dir: str, batch: str) -> None:
-    """Write each ``body`` as a line of the folder ``batch``, unless a batch of that name has landed before."""
-    folder = f"{landing_dir}/{batch}"
-    if not storage.exists(payloads.sparkSession, folder):
-        storage.publish(payloads.sparkSession, folder, payloads.select("body").write.text)
+def write_payloads(payloads: DataFrame, landing_dir: str, batch: str, **ledgers: DataFrame) -> None:
+    """Write each ``body`` as a line of the folder ``batch``, unless a batch of that name has landed before.
+
+    Named ``ledgers`` say what was sent. They appear in the same step as the payloads, hidden from the ingest job.
+    """
+
+    def write(draft: str) -> None:
+        payloads.select("body").write.text(draft)
+        for name, entries in ledgers.items():
+            entries.write.parquet(f"{draft}/_ledgers/{name}")
+
+    if not storage.exists(payloads.sparkSession, f"{landing_dir}/{batch}"):
+        storage.publish(payloads.sparkSession, f"{landing_dir}/{batch}", write)
+
+
+def read_ledger(spark: SparkSession, landing_dir: str, name: str, schema: str) -> DataFrame | None:
+    """The entries that all batches made in one ledger, or None if no batch has it."""
+    folders = f"{landing_dir}/[!_]*/_ledgers/{name}"
+    return spark.read.schema(schema).parquet(folders) if storage.count_matches(spark, folders) else None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobwharf.functions.times import as_utc, instant, utc_date
@@ -13,7 +13,9 @@ from jobwharf.sinks.tables import Table
 
 # The request and the place in its data that a pushed row came from; null for other rows.
 _ORIGIN = {"request_id": "bigint", "position": "int"}
-_SORT_ORDER = ("scrape_month", "company_name", "location", "scraped_at")
+_SORT_ORDER = ("scrape_month", "cell", "company_name", "location", "scraped_at")
+# The narrow columns that say which row is meant and where it is stored.
+IDENTITY = ("job_url", "company_name", "location", "scraped_at", "profile_id", *_ORIGIN)
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.enabled#company_name": "true",
@@ -23,10 +25,10 @@ _BLOOM_FILTERS = {
 
 
 class ServingTable:
-    """Job profiles, partitioned by scrape month and sorted by company, location and time within files.
+    """Job profiles, partitioned by scrape month and clustered by company and location together.
 
-    A time range prunes partitions, a company prunes row groups by their minimum and maximum, and a
-    location or title prunes them by dictionary or Bloom filter.
+    A time range prunes partitions. One company or one location, however common, lies in about the square root of
+    a month's row groups, and their dictionaries and Bloom filters rule out the others.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -48,24 +50,49 @@ class ServingTable:
         """All profiles, with the ``request_id`` and ``position`` of those that were pushed."""
         return self._table.read().drop("scrape_month")
 
+    def generation(self) -> int:
+        return self._table.generation()
+
     def follow(self) -> tuple[int, DataFrame]:
         """The present generation's number and a stream of its profiles. A rewrite starts another generation."""
         generation = self._table.generation()
         return generation, self._table.stream(generation).drop(*_ORIGIN)
 
     def append(self, profiles: DataFrame, batch: str | None = None) -> None:
-        """Add profiles without a shuffle. A named batch is added once."""
-        self._table.append(_as_stored(profiles).sortWithinPartitions(*_SORT_ORDER), batch)
+        """Add profiles, in as few files as their months and size allow. A named batch is added once."""
+        by_month = _as_stored(profiles).hint("rebalance", "scrape_month")
+        self._table.append(by_month.sortWithinPartitions(*_SORT_ORDER), batch)
 
     def replace(self, profiles: DataFrame) -> None:
         """Rewrite the table so that each file covers a narrow range. The id spreads a large company."""
         ranged = _as_stored(profiles).repartitionByRange(*_SORT_ORDER, "profile_id")
         self._table.replace(ranged.sortWithinPartitions(*_SORT_ORDER))
 
+    def replace_with_chosen(self, candidates: DataFrame, chosen: DataFrame) -> None:
+        """Like ``replace``, with one of the ``candidates`` for each row of ``chosen``, under that row's ``new_id``.
+
+        ``chosen`` names them by the ``IDENTITY`` columns. Its rows are sorted in among the candidates, each just
+        before its own, so the texts are shuffled once and never joined.
+        """
+        place = [*_SORT_ORDER, *(name for name in IDENTITY if name not in _SORT_ORDER)]
+        rows = _as_stored(candidates.unionByName(chosen.select(*IDENTITY, "new_id"), allowMissingColumns=True))
+        new_id = F.lag("new_id").over(Window.partitionBy(*place).orderBy(F.isnull("new_id")))
+        marked = rows.repartitionByRange(*place).withColumn("new_id", new_id).where(F.isnotnull("new_id"))
+        self._table.replace(marked.withColumn("profile_id", F.col("new_id")).sortWithinPartitions(*_SORT_ORDER))
+
 
 def _as_stored(profiles: DataFrame) -> DataFrame:
     unknown = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items() if name not in profiles.columns}
-    return profiles.withColumns({**unknown, "scrape_month": F.trunc(utc_date("scraped_at"), "month")})
+    return profiles.withColumns({**unknown, "scrape_month": F.trunc(utc_date("scraped_at"), "month"), "cell": _cell()})
+
+
+def _cell() -> Column:
+    """A row's place on a Z-curve over hashes of its location and company. Reading bits in base 4 spaces them out."""
+    location, company = (
+        F.conv(F.bin(F.pmod(F.xxhash64(name), F.lit(1 << 16))), 4, 10).cast("long")
+        for name in ("location", "company_name")
+    )
+    return 2 * location + company
 
 
 def _month_of(moment: datetime) -> date:

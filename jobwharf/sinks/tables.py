@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from jobwharf import storage
 from jobwharf.operators.grouping import first_per_key, last_per_key
-from jobwharf.sources.tables import file_stream_options
+from jobwharf.sources.tables import FILES_PER_BATCH, file_stream_options
 
 MAX_BATCHES = 64
 
@@ -48,10 +48,10 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(self._folder(generation)).select(*self._columns())
 
-    def stream(self, generation: int) -> DataFrame:
+    def stream(self, generation: int, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The rows of a generation as they are appended, without the partition columns."""
         stored = StructType([each for each in StructType.fromDDL(self.schema) if each.name not in self.partition_by])
-        reader = self.spark.readStream.schema(stored).options(**file_stream_options())
+        reader = self.spark.readStream.schema(stored).options(**file_stream_options(files_per_batch))
         return reader.parquet(self._folder(generation), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
@@ -59,7 +59,7 @@ class Table:
         batch = batch or new_batch_name()
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
-        if storage.matching_names(self.spark, f"{self.path}/v*/batch={batch}"):
+        if storage.count_matches(self.spark, f"{self.path}/v*/batch={batch}"):
             return False
         folder = f"{self._folder(max(self.generation(), 1))}/batch={batch}"
         storage.publish(self.spark, folder, lambda draft: self._write(rows, draft))
@@ -84,7 +84,7 @@ class Table:
 
     def batches(self, generation: int) -> int:
         """How many batches a generation holds."""
-        return len(storage.matching_names(self.spark, f"{self._folder(generation)}/batch=*"))
+        return storage.count_matches(self.spark, f"{self._folder(generation)}/batch=*")
 
     def _folder(self, generation: int) -> str:
         return f"{self.path}/v{generation:06d}"

@@ -21,9 +21,9 @@ def _tagged(value: str, path: str, tag: str) -> Column:
     return json.as_string(json.member(value, f"{path}.{tag}"))
 
 
-def _number(text: Column) -> Column:
-    """Spark's cast alone would also accept 'NaN', '1d' and '0x1p3'."""
-    return F.when(text.rlike(r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"), text.try_cast("double"))
+def _numeral(text: Column) -> Column:
+    """The text if it is a decimal number. Spark's cast alone would also accept 'NaN', '1d' and '0x1p3'."""
+    return F.when(text.rlike(r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"), text)
 
 
 def decode_attributes(records: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def decode_attributes(records: DataFrame) -> DataFrame:
     members = F.explode(json.member("document", "$", "map<string, variant>")).alias("attribute", "value")
     attributes = json.with_document(records, "item").select("item_id", members)
     tagged = with_computed(attributes, text_value=_tagged("value", "$", "S"), digits=_tagged("value", "$", "N"))
-    number = F.when(F.isnull("text_value"), _number(F.col("digits")))
+    number = F.when(F.isnull("text_value"), _numeral(F.col("digits")).try_cast("double"))
     return tagged.where("text_value is not null or digits is not null").select(
         "item_id", "attribute", "text_value", number.alias("number_value")
     )
@@ -40,7 +40,7 @@ def decode_attributes(records: DataFrame) -> DataFrame:
 def decode_postings(records: DataFrame) -> DataFrame:
     """One posting per record: ``item_id``, the text fields, ``scraped_at`` and ``is_complete``."""
     time_text = _tagged("document", "$.scraped_at", "S")
-    seconds = _number(_tagged("document", "$.scraped_at", "N"))
+    seconds = _numeral(_tagged("document", "$.scraped_at", "N"))
     is_complete = F.lit(True)
     for name in REQUIRED_ATTRIBUTES:
         is_complete &= json.member("document", f"$.{name}").isNotNull()

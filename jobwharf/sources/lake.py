@@ -32,16 +32,16 @@ def parse_documents(objects: DataFrame, zones: Sequence[str] = ZONES) -> DataFra
     ``jobs`` is null if the file is unreadable, that is, not wholly valid JSON of its zone's shape.
     """
     zone = F.substring_index("object_key", "/", 1)
-    jobs = F.when(zone == EXPORT_ZONE, json.elements("document")).otherwise(json.elements("document", "$.jobs"))
-    parsed = json.with_document(in_zones(objects, zones), "body")
-    return parsed.select("object_key", zone.alias("zone"), "document", jobs.alias("jobs"))
+    parsed = json.with_elements(in_zones(objects, zones), "body", F.when(zone == EXPORT_ZONE, "$").otherwise("$.jobs"))
+    return parsed.select("object_key", zone.alias("zone"), "document", F.col("elements").alias("jobs"))
 
 
-def document_entries(documents: DataFrame, epoch_times: bool = True) -> DataFrame:
+def document_entries(documents: DataFrame, epoch_times: bool = True, default_time: Column | None = None) -> DataFrame:
     """One row per array element, and one with a null ``position`` for a file that has none.
 
     Beside the posting's columns, ``is_readable`` describes the file and ``is_posting`` says whether the
-    element is an object. Without ``epoch_times``, only a time given as text is read.
+    element is an object. Without ``epoch_times``, only a time given as text is read. A posting that gives
+    no time at all has ``default_time``.
     """
     listed = documents.select("object_key", "zone", "jobs").select(
         "object_key",
@@ -49,13 +49,14 @@ def document_entries(documents: DataFrame, epoch_times: bool = True) -> DataFram
         F.isnotnull("jobs").alias("is_readable"),
         F.posexplode_outer("jobs").alias("position", "posting"),
     )
-    time = F.col("posting.scraped_at")
+    given = F.col("posting.scraped_at")
+    time = json.as_time(given) if epoch_times else json.as_iso_time(given)
     return with_computed(listed, posting=json.as_posting("posting")).select(
         "object_key",
         "position",
         "zone",
         *(f"posting.{name}" for name in TEXT_FIELDS),
-        (json.as_time(time) if epoch_times else json.as_iso_time(time)).alias("scraped_at"),
+        F.when(json.is_absent(given), default_time).otherwise(time).alias("scraped_at"),
         "is_readable",
         F.isnotnull("posting").alias("is_posting"),
     )

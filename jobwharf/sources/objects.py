@@ -1,23 +1,36 @@
 """A folder of files as rows of ``(object_key, size_bytes, last_modified, body)``.
 
-That is also the shape of the ``lake_objects`` table, so every lake operator takes either.
+That is also the shape of the ``lake_objects`` table, so every lake operator takes either. Tasks list and read the
+files themselves. Spark's file sources would hold the whole listing in one place, and leave out empty files.
 """
 
 from __future__ import annotations
 
+import os
+import posixpath
+import sys
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobwharf import storage
-from jobwharf.schemas import LISTING_ENTRY
-from jobwharf.sources.tables import FILES_PER_BATCH, file_stream_options
+from jobwharf.functions.text import string_array
+from jobwharf.operators.grouping import shuffle_partitions
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+# Tasks receive this module's code with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A path below the root. It is a folder that is still to be listed if it has no size.
+_ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
+_ENTRIES_AT_ONCE = 10_000
+_BODY_BYTES_AT_ONCE = 8 * 1_048_576
 
 # Characters that are percent-encoded in a file name, each with the places where it needs to be.
 # Spark skips names that start with '.' or '_', Hadoop rejects ':', and '..' would leave the folder.
@@ -43,69 +56,82 @@ def _object_key_of(file_name: Column | str) -> Column:
     return file_name
 
 
-def _as_objects(files: DataFrame, root: str) -> DataFrame:
-    prefix = storage.qualified(files.sparkSession, root).rstrip("/") + "/"
-    return files.select(
-        _object_key_of(F.substr("path", F.lit(len(prefix) + 1))).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("content").cast("string").alias("body"),
-    )
-
+def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The files in ``folders`` under ``root``, with their ``path`` below it. Hidden names are skipped.
 
-def _folders_present(spark: SparkSession, root: str, folders: Sequence[str]) -> list[str]:
+    The entries of each folder are dealt out to the tasks, which walk the subfolders among them.
+    """
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"no such folder: {root}")
-    return [folder for folder in folders if storage.exists(spark, f"{root}/{folder}")]
+    uri, schema = storage.arrow_uri(spark, root), from_arrow_schema(_ENTRY)
+    tops = spark.range(0, len(folders), 1, len(folders)).select(string_array(folders)[F.col("id")].alias("path"))
+    entries = tops.mapInArrow(partial(_expand_folders, uri, False), schema)
+    dealt = entries.repartition(shuffle_partitions(entries), "path")
+    return dealt.mapInArrow(partial(_expand_folders, uri, True), schema).select(
+        _object_key_of("path").alias("object_key"),
+        "size_bytes",
+        F.timestamp_micros("micros").alias("last_modified"),
+        "path",
+    )
 
 
 def list_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
-    """The listing of ``folders`` under ``root``, one task each, without opening a file.
+    """The listing of ``folders`` under ``root``, without opening a file."""
+    return list_files(spark, root, folders).drop("path")
 
-    Unlike Spark's file sources it shows empty files. Like them it skips hidden names.
-    """
-    uri = storage.arrow_uri(spark, root)
-    folders = _folders_present(spark, root, folders)
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_bodies(files: DataFrame, root: str) -> DataFrame:
+    """Replace each ``path`` of ``list_files`` by that file's ``body``. Works on a stream too."""
+    uri = storage.arrow_uri(files.sparkSession, root)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for index in batch["id"].to_pylist():
-                selector = fs.FileSelector(f"{base}/{folders[index]}".rstrip("/"), recursive=True)
-                files = [entry for entry in store.get_file_info(selector) if entry.is_file]
-                columns = {
-                    "object_key": pa.array([file.path[len(base) + 1 :] for file in files], pa.string()),
-                    "size_bytes": pa.array([file.size for file in files], pa.int64()),
-                    "last_modified": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-                }
-                yield from pa.table(columns).to_batches(max_chunksize=10_000)
+            bodies, held_bytes = [], 0
+            for count, path in enumerate(batch["path"].to_pylist(), start=1):
+                with store.open_input_file(posixpath.join(base, path)) as file:
+                    bodies.append(file.read())
+                held_bytes += len(bodies[-1])
+                if held_bytes >= _BODY_BYTES_AT_ONCE or count == batch.num_rows:
+                    described = batch[count - len(bodies) : count].drop_columns("path")
+                    yield described.append_column("body", pa.array(bodies, pa.binary()))
+                    bodies, held_bytes = [], 0
 
-    listing = spark.range(0, len(folders), 1, max(len(folders), 1)).mapInArrow(list_folders, LISTING_ENTRY)
-    visible = listing.where(~F.col("object_key").rlike("(^|/)[._]"))
-    return visible.withColumn("object_key", _object_key_of("object_key"))
-
-
-def empty_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The JSON files of zero bytes, for which Spark's file sources give no row."""
-    empty = list_objects(spark, root, folders).where("size_bytes = 0 and object_key like '%.json'")
-    return empty.withColumn("body", F.lit(""))
-
-
-def filled_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The JSON files that have content."""
-    paths = [f"{root}/{folder}" for folder in _folders_present(spark, root, folders)]
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths, **_JSON_FILES)
-    return _as_objects(files, root)
+    schema = files.drop("path").withColumn("body", F.lit(None).cast("binary")).schema
+    read = files.repartition(shuffle_partitions(files), "path").mapInArrow(read_files, schema)
+    return read.withColumn("body", F.col("body").cast("string"))
 
 
 def read_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
     """Every JSON file in ``folders`` under ``root``, at any depth."""
-    return filled_objects(spark, root, folders).unionByName(empty_objects(spark, root, folders))
+    return with_bodies(list_files(spark, root, folders).where(F.col("path").endswith(".json")), root)
 
 
-def stream_objects(spark: SparkSession, root: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The non-empty JSON files of one folder under ``root``, each once, as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(**_JSON_FILES, **file_stream_options(files_per_batch))
-    # As a glob, the path may name a folder that does not exist yet.
-    return _as_objects(reader.load(f"{root}/{{{folder}}}"), root)
+def _expand_folders(uri: str, to_any_depth: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = fs.FileSystem.from_uri(uri)
+
+    def contents(folder: str) -> Iterator[tuple]:
+        for name, size, micros in _children(store, posixpath.join(base, folder)):
+            if not name.startswith((".", "_")):
+                path = posixpath.join(folder, name)
+                yield from contents(path) if size is None and to_any_depth else [(path, size, micros)]
+
+    def entries() -> Iterator[tuple]:
+        for batch in batches:
+            for entry in batch.to_pylist():
+                yield from contents(entry["path"]) if entry.get("size_bytes") is None else [tuple(entry.values())]
+
+    for some in batched(entries(), _ENTRIES_AT_ONCE):
+        yield pa.record_batch(list(zip(*some)), _ENTRY)
+
+
+def _children(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The name, size and time of what lies directly in a folder. Only a mounted one can be read bit by bit."""
+    if not isinstance(store, fs.LocalFileSystem):
+        for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield (info.base_name, info.size, info.mtime_ns // 1000) if info.is_file else (info.base_name, None, None)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            for entry in found:
+                facts = entry.stat()
+                yield entry.name, None if entry.is_dir() else facts.st_size, facts.st_mtime_ns // 1000

@@ -20,7 +20,7 @@ def request_entries(requests: DataFrame) -> DataFrame:
     that is an object has ``is_posting`` set and its fields filled in; one without a time of its own
     takes the time of receipt. ``content`` keeps the text of a refused request or of any other element.
     """
-    parsed = json.with_document(requests, "body").withColumn("data", json.elements("document", "$.data"))
+    parsed = json.with_elements(requests, "body", F.lit("$.data")).withColumnRenamed("elements", "data")
     table = json.member("document", "$.table")
     has_data = F.isnotnull("data") | F.isnotnull(json.member("document", "$.data"))
     outcome = (
@@ -45,7 +45,7 @@ def request_entries(requests: DataFrame) -> DataFrame:
         F.isnotnull("posting").alias("is_posting"),
         *(f"posting.{name}" for name in TEXT_FIELDS),
         F.when(json.is_absent(time), F.col("received_at")).otherwise(json.as_time(time)).alias("scraped_at"),
-        F.when(F.isnull("posting"), F.coalesce("body", F.to_json("element"))).alias("content"),
+        F.when(F.isnull("posting"), F.coalesce("body", F.to_json("element.value"))).alias("content"),
     )
 
 

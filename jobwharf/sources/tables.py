@@ -4,26 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobwharf import storage
 from jobwharf.schemas import INPUT_TABLES
 
 # A stream works off a backlog in batches of this many files, so that a stop costs one batch at most.
 FILES_PER_BATCH = 20_000
 
-_BYTES_PER_CORE = 2 * 1_048_576
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse. It is shuffled only if it is too small to keep the cores busy."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _BYTES_PER_CORE
-    return table.repartition(cores) if is_small else table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of a table as its files arrive."""
     reader = spark.readStream.schema(INPUT_TABLES[name]).options(**file_stream_options(files_per_batch))

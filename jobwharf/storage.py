@@ -10,9 +10,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -50,9 +53,24 @@ def write_and_read(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder)
     file_system, location = _resolve(spark, folder)
     file_system.deleteOnExit(location)
+    _staged_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``write_and_read`` makes inside this block when the block ends."""
+    token = _staged_folders.set([])
+    try:
+        yield
+    finally:
+        for folder in _staged_folders.get():
+            file_system, location = _resolve(spark, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+        _staged_folders.reset(token)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value for the time being, unless the session has chosen its own."""
@@ -81,11 +99,6 @@ def _resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with scheme and authority, the way Spark reports the files under it."""
-    return _resolve(spark, path)[1].toString()
-
-
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a URI that ``pyarrow.fs`` can open inside a task."""
     return re.sub(r"^s3[an]:", "s3:", _resolve(spark, path)[1].toUri().toASCIIString())
@@ -96,20 +109,44 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    file_system.mkdirs(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _resolve(spark, path)
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent``, which is removed again with whatever is left in it."""
+    folder = f"{parent}/_work-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    return len(_matches(spark, pattern))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Everything that a glob matches, sorted. The paths leave the JVM in one piece."""
+    matches, jvm = _matches(spark, pattern), spark._jvm
+    if not matches:
+        return []
+    paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches))
+    return sorted(paths.mkString("\n").split("\n"))
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path segment of everything that a glob matches, sorted."""
-    file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+    return sorted(path.rpartition("/")[2] for path in matching_paths(spark, pattern))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

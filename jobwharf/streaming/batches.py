@@ -28,9 +28,14 @@ def run_batches(
     """
     identity = next(iter(storage.matching_names(stream.sparkSession, f"{state_dir}/stream-*")), None)
     identity = identity or f"stream-{uuid.uuid4().hex}"
+
+    def handle_batch(rows: DataFrame, number: int) -> None:
+        with storage.staging_scope(rows.sparkSession):
+            handle(rows, f"{identity}-{number}")
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/{identity}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(lambda rows, number: handle(rows, f"{identity}-{number}")).start()
+    query = writer.foreachBatch(handle_batch).start()
     try:
         query.awaitTermination()
     finally:

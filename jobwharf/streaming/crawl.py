@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobwharf.functions import urls
 from jobwharf.functions.html import link_hrefs
 from jobwharf.functions.times import seconds_between
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import join_crowds
 from jobwharf.operators.pages import successful
 from jobwharf.sinks.tables import Table
 from jobwharf.streaming.batches import run_batches
@@ -68,7 +68,7 @@ class LinkWatch:
         links = mentions.where(F.isnotnull("company_path")).withColumn("hour", F.explode(F.sequence(hour, last_hour)))
         links = links.select(*keys, "company_path", side.alias("link"))
         pages = mentions.where(F.isnull("company_path")).withColumn("hour", hour).select(*keys, side.alias("page"))
-        met = join_lookup(pages, links, keys, spread_by=["page.fetch_id"]).withColumns(
+        met = join_crowds(pages, links, keys, ["page.fetch_id"], ["link.fetch_id"]).withColumns(
             {
                 "board_fetch_id": F.col("link.fetch_id"),
                 "posting_fetch_id": F.col("page.fetch_id"),

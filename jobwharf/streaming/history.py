@@ -1,41 +1,92 @@
 """The events that a stream has seen, for jobs in which a row must meet its neighbours however late it comes.
 
-A state store would have to hold every event for ever. A table holds them far more cheaply, and a batch
-reads back only the stretch of time around its own events.
+A state store would have to hold every event for ever. Files hold them far more cheaply. They are kept by batch
+and day, and a batch reads and compacts only the days around its own events::
+
+    events/00000007-monday/day=19753/is_whole=false/part-00000.parquet
+
+A whole folder holds all that is known of its day, and so makes that day's earlier folders obsolete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Collection
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobwharf import storage
-from jobwharf.operators.grouping import join_lookup
-from jobwharf.sinks.tables import Table
+from jobwharf.operators.grouping import join_lookup, shuffle_partitions
+from jobwharf.sinks.tables import MAX_BATCHES
+
+_MICROS_PER_DAY = 86_400_000_000
 
 
 class History:
     """Events with a ``time``, grouped by the column ``key`` and told apart by ``event_id``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, event_id: str) -> None:
-        self._table, self._key, self._event_id = Table(spark, path, schema), key, event_id
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, event_id: str, max_batches: int = MAX_BATCHES
+    ) -> None:
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+        self._key, self._event_id, self._max_batches = key, event_id, max_batches
 
     def add_and_look_around(self, events: DataFrame, batch: str, seconds: int) -> DataFrame:
-        """Add a named batch once. Return all events, old and new, up to ``seconds`` outside its span in their group.
+        """Add a named batch once. Return the old and new events of each group around each day's new ones.
 
-        They come with ``latest_new``, the time of their group's last event in this batch.
+        They come with ``latest_new``. For an event up to that time, the result holds all that follow it
+        within ``seconds``, and that includes every event up to ``seconds`` before a new one.
         """
         with storage.cached(events):
-            self._table.append(events, batch)
-            spans = events.groupBy(self._key).agg(F.min("time").alias("first_new"), F.max("time").alias("latest_new"))
-            spans = storage.checkpoint(spans)
-        self._table.compact(lambda all_events: all_events.orderBy("time", self._event_id))
-
-        reach = seconds * 1_000_000
-        since, until = F.unix_micros("first_new") - reach, F.unix_micros("latest_new") + reach
-        groups, *overall = spans.agg(F.count("*"), F.min(since), F.max(until)).first()
-        # As constants, the ends of the overall span let the scan skip the other files.
-        ends = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in overall)
-        recent = self._table.read().where(F.col("time").between(*ends))
-        in_groups = join_lookup(recent, spans, [self._key], spread_by=[self._event_id], lookup_rows=groups)
-        return in_groups.where(F.unix_micros("time").between(since, until)).drop("first_new")
+            spans = storage.write_and_read(self._spans(events, seconds * 1_000_000))
+            groups_by_day = dict(spans.groupBy("day").count().collect())
+            if groups_by_day and not storage.count_matches(self._spark, f"{self._path}/{'?' * 8}-{batch}"):
+                self._add(events, batch, self._folders(groups_by_day.keys()))
+
+        nearby = self._read(self._folders(groups_by_day.keys()))
+        groups = sum(groups_by_day.values())
+        in_groups = join_lookup(nearby, spans, [self._key, "day"], spread_by=[self._event_id], lookup_rows=groups)
+        return in_groups.where(F.unix_micros("time").between(F.col("since"), F.col("until"))).drop("since", "until")
+
+    def _spans(self, events: DataFrame, reach: int) -> DataFrame:
+        """For each group and day, the microseconds ``since`` and ``until`` which its events are needed."""
+        time = F.unix_micros("time")
+        stretches = events.groupBy(self._key, _day_of(time)).agg(
+            (F.min(time) - reach).alias("since"), (F.max(time) + reach).alias("until"), F.max("time").alias("latest")
+        )
+        days = stretches.withColumn("day", F.explode(F.sequence(_day_of(F.col("since")), _day_of(F.col("until")))))
+        return days.groupBy(self._key, "day").agg(
+            F.min("since").alias("since"), F.max("until").alias("until"), F.max("latest").alias("latest_new")
+        )
+
+    def _add(self, events: DataFrame, batch: str, folders: dict[int, list[str]]) -> None:
+        crowded = {day: its_own for day, its_own in folders.items() if len(its_own) >= self._max_batches}
+        rows = self._with_day(events).union(self._read(crowded)).withColumn("is_whole", F.col("day").isin(*crowded))
+        writer = rows.repartitionByRange(shuffle_partitions(rows), "time", self._event_id).write
+        number = storage.count_matches(self._spark, f"{self._path}/[0-9]*")
+        folder = f"{self._path}/{number:08d}-{batch}"
+        storage.publish(self._spark, folder, writer.partitionBy("day", "is_whole").parquet)
+
+    def _folders(self, days: Collection[int]) -> dict[int, list[str]]:
+        """The folders that make up each of the ``days``."""
+        folders = defaultdict(list)
+        pattern = f"{self._path}/[0-9]*/day={{{','.join(map(str, days))}}}/is_whole=*"
+        for path in storage.matching_paths(self._spark, pattern) if days else ():
+            day, is_whole = re.search(r"day=(-?\d+)/is_whole=(\w+)$", path).groups()
+            folders[int(day)] = [path] if is_whole == "true" else [*folders[int(day)], path]
+        return folders
+
+    def _read(self, folders: dict[int, list[str]]) -> DataFrame:
+        paths = chain.from_iterable(folders.values())
+        return self._with_day(self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True))
+
+    def _with_day(self, events: DataFrame) -> DataFrame:
+        return events.select(*self._schema.names, _day_of(F.unix_micros("time")).alias("day"))
+
+
+def _day_of(micros: Column) -> Column:
+    return F.floor(micros / _MICROS_PER_DAY)

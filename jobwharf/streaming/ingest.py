@@ -1,4 +1,4 @@
-"""The push, continuously: curated documents become payloads, and payloads become serving rows."""
+"""The receiving end of the push, continuously: payloads become serving rows."""
 
 from __future__ import annotations
 
@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.functions.times import instant
-from jobwharf.operators.lake import document_payloads
 from jobwharf.plans.ingest import store_entries
-from jobwharf.sinks.landing import write_payloads
-from jobwharf.sources.lake import CURATED_ZONE
-from jobwharf.sources.objects import stream_objects
+from jobwharf.sinks.tables import Table
 from jobwharf.sources.payloads import request_entries
 from jobwharf.sources.tables import file_stream_options
 from jobwharf.streaming.batches import run_batches
@@ -31,24 +28,25 @@ def ingest_request_stream(
     run_batches(requests, state_dir, lambda rows, name: _store_requests(rows, serving_dir, quarantine_dir, name), every)
 
 
-def push_curated_documents(spark: SparkSession, lake_dir: str, landing_dir: str) -> None:
-    """Write the lake's curated documents to its landing folder as payloads, each document once."""
-    payloads = document_payloads(stream_objects(spark, lake_dir, CURATED_ZONE))
-    run_batches(payloads, f"{landing_dir}/_pushed", lambda rows, name: write_payloads(rows, landing_dir, name))
+def receipts(spark: SparkSession, landing_dir: str) -> Table:
+    """For the ``request_id`` of each payload taken from a landing folder, its ``file`` and the SHA-1 of its line."""
+    return Table(spark, f"{landing_dir}/_receipts", "request_id bigint, file string, sha1 string")
 
 
 def ingest_landed_payloads(
     spark: SparkSession, landing_dir: str, serving_dir: str, quarantine_dir: str, received_at: datetime
 ) -> None:
-    """Take the payloads that are new in a landing folder into the one serving table that it feeds."""
+    """Take the payloads that are new in a landing folder into the one serving table that it feeds.
 
-    def store(lines: DataFrame, batch: str) -> None:
-        requests = lines.select(
-            F.monotonically_increasing_id().alias("request_id"),
-            instant(received_at).alias("received_at"),
-            F.col("value").alias("body"),
-        )
-        _store_requests(requests, serving_dir, quarantine_dir, batch)
+    The ``receipts`` lead from a served or quarantined row back to its payload.
+    """
 
+    def store(requests: DataFrame, batch: str) -> None:
+        receipts(spark, landing_dir).append(requests, batch)
+        _store_requests(requests.drop("file", "sha1"), serving_dir, quarantine_dir, batch)
+
+    storage.make_folder(spark, landing_dir)
     lines = spark.readStream.options(**file_stream_options()).text(landing_dir, recursiveFileLookup=True)
-    run_batches(lines, f"{landing_dir}/_ingested", store)
+    payloads = lines.selectExpr("_metadata.file_path as file", "sha1(value) as sha1", "value as body")
+    requests = payloads.withColumns({"request_id": F.xxhash64("file", "sha1"), "received_at": instant(received_at)})
+    run_batches(requests, f"{landing_dir}/_ingested", store)

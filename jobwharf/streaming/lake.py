@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from jobwharf import storage
 from jobwharf.plans.lake import file_quarantine, postings_table
 from jobwharf.sinks.tables import Table
 from jobwharf.sources import lake
-from jobwharf.sources.objects import empty_objects, stream_objects
+from jobwharf.sources.objects import list_files, with_bodies
 from jobwharf.sources.tables import FILES_PER_BATCH
 from jobwharf.streaming.batches import run_batches
 
@@ -19,18 +21,24 @@ class IncrementalLoad:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark, self._state_dir = spark, f"{output_dir}/_state"
+        self._queue = Table(spark, f"{output_dir}/queue", "object_key string, path string")
         self.postings = postings_table(spark, f"{output_dir}/postings")
         self.loaded = Table(spark, f"{output_dir}/loaded", "object_key string")
         self.quarantine = file_quarantine(spark, f"{output_dir}/quarantine")
 
     def load_new_files(self, lake_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Load the raw files that no earlier call has seen, however old they are, and stop."""
-        objects = stream_objects(self._spark, lake_dir, lake.RAW_ZONE, files_per_batch)
-        entries = lake.document_entries(lake.parse_documents(objects), epoch_times=False)
-        run_batches(entries, self._state_dir, self._store)
-
-        empty = lake.in_zones(empty_objects(self._spark, lake_dir, [lake.RAW_ZONE]))
-        self.quarantine.append(empty.join(self.quarantine.read(), "object_key", "left_anti"))
+        """Load the raw files that no earlier call has seen, however old they are, and stop.
+
+        The tasks list the zone once and queue its new names. The stream follows that queue, one part per batch.
+        """
+        listed = lake.in_zones(list_files(self._spark, lake_dir, [lake.RAW_ZONE]))
+        new = storage.write_and_read(listed.join(self._queue.read(), "path", "left_anti"))
+        if batches := math.ceil(new.count() / files_per_batch):
+            self._queue.append(new.repartition(batches))
+        if self._queue.exists():
+            objects = with_bodies(self._queue.stream(self._queue.generation(), files_per_batch=1), lake_dir)
+            entries = lake.document_entries(lake.parse_documents(objects), epoch_times=False)
+            run_batches(entries, self._state_dir, self._store)
 
     def _store(self, batch: DataFrame, name: str) -> None:
         with storage.cached(batch) as entries:

@@ -6,17 +6,19 @@ per company and location.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import is_filled
+from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.history import SIGHTING_ORDER, newest_sightings
-from jobwharf.operators.listing import parse_requests, search_groups, with_matching_searches
+from jobwharf.operators.listing import parse_requests
+from jobwharf.operators.searches import match_patterns, searched_values
 from jobwharf.operators.serving import dimension_counts
 from jobwharf.schemas import TEXT_FIELDS, strings
+from jobwharf.sinks.newest import NewestIndex
 from jobwharf.sinks.tables import KeyedTable
+from jobwharf.storage import write_and_read
 from jobwharf.streaming.batches import run_batches, run_stateful
 
 
@@ -50,6 +52,13 @@ def maintain_serving_counts(profiles: DataFrame, table_dir: str, every: str | No
     return table.read()
 
 
+def maintain_newest_index(profiles: DataFrame, index_dir: str, every: str | None = None) -> DataFrame:
+    """Keep a ``NewestIndex`` up to date with a stream of appended profiles."""
+    index = NewestIndex(profiles.sparkSession, index_dir)
+    run_batches(profiles, f"{index_dir}/_state", index.add, every)
+    return index.read()
+
+
 def notifications(spark: SparkSession, table_dir: str) -> KeyedTable:
     """One row for each saved search and URL that it matched. Sending them is left to the table's readers."""
     schema = "listing_id bigint, job_url string, first_landed_at timestamp"
@@ -60,15 +69,20 @@ def maintain_notifications(
     postings: DataFrame, requests: DataFrame, table_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep ``notifications`` up to date for the listing requests that have a pattern and no invalid one."""
-    searches = parse_requests(requests).where("patterns_valid and (company != '' or location != '')")
-    groups = list(search_groups(searches.withColumns({"limit": F.lit(0), "skip": F.lit(0)})))
-    table = notifications(postings.sparkSession, table_dir)
-
-    def notify(arrived: DataFrame, batch: str) -> None:
-        matches = (with_matching_searches(arrived.where(is_filled("job_url")), group) for group in groups)
-        pairs = reduce(DataFrame.union, matches).groupBy("listing_id", "job_url")
-        table.upsert(pairs.agg(F.min("landed_at").alias("first_landed_at")), batch)
-
-    searched = postings.select("job_url", "company_name", "location", "landed_at")
+    searches = parse_requests(requests).where("patterns_valid and (patterns.company != '' or patterns.location != '')")
+    searches = write_and_read(searches.select("listing_id", "patterns"))
+    table, search_count = notifications(postings.sparkSession, table_dir), searches.count()
+
+    def notify(batch_rows: DataFrame, batch: str) -> None:
+        earliest = F.min("first_landed_at").alias("first_landed_at")
+        arrived = write_and_read(batch_rows.groupBy("values", "job_url").agg(earliest))
+        matches = match_patterns(searches, arrived)
+        matches = join_lookup(matches, searches, ["patterns"], spread_by=["values"], lookup_rows=search_count)
+        matches = write_and_read(matches.select("values", "listing_id"))
+        pairs = join_lookup(arrived, matches, ["values"], spread_by=["job_url"], lookup_rows=matches.count())
+        table.upsert(pairs.groupBy("listing_id", "job_url").agg(earliest), batch)
+
+    landed_at = F.col("landed_at").alias("first_landed_at")
+    searched = postings.where(is_filled("job_url")).select("job_url", searched_values(), landed_at)
     run_batches(searched, f"{table_dir}/_state", notify, every)
     return table.read()

@@ -45,3 +45,11 @@ def data_dir(sample_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
         deliver(folder, name, rows[0::2])
         deliver(folder, name, rows[1::2])
     return str(folder)
+
+
+@pytest.fixture
+def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging small partitions, so that little data spreads over tasks as much data would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

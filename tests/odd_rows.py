@@ -5,6 +5,7 @@ they cannot clash with the samples'.
 """
 
 import json
+import re
 from datetime import UTC, timedelta
 
 from tests.support import at
@@ -86,8 +87,13 @@ _ELEMENTS = [
 ]
 
 
+def _written(document):
+    """JSON over many lines. The list in a text field is compact, as that is the only text that SQL can give for it."""
+    return re.sub(r'\[\s+"a",\s+"b"\s+]', '["a","b"]', json.dumps(document, indent=1))
+
+
 def _object(key: str, body: object, modified: str = "2024-10-05T12:00:00") -> tuple:
-    text = body if isinstance(body, str) else json.dumps(body, indent=1)
+    text = body if isinstance(body, str) else _written(body)
     return key, len(text.encode()), at(modified), text
 
 
@@ -106,7 +112,7 @@ _OBJECTS = [
 ]
 
 _BODIES = [
-    json.dumps({"table": "jobsprofiles", "data": _ELEMENTS}),
+    _written({"table": "jobsprofiles", "data": _ELEMENTS}),
     '{"table": "jobsprofiles", "data": [{}]} trailing',
     '{"table": "jobsprofiles", "data": [{}]}]',
     "{'table': 'jobsprofiles', 'data': []}",

@@ -1,10 +1,12 @@
 """Extraction and the crawl jobs, against a crawler that works one page at a time."""
 
 from collections import Counter
+from contextlib import suppress
 from datetime import UTC
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobwharf.plans import crawl
 from jobwharf.plans.landing import run_log
@@ -15,7 +17,19 @@ from jobwharf.sinks.tables import Table
 from jobwharf.sources.tables import read_table
 from jobwharf.vocabulary import REGION_KEYWORDS, SERVING_CITIES
 from tests import naive_crawler as naive
-from tests.support import Stopped, assert_rows, at, bag, frame, json_files, json_lines, records, stop, stored_records
+from tests.support import (
+    Stopped,
+    assert_rows,
+    at,
+    bag,
+    count_jobs,
+    frame,
+    json_files,
+    json_lines,
+    records,
+    stop,
+    stored_records,
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +49,10 @@ def known(data_dir):
 
 @pytest.fixture(scope="module")
 def crawled(fetches, known):
+    return crawl_naively(fetches, known)
+
+
+def crawl_naively(fetches, known):
     """Every posting of the daily job, with its run and whether it is Australian."""
     postings = []
     for run_id, run in naive.runs_of(fetches).items():
@@ -101,7 +119,7 @@ def test_the_daily_job_lands_and_pushes_what_it_crawled(spark, data_dir, fetches
     )
 
     raw, curated = (json_files(lake / zone).values() for zone in ("raw_data", "australian_jobs"))
-    payloads = json_lines(landing, "stream-*/part-*")
+    payloads = json_lines(landing, "id-*/part-*")
     wanted = bag(fields_of(posting) for _, posting, is_australian in crawled if is_australian)
     assert (len(raw), len(curated)) == (len(totals), len(australian))
     assert bag(fields_of(job) for each in raw for job in each["jobs"]) == bag(fields_of(row[1]) for row in crawled)
@@ -110,7 +128,7 @@ def test_the_daily_job_lands_and_pushes_what_it_crawled(spark, data_dir, fetches
     assert all(tuple(job) == POSTING_FIELDS for each in payloads for job in each["data"])
 
     for entry in records(run_log(spark, str(lake)).read()):
-        for files, jobs in (("raw_files", "total_jobs"), ("curated_files", "australian_jobs")):
+        for files, jobs in (("raw_file", "total_jobs"), ("curated_file", "australian_jobs")):
             pattern, count = entry[files], entry[jobs]
             assert len(list(lake.glob(pattern))) == 1 if count else pattern is None
 
@@ -129,6 +147,66 @@ def test_a_stop_between_stages_loses_and_doubles_nothing(spark, data_dir, known,
     assert_rows(crawl.crawl_to_serving(pages, *folders, SNAPSHOT_TIME, known), serving_rows(crawled))
 
 
+def test_thousands_of_known_companies(spark, data_dir, fetches, known, tmp_path):
+    boards = sorted({board_of(fetch) for fetch in fetches if "/job/" in fetch["url"]})
+    slugs = sorted({*known, *boards[::2], *(f"board-{number}" for number in range(5_000))})
+    pages, table = read_table(spark, data_dir, "crawl_pages"), frame(spark, "known_companies", zip(slugs))
+    folders = [str(tmp_path / name) for name in ("lake", "landing", "serving", "quarantine")]
+    served = crawl.crawl_to_serving(pages, *folders, SNAPSHOT_TIME, table)
+    assert_rows(served, serving_rows(crawl_naively(fetches, slugs)))
+    companies = [(run_id, len(run.home_slugs() | set(slugs))) for run_id, run in naive.runs_of(fetches).items()]
+    assert_rows(crawl.crawl_to_lake(pages, folders[0], known=table).select("run_id", "companies"), companies)
+
+
+def small_crawl(spark, with_late_page):
+    """Two runs of one board that links its second job twice. Run 1's page of that job comes late."""
+    pages = {
+        "": '<a href="/visa">',
+        "/visa": '<a href="/visa/job/1"><a href="/visa/job/2"><a href="/visa/job/2">',
+        "/visa/job/2": '<h1>Nurse</h1><div class="company-name">Visa</div>',
+        "/visa/job/1": '<h1>Cook</h1><div class="company-name">Visa</div>',
+    }
+    rows = [
+        (10 * run_id + number, run_id, naive.HOST + path, 200, None, at(f"2024-01-0{run_id}T00:00:0{9 - number}"), body)
+        for run_id in (1, 2)
+        for number, (path, body) in enumerate(pages.items())
+    ]
+    return frame(spark, "crawl_pages", [row for row in rows if with_late_page or row[0] != 12])
+
+
+@pytest.mark.parametrize("stops_before_the_log", [False, True])
+def test_a_late_page_gives_what_one_run_on_all_pages_gives(spark, tmp_path, monkeypatch, stops_before_the_log):
+    folders = [str(tmp_path / name) for name in ("lake", "landing", "serving", "quarantine")]
+    with monkeypatch.context() as patch, suppress(Stopped):
+        if stops_before_the_log:
+            patch.setattr(Table, "append", stop)
+        crawl.crawl_to_serving(small_crawl(spark, False), *folders, SNAPSHOT_TIME, [])
+    served = crawl.crawl_to_serving(small_crawl(spark, True), *folders, SNAPSHOT_TIME, [])
+
+    assert_rows(served.select("job_title"), [("Cook",), ("Nurse",), ("Nurse",)] * 2)
+    assert_rows(run_log(spark, folders[0]).read().select("run_id", "total_jobs"), [(1, 3), (2, 3)])
+    for zone in ("raw_data", "australian_jobs"):
+        documents = json_files(tmp_path / "lake" / zone).values()
+        assert [(each["total_jobs"], len(each["jobs"])) for each in documents] == [(3, 3)] * 2
+
+
+def test_a_late_page_replaces_the_export_of_its_run(spark, tmp_path):
+    for with_late_page in (False, True):
+        export = crawl.export_directory_crawl(small_crawl(spark, with_late_page), str(tmp_path))
+    assert_rows(export.postings.select("job_title"), [("Cook",), ("Nurse",), ("Nurse",)] * 2)
+
+
+def test_a_rerun_touches_no_page_of_an_unchanged_run(spark, tmp_path):
+    def land(pages):
+        return crawl.crawl_to_lake(pages, str(tmp_path / "lake"), known=[])
+
+    assert count_jobs(spark, lambda: land(small_crawl(spark, False))) <= 25
+    small_crawl(spark, True).write.parquet(str(tmp_path / "pages"))
+    untouchable = F.when(F.col("run_id") == 2, F.raise_error("this page was read")).otherwise(F.col("body"))
+    summary = land(spark.read.parquet(str(tmp_path / "pages")).withColumn("body", untouchable))
+    assert_rows(summary.select("run_id", "total_jobs"), [(1, 3), (2, 3)])
+
+
 def test_a_crawl_without_postings_writes_no_documents(spark, tmp_path):
     pages = frame(spark, "crawl_pages", [(1, 1, naive.HOST, 500, None, SNAPSHOT_TIME, None)])
     folders = [str(tmp_path / name) for name in ("lake", "landing", "serving", "quarantine")]
@@ -160,4 +238,4 @@ def test_exporting_one_company(spark, data_dir, tmp_path):
     export = crawl.export_directory_crawl(pages, str(tmp_path), company="odd")
     assert_rows(export.companies, [(-1, "odd", 2, 2), (-2, "odd", 2, 2), (-3, "odd", 0, 0)])
     assert [len(postings) for postings in json_files(tmp_path / "exports").values()] == [2, 2]
-    assert all("Perth 🍜" in path.read_text(encoding="utf-8") for path in tmp_path.glob("exports/*.json"))
+    assert all("Perth 🍜" in path.read_text(encoding="utf-8") for path in tmp_path.rglob("*.json"))

@@ -1,16 +1,23 @@
 """What the lake jobs leave on storage. The cut-off files are made up for the tests."""
 
 import json
+import os
+from contextlib import suppress
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobwharf.operators.lake import header_audit
-from jobwharf.plans import lake, landing
+from jobwharf.plans import lake, landing, replay
 from jobwharf.schemas import POSTING_FIELDS
+from jobwharf.sinks.archive import Archive
+from jobwharf.sinks.documents import write_documents
+from jobwharf.sinks.serving import ServingTable
+from jobwharf.sinks.tables import Table
 from jobwharf.sources import payloads
 from jobwharf.sources.objects import read_objects
-from tests.support import assert_rows, at, frame, json_files, json_lines
+from tests.support import Stopped, assert_rows, at, frame, json_files, json_lines, records, stop
 
 LANDED = at("2024-01-31T10:00:00.000005")
 
@@ -31,34 +38,65 @@ def test_documents_keep_their_postings_and_runs_stay_apart(spark, tmp_path):
     first, second, third = ({name: row.get(name) for name in POSTING_FIELDS} for row in rows)
     time = {"scraped_at": "2024-01-31T10:00:00.000005"}
     assert json_files(tmp_path / "raw_data") == {
-        "jobs_run1_part1_20240131_100000.json": {
+        "jobs_run1.json": {
             **time, "total_jobs": 2, "australian_jobs": 1, "companies_processed": ["a", "b"], "jobs": [first, second]
         },
-        "jobs_run2_part1_20240131_100000.json": {
+        "jobs_run2.json": {
             **time, "total_jobs": 1, "australian_jobs": 0, "companies_processed": [], "jobs": [third]
         },
     }
     assert json_files(tmp_path / "australian_jobs") == {
-        "jobs_run1_part1_20240131_100000.json": {**time, "total_jobs": 1, "jobs": [first]}
+        "jobs_run1.json": {**time, "total_jobs": 1, "jobs": [first]}
     }
 
 
-def test_a_large_run_continues_in_parts_that_pass_the_audit(spark, tmp_path):
-    names = ["Visa"] * 5 + ["Globex"] * 5
-    rows = [posting(index, company_name=name, company_path="xy"[index % 2]) for index, name in enumerate(names)]
-    headers = landing.land_raw_postings(frame(spark, "raw_postings", rows), str(tmp_path), [], part_size=4)
-    assert_rows(headers, [(1, "raw_data", LANDED, 10, 5, ["x", "y"]), (1, "australian_jobs", LANDED, 5, None, None)])
-
+def test_a_large_run_is_one_document_that_many_tasks_wrote(spark, tmp_path, unmerged_partitions):
+    rows = [
+        posting(index, company_name=["Visa", "Globex"][index % 5 > 0], company_path="xy"[index % 2], team=str(index))
+        for index in range(5_000)
+    ]
+    headers = landing.land_raw_postings(frame(spark, "raw_postings", rows[::-1]), str(tmp_path), [])
+    assert_rows(
+        headers, [(1, "raw_data", LANDED, 5_000, 1_000, ["x", "y"]), (1, "australian_jobs", LANDED, 1_000, None, None)]
+    )
+    [raw] = json_files(tmp_path / "raw_data").values()
+    assert (raw["total_jobs"], raw["australian_jobs"], raw["companies_processed"]) == (5_000, 1_000, ["x", "y"])
+    assert [job["team"] for job in raw["jobs"]] == [row["team"] for row in rows]
     audit = header_audit(read_objects(spark, str(tmp_path)))
-    assert_rows(audit.select("jobs", "curated_jobs", "verdict"), [(4, 4, "ok"), (4, 1, "ok"), (2, 0, "ok")])
-
-
-def test_long_postings_fill_a_document_sooner(spark, tmp_path):
-    lengths = [100_000, 20_000, 20_000, 10]
-    rows = [posting(index, description="x" * length) for index, length in enumerate(lengths)]
-    landing.land_raw_postings(frame(spark, "raw_postings", rows), str(tmp_path), [], part_size=4)
-    documents = json_files(tmp_path / "raw_data").values()
-    assert [[len(job["description"]) for job in each["jobs"]] for each in documents] == [[100_000], [20_000] * 2, [10]]
+    assert_rows(audit.select("jobs", "curated_jobs", "verdict"), [(5_000, 1_000, "ok")])
+    assert not list(tmp_path.glob("_work-*"))
+
+
+def test_documents_are_valid_wherever_their_fragments_are_cut(spark, tmp_path, unmerged_partitions):
+    (tmp_path / "emptied.json").write_text("[1]")
+    heads = frame(
+        spark, "object_key string, head string", [(f"{name}.json", "[") for name in ("two", "none", "emptied")]
+    )
+    items = frame(spark, "object_key string, item string", [("two.json", '{"b":2}'), ("two.json", '{"a":1}')])
+    write_documents(heads, items.withColumn("place", F.col("item")), ["place"], str(tmp_path))
+    assert json_files(tmp_path) == {"emptied.json": [], "two.json": [{"a": 1}, {"b": 2}]}
+
+
+@pytest.mark.parametrize("stops_before_the_log", [False, True])
+def test_a_late_row_lands_its_run_again(spark, tmp_path, monkeypatch, stops_before_the_log):
+    early, late = [posting(5), posting(6), posting(7, run_id=2)], posting(1, landed_at=LANDED + timedelta(days=3))
+    with monkeypatch.context() as patch, suppress(Stopped):
+        if stops_before_the_log:
+            patch.setattr(Table, "append", stop)
+        landing.land_raw_postings(frame(spark, "raw_postings", early), str(tmp_path), [])
+    headers = landing.land_raw_postings(frame(spark, "raw_postings", [*early, late]), str(tmp_path), [])
+    assert_rows(headers.select("run_id", "scraped_at", "total_jobs"), [(1, late["landed_at"], 3), (2, LANDED, 1)] * 2)
+    assert [len(each["jobs"]) for each in json_files(tmp_path / "raw_data").values()] == [3, 1]
+
+
+def test_many_changed_runs_are_pushed_from_their_zone_and_only_with_their_added_postings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "NAMED_FILES", 0)
+    rows = [posting(1, team="a"), posting(2, run_id=2, team="b"), posting(3, team="a")]
+    for arrived in (rows[:2], rows, rows):
+        landing.land_raw_postings(frame(spark, "raw_postings", arrived), str(tmp_path / "lake"), [])
+        landing.push_curated_postings(spark, str(tmp_path / "lake"), str(tmp_path / "landing"))
+    pushed = json_lines(tmp_path / "landing", "id-*/part-*")
+    assert sorted(job["team"] for payload in pushed for job in payload["data"]) == ["a", "a", "b"]
 
 
 def test_payloads_are_written_once_and_pass_validation(spark, tmp_path):
@@ -88,12 +126,55 @@ def test_loading_quarantines_unreadable_files_and_replaces_the_earlier_load(spar
     assert_rows(lake.file_quarantine(spark, quarantine_dir).read(), [("raw_data/cut.json",), ("exports/empty.json",)])
 
 
-def test_expiry_keeps_the_rest_unchanged_and_is_done_after_one_run(spark, tmp_path):
+def test_expiry_keeps_the_rest_unchanged_and_a_second_run_writes_no_bodies(spark, tmp_path):
     limit = LANDED - timedelta(days=30)
     kept, expired = ("kept", 4, limit, "body"), ("expired", 0, limit - timedelta(microseconds=1), "")
-    archive = lake.archive_table(spark, str(tmp_path))
+    archive, objects = Archive(spark, str(tmp_path)), frame(spark, "lake_objects", [kept, expired])
 
-    report = lake.expire_objects(frame(spark, "lake_objects", [kept, expired]), str(tmp_path), LANDED, keep_days=30)
+    report = lake.expire_objects(objects, str(tmp_path), LANDED, keep_days=30)
     assert_rows(report, [("kept", 4, 30, False), ("expired", 0, 30, True)])
+    bodies = set((tmp_path / "bodies").rglob("*"))
     assert_rows(lake.expire_objects(archive.read(), str(tmp_path), LANDED, keep_days=30).where(F.col("expired")), [])
     assert_rows(archive.read(), [kept])
+
+    lake.expire_objects(objects, str(tmp_path), LANDED + timedelta(microseconds=1), keep_days=30)
+    assert_rows(archive.read(), [])
+    assert set((tmp_path / "bodies").rglob("*")) == bodies
+
+
+def test_expiry_of_a_folder_takes_in_new_files_and_leaves_the_folder_alone(spark, tmp_path):
+    folder, archive_dir = tmp_path / "lake", str(tmp_path / "archive")
+    (folder / "tmp").mkdir(parents=True)
+    for name, day in (("tmp/old.txt", 0), ("a.json", 5), ("tmp/empty", 9)):
+        (folder / name).write_text("" if "empty" in name else name)
+        os.utime(folder / name, (day * 86_400, day * 86_400))
+        lake.expire_folder(spark, str(folder), archive_dir, at("1970-01-01") + timedelta(days=day), keep_days=7)
+    assert_rows(
+        Archive(spark, archive_dir).read().select("object_key", "body"), [("a.json", "a.json"), ("tmp/empty", "")]
+    )
+    assert (folder / "tmp/old.txt").exists()
+
+
+def test_a_replay_with_other_known_companies_leaves_nothing_stale(spark, tmp_path):
+    def document(*names):
+        return json.dumps({"jobs": [{"company_name": name, "job_url": name} for name in names]})
+
+    files = {
+        "raw_data/a.json": document("Globex", "Visa", "Visa"),
+        "raw_data/b.json": document("Hooli"),
+        "raw_data/cut.json": "{",
+        "australian_jobs/a.json": document("Visa"),
+    }
+    lake_dir, *outputs = (str(tmp_path / name) for name in ("lake", "curated", "serving", "quarantine"))
+    lake.restore_lake(frame(spark, "object_key string, body string", files.items()), lake_dir)
+    for known in (["hooli"], ["globex"]):
+        rows = replay.replay_lake(spark, lake_dir, known, *outputs, LANDED)
+
+    assert_rows(rows.select("position", "newly_curated"), [(0, True), (1, False), (2, False)])
+    served = ServingTable(spark, outputs[1]).read().select("job_url", "scraped_at")
+    assert_rows(served, [("Globex", LANDED), ("Visa", LANDED), ("Visa", LANDED)])
+    curated = records(read_objects(spark, replay.newest_replay(spark, outputs[0])))
+    totals = {row["object_key"]: json.loads(row["body"])["total_jobs"] for row in curated}
+    assert totals == {"australian_jobs/a.json": 3}
+    assert_rows(lake.file_quarantine(spark, outputs[2]).read(), [("raw_data/cut.json",)])
+    assert_rows(read_objects(spark, lake_dir).select("object_key", "body"), files.items())

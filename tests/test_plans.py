@@ -46,9 +46,10 @@ def test_pages_are_filtered_in_the_scan_and_parsed_once(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["kv_decode", "data_quality", "table_recency"])
-def test_json_is_parsed_once_and_without_python(plan_of, name):
+def test_json_is_parsed_once_and_python_sees_only_what_that_refuses(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert len(re.findall(r"parseJson\(concat", plan)) == len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+    assert re.search(r"source_reading\(.*CASE WHEN NOT .*document.* THEN item#\d+ END", plan)
 
 
 @pytest.mark.parametrize("name", ["company_preview", "monthly_city_titles", "chart_frames"])
@@ -58,3 +59,8 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
 
 def test_a_first_page_needs_no_sort_of_the_table(plan_of):
     assert "TakeOrderedAndProject" in plan_of("filtered_page")
+
+
+def test_a_first_page_reads_texts_only_behind_a_pushed_time_filter(plan_of):
+    [scan] = re.findall(r"PushedFilters: (.*)\nReadSchema: .*description", plan_of("serving_page"))
+    assert "GreaterThanOrEqual(scraped_at," in scan

@@ -1,6 +1,7 @@
 """Filling, reading and looking after the serving table. The broken requests are made up for the tests."""
 
 import json
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -12,9 +13,11 @@ from jobwharf.plans import ingest, serving
 from jobwharf.plans.lake import file_quarantine
 from jobwharf.queries import serving_sql
 from jobwharf.schemas import PROFILE_FIELDS
+from jobwharf.sinks.newest import NewestIndex
 from jobwharf.sinks.serving import ServingTable
+from jobwharf.sinks.tables import Table
 from jobwharf.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, at, bag, frame, json_lines, stored_records
+from tests.support import assert_matches_sql, assert_rows, at, bag, frame, json_lines, records, stored_records
 
 NOW = at("2024-05-01T10:00:00")
 
@@ -92,9 +95,56 @@ def test_the_rewritten_table_holds_the_same_rows_and_lets_reads_skip(spark, data
     table.read(since, until).explain("formatted")
     assert re.search(r"PartitionFilters: .*scrape_month#\d+ >= 2024-03-01", capsys.readouterr().out)
 
-    for path in tmp_path.glob("v000002/*/*/*.parquet"):
-        companies = pq.ParquetFile(path).read(["company_name"])["company_name"].drop_null().to_pylist()
-        assert companies == sorted(companies)
+
+def one_month_of_profiles(spark):
+    """A tenth of them are of one company and, independently, a tenth in one location."""
+    draw = random.Random(1)
+
+    def name(common):
+        return common if draw.random() < 0.1 else str(draw.randrange(300))
+
+    fields = ({"company_name": name("Big"), "location": name("Remote"), "scraped_at": NOW} for _ in range(6_000))
+    return frame(spark, "job_profiles", [{"profile_id": number, **row} for number, row in enumerate(fields)])
+
+
+def test_a_common_location_and_a_large_company_each_lie_in_a_minority_of_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    serving.rewrite_table(one_month_of_profiles(session), str(tmp_path))
+    files = [pq.ParquetFile(path).read(["company_name", "location"]) for path in tmp_path.rglob("*.parquet")]
+    assert len(files) == 32
+    for column, value in (("company_name", "Big"), ("location", "Remote")):
+        assert sum(value in file[column].to_pylist() for file in files) < len(files) / 2
+
+
+def test_an_append_writes_as_few_files_from_many_partitions_as_from_one(spark, tmp_path):
+    for partitions in (1, 16):
+        folder = tmp_path / str(partitions)
+        ServingTable(spark, str(folder)).append(one_month_of_profiles(spark).repartition(partitions))
+        assert len(list(folder.rglob("*.parquet"))) == 1
+
+
+def test_a_merge_shuffles_the_texts_once(spark, data_dir, folders, monkeypatch, capsys):
+    monkeypatch.setattr(Table, "replace", lambda _, rows: rows.explain("formatted"))
+    requests, stored = (read_table(spark, data_dir, name) for name in ("push_requests", "job_profiles"))
+    ingest.upsert_requests(requests, *folders, stored)
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "Join" not in plan
+
+
+def test_the_newest_index_takes_appends_in_any_order_and_only_once(spark, data_dir, tmp_path, capsys):
+    profiles, index = read_table(spark, data_dir, "job_profiles"), NewestIndex(spark, str(tmp_path), max_batches=2)
+    for part in (2, 0, 3, 1, 0):
+        index.add(profiles.where(f"pmod(profile_id, 4) = {part}"), f"part-{part}")
+    assert_matches_sql(index.read(), serving_sql.SERVING_NEWEST_INDEX, data_dir)
+
+    assert_rows(index.page("location"), index.read().where("dimension = 'location' and label is null"))
+    assert_rows(
+        index.page().select("position", "job_url"), listing.listing_page(profiles).select("position", "job_url")
+    )
+    index.page("location", "Remote").explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(label,Remote\)", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize(
@@ -121,10 +171,21 @@ def test_negative_paging_is_refused(arguments):
         Search(**arguments)
 
 
-def test_many_requests_are_answered_in_several_scans(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(listing, "SEARCHES_PER_SCAN", 40)
-    tables = (read_table(spark, data_dir, name) for name in ("job_profiles", "listing_requests"))
-    assert_matches_sql(listing.listing_batch(*tables), serving_sql.LISTING_BATCH, data_dir)
+def test_thousands_of_requests_take_two_scans(spark):
+    rows = [{"profile_id": n, "company_name": f"c{n % 100}", "location": f"l{n % 7}"} for n in range(700)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    profiles = frame(spark, "job_profiles", rows)
+    requests = frame(spark, "listing_requests", [(n, None, None, f"^C{n // 7}$", f"l{n % 7}") for n in range(5_000)])
+    answers = records(listing.listing_batch(profiles.mapInArrow(count_rows, profiles.schema), requests))
+    expected = dict.fromkeys(range(5_000)) | {n % 100 * 7 + n % 7: n for n in range(700)}
+    assert sorted((row["listing_id"], row["profile_id"]) for row in answers) == sorted(expected.items())
+    assert rows_read.value == 2 * len(rows)
 
 
 def test_a_batch_of_refused_requests_only(spark, data_dir):

@@ -91,6 +91,24 @@ def test_the_listing_shows_empty_files_and_hides_drafts(spark, tmp_path):
     assert_rows(list_objects(spark, str(tmp_path)), [("a/b/c.txt", 5, modified), ("empty", 0, modified)])
 
 
+def test_the_listing_is_spread_over_the_tasks(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"zone/runs_{number % 40}/deeper").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"zone/runs_{number % 40}/deeper/{number}.json").touch()
+    tasks = list_objects(spark, str(tmp_path), ["zone"]).groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in tasks.collect()]
+    assert sum(counts) == 200 and max(counts) < 70
+
+
+def test_staged_tables_go_when_their_scope_ends_and_leave_the_settings_alone(spark):
+    settings = spark.conf.getAll
+    outside = storage.write_and_read(spark.range(3))
+    with storage.staging_scope(spark):
+        inside = storage.write_and_read(spark.range(3))
+    assert [storage.exists(spark, rows.inputFiles()[0]) for rows in (outside, inside)] == [True, False]
+    assert spark.conf.getAll == settings
+
+
 def test_a_missing_folder_is_empty_but_a_missing_root_is_an_error(spark, tmp_path):
     assert_rows(read_objects(spark, str(tmp_path), ["exports"]), [])
     with pytest.raises(FileNotFoundError):

@@ -3,7 +3,9 @@
 import json
 import os
 import queue
+import re
 import threading
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +20,7 @@ from jobwharf.streaming import postings
 from jobwharf.streaming.batches import run_batches
 from jobwharf.streaming.crawl import LinkWatch
 from jobwharf.streaming.history import History
-from jobwharf.streaming.ingest import ingest_request_stream
+from jobwharf.streaming.ingest import ingest_landed_payloads, ingest_request_stream, receipts
 from jobwharf.streaming.lake import IncrementalLoad
 from jobwharf.streaming.logs import RunWatch, maintain_log_windows
 from tests.support import assert_matches_sql, assert_rows, at, deliver, frame, stop, stored_records
@@ -121,32 +123,55 @@ def test_the_incremental_load_takes_each_file_once_however_old(spark, tmp_path):
     )
 
 
-def test_a_lateness_bound_drops_only_the_rows_beyond_it(spark, tmp_path):
+def test_a_log_event_counts_however_late_it_comes(spark, tmp_path):
     def starts_counted(*days):
         deliver(tmp_path, "crawler_logs", [(day, "w", day * 86_400_000, 0, "开始执行") for day in days])
         logs = stream_table(spark, str(tmp_path), "crawler_logs")
-        return maintain_log_windows(logs, str(tmp_path / "output"), lateness="5 days").count() / 24
+        return maintain_log_windows(logs, str(tmp_path / "output")).count() / 24
 
-    assert starts_counted(20) == 1
-    assert starts_counted(20, 17, 10) == 2
+    assert starts_counted(400) == 1
+    assert starts_counted(400, 397, 10) == 3
 
 
-def test_a_batch_sees_only_the_history_near_it_even_after_a_compaction(spark, tmp_path, monkeypatch):
-    compact = Table.compact
-    monkeypatch.setattr(Table, "compact", lambda table, merge: compact(table, merge, max_batches=1))
-    schema = "stream string, id int, time timestamp"
-    history = History(spark, str(tmp_path), schema, key="stream", event_id="id")
+EVENT = "stream string, id int, time timestamp"
+
+
+def test_a_batch_sees_only_the_history_near_it_even_after_a_compaction(spark, tmp_path):
+    history = History(spark, str(tmp_path), EVENT, key="stream", event_id="id", max_batches=1)
 
     def ids_near(batch, *events):
         rows = [(stream, second, at(f"2024-01-01T00:00:{second:02}")) for stream, second in events]
-        return history.add_and_look_around(frame(spark, schema, rows), batch, seconds=10).select("id")
+        return history.add_and_look_around(frame(spark, EVENT, rows), batch, seconds=10).select("id")
 
     ids_near("first", ("a", 9), ("a", 10), ("b", 21), ("a", 30), ("a", 31))
-    assert_rows(ids_near("second", ("a", 20), ("b", 50)), [(10,), (20,), (30,), (50,)])
-    assert (tmp_path / "v000002").is_dir()
+    for _ in range(2):
+        assert_rows(ids_near("second", ("a", 20), ("b", 50)), [(10,), (20,), (30,), (50,)])
+    assert list(tmp_path.glob("*-second/day=*/is_whole=true"))
     assert_rows(ids_near("empty"), [])
 
 
+def test_a_year_old_event_reads_only_its_neighbouring_days(spark, tmp_path):
+    history = History(spark, str(tmp_path), EVENT, key="stream", event_id="id")
+    midnights = [("a", day, at("1970-01-01T23:59:59") + timedelta(days=day)) for day in (0, 1, 2, 100, 200, 364, 365)]
+    history.add_and_look_around(frame(spark, EVENT, midnights), "year", seconds=10)
+
+    arrivals = [("a", -1, at("1970-01-02T00:00:05")), ("a", -2, at("1971-01-01T12:00:00"))]
+    nearby = history.add_and_look_around(frame(spark, EVENT, arrivals), "late", seconds=10)
+    assert_rows(nearby.select("id"), [(0,), (-1,), (-2,)])
+    assert set(re.findall(r"day=(\d+)", " ".join(nearby.inputFiles()))) == {"0", "1", "365"}
+
+
+def test_a_quarantined_payload_can_be_traced_to_its_file(spark, tmp_path):
+    landing, serving, quarantine = (tmp_path / name for name in ("landing", "serving", "quarantine"))
+    landing.mkdir()
+    for name in ("monday.txt", "tuesday.txt"):
+        (landing / name).write_text("made-up junk\n")
+        ingest_landed_payloads(spark, str(landing), str(serving), str(quarantine), at("2024-01-01"))
+    rejected = ingest.quarantine_table(spark, str(quarantine)).read()
+    traced = rejected.join(receipts(spark, str(landing)).read(), "request_id")
+    assert_rows(traced.selectExpr("substring_index(file, '/', -1)"), [("monday.txt",), ("tuesday.txt",)])
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     batches = queue.Queue()
     deliver(tmp_path, "known_companies", [("a",)])
