@@ -36,7 +36,7 @@ _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}+"
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 
 _EMAIL = rf"[{_ALNUM}_][{_ALNUM}_.%+-]{{0,127}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"
-_IBAN = rf"[A-Z]{{2}}\d{{2}}(?:[A-Z\d]{{4}}\d{{7}}[A-Z\d]{{0,19}}| [A-Z\d]{{4}}(?: \d{{4}}){{2,6}}(?: \d{{1,3}})?){_END}"
+_IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{4}\d{7}[A-Z\d]{0,19}| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)" + _END
 _IPV6 = rf"(?=\p{{XDigit}}{{4}}:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}){_END}"
 _NUMBERS = {
     "ipv4": rf"{_OCTET}(?:\.{_OCTET}){{3}}",

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -160,7 +161,7 @@ def _band(key: str) -> Column:
 
 def _suspect_ids(docs: DataFrame, profiles: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ids of the classes that share enough segments, in some band, to have a partner there."""
-    keys = _segments(docs.withColumnRenamed("doc_id", "node"), similarity, "node long, key long")
+    keys = _segments(docs.withColumnRenamed("doc_id", "node"), similarity, ["node", "key"])
     holders = keys.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("doc_id"))
     unshared = holders.where("holders = 1").groupBy("doc_id", _band("key")).count()
 
@@ -177,7 +178,7 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     Segments are ordered by their number of holders and then by their first holder, who names the neighbourhood.
     Near copies share most segments, and so land in few neighbourhoods.
     """
-    keys = _segments(suspects.select("node", "text"), similarity, "node long, key long, size long, spare long")
+    keys = _segments(suspects.select("node", "text"), similarity, ["node", "key", "size", "spare"])
     keys = keys.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)).cast("int"))
     salts_in_use = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
     shared = keys.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("hood"), salts_in_use)
@@ -213,9 +214,8 @@ def _profile(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
         yield pa.record_batch([rows["doc_id"], sizes, digests, list(map(similarity.allowances, sizes))], _PROFILE)
 
 
-def _segments(texts: DataFrame, similarity: Similarity, schema: str) -> DataFrame:
+def _segments(texts: DataFrame, similarity: Similarity, columns: list[str]) -> DataFrame:
     """One row for each ``key`` of each ``node``, with the set's ``size`` and how many keys it can ``spare``."""
-    columns = [field.split()[0] for field in schema.split(",")]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches):
@@ -225,23 +225,25 @@ def _segments(texts: DataFrame, similarity: Similarity, schema: str) -> DataFram
                     keys.append(similarity.segment_keys(shingles, band, allowance))
                     owners.append((node, len(shingles), len(keys[-1]) - allowance - 1))
             if keys:
-                repeated = np.repeat(np.array(owners).T, [len(some) for some in keys], axis=1)
-                yield pa.record_batch([*repeated, np.concatenate(keys)], ["node", "size", "spare", "key"]).select(columns)
+                nodes, sizes, spares = np.repeat(np.array(owners).T, [len(some) for some in keys], axis=1)
+                segments = {"node": nodes, "key": np.concatenate(keys), "size": sizes, "spare": spares}
+                yield pa.record_batch(segments).select(columns)
 
-    return texts.mapInArrow(sketch, schema)
+    return texts.mapInArrow(sketch, ", ".join(f"{name} long" for name in columns))
 
 
-def _verify_tiles(similarity: Similarity, spanning: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tile_members(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for rows in portions(batches):
+        places = (rows[name].to_pylist() for name in ("tile", "is_first", "class_id"))
+        yield from zip(*places, similarity.shingle_sets(rows["text"]))
+
+
+def _verify_tiles(
+    similarity: Similarity, spanning: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Every link of each tile or, if ``spanning``, one from each class to the smallest that it reaches there."""
-    members = (
-        member
-        for rows in portions(batches)
-        for member in zip(
-            *(rows[name].to_pylist() for name in ("tile", "is_first", "class_id")), similarity.shingle_sets(rows["text"])
-        )
-    )
     found = []
-    for _, tile in groupby(members, lambda member: member[0]):
+    for _, tile in groupby(_tile_members(similarity, batches), itemgetter(0)):
         _, is_first, ids, sets = zip(*tile)
         labels = np.array(ids) if spanning else None
         links = list(similarity.links(sets, sum(is_first), labels))

@@ -69,7 +69,9 @@ class Similarity:
         parities = np.bitwise_xor.reduceat(shingles, starts).view(np.int64)
         return (parities if len(parities) > allowance else np.append(parities, 0)) << BAND_BITS | band
 
-    def links(self, sets: Sequence[np.ndarray], split: int, labels: np.ndarray | None) -> Iterator[tuple[int, int, int]]:
+    def links(
+        self, sets: Sequence[np.ndarray], split: int, labels: np.ndarray | None
+    ) -> Iterator[tuple[int, int, int]]:
         """The positions of similar pairs and their shared shingles: across ``split``, or among all sets if it is 0.
 
         With ``labels``, pairs of one label are skipped, and each link gives both sides the smaller of their labels.

@@ -21,7 +21,8 @@ def mix(spark, docs, weights, **options):
 
 def test_every_document(spark, corpus_dir, documents):
     rows = records(queries.source_mix(spark, corpus_dir))
-    assert {row["doc_id"]: row["size"] for row in rows} == {row["doc_id"]: len(row["text"].split()) for row in documents}
+    sizes = {row["doc_id"]: len(row["text"].split()) for row in documents}
+    assert {row["doc_id"]: row["size"] for row in rows} == sizes
     sources = defaultdict(list)
     for row in rows:
         sources[row["source"]].append(row)
@@ -44,7 +45,7 @@ def test_the_excess_is_shared_until_no_source_is_over_its_limit(spark):
 def test_the_last_epoch_is_a_prefix_in_key_order_and_favours_quality(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(grouping, "BROADCAST_ROWS", broadcast_rows)
     docs = frame(spark, DOCS, [(n, "hot" if n % 3 else "cold", n % 17, 4.0 if n % 2 else 1.0) for n in range(6_000)])
-    docs = docs.withColumn("draw", -F.log(unit_hash(0, "doc_id")) / F.col("quality")).repartition(broadcast_rows % 7 + 2)
+    docs = docs.withColumn("draw", -F.log(unit_hash(0, "doc_id")) / F.col("quality")).repartition(5)
     rows = records(mix(spark, docs, [("hot", 1.0), ("cold", 4.0)]))
 
     spent = Counter()

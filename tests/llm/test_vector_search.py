@@ -73,7 +73,8 @@ def clustered(spark):
     """Clusters of very different sizes away from the origin, with a third of all rows equal."""
     random = np.random.default_rng(3)
     cluster = random.integers(0, 12, 1_500)
-    vectors = 50 + random.normal(size=(12, 24))[cluster] * 3 + random.normal(size=(1_500, 24)) * (cluster[:, None] + 1) / 4
+    centres = 50 + 3 * random.normal(size=(12, 24))
+    vectors = centres[cluster] + random.normal(size=(1_500, 24)) * (cluster[:, None] + 1) / 4
     vectors[::3] = vectors[0]
     rows = vectors_frame(spark, enumerate(vectors.tolist()))
     return vectors, rows, HashIndex.build(rows, sample_rows=600)

@@ -60,7 +60,8 @@ def test_files_are_sorted_balanced_rolled_and_the_same_for_any_partitioning(spar
 
     files = archive_bytes(tmp_path / "one")
     assert files == archive_bytes(tmp_path / "other")
-    assert {row["file"]: row["sha256"] for row in manifest} == {n: hashlib.sha256(b).hexdigest() for n, b in files.items()}
+    checksums = {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
+    assert {row["file"]: row["sha256"] for row in manifest} == checksums
     assert len(files) > 12 and max(map(len, files.values())) <= 40_000
     shard_sizes = [sum(row["records"] for row in manifest if f"-{shard:05d}-" in row["file"]) for shard in range(6)]
     assert sum(shard_sizes) == 600 and max(shard_sizes) < 180
