@@ -20,7 +20,7 @@ from jobwharf.llm.arrays import cut_strings, string_parts
 # The lattice holds a word's boundaries in the bits of one long.
 MAX_LATTICE_CHARS = 61
 
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 
 # Field numbers and enumerations of the model file's protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -100,7 +100,9 @@ class PieceModel:
         def surface(text: str, kind: int) -> bytes:
             if kind == _BYTE:
                 return bytes.fromhex(text[3:5])
-            return {_UNKNOWN: trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()), _CONTROL: b""}.get(kind, text.encode())
+            if kind == _UNKNOWN:
+                return trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
+            return b"" if kind == _CONTROL else text.encode()
 
         pieces = {text: (number, score) for number, (text, score, kind) in enumerate(entries) if kind == _NORMAL}
         surfaces = [surface(text, kind) for text, _, kind in entries]

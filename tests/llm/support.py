@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "a",
     "  two  spaces\tand a tab \n\n  then lines\r\n",
     "it's we'll THEY'RE 'tis ''s rock'n'roll",
-    "naïve Straße ΟΔΟΣ Привет, мир! 你好，世界 😀👩‍👩‍👧 �",
-    "no break 　   \x85 \x1c\x1f x\0y",
+    "naïve Straße ΟΔΟΣ Привет, мир! 你好，世界 😀👩\u200d👩\u200d👧 \ufffd",
+    "no\u00a0break \u3000 \u2028 \x85 \x1c\x1f x\0y",
     "12345 3.14 ½ x² a1b2",
     "a  <|endoftext|>  b<|endoftext|><|endoftext|> <s> </s> <unk> <0x41>",
     *(f"a{' ' * width}b" for width in (14, 15, 16, 17, 31, 70)),
@@ -32,7 +32,7 @@ ODD_TEXTS = [
 
 def random_texts(count: int, seed: int = 1) -> list[str]:
     """Jumbles of characters that tokenizers treat differently."""
-    parts = [*"aaeeinrsttlloABZ0189  \n\t'.,;=-_*#éüßжя漢😀 ", "'s", "'ll", " the", "ing", "    "]
+    parts = [*"aaeeinrsttlloABZ0189  \n\t'.,;=-_*#éüßжя漢😀\u00a0", "'s", "'ll", " the", "ing", "    "]
     draw = random.Random(seed)
     return ["".join(draw.choices(parts, k=draw.randrange(120))) for _ in range(count)]
 

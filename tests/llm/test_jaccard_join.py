@@ -47,7 +47,7 @@ def tangled_texts():
     texts += [words(20_000 + 9 * step, 100) for step in range(30)]
     texts += [f"{words(30_000, 60)} {words(31_000 + 100 * number, 3 + number)}" for number in range(30)]
     texts += [words(40_000, 8), words(40_000, 9), words(40_100, 83), words(40_100, 104), words(50_000, 30_000)]
-    texts += [words(50_100, 30_000), "A b\tC", " a B\nc ", "a b", "É b", "é b", "a b", "x " * 40, "x " * 5]
+    texts += [words(50_100, 30_000), "A b\tC", " a B\nc ", "a b", "É b", "é b", "a\u00a0b", "x " * 40, "x " * 5]
     texts += [None, None, "", " \n"]
     draw.shuffle(texts)
     return texts

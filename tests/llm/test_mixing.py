@@ -67,11 +67,11 @@ def test_nulls_repeats_and_clashing_columns(spark):
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):
-    sources = frame(spark, "source string", [(name,) for name in (None, "😀", "a", "￿", "B", "a")])
-    assert_rows(queries.rotating_weights(sources), [("B", 1), ("a", 2), ("￿", 3), ("😀", 1), (None, 2)])
+    sources = frame(spark, "source string", [(name,) for name in (None, "😀", "a", "\uffff", "B", "a")])
+    assert_rows(queries.rotating_weights(sources), [("B", 1), ("a", 2), ("\uffff", 3), ("😀", 1), (None, 2)])
 
 
 def test_sizes_and_qualities(spark):
-    texts = [None, "", " a\tb c\n", "x " * 500_000, "$$$ ###"]
+    texts = [None, "", " a\tb\u00a0c\n", "x " * 500_000, "$$$ ###"]
     assert evaluate(spark, word_count("value"), texts) == [0, 0, 2, 500_000, 2]
     assert evaluate(spark, prose_quality("value"), texts) == [0.05, 0.05, 1.0, 1.0, 0.05]

@@ -89,7 +89,9 @@ def test_labels_add_stems_but_not_the_other_words_of_a_much_copied_text(spark):
     texts = chatter(300) + slang + ["quince zorblax marmalade"] * 100
     labels = [(number, int(number >= 300)) for number in range(len(texts))]
     odd_labels = [(None, 1), (0, None), (1, 1), (9_999, 1)]
-    model = ToxicityModel.train(texts_frame(spark, texts), frame(spark, LABELS, labels + odd_labels), max_training_rows=300)
+    model = ToxicityModel.train(
+        texts_frame(spark, texts), frame(spark, LABELS, labels + odd_labels), max_training_rows=300
+    )
     assert [voter.terms for voter in model.reader.voters[len(DEFAULT_VOTERS) :]] == [("zorbl+",)]
     unseen_form, bystander = scores(spark, model, ["a Zorblish river", "quince"])
     assert unseen_form > 0.5 > bystander

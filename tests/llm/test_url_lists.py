@@ -22,9 +22,13 @@ def dated(spark, schema, rows):
 
 def test_changes_become_intervals(spark):
     history = [("remove", 0), ("block", 1), ("BLOCK", 2), ("remove", 3), ("allow", 5), ("block", 7), ("remove", 7)]
-    ignored = [("a", None, "block", 1), ("a", "/x", "block", 1), ("a", "b.test", None, 1), ("a", "b.test", "block", None)]
+    ignored = [
+        ("a", None, "block", 1), ("a", "/x", "block", 1), ("a", "b.test", None, 1), ("a", "b.test", "block", None)
+    ]
     rows = [("a", "HTTPS://*.Ads.Test./x/", *change) for change in history * 2] + [(None, "c.test", "block", 4)]
-    spells = [("a", "ads.test/x", "block", 1, 3), ("a", "ads.test/x", "allow", 5, 7), ("a", "ads.test/x", "block", 7, None)]
+    spells = [
+        ("a", "ads.test/x", "block", 1, 3), ("a", "ads.test/x", "allow", 5, 7), ("a", "ads.test/x", "block", 7, None)
+    ]
     expected = [(*entry, day(start), day(end)) for *entry, start, end in [*spells, (None, "c.test", "block", 4, None)]]
     assert_rows(validity_intervals(dated(spark, CHANGES, rows + ignored)), expected)
 
