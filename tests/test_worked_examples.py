@@ -57,7 +57,9 @@ def test_company_universe(ask):
         fetch(5, "/", links=["/not-home"]),
     ]
     found = ask("company_universe", crawl_pages=pages, known_companies=[("acme",), ("unseen",)])
-    assert_rows(found, [("acme", False, 2, DAY_1, DAY_3), ("Acme", True, 1, DAY_1, DAY_1), ("unseen", False, 0, None, None)])
+    assert_rows(
+        found, [("acme", False, 2, DAY_1, DAY_3), ("Acme", True, 1, DAY_1, DAY_1), ("unseen", False, 0, None, None)]
+    )
 
 
 def test_crawl_batches(ask):
@@ -110,7 +112,9 @@ def test_resolve_redirects(ask):
 def test_keyword_hits(ask):
     rows = postings("company_name company_path", ("Visa", "visa"), ("VISA", None), ("Zip", "zip-wa"), ("", "zip"))
     found = ask("keyword_hits", raw_postings=rows, known_companies=[("zip",), ("wa",)])
-    assert_rows(found.where("postings > 0"), [("sa", "keyword", 2, 2, 2), ("zip", "known", 1, 1, 0), ("wa", "known", 1, 1, 0)])
+    assert_rows(
+        found.where("postings > 0"), [("sa", "keyword", 2, 2, 2), ("zip", "known", 1, 1, 0), ("wa", "known", 1, 1, 0)]
+    )
     assert found.count() == 19
 
 
@@ -143,7 +147,9 @@ def test_rule_accuracy(ask):
 
 
 def test_company_run_counts(ask):
-    rows = postings("run_id company_path company_name", (1, "zip", "Z"), (1, "zip", ""), (1, None, "Visa"), (2, "zip", None))
+    rows = postings(
+        "run_id company_path company_name", (1, "zip", "Z"), (1, "zip", ""), (1, None, "Visa"), (2, "zip", None)
+    )
     found = ask("company_run_counts", raw_postings=[*rows, rows[0]], known_companies=[("zip",)])
     companies = [("company", 1, "zip", 3, 2), ("company", 1, None, 1, 1), ("company", 2, "zip", 1, 0)]
     assert_rows(found, [*companies, ("run", 1, None, 4, 3), ("run", 2, None, 1, 0), ("all", None, None, 5, 3)])
@@ -217,7 +223,9 @@ def test_latest_postings(ask):
 
 def test_stream_current_postings(ask):
     found = ask("stream_current_postings", raw_postings=SIGHTINGS[::-1] * 2)
-    assert_rows(found.select("job_url", "record_id", "team", "scraped_at"), [("a", 3, None, DAY_3), ("b", 5, "only", None)])
+    assert_rows(
+        found.select("job_url", "record_id", "team", "scraped_at"), [("a", 3, None, DAY_3), ("b", 5, "only", None)]
+    )
 
 
 def test_company_alias_groups(ask):
@@ -347,7 +355,9 @@ def test_crawl_errors(ask):
 
 
 def test_kv_decode(ask):
-    tagged = {"a": {"S": "", "N": "1"}, "A": {"N": "1.2E+5"}, "bad": {"N": "NaN"}, "raw": {"N": 1}, "m": {"M": {"S": "x"}}}
+    tagged = {
+        "a": {"S": "", "N": "1"}, "A": {"N": "1.2E+5"}, "bad": {"N": "NaN"}, "raw": {"N": 1}, "m": {"M": {"S": "x"}}
+    }
     repeated = '{"a": {"S": "old"}, "a": {"N": "1", "N": "2"}}'
     found = ask("kv_decode", kv_records=items(tagged, repeated, [tagged], '{"a": {"S": "x"}} x'))
     assert_rows(found, [(1, "a", "", None), (1, "A", None, 120_000.0), (1, "bad", None, None), (2, "a", None, 2.0)])
@@ -376,7 +386,9 @@ def test_quality_sample(ask):
 
 def test_daily_health(ask):
     logs = [event(day, "w", f"2024-01-0{day}T23:59:59.999", SUCCESS) for day in (1, 2, 3, 4)]
-    logs += [event(5, "w", "2024-01-02", FAILURE), event(6, "w", "2024-01-01", START), event(7, "w", "2024-01-06", None)]
+    logs += [
+        event(5, "w", "2024-01-02", FAILURE), event(6, "w", "2024-01-01", START), event(7, "w", "2024-01-06", None)
+    ]
     files = [(f"raw_data/{day}", 0, day, "") for day in (DAY_1, DAY_2, DAY_3)] + [("tmp/x", 0, at("2024-01-04"), "")]
     profiles = records_of("profile_id processed_at", (1, DAY_1), (2, DAY_1), (3, DAY_2))
     found = ask("daily_health", crawler_logs=logs * 2, lake_objects=files, job_profiles=profiles)
