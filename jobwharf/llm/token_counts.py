@@ -125,7 +125,7 @@ class MergeTable:
         return final_lengths
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The -1 of a missing pair wraps round to ``_NO_RANK``."""
+        """As an unsigned number, the -1 of a missing pair is ``_NO_RANK``."""
         return self.pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)
 
 

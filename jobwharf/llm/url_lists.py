@@ -42,8 +42,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     return spells.agg(*bounds).drop("entry", "spell")
 
 
-def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
-    """Judge each capture's ``url`` by the list entries that held at its ``fetched_at``.
+def screen_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
+    """Screen each capture's ``url`` by the list entries that held at its ``fetched_at``.
 
     The most specific entry decides: the longest host, then the longest path. Between equals a block beats an
     allow, and then the first list name wins. Returns every row, repeated ones too, with ``blocked`` and the
@@ -63,8 +63,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     verdict = F.struct((F.col("action") == "block").alias("blocked"), "list_name", "rule", "valid_from", "valid_to")
     verdicts = _join_as_of(probes, intervals).groupBy("capture").agg(F.min_by(verdict, precedence).alias("verdict"))
 
-    judged = captures.select(whole_row(), capture).join(verdicts, "capture", "left").select("row", "verdict.*")
-    return unpack_row(judged.fillna(False, "blocked"), judged.columns[1:])
+    screened = captures.select(whole_row(), capture).join(verdicts, "capture", "left").select("row", "verdict.*")
+    return unpack_row(screened.fillna(False, "blocked"), screened.columns[1:])
 
 
 def _join_as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def test_held_out_accuracy(spark, sample_root):
     labels = {row["doc_id"]: row["toxic"] for row in stored_records(f"{sample_root}/sf0.1", "labels")}
     rows = records(queries.toxicity_scores(spark, f"{sample_root}/sf0.1"))
     assert len(rows) == 10_000 and all(row["predicted"] == (0.5 <= row["score"] <= 1) for row in rows)
-    judged = [(row["predicted"], labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels]
-    hits = judged.count((1, 1))
-    assert hits / (hits + judged.count((1, 0))) >= 0.9 and hits / (hits + judged.count((0, 1))) >= 0.9
+    pairs = [(row["predicted"], labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels]
+    hits = pairs.count((1, 1))
+    assert hits / (hits + pairs.count((1, 0))) >= 0.9 and hits / (hits + pairs.count((0, 1))) >= 0.9
 
 
 def test_neither_held_out_labels_nor_storage_move_a_score(spark, corpus_dir, tmp_path):

@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from jobwharf.llm.url_lists import judge_captures, validity_intervals
+from jobwharf.llm.url_lists import screen_captures, validity_intervals
 from jobwharf.operators import ordering
 from tests.llm.support import plan_has, with_columns_named
 from tests.support import assert_rows, frame
@@ -61,10 +61,10 @@ def test_the_most_specific_entry_at_fetch_time_decides(spark):
         *[(url, 15, False, None) for url in (None, None, "", "not a url")],
     ]
     captures = with_columns_named(dated(spark, CAPTURES, [case[:2] for case in cases]), "blocked capture action")
-    judged = judge_captures(captures, with_columns_named(dated(spark, CHANGES, changes), "rule url"))
+    screened = screen_captures(captures, with_columns_named(dated(spark, CHANGES, changes), "rule url"))
     expected = [(url, day(time), *verdict, "mine") for url, time, *verdict in cases]
-    assert_rows(judged.select("url", "fetched_at", "blocked", "list_name", "action"), expected)
-    assert not plan_has(judged, "Python|Pandas|MapInArrow|NestedLoop|Cartesian")
+    assert_rows(screened.select("url", "fetched_at", "blocked", "list_name", "action"), expected)
+    assert not plan_has(screened, "Python|Pandas|MapInArrow|NestedLoop|Cartesian")
 
 
 def test_a_busy_host_with_a_long_history_against_a_replay(spark, monkeypatch):
@@ -77,12 +77,12 @@ def test_a_busy_host_with_a_long_history_against_a_replay(spark, monkeypatch):
         actions = [action for _, host, action, since in changes if f"//{host}/" in url and since <= time]
         return actions[-1:] == ["block"]
 
-    judged = judge_captures(dated(spark, CAPTURES, captures), dated(spark, CHANGES, changes))
+    screened = screen_captures(dated(spark, CAPTURES, captures), dated(spark, CHANGES, changes))
     expected = [(url, day(time), is_blocked(url, time)) for url, time in captures]
-    assert_rows(judged.select("url", "fetched_at", "blocked"), expected)
+    assert_rows(screened.select("url", "fetched_at", "blocked"), expected)
 
 
 def test_empty_tables(spark):
     captures, changes = dated(spark, CAPTURES, [("a.test", 1)]), dated(spark, CHANGES, [("x", "a.test", "block", 0)])
-    assert_rows(judge_captures(captures, changes.limit(0)), [("a.test", day(1), False, None, None, None, None)])
-    assert_rows(judge_captures(captures.limit(0), changes), [])
+    assert_rows(screen_captures(captures, changes.limit(0)), [("a.test", day(1), False, None, None, None, None)])
+    assert_rows(screen_captures(captures.limit(0), changes), [])
