@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from jobwharf.llm.arrays import cut_strings, string_parts
+from jobwharf.llm.arrays import cut_strings, offsets_of, string_parts, text_slices
 
 # The lattice holds a word's boundaries in the bits of one long.
 MAX_LATTICE_CHARS = 61
@@ -46,9 +46,9 @@ class WordCutter:
     outside_lattice: str  # Matches the words that the lattice cannot hold.
 
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of the normalised texts, and each text's offset among them."""
-        data, offsets = string_parts(self._normalise(texts))
-        return cut_strings(data, offsets, self.cut_between[np.roll(data, 1).astype(np.uint16) << 8 | data])
+        """The words of one or more texts after normalising, and each text's offset among them."""
+        words, offsets = zip(*(self._cut_portion(texts[rows]) for rows in text_slices(texts)))
+        return pa.chunked_array(words).combine_chunks(), offsets_of(np.concatenate(list(map(np.diff, offsets))))
 
     def fits_lattice(self, words: pa.Array) -> np.ndarray:
         is_odd = pc.match_substring_regex(words, self.outside_lattice).to_numpy(zero_copy_only=False)
@@ -61,6 +61,10 @@ class WordCutter:
         processor = sentencepiece.SentencePieceProcessor(model_proto=self.model_file + _NO_NORMALISING)
         return processor.encode(words, num_threads=1)
 
+    def _cut_portion(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        data, offsets = string_parts(self._normalise(texts))
+        return cut_strings(data, offsets, self.cut_between[np.roll(data, 1).astype(np.uint16) << 8 | data])
+
     def _normalise(self, texts: pa.Array) -> pa.Array:
         if self.rewrites_text:
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.model_file)

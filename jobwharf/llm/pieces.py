@@ -37,6 +37,12 @@ _WORDS_AT_ONCE = 200_000
 _BYTE_WEIGHTS = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 _IDS = pa.list_(pa.int32())
 
+# Each has two readers, which share one shuffle only if both take all its columns and rows. That is why a request
+# is a single string: the digits of the block that asks, and then its words with NUL between them.
+_BLOCK = "block long not null, rows binary not null"
+_REQUEST = "lane long not null, request string not null"
+_BLOCK_DIGITS = 19
+
 
 def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 8 * 1_048_576) -> DataFrame:
     """Add the ``ids`` of each row's whole ``text``, as the sentencepiece library gives them, without begin or end.
@@ -53,12 +59,11 @@ def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 8 * 1_0
     # With its rows in a fixed order, a retried task packs the same blocks again.
     rest_of_row = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
     ordered = rows.sortWithinPartitions(F.xxhash64(whole_text("row.text"), rest_of_row))
-    blocks = ordered.mapInArrow(partial(_pack, block_bytes), "block long not null, rows binary not null")
-    blocks = blocks.repartition(partitions, "block")
+    blocks = ordered.mapInArrow(partial(_pack, block_bytes), _BLOCK).repartition(partitions, "block")
 
-    requests = blocks.mapInArrow(partial(_ask, cutter, pools), "lane long, asker long, words string")
-    requests = requests.repartition(partitions, "lane")
-    words = requests.select(F.col("lane").alias("word_lane"), F.explode(F.split("words", "\0")).alias("word"))
+    requests = blocks.mapInArrow(partial(_ask, cutter, pools), _REQUEST).repartition(partitions, "lane")
+    asked = F.split(F.substr("request", F.lit(_BLOCK_DIGITS + 1)), "\0")
+    words = requests.select(F.col("lane").alias("word_lane"), F.explode(asked).alias("word"))
     segmented = segment_words(words.distinct(), model)
     lanes = requests.groupBy("lane").cogroup(segmented.groupBy("word_lane"))
     answers = lanes.applyInArrow(_answer, "asker long, lane long, ids binary")
@@ -103,6 +108,7 @@ def _unpack(packed: pa.Scalar, cutter: WordCutter) -> tuple[pa.RecordBatch, pa.D
     words, offsets = cutter.cut(rows["text"].fill_null(""))
     data, word_offsets = string_parts(words.dictionary)
     lanes = row_sums(_BYTE_WEIGHTS[data], word_offsets) % _LANES
+    pa.default_memory_pool().release_unused()
     return rows, words, offsets, np.where(cutter.fits_lattice(words.dictionary), lanes, -1)
 
 
@@ -113,19 +119,21 @@ def _ask(cutter: WordCutter, pools: int, batches: Iterator[pa.RecordBatch]) -> I
             in_use, counts = np.unique(lanes, return_counts=True)
             by_lane = words.dictionary.take(np.argsort(lanes, stable=True)).cast(pa.string())
             joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(counts), by_lane), "\0")
-            request = {"lane": block % pools * _LANES + in_use, "asker": np.full(len(in_use), block), "words": joined}
-            yield pa.record_batch(request).filter(in_use >= 0)
+            requests = pc.binary_replace_slice(joined, 0, 0, str(block).zfill(_BLOCK_DIGITS))
+            yield pa.record_batch({"lane": block % pools * _LANES + in_use, "request": requests}).filter(in_use >= 0)
 
 
 def _answer(requests: pa.Table, segmented: pa.Table) -> pa.Table:
     """The ids of each request's words, in its order. An id is doubled, and is one more if it ends a word."""
-    asked, offsets = list_parts(pc.split_pattern(requests["words"].combine_chunks(), "\0"))
+    texts = requests["request"].combine_chunks()
+    asked, offsets = list_parts(pc.split_pattern(pc.binary_replace_slice(texts, 0, _BLOCK_DIGITS, ""), "\0"))
     found = segmented["ids"].combine_chunks().take(pc.index_in(asked, segmented["word"].combine_chunks()))
     ids, id_offsets = list_parts(found)
     marked = ids.to_numpy() * 2
     marked[id_offsets[1:] - 1] += 1
     packed = [zstandard.compress(marked[start:end].tobytes()) for start, end in pairwise(id_offsets[offsets])]
-    return requests.select(["asker", "lane"]).append_column("ids", pa.array(packed, pa.binary()))
+    askers = pc.utf8_slice_codeunits(texts, 0, _BLOCK_DIGITS).cast(pa.int64())
+    return pa.table({"asker": askers, "lane": requests["lane"], "ids": pa.array(packed, pa.binary())})
 
 
 def _assemble(block: pa.Table, answers: pa.Table, cutter: WordCutter, squeezed_id: int | None) -> pa.Table:

@@ -1,5 +1,6 @@
 """SentencePiece ids against the sentencepiece library, and the way back to text."""
 
+import struct
 from pathlib import Path
 
 import pytest
@@ -42,17 +43,18 @@ def test_every_document_encodes_and_comes_back(spark, corpus_dir, documents, mod
     encoded = {row["doc_id"]: library.encode(row["text"]) for row in documents}
     result = queries.piece_ids(spark, corpus_dir)
     assert sorted(map(tuple, result.collect())) == [(key, ids, len(ids), True) for key, ids in sorted(encoded.items())]
-    assert plan_has(result, r"ReusedExchange \[block") and not plan_has(result, r"hashpartitioning\(word#")
+    assert plan_has(result, r"ReusedExchange \[block") and plan_has(result, r"ReusedExchange \[lane")
+    assert not plan_has(result, r"hashpartitioning\(word#")
 
 
 def test_odd_texts_in_many_blocks_and_pools(spark, model):
-    assert_encodes_like_the_library(spark, model, [*ODD_TEXTS, "a▁b", *random_texts(1_500)], block_bytes=700)
+    assert_encodes_like_the_library(spark, model, [*ODD_TEXTS, "a\u2581b", *random_texts(1_500)], block_bytes=700)
 
 
 def test_viterbi_finds_the_path_of_a_unigram_model(spark, model_file, tmp_path):
-    # Runs of spaces score -1e9 in this vocabulary, and long texts add up to sums that floats cannot hold exactly.
-    texts = [" ".join(text.split())[:60] for text in random_texts(1_500)]
-    assert_encodes_like_the_library(spark, load(tmp_path, model_file + AS_UNIGRAM), [None, *texts])
+    # Spaces score -1e9 in this vocabulary. Beside that, floats could not tell any two paths apart.
+    unigram = model_file.replace(struct.pack("<f", -1e9), struct.pack("<f", -5_000)) + AS_UNIGRAM
+    assert_encodes_like_the_library(spark, load(tmp_path, unigram), [*ODD_TEXTS, *random_texts(1_500)])
 
 
 def test_a_model_that_rewrites_text(spark, model_file, tmp_path):
@@ -65,12 +67,12 @@ def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id(spark, tmp_pa
         return bytes([0x0A, len(entry)]) + entry
 
     # A made-up unigram model in which every piece scores -1, so that 'abc' has two best paths.
-    tiny = load(tmp_path, piece("<unk>", kind=2) + b"".join(map(piece, ["▁", "a", "b", "c", "ab", "bc"])))
+    tiny = load(tmp_path, piece("<unk>", kind=2) + b"".join(map(piece, ["\u2581", "a", "b", "c", "ab", "bc"])))
     assert_encodes_like_the_library(spark, tiny, ["abc", "a漢字b ?", "??", "", "abab  cbc"])
 
 
 def test_decoding_odd_ids(spark, model):
-    cases = {"[1, 22557, 2, null, -1, 99999, 1526]": "Hello world", "[243, 162, 155, 131]": "😀", "[243]": "�"}
+    cases = {"[1, 22557, 2, null, -1, 99999, 1526]": "Hello world", "[243, 162, 155, 131]": "😀", "[243]": "\ufffd"}
     rows = frame(spark, "ids string", [(ids,) for ids in [*cases, "[]", None]])
     decoded = rows.select("ids", decode_pieces(F.from_json("ids", "array<int>"), model))
     assert_rows(decoded, [*cases.items(), ("[]", ""), (None, None)])
