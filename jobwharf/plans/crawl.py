@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobwharf.functions.json import to_json_with_nulls
 from jobwharf.functions.times import format_iso, to_epoch_seconds
-from jobwharf.operators.classify import Known, classify_by_company, known_table, mentions_region
+from jobwharf.operators.classify import Known, classify_by_company, inline_slugs, known_table, mentions_region
 from jobwharf.operators.discovery import directory_entries, run_boards
 from jobwharf.operators.extraction import crawl_directory_postings, crawl_main_postings
 from jobwharf.operators.lake import document_key
@@ -46,7 +46,7 @@ def crawl_to_lake(
         slugs = known_table(spark, known)
         boards = write_and_read(run_boards(pending, slugs, host))
         postings = crawl_main_postings(pending, boards).withColumn("scraped_at", format_iso("scraped_at"))
-        postings = classify_by_company(write_and_read(postings), known)
+        postings = _classified(write_and_read(postings), known)
         land_runs(postings, _describe_runs(pending, slugs, boards, postings), ["company_path", "position"], lake_dir)
     if push_dir:
         push_curated_postings(spark, lake_dir, push_dir)
@@ -54,6 +54,14 @@ def crawl_to_lake(
     return landed.select("run_id", "started_at", "companies", "total_jobs", "australian_jobs")
 
 
+def _classified(postings: DataFrame, known: Known) -> DataFrame:
+    """Many known companies are matched by a join, which is then done once rather than for every reader."""
+    slugs = inline_slugs(known)
+    if slugs is None:
+        return write_and_read(classify_by_company(postings, known))
+    return classify_by_company(postings, slugs)
+
+
 def _describe_runs(fetches: DataFrame, known: DataFrame, boards: DataFrame, postings: DataFrame) -> DataFrame:
     """A run's ``companies`` are the known and the linked ones. It has processed those whose board it fetched."""
     processed = F.when(F.isnotnull("job_urls"), F.col("slug")).alias("processed")
