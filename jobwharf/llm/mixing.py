@@ -6,6 +6,8 @@ quality, and its source takes documents in key order until the rest of its budge
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,10 +94,10 @@ def _last_keys(draws: DataFrame, remainders: DataFrame) -> DataFrame:
     """Each source's greatest key whose documents lie, by their midpoint, within its ``rest`` of tokens.
 
     The prefix sum runs over slices of the keys and then inside the one slice where the budget ends. Slices
-    are even on a log scale, where the density of an exponential key is below 1/e whatever its rate. So no
-    slice holds more than a task's share of a source.
+    are even on a log scale, where the density of an exponential key is below 1/e whatever its rate. So even in
+    a source with a third of all rows, no slice holds more than one task's share of them.
     """
-    sliced = draws.withColumn("slice", F.floor(F.log("key") * shuffle_partitions(draws)))
+    sliced = draws.withColumn("slice", F.floor(F.log("key") * shuffle_partitions(draws) / (3 * math.e)))
     slices = sliced.groupBy("origin", "slice").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
     room = F.col("rest") - _size_before(["origin"], "slice")
     reached = slices.join(remainders, "origin").withColumn("room", room).where("room > 0")
