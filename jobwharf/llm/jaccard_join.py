@@ -27,7 +27,7 @@ from jobwharf.llm.arrays import portions
 from jobwharf.llm.frames import unit_hash, whole_text
 from jobwharf.llm.parity_sketch import BAND_BITS, Similarity
 from jobwharf.operators.graph import connected_components
-from jobwharf.operators.grouping import join_lookup, shuffle_partitions, with_group_totals
+from jobwharf.operators.grouping import join_lookup, shuffle_partitions
 from jobwharf.storage import write_and_read
 
 # In a tile, a set weighs as much as its shingles and this many more, which bounds the number of small sets.
@@ -66,7 +66,7 @@ class JaccardJoin:
         ids = write_and_read(_suspect_ids(docs.where(F.isnotnull("doc_id")), profiles, classes, similarity))
         texts = docs.join(ids, "doc_id", "left_semi").distinct().withColumnRenamed("doc_id", "class_id")
         suspects = write_and_read(texts.withColumn("node", F.monotonically_increasing_id()))
-        return cls(similarity, block_shingles, classes, suspects, write_and_read(_neighbourhoods(suspects, similarity)))
+        return cls(similarity, block_shingles, classes, suspects, _neighbourhoods(suspects, similarity))
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that its links reach.
@@ -188,16 +188,23 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     counts = matched.groupBy("node", "size", "spare", _band("key"), "holders", "hood").count()
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), F.desc("hood"))
     kept = counts.withColumn("reach", F.sum("count").over(commonest_first)).where("reach > spare")
-    members = write_and_read(kept.select("hood", "node", (F.col("size") + _SET_WEIGHT).alias("weight")).distinct())
-    totals = {"total_weight": (F.sum, "weight"), "total_sets": (F.sum, F.lit(1))}
-    return with_group_totals(members, ["hood"], spread_by=["node"], **totals).where("total_sets > 1")
+    members = kept.select("hood", "node", (F.col("size") + _SET_WEIGHT).alias("weight")).distinct()
+    totals = F.sum("weight").alias("total_weight"), F.count("*").alias("total_sets")
+    return _with_totals(members, "hood", *totals).where("total_sets > 1")
+
+
+def _with_totals(nodes: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates of each node's group. Both sides are staged, so the result is cheap to read again."""
+    nodes = write_and_read(nodes)
+    groups = write_and_read(nodes.groupBy(key).agg(*totals))
+    return join_lookup(nodes, groups, [key], spread_by=["node"], lookup_rows=groups.count())
 
 
 def _smallest_reached(links: DataFrame) -> DataFrame:
     """Each linked ``class_id`` with the ``smallest`` one in its component."""
     components = connected_components(links.select("one", "other").toDF("node", "neighbour").distinct())
-    labelled = with_group_totals(components, ["component"], spread_by=["node"], smallest=(F.min, "node"))
-    return write_and_read(labelled.select(F.col("node").alias("class_id"), "smallest"))
+    labelled = _with_totals(components, "component", F.min("node").alias("smallest"))
+    return labelled.select(F.col("node").alias("class_id"), "smallest")
 
 
 def _renamed(rows: DataFrame, merges: DataFrame) -> DataFrame:
