@@ -83,3 +83,10 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES)
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, which would otherwise keep their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

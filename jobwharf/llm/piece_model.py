@@ -20,6 +20,7 @@ from jobwharf.llm.arrays import cut_strings, offsets_of, string_parts, text_slic
 # The lattice holds a word's boundaries in the bits of one long.
 MAX_LATTICE_CHARS = 61
 
+_CUT_BYTES = 524_288
 _SPACE_MARK = "\u2581"
 
 # Field numbers and enumerations of the model file's protocol buffer.
@@ -47,7 +48,7 @@ class WordCutter:
 
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of one or more texts after normalising, and each text's offset among them."""
-        words, offsets = zip(*(self._cut_portion(texts[rows]) for rows in text_slices(texts)))
+        words, offsets = zip(*(self._cut_portion(texts[rows]) for rows in text_slices(texts, _CUT_BYTES)))
         return pa.chunked_array(words).combine_chunks(), offsets_of(np.concatenate(list(map(np.diff, offsets))))
 
     def fits_lattice(self, words: pa.Array) -> np.ndarray:

@@ -23,17 +23,25 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwharf.llm.arrays import list_parts, offsets_of, portions, row_sums, slices_by_weight, string_parts
+from jobwharf.llm.arrays import (
+    list_parts,
+    offsets_of,
+    portions,
+    release_memory,
+    row_sums,
+    slices_by_weight,
+    string_parts,
+)
 from jobwharf.llm.frames import unpack_row, whole_row, whole_text
 from jobwharf.llm.piece_lattice import segment_words
 from jobwharf.llm.piece_model import PieceModel, WordCutter
 from jobwharf.operators.grouping import shuffle_partitions
 
 # The blocks of one pool share their words, which are split into lanes. A lane of a pool is the largest group that
-# any task holds, and has about as many words as two blocks, however frequent a word is.
-_BLOCKS_PER_POOL = 256
+# any task holds, and has about as many words as four blocks, however frequent a word is.
+_BLOCKS_PER_POOL = 512
 _LANES = 128
-_WORDS_AT_ONCE = 200_000
+_WORDS_AT_ONCE = 100_000
 _BYTE_WEIGHTS = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 _IDS = pa.list_(pa.int32())
 
@@ -44,7 +52,7 @@ _REQUEST = "lane long not null, request string not null"
 _BLOCK_DIGITS = 19
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 8 * 1_048_576) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 4 * 1_048_576) -> DataFrame:
     """Add the ``ids`` of each row's whole ``text``, as the sentencepiece library gives them, without begin or end.
 
     A null or empty text has no ids, and broken UTF-8 in a text becomes U+FFFD. Every row is encoded for itself,
@@ -108,7 +116,7 @@ def _unpack(packed: pa.Scalar, cutter: WordCutter) -> tuple[pa.RecordBatch, pa.D
     words, offsets = cutter.cut(rows["text"].fill_null(""))
     data, word_offsets = string_parts(words.dictionary)
     lanes = row_sums(_BYTE_WEIGHTS[data], word_offsets) % _LANES
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return rows, words, offsets, np.where(cutter.fits_lattice(words.dictionary), lanes, -1)
 
 
