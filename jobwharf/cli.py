@@ -19,6 +19,8 @@ _OPTIONS = {
     "name": {"help": "one of the queries below", "choices": all_queries(), "metavar": "QUERY"},
     "data": {"help": "folder with the input tables"},
     "lake": {"help": "folder of the lake's JSON files"},
+    "archive": {"help": "folder of the lake's copy, as expire-files keeps it"},
+    "postings": {"help": "folder of the table that load-all-files wrote"},
     "landing": {"help": "folder where push payloads wait"},
     "serving": {"help": "folder of the serving table"},
     "quarantine": {"help": "folder of the table of rejected input"},

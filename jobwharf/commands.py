@@ -13,7 +13,7 @@ from jobwharf.operators.classify import Known
 from jobwharf.operators.lake import KEEP_DAYS, with_expiry
 from jobwharf.operators.listing import PAGE_SIZE, Search, listing_page
 from jobwharf.operators.serving import serving_stats
-from jobwharf.plans import analysis, crawl, ingest, learning, monitoring
+from jobwharf.plans import analysis, crawl, housekeeping, ingest, learning, monitoring
 from jobwharf.plans.lake import expire_folder, expire_objects, load_lake
 from jobwharf.plans.landing import land_raw_postings, push_raw_postings
 from jobwharf.plans.replay import replay_lake
@@ -131,6 +131,14 @@ def expire_files(
     return expire_objects(read_table(spark, data, "lake_objects"), output, as_of, keep_days)
 
 
+@command
+def purge_expired(
+    spark: SparkSession, archive: str, postings: str, as_of: datetime, keep_days: int = KEEP_DAYS
+) -> DataFrame:
+    """Drop an archive's expired files and their loaded postings, and count the URLs that are gone for good."""
+    return housekeeping.purge_expired(spark, archive, postings, as_of, keep_days)
+
+
 @command
 def list_expired(spark: SparkSession, lake: str, as_of: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
     """List the lake's expired files, for whoever may remove them."""

@@ -34,9 +34,14 @@ def restore_lake(objects: DataFrame, lake_dir: str, zones: Sequence[str] = lake.
 
 def load_lake(spark: SparkSession, lake_dir: str, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Load all the lake's documents, in place of any earlier load, and return the table of postings."""
+    return load_objects(read_objects(spark, lake_dir, lake.ZONES), table_dir, quarantine_dir)
+
+
+def load_objects(objects: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """``load_lake`` for files that come as rows, such as those of an ``Archive``."""
+    spark = objects.sparkSession
     postings = postings_table(spark, table_dir)
-    documents = lake.parse_documents(read_objects(spark, lake_dir, lake.ZONES))
-    with cached(lake.document_entries(documents)) as entries:
+    with cached(lake.document_entries(lake.parse_documents(objects))) as entries:
         postings.replace(lake.postings_of(entries))
         file_quarantine(spark, quarantine_dir).replace(lake.unreadable_files(entries))
     return postings.read()

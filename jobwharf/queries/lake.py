@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf.operators.lake import header_audit
-from jobwharf.plans import lake, landing, replay
+from jobwharf.plans import housekeeping, lake, landing, replay
 from jobwharf.queries import SNAPSHOT_TIME
+from jobwharf.sinks.archive import Archive
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
 from jobwharf.sources.tables import read_table
 from jobwharf.storage import scratch_dir
@@ -49,3 +50,11 @@ def lake_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_retention(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Keep a copy of the lake without its files of over a year ago, and say what became of each file."""
     return lake.expire_objects(read_table(spark, data_dir, "lake_objects"), scratch_dir(spark, "archive"), as_of)
+
+
+def lake_housekeeping(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Copy and load the lake, drop its files of over a year ago with their postings, and say which URLs are lost."""
+    folder, objects = scratch_dir(spark, "housekeeping"), read_table(spark, data_dir, "lake_objects")
+    Archive(spark, f"{folder}/archive").hold(objects, lambda arrivals: arrivals)
+    lake.load_objects(objects, f"{folder}/postings", f"{folder}/quarantine")
+    return housekeeping.purge_expired(spark, f"{folder}/archive", f"{folder}/postings", as_of)

@@ -54,3 +54,20 @@ LAKE_RETENTION = f"""
 SELECT object_key, size_bytes, floor((epoch_us({AS_OF}) - epoch_us(last_modified)) / 86400e6)::INTEGER AS age_days,
     {utc("last_modified")} < {AS_OF} - INTERVAL 365 DAYS AS expired
 FROM lake_objects"""
+
+LAKE_HOUSEKEEPING = f"""
+WITH {LAKE},
+files AS (
+    SELECT object_key, if(contains(object_key, '/'), split_part(object_key, '/', 1), '') AS folder,
+        date_trunc('month', {utc("last_modified")})::DATE AS month, strlen(body) AS bytes,
+        {utc("last_modified")} < {AS_OF} - INTERVAL 365 DAYS AS expired,
+        (SELECT count(*) FROM lake_postings WHERE object_key = lake_objects.object_key) AS postings
+    FROM lake_objects),
+urls AS (SELECT folder, month, expired, job_url FROM lake_postings JOIN files USING (object_key) WHERE job_url <> ''),
+lost AS (
+    SELECT folder, month, count(DISTINCT job_url) AS urls FROM urls
+    WHERE expired AND job_url NOT IN (SELECT job_url FROM urls WHERE NOT expired) GROUP BY folder, month)
+SELECT folder, month, count(*) FILTER (expired) AS deleted_files, sum(if(expired, bytes, 0))::BIGINT AS freed_bytes,
+    sum(if(expired, postings, 0))::BIGINT AS purged_postings, coalesce(max(lost.urls), 0) AS lost_urls,
+    count(*) FILTER (NOT expired) AS kept_files, sum(if(expired, 0, postings))::BIGINT AS kept_postings
+FROM files LEFT JOIN lost USING (folder, month) GROUP BY folder, month"""

@@ -30,9 +30,20 @@ class Archive:
 
     def read(self) -> DataFrame:
         """The objects, with their bodies."""
-        catalogue = self._catalogue.read()
-        bodies = self._bodies.read().where(F.col("month") >= catalogue.agg(F.min("month")).scalar())
-        return bodies.join(catalogue, _VERSION, "left_semi").drop("month")
+        return self.objects(self.listing()).drop("month")
+
+    def listing(self) -> DataFrame:
+        """An entry for each object, with its ``month`` and without its body."""
+        return self._catalogue.read()
+
+    def objects(self, entries: DataFrame) -> DataFrame:
+        """Some entries of the listing, with their bodies."""
+        months = (entries.agg(end("month")).scalar() for end in (F.min, F.max))
+        return self._bodies.read().where(F.col("month").between(*months)).join(entries, _VERSION, "left_semi")
+
+    def keep_only(self, entries: DataFrame) -> None:
+        """Drop all but these entries of the listing."""
+        self._catalogue.replace(entries)
 
     def hold(self, objects: DataFrame, add_bodies: Callable[[DataFrame], DataFrame]) -> None:
         """Make ``objects`` the archive's contents. Bodies are asked for only where it does not have them yet."""
@@ -40,7 +51,7 @@ class Archive:
         arrivals = self._not_yet_stored(objects) if self._bodies.exists() else objects
         if arrivals is not None:
             self._bodies.append(add_bodies(arrivals).hint("rebalance", "month"))
-        self._catalogue.replace(objects)
+        self.keep_only(objects)
 
     def _not_yet_stored(self, objects: DataFrame) -> DataFrame | None:
         versions = write_and_read(objects.select(*_VERSION).join(self._bodies.read(), _VERSION, "left_anti"))
