@@ -1,19 +1,26 @@
 """Segmenting words into pieces in Spark SQL.
 
 A word's substrings are joined to the piece table, which gives the edges of its lattice, and a fold over those
-edges picks the path. A path is a long whose bit i says that there is a boundary before character i.
+edges picks the path. A path is a long whose bit i says that there is a boundary before character i. An edge is a
+long too, since Spark gathers and sorts numbers much faster than structs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.llm.piece_model import PieceModel
 
 # SentencePiece scores an unknown character this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
+# The first characters at a position tell how long a piece there can be, which spares the longer substrings.
+_HEAD_CHARS = 4
+# Where an edge's fields begin. Its turn in the fold is on top, and its piece's id is in the lowest bits.
+_TURN_BIT, _START_BIT, _END_BIT = 36, 30, 24
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -22,63 +29,109 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     Edges are grouped by all columns, so nothing is shuffled if the rows are partitioned by any of them.
     """
     keys = ["word", *(name for name in words.columns if name != "word")]
-    edge = F.struct("cost", "start", "end", "id") if model.is_bpe else F.struct("end", "start", "cost", "id")
-    lattices = _edges(words, model).groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # Grouping sorts the edges, which takes only one pass if their words come in order.
+    edges = _edges(words.sortWithinPartitions(*keys), model)
+    lattices = edges.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def ids_along(path: Column) -> Column:
-        chosen = F.filter("edges", lambda edge: path.bitwiseAND(_span(edge)) == _ends(edge))
-        placed = F.transform(chosen, lambda edge: F.struct(edge["start"], _ids_of(edge, model).alias("ids")))
-        return F.flatten(F.sort_array(placed)["ids"])
+        chosen = F.filter("edges", lambda edge: _lies_on(path, edge))
+        by_start = F.sort_array(F.transform(chosen, lambda edge: edge.bitwiseAND((1 << _TURN_BIT) - 1)))
+        return F.flatten(F.transform(by_start, lambda edge: _ids_of(edge, model)))
 
     if model.is_bpe:
-        ids = F.aggregate("edges", _bit(F.length("word") + 1) - 1, _merge_step, ids_along)
+        merges = F.transform(F.filter("edges", lambda edge: edge >= 1 << _TURN_BIT), _ends)
+        ids = F.aggregate(merges, _bit(F.length("word") + 1) - 1, _merge_step, ids_along)
     else:
-        at_start = F.array(_best(F.lit(0), _bit(F.lit(0))))
-        ids = F.aggregate("edges", at_start, _viterbi_step, lambda best: ids_along(_last(best)["path"]))
+        costs, at_start = _costs_by_id(model), F.array(_best(F.lit(0), _bit(F.lit(0))))
+        ids = F.aggregate(
+            "edges",
+            at_start,
+            lambda best, edge: _viterbi_step(best, edge, costs[_id(edge)]),
+            lambda best: ids_along(_last(best)["path"]),
+        )
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each substring that is a piece, and each single character even if it is none, with a null ``id`` then."""
-    ids, scores = zip(*model.pieces.values())
-    costs = [-score for score in scores]
-    columns = {"piece": list(model.pieces), "id": pa.array(ids, pa.int32()), "cost": pa.array(costs, pa.float32())}
-    # The piece table is no larger than the model file.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(pa.table(columns)))
-
-    length, start = F.length("word"), F.col("start")
-    last_end = F.least(length, start + max(map(len, model.pieces)))
-    spans = words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-    spans = spans.withColumn("end", F.explode(F.sequence(start + 1, last_end)))
-    substrings = spans.withColumn("piece", F.substring("word", start + 1, F.col("end") - start))
-    edges = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (F.col("end") == start + 1))
-    return edges.fillna(max(costs) + _UNKNOWN_PENALTY, "cost")
-
-
-def _viterbi_step(best: Column, edge: Column) -> Column:
+    """An ``edge`` for each substring that is a piece, and one with the unknown id for each character that is none.
+
+    Under BPE an edge's turn is the rank of its merge, from 1, and 0 for a single character. Otherwise it is its end.
+    """
+    pieces, heads = _piece_tables(words.sparkSession, model)
+    length, start, end = F.col("length"), F.col("start"), F.col("end")
+    measured = words.withColumn("length", F.length("word"))
+    starts = measured.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+    starts = starts.withColumn("head", F.substring("word", start + 1, _HEAD_CHARS)).join(heads, "head", "left")
+    last_end = F.least(length, start + F.coalesce("longest", F.lit(_HEAD_CHARS - 1)))
+    spans = starts.withColumn("end", F.explode(F.sequence(start + 1, last_end)))
+    substrings = spans.withColumn("piece", F.substring("word", start + 1, end - start))
+    found = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (end == start + 1))
+
+    fields = {_TURN_BIT: F.zeroifnull("rank") if model.is_bpe else end, _START_BIT: start, _END_BIT: end}
+    place = sum(F.shiftleft(value.cast("long"), bit) for bit, value in fields.items())
+    return found.withColumn("edge", place + F.coalesce("id", F.lit(model.unknown_id)))
+
+
+def _piece_tables(spark: SparkSession, model: PieceModel) -> list[DataFrame]:
+    """The ``id`` and ``rank`` of each ``piece``, and the ``longest`` piece that begins with each ``head``.
+
+    They have no more rows than the model has pieces, and are broadcast.
+    """
+    scores = sorted({score for _, score in model.pieces.values()}, reverse=True)
+    rank_of = {score: rank for rank, score in enumerate(scores, start=1)}
+    pieces = {
+        "piece": list(model.pieces),
+        "id": [number for number, _ in model.pieces.values()],
+        "rank": [rank_of[score] if len(piece) > 1 else 0 for piece, (_, score) in model.pieces.items()],
+    }
+    longest = {piece[:_HEAD_CHARS]: len(piece) for piece in sorted(model.pieces, key=len)}
+    heads = {"head": list(longest), "longest": pa.array(longest.values(), pa.int32())}
+    return [F.broadcast(spark.createDataFrame(pa.table(columns))) for columns in (pieces, heads)]
+
+
+def _costs_by_id(model: PieceModel) -> Column:
+    costs = {number: -score for number, score in model.pieces.values()}
+    unknown = max(costs.values()) + _UNKNOWN_PENALTY
+    return _constants((costs.get(number, unknown) for number in range(len(model.surfaces))), "float")
+
+
+def _viterbi_step(best: Column, edge: Column, cost: Column) -> Column:
     """Unigram: ``best`` has the cheapest path to each position so far, and edges come in order of their ends."""
-    before = best[edge["start"]]
-    offer = _best(before["cost"] + edge["cost"], before["path"] + _bit(edge["end"]))
-    improves = (F.size(best) == edge["end"]) | (offer["cost"] < _last(best)["cost"])
-    return F.when(improves, F.array_append(F.slice(best, 1, edge["end"]), offer)).otherwise(best)
+    before, end = best[_start(edge)], _end(edge)
+    offer = _best(before["cost"] + cost, before["path"] + _bit(end))
+    improves = (F.size(best) == end) | (offer["cost"] < _last(best)["cost"])
+    return F.when(improves, F.array_append(F.slice(best, 1, end), offer)).otherwise(best)
 
 
-def _merge_step(path: Column, edge: Column) -> Column:
+def _merge_step(path: Column, ends: Column) -> Column:
     """BPE: edges come by rank, and one that covers exactly two neighbouring pieces replaces them.
 
     The scores of a BPE model are ranks of merges. Their best sum is not the path that the model was trained on.
     """
-    inner = path.bitwiseAND(_span(edge)).bitwiseXOR(_ends(edge))
-    return F.when((F.bit_count(inner) == 1) & (path.bitwiseAND(inner) != 0), path - inner).otherwise(path)
+    first_end = ends.bitwiseAND(-ends)
+    inner = path.bitwiseAND(ends - 3 * first_end)
+    return F.when((path.bitwiseAND(ends) == ends) & (F.bit_count(inner) == 1), path - inner).otherwise(path)
+
+
+def _lies_on(path: Column, edge: Column) -> Column:
+    """Whether the path has boundaries at both ends of the edge, and none between them."""
+    from_start = _bit(_start(edge))
+    span = _bit(_end(edge) + 1) - from_start
+    return (path.bitwiseAND(from_start) != 0) & (path.bitwiseAND(span) == _ends(edge))
 
 
 def _ids_of(edge: Column, model: PieceModel) -> Column:
-    unknown = F.array(F.lit(model.unknown_id))
-    if model.byte_ids:
-        hex_bytes = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
-        byte_ids = F.split(F.lit(" ".join(map(str, model.byte_ids))), " ").cast("array<int>")
-        unknown = F.transform(hex_bytes, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-    return F.when(edge["id"].isNull(), unknown).otherwise(F.array(edge["id"]))
+    if not model.byte_ids:
+        return F.array(_id(edge))
+    hex_bytes = F.regexp_extract_all(F.hex(F.substring("word", _end(edge), 1)), F.lit(".."), 0)
+    byte_ids = _constants(model.byte_ids, "int")
+    spelled = F.transform(hex_bytes, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+    return F.when(_id(edge) == model.unknown_id, spelled).otherwise(F.array(_id(edge)))
+
+
+def _constants(numbers: Iterable[float], kind: str) -> Column:
+    """An array that reaches the plan as one literal."""
+    return F.split(F.lit(" ".join(map(str, numbers))), " ").cast(f"array<{kind}>")
 
 
 def _best(cost: Column, path: Column) -> Column:
@@ -89,13 +142,21 @@ def _last(array: Column) -> Column:
     return F.element_at(array, -1)
 
 
+def _id(edge: Column) -> Column:
+    return edge.bitwiseAND((1 << _END_BIT) - 1).cast("int")
+
+
+def _start(edge: Column) -> Column:
+    return F.shiftright(edge, _START_BIT).bitwiseAND(63).cast("int")
+
+
+def _end(edge: Column) -> Column:
+    return F.shiftright(edge, _END_BIT).bitwiseAND(63).cast("int")
+
+
 def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
 def _ends(edge: Column) -> Column:
-    return _bit(edge["start"]).bitwiseOR(_bit(edge["end"]))
-
-
-def _span(edge: Column) -> Column:
-    return _bit(edge["end"] + 1) - _bit(edge["start"])
+    return _bit(_start(edge)).bitwiseOR(_bit(_end(edge)))
