@@ -13,20 +13,24 @@ from jobwharf.llm.voters import FeatureReader, Voter, first_guess
 # A term is worth a closer look if it is in this many toxic documents, and at least this share of its own are toxic.
 MIN_SUPPORT, MIN_PRECISION = 2.5, 0.7
 
-_MAX_EXPLAINING_TERMS = 2_000
 # Chance puts fewer than one term in ten thousand into this many unrelated toxic documents and no clean one.
 _COMPANION_SUPPORT, _COMPANION_CONTEXTS, _COMPANION_PRECISION = 5, 3, 0.8
 _STEPS, _STEP_SIZE, _L1, _L2 = 500, 2.0, 0.25, 0.01
 
 
 class Examples(NamedTuple):
-    """The distinct feature sets of a sample. ``example`` and ``feature`` list their members pair by pair."""
+    """The distinct feature sets of a sample. ``example`` and ``feature`` list their members pair by pair.
+
+    ``groups`` and ``toxic_groups`` are ``documents`` and ``toxic`` with each group of copies counted once.
+    """
 
     example: np.ndarray
     feature: np.ndarray
     votes: np.ndarray
     documents: np.ndarray
     toxic: np.ndarray
+    groups: np.ndarray
+    toxic_groups: np.ndarray
 
 
 def induce_voters(examples: Examples, reader: FeatureReader) -> list[Voter]:
@@ -46,19 +50,23 @@ def induce_voters(examples: Examples, reader: FeatureReader) -> list[Voter]:
 
 
 def _explaining_features(examples: Examples, reader: FeatureReader, names: list[str]) -> list[int]:
-    """Term after term, each for the toxic documents that nothing explains yet, less twice its clean ones."""
-    example, feature, votes, documents, toxic = examples
+    """Term after term, each for the toxic documents that nothing explains yet, less twice its clean ones.
+
+    Terms are ranked with each group of copies counted once, and taken until none explains enough documents.
+    """
+    example, feature, votes, documents, toxic, groups, toxic_groups = examples
     # Of two terms that explain the same documents, the longer claims less about unseen ones.
     preference = np.array([-1 / (len(name.rstrip("+")) + 100) if name else -np.inf for name in names])
-    gain_of_example = np.where(first_guess(votes, reader.voters) < 0.5, 3 * toxic - 2 * documents, 0)
-    chosen = []
-    while len(chosen) < _MAX_EXPLAINING_TERMS:
-        gains = np.bincount(feature, gain_of_example[example], reader.width) + preference
-        if gains.max() < MIN_SUPPORT:
-            break
-        chosen.append(gains.argmax())
-        gain_of_example[example[feature == chosen[-1]]] = 0
-    return chosen
+    gain_of_example, merit_of_example = 3 * toxic - 2 * documents, 3 * toxic_groups - 2 * groups
+    is_open, chosen = first_guess(votes, reader.voters) < 0.5, []
+    while True:
+        example, feature = example[is_open[example]], feature[is_open[example]]
+        gains, merits = (np.bincount(feature, of[example], reader.width) for of in (gain_of_example, merit_of_example))
+        qualified = np.flatnonzero((gains + preference >= MIN_SUPPORT) & (merits > 0))
+        if not len(qualified):
+            return chosen
+        chosen.append(qualified[(merits + preference)[qualified].argmax()])
+        is_open[example[feature == chosen[-1]]] = False
 
 
 def _companions(examples: Examples, known: np.ndarray) -> np.ndarray:
@@ -66,7 +74,7 @@ def _companions(examples: Examples, known: np.ndarray) -> np.ndarray:
 
     The words of a much-copied toxic text always have the same company, and are not taken.
     """
-    example, feature, _, documents, toxic = examples
+    example, feature, documents, toxic = examples.example, examples.feature, examples.groups, examples.toxic_groups
     marks = np.random.default_rng(0).integers(1, 2**32, len(known)) * known
     _, context = np.unique(np.bincount(example, marks[feature], len(toxic)), return_inverse=True)
     pairs, pair = np.unique(feature.astype(np.int64) << 32 | context[example], return_inverse=True)
@@ -78,7 +86,7 @@ def _companions(examples: Examples, known: np.ndarray) -> np.ndarray:
 
 def fit_classifier(examples: Examples, width: int) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, by proximal AdaGrad. The L1 penalty leaves idle terms at exactly 0."""
-    example, feature, _, documents, toxic = examples
+    example, feature, _, documents, toxic, *_ = examples
     weights, squares = np.zeros(width), np.ones(width)
     bias = float(np.log((toxic.sum() + 1) / (documents.sum() - toxic.sum() + 9)))
     for _ in range(_STEPS if len(documents) else 0):

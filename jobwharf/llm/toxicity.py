@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.llm.arrays import list_parts, offsets_of, portions, text_slices
+from jobwharf.llm.copy_weights import with_copy_weights
 from jobwharf.llm.frames import bounded_sample, whole_text
 from jobwharf.llm.label_model import LabelModel, sigmoid
 from jobwharf.llm.term_learning import MIN_PRECISION, MIN_SUPPORT, Examples, fit_classifier, induce_voters
@@ -24,6 +25,8 @@ from jobwharf.storage import write_and_read
 # The counts of all vote patterns are collected, and every voter can double their number.
 MAX_VOTERS = 16
 
+_COUNTS = ("documents", "toxic", "groups", "toxic_groups")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -39,13 +42,13 @@ class ToxicityModel:
         labels: DataFrame | None = None,
         voters: Sequence[Voter] = DEFAULT_VOTERS,
         max_training_rows: int = 50_000,
-        max_terms: int = 10_000,
     ) -> ToxicityModel:
         """Learn from ``docs`` (``doc_id``, ``text``) and from any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
         Labels add voters, made of the words and stems that explain toxic documents which ``voters`` miss, and
         they anchor the label model. That model is fitted to the votes of all documents. The added voters and the
-        classifier are each fitted on at most ``max_training_rows`` labelled documents, over ``max_terms`` terms.
+        classifier are each fitted on at most ``max_training_rows`` labelled documents, over any number of terms.
+        In choosing terms, the exact and near copies of a text count as one document.
 
         Null labels, and labels without a document, are ignored; contradicting ones are averaged. Without any
         labels the voters alone decide, and without any documents the classifier calls everything clean.
@@ -56,14 +59,14 @@ class ToxicityModel:
         labels = docs.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
         verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
         verdicts = write_and_read(verdicts.agg(F.avg(F.col("toxic").cast("int")).alias("target")))
-        voters = [*voters, *_induce_voters(_training_sample(docs, verdicts, max_training_rows), voters, max_terms)]
+        voters = [*voters, *_induce_voters(_training_sample(docs, verdicts, max_training_rows), voters)]
 
         votes = write_and_read(_read_features(docs, FeatureReader(voters)).select("doc_id", "votes"))
         label_model = _fit_label_model(votes.join(verdicts, "doc_id", "left"), voters)
 
         posteriors = votes.select("doc_id", _posterior("votes", label_model).alias("target"))
         sample = _training_sample(docs, posteriors, max_training_rows)
-        reader = FeatureReader(voters, _telling_terms(sample, max_terms))
+        reader = FeatureReader(voters, _collect_terms(_telling_terms(sample).where("is_widespread")))
         return cls(reader, label_model, *fit_classifier(_collect_examples(sample, reader), reader.width))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -86,9 +89,9 @@ class ToxicityModel:
 
 
 def _training_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataFrame:
-    """The ``text`` and ``target`` of at most ``max_rows`` ids."""
+    """The ``text`` and ``target`` of at most ``max_rows`` ids, and a ``weight`` that sums to 1 over copies."""
     chosen = bounded_sample(targets, "doc_id", max_rows).groupBy("doc_id").agg(F.avg("target").alias("target"))
-    return docs.join(F.broadcast(write_and_read(chosen)), "doc_id").select("text", "target")
+    return with_copy_weights(docs.join(F.broadcast(write_and_read(chosen)), "doc_id").select("text", "target"))
 
 
 def _read_features(docs: DataFrame, reader: FeatureReader) -> DataFrame:
@@ -104,38 +107,69 @@ def _read_features(docs: DataFrame, reader: FeatureReader) -> DataFrame:
     return docs.mapInArrow(read, f"{docs.drop('text').schema.toDDL()}, votes long, features array<int>")
 
 
-def _exact_sum(column: str) -> Column:
-    """A sum that does not depend on the order of the rows, so that reruns train the same model."""
-    return F.sum(F.round(F.col(column) * 1024).cast("long")) / 1024
+def _with_counts(sample: DataFrame) -> DataFrame:
+    """Each ``text`` with what it adds to the counts. Their sums are exact, so that reruns train the same model."""
+    toxic, weight = F.round(F.col("target") * 1024) / 1024, F.col("weight")
+    return sample.select("text", F.lit(1.0), toxic, weight, toxic * weight).toDF("text", *_COUNTS)
+
+
+def _sum_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that occur mostly in toxic documents, by falling excess of those over clean ones."""
+def _telling_terms(sample: DataFrame) -> DataFrame:
+    """Every ``term`` that occurs mostly in toxic documents. It ``is_widespread`` if that holds with copies as one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches):
             text, term, vocabulary = find_terms(rows["text"])
-            toxic = np.bincount(term, np.round(rows["target"].to_numpy() * 1024)[text]) / 1024
-            yield pa.record_batch({"term": vocabulary, "documents": np.bincount(term), "toxic": toxic})
+            sums = {name: pa.array(np.bincount(term, rows[name].to_numpy()[text]), pa.float64()) for name in _COUNTS}
+            yield pa.record_batch({"term": vocabulary, **sums})
+
+    def is_telling(toxic: str, total: str) -> Column:
+        return F.col(toxic) >= F.greatest(F.lit(MIN_SUPPORT), F.col(total) * MIN_PRECISION)
+
+    counts = _with_counts(sample).mapInArrow(count, "term string" + "".join(f", {name} double" for name in _COUNTS))
+    telling = _sum_counts(counts, "term").where(is_telling("toxic", "documents"))
+    return telling.select("term", is_telling("toxic_groups", "groups").alias("is_widespread"))
+
 
-    counts = sample.mapInArrow(count, "term string, documents long, toxic double").groupBy("term")
-    totals = counts.agg(F.sum("documents").alias("documents"), _exact_sum("toxic").alias("toxic"))
-    telling = totals.where(F.col("toxic") >= F.greatest(F.lit(MIN_SUPPORT), F.col("documents") * MIN_PRECISION))
-    return [row.term for row in telling.orderBy(F.expr("documents - 2 * toxic"), "term").limit(max_terms).collect()]
+def _collect_terms(terms: DataFrame) -> list[str]:
+    return terms.select("term").toArrow()["term"].to_pylist()
 
 
 def _collect_examples(sample: DataFrame, reader: FeatureReader) -> Examples:
-    alike = _read_features(sample, reader).groupBy("features", "votes")
-    counted = alike.agg(F.count("*").alias("documents"), _exact_sum("target").alias("toxic"))
+    counted = _sum_counts(_read_features(_with_counts(sample), reader), "features", "votes")
     table = counted.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
     features, offsets = list_parts(table["features"].combine_chunks())
     example = np.repeat(np.arange(table.num_rows), np.diff(offsets))
-    return Examples(example, features.to_numpy(), *(table[name].to_numpy() for name in ("votes", "documents", "toxic")))
+    return Examples(example, features.to_numpy(), *(table[name].to_numpy() for name in ("votes", *_COUNTS)))
 
 
-def _induce_voters(sample: DataFrame, voters: Sequence[Voter], max_terms: int) -> list[Voter]:
-    reader = FeatureReader(voters, _telling_terms(sample, max_terms))
-    return induce_voters(_collect_examples(sample, reader), reader)
+def _induce_voters(sample: DataFrame, voters: Sequence[Voter]) -> list[Voter]:
+    """Learn from the widespread terms, then add those of the toxic documents still unexplained until none is left.
+
+    The words of a much-copied text are thus read only if nothing else accounts for it.
+    """
+    telling = write_and_read(_telling_terms(sample))
+    reader = FeatureReader(voters, _collect_terms(telling.where("is_widespread")))
+    while True:
+        learned = induce_voters(_collect_examples(sample, reader), reader)
+        missed = _unexplained(sample.where(F.col("target") > 0), FeatureReader([*voters, *learned]))
+        more = _collect_terms(telling.join(_telling_terms(missed), "term", "left_semi"))
+        if set(more) <= set(reader.terms):
+            return learned
+        reader = FeatureReader(voters, reader.terms + more)
+
+
+def _unexplained(docs: DataFrame, reader: FeatureReader) -> DataFrame:
+    """The rows that the reader's voters take for clean."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in portions(batches):
+            yield rows.filter(pa.array(first_guess(reader.read(rows["text"])[0], reader.voters) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _fit_label_model(votes: DataFrame, voters: Sequence[Voter]) -> LabelModel:

@@ -1,6 +1,7 @@
 """Weak supervision, by held-out accuracy and on votes of known origin. The abusive lines are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,17 @@ def chatter(count, seed=1):
     return [" ".join(draw.choices(words, k=draw.randrange(5, 60))) for _ in range(count)]
 
 
+def gibberish(count, seed):
+    """Words that are made up for the tests."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def train_on(spark, clean, toxic):
+    labels = [(number, int(number >= len(clean))) for number in range(len(clean) + len(toxic))]
+    return ToxicityModel.train(texts_frame(spark, clean + toxic), frame(spark, LABELS, labels))
+
+
 def scores(spark, model, texts):
     rows = records(model.score(texts_frame(spark, texts)))
     return [row["score"] for row in sorted(rows, key=lambda row: row["doc_id"])]
@@ -97,6 +109,23 @@ def test_labels_add_stems_but_not_the_other_words_of_a_much_copied_text(spark):
     assert unseen_form > 0.5 > bystander
 
 
+def test_copies_of_long_toxic_texts_crowd_out_no_stem_and_taint_no_bystander(spark):
+    slang = [f"{text} zorbl{ending}" for text, ending in zip(chatter(30, seed=2), ["ax", "ing", "ed", "ut", "o"] * 6)]
+    rant, spam = ["idiot", *gibberish(19_999, seed=3)], " ".join(gibberish(2_000, seed=4))
+    near_copies = [" ".join(rant[:cut] + rant[cut + 20 :]) for cut in range(500, 20_000, 1_000)]
+    model = train_on(spark, chatter(300), slang + near_copies + [" ".join(rant)] * 20 + [spam] * 10)
+    toxic, clean = ["a Zorblish river", " ".join(rant), spam], ["green bread", " ".join(rant[1:400])]
+    assert [score >= 0.5 for score in scores(spark, model, toxic + clean)] == [True] * 3 + [False] * 2
+
+
+def test_any_number_of_abusive_words_is_learned(spark):
+    words = gibberish(2_500, seed=5)
+    model = train_on(spark, chatter(20_000), [f"{place} {word}" for word in words for place in ("a", "the", "over")])
+    votes, _, _ = model.reader.read(pa.array(words))
+    assert np.all(votes >> len(DEFAULT_VOTERS))
+    assert min(scores(spark, model, words)) >= 0.5
+
+
 def test_empty_tables_null_ids_repeats_and_clashing_columns(spark):
     docs = frame(spark, "doc_id bigint, text string", [(None, "hello"), (1, None), (1, None)])
     docs = with_columns_named(docs, "score votes target")
