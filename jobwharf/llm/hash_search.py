@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,9 +162,11 @@ class HashIndex:
     """A table of ``vec_id``, ``embedding`` and ``code``, with the coder that made the codes.
 
     Rows and queries have ``vec_id`` and ``embedding``; other columns are ignored. One takes no part if its id
-    is null, if its vector is null or zero or has a null or non-finite component, or if the vector's length is not
-    the commonest in the indexed table. A repeated row counts once, and queries that share an id share one
-    ranking. An empty table gives an index that finds nothing.
+    is null, or if its vector is null or zero or has a null or non-finite component. A repeated row counts once,
+    and queries that share an id share one ranking. An empty table gives an index that finds nothing.
+
+    A query meets the rows of its own length. The coder is learned for the commonest one. Vectors of any other
+    length all have the code 0, and so are searched exhaustively.
     """
 
     rows: DataFrame
@@ -199,7 +202,8 @@ class HashIndex:
             if not asking.num_rows or not stored.num_rows:
                 return schema.empty_table()
             block = _Block(stored, coder)
-            found = (block.search(some, k, radius) for some in asking.to_batches(_QUERIES_AT_ONCE))
+            reach = radius if len(stored["embedding"][0]) == len(coder.centre) else 0
+            found = (block.search(some, k, reach) for some in asking.to_batches(_QUERIES_AT_ONCE))
             return pa.Table.from_batches([pa.record_batch(columns, schema) for columns in found])
 
         columns = "query_id long, vec_id long, score double"
@@ -232,7 +236,10 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _with_codes(rows: DataFrame, coder: Coder) -> DataFrame:
     @F.arrow_udf("array<smallint>")
     def code(vectors: pa.Array) -> pa.Array:
-        codes = coder.encode(matrix_of(vectors))
+        fits = pc.list_value_length(vectors).to_numpy() == len(coder.centre)
+        codes = np.zeros((len(vectors), coder.projection.shape[1] // _SUBSTRING_BITS), np.int16)
+        if fits.any():
+            codes[fits] = coder.encode(matrix_of(vectors.filter(fits)))
         return pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1]).cast(pa.list_(pa.int16()))
 
-    return _usable(rows).where(F.size("embedding") == len(coder.centre)).withColumn("code", code("embedding"))
+    return _usable(rows).withColumn("code", code("embedding"))

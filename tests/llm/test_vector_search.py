@@ -96,6 +96,17 @@ def test_recall_on_clustered_vectors_with_an_index_fitted_on_a_sample(clustered)
     assert index.recall(rows.where("vec_id % 20 = 0"), k=10) >= 0.9
 
 
+def test_approximate_search_serves_vectors_of_every_length(spark):
+    random = np.random.default_rng(4)
+    vectors = [random.normal(size=length) for length in [8, 8, 3, 20] * 20]
+    rows = vectors_frame(spark, enumerate(vector.tolist() for vector in vectors))
+    expected = []
+    for query, asked in enumerate(vectors):
+        distances = [np.linalg.norm(vector - asked) if len(vector) == len(asked) else math.inf for vector in vectors]
+        expected += ranked(query, distances, 5)
+    assert_rows(HashIndex.build(rows).search(rows, k=5, block_rows=30).drop("score"), expected)
+
+
 def test_approximate_search_of_odd_rows(spark):
     usable = [(1, [3.0, 4.0]), (2, [3.0, 5.0]), (2, [3.0, 5.0]), (3, [3.0, 3.0]), (4, [-3.0, -4.0])]
     rows = vectors_frame(spark, [*usable, (5, [0.0, 0.0]), (6, [1.0]), (7, []), *UNUSABLE])
