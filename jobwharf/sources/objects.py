@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import stat
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -27,7 +28,7 @@ from jobwharf.operators.grouping import shuffle_partitions
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A path below the root. It is a folder that is still to be listed if it has no size.
+# A path below the root. If it has no size, it is a folder or has not been looked at yet.
 _ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
 _ENTRIES_AT_ONCE = 10_000
 _BODY_BYTES_AT_ONCE = 8 * 1_048_576
@@ -59,7 +60,7 @@ def _object_key_of(file_name: Column | str) -> Column:
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
     """The files in ``folders`` under ``root``, with their ``path`` below it. Hidden names are skipped.
 
-    The entries of each folder are dealt out to the tasks, which walk the subfolders among them.
+    The names in each folder are dealt out to the tasks, which look up the files and walk the subfolders among them.
     """
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"no such folder: {root}")
@@ -113,25 +114,36 @@ def _expand_folders(uri: str, to_any_depth: bool, batches: Iterator[pa.RecordBat
     def contents(folder: str) -> Iterator[tuple]:
         for name, size, micros in _children(store, posixpath.join(base, folder)):
             if not name.startswith((".", "_")):
-                path = posixpath.join(folder, name)
-                yield from contents(path) if size is None and to_any_depth else [(path, size, micros)]
+                yield posixpath.join(folder, name), size, micros
+
+    def files(path: str, size: int | None, micros: int | None) -> Iterator[tuple]:
+        if isinstance(store, fs.LocalFileSystem):
+            facts = os.stat(posixpath.join(base, path))
+            size, micros = None if stat.S_ISDIR(facts.st_mode) else facts.st_size, facts.st_mtime_ns // 1000
+        if size is None:
+            for entry in contents(path):
+                yield from files(*entry)
+        else:
+            yield path, size, micros
 
     def entries() -> Iterator[tuple]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from contents(entry["path"]) if entry.get("size_bytes") is None else [tuple(entry.values())]
+                yield from files(*entry.values()) if to_any_depth else contents(entry["path"])
 
     for some in batched(entries(), _ENTRIES_AT_ONCE):
         yield pa.record_batch(list(zip(*some)), _ENTRY)
 
 
 def _children(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
-    """The name, size and time of what lies directly in a folder. Only a mounted one can be read bit by bit."""
+    """The names directly in a folder, with size and time where listing gives them anyway, as on an object store.
+
+    Only a mounted folder can be read bit by bit.
+    """
     if not isinstance(store, fs.LocalFileSystem):
         for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
             yield (info.base_name, info.size, info.mtime_ns // 1000) if info.is_file else (info.base_name, None, None)
     elif os.path.isdir(folder):
         with os.scandir(folder) as found:
             for entry in found:
-                facts = entry.stat()
-                yield entry.name, None if entry.is_dir() else facts.st_size, facts.st_mtime_ns // 1000
+                yield entry.name, None, None

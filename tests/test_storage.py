@@ -3,13 +3,14 @@
 import os
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.sinks.objects import write_objects
 from jobwharf.sinks.tables import KeyedTable, Table
-from jobwharf.sources.objects import list_objects, read_objects
+from jobwharf.sources.objects import _expand_folders, list_objects, read_objects
 from tests.support import assert_rows, at, frame
 
 SCHEMA = "key string, value int"
@@ -100,6 +101,15 @@ def test_the_listing_is_spread_over_the_tasks(spark, tmp_path):
     assert sum(counts) == 200 and max(counts) < 70
 
 
+def test_the_files_of_a_flat_folder_are_looked_up_only_after_they_are_dealt_out(tmp_path):
+    (tmp_path / "a.json").touch()
+    names = list(_expand_folders(tmp_path.as_uri(), False, [pa.record_batch({"path": [""]})]))
+    (tmp_path / "a.json").write_text("12345")
+    os.utime(tmp_path / "a.json", (1, 1))
+    (files,) = _expand_folders(tmp_path.as_uri(), True, names)
+    assert files.to_pylist() == [{"path": "a.json", "size_bytes": 5, "micros": 1_000_000}]
+
+
 def test_staged_tables_go_when_their_scope_ends_and_leave_the_settings_alone(spark):
     settings = spark.conf.getAll
     outside = storage.write_and_read(spark.range(3))
