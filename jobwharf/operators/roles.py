@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobwharf.functions.slips import MISSING_LETTER_COST, SWAP_COST, TOLERANCE, WRONG_LETTER_COST, slip_count
 from jobwharf.functions.text import is_blank
 from jobwharf.functions.titles import WORD_CHARACTERS, TitleTerms, role_candidates
 from jobwharf.operators.graph import follow_pointers
@@ -13,10 +14,6 @@ from jobwharf.storage import write_and_read
 
 # A spelling is taken for a slip of one that is at least this many times as common.
 _SLIP_RATIO = 4
-# A slip may cost this share of a spelling's length. Swapped letters seldom make another word, while a wrong one
-# often does, as in baker and maker.
-_TOLERANCE = 0.25
-_SWAP_COST, _MISSING_LETTER_COST, _WRONG_LETTER_COST = 1.0, 1.75, 2.0
 
 
 def role_families(postings: DataFrame, terms: TitleTerms = TitleTerms()) -> DataFrame:
@@ -28,7 +25,7 @@ def role_families(postings: DataFrame, terms: TitleTerms = TitleTerms()) -> Data
     titles = postings.where(~is_blank("job_title")).groupBy("job_title").agg(F.count("*").alias("postings"))
     roles = _with_roles(_with_words_mended(titles), terms)
     # Without its spaces, 'front end' is 'frontend'.
-    members = write_and_read(_with_meant(roles.withColumn("spelling", F.replace("role", F.lit(" ")))))
+    members = write_and_read(_with_meant(roles.withColumn("spelling", F.replace("role", F.lit(" "))), "role"))
 
     wordings = members.groupBy("meant", "role").agg(F.sum("postings").alias("postings"), F.count("*").alias("titles"))
     families = wordings.groupBy("meant").agg(
@@ -63,15 +60,28 @@ def _with_roles(titles: DataFrame, terms: TitleTerms) -> DataFrame:
     return weighed.groupBy("number", "job_title", "postings").agg(F.max_by("role", merit).alias("role"))
 
 
-def _with_meant(rows: DataFrame) -> DataFrame:
-    """Add ``meant``: a far commoner ``spelling`` that is a slip of the keyboard away, or else the row's own."""
+def _with_meant(rows: DataFrame, wording: str = "spelling") -> DataFrame:
+    """Add ``meant``: a far commoner ``spelling`` that is some slips of the keyboard away, or else the row's own.
+
+    The column ``wording`` has the spelling with its spaces.
+    """
     rows = write_and_read(rows)
-    fixes = _spelling_fixes(rows.groupBy("spelling").agg(F.sum("postings").alias("postings")))
+    usual = F.max_by(wording, F.struct("postings", wording)).alias("wording")
+    fixes = _spelling_fixes(write_and_read(rows.groupBy("spelling").agg(F.sum("postings").alias("postings"), usual)))
     fixed = join_lookup(rows, fixes, ["spelling"], spread_by=["number"], how="left", lookup_rows=fixes.count())
     return fixed.withColumn("meant", F.coalesce("meant", "spelling"))
 
 
 def _spelling_fixes(spellings: DataFrame) -> DataFrame:
+    """Each mistyped ``spelling`` and the one ``meant``. One slip is likelier than several, and then the commonest."""
+    offers = _one_slip_away(spellings).withColumn("slips", F.lit(1)).unionByName(_several_slips_away(spellings))
+    target = F.max_by("best.spelling", F.struct(-F.col("slips"), "best")).alias("target")
+    slips = offers.groupBy(F.col("spelling").alias("node")).agg(target)
+    # Counts grow fourfold with every hop, so no chain of slips loops or has more hops than this.
+    return follow_pointers(slips, [], max_hops=32).select("node", "target").toDF("spelling", "meant")
+
+
+def _one_slip_away(spellings: DataFrame) -> DataFrame:
     """Two spellings are a slip apart if dropping at most one character from each makes them equal.
 
     They meet on those shortened forms, and only the commonest of each form is offered, so no pairs are built.
@@ -79,19 +89,51 @@ def _spelling_fixes(spellings: DataFrame) -> DataFrame:
     forms = spellings.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("spelling") + 1)))
     forms = forms.select("spelling", "postings", F.xxhash64(F.overlay("spelling", F.lit(""), "cut", 1)).alias("form"))
     offers = with_group_totals(forms, ["form"], ["spelling"], best=(F.max, F.struct("postings", "spelling")))
-    is_close = _slip_cost(F.col("spelling"), F.col("best.spelling")) <= _TOLERANCE * F.length("best.spelling")
-    slips = (
-        offers.where((F.col("best.postings") >= _SLIP_RATIO * F.col("postings")) & is_close)
-        .groupBy(F.col("spelling").alias("node"))
-        .agg(F.max("best").getField("spelling").alias("target"))
+    is_close = _slip_cost(F.col("spelling"), F.col("best.spelling")) <= TOLERANCE * F.length("best.spelling")
+    is_commoner = F.col("best.postings") >= _SLIP_RATIO * F.col("postings")
+    return offers.where(is_commoner & is_close).select("spelling", "best")
+
+
+def _several_slips_away(spellings: DataFrame) -> DataFrame:
+    """Every far commoner spelling within the tolerance, as ``best``, with the number of ``slips`` to it.
+
+    It is cut into one segment more than it may have slips. A character lies between the segments, so that no swap
+    spoils two of them. One segment therefore stands in the mistyped spelling too, close to its own place.
+    """
+    stride = int(SWAP_COST / TOLERANCE)
+
+    def segments(rows: DataFrame, step: int) -> DataFrame:
+        letters = F.array_join(F.sort_array(F.split("spelling", "")), "")
+        padded = F.concat(F.lit(" "), "spelling", F.lit(" " * stride))
+        places = F.explode(F.sequence(F.lit(1), F.length("spelling") + 1, F.lit(step)))
+        placed = rows.withColumn("letters", letters).withColumn("place", places)
+        segment = F.substring(padded, F.col("place"), stride - 1)
+        return placed.withColumn("segment", F.xxhash64(segment, F.regexp_count("wording", F.lit(" "))))
+
+    common = spellings.where((F.col("postings") >= _SLIP_RATIO) & (TOLERANCE * F.length("spelling") >= 2 * SWAP_COST))
+    other = F.struct("postings", "spelling", "wording", "letters", "place").alias("other")
+    lookup = segments(common, stride).select("segment", other)
+    met = join_lookup(segments(spellings, 1), lookup, ["segment"], spread_by=["spelling"], lookup_rows=lookup.count())
+
+    allowance = TOLERANCE * F.length("other.spelling")
+    # No slip changes the sorted letters by more than it costs.
+    near = met.where(
+        (F.col("other.postings") >= _SLIP_RATIO * F.col("postings"))
+        & (F.abs(F.col("place") - F.col("other.place")) * MISSING_LETTER_COST <= allowance)
+        & (F.abs(F.length("spelling") - F.length("other.spelling")) * MISSING_LETTER_COST <= allowance)
+        & (F.levenshtein("letters", "other.letters") <= allowance)
     )
-    # Counts grow fourfold with every hop, so no chain of slips loops or has more hops than this.
-    return follow_pointers(slips, [], max_hops=32).select("node", "target").toDF("spelling", "meant")
+    best = F.struct("other.postings", "other.spelling").alias("best")
+    pairs = near.select("spelling", "postings", "wording", best, F.col("other.wording").alias("meant")).distinct()
+    counted = pairs.withColumn("slips", slip_count("wording", "meant"))
+    # The same slips seldom come together twice, so a spelling that recurs must be rarer with each of them.
+    is_rare = F.col("best.postings") / F.pow(F.lit(_SLIP_RATIO), "slips") >= F.col("postings") - 1
+    return counted.where((F.col("slips") > 1) & is_rare).select("spelling", "best", "slips")
 
 
 def _slip_cost(typed: Column, meant: Column) -> Column:
     return (
-        F.when(F.length(typed) != F.length(meant), _MISSING_LETTER_COST)
-        .when(F.sort_array(F.split(typed, "")) == F.sort_array(F.split(meant, "")), _SWAP_COST)
-        .otherwise(_WRONG_LETTER_COST)
+        F.when(F.length(typed) != F.length(meant), MISSING_LETTER_COST)
+        .when(F.sort_array(F.split(typed, "")) == F.sort_array(F.split(meant, "")), SWAP_COST)
+        .otherwise(WRONG_LETTER_COST)
     )

@@ -139,6 +139,23 @@ def test_role_families_read_every_segment_of_titles_of_any_length(spark):
     assert_rows(found.select("job_title", "family"), families.items())
 
 
+def test_role_families_bridge_as_many_slips_as_the_length_allows(spark):
+    # The misspellings are made up for the test.
+    common = ["Telecommunications Engineer", "Technical Product Manager", "Environmental Biologist", "Receptionist"]
+    families = {
+        **{title: title.lower() for title in common},
+        "Telecommunications Emgineor": "telecommunications engineer",
+        "Tolecommumicatiobs Engineer": "telecommunications engineer",
+        "Ercpetionits": "receptionist",
+        "Ricepteonist": "ricepteonist",
+        "Technical Project Manager": "technical project manager",
+        "Environmental Geologist": "environmental geologist",
+    }
+    titles = [*families, *common * 20, *["Environmental Geologist"] * 3]
+    found = roles.role_families(frame(spark, "job_title string", [(title,) for title in titles]))
+    assert_rows(found.select("job_title", "family"), families.items())
+
+
 def test_role_families_cover_every_title_with_few_families(spark, data_dir):
     rows = records(queries.role_families(spark, data_dir))
     titled = [row for row in stored_records(data_dir, "raw_postings") if (row["job_title"] or "").strip()]
