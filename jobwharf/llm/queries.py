@@ -1,16 +1,19 @@
 """The corpus operators bound to a data folder, with the settings that they run under in production.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+(vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text), each as
+``<name>.parquet``.
 """
 
 from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobwharf.llm.conversations import repair_conversations, repaired_turns
 from jobwharf.llm.exact_search import top_inner_products
 from jobwharf.llm.frames import whole_text, word_count
 from jobwharf.llm.hash_search import HashIndex
@@ -18,17 +21,24 @@ from jobwharf.llm.jaccard_join import JaccardJoin
 from jobwharf.llm.mixing import mix_sources, prose_quality
 from jobwharf.llm.piece_model import PieceModel
 from jobwharf.llm.pieces import decode_pieces, encode_pieces
+from jobwharf.llm.sharding import assign_shards
 from jobwharf.llm.surrogates import replace_personal_data
 from jobwharf.llm.token_counts import count_tokens
 from jobwharf.llm.toxicity import ToxicityModel
 from jobwharf.llm.vectors import is_finite_vector
 from jobwharf.llm.warc import read_archive, write_archive
+from jobwharf.llm.whitening import Whitening
+from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.ordering import with_position
 from jobwharf.storage import scratch_dir, write_and_read
 
 SURROGATE_KEY_SETTING = "spark.jobwharf.surrogates.secret"
 TOXIC_FROM = 0.5
 CONTEXT_TOKENS = 1024
+WHITENED_COMPONENTS = 8
+SHARDS = 24
+# A record in a shard is its text and a length of this many bytes.
+RECORD_HEADER_BYTES = 8
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,3 +138,63 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors that the hash index finds for every 100th one."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return HashIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's turns after its cheapest repair."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on each of the eight leading components, with that component's share of the variance.
+
+    Entries are taken in fixed point, in steps of 1/1024 around 100,000. That makes ``deviation`` exact: the squared
+    distance from the mean, times ``n`` squared, or null beyond the range of a long.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 1024) + 100_000)
+    fixed = vectors.select("vec_id", steps.alias("embedding"), F.size("embedding").alias("length"))
+    whitening = Whitening.fit(fixed, WHITENED_COMPONENTS)
+    whitened = write_and_read(whitening.transform(fixed))
+
+    fits = _describe_fits(whitening, whitened)
+    described = join_lookup(whitened, fits, ["length"], ["vec_id"], lookup_rows=len(whitening.by_length))
+    offsets = F.zip_with("embedding", "sums", lambda entry, total: F.col("n") * entry - total)
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    listed = described.withColumn("deviation", deviation).select("*", F.posexplode("whitened").alias("axis", "value"))
+    return listed.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("explained", "axis").alias("explained"),
+        "identity_error",
+    )
+
+
+def _describe_fits(whitening: Whitening, whitened: DataFrame) -> DataFrame:
+    errors = whitening.identity_errors(whitened)
+    figures = {
+        "length": pa.array(whitening.by_length, pa.int32()),
+        "n": pa.array([fit.count for fit in whitening.by_length.values()], pa.int64()),
+        "explained": pa.array([fit.explained for fit in whitening.by_length.values()], pa.list_(pa.float64())),
+        "identity_error": pa.array([errors[length] for length in whitening.by_length], pa.float64()),
+    }
+    entries = whitened.select("length", F.posexplode("embedding"))
+    totals = entries.groupBy("length", "pos").agg(F.sum("col").alias("sum"))
+    sums = totals.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums"))
+    return sums.join(whitened.sparkSession.createDataFrame(pa.table(figures)), "length")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards of equally many rows, each with the corpus's mixture of sources.
+
+    Under that ``law`` one more shard would move rows between all of them, so there is no ``grown_shard``.
+    """
+    payload = F.coalesce("text", F.lit("")).cast("binary")
+    size, checksum = F.octet_length(payload).cast("long") + RECORD_HEADER_BYTES, F.crc32(payload)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sharded = assign_shards(docs.select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32")), SHARDS)
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
