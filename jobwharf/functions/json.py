@@ -22,6 +22,9 @@ POSTING = f"struct<{strings(TEXT_FIELDS)}, scraped_at variant>"
 # How JSON is written: with its nulls, and with times in UTC and to the microsecond.
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# How the library's own JSON is read back: strings of any length, and an error rather than a row of nulls.
+READ_OPTIONS = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+
 # A text field that is no string would come out of a variant respelled, as 1000.0 for 1e3. An escaped letter
 # could hide the name of such a field.
 _NEEDS_SOURCE = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*+:\s*+[^"n]|\\u00[5-7]'
@@ -36,14 +39,15 @@ def _parsed(rows: DataFrame, text: Column, wants_source: Column, array_member: C
     is_whole = member("document", "$[1]", "string").eqNullSafe(mark)
     read = with_computed(parsed, _source=read_source(F.when(~is_whole | wants_source, text), array_member))
     document = F.when(is_whole, member("document", "$[0]")).otherwise(F.try_parse_json("_source.head"))
-    return read.withColumn("document", document)
+    return read.withColumns({"document": document, "long_texts": F.col("_source.long_texts")})
 
 
 def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     """Add ``document``: the value that ``text`` holds, or null unless all of it is one valid JSON value.
 
-    Of a repeated name the last counts. This is for records: it must fit one variant, of 128 MB, and a string of
-    over 16 million characters reads as null. Only the texts that Spark's parser refuses reach Python.
+    Of a repeated name the last counts. Only the texts that Spark's parser refuses, for their size or depth, reach
+    Python. Of those, ``document`` holds what paths of up to two steps lead to, and a very long string lies beside it
+    in ``long_texts``, where ``in_full`` finds it.
     """
     return _parsed(rows, as_column(text), F.lit(False), F.lit(None)).drop("_source")
 
@@ -52,12 +56,17 @@ def with_elements(rows: DataFrame, text: Column | str, path: Column) -> DataFram
     """Add the ``document`` of a text of any size, and the ``elements`` of its array at ``$`` or ``$.name``.
 
     ``elements`` is null if no array is there. Each has its ``value``, and can be read by ``as_posting``, with
-    text fields of any length. ``document`` is for what lies beside the array.
+    text fields of any length, or else by ``as_text``. ``document`` is for what lies beside the array.
     """
     read = _parsed(rows, as_column(text), as_column(text).rlike(_NEEDS_SOURCE), path)
     values = F.coalesce(F.transform("_source.rests", F.try_parse_json), member("document", path, "array<variant>"))
-    texts = F.coalesce("_source.texts", F.array())
-    return read.withColumn("elements", F.arrays_zip(values.alias("value"), texts.alias("texts"))).drop("_source")
+    beside = (F.coalesce(f"_source.{name}", F.array()).alias(name) for name in ("texts", "sources"))
+    return read.withColumn("elements", F.arrays_zip(values.alias("value"), *beside)).drop("_source")
+
+
+def in_full(text: Column | str) -> Column:
+    """A name or string from a row's ``document`` or ``elements``, however long it is."""
+    return F.coalesce(F.try_element_at("long_texts", text), text)
 
 
 def member(value: Column | str, path: Column | str, data_type: str = "variant") -> Column:
@@ -104,5 +113,10 @@ def as_posting(element: Column | str) -> Column:
     return F.coalesce(texts.withField("scraped_at", member(value, "$.scraped_at")), member(value, "$", POSTING))
 
 
+def as_text(element: Column | str) -> Column:
+    """The JSON text of one of ``elements`` that is no object."""
+    return F.coalesce(as_column(element)["sources"], F.to_json(as_column(element)["value"]))
+
+
 def to_json_with_nulls(value: Column | str) -> Column:
     return F.to_json(value, WRITE_OPTIONS)

@@ -1,10 +1,11 @@
-"""A strict JSON reader without size limits, which keeps the source text of values. It runs in Arrow batches."""
+"""A strict JSON reader without limits of size or depth, which keeps the source text of values."""
 
 from __future__ import annotations
 
 import json
 import re
 import sys
+import uuid
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -18,17 +19,24 @@ from jobwharf.schemas import TEXT_FIELDS
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Lengths and a depth that are safely within the limits of Spark's variant parser.
-VARIANT_BYTES, _MAX_DIGITS, _MAX_DEPTH = 16_000_000, 1_000, 200
+# Lengths that are safely within the limits of Spark's variant parser.
+VARIANT_BYTES, _STRING_LENGTH, _NUMBER_LENGTH = 16_000_000, 10_000, 1_000
+# An outline holds the values that a path of up to this many steps reaches.
+PATH_STEPS = 2
 
 _READING = pa.struct(
     {
         "head": pa.string(),
         "rests": pa.list_(pa.string()),
         "texts": pa.list_(pa.struct(dict.fromkeys(TEXT_FIELDS, pa.string()))),
+        "sources": pa.list_(pa.string()),
+        "long_texts": pa.map_(pa.string(), pa.string()),
     }
 )
-_BETWEEN_VALUES = re.compile(r"[\s,:]*")
+_WHITE_SPACE = " \t\n\r"
+_GAP = re.compile(f"[{_WHITE_SPACE}]*")
+_BETWEEN_VALUES = re.compile(f"[{_WHITE_SPACE},:]*")
+_CLOSERS = {"[": "]", "{": "}"}
 
 
 class _Reader:
@@ -37,72 +45,146 @@ class _Reader:
     def __init__(self) -> None:
         self._decoder = json.JSONDecoder(object_pairs_hook=len, parse_int=len, parse_float=len, parse_constant=_refuse)
 
-    def read(self, text: str, path: str | None) -> dict | None:
+    def take_apart(self, text: str | None, path: str | None) -> tuple[str | None, list[str] | None]:
+        """A valid document without the elements of its array at ``path``, and those elements if it has that array."""
+        text = (text or "").strip(_WHITE_SPACE)
         try:
-            self._decoder.decode(text)
-        except (ValueError, RecursionError):
-            return None
-        text = text.strip()
-        members, name = self._members(text), (path or "").removeprefix("$.")
-        array = text if path == "$" else members.get(name, "") if members and path else ""
-        if not array.startswith("["):
-            return {"head": self._tamed(text)}
-        elements = [self._lift_texts(element) for element in self._parts(array)]
-        head = "[]" if members is None else self._tamed_object(members | {name: "[]"})
-        return {"head": head, "rests": [rest for rest, _ in elements], "texts": [texts for _, texts in elements]}
-
-    def _lift_texts(self, element: str) -> tuple[str, dict | None]:
-        members = self._members(element)
-        if members is None:
-            return self._tamed(element), None
-        texts = {name: _text_of(members.pop(name, "null")) for name in TEXT_FIELDS}
-        return self._tamed_object(members), texts
-
-    def _tamed(self, value: str, depth: int = 0) -> str:
-        """The value as Spark's parser takes it: no name twice, and null for what is too long or too deep."""
-        if depth > _MAX_DEPTH:
-            return "null"
-        if value.startswith("{"):
-            return self._tamed_object(self._members(value), depth)
-        if value.startswith("["):
-            return "[" + ",".join(self._tamed(element, depth + 1) for element in self._parts(value)) + "]"
-        return value if len(value) <= (VARIANT_BYTES if value.startswith('"') else _MAX_DIGITS) else "null"
-
-    def _tamed_object(self, members: Mapping[str, str], depth: int = 0) -> str:
-        pairs = (f"{json.dumps(name)}:{self._tamed(value, depth + 1)}" for name, value in members.items())
-        return "{" + ",".join(pairs) + "}"
-
-    def _members(self, value: str) -> dict[str, str] | None:
-        parts = self._parts(value)
+            if self._end_of(text, 0) < len(text):
+                return None, None
+        except ValueError:
+            return None, None
+        if path == "$" and text.startswith("["):
+            return "[]", list(self.parts(text))
+        name = (path or "").removeprefix("$.")
+        if path in (None, "$") or not (members := self.members(text) or {}).get(name, "").startswith("["):
+            return text, None
+        return _object_of(members | {name: "[]"}), list(self.parts(members[name]))
+
+    def members(self, value: str) -> dict[str, str] | None:
+        parts = self.parts(value)
         return {json.loads(name): member for name, member in zip(parts, parts)} if value.startswith("{") else None
 
-    def _parts(self, container: str) -> Iterator[str]:
+    def parts(self, container: str) -> Iterator[str]:
         """The elements of a valid array, or the names and values of a valid object in turn."""
         end = 1
         while (start := _BETWEEN_VALUES.match(container, end).end()) < len(container) - 1:
-            _, end = self._decoder.raw_decode(container, start)
+            end = self._end_of(container, start)
             yield container[start:end]
 
+    def _end_of(self, text: str, start: int) -> int:
+        """Where the value at ``start`` ends. Raises ValueError unless it is valid."""
+        try:
+            return self._decoder.raw_decode(text, start)[1]
+        except RecursionError:
+            return self._end_of_nested(text, start)
+
+    def _end_of_nested(self, text: str, at: int) -> int:
+        """The same with a stack of open containers, which no depth overflows."""
+        closers = []
+        while True:
+            if closer := _CLOSERS.get(text[at : at + 1]):
+                closers.append(closer)
+                at = _GAP.match(text, at + 1).end()
+                if not text.startswith(closer, at):
+                    at = self._start_of_value(text, at, closer)
+                    continue
+            else:
+                at = self._decoder.raw_decode(text, at)[1]
+            while text.startswith(closers[-1], at := _GAP.match(text, at).end()):
+                at += len(closers.pop())
+                if not closers:
+                    return at
+            at = self._start_of_value(text, _past(",", text, at), closers[-1])
+
+    def _start_of_value(self, text: str, at: int, closer: str) -> int:
+        if closer == "]":
+            return at
+        _past('"', text, at)
+        return _past(":", text, _GAP.match(text, self._decoder.raw_decode(text, at)[1]).end())
+
+
+class _Outlines:
+    """Respells values so that Spark's parser takes them. A long string is set aside, and a key stands in for it."""
+
+    def __init__(self, reader: _Reader, key_prefix: str) -> None:
+        self._reader, self._key_prefix = reader, key_prefix
+        self.long_texts: list[tuple[str, bytes]] = []
+
+    def of(self, value: str, steps: int = PATH_STEPS) -> str:
+        if value[0] in _CLOSERS and not steps:
+            return value[0] + value[-1]
+        if value[0] == "{":
+            return self.of_members(self._reader.members(value), steps)
+        if value[0] == "[":
+            return "[" + ",".join(self.of(element, steps - 1) for element in self._reader.parts(value)) + "]"
+        if value[0] != '"':
+            return value if len(value) <= _NUMBER_LENGTH else f"{float(value):.17e}".replace("inf", "1e999")
+        if len(value) <= _STRING_LENGTH:
+            return value
+        self.long_texts.append((f"{self._key_prefix}{len(self.long_texts)}", _text_of(value)))
+        return f'"{self.long_texts[-1][0]}"'
+
+    def of_members(self, members: Mapping[str, str], steps: int = PATH_STEPS) -> str:
+        pairs = (f"{self.of(json.dumps(name))}:{self.of(value, steps - 1)}" for name, value in members.items())
+        return "{" + ",".join(pairs) + "}"
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _past(character: str, text: str, at: int) -> int:
+    if not text.startswith(character, at):
+        raise ValueError(f"expected {character} at {at}")
+    return _GAP.match(text, at + 1).end()
+
+
+def _object_of(members: Mapping[str, str]) -> str:
+    return "{" + ",".join(f"{json.dumps(name)}:{value}" for name, value in members.items()) + "}"
+
+
 def _text_of(value: str) -> bytes | None:
     return None if value == "null" else (json.loads(value) if value.startswith('"') else value).encode(errors="replace")
 
 
+def _reading(reader: _Reader, key_prefix: str, text: str, path: str | None) -> dict | None:
+    head, elements = reader.take_apart(text, path)
+    if head is None:
+        return None
+    outlines, rests, texts, sources = _Outlines(reader, key_prefix), [], [], []
+    for element in elements or ():
+        members = reader.members(element)
+        is_object = members is not None
+        texts.append({name: _text_of(members.pop(name, "null")) for name in TEXT_FIELDS} if is_object else None)
+        rests.append(outlines.of_members(members) if is_object else outlines.of(element))
+        sources.append(None if is_object else element)
+    array = {} if elements is None else {"rests": rests, "texts": texts, "sources": sources}
+    return {"head": outlines.of(head), "long_texts": outlines.long_texts, **array}
+
+
 def read_source(text: Column, path: Column) -> Column:
     """A document, with its array at the ``path`` ``$`` or ``$.name`` taken apart if there is one; null if invalid.
 
-    ``texts`` has the text fields of each element, ``rests`` the JSON of each element without them, and ``head``
-    the JSON of the document with its array emptied. Of a repeated name the last counts.
+    Each element that is an object has its text fields in ``texts``, and any other its text in ``sources``.
+    ``rests`` has an outline of each element without those fields, and ``head`` one of the document with its array
+    emptied. ``long_texts`` maps the keys in these outlines to their strings. Of a repeated name the last counts.
     """
+    key_prefix = uuid.uuid4().hex
 
     @F.arrow_udf(from_arrow_type(_READING))
     def source_reading(texts: pa.Array, paths: pa.Array) -> pa.Array:
-        reader = _Reader()
-        pairs = zip(texts.to_pylist(), paths.to_pylist())
-        return pa.array([reader.read(each, at) if each else None for each, at in pairs], _READING)
+        reader, pairs = _Reader(), zip(texts.to_pylist(), paths.to_pylist())
+        return pa.array([_reading(reader, key_prefix, each, at) if each else None for each, at in pairs], _READING)
 
     return source_reading(F.make_valid_utf8(text), path.cast("string"))
+
+
+def element_sources(text: Column, path: Column) -> Column:
+    """The elements of the array at ``path`` exactly as they are written; null unless a valid document has one."""
+
+    @F.arrow_udf("array<string>")
+    def sources(texts: pa.Array, paths: pa.Array) -> pa.Array:
+        reader, pairs = _Reader(), zip(texts.to_pylist(), paths.to_pylist())
+        return pa.array([reader.take_apart(each, at)[1] for each, at in pairs], pa.list_(pa.string()))
+
+    return sources(F.make_valid_utf8(text), path)

@@ -67,7 +67,7 @@ def directory_entries(fetches: DataFrame, host: str = BOARD_HOST) -> DataFrame:
     slugs = F.filter(F.transform(entries, lambda entry: json.as_string(json.member(entry, "$.slug"))), is_filled)
     pages = run_pages(
         sources,
-        listed=F.when(F.forall(entries, json.is_object), slugs),
+        listed=F.when(F.forall(entries, json.is_object), F.transform(slugs, json.in_full)),
         linked=F.when(is_home, urls.company_slugs(link_hrefs("body"), min_length=2)),
     )
     runs = pages.groupBy("run_id").agg(F.max("listed").alias("listed"), F.max("linked").alias("linked"))

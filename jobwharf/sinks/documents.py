@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf import storage
-from jobwharf.functions.json import to_json_with_nulls
+from jobwharf.functions.json import READ_OPTIONS, to_json_with_nulls
 from jobwharf.sources.objects import file_name_of
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
@@ -74,14 +74,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def items_of(lines: DataFrame, schema: str) -> DataFrame:
-    """The ``file`` and the struct ``item`` of each item among ``read_lines``."""
-    item = F.from_json(F.substr("line", F.lit(2)), schema)
+    """The ``file`` and the struct ``item`` of each item among ``read_lines``. A damaged line is an error."""
+    item = F.from_json(F.substr("line", F.lit(2)), schema, READ_OPTIONS)
     return lines.where(F.substring("line", 1, 2).isin(" {", ",{")).select("file", item.alias("item"))
 
 
 def headers_of(lines: DataFrame, schema: str) -> DataFrame:
     """The ``file`` and the struct ``header`` of each envelope among ``read_lines``."""
-    header = F.from_json(F.concat("line", F.lit("]}")), schema)
+    header = F.from_json(F.concat("line", F.lit("]}")), schema, READ_OPTIONS)
     return lines.where(F.col("line").startswith("{")).select("file", header.alias("header"))
 
 

@@ -18,7 +18,7 @@ REQUIRED_ATTRIBUTES = ("job_title", "company_name", "description")
 
 
 def _tagged(value: str, path: str, tag: str) -> Column:
-    return json.as_string(json.member(value, f"{path}.{tag}"))
+    return json.in_full(json.as_string(json.member(value, f"{path}.{tag}")))
 
 
 def _numeral(text: Column) -> Column:
@@ -29,11 +29,11 @@ def _numeral(text: Column) -> Column:
 def decode_attributes(records: DataFrame) -> DataFrame:
     """One row per ``item_id`` and ``attribute`` tagged S or N, as ``text_value`` or ``number_value``."""
     members = F.explode(json.member("document", "$", "map<string, variant>")).alias("attribute", "value")
-    attributes = json.with_document(records, "item").select("item_id", members)
+    attributes = json.with_document(records, "item").select("item_id", "long_texts", members)
     tagged = with_computed(attributes, text_value=_tagged("value", "$", "S"), digits=_tagged("value", "$", "N"))
     number = F.when(F.isnull("text_value"), _numeral(F.col("digits")).try_cast("double"))
     return tagged.where("text_value is not null or digits is not null").select(
-        "item_id", "attribute", "text_value", number.alias("number_value")
+        "item_id", json.in_full("attribute").alias("attribute"), "text_value", number.alias("number_value")
     )
 
 

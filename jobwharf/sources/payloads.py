@@ -45,7 +45,7 @@ def request_entries(requests: DataFrame) -> DataFrame:
         F.isnotnull("posting").alias("is_posting"),
         *(f"posting.{name}" for name in TEXT_FIELDS),
         F.when(json.is_absent(time), F.col("received_at")).otherwise(json.as_time(time)).alias("scraped_at"),
-        F.when(F.isnull("posting"), F.coalesce("body", F.to_json("element.value"))).alias("content"),
+        F.when(F.isnull("posting"), F.coalesce("body", json.as_text("element"))).alias("content"),
     )
 
 

@@ -1,8 +1,10 @@
 """JSON at and beyond the limits of Spark's own parser. All bodies are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from jobwharf.sources import lake, payloads
+from jobwharf.sinks.documents import items_of, read_lines
+from jobwharf.sources import keyvalue, lake, payloads
 from tests.support import assert_rows, at, frame
 
 NOW = at("2024-05-01T10:00:00")
@@ -52,3 +54,38 @@ def test_a_lake_document_of_140_megabytes(spark):
     objects = spark.range(1).select(F.lit("raw_data/large.json").alias("object_key"), body.alias("body"))
     postings = lake.postings_of(lake.document_entries(lake.parse_documents(objects)))
     assert_rows(postings.agg(F.count("*"), F.sum(F.octet_length("description"))), [(1_401, 140_000_000)])
+
+
+def test_a_key_value_record_with_very_long_strings_and_names(spark):
+    before, after = f'{{"description": {{"S": "TEXT"}}, "{"n" * 60_000}": {{"N": "1.{"0" * 20_000}"}}}}'.split("TEXT")
+    item = F.concat(F.lit(before), F.repeat(F.col("id").cast("string"), 21_000_000), F.lit(after))
+    stored = spark.range(1).select(F.col("id").alias("item_id"), item.alias("item"))
+    attributes = keyvalue.decode_attributes(stored)
+    found = attributes.select(F.length("attribute"), F.octet_length("text_value"), "number_value")
+    assert_rows(found, [(11, 21_000_000, None), (60_000, None, 1.0)])
+    assert_rows(keyvalue.decode_postings(stored).select(F.octet_length("description")), [(21_000_000,)])
+
+
+def test_nesting_of_any_depth_is_validated(spark):
+    def nested(core):
+        return '[{"a": ' * 20_000 + core + " }]" * 20_000
+
+    valid = ["0", '"]"', "[ ]", '{ "b" : {}, "c": [1, null] }']
+    invalid = ["", "[1,]", "[1 2]", '{"b"}', "{1: 2}", '{"b": 1,}', "[}", "NaN", "[", "0}"]
+    bodies = [push(f'[{{"team": "kept", "extra": {nested(core)}}}]') for core in valid + invalid]
+    expected = [("ok", "kept")] * len(valid) + [("not_json", None)] * len(invalid)
+    assert_rows(entries_of(spark, *bodies).select("outcome", "team"), expected)
+
+
+def test_elements_beyond_the_parser_are_quarantined_as_written(spark):
+    elements = ["7" * 1_200, "[" * 3_000 + "]" * 3_000, f'"{"x" * 20_000}"']
+    dated = f'{{"scraped_at": 1.5{"0" * 1_200}}}, {{"scraped_at": {"9" * 1_200}}}'
+    entries = entries_of(spark, push(f"[{', '.join(elements)}, {dated}]"))
+    assert_rows(payloads.rejected_entries(entries).select("position", "content"), enumerate(elements))
+    assert_rows(payloads.accepted_postings(entries).select("scraped_at"), [(at("1970-01-01T00:00:01.5"),), (None,)])
+
+
+def test_a_damaged_line_of_a_written_document_is_an_error(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[\n {"team":"cut\n]\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        items_of(read_lines(spark, [str(tmp_path)]), "team string").collect()
