@@ -74,6 +74,23 @@ def crawl_to_serving(
     return crawl.crawl_to_serving(fetches, lake, landing, serving, quarantine, as_of, _known(spark, data), host)
 
 
+@command
+def correct_late_fetches(
+    spark: SparkSession,
+    late: str,
+    data: str,
+    lake: str,
+    landing: str,
+    serving: str,
+    quarantine: str,
+    as_of: datetime,
+    host: str = BOARD_HOST,
+) -> DataFrame:
+    """Correct the lake and the serving table for fetches that came late, and list the postings that changed."""
+    fetches = (read_table(spark, folder, "crawl_pages") for folder in (late, data))
+    return crawl.correct_late_fetches(*fetches, lake, landing, serving, quarantine, as_of, _known(spark, data), host)
+
+
 @command
 def export_directory(
     spark: SparkSession, data: str, output: str, slug: str | None = None, host: str = BOARD_HOST
@@ -181,6 +198,12 @@ def rewrite_serving(spark: SparkSession, serving: str, data: str | None = None)
     return rewrite_table(profiles, serving)
 
 
+@command
+def list_superseded(spark: SparkSession, serving: str) -> DataFrame:
+    """List the folders that the serving table no longer needs, for whoever may remove them."""
+    return spark.createDataFrame(list(zip(ServingTable(spark, serving).superseded())), "folder string")
+
+
 @command
 def list_jobs(
     spark: SparkSession, serving: str, limit: int = PAGE_SIZE, skip: int = 0, company: str = "", location: str = ""
@@ -195,8 +218,8 @@ def newest_jobs(
     spark: SparkSession, serving: str, index: str, dimension: str = "all", label: str | None = None
 ) -> DataFrame:
     """The newest page of all profiles, one company or one location, from the index that follow-newest keeps."""
-    generation = ServingTable(spark, serving).generation()
-    return NewestIndex(spark, f"{index}/generation-{generation}").page(dimension, label).orderBy("position")
+    version = ServingTable(spark, serving).version()
+    return NewestIndex(spark, f"{index}/version-{version}").page(dimension, label).orderBy("position")
 
 
 @command
@@ -281,16 +304,16 @@ def follow_searches(spark: SparkSession, data: str, output: str, every: str | No
 
 @command
 def follow_counts(spark: SparkSession, serving: str, output: str, every: str | None = None) -> DataFrame:
-    """Keep a table of the profiles per company and location. Start it again after a merge or rewrite."""
-    generation, profiles = ServingTable(spark, serving).follow()
-    return posting_streams.maintain_serving_counts(profiles, f"{output}/generation-{generation}", every)
+    """Keep a table of the profiles per company and location. Start it again after rows have changed."""
+    version, profiles = ServingTable(spark, serving).follow()
+    return posting_streams.maintain_serving_counts(profiles, f"{output}/version-{version}", every)
 
 
 @command
 def follow_newest(spark: SparkSession, serving: str, index: str, every: str | None = None) -> DataFrame:
-    """Keep the newest page of every company and location. Start it again after a merge or rewrite."""
-    generation, profiles = ServingTable(spark, serving).follow()
-    return posting_streams.maintain_newest_index(profiles, f"{index}/generation-{generation}", every)
+    """Keep the newest page of every company and location. Start it again after rows have changed."""
+    version, profiles = ServingTable(spark, serving).follow()
+    return posting_streams.maintain_newest_index(profiles, f"{index}/version-{version}", every)
 
 
 @command

@@ -57,6 +57,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
 
 
+def utc_month(time: Column | str) -> Column:
+    """The first day of the month."""
+    return F.trunc(utc_date(time), "month")
+
+
 def _utc_text(time: Column | str) -> Column:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")

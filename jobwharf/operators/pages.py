@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobwharf.functions import urls
 from jobwharf.functions.html import link_hrefs
 from jobwharf.operators.grouping import last_per_key
+from jobwharf.storage import write_and_read
 from jobwharf.vocabulary import BOARD_HOST
 
 
@@ -18,6 +19,13 @@ def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where("status = 200")
 
 
+def first_and_later_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each run's first fetch of every URL, whatever its status, and all the others."""
+    firsts = fetches.groupBy("run_id", "url").agg(F.min("fetch_id").alias("first_id")).select("first_id")
+    marked = write_and_read(fetches.join(firsts, F.col("fetch_id") == F.col("first_id"), "left"))
+    return marked.where(F.isnotnull("first_id")).drop("first_id"), marked.where(F.isnull("first_id")).drop("first_id")
+
+
 def run_pages(fetches: DataFrame, **readings: Column) -> DataFrame:
     """One row per ``run_id`` and ``url`` that has a page, with the ``readings`` taken from that page.
 

@@ -65,7 +65,7 @@ def new_profile_id(*origin: Column | str) -> Column:
 def merge_by_url(versions: DataFrame) -> DataFrame:
     """One version per URL: the newest stored one, unless a pushed one is strictly newer.
 
-    A stored version has a ``profile_id``, and a pushed one a ``request_id`` and ``position`` instead. The winner
+    A stored version has a ``profile_id``, and a pushed one only a ``request_id`` and ``position``. The winner
     comes with the ``action`` taken and with the id of the URL's newest stored version, ``stored_id``, if any.
     """
     others = [name for name in versions.columns if name != "job_url"]

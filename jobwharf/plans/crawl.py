@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 from jobwharf.functions.json import to_json_with_nulls
 from jobwharf.functions.times import format_iso, to_epoch_seconds
 from jobwharf.operators.classify import Known, classify_by_company, inline_slugs, known_table, mentions_region
+from jobwharf.operators.corrections import posting_changes
 from jobwharf.operators.discovery import directory_entries, run_boards
 from jobwharf.operators.extraction import crawl_directory_postings, crawl_main_postings
 from jobwharf.operators.lake import document_key
 from jobwharf.operators.pages import board_pages, could_be_board
-from jobwharf.plans.landing import land_runs, push_curated_postings, rows_to_land, run_log, run_version, zone_lines
+from jobwharf.plans.landing import (
+    land_runs,
+    push_curated_postings,
+    rows_of_runs,
+    rows_to_land,
+    run_log,
+    run_version,
+    zone_lines,
+)
 from jobwharf.schemas import DIRECTORY_TEXT_FIELDS, strings
 from jobwharf.sinks.documents import items_of, write_documents
+from jobwharf.sinks.landing import ledger_batches, read_ledger
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources.lake import EXPORT_ZONE
 from jobwharf.storage import write_and_read
@@ -94,7 +104,7 @@ def crawl_to_serving(
     """Take stored pages through the lake and the push into the serving table, and return that table.
 
     Each stage keeps track of what it has taken from the one before, so the job can be stopped
-    anywhere and started again.
+    anywhere and started again. Late fetches leave the table as one run on all fetches would.
     """
     spark = fetches.sparkSession
     crawl_to_lake(fetches, lake_dir, push_dir, known, host)
@@ -102,6 +112,34 @@ def crawl_to_serving(
     return ServingTable(spark, serving_dir).read().drop("profile_id")
 
 
+def correct_late_fetches(
+    late: DataFrame,
+    stored: DataFrame,
+    lake_dir: str,
+    push_dir: str,
+    serving_dir: str,
+    quarantine_dir: str,
+    run_time: datetime,
+    known: Known = KNOWN_COMPANIES,
+    host: str = BOARD_HOST,
+) -> DataFrame:
+    """The correction job: take in fetches that came after their runs were served, and list what changed.
+
+    ``stored`` has all earlier fetches, and may have the ``late`` ones too. Only the runs with a late fetch are read
+    and landed again, and only the months with a superseded posting are rewritten. Returns the ``posting_changes``
+    that this call has brought to the serving table, so those of a stopped call come with the next, and a replay has
+    none.
+    """
+    spark, fetches = late.sparkSession, late.select(*stored.columns)
+    same_runs = rows_of_runs(stored, "fetch_id", late.select("run_id").distinct())
+    if same_runs is not None:
+        fetches = same_runs.unionByName(write_and_read(fetches.join(same_runs, "fetch_id", "left_anti")))
+    crawl_to_lake(fetches, lake_dir, push_dir, known, host)
+    settled = ingest_landed_payloads(spark, push_dir, serving_dir, quarantine_dir, run_time)
+    earlier = sorted(set(ledger_batches(spark, push_dir, "postings")) - set(settled))
+    return posting_changes(*(read_ledger(spark, push_dir, "postings", batches) for batches in (earlier, settled)))
+
+
 class DirectoryExport(NamedTuple):
     """The export as read back, and per run and company the postings ``found`` and ``kept``."""
 

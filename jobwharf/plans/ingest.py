@@ -51,24 +51,27 @@ def upsert_requests(
 ) -> DataFrame:
     """Merge pushed postings into the serving table so that it has one row per URL; say what each URL got.
 
-    The merge starts from the table's own rows unless ``stored`` gives others. Rows without a URL, pushed
-    or stored, go to the quarantine, once per ``batch`` name. The earlier table stands until the merged one
-    is complete.
+    The merge rewrites only the months that it changes, unless ``stored`` gives other rows to start from than the
+    table's own. Rows without a URL, pushed or stored, go to the quarantine, once per ``batch`` name. The earlier
+    table stands until the merged one is complete.
     """
     spark = requests.sparkSession
     table = ServingTable(spark, serving_dir)
-    stored = table.read() if stored is None else stored
     entries = write_and_read(payloads.request_entries(requests))
-    versions = _pushed_profiles(entries).unionByName(stored, allowMissingColumns=True)
+    pushed = _pushed_profiles(entries)
+    versions = pushed.unionByName(table.read_with_origin() if stored is None else stored, allowMissingColumns=True)
+    request_id, position = (F.when(F.isnull("profile_id"), F.col(name)) for name in ("request_id", "position"))
 
     unkeyed = versions.where("job_url is null or job_url = ''")
     content = to_json_with_nulls(F.struct("profile_id", *PROFILE_FIELDS))
-    without_url = unkeyed.select("request_id", "position", F.lit("no_url"), content)
-    rejected = payloads.rejected_entries(entries).union(without_url)
+    rejected = payloads.rejected_entries(entries).union(unkeyed.select(request_id, position, F.lit("no_url"), content))
     quarantine_table(spark, quarantine_dir).append(rejected, batch)
 
     winners = write_and_read(merge_by_url(versions.select(*IDENTITY, "job_title")))
-    new_id = F.coalesce("stored_id", new_profile_id("job_url"))
-    table.replace_with_chosen(versions, winners.withColumn("new_id", new_id))
+    chosen = winners.withColumn("new_id", F.coalesce("stored_id", new_profile_id("job_url")))
+    if stored is None:
+        table.merge_chosen(pushed, chosen)
+    else:
+        table.replace_with_chosen(versions, chosen)
     shown = ["job_url", "action", "job_title", "company_name", "location", "scraped_at"]
-    return winners.select(*shown, F.col("stored_id").alias("profile_id"), "request_id")
+    return winners.select(*shown, F.col("stored_id").alias("profile_id"), request_id.alias("request_id"))

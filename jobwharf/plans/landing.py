@@ -11,11 +11,12 @@ from jobwharf import storage
 from jobwharf.functions.json import to_json_with_nulls
 from jobwharf.functions.times import format_iso, parse_iso
 from jobwharf.operators.classify import Known, classify_by_company
+from jobwharf.operators.corrections import as_entries, still_to_send
 from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.lake import document_key, run_of, run_payloads, wrap_as_payloads
 from jobwharf.schemas import POSTING_FIELDS, strings
 from jobwharf.sinks.documents import envelope_head, headers_of, items_of, read_lines, write_documents
-from jobwharf.sinks.landing import read_ledger, write_payloads
+from jobwharf.sinks.landing import LEDGERS, ledger_batches, read_ledger, write_payloads
 from jobwharf.sinks.tables import KeyedTable, new_batch_name
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
 from jobwharf.vocabulary import KNOWN_COMPANIES
@@ -23,10 +24,8 @@ from jobwharf.vocabulary import KNOWN_COMPANIES
 # Up to this many documents are opened by name. More are found by reading their zone.
 NAMED_FILES = 1_000
 
-# The state of a run's input. A late row changes it.
-_RUN_VERSION = "run_id bigint, input_rows bigint, last_id bigint"
 _RUN_LOG = (
-    f"{_RUN_VERSION}, run_time timestamp, companies bigint, companies_processed array<string>, total_jobs bigint, "
+    f"{LEDGERS['runs']}, run_time timestamp, companies bigint, companies_processed array<string>, total_jobs bigint, "
     "australian_jobs bigint, raw_file string, curated_file string"
 )
 _HEADER = "scraped_at string, total_jobs bigint, australian_jobs bigint, companies_processed array<string>"
@@ -50,12 +49,17 @@ def rows_to_land(rows: DataFrame, row_id: str, lake_dir: str) -> DataFrame | Non
     landed = log.read().select("run_id", F.struct("input_rows", "last_id").alias("landed"))
     versions = rows.groupBy("run_id").agg(*run_version(row_id)).join(landed, "run_id", "left")
     grown = versions.where("landed is null or input_rows > landed.input_rows or last_id > landed.last_id")
-    due = storage.write_and_read(grown.select("run_id"))
-    runs, first, last = due.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
-    if not runs:
+    return rows_of_runs(rows, row_id, grown)
+
+
+def rows_of_runs(rows: DataFrame, row_id: str, runs: DataFrame) -> DataFrame | None:
+    """The rows whose ``run_id`` is among the distinct ``runs``; None if there are no runs."""
+    runs = storage.write_and_read(runs.select("run_id"))
+    count, first, last = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    if not count:
         return None
     # As constants, the ends of the range let the scan skip the files of older runs.
-    return join_lookup(rows.where(F.col("run_id").between(first, last)), due, ["run_id"], [row_id], lookup_rows=runs)
+    return join_lookup(rows.where(F.col("run_id").between(first, last)), runs, ["run_id"], [row_id], lookup_rows=count)
 
 
 def land_runs(postings: DataFrame, runs: DataFrame, order: Sequence[str], lake_dir: str) -> None:
@@ -121,37 +125,27 @@ def push_raw_postings(postings: DataFrame, landing_dir: str, batch: str, known:
 def push_curated_postings(spark: SparkSession, lake_dir: str, landing_dir: str) -> None:
     """Write those curated postings of the lake's runs as payloads that the landing folder has not had yet.
 
-    Of a run that has landed again, only the added postings go out. What was pushed is never taken back.
+    Of a run that has landed again, only the difference goes out: payloads for the postings that it has gained, and
+    in the same step a retraction for each that it has lost.
     """
-    version = ["run_id", "input_rows", "last_id"]
-    due = run_log(spark, lake_dir).read().where(F.isnotnull("curated_file")).select(*version, "curated_file")
-    pushed_runs = read_ledger(spark, landing_dir, "runs", _RUN_VERSION)
-    if pushed_runs is not None:
-        due = storage.write_and_read(due.join(pushed_runs, version, "left_anti"))
-    files = [f"{lake_dir}/{row.curated_file}" for row in due.limit(NAMED_FILES + 1).collect()]
-    if not files:
+    version, earlier = ["run_id", "input_rows", "last_id"], ledger_batches(spark, landing_dir, "runs")
+    due = run_log(spark, lake_dir).read().select(*version, "curated_file")
+    if earlier:
+        due = storage.write_and_read(due.join(read_ledger(spark, landing_dir, "runs", earlier), version, "left_anti"))
+    runs = due.limit(NAMED_FILES + 1).collect()
+    if not runs:
         return
 
-    by_name = len(files) <= NAMED_FILES
+    by_name = len(runs) <= NAMED_FILES
+    files = [f"{lake_dir}/{run.curated_file}" for run in runs if run.curated_file]
     lines = read_lines(spark, files) if by_name else zone_lines(spark, lake_dir, CURATED_ZONE)
-    posting = to_json_with_nulls("item").alias("posting")
-    postings = items_of(lines, strings(POSTING_FIELDS)).select(run_of("file").alias("run_id"), posting)
-    if not by_name:
-        postings = postings.join(due, "run_id", "left_semi")
-    postings = postings.withColumn("digest", F.unhex(F.md5("posting")))
-    if pushed_runs is not None:
-        pushed = read_ledger(spark, landing_dir, "postings", "run_id bigint, digest binary")
-        postings = _not_among(postings, pushed.join(due, "run_id", "left_semi"))
-
-    added = storage.write_and_read(postings)
-    ledgers = {"runs": due.select(*version), "postings": added.select("run_id", "digest")}
+    postings = items_of(lines, strings(POSTING_FIELDS)).select(run_of("file").alias("run_id"), "item.*")
+    entries = as_entries(postings if by_name else postings.join(due, "run_id", "left_semi"))
+    if earlier:
+        sent = read_ledger(spark, landing_dir, "postings", earlier)
+        entries = still_to_send(entries, sent.join(due, "run_id", "left_semi"))
+
+    entries = storage.write_and_read(entries)
+    added = entries.where("copies > 0").select("posting", F.explode(F.sequence(F.lit(1), "copies")))
+    ledgers = {"runs": due.select(*version), "postings": entries.drop("posting")}
     write_payloads(wrap_as_payloads(added), landing_dir, new_batch_name(), **ledgers)
-
-
-def _not_among(postings: DataFrame, pushed: DataFrame) -> DataFrame:
-    """Each posting of a run as many times as it occurs more often than it was pushed."""
-    key = ["run_id", "digest"]
-    sent = pushed.groupBy(*key).agg(F.count("*").alias("sent"))
-    counted = postings.groupBy(*key).agg(F.any_value("posting").alias("posting"), F.count("*").alias("copies"))
-    owed = counted.join(sent, key, "left").fillna(0, "sent").where("copies > sent")
-    return owed.select(*key, "posting", F.explode(F.sequence(F.col("sent") + 1, "copies")).alias("copy")).drop("copy")

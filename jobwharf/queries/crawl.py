@@ -95,6 +95,16 @@ def crawl_to_serving(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     )
 
 
+def late_fetch_corrections(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Serve each run's first fetches, take in its repeated ones late, and list the postings that changed."""
+    fetches, known = (read_table(spark, data_dir, name) for name in ("crawl_pages", "known_companies"))
+    first, late = pages.first_and_later_fetches(fetches)
+    folder = scratch_dir(spark, "corrections")
+    folders = [f"{folder}/{name}" for name in ("lake", "landing", "serving", "quarantine")]
+    crawl.crawl_to_serving(first, *folders, as_of, known)
+    return crawl.correct_late_fetches(late, first, *folders, as_of, known)
+
+
 def directory_crawl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the directory crawler's Australian postings, and read them back."""
     fetches = read_table(spark, data_dir, "crawl_pages")

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf import storage
+from jobwharf.operators.corrections import ENTRY
+
+# The state of each run's input when it was pushed, and the postings that were sent or taken back.
+LEDGERS = {"runs": "run_id bigint, input_rows bigint, last_id bigint", "postings": ENTRY}
 
 
 def write_payloads(payloads: DataFrame, landing_dir: str, batch: str, **ledgers: DataFrame) -> None:
@@ -22,7 +28,11 @@ def write_payloads(payloads: DataFrame, landing_dir: str, batch: str, **ledgers:
         storage.publish(payloads.sparkSession, f"{landing_dir}/{batch}", write)
 
 
-def read_ledger(spark: SparkSession, landing_dir: str, name: str, schema: str) -> DataFrame | None:
-    """The entries that all batches made in one ledger, or None if no batch has it."""
-    folders = f"{landing_dir}/[!_]*/_ledgers/{name}"
-    return spark.read.schema(schema).parquet(folders) if storage.count_matches(spark, folders) else None
+def ledger_batches(spark: SparkSession, landing_dir: str, name: str) -> list[str]:
+    """The batches that have made entries in a ledger."""
+    return [path.split("/")[-3] for path in storage.matching_paths(spark, f"{landing_dir}/[!_]*/_ledgers/{name}")]
+
+
+def read_ledger(spark: SparkSession, landing_dir: str, name: str, batches: Iterable[str]) -> DataFrame:
+    """The entries that some batches made in one of the ``LEDGERS``."""
+    return spark.read.schema(LEDGERS[name]).parquet(*(f"{landing_dir}/{batch}/_ledgers/{name}" for batch in batches))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobwharf.functions.times import as_utc, instant, utc_date
+from jobwharf.functions.times import as_utc, instant, utc_month
+from jobwharf.operators.corrections import without_retracted
 from jobwharf.schemas import INPUT_TABLES
 from jobwharf.sinks.tables import Table
 
@@ -50,13 +52,20 @@ class ServingTable:
         """All profiles, with the ``request_id`` and ``position`` of those that were pushed."""
         return self._table.read().drop("scrape_month")
 
-    def generation(self) -> int:
-        return self._table.generation()
+    def version(self) -> str:
+        """A name that stays the same until a merge, retraction or rewrite changes rows."""
+        return self._table.version()
 
-    def follow(self) -> tuple[int, DataFrame]:
-        """The present generation's number and a stream of its profiles. A rewrite starts another generation."""
-        generation = self._table.generation()
-        return generation, self._table.stream(generation).drop(*_ORIGIN)
+    def follow(self) -> tuple[str, DataFrame]:
+        """The present ``version`` and a stream of its profiles."""
+        version = self._table.version()
+        return version, self._table.stream(version).drop(*_ORIGIN)
+
+    def unseen(self, batches: Iterable[str]) -> list[str]:
+        return self._table.unseen(batches)
+
+    def superseded(self) -> list[str]:
+        return self._table.superseded()
 
     def append(self, profiles: DataFrame, batch: str | None = None) -> None:
         """Add profiles, in as few files as their months and size allow. A named batch is added once."""
@@ -65,25 +74,55 @@ class ServingTable:
 
     def replace(self, profiles: DataFrame) -> None:
         """Rewrite the table so that each file covers a narrow range. The id spreads a large company."""
-        ranged = _as_stored(profiles).repartitionByRange(*_SORT_ORDER, "profile_id")
-        self._table.replace(ranged.sortWithinPartitions(*_SORT_ORDER))
+        self._table.replace(_clustered(profiles))
 
     def replace_with_chosen(self, candidates: DataFrame, chosen: DataFrame) -> None:
         """Like ``replace``, with one of the ``candidates`` for each row of ``chosen``, under that row's ``new_id``.
 
-        ``chosen`` names them by the ``IDENTITY`` columns. Its rows are sorted in among the candidates, each just
-        before its own, so the texts are shuffled once and never joined.
+        ``chosen`` names them by the ``IDENTITY`` columns.
+        """
+        self._table.replace(_chosen_among(_as_stored(candidates), _as_stored(chosen)))
+
+    def merge_chosen(self, arrivals: DataFrame, chosen: DataFrame) -> None:
+        """Like ``replace_with_chosen``, among the table's own rows and ``arrivals`` that have no ``profile_id`` yet.
+
+        Only the months that lose a row or gain one are rewritten, and they change together in one step.
         """
-        place = [*_SORT_ORDER, *(name for name in IDENTITY if name not in _SORT_ORDER)]
-        rows = _as_stored(candidates.unionByName(chosen.select(*IDENTITY, "new_id"), allowMissingColumns=True))
-        new_id = F.lag("new_id").over(Window.partitionBy(*place).orderBy(F.isnull("new_id")))
-        marked = rows.repartitionByRange(*place).withColumn("new_id", new_id).where(F.isnotnull("new_id"))
-        self._table.replace(marked.withColumn("profile_id", F.col("new_id")).sortWithinPartitions(*_SORT_ORDER))
+        stored, arrivals, chosen = self._table.read(), _as_stored(arrivals), _as_stored(chosen)
+        # A stored row is a change unless it is chosen, and an arrival is one if it is.
+        changes = stored.select("scrape_month", F.lit(1).alias("changes")).union(
+            chosen.select("scrape_month", F.nvl2("profile_id", F.lit(-1), F.lit(1)))
+        )
+        touched = changes.groupBy("scrape_month").agg(F.sum("changes").alias("changes")).where("changes > 0")
+        months = self._table.partitions_of(touched)
+        stored, arrivals, chosen = (rows.where(self._table.is_in(months)) for rows in (stored, arrivals, chosen))
+        candidates = _as_stored(stored).unionByName(arrivals, allowMissingColumns=True)
+        self._table.replace_partitions(months, _chosen_among(candidates, chosen))
+
+    def retract(self, retractions: DataFrame, batch: str) -> None:
+        """Remove so many ``copies`` of each ``digest``, once per ``batch``. Only their months are rewritten."""
+        months = self._table.partitions_of(retractions.select(utc_month("scraped_at").alias("scrape_month")))
+        profiles = self._table.read().where(self._table.is_in(months))
+        remaining = _clustered(without_retracted(profiles, retractions)) if months else profiles
+        self._table.replace_partitions(months, remaining, batch)
 
 
 def _as_stored(profiles: DataFrame) -> DataFrame:
     unknown = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items() if name not in profiles.columns}
-    return profiles.withColumns({**unknown, "scrape_month": F.trunc(utc_date("scraped_at"), "month"), "cell": _cell()})
+    return profiles.withColumns({**unknown, "scrape_month": utc_month("scraped_at"), "cell": _cell()})
+
+
+def _clustered(profiles: DataFrame) -> DataFrame:
+    return _as_stored(profiles).repartitionByRange(*_SORT_ORDER, "profile_id").sortWithinPartitions(*_SORT_ORDER)
+
+
+def _chosen_among(candidates: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The choices are sorted in among the candidates, each just before its own, so the texts are never joined."""
+    place = [*_SORT_ORDER, *(name for name in IDENTITY if name not in _SORT_ORDER)]
+    rows = candidates.unionByName(chosen.select(*place, "new_id"), allowMissingColumns=True)
+    new_id = F.lag("new_id").over(Window.partitionBy(*place).orderBy(F.isnull("new_id")))
+    marked = rows.repartitionByRange(*place).withColumn("new_id", new_id).where(F.isnotnull("new_id"))
+    return marked.withColumn("profile_id", F.col("new_id")).sortWithinPartitions(*_SORT_ORDER)
 
 
 def _cell() -> Column:

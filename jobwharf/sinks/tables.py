@@ -4,15 +4,18 @@ A table is a folder of generations, and a generation a folder of batches::
 
     serving/v000002/batch=monday/scrape_month=2024-05-01/part-00000.parquet
 
-Only the newest generation is read. Older ones stay for readers that are still at work; when to
-remove them is left to the storage's lifecycle rules. A table takes one writer at a time.
+Only the newest generation is read, and it needs no other. A batch whose folder ends in a number, as in
+``batch=tuesday~1``, has rewritten some partitions and lists the folders that it stands in for. What is
+``superseded`` stays for readers that are still at work, and is left to the storage's lifecycle rules. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +28,42 @@ from jobwharf.sources.tables import FILES_PER_BATCH, file_stream_options
 
 MAX_BATCHES = 64
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def new_batch_name() -> str:
     """The prefix keeps Spark from taking the name for a number when it reads the folders."""
     return f"id-{uuid.uuid4().hex}"
 
 
+class _BatchNames:
+    """A set of batch names. Those that count upwards, as a stream's do, take the room of one."""
+
+    def __init__(self, saved: str) -> None:
+        self._ranges: dict[str, list[list[int]]] = json.loads(saved or "{}")
+
+    def __contains__(self, name: str) -> bool:
+        stem, number = self._split(name)
+        return any(first <= number <= last for first, last in self._ranges.get(stem, ()))
+
+    def __str__(self) -> str:
+        return json.dumps(self._ranges)
+
+    def update(self, names: Iterable[str]) -> None:
+        for stem, number in sorted(map(self._split, names)):
+            ranges = self._ranges.setdefault(stem, [])
+            if ranges and ranges[-1][1] == number - 1:
+                ranges[-1][1] = number
+            else:
+                ranges.append([number, number])
+
+    @staticmethod
+    def _split(name: str) -> tuple[str, int]:
+        stem, number = re.fullmatch(r"(.*?)(0|[1-9]\d*)?", name).groups("-1")
+        return stem, int(number)
+
+
 @dataclass
 class Table:
     """A table at ``path``. ``schema`` is DDL text and includes the ``partition_by`` columns."""
@@ -44,31 +77,78 @@ class Table:
     def read(self, generation: int | None = None) -> DataFrame:
         """A generation as it is now, by default the newest. Later writes do not change the result."""
         generation = self.generation() if generation is None else generation
-        if not self.batches(generation):
+        folder, batches = self._folder(generation), self._batch_folders(generation)
+        if self._rewrites(batches):
+            batches = sorted(self._partition_folders(generation, batches) - self._replaced(generation, batches))
+        if not batches:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self._folder(generation)).select(*self._columns())
+        reader = self.spark.read.schema(self.schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{each}" for each in batches)).select(*self._columns())
+
+    def version(self) -> str:
+        """A name that stays the same for as long as rows are only appended."""
+        generation = self.generation()
+        return f"{generation}.{len(self._rewrites(self._batch_folders(generation)))}"
 
-    def stream(self, generation: int, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The rows of a generation as they are appended, without the partition columns."""
+    def stream(self, version: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The rows of a ``version`` as they are appended, without the partition columns."""
+        generation, rewrites = map(int, version.split("."))
         stored = StructType([each for each in StructType.fromDDL(self.schema) if each.name not in self.partition_by])
         reader = self.spark.readStream.schema(stored).options(**file_stream_options(files_per_batch))
-        return reader.parquet(self._folder(generation), recursiveFileLookup=True)
+        rows = reader.parquet(self._folder(generation), recursiveFileLookup=True)
+
+        folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
+        replaced = self._replaced(generation, self._rewrites(self._batch_folders(generation))[:rewrites])
+        rewrite = F.zeroifnull(F.regexp_extract(folder, r"~(\d+)/", 1).try_cast("int"))
+        return rows.where((rewrite <= rewrites) & ~folder.isin(*replaced))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Add ``rows``. A named batch is added once: offered again, it is skipped and False returned."""
-        batch = batch or new_batch_name()
-        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-            raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
-        if storage.count_matches(self.spark, f"{self.path}/v*/batch={batch}"):
-            return False
-        folder = f"{self._folder(max(self.generation(), 1))}/batch={batch}"
-        storage.publish(self.spark, folder, lambda draft: self._write(rows, draft))
-        return True
+        return self._add(batch, "", lambda draft: self._write(rows, draft))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from it; until they are complete, it stands."""
-        folder = self._folder(self.generation() + 1)
-        storage.publish(self.spark, folder, lambda draft: self._write(rows, f"{draft}/batch={new_batch_name()}"))
+        generation = self.generation()
+
+        def write(draft: str) -> None:
+            self._write(rows, f"{draft}/batch=~")
+            storage.write_text(self.spark, f"{draft}/_earlier_batches", str(self._batch_names(generation)))
+
+        storage.publish(self.spark, self._folder(generation + 1), write)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to, for a table that is partitioned by a date."""
+        return sorted(name for (name,) in rows.select(self._partition()).distinct().collect())
+
+    def is_in(self, partitions: Collection[str]) -> Column:
+        return self._partition().isin(*partitions)
+
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> bool:
+        """Make ``rows`` the contents of their ``partitions``, in one step and once per name. No other file changes."""
+        if not partitions:
+            return bool(batch) and self._add(batch, "", lambda draft: storage.make_folder(self.spark, draft))
+        generation = self.generation()
+        batches = self._batch_folders(generation)
+        present, replaced = self._partition_folders(generation, batches), self._replaced(generation, batches)
+        replaced = sorted(each for each in present if each in replaced or each.rpartition("=")[2] in partitions)
+
+        def write(draft: str) -> None:
+            self._write(rows, draft)
+            storage.write_text(self.spark, f"{draft}/_replaced", "\n".join(replaced))
+
+        return self._add(batch, f"~{len(self._rewrites(batches)) + 1}", write)
+
+    def unseen(self, batches: Iterable[str]) -> list[str]:
+        """Those of the batch names that the table has never taken, in this generation or an earlier one."""
+        names = self._batch_names(self.generation())
+        return [batch for batch in batches if batch not in names]
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs."""
+        generation = self.generation()
+        older = storage.matching_names(self.spark, f"{self.path}/v[0-9]*")[:-1]
+        replaced = sorted(self._replaced(generation, self._batch_folders(generation)))
+        return [f"{self.path}/{name}" for name in older] + [f"{self._folder(generation)}/{name}" for name in replaced]
 
     def compact(self, merge: Callable[[DataFrame], DataFrame], max_batches: int = MAX_BATCHES) -> None:
         """Once over ``max_batches`` have piled up, replace them with ``merge`` of their rows."""
@@ -84,7 +164,42 @@ class Table:
 
     def batches(self, generation: int) -> int:
         """How many batches a generation holds."""
-        return storage.count_matches(self.spark, f"{self._folder(generation)}/batch=*")
+        return len(self._batch_folders(generation))
+
+    def _add(self, batch: str | None, suffix: str, write: Callable[[str], None]) -> bool:
+        batch = batch or new_batch_name()
+        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+            raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch!r}")
+        if not self.unseen([batch]):
+            return False
+        storage.publish(self.spark, f"{self._folder(max(self.generation(), 1))}/batch={batch}{suffix}", write)
+        return True
+
+    def _batch_names(self, generation: int) -> _BatchNames:
+        names = _BatchNames(storage.read_text(self.spark, f"{self._folder(generation)}/_earlier_batches"))
+        names.update(re.findall(r"batch=([\w.-]+)", " ".join(self._batch_folders(generation))))
+        return names
+
+    def _batch_folders(self, generation: int) -> list[str]:
+        return storage.matching_names(self.spark, f"{self._folder(generation)}/batch=*")
+
+    @staticmethod
+    def _rewrites(batches: Iterable[str]) -> list[str]:
+        """The folders of the batches that rewrote partitions, oldest first."""
+        rewrites = (batch for batch in batches if re.search(r"~\d", batch))
+        return sorted(rewrites, key=lambda batch: int(batch.partition("~")[2]))
+
+    def _replaced(self, generation: int, batches: Iterable[str]) -> set[str]:
+        """The partition folders that these batches stand in for. The last rewrite lists them all."""
+        lists = [f"{self._folder(generation)}/{batch}/_replaced" for batch in self._rewrites(batches)]
+        return set(storage.read_text(self.spark, lists[-1]).split()) if lists else set()
+
+    def _partition_folders(self, generation: int, batches: Iterable[str]) -> set[str]:
+        paths, batches = storage.matching_paths(self.spark, f"{self._folder(generation)}/batch=*/*=*"), set(batches)
+        return {f"{batch}/{name}" for _, batch, name in (path.rsplit("/", 2) for path in paths) if batch in batches}
+
+    def _partition(self) -> Column:
+        return F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
 
     def _folder(self, generation: int) -> str:
         return f"{self.path}/v{generation:06d}"

@@ -104,6 +104,11 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", _resolve(spark, path)[1].toUri().toASCIIString())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, as Spark's readers report it."""
+    return _resolve(spark, path)[1].toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -159,6 +164,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """One small UTF-8 file; empty if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode("utf-8")
+    finally:
+        stream.close()
+
+
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a hidden draft folder, then give the draft its name in one rename.
 

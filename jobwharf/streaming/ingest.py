@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.functions.times import instant
+from jobwharf.operators.corrections import retractions_among
 from jobwharf.plans.ingest import store_entries
+from jobwharf.sinks.landing import ledger_batches, read_ledger
+from jobwharf.sinks.serving import ServingTable
 from jobwharf.sinks.tables import Table
 from jobwharf.sources.payloads import request_entries
 from jobwharf.sources.tables import file_stream_options
@@ -35,10 +38,11 @@ def receipts(spark: SparkSession, landing_dir: str) -> Table:
 
 def ingest_landed_payloads(
     spark: SparkSession, landing_dir: str, serving_dir: str, quarantine_dir: str, received_at: datetime
-) -> None:
-    """Take the payloads that are new in a landing folder into the one serving table that it feeds.
+) -> list[str]:
+    """Take the payloads and retractions that are new in a landing folder into the one serving table that it feeds.
 
-    The ``receipts`` lead from a served or quarantined row back to its payload.
+    Retractions come last, so each finds the row that it means. Returns the batches from the lake that this call has
+    settled. The ``receipts`` lead from a served or quarantined row back to its payload.
     """
 
     def store(requests: DataFrame, batch: str) -> None:
@@ -46,7 +50,12 @@ def ingest_landed_payloads(
         _store_requests(requests.drop("file", "sha1"), serving_dir, quarantine_dir, batch)
 
     storage.make_folder(spark, landing_dir)
+    serving = ServingTable(spark, serving_dir)
+    unsettled = serving.unseen(ledger_batches(spark, landing_dir, "postings"))
     lines = spark.readStream.options(**file_stream_options()).text(landing_dir, recursiveFileLookup=True)
     payloads = lines.selectExpr("_metadata.file_path as file", "sha1(value) as sha1", "value as body")
     requests = payloads.withColumns({"request_id": F.xxhash64("file", "sha1"), "received_at": instant(received_at)})
     run_batches(requests, f"{landing_dir}/_ingested", store)
+    for batch in unsettled:
+        serving.retract(retractions_among(read_ledger(spark, landing_dir, "postings", [batch])), batch)
+    return unsettled

@@ -36,7 +36,7 @@ class IncrementalLoad:
         if batches := math.ceil(new.count() / files_per_batch):
             self._queue.append(new.repartition(batches))
         if self._queue.exists():
-            objects = with_bodies(self._queue.stream(self._queue.generation(), files_per_batch=1), lake_dir)
+            objects = with_bodies(self._queue.stream(self._queue.version(), files_per_batch=1), lake_dir)
             entries = lake.document_entries(lake.parse_documents(objects), epoch_times=False)
             run_batches(entries, self._state_dir, self._store)
 

@@ -8,6 +8,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from jobwharf.queries import SNAPSHOT_TIME
+from jobwharf.schemas import TEXT_FIELDS
+from jobwharf.vocabulary import REGION_KEYWORDS, SERVING_CITIES
+from tests.support import at
+
 HOST = "https://jobs.example"
 
 
@@ -138,3 +143,28 @@ class Run:
 def runs_of(fetches: list[dict]) -> dict[int, Run]:
     run_ids = {fetch["run_id"] for fetch in fetches}
     return {run_id: Run([fetch for fetch in fetches if fetch["run_id"] == run_id]) for run_id in run_ids}
+
+
+def crawl_naively(fetches, known):
+    """Every posting of the daily job, with its run and whether it is Australian."""
+    postings = []
+    for run_id, run in runs_of(fetches).items():
+        for slug in run.home_slugs() | set(known):
+            for posting in (main_posting(page, slug) for page in run.linked_pages(slug)):
+                company = f"{posting['company_name']}\n{slug}".lower()
+                postings.append((run_id, posting, any(term in company for term in [*known, *REGION_KEYWORDS])))
+    return postings
+
+
+def fields_of(posting):
+    time = posting["scraped_at"]
+    return *(posting[name] for name in TEXT_FIELDS), at(time) if isinstance(time, str) else time
+
+
+def serving_rows(crawled):
+    for _, posting, is_australian in crawled:
+        city = next((city for city in SERVING_CITIES if city in posting["location"].lower()), None)
+        job_id = f"{posting['company_name']}_{posting['job_title']}_20250301_000000"
+        *texts, scraped_at = fields_of(posting)
+        if is_australian:
+            yield job_id, *texts, "job_board", scraped_at, SNAPSHOT_TIME, "Australia", "active", city

@@ -104,6 +104,12 @@ def json_lines(folder: Path, pattern: str) -> list:
     return [json.loads(line) for path in sorted(folder.glob(pattern)) for line in path.read_bytes().splitlines()]
 
 
+def file_states(folder: Path, pattern: str = "*") -> dict[str, tuple[int, int]]:
+    """The size and time of each file under a folder, to tell whether it has been written again."""
+    facts = ((path.relative_to(folder), path.stat()) for path in folder.rglob(pattern) if path.is_file())
+    return {str(name): (each.st_size, each.st_mtime_ns) for name, each in facts}
+
+
 def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many Spark jobs ``work`` starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

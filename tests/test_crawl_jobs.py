@@ -12,11 +12,12 @@ from jobwharf.plans import crawl
 from jobwharf.plans.landing import run_log
 from jobwharf.queries import SNAPSHOT_TIME
 from jobwharf.queries import crawl as queries
-from jobwharf.schemas import POSTING_FIELDS, TEXT_FIELDS
+from jobwharf.schemas import POSTING_FIELDS
 from jobwharf.sinks.tables import Table
 from jobwharf.sources.tables import read_table
-from jobwharf.vocabulary import REGION_KEYWORDS, SERVING_CITIES
+from jobwharf.vocabulary import REGION_KEYWORDS
 from tests import naive_crawler as naive
+from tests.naive_crawler import crawl_naively, fields_of, serving_rows
 from tests.support import (
     Stopped,
     assert_rows,
@@ -52,35 +53,10 @@ def crawled(fetches, known):
     return crawl_naively(fetches, known)
 
 
-def crawl_naively(fetches, known):
-    """Every posting of the daily job, with its run and whether it is Australian."""
-    postings = []
-    for run_id, run in naive.runs_of(fetches).items():
-        for slug in run.home_slugs() | set(known):
-            for posting in (naive.main_posting(page, slug) for page in run.linked_pages(slug)):
-                company = f"{posting['company_name']}\n{slug}".lower()
-                postings.append((run_id, posting, any(term in company for term in [*known, *REGION_KEYWORDS])))
-    return postings
-
-
 def board_of(fetch):
     return urlsplit(fetch["url"]).path.split("/")[1]
 
 
-def fields_of(posting):
-    time = posting["scraped_at"]
-    return *(posting[name] for name in TEXT_FIELDS), at(time) if isinstance(time, str) else time
-
-
-def serving_rows(crawled):
-    for _, posting, is_australian in crawled:
-        city = next((city for city in SERVING_CITIES if city in posting["location"].lower()), None)
-        job_id = f"{posting['company_name']}_{posting['job_title']}_20250301_000000"
-        *texts, scraped_at = fields_of(posting)
-        if is_australian:
-            yield job_id, *texts, "job_board", scraped_at, SNAPSHOT_TIME, "Australia", "active", city
-
-
 def test_main_crawler_extraction(spark, data_dir, posting_fetches):
     expected = [(each["fetch_id"], *fields_of(naive.main_posting(each, board_of(each)))) for each in posting_fetches]
     assert_rows(queries.main_crawler_postings(spark, data_dir), expected)
@@ -196,6 +172,17 @@ def test_a_late_page_replaces_the_export_of_its_run(spark, tmp_path):
     assert_rows(export.postings.select("job_title"), [("Cook",), ("Nurse",), ("Nurse",)] * 2)
 
 
+def test_a_description_of_21_million_characters_survives_both_crawlers(spark, tmp_path):
+    opening, closing = F.lit('<div class="description"><div class="section page-centered">'), F.lit("</div></div>")
+    description = F.concat(opening, F.repeat(F.col("run_id").cast("string"), 21_000_000), closing)
+    pages = small_crawl(spark, True).where("fetch_id in (10, 11, 13)")
+    pages = pages.withColumn("body", F.concat_ws("", "body", F.when(F.col("fetch_id") == 13, description)))
+    folders = [str(tmp_path / name) for name in ("lake", "landing", "serving", "quarantine")]
+    served = crawl.crawl_to_serving(pages, *folders, SNAPSHOT_TIME, [])
+    for postings in (served, crawl.export_directory_crawl(pages, str(tmp_path)).postings):
+        assert_rows(postings.select("job_title", F.octet_length("description")), [("Cook", 21_000_000)])
+
+
 def test_a_rerun_touches_no_page_of_an_unchanged_run(spark, tmp_path):
     def land(pages):
         return crawl.crawl_to_lake(pages, str(tmp_path / "lake"), known=[])

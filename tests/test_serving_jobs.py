@@ -3,10 +3,12 @@
 import json
 import random
 import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
+from jobwharf import storage
 from jobwharf.operators import listing
 from jobwharf.operators.listing import Search
 from jobwharf.plans import ingest, serving
@@ -17,7 +19,19 @@ from jobwharf.sinks.newest import NewestIndex
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sinks.tables import Table
 from jobwharf.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, at, bag, frame, json_lines, records, stored_records
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bag,
+    file_states,
+    frame,
+    json_lines,
+    records,
+    stop,
+    stored_records,
+)
 
 NOW = at("2024-05-01T10:00:00")
 
@@ -69,6 +83,38 @@ def test_merging_the_same_requests_again_changes_nothing(spark, folders):
     assert_rows(rejected.select("request_id", "reason"), [(None, "no_url"), (2, "no_url"), (3, "not_json")])
 
 
+def test_a_one_row_push_rewrites_two_months_in_one_step(spark, folders, tmp_path, monkeypatch):
+    def pushed(*sightings):
+        postings = ({"job_url": url, "scraped_at": f"2024-{month:02}-05"} for url, month in sightings)
+        return frame(spark, "push_requests", [push(1, *postings)])
+
+    table = ServingTable(spark, folders[0])
+    ingest.upsert_requests(pushed(*((f"job-{n}", n % 12 + 1) for n in range(24))), *folders)
+    before, files = bag(table.read()), set(table.read().inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "write_text", stop)
+        ingest.upsert_requests(pushed(("job-2", 9)), *folders)
+    assert bag(table.read()) == before
+
+    ingest.upsert_requests(pushed(("job-2", 9)), *folders)
+    changed = " ".join(files ^ set(table.read().inputFiles()))
+    assert set(re.findall(r"scrape_month=2024-(\d+)", changed)) == {"03", "09"}
+    assert_rows(table.read().where("job_url = 'job-2'").select("scraped_at"), [(at("2024-09-05"),)])
+    assert len(bag(table.read()) & before) == table.read().count() - 1 == 23
+
+    written = file_states(tmp_path / "serving")
+    ingest.upsert_requests(pushed(("job-2", 9), ("job-3", 1)), *folders)
+    assert file_states(tmp_path / "serving") == written
+
+
+def test_merging_by_months_gives_the_table_of_a_whole_merge(spark, data_dir, folders):
+    requests, stored = (read_table(spark, data_dir, name) for name in ("push_requests", "job_profiles"))
+    ingest.upsert_requests(requests, f"{folders[0]}-whole", folders[1], stored)
+    ServingTable(spark, folders[0]).append(stored)
+    assert_matches_sql(ingest.upsert_requests(requests, *folders), serving_sql.SERVING_UPSERT, data_dir)
+    assert_rows(ServingTable(spark, folders[0]).read(), ServingTable(spark, f"{folders[0]}-whole").read())
+
+
 def test_backfill_appends_each_missing_sighting_once(spark, folders):
     arrived, lost = ({"job_url": url, "scraped_at": "2024-04-01T00:00:00.000001"} for url in ("arrived", "lost"))
     ingest.ingest_requests(frame(spark, "push_requests", [push(1, arrived)]), *folders)
@@ -137,6 +183,8 @@ def test_the_newest_index_takes_appends_in_any_order_and_only_once(spark, data_d
     profiles, index = read_table(spark, data_dir, "job_profiles"), NewestIndex(spark, str(tmp_path), max_batches=2)
     for part in (2, 0, 3, 1, 0):
         index.add(profiles.where(f"pmod(profile_id, 4) = {part}"), f"part-{part}")
+        for old_generation in sorted(tmp_path.glob("v*"))[:-1]:
+            shutil.rmtree(old_generation)
     assert_matches_sql(index.read(), serving_sql.SERVING_NEWEST_INDEX, data_dir)
 
     assert_rows(index.page("location"), index.read().where("dimension = 'location' and label is null"))

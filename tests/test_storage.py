@@ -1,6 +1,8 @@
 """Tables and files on shared storage."""
 
 import os
+import shutil
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,9 +13,10 @@ from jobwharf import storage
 from jobwharf.sinks.objects import write_objects
 from jobwharf.sinks.tables import KeyedTable, Table
 from jobwharf.sources.objects import _expand_folders, list_objects, read_objects
+from jobwharf.streaming.batches import run_batches
 from tests.support import assert_rows, at, frame
 
-SCHEMA = "key string, value int"
+SCHEMA, MONTHLY = "key string, value int", "key string, month date"
 
 
 def test_the_session_keeps_given_settings_and_fills_in_the_rest(spark):
@@ -47,6 +50,49 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
         table.append(rows, "../elsewhere")
 
 
+def test_the_newest_generation_alone_knows_every_batch_and_a_stream_takes_little_room(spark, tmp_path):
+    table, rows = Table(spark, f"{tmp_path}/table", SCHEMA), frame(spark, SCHEMA, [("a", 1)])
+    for batches in (["monday", "part-07", "part-9"], *([f"s-{n}" for n in range(k, k + 50)] for k in (0, 50))):
+        for batch in batches:
+            table.replace_partitions([], rows, batch)
+        table.replace(rows)
+    shutil.copytree(tmp_path / "table/v000004", tmp_path / "copy/v000004")
+
+    copy, new = Table(spark, f"{tmp_path}/copy", SCHEMA), ["part-7", "part-8", "part-", "monday0", "s-100", "s-007"]
+    assert not copy.append(rows, "monday")
+    assert copy.unseen(["part-07", "part-9", "s-0", "s-49", "s-99", *new]) == new
+    assert (tmp_path / "copy/v000004/_earlier_batches").stat().st_size < 100
+
+
+def monthly(spark, *rows):
+    return spark.createDataFrame([(key, month and date(2024, month, 1)) for key, month in rows], MONTHLY)
+
+
+def test_rewritten_partitions_stand_in_for_their_earlier_folders_only(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/my table", MONTHLY, ["month"])
+    table.append(monthly(spark, ("a", 1), ("b", 2), ("c", None)))
+    table.append(monthly(spark, ("d", 1), ("e", 3)))
+    before, versions = table.read(), [table.version()]
+    emptied = table.partitions_of(monthly(spark, ("", 1), ("", None)))
+    assert table.replace_partitions(emptied, monthly(spark, ("f", 1)), "fix")
+    table.append(monthly(spark, ("g", 1)))
+    assert not table.replace_partitions(emptied, monthly(spark), "fix")
+    versions.append(table.version())
+    table.replace_partitions(["2024-03-01"], monthly(spark))
+    versions.append(table.version())
+    assert_rows(before.select("key"), zip("abcde"))
+
+    for version, keys in zip(versions, ("abcdeg", "befg", "bfg")):
+        followed = []
+        run_batches(table.stream(version), f"{tmp_path}/{version}", lambda rows, _: followed.extend(rows.collect()))
+        assert sorted(row.key for row in followed) == list(keys)
+
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert_rows(table.read(), monthly(spark, ("b", 2), ("f", 1), ("g", 1)))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(frame(spark, SCHEMA, [("a", 1)]))
