@@ -20,7 +20,6 @@ _OPTIONS = {
     "data": {"help": "folder with the input tables"},
     "late": {"help": "folder whose crawl_pages table holds the late fetches"},
     "lake": {"help": "folder of the lake's JSON files"},
-    "archive": {"help": "folder of the lake's copy, as expire-files keeps it"},
     "postings": {"help": "folder of the table that load-all-files wrote"},
     "landing": {"help": "folder where push payloads wait"},
     "serving": {"help": "folder of the serving table"},

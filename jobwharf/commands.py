@@ -7,13 +7,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.operators.classify import Known
 from jobwharf.operators.lake import KEEP_DAYS, with_expiry
 from jobwharf.operators.listing import PAGE_SIZE, Search, listing_page
 from jobwharf.operators.serving import serving_stats
-from jobwharf.plans import analysis, crawl, housekeeping, ingest, learning, monitoring
+from jobwharf.plans import analysis, compaction, crawl, housekeeping, ingest, learning, monitoring
 from jobwharf.plans.lake import expire_folder, expire_objects, load_lake
 from jobwharf.plans.landing import land_raw_postings, push_raw_postings
 from jobwharf.plans.replay import replay_lake
@@ -21,8 +22,8 @@ from jobwharf.plans.serving import backfill_from_lake, export_pages, rewrite_tab
 from jobwharf.queries.catalogue import all_queries
 from jobwharf.sinks.newest import NewestIndex
 from jobwharf.sinks.serving import ServingTable
-from jobwharf.sources.lake import CURATED_ZONE, ZONES
-from jobwharf.sources.objects import list_objects, read_objects
+from jobwharf.sources.lake import CURATED_ZONE, read_documents
+from jobwharf.sources.objects import list_objects
 from jobwharf.sources.tables import read_table, stream_table
 from jobwharf.streaming import postings as posting_streams
 from jobwharf.streaming.crawl import LinkWatch
@@ -125,6 +126,14 @@ def load_new_files(spark: SparkSession, lake: str, output: str) -> DataFrame:
     return load.file_summary()
 
 
+@command
+def compact_files(spark: SparkSession, lake: str, output: str) -> DataFrame:
+    """Merge the lake's files into a new lake of one document per zone and month, and say what came from where."""
+    compacted = compaction.CompactedLake(spark, output)
+    compacted.update(lake)
+    return compacted.provenance.read()
+
+
 @command
 def replay(spark: SparkSession, data: str, lake: str, output: str, serving: str, as_of: datetime) -> DataFrame:
     """Rebuild the curated zone and the serving table from the raw lake, with today's known companies."""
@@ -150,10 +159,11 @@ def expire_files(
 
 @command
 def purge_expired(
-    spark: SparkSession, archive: str, postings: str, as_of: datetime, keep_days: int = KEEP_DAYS
+    spark: SparkSession, lake: str, postings: str, output: str, as_of: datetime, keep_days: int = KEEP_DAYS
 ) -> DataFrame:
-    """Drop an archive's expired files and their loaded postings, and count the URLs that are gone for good."""
-    return housekeeping.purge_expired(spark, archive, postings, as_of, keep_days)
+    """Copy the lake, delete the copy's expired files and their loaded postings, and count the URLs that are lost."""
+    done = housekeeping.enforce_retention(spark, lake, postings, output, as_of, keep_days)
+    return done.report.withColumn("working_folder", F.lit(done.lake.folder))
 
 
 @command
@@ -188,7 +198,7 @@ def upsert_requests(
 @command
 def backfill(spark: SparkSession, lake: str, serving: str, quarantine: str, as_of: datetime) -> DataFrame:
     """Append the lake's curated postings that never reached the serving table."""
-    return backfill_from_lake(read_objects(spark, lake, [CURATED_ZONE]), serving, quarantine, as_of)
+    return backfill_from_lake(read_documents(spark, lake, [CURATED_ZONE]), serving, quarantine, as_of)
 
 
 @command
@@ -243,7 +253,7 @@ def analyse(spark: SparkSession, data: str, output: str, as_of: datetime) -> Dat
 @command
 def analyse_sources(spark: SparkSession, data: str, lake: str, output: str, as_of: datetime) -> DataFrame:
     """Write an analysis report for each lake zone and for the key-value table."""
-    objects, records = read_objects(spark, lake, ZONES), read_table(spark, data, "kv_records")
+    objects, records = read_documents(spark, lake), read_table(spark, data, "kv_records")
     return analysis.analyse_sources(objects, records, output, as_of)
 
 

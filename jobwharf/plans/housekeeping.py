@@ -1,57 +1,73 @@
-"""Retention for an archive of lake files together with the table that was loaded from them."""
+"""Retention for a lake of files together with the table that was loaded from them."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobwharf.functions.times import utc_month
 from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.lake import KEEP_DAYS, with_expiry
 from jobwharf.plans.lake import postings_table
-from jobwharf.sinks.archive import Archive
+from jobwharf.sinks.working_lake import WorkingLake
 from jobwharf.storage import write_and_read
 
 _FIGURES = ("deleted_files", "freed_bytes", "purged_postings", "lost_urls", "kept_files", "kept_postings")
 
 
-def purge_expired(
-    spark: SparkSession, archive_dir: str, table_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS
-) -> DataFrame:
-    """Drop the expired files from an ``Archive`` and their rows from its table of postings.
+class Housekeeping(NamedTuple):
+    """What is left of a lake, and the report of ``purge_expired``."""
+
+    lake: WorkingLake
+    report: DataFrame
+
+
+def enforce_retention(
+    spark: SparkSession, lake_dir: str, table_dir: str, output_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS
+) -> Housekeeping:
+    """Copy a lake into a new working folder under ``output_dir``, and ``purge_expired`` there. The lake is only read."""
+    lake = WorkingLake.of_folder(spark, lake_dir, output_dir)
+    return Housekeeping(lake, purge_expired(lake, table_dir, as_of, keep_days))
+
+
+def purge_expired(lake: WorkingLake, table_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Delete the expired files from storage, and their rows from the table of postings.
 
     Returns what went and what stays per top ``folder`` and ``month`` of modification. ``lost_urls`` counts the
-    purged URLs that no remaining row has. Rows go before their files, so a stop leaves no row without a file, and
-    a run that finds nothing expired writes nothing. Readers no longer see what was dropped, but its bytes stay on
-    storage until a lifecycle rule removes the archive's old months and the table's old generations.
+    purged URLs that no remaining row has. Only the table's months with such rows are rewritten. Rows go before
+    their files, so a stop leaves no row without a file, and a run that finds nothing expired writes nothing.
     """
-    archive, table = Archive(spark, archive_dir), postings_table(spark, table_dir)
-    folder = F.regexp_extract("object_key", "^([^/]*)/", 1)
-    files = with_expiry(archive.listing(), as_of, keep_days).withColumn("folder", folder)
-    expired = write_and_read(files.where("expired"))
+    table = postings_table(lake.spark, table_dir)
+    expired = write_and_read(_grouped(with_expiry(lake.listing(), as_of, keep_days)).where("expired"))
     count = expired.count()
 
     keys = expired.select("object_key", "folder", "month", "expired")
     marked = join_lookup(table.read(), keys, ["object_key"], spread_by=["position"], how="left", lookup_rows=count)
-    purged = write_and_read(marked.where("expired").groupBy("folder", "month", "job_url").count())
-    if not purged.isEmpty():
-        table.replace(marked.where(F.isnull("expired")))
+    purged = write_and_read(marked.where("expired").groupBy("folder", "month", "file_month", "job_url").count())
+    months = table.partitions_of(purged)
+    table.replace_partitions(months, marked.where(table.is_in(months) & F.isnull("expired")))
     if count:
-        archive.keep_only(files.where("not expired"))
+        lake.delete(expired)
+    return _report(expired, purged, _grouped(lake.listing()), table.read())
 
-    deleted = archive.objects(expired).withColumn("folder", folder)
-    return _report(deleted, purged, archive.listing().withColumn("folder", folder), table.read())
+
+def _grouped(files: DataFrame) -> DataFrame:
+    folder = F.regexp_extract("object_key", "^([^/]*)/", 1)
+    return files.withColumns({"folder": folder, "month": utc_month("last_modified")})
 
 
 def _report(deleted: DataFrame, purged: DataFrame, kept: DataFrame, postings: DataFrame) -> DataFrame:
     def figures(rows: DataFrame, **amounts: str) -> DataFrame:
         return rows.select("folder", "month", *(F.expr(amounts.get(name, "0")).alias(name) for name in _FIGURES))
 
-    lost = purged.where("job_url != ''").join(postings.select("job_url").distinct(), "job_url", "left_anti")
+    urls = purged.where("job_url != ''").select("folder", "month", "job_url").distinct()
+    lost = urls.join(postings.select("job_url").distinct(), "job_url", "left_anti")
     counted = kept.join(postings.groupBy("object_key").count(), "object_key", "left")
     facts = (
-        figures(deleted, deleted_files="1", freed_bytes="octet_length(body)")
+        figures(deleted, deleted_files="1", freed_bytes="size_bytes")
         .union(figures(purged, purged_postings="count"))
         .union(figures(lost, lost_urls="1"))
         .union(figures(counted, kept_files="1", kept_postings="count"))

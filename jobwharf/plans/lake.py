@@ -8,18 +8,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobwharf.functions.times import utc_month
+from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.lake import KEEP_DAYS, with_expiry
 from jobwharf.sinks.archive import Archive
 from jobwharf.sinks.objects import write_objects
 from jobwharf.sinks.tables import Table
 from jobwharf.sources import lake
-from jobwharf.sources.objects import list_files, read_objects, with_bodies
+from jobwharf.sources.objects import list_objects, read_objects
 from jobwharf.storage import cached, write_and_read
 
+# A restored zone spreads over this many subfolders.
+SUBFOLDERS = 64
+
 
 def postings_table(spark: SparkSession, path: str) -> Table:
-    """Postings loaded from the lake, each with its file and position."""
-    return Table(spark, path, lake.LAKE_POSTING)
+    """Postings loaded from the lake, each with its file and position, by the month of that file's modification."""
+    return Table(spark, path, f"{lake.LAKE_POSTING}, file_month date", ["file_month"])
+
+
+def dated_entries(objects: DataFrame, epoch_times: bool = True) -> DataFrame:
+    """The ``document_entries`` of files, as the ``postings_table`` takes them."""
+    return lake.document_entries(lake.parse_documents(objects, file_month=utc_month("last_modified")), epoch_times)
 
 
 def file_quarantine(spark: SparkSession, path: str) -> Table:
@@ -27,24 +37,26 @@ def file_quarantine(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "object_key string")
 
 
-def restore_lake(objects: DataFrame, lake_dir: str, zones: Sequence[str] = lake.ZONES) -> None:
-    """Lay an archived lake's documents out as the files that they were."""
-    write_objects(lake.in_zones(objects, zones), lake_dir)
+def restore_lake(
+    objects: DataFrame, lake_dir: str, zones: Sequence[str] = lake.ZONES, subfolders: int = SUBFOLDERS
+) -> None:
+    """Lay an archived lake's documents out as files. They keep their keys, whatever subfolder each lands in."""
+    write_objects(lake.in_zones(objects, zones), lake_dir, subfolders)
 
 
 def load_lake(spark: SparkSession, lake_dir: str, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Load all the lake's documents, in place of any earlier load, and return the table of postings."""
-    return load_objects(read_objects(spark, lake_dir, lake.ZONES), table_dir, quarantine_dir)
+    """Load all the lake's documents, of any size, in place of any earlier load, and return the table of postings."""
+    return load_objects(lake.read_documents(spark, lake_dir), table_dir, quarantine_dir)
 
 
 def load_objects(objects: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """``load_lake`` for files that come as rows, such as those of an ``Archive``."""
     spark = objects.sparkSession
     postings = postings_table(spark, table_dir)
-    with cached(lake.document_entries(lake.parse_documents(objects))) as entries:
+    with cached(dated_entries(objects)) as entries:
         postings.replace(lake.postings_of(entries))
         file_quarantine(spark, quarantine_dir).replace(lake.unreadable_files(entries))
-    return postings.read()
+    return postings.read().drop("file_month")
 
 
 def expire_objects(
@@ -67,6 +79,12 @@ def expire_objects(
 def expire_folder(
     spark: SparkSession, lake_dir: str, archive_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS
 ) -> DataFrame:
-    """``expire_objects`` for a lake of files. Only the files that the archive lacks are opened."""
-    files = write_and_read(list_files(spark, lake_dir))
-    return expire_objects(files, archive_dir, as_of, keep_days, lambda arrivals: with_bodies(arrivals, lake_dir))
+    """``expire_objects`` for a lake of files. No file is opened that is older than all which the archive lacks."""
+
+    def add_bodies(arrivals: DataFrame) -> DataFrame:
+        count, oldest = arrivals.agg(F.count("*"), F.min(F.unix_seconds("last_modified"))).first()
+        recent = read_objects(spark, lake_dir, suffix="").where(F.unix_seconds("last_modified") >= F.lit(oldest))
+        key = ["object_key"]
+        return join_lookup(recent.select(*key, "body"), arrivals, key, spread_by=key, lookup_rows=count)
+
+    return expire_objects(write_and_read(list_objects(spark, lake_dir)), archive_dir, as_of, keep_days, add_bodies)

@@ -21,7 +21,6 @@ from jobwharf.schemas import PROFILE_FIELDS, TEXT_FIELDS
 from jobwharf.sinks.documents import envelope_head, write_documents
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources import lake
-from jobwharf.sources.objects import read_objects
 
 
 def replay_lake(
@@ -38,7 +37,7 @@ def replay_lake(
     Returns the serving rows, each with its raw file, its position there, and whether the file's old curated twin
     lacks its URL: ``newly_curated``. Every replay publishes a whole curated zone of its own, at ``newest_replay``.
     """
-    documents = lake.parse_documents(read_objects(spark, lake_dir, [lake.RAW_ZONE, lake.CURATED_ZONE]))
+    documents = lake.parse_documents(lake.read_documents(spark, lake_dir, [lake.RAW_ZONE, lake.CURATED_ZONE]))
     entries = storage.write_and_read(lake.document_entries(documents, default_time=instant(run_time)))
     is_raw = F.col("zone") == lake.RAW_ZONE
     file_quarantine(spark, quarantine_dir).replace(lake.unreadable_files(entries.where(is_raw)))

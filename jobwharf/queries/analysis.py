@@ -10,8 +10,7 @@ from jobwharf.operators import profiling, sketches, trends
 from jobwharf.plans import analysis
 from jobwharf.plans.lake import restore_lake
 from jobwharf.queries import SNAPSHOT_TIME
-from jobwharf.sources.lake import ZONES
-from jobwharf.sources.objects import read_objects
+from jobwharf.sources.lake import read_documents
 from jobwharf.sources.tables import read_table
 from jobwharf.storage import scratch_dir
 
@@ -25,7 +24,7 @@ def source_analysis_reports(spark: SparkSession, data_dir: str, as_of: datetime
     """Write an analysis report for each zone of the lake's files and for the key-value table."""
     folder = scratch_dir(spark, "analysis")
     restore_lake(read_table(spark, data_dir, "lake_objects"), f"{folder}/lake")
-    files = read_objects(spark, f"{folder}/lake", ZONES)
+    files = read_documents(spark, f"{folder}/lake")
     return analysis.analyse_sources(files, read_table(spark, data_dir, "kv_records"), f"{folder}/reports", as_of)
 
 

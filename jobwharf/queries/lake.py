@@ -7,14 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf.operators.lake import header_audit
-from jobwharf.plans import housekeeping, lake, landing, replay
+from jobwharf.plans import compaction, housekeeping, lake, landing, replay
 from jobwharf.queries import SNAPSHOT_TIME
-from jobwharf.sinks.archive import Archive
+from jobwharf.sinks.working_lake import WorkingLake
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
 from jobwharf.sources.tables import read_table
 from jobwharf.storage import scratch_dir
 
 
+def _as_int(rows: DataFrame, name: str) -> DataFrame:
+    """A document that was one row's value has few enough elements for that."""
+    return rows.withColumn(name, rows[name].cast("int"))
+
+
 def lake_split_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's raw and curated documents, and return their headers as read back."""
     postings, known = (read_table(spark, data_dir, name) for name in ("raw_postings", "known_companies"))
@@ -31,7 +36,14 @@ def lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived lake's files and load them into one table of postings."""
     folder = scratch_dir(spark, "lake-load")
     lake.restore_lake(read_table(spark, data_dir, "lake_objects"), f"{folder}/lake")
-    return lake.load_lake(spark, f"{folder}/lake", f"{folder}/postings", f"{folder}/quarantine")
+    return _as_int(lake.load_lake(spark, f"{folder}/lake", f"{folder}/postings", f"{folder}/quarantine"), "position")
+
+
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived lake's files, merge them into a document per zone and month, and read those back."""
+    folder, objects = scratch_dir(spark, "compaction"), read_table(spark, data_dir, "lake_objects")
+    lake.restore_lake(objects, f"{folder}/lake")
+    return _as_int(compaction.compact_lake(spark, f"{folder}/lake", f"{folder}/merged", objects), "source_position")
 
 
 def lake_replay(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -39,7 +51,7 @@ def lake_replay(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_T
     folder, known = scratch_dir(spark, "replay"), read_table(spark, data_dir, "known_companies")
     lake.restore_lake(read_table(spark, data_dir, "lake_objects"), f"{folder}/lake", [RAW_ZONE, CURATED_ZONE])
     outputs = (f"{folder}/{name}" for name in ("curated", "serving", "quarantine"))
-    return replay.replay_lake(spark, f"{folder}/lake", known, *outputs, as_of)
+    return _as_int(replay.replay_lake(spark, f"{folder}/lake", known, *outputs, as_of), "position")
 
 
 def lake_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +65,7 @@ def lake_retention(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
 
 
 def lake_housekeeping(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Copy and load the lake, drop its files of over a year ago with their postings, and say which URLs are lost."""
+    """Copy and load the lake, delete its files of over a year ago with their postings, and say which URLs are lost."""
     folder, objects = scratch_dir(spark, "housekeeping"), read_table(spark, data_dir, "lake_objects")
-    Archive(spark, f"{folder}/archive").hold(objects, lambda arrivals: arrivals)
     lake.load_objects(objects, f"{folder}/postings", f"{folder}/quarantine")
-    return housekeeping.purge_expired(spark, f"{folder}/archive", f"{folder}/postings", as_of)
+    return housekeeping.purge_expired(WorkingLake.of_objects(objects, folder), f"{folder}/postings", as_of)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries that write, read and look after the lake."""
 
-from jobwharf.queries.sql_fragments import AS_OF, CLASSIFIED, LAKE, serving_row, utc
+from jobwharf.queries.sql_fragments import AS_OF, CLASSIFIED, LAKE, TEXTS, serving_row, utc
 
 LAKE_SPLIT_WRITE = f"""
 WITH {CLASSIFIED},
@@ -22,6 +22,13 @@ GROUP BY run_id, chunk"""
 
 LAKE_LOAD = f"WITH {LAKE} SELECT * EXCLUDE (text_time, is_undated) FROM lake_postings"
 
+LAKE_COMPACTION = f"""
+WITH {LAKE}
+SELECT zone, date_trunc('month', {utc("last_modified")})::DATE AS month,
+    row_number() OVER (PARTITION BY zone, month ORDER BY object_key, lake_postings.position) - 1 AS position,
+    object_key AS source_key, lake_postings.position AS source_position, {TEXTS}, scraped_at
+FROM lake_postings JOIN lake_objects USING (object_key)"""
+
 LAKE_REPLAY = f"""
 WITH {LAKE},
 raw_postings AS (FROM lake_postings WHERE zone = 'raw_data'),

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwharf.functions.times import utc_date
+from jobwharf.functions.times import utc_month
 from jobwharf.operators.grouping import join_lookup
 from jobwharf.schemas import INPUT_TABLES, LISTING_ENTRY
 from jobwharf.sinks.tables import Table
@@ -30,28 +30,18 @@ class Archive:
 
     def read(self) -> DataFrame:
         """The objects, with their bodies."""
-        return self.objects(self.listing()).drop("month")
-
-    def listing(self) -> DataFrame:
-        """An entry for each object, with its ``month`` and without its body."""
-        return self._catalogue.read()
-
-    def objects(self, entries: DataFrame) -> DataFrame:
-        """Some entries of the listing, with their bodies."""
+        entries = self._catalogue.read()
         months = (entries.agg(end("month")).scalar() for end in (F.min, F.max))
-        return self._bodies.read().where(F.col("month").between(*months)).join(entries, _VERSION, "left_semi")
-
-    def keep_only(self, entries: DataFrame) -> None:
-        """Drop all but these entries of the listing."""
-        self._catalogue.replace(entries)
+        bodies = self._bodies.read().where(F.col("month").between(*months))
+        return bodies.join(entries, _VERSION, "left_semi").drop("month")
 
     def hold(self, objects: DataFrame, add_bodies: Callable[[DataFrame], DataFrame]) -> None:
         """Make ``objects`` the archive's contents. Bodies are asked for only where it does not have them yet."""
-        objects = objects.withColumn("month", F.trunc(utc_date("last_modified"), "month"))
+        objects = objects.withColumn("month", utc_month("last_modified"))
         arrivals = self._not_yet_stored(objects) if self._bodies.exists() else objects
         if arrivals is not None:
             self._bodies.append(add_bodies(arrivals).hint("rebalance", "month"))
-        self.keep_only(objects)
+        self._catalogue.replace(objects)
 
     def _not_yet_stored(self, objects: DataFrame) -> DataFrame | None:
         versions = write_and_read(objects.select(*_VERSION).join(self._bodies.read(), _VERSION, "left_anti"))

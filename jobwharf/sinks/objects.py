@@ -15,11 +15,11 @@ from jobwharf import storage
 from jobwharf.sources.objects import file_name_of
 
 
-def write_objects(objects: DataFrame, root: str) -> None:
+def write_objects(objects: DataFrame, root: str, subfolders: int = 0) -> None:
     """Store each ``body`` under ``root`` as a file named ``object_key``, straight from the tasks.
 
     A file appears whole or not at all, and one that is already there is left alone. A retried task
-    or a rerun therefore only fills the gaps.
+    or a rerun therefore only fills the gaps, provided that it asks for as many ``subfolders``.
     """
     uri = storage.arrow_uri(objects.sparkSession, root)
     storage.make_folder(objects.sparkSession, root)
@@ -42,5 +42,6 @@ def write_objects(objects: DataFrame, root: str) -> None:
                 store.move(draft, target)
             yield batch.select(["name"])
 
-    files = objects.select(file_name_of("object_key").alias("name"), F.col("body").cast("binary").alias("content"))
+    name = file_name_of("object_key", subfolders).alias("name")
+    files = objects.select(name, F.col("body").cast("binary").alias("content"))
     files.mapInArrow(store_files, "name string").write.format("noop").mode("append").save()

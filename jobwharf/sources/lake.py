@@ -6,18 +6,22 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions import json
 from jobwharf.functions.evaluation import with_computed
 from jobwharf.functions.times import parse_stamp
 from jobwharf.schemas import TEXT_FIELDS, strings
+from jobwharf.sources.objects import empty_files, scan_files
+from jobwharf.sources.slices import SPLIT_BYTES, read_slices
 
 RAW_ZONE, CURATED_ZONE, EXPORT_ZONE = "raw_data", "australian_jobs", "exports"
 ZONES = (RAW_ZONE, CURATED_ZONE, EXPORT_ZONE)
 
-LAKE_POSTING = f"object_key string, position int, zone string, {strings(TEXT_FIELDS)}, scraped_at timestamp"
+LAKE_POSTING = f"object_key string, position bigint, zone string, {strings(TEXT_FIELDS)}, scraped_at timestamp"
+
+_DOCUMENT = ("object_key", "zone", "first_position", "document", "jobs")
 
 
 def in_zones(objects: DataFrame, zones: Sequence[str] = ZONES) -> DataFrame:
@@ -26,14 +30,54 @@ def in_zones(objects: DataFrame, zones: Sequence[str] = ZONES) -> DataFrame:
     return objects.where(reduce(or_, (key.startswith(f"{zone}/") for zone in zones)) & key.endswith(".json"))
 
 
-def parse_documents(objects: DataFrame, zones: Sequence[str] = ZONES) -> DataFrame:
-    """One row per JSON file in ``zones``: ``object_key``, ``zone``, ``document`` and its ``jobs`` array.
+def zone_of(object_key: Column | str) -> Column:
+    return F.substring_index(object_key, "/", 1)
+
+
+def _zone_array_path() -> Column:
+    return F.when(zone_of("object_key") == EXPORT_ZONE, "$").otherwise("$.jobs")
+
+
+def array_path() -> Column:
+    """Where the ``body`` of a row of ``read_documents`` has its postings."""
+    return F.nvl2("first_position", F.lit("$"), _zone_array_path())
+
+
+def read_documents(
+    spark: SparkSession,
+    lake_dir: str,
+    zones: Sequence[str] = ZONES,
+    wanted: Column | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """The JSON files in ``zones``, of any size, as objects with a ``body``. Only those ``wanted`` are opened.
+
+    A file of over ``split_bytes`` is read by many tasks, and comes as slices that each have a ``first_position``.
+    """
+    wanted, is_large = F.lit(True) if wanted is None else wanted, F.col("size_bytes") > split_bytes
+    empty, files = (find(spark, lake_dir, zones).where(wanted) for find in (empty_files, scan_files))
+    return with_slices(files.where(~is_large).union(empty), files.where(is_large), lake_dir, split_bytes)
+
+
+def with_slices(whole: DataFrame, large: DataFrame, lake_dir: str, split_bytes: int) -> DataFrame:
+    """Files that have been read ``whole``, together with the slices of some that are too ``large`` for that."""
+    documents = whole.withColumn("first_position", F.lit(None).cast("bigint"))
+    if not large.isEmpty():
+        documents = documents.unionByName(read_slices(large.drop("body"), lake_dir, _zone_array_path(), split_bytes))
+    return documents.drop("path")
+
 
-    ``jobs`` is null if the file is unreadable, that is, not wholly valid JSON of its zone's shape.
+def parse_documents(objects: DataFrame, zones: Sequence[str] = ZONES, **facts: Column) -> DataFrame:
+    """One row per JSON file or slice in ``zones``: ``object_key``, ``zone``, ``document`` and its ``jobs`` array.
+
+    ``jobs`` is null if the file is unreadable, that is, not wholly valid JSON of its zone's shape. Further ``facts``
+    about a file stay with its entries.
     """
-    zone = F.substring_index("object_key", "/", 1)
-    parsed = json.with_elements(in_zones(objects, zones), "body", F.when(zone == EXPORT_ZONE, "$").otherwise("$.jobs"))
-    return parsed.select("object_key", zone.alias("zone"), "document", F.col("elements").alias("jobs"))
+    if "first_position" not in objects.columns:
+        objects = objects.withColumn("first_position", F.lit(None).cast("bigint"))
+    parsed = json.with_elements(in_zones(objects, zones), "body", array_path())
+    described = parsed.withColumns({"zone": zone_of("object_key"), "jobs": F.col("elements"), **facts})
+    return described.select(*_DOCUMENT, *facts)
 
 
 def document_entries(documents: DataFrame, epoch_times: bool = True, default_time: Column | None = None) -> DataFrame:
@@ -43,22 +87,20 @@ def document_entries(documents: DataFrame, epoch_times: bool = True, default_tim
     element is an object. Without ``epoch_times``, only a time given as text is read. A posting that gives
     no time at all has ``default_time``.
     """
-    listed = documents.select("object_key", "zone", "jobs").select(
-        "object_key",
-        "zone",
-        F.isnotnull("jobs").alias("is_readable"),
-        F.posexplode_outer("jobs").alias("position", "posting"),
-    )
+    facts = [name for name in documents.columns if name not in _DOCUMENT]
+    files = documents.drop("document").withColumn("is_readable", F.isnotnull("jobs"))
+    listed = files.select(*files.drop("jobs").columns, F.posexplode_outer("jobs").alias("index", "posting"))
     given = F.col("posting.scraped_at")
     time = json.as_time(given) if epoch_times else json.as_iso_time(given)
     return with_computed(listed, posting=json.as_posting("posting")).select(
         "object_key",
-        "position",
+        (F.zeroifnull("first_position") + F.col("index")).alias("position"),
         "zone",
         *(f"posting.{name}" for name in TEXT_FIELDS),
         F.when(json.is_absent(given), default_time).otherwise(time).alias("scraped_at"),
         "is_readable",
         F.isnotnull("posting").alias("is_posting"),
+        *facts,
     )
 
 

@@ -1,13 +1,14 @@
 """A folder of files as rows of ``(object_key, size_bytes, last_modified, body)``.
 
-That is also the shape of the ``lake_objects`` table, so every lake operator takes either. Tasks list and read the
-files themselves. Spark's file sources would hold the whole listing in one place, and leave out empty files.
+That is also the shape of the ``lake_objects`` table, so every lake operator takes either. Spark's ``binaryFile``
+source reads the bodies. It leaves out empty files, which the quarantine and the monitor need, so tasks make the listing.
 """
 
 from __future__ import annotations
 
 import os
 import posixpath
+import re
 import stat
 import sys
 from collections.abc import Iterator, Sequence
@@ -17,9 +18,10 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from jobwharf import storage
 from jobwharf.functions.text import string_array
@@ -31,27 +33,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A path below the root. If it has no size, it is a folder or has not been looked at yet.
 _ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
 _ENTRIES_AT_ONCE = 10_000
-_BODY_BYTES_AT_ONCE = 8 * 1_048_576
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Characters that are percent-encoded in a file name, each with the places where it needs to be.
 # Spark skips names that start with '.' or '_', Hadoop rejects ':', and '..' would leave the folder.
+# A subfolder like '@17' only spreads files, and is no part of their keys.
 _ESCAPES = {
     "%": "%",
     ":": ":",
     ".": r"(?<![^/])\.",
     "_": "(?<![^/])_",
+    "@": "(?<![^/])@",
     "/": r"(?<![^/])/|/\z",
 }
 
 
-def file_name_of(object_key: Column | str) -> Column:
-    """The relative path that an object is stored at. An ordinary key is its own path."""
+def file_name_of(object_key: Column | str, subfolders: int = 0) -> Column:
+    """The relative path that an object is stored at. An ordinary key is its own path.
+
+    With ``subfolders``, the files of each top folder spread over so many, which can be listed side by side.
+    """
+    name = object_key
     for character, places in _ESCAPES.items():
-        object_key = F.regexp_replace(object_key, places, f"%{ord(character):X}")
-    return object_key
+        name = F.regexp_replace(name, places, f"%{ord(character):X}")
+    if not subfolders:
+        return name
+    subfolder = F.format_string("@%d/", F.pmod(F.xxhash64(object_key), F.lit(subfolders)))
+    return F.overlay(name, subfolder, F.instr(name, "/") + 1, 0)
 
 
 def _object_key_of(file_name: Column | str) -> Column:
+    file_name = F.regexp_replace(file_name, r"(?<![^/])@\d+/", "")
     for character in reversed(_ESCAPES):
         file_name = F.replace(file_name, F.lit(f"%{ord(character):X}"), F.lit(character))
     return file_name
@@ -81,31 +93,45 @@ def list_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",))
     return list_files(spark, root, folders).drop("path")
 
 
-def with_bodies(files: DataFrame, root: str) -> DataFrame:
-    """Replace each ``path`` of ``list_files`` by that file's ``body``. Works on a stream too."""
-    uri = storage.arrow_uri(files.sparkSession, root)
+def scan_files(
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str] = ("",),
+    reader: DataFrameReader | DataStreamReader | None = None,
+    suffix: str = ".json",
+) -> DataFrame:
+    """Like ``list_files``, with the ``body`` of each file that ends in ``suffix`` and is not empty.
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            bodies, held_bytes = [], 0
-            for count, path in enumerate(batch["path"].to_pylist(), start=1):
-                with store.open_input_file(posixpath.join(base, path)) as file:
-                    bodies.append(file.read())
-                held_bytes += len(bodies[-1])
-                if held_bytes >= _BODY_BYTES_AT_ONCE or count == batch.num_rows:
-                    described = batch[count - len(bodies) : count].drop_columns("path")
-                    yield described.append_column("body", pa.array(bodies, pa.binary()))
-                    bodies, held_bytes = [], 0
-
-    schema = files.drop("path").withColumn("body", F.lit(None).cast("binary")).schema
-    read = files.repartition(shuffle_partitions(files), "path").mapInArrow(read_files, schema)
-    return read.withColumn("body", F.col("body").cast("string"))
-
-
-def read_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
-    """Every JSON file in ``folders`` under ``root``, at any depth."""
-    return with_bodies(list_files(spark, root, folders).where(F.col("path").endswith(".json")), root)
+    A filter on the other columns is applied before a file is opened. A stream's ``reader`` makes this a stream.
+    """
+    base = storage.qualified(spark, root)
+    path = F.substr(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), F.lit(len(base) + 2))
+    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", base)
+    if isinstance(reader, DataStreamReader):
+        places = f"{pattern}/{{{','.join(folders)}}}"
+    else:
+        places = [f"{pattern}/{folder}" for folder in folders if storage.exists(spark, f"{base}/{folder}")]
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
+    files = (reader or spark.read).load(places, "binaryFile", _BINARY_FILE, **options)
+    return files.where(~path.rlike("(?<![^/])_")).select(
+        _object_key_of(path).alias("object_key"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("last_modified"),
+        path.alias("path"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def empty_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), suffix: str = ".json") -> DataFrame:
+    """The files that ``scan_files`` leaves out, in its shape."""
+    files = list_files(spark, root, folders).where((F.col("size_bytes") == 0) & F.col("path").endswith(suffix))
+    return files.withColumn("body", F.lit(""))
+
+
+def read_objects(spark: SparkSession, root: str, folders: Sequence[str] = ("",), suffix: str = ".json") -> DataFrame:
+    """Every JSON file in ``folders`` under ``root``, at any depth and each as one value."""
+    empty = empty_files(spark, root, folders, suffix)
+    return scan_files(spark, root, folders, suffix=suffix).union(empty).drop("path")
 
 
 def _expand_folders(uri: str, to_any_depth: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf import storage
-from jobwharf.plans.lake import file_quarantine, postings_table
+from jobwharf.plans.lake import dated_entries, file_quarantine, postings_table
 from jobwharf.sinks.tables import Table
 from jobwharf.sources import lake
-from jobwharf.sources.objects import list_files, with_bodies
-from jobwharf.sources.tables import FILES_PER_BATCH
+from jobwharf.sources.objects import empty_files, scan_files
+from jobwharf.sources.slices import SPLIT_BYTES
+from jobwharf.sources.tables import FILES_PER_BATCH, file_stream_options
 from jobwharf.streaming.batches import run_batches
 
 
@@ -21,39 +20,47 @@ class IncrementalLoad:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark, self._state_dir = spark, f"{output_dir}/_state"
-        self._queue = Table(spark, f"{output_dir}/queue", "object_key string, path string")
         self.postings = postings_table(spark, f"{output_dir}/postings")
         self.loaded = Table(spark, f"{output_dir}/loaded", "object_key string")
         self.quarantine = file_quarantine(spark, f"{output_dir}/quarantine")
 
-    def load_new_files(self, lake_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Load the raw files that no earlier call has seen, however old they are, and stop.
+    def load_new_files(
+        self, lake_dir: str, files_per_batch: int = FILES_PER_BATCH, split_bytes: int = SPLIT_BYTES
+    ) -> None:
+        """Load the raw files that no earlier call has seen, however old or large they are, and stop.
 
-        The tasks list the zone once and queue its new names. The stream follows that queue, one part per batch.
+        Spark's file stream finds the new ones. It reads those of up to ``split_bytes``, and only names the others.
         """
-        listed = lake.in_zones(list_files(self._spark, lake_dir, [lake.RAW_ZONE]))
-        new = storage.write_and_read(listed.join(self._queue.read(), "path", "left_anti"))
-        if batches := math.ceil(new.count() / files_per_batch):
-            self._queue.append(new.repartition(batches))
-        if self._queue.exists():
-            objects = with_bodies(self._queue.stream(self._queue.version(), files_per_batch=1), lake_dir)
-            entries = lake.document_entries(lake.parse_documents(objects), epoch_times=False)
-            run_batches(entries, self._state_dir, self._store)
-
-    def _store(self, batch: DataFrame, name: str) -> None:
-        with storage.cached(batch) as entries:
-            self.postings.append(lake.postings_of(entries), name)
-            self.loaded.append(lake.readable_files(entries), name)
-            self.quarantine.append(lake.unreadable_files(entries), name)
+
+        def store(batch: DataFrame, name: str) -> None:
+            with storage.cached(batch) as files:
+                whole, large = files.where(F.isnotnull("body")), files.where(F.isnull("body"))
+                documents = lake.with_slices(whole, large, lake_dir, split_bytes)
+                with storage.cached(dated_entries(documents, epoch_times=False)) as entries:
+                    self.postings.append(lake.postings_of(entries), name)
+                    self.loaded.append(lake.readable_files(entries), name)
+                    self.quarantine.append(lake.unreadable_files(entries), name)
+
+        empty = empty_files(self._spark, lake_dir, [lake.RAW_ZONE])
+        with storage.cached(empty.join(self._outcomes(), "object_key", "left_anti")) as unseen:
+            if not unseen.isEmpty():
+                self.quarantine.append(unseen)
+
+        reader = self._spark.readStream.options(**file_stream_options(files_per_batch))
+        arrivals, is_large = scan_files(self._spark, lake_dir, [lake.RAW_ZONE], reader), F.col("size_bytes") > split_bytes
+        named = arrivals.where(is_large).drop("body")
+        run_batches(arrivals.where(~is_large).unionByName(named, allowMissingColumns=True), self._state_dir, store)
 
     def file_summary(self) -> DataFrame:
         """One row per file seen: its ``outcome``, and what the table of postings holds from it."""
-        files = self.loaded.read().withColumn("outcome", F.lit("loaded"))
-        files = files.union(self.quarantine.read().withColumn("outcome", F.lit("unreadable")))
         contents = self.postings.read().groupBy("object_key").agg(
             F.count("*").alias("postings"),
             F.count_distinct("company_name").alias("companies"),
             F.max("scraped_at").alias("latest_scrape"),
         )
-        summary = files.join(contents, "object_key", "left").fillna(0)
+        summary = self._outcomes().join(contents, "object_key", "left").fillna(0)
         return summary.select("object_key", lake.file_time("object_key").alias("file_time"), *summary.columns[1:])
+
+    def _outcomes(self) -> DataFrame:
+        loaded = self.loaded.read().withColumn("outcome", F.lit("loaded"))
+        return loaded.union(self.quarantine.read().withColumn("outcome", F.lit("unreadable")))

@@ -1,14 +1,17 @@
 """Purging expired files and their postings. The cut-off file is made up for the tests."""
 
 import json
-from datetime import date, timedelta
+import os
+from datetime import UTC, date, timedelta
+from pathlib import Path
 
 import pytest
 
-from jobwharf.plans.housekeeping import purge_expired
-from jobwharf.plans.lake import load_objects, postings_table
-from jobwharf.sinks.archive import Archive
-from tests.support import Stopped, assert_rows, at, frame, stop
+from jobwharf.plans.housekeeping import enforce_retention, purge_expired
+from jobwharf.plans.lake import load_lake, load_objects, postings_table
+from jobwharf.sinks.tables import Table
+from jobwharf.sinks.working_lake import LakeCopy, WorkingLake
+from tests.support import Stopped, assert_rows, at, file_states, frame, records, stop
 
 LIMIT = at("2024-01-31T20:00:00")
 JUST_TOO_OLD = LIMIT - timedelta(microseconds=1)
@@ -20,38 +23,73 @@ def document(*urls):
 
 OLD_BODY = document("lost", "lost", "Stays", "stays", "", None)
 EXPIRED = [("raw_data/old.json", 1, JUST_TOO_OLD, OLD_BODY), ("cut", 1, at("2023-12-01"), '{"é')]
-KEPT = [("raw_data/limit.json", 1, LIMIT, document()), ("australian_jobs/a.json", 1, LIMIT, document("stays", None))]
+KEPT = [
+    ("raw_data/limit.json", 1, LIMIT, document()),
+    ("australian_jobs/a.json", 1, LIMIT, document("stays", None)),
+    ("raw_data/june.json", 1, at("2024-06-01"), document("new")),
+    ("tmp/empty.gz", 1, LIMIT, ""),
+]
+AS_OF, JANUARY = LIMIT + timedelta(days=7), date(2024, 1, 1)
+UNTOUCHED = [
+    ("australian_jobs", JANUARY, 0, 0, 0, 0, 1, 2),
+    ("raw_data", date(2024, 6, 1), 0, 0, 0, 0, 1, 1),
+    ("tmp", JANUARY, 0, 0, 0, 0, 1, 0),
+]
+REPORT = [*UNTOUCHED, ("raw_data", JANUARY, 1, len(OLD_BODY), 6, 2, 1, 0), ("", date(2023, 12, 1), 1, 4, 0, 0, 0, 0)]
 
 
 @pytest.fixture
-def purge(spark, tmp_path):
+def lake(spark, tmp_path):
     objects = frame(spark, "lake_objects", EXPIRED + KEPT)
-    Archive(spark, f"{tmp_path}/archive").hold(objects, lambda arrivals: arrivals)
     load_objects(objects, f"{tmp_path}/postings", f"{tmp_path}/quarantine")
-    return lambda: purge_expired(spark, f"{tmp_path}/archive", f"{tmp_path}/postings", LIMIT + timedelta(days=7), 7)
+    return WorkingLake.of_objects(objects, str(tmp_path))
 
 
-def assert_only_the_kept_remain(spark, folder):
-    assert_rows(Archive(spark, f"{folder}/archive").read(), KEPT)
-    postings = postings_table(spark, f"{folder}/postings").read().select("object_key", "position", "job_url")
-    assert_rows(postings, [("australian_jobs/a.json", 0, "stays"), ("australian_jobs/a.json", 1, None)])
+def stored_bytes(lake):
+    return sum(size for size, _ in file_states(Path(lake.folder, "files")).values())
 
 
-def test_the_report_counts_what_went_and_a_second_run_writes_nothing(spark, tmp_path, purge):
-    january = date(2024, 1, 1)
-    curated = ("australian_jobs", january, 0, 0, 0, 0, 1, 2)
-    raw, loose = ("raw_data", january, 1, len(OLD_BODY), 6, 2, 1, 0), ("", date(2023, 12, 1), 1, 4, 0, 0, 0, 0)
-    assert_rows(purge(), [curated, raw, loose])
-    assert_only_the_kept_remain(spark, tmp_path)
+def assert_only_the_kept_remain(lake, folder):
+    assert_rows(LakeCopy(lake.spark, lake.folder).read(), [(key, len(body), time, body) for key, _, time, body in KEPT])
+    assert len(file_states(Path(lake.folder, "files"))) == len(KEPT)
+    postings = postings_table(lake.spark, f"{folder}/postings").read().select("object_key", "position", "job_url")
+    curated = [("australian_jobs/a.json", 0, "stays"), ("australian_jobs/a.json", 1, None)]
+    assert_rows(postings, [*curated, ("raw_data/june.json", 0, "new")])
 
-    written = set(tmp_path.rglob("*"))
-    assert_rows(purge(), [curated, ("raw_data", january, 0, 0, 0, 0, 1, 0)])
-    assert set(tmp_path.rglob("*")) == written
 
+def test_storage_shrinks_by_the_freed_bytes_and_a_second_run_writes_nothing(spark, tmp_path, lake):
+    table, held = postings_table(spark, f"{tmp_path}/postings"), stored_bytes(lake)
+    june = {path for path in table.read().inputFiles() if "2024-06" in path}
+    report = purge_expired(lake, table.path, AS_OF, 7)
+    assert_rows(report, REPORT)
+    assert held - stored_bytes(lake) == sum(row["freed_bytes"] for row in records(report))
+    assert_only_the_kept_remain(lake, tmp_path)
+    assert june and june < set(table.read().inputFiles())
 
-def test_a_rerun_finishes_a_purge_that_stopped_between_rows_and_files(spark, tmp_path, purge, monkeypatch):
+    written = file_states(tmp_path)
+    assert_rows(purge_expired(lake, table.path, AS_OF, 7), [*UNTOUCHED, ("raw_data", JANUARY, 0, 0, 0, 0, 1, 0)])
+    assert file_states(tmp_path) == written
+
+
+@pytest.mark.parametrize(("owner", "step"), [(WorkingLake, "delete"), (Table, "replace")], ids=["files", "catalogue"])
+def test_a_rerun_finishes_a_purge_that_stopped_before_a_step(tmp_path, lake, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Archive, "keep_only", stop)
-        purge()
-    purge()
-    assert_only_the_kept_remain(spark, tmp_path)
+        patch.setattr(owner, step, stop)
+        purge_expired(lake, f"{tmp_path}/postings", AS_OF, 7)
+    purge_expired(lake, f"{tmp_path}/postings", AS_OF, 7)
+    assert_only_the_kept_remain(lake, tmp_path)
+
+
+def test_a_given_folder_is_copied_and_never_changed(spark, tmp_path):
+    given = tmp_path / "given"
+    for key, _, time, body in EXPIRED + KEPT:
+        (given / key).parent.mkdir(parents=True, exist_ok=True)
+        (given / key).write_text(body, encoding="utf-8")
+        os.utime(given / key, (0, time.replace(tzinfo=UTC).timestamp()))
+    before = file_states(given)
+    load_lake(spark, str(given), f"{tmp_path}/postings", f"{tmp_path}/quarantine")
+
+    done = enforce_retention(spark, str(given), f"{tmp_path}/postings", f"{tmp_path}/copies", AS_OF, 7)
+    assert_rows(done.report, REPORT)
+    assert_only_the_kept_remain(done.lake, tmp_path)
+    assert file_states(given) == before

@@ -114,6 +114,7 @@ def test_the_last_upsert_wins_across_compactions(spark, tmp_path):
 
 def test_any_key_survives_being_a_file_and_stays_in_its_folder(spark, tmp_path):
     keys = ["a/b.json", "a/_c:d%3A.json", "../up.json", "/root.json", "a//é [1]+.json", "a/.e.json"]
+    keys += ["a/@1/b.json", "@2/a.json"]
     objects = [(key, f'"{key} 🍜"') for key in keys] + [("a/empty.json", "")]
     lake = tmp_path / "my lake"
     write_objects(frame(spark, "object_key string, body string", objects), str(lake))
@@ -123,6 +124,16 @@ def test_any_key_survives_being_a_file_and_stays_in_its_folder(spark, tmp_path):
     assert_rows(read_objects(spark, str(lake)).select("object_key", "body"), objects)
 
 
+def test_spread_files_keep_their_keys_and_no_folder_holds_many(spark, tmp_path):
+    objects = [(f"zone/{number}.json", "x" * (number % 3)) for number in range(200)] + [("@3/top.json", "1")]
+    lake = tmp_path / "lake [1]"
+    for _ in range(2):
+        write_objects(frame(spark, "object_key string, body string", objects), str(lake), subfolders=40)
+    assert max(len(files) for _, _, files in os.walk(lake)) < 20
+    assert_rows(read_objects(spark, str(lake)).select("object_key", "body"), objects)
+    assert len(read_objects(spark, str(lake), ["zone"]).inputFiles()) == 200
+
+
 def test_an_existing_file_is_left_alone(spark, tmp_path):
     (tmp_path / "a.json").write_text("old")
     write_objects(frame(spark, "object_key string, body string", [("a.json", "new")]), str(tmp_path))

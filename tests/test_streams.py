@@ -101,11 +101,13 @@ def test_a_late_success_withdraws_an_alert_and_leaves_other_runs_alone(spark, tm
 
 def test_the_incremental_load_takes_each_file_once_however_old(spark, tmp_path):
     raw = tmp_path / "lake" / "raw_data"
-    raw.mkdir(parents=True)
+    raw.parent.mkdir()
     load = IncrementalLoad(spark, str(tmp_path / "output"))
+    load.load_new_files(str(raw.parent))
+    raw.mkdir()
     (raw / "jobs_20240131_100000.json").write_text(json.dumps({"jobs": [{"company_name": "a"}] * 2}, indent=2))
     (raw / "empty.json").touch()
-    load.load_new_files(str(raw.parent))
+    load.load_new_files(str(raw.parent), split_bytes=20)
 
     (raw / "late.json").write_text('{"jobs": [{"scraped_at": "2020-01-01"}, 7]}')
     os.utime(raw / "late.json", (0, 0))
