@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from jobwharf.functions.evaluation import with_computed
 from jobwharf.functions.text import first_contained
 from jobwharf.functions.times import as_utc, instant, seconds_between, utc_date
-from jobwharf.operators.grouping import without_nearby_copies
 from jobwharf.operators.ordering import OrderedGroups
 from jobwharf.vocabulary import LOG_MARKERS, RUN_LIMIT_SECONDS, LogMarkers
 
 RUN_EVENT = "event_id bigint, log_stream string, time timestamp, kind string, total_jobs bigint"
 RUN_VERDICT = "start_event_id bigint, log_stream string, started_at timestamp, alert string, alert_at timestamp"
+HOURLY_COUNTS = "hour bigint, starts bigint, successes bigint, failures bigint, jobs_scraped bigint"
 
 _TOTAL_JOBS = r'(?U)"total_jobs":\s*([0-9]+)'
 _FETCH_ERROR = r"(?U)fetch failed company=(\S++) reason=(\S+)"
@@ -41,9 +41,9 @@ def classed_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFr
 
 
 def run_events(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:
-    """The distinct starts, successes and failures. Works on a stream too."""
-    events = classed_events(logs, markers).where(F.col("kind").isin("start", "success", "failure")).drop("seconds")
-    return (without_nearby_copies(events) if events.isStreaming else events).distinct()
+    """The distinct starts, successes and failures."""
+    events = classed_events(logs, markers).where(F.col("kind").isin("start", "success", "failure"))
+    return events.drop("seconds").distinct()
 
 
 def event_counts() -> list[Column]:
@@ -112,13 +112,22 @@ def run_verdicts(events: DataFrame, limit_seconds: int = RUN_LIMIT_SECONDS) -> D
     ).drop("sequel")
 
 
-def trailing_counts(logs: DataFrame, markers: LogMarkers = LOG_MARKERS) -> DataFrame:
-    """Run events and scraped jobs in 24-hour windows that begin every hour. Works on a stream too."""
-    windows = run_events(logs, markers).groupBy(F.window("time", "24 hours", "1 hour"))
-    counts = windows.agg(*event_counts(), _jobs_scraped())
-    return counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counts.columns[1:]
-    )
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """The ``run_events`` and their scraped jobs in each ``hour`` since 1970."""
+    return events.groupBy(F.floor(F.unix_seconds("time") / 3_600).alias("hour")).agg(*event_counts(), _jobs_scraped())
+
+
+def summed_by_hour(counts: DataFrame) -> DataFrame:
+    """Add up the ``hourly_counts`` of separate sets of events."""
+    return counts.groupBy("hour").agg(*(F.sum(name).alias(name) for name in counts.columns if name != "hour"))
+
+
+def trailing_counts(counts: DataFrame, hours: int = 24) -> DataFrame:
+    """Turn ``hourly_counts`` into those of the windows of so many ``hours`` that begin at every full hour."""
+    hour = F.col("hour")
+    windows = summed_by_hour(counts.withColumn("hour", F.explode(F.sequence(hour - hours + 1, hour))))
+    start, end = (F.timestamp_seconds((hour + later) * 3_600) for later in (0, hours))
+    return windows.select(start.alias("window_start"), end.alias("window_end"), *windows.columns[1:])
 
 
 def crawl_errors(logs: DataFrame) -> DataFrame:

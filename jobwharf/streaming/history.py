@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,14 +44,28 @@ class History:
         with storage.cached(events):
             spans = storage.write_and_read(self._spans(events, seconds * 1_000_000))
             groups_by_day = dict(spans.groupBy("day").count().collect())
-            if groups_by_day and not storage.count_matches(self._spark, f"{self._path}/{'?' * 8}-{batch}"):
-                self._add(events, batch, self._folders(groups_by_day.keys()))
+            self._add(events, batch, groups_by_day.keys())
 
         nearby = self._read(self._folders(groups_by_day.keys()))
         groups = sum(groups_by_day.values())
         in_groups = join_lookup(nearby, spans, [self._key, "day"], spread_by=[self._event_id], lookup_rows=groups)
         return in_groups.where(F.unix_micros("time").between(F.col("since"), F.col("until"))).drop("since", "until")
 
+    def add_unseen(self, events: DataFrame, batch: str, handle: Callable[[DataFrame], object]) -> None:
+        """Let ``handle`` have those of some distinct events that no earlier batch had, and then add them.
+
+        A copy has the time of its original, so only the batch's own days are searched. If the job stops in between,
+        ``handle`` gets the same events again.
+        """
+        events, time = storage.write_and_read(events), F.unix_micros("time")
+        firsts = dict(events.groupBy(_day_of(time)).agg(F.min(time)).collect())
+        if firsts:
+            since = F.timestamp_micros(F.lit(min(firsts.values())))
+            seen = self._read(self._folders(firsts.keys())).where(F.col("time") >= since)
+            unseen = storage.write_and_read(events.join(seen, self._event_id, "left_anti"))
+            handle(unseen)
+            self._add(unseen, batch, firsts.keys())
+
     def _spans(self, events: DataFrame, reach: int) -> DataFrame:
         """For each group and day, the microseconds ``since`` and ``until`` which its events are needed."""
         time = F.unix_micros("time")
@@ -63,8 +77,10 @@ class History:
             F.min("since").alias("since"), F.max("until").alias("until"), F.max("latest").alias("latest_new")
         )
 
-    def _add(self, events: DataFrame, batch: str, folders: dict[int, list[str]]) -> None:
-        crowded = {day: its_own for day, its_own in folders.items() if len(its_own) >= self._max_batches}
+    def _add(self, events: DataFrame, batch: str, days: Collection[int]) -> None:
+        if not days or storage.count_matches(self._spark, f"{self._path}/{'?' * 8}-{batch}"):
+            return
+        crowded = {day: folders for day, folders in self._folders(days).items() if len(folders) >= self._max_batches}
         rows = self._with_day(events).union(self._read(crowded)).withColumn("is_whole", F.col("day").isin(*crowded))
         writer = rows.repartitionByRange(shuffle_partitions(rows), "time", self._event_id).write
         number = storage.count_matches(self._spark, f"{self._path}/[0-9]*")

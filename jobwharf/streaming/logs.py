@@ -5,29 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwharf.operators.logs import RUN_EVENT, RUN_VERDICT, run_events, run_verdicts, trailing_counts
-from jobwharf.sinks.tables import KeyedTable
-from jobwharf.streaming.batches import run_batches, run_stateful
+from jobwharf.operators.logs import (
+    HOURLY_COUNTS,
+    RUN_EVENT,
+    RUN_VERDICT,
+    hourly_counts,
+    run_events,
+    run_verdicts,
+    summed_by_hour,
+    trailing_counts,
+)
+from jobwharf.sinks.tables import KeyedTable, Table
+from jobwharf.streaming.batches import run_batches
 from jobwharf.streaming.history import History
 from jobwharf.vocabulary import LOG_MARKERS, RUN_LIMIT_SECONDS, LogMarkers
 
 
-def log_windows(spark: SparkSession, table_dir: str) -> KeyedTable:
-    """Run events and scraped jobs of the 24 hours from every full hour."""
-    schema = (
-        "window_start timestamp, window_end timestamp, starts bigint, successes bigint, failures bigint, "
-        "jobs_scraped bigint"
-    )
-    return KeyedTable(spark, table_dir, schema, ["window_start"])
+class LogWindows:
+    """Run events and scraped jobs of the 24 hours from every full hour, kept under ``output_dir``.
+
+    A copy of an event may come at any time, so no state that expires could tell it from a new event, and any other
+    state would grow for ever. The stream therefore has none. Each batch is checked against the stored events of its
+    own days, and adds the counts of the new ones.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, markers: LogMarkers = LOG_MARKERS) -> None:
+        self._state_dir, self._markers = f"{output_dir}/_state", markers
+        self._history = History(spark, f"{output_dir}/events", RUN_EVENT, key="log_stream", event_id="event_id")
+        self._hours = Table(spark, f"{output_dir}/hours", HOURLY_COUNTS)
+
+    def follow(self, logs: DataFrame, every: str | None = None) -> DataFrame:
+        """Take in a stream of log rows and return the ``windows``."""
+        run_batches(logs, self._state_dir, self._take_in, every)
+        return self.windows()
+
+    def windows(self) -> DataFrame:
+        return trailing_counts(self._hours.read())
+
+    def _take_in(self, logs: DataFrame, batch: str) -> None:
+        events = run_events(logs, self._markers)
+        self._history.add_unseen(events, batch, lambda unseen: self._hours.append(hourly_counts(unseen), batch))
+        self._hours.compact(summed_by_hour)
 
 
 def maintain_log_windows(
-    logs: DataFrame, table_dir: str, every: str | None = None, markers: LogMarkers = LOG_MARKERS
+    logs: DataFrame, output_dir: str, every: str | None = None, markers: LogMarkers = LOG_MARKERS
 ) -> DataFrame:
-    """Keep ``log_windows`` up to date. The state holds one entry per hour and about two per run."""
-    table = log_windows(logs.sparkSession, table_dir)
-    run_stateful(trailing_counts(logs, markers), f"{table_dir}/_state", table.upsert, every)
-    return table.read()
+    """Keep ``LogWindows`` up to date, and return the windows."""
+    return LogWindows(logs.sparkSession, output_dir, markers).follow(logs, every)
 
 
 class RunWatch:

@@ -135,6 +135,22 @@ def test_a_log_event_counts_however_late_it_comes(spark, tmp_path):
     assert starts_counted(400, 397, 10) == 3
 
 
+def test_a_year_of_events_leaves_no_state_and_a_year_late_copy_counts_once(spark, tmp_path, monkeypatch):
+    def starts_after(*days):
+        deliver(tmp_path, "crawler_logs", [(day, "w", day * 86_400_000, 0, "开始执行") for day in days])
+        windows = maintain_log_windows(stream_table(spark, str(tmp_path), "crawler_logs"), str(tmp_path / "output"))
+        return windows.groupBy().sum("starts").first()[0] / 24
+
+    assert starts_after(*range(0, 180, 6)) == 30
+    assert starts_after(*range(174, 372, 6)) == 62
+
+    days_read, read = set(), History._read
+    monkeypatch.setattr(History, "_read", lambda history, folders: days_read.update(folders) or read(history, folders))
+    assert starts_after(0, 0, 1, 1, 366) == 63
+    assert days_read == {0, 366}
+    assert not list(tmp_path.glob("output/_state/*/state"))
+
+
 EVENT = "stream string, id int, time timestamp"
 
 
