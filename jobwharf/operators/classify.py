@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.evaluation import with_computed
-from jobwharf.functions.text import contains_any, is_filled, or_empty, string_array, whole_words
+from jobwharf.functions.text import contains_any, fold, is_blank, is_filled, or_empty, string_array, whole_words
+from jobwharf.operators.grams import with_terms
 from jobwharf.operators.grouping import join_lookup, labelled, last_per_key
+from jobwharf.storage import write_and_read
 from jobwharf.vocabulary import KNOWN_COMPANIES, MONITOR_KEYWORDS, REGION_KEYWORDS
 
 # A vocabulary of up to this many terms is built into the scan's expression. A larger one is joined.
@@ -27,6 +29,8 @@ Known = DataFrame | Sequence[str]
 
 _COMPANY_FIELDS = ("company_name", "company_path")
 _SEARCHED_FIELDS = ("company_name", "location", "description")
+_SHORT_FIELDS = ("job_title", "company_name", "location", "department", "team")
+_PROSE_FIELDS = ("description", "requirements", "benefits")
 
 
 def known_table(spark: SparkSession, known: Known) -> DataFrame:
@@ -47,22 +51,8 @@ def _company_key() -> dict[str, Column]:
 
 
 def _terms_in_companies(companies: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add the ``terms`` array to those distinct rows of ``companies`` whose name or path holds any.
-
-    A substring search turns into an equi-join: every stretch of the text that is as long as some
-    term is looked up in the vocabulary.
-    """
-    lengths = terms.agg(F.collect_set(F.length("term"))).scalar()
-    stretches = (
-        companies.withColumn("text", F.explode(F.array(F.lower("_name"), F.lower("_path"))))
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= F.length("text"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") - F.col("length") + 1)))
-        .select(*companies.columns, F.substr("text", "start", "length").alias("term"))
-    )
-    found = stretches.join(terms.select("term"), "term", "left_semi")
-    return found.groupBy(*companies.columns).agg(F.collect_set("term").alias("terms"))
+    """Add the ``terms`` array to those distinct rows of ``companies`` whose name or path holds any."""
+    return with_terms(companies, [F.lower("_name"), F.lower("_path")], terms)
 
 
 def _mentioned_in(fields: Sequence[str], terms: Sequence[str]) -> Column:
@@ -137,6 +127,25 @@ def keyword_hits(postings: DataFrame, known: DataFrame, keywords: Sequence[str]
     return terms.join(totals, "term", "left").fillna(0)
 
 
+def prose_mentions(postings: DataFrame) -> DataFrame:
+    """Search all descriptions, requirements and benefits for every value that some posting has in a short field.
+
+    One row per ``field`` and ``term``, with the postings that have ``stated`` it in that field, those whose prose has
+    ``mentioned`` it, and of these the ``fillable`` ones, whose field is blank. Case and padding are ignored, and a
+    term also counts inside a word, as it does in the keyword rules.
+    """
+    values = postings.select(labelled({name: fold(name) for name in _SHORT_FIELDS}, "field", "term"))
+    vocabulary = write_and_read(values.where("term != ''").groupBy("field", "term").agg(F.count("*").alias("stated")))
+    blanks = (F.count_if(is_blank(or_empty(name))).alias(name) for name in _SHORT_FIELDS)
+    texts = postings.groupBy(*(F.lower(name).alias(name) for name in _PROSE_FIELDS))
+    texts = texts.agg(F.count("*").alias("mentioned"), *blanks)
+
+    hits = with_terms(texts, list(map(F.col, _PROSE_FIELDS)), vocabulary).withColumn("term", F.explode("terms"))
+    totals = hits.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("mentioned", *_SHORT_FIELDS)))
+    by_field = totals.select("term", "mentioned", labelled({name: name for name in _SHORT_FIELDS}, "field", "fillable"))
+    return vocabulary.join(by_field, ["field", "term"], "left").fillna(0)
+
+
 def classifier_agreement(postings: DataFrame, known: Known = KNOWN_COMPANIES) -> DataFrame:
     """Postings and boards for each way in which the company, text and monitoring rules come out."""
     flags = classify_by_company(postings, known).groupBy(

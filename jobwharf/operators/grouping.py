@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,19 +52,6 @@ def labelled(values: Mapping[str, Column | str], name: str, value: str) -> Colum
     return F.stack(F.lit(len(values)), *pairs).alias(name, value)
 
 
-def without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows within each Arrow batch.
-
-    On a stream, ``distinct`` has no partial step and would send every copy of a row to one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema)
-
-
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Salt by row content, not at random, so that a retried task sends every row the same way."""
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows))))
@@ -112,13 +98,21 @@ def join_lookup(
 
 
 def join_crowds(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_left: Sequence[str], spread_right: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_left: Sequence[str],
+    spread_right: Sequence[str],
+    right_rows: int | None = None,
 ) -> DataFrame:
     """An inner join in which either side may crowd on a key.
 
     Both sides are salted. A row is copied to the salts that its key has in use on the other side, so a crowd
-    spreads over the tasks whichever side it is on, and a key with one row on each side is not copied at all.
+    spreads over the tasks whichever side it is on, and a key with one row on each side is not copied at all. If
+    ``right_rows`` says that the right side is small, it is broadcast instead.
     """
+    if right_rows is not None and right_rows <= BROADCAST_ROWS:
+        return left.join(F.broadcast(right), list(keys))
     salts = ["_left_salt", "_right_salt"]
     sides = _salted(left, spread_left), _salted(right, spread_right)
     left, right = (side.withColumnRenamed(_SALT, salt) for side, salt in zip(sides, salts))

@@ -11,10 +11,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobwharf.functions.patterns import PATTERN_FLAGS, is_pattern
 from jobwharf.functions.times import instant, utc_date
 from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.ordering import OrderedGroups, chunk_number, with_position
-from jobwharf.operators.searches import PATTERN_FLAGS, is_pattern, match_patterns, searched_values
+from jobwharf.operators.searches import match_patterns, searched_values
 from jobwharf.schemas import PROFILE_FIELDS
 from jobwharf.storage import write_and_read
 
@@ -179,6 +180,21 @@ def _count_days(matched_cells: DataFrame) -> DataFrame:
     return days.withColumn("before", up_to_day - F.col("count"))
 
 
+def search_reach(profiles: DataFrame, requests: DataFrame) -> DataFrame:
+    """How many profiles, companies and locations each saved request with valid patterns matches, and its newest."""
+    searches = parse_requests(requests).where("patterns_valid").select("listing_id", "patterns")
+    cells = profiles.groupBy(searched_values()).agg(F.count("*").alias("count"), F.max("scraped_at").alias("latest"))
+    cells = write_and_read(cells)
+    matches = write_and_read(match_patterns(searches, cells))
+    reach = join_lookup(matches, cells, ["values"], ["patterns"], lookup_rows=cells.count()).groupBy("patterns").agg(
+        F.sum("count").alias("profiles"),
+        F.count_distinct("values.company").alias("companies"),
+        F.count_distinct("values.location").alias("locations"),
+        F.max("latest").alias("latest_scrape"),
+    )
+    return join_lookup(searches, reach, ["patterns"], spread_by=["listing_id"], how="left").drop("patterns").fillna(0)
+
+
 def with_page_numbers(profiles: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Add the ``position`` and ``page`` at which an unfiltered listing shows each profile."""
     return with_position(profiles, newest_first()).withColumn("page", chunk_number("position", page_size))

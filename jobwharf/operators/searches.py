@@ -1,24 +1,19 @@
 """Matching any number of saved searches against any number of rows.
 
 Companies and locations repeat from row to row, and patterns from search to search. So each distinct pattern runs
-once on each distinct value, in blocks, and all the rest is equi-joins.
+on those distinct values that a trigram index cannot rule out, and all the rest is equi-joins.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwharf.operators.grouping import join_crowds, join_lookup, labelled, shuffle_partitions
+from jobwharf.operators.grams import pattern_matches
+from jobwharf.operators.grouping import join_crowds, join_lookup, labelled
 from jobwharf.storage import write_and_read
 
-# A pattern may match anywhere and ignores case, also beyond ASCII.
-PATTERN_FLAGS = "(?diu)"
-
 _FIELDS = ("company", "location")
-_VALUES_PER_BLOCK = 10_000
 
 
 def searched_values() -> Column:
@@ -26,11 +21,6 @@ def searched_values() -> Column:
     return F.struct(F.col("company_name").alias("company"), "location").alias("values")
 
 
-def is_pattern(text: Column) -> Column:
-    """Whether the engine that will run a regular expression accepts it."""
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull()
-
-
 def match_patterns(searches: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct pairs of a search's valid ``patterns`` and a row's ``values`` that match in both fields.
 
@@ -49,8 +39,7 @@ def match_patterns(searches: DataFrame, rows: DataFrame) -> DataFrame:
         F.when(by_company, F.nullif("patterns.location", F.lit(""))).alias("second"),
     )
     patterns = led.select("field", "pattern").union(led.select(F.lit("location"), "second").dropna()).distinct()
-    blocks = max(shuffle_partitions(rows), math.ceil(rows.count() / _VALUES_PER_BLOCK))
-    hits = write_and_read(_run_patterns(patterns, values, blocks))
+    hits = write_and_read(pattern_matches(patterns, values))
 
     leading = join_crowds(led, hits, ["field", "pattern"], ["patterns"], ["value"]).drop("pattern")
     leading = write_and_read(leading)
@@ -59,13 +48,3 @@ def match_patterns(searches: DataFrame, rows: DataFrame) -> DataFrame:
     checked = pairs.withColumn("place", F.array("values.location"))
     both = checked.where(F.isnotnull("second")).join(seconds, ["second", "place"], "left_semi")
     return pairs.where(F.isnull("second")).select("patterns", "values").union(both.select("patterns", "values"))
-
-
-def _run_patterns(patterns: DataFrame, values: DataFrame, blocks: int) -> DataFrame:
-    """Each ``field``, ``pattern`` and ``value`` that match. A pattern is compiled once for each block of values."""
-    block = F.pmod(F.xxhash64("value"), F.lit(blocks)).cast("int").alias("block")
-    packed = values.groupBy("field", block).agg(F.collect_set("value").alias("candidates"))
-    dealt = patterns.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    expression = F.concat(F.lit(PATTERN_FLAGS), "pattern")
-    found = F.filter("candidates", lambda value: (F.col("pattern") == "") | (F.regexp_instr(value[0], expression) > 0))
-    return packed.join(dealt, ["field", "block"]).select("field", "pattern", F.explode(found).alias("value"))

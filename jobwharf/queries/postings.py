@@ -42,6 +42,11 @@ def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.keyword_hits(*_postings_and_known(spark, data_dir))
 
 
+def prose_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which titles, companies, places, departments and teams the prose names, and how often their field is blank."""
+    return classify.prose_mentions(read_table(spark, data_dir, "raw_postings"))
+
+
 def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the three keyword rules agree."""
     return classify.classifier_agreement(*_postings_and_known(spark, data_dir))

@@ -38,6 +38,18 @@ SELECT term, if(term IN (SELECT slug FROM known_companies), 'known', 'keyword')
     count(company_name) AS postings, count(DISTINCT company_name) AS companies, count(*) FILTER (terms_hit = 1) AS sole
 FROM terms LEFT JOIN hits USING (term) GROUP BY term"""
 
+PROSE_MENTIONS = f"""
+WITH postings AS (SELECT *, row_number() OVER () AS line FROM raw_postings),
+cells AS (
+    SELECT line, field, coalesce({fold("value")}, '') AS term
+    FROM postings UNPIVOT INCLUDE NULLS (value FOR field IN (job_title, company_name, location, department, team))),
+vocabulary AS (SELECT field, term, count(*) AS stated FROM cells WHERE term <> '' GROUP BY field, term),
+prose AS (SELECT line, lower(unnest([description, requirements, benefits])) AS text FROM postings),
+hits AS (SELECT DISTINCT line, field, term FROM prose JOIN vocabulary ON contains(text, term)),
+mentions AS (SELECT field, hits.term, cells.term AS own FROM hits JOIN cells USING (line, field))
+SELECT field, term, stated, count(own) AS mentioned, count(*) FILTER (own = '') AS fillable
+FROM vocabulary LEFT JOIN mentions USING (field, term) GROUP BY field, term, stated"""
+
 CLASSIFIER_AGREEMENT = f"""
 WITH {CLASSIFIED}
 SELECT reason IN ('known', 'keyword') AS by_company, {mentions(SEARCHED_TEXT, KEYWORDS)} AS by_text,

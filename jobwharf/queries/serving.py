@@ -37,6 +37,13 @@ def listing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the serving table each saved search matches, to find the dead ones and the too broad."""
+    return listing.search_reach(
+        read_table(spark, data_dir, "job_profiles"), read_table(spark, data_dir, "listing_requests")
+    )
+
+
 def serving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table's totals and its ten largest companies and locations."""
     return serving.serving_stats(read_table(spark, data_dir, "job_profiles"))

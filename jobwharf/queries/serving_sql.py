@@ -35,6 +35,15 @@ SELECT asked.listing_id, coalesce(position, 0) AS position, if(is_ok, 'ok', 'ref
 FROM asked LEFT JOIN matches AS page
     ON page.listing_id = asked.listing_id AND position > skip AND (page_limit = 0 OR position <= skip + page_limit)"""
 
+SEARCH_REACH = f"""
+WITH {SEARCHES},
+matches AS (
+    SELECT listing_id, profile_id, company_name, location, scraped_at
+    FROM searches JOIN job_profiles ON {MATCHES_SEARCH} WHERE is_valid)
+SELECT listing_id, count(profile_id) AS profiles, count(DISTINCT company_name) AS companies,
+    count(DISTINCT location) AS locations, {utc("max(scraped_at)")} AS latest_scrape
+FROM searches LEFT JOIN matches USING (listing_id) WHERE is_valid GROUP BY listing_id"""
+
 SERVING_STATS = f"""
 WITH counts AS (
     SELECT 'company' AS dimension, company_name AS label, count(*) AS jobs FROM job_profiles GROUP BY company_name
