@@ -2,42 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. Names that are also everyday words are left out.
-GIVEN_NAMES = {
-    ("latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Claudia Elena Elizabeth Emily Emma Fatima Hannah "
-        "Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucia Margaret Maria Marie Mary Monika Olivia Patricia "
-        "Priya Sabine Sarah Sofia Sophie Susan"
-    ).split(),
-    ("latin", "male"): (
-        "Ahmed Andrew Anthony Antonio Carlos Charles Daniel David Edward François George Hans Henry Jacques James "
-        "Javier John Joseph José Juan Klaus Luis Matthew Michael Miguel Mohammed Oliver Paul Peter Pierre Rahul "
-        "Richard Robert Stefan Steven Thomas William"
-    ).split(),
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
-}
-
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra господин госпожа κύριος κυρία".split()
-
 # Only letters with case count as touching a mention, because Chinese or Thai text puts no space before one.
 _ALNUM = r"\p{Ll}\p{Lu}\d"
-_START, _END = rf"(?<![{_ALNUM}_])", rf"(?![{_ALNUM}_])"
-_NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", rf"{_END}(?![.-]\d)"
+WORD_START, WORD_END = rf"(?<![{_ALNUM}_])", rf"(?![{_ALNUM}_])"
+_NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", rf"{WORD_END}(?![.-]\d)"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}+"
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 
-_EMAIL = rf"[{_ALNUM}_][{_ALNUM}_.%+-]{{0,127}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"
-_IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{4}\d{7}[A-Z\d]{0,19}| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)" + _END
-_IPV6 = rf"(?=\p{{XDigit}}{{4}}:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}){_END}"
+# A mailbox may have any length. Only where a longer one has just been tried is the search short, to keep it linear.
+_MAILBOX = rf"(?>(?<![{_ALNUM}_][.%+-]{{1,3}})[{_ALNUM}_][{_ALNUM}_.%+-]*|[{_ALNUM}_][{_ALNUM}_.%+-]{{0,127}})"
+_EMAIL = rf"{_MAILBOX}@(?:[{_ALNUM}-]++\.){{1,126}}[\p{{Ll}}\p{{Lu}}]{{2,}}"
+_IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{4}\d{7}[A-Z\d]{0,19}| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)" + WORD_END
+_IPV6 = rf"(?=\p{{XDigit}}{{4}}:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}){WORD_END}"
 _NUMBERS = {
     "ipv4": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
@@ -59,30 +39,20 @@ _IDENTIFIER = rf"{_EMAIL}|{_IBAN}|{_IPV6}|(?=[\d(+]){_NUMBER_START}(?:{'|'.join(
 _DIALLING_PREFIX = r"^(?:\+(?:[17]|\d{1,3}(?=\D)|\d\d)|1(?=[.-]))?[ .(-]*0*"
 
 
-class Detector:
-    """Finds identifiers by their form, and people by a title or a known given name before a capitalised word."""
+def has_identifiers(text: Column) -> Column:
+    return F.coalesce(text.rlike(f"{WORD_START}(?:{_IDENTIFIER})"), F.lit(False))
+
 
-    def __init__(self, given_names: Iterable[str]) -> None:
-        given = "|".join(rf"\Q{name}\E" for name in sorted(given_names)) or "(?!)"
-        title = rf"(?:{'|'.join(TITLES)})\.? "
-        initials = "".join(sorted({title[0] for title in TITLES if title.islower()}))
-        self._title = f"^(?:{title})+"
-        self._person = (
-            rf"(?=[\p{{Lu}}{initials}])(?:(?:{title}){{1,3}}{_NAME}(?: (?:\p{{Lu}}\. )?{_NAME}){{0,2}}"
-            rf"|(?=\S{{1,40}}+ \p{{Lu}})(?:(?:{given}) ){{1,3}}(?:\p{{Lu}}\. )?{_NAME}){_END}"
-        )
+def mailboxes_in(text: Column) -> Column:
+    """What stands before the @ of each e-mail address."""
+    return F.when(text.contains("@"), F.regexp_extract_all(text, F.lit(f"{WORD_START}{_MAILBOX}(?=@)"), 0))
 
-    def has_mentions(self, text: Column) -> Column:
-        return F.coalesce(text.rlike(f"{_START}(?:{_IDENTIFIER}|{self._person})"), F.lit(False))
 
-    def mention_pattern(self, text: Column) -> Column:
-        """A pattern for this text's mentions: identifiers, and each part of its people's names wherever it stands."""
-        people = F.array_distinct(F.regexp_extract_all(text, F.lit(_START + self._person), 0))
-        untitled = F.transform(people, lambda person: F.regexp_replace(person, self._title, ""))
-        names = F.array_distinct(F.regexp_extract_all(F.array_join(untitled, " "), F.lit(_NAME), 0))
-        # In falling order, a double name is tried before its first half.
-        choices = F.concat_ws("|", F.lit("(?!)"), F.sort_array(names, asc=False))
-        return F.concat(F.lit(rf"{_START}(?:{_IDENTIFIER}|(?=\p{{Lu}})(?:"), choices, F.lit(f"){_END})"))
+def mention_pattern(names: Column) -> Column:
+    """A pattern for a text's mentions: identifiers, and each of the words ``names`` wherever it stands."""
+    # In falling order, a double name is tried before its first half.
+    choices = F.concat_ws("|", F.lit("(?!)"), F.sort_array(names, asc=False))
+    return F.concat(F.lit(rf"{WORD_START}(?:{_IDENTIFIER}|(?=\p{{Lu}})(?:"), choices, F.lit(f"){WORD_END})"))
 
 
 def kind_of(mention: Column) -> Column:
@@ -104,7 +74,9 @@ def in_format_of(mention: Column, kind: Column, value: Column) -> Column:
     cased = F.zip_with(
         F.split(mention, ""), characters, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
     )
-    return F.concat_ws("", prefix, F.when(_is_grouped(kind), grouped).otherwise(cased))
+    in_capitals = (kind == "name") & (mention == F.upper(mention))
+    written = F.when(_is_grouped(kind), grouped).when(in_capitals, F.array(F.upper(value))).otherwise(cased)
+    return F.concat_ws("", prefix, written)
 
 
 def _is_grouped(kind: Column) -> Column:

@@ -2,34 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# For each script: its letters, the vowels among them, and the vowels and consonants that surrogates use.
-_SCRIPTS = (
-    (r"\p{IsCyrillic}", "аеёиоуыэюяіїє", "аеиоу", "бвгдзклмнпрст"),
-    (r"\p{IsGreek}", "αεηιουωάέήίόύώ", "αεηιο", "βγδκλμνπρτφχ"),
-    (r"\p{L}", "aeiouàáâãäåèéêëìíîïòóôõöøùúûü", "aeiou", "bcdfghklmnprstvz"),
-)
+from jobwharf.llm.names import GivenNames
+
+
+class _Script(NamedTuple):
+    """A script's vowels, the letters that surrogates use, and how an invented given name of each gender ends."""
+
+    all_vowels: str
+    vowels: str
+    consonants: str
+    female: str
+    male: str
+
+
+_SCRIPTS = {
+    "latin": _Script("aeiouàáâãäåèéêëìíîïòóôõöøùúûü", "aeiou", "bcdfghklmnprstvz", "ina", "o"),
+    "cyrillic": _Script("аеёиоуыэюяіїє", "аеиоу", "бвгдзклмнпрст", "ия", "ий"),
+    "greek": _Script("αεηιουωάέήίόύώ", "αεηιο", "βγδκλμνπρτφχ", "ία", "ιος"),
+    "armenian": _Script("աեէըիոօ", "աեիո", "բգդզլկմնպստր", "ինե", "իկ"),
+}
 # Endings that show the gender or origin of a family name. Relatives share the stem before them.
-_NAME_ENDING = r"(?<=..)(?:ова?|ева?|ина?|ский|ская|енко|ος|ου|ης|ας|[αη]|sk[ia]|ov[aá]?|son|dóttir)$"
+_NAME_ENDING = r"(?<=..)(?:ова?|ева?|ина?|ский|ская|енко|ος|ου|ης|ας|[αη]|յան|sk[ia]|ov[aá]?|son|dóttir)$"
 
+# A given name of known gender tries so many times for a free listed one, before one is invented for it.
+_ATTEMPTS_IN_LIST = 3
 # After so many collisions a shape counts as crowded, and every further attempt is one character longer.
 _ATTEMPTS_IN_SHAPE = 6
 
 
-def draw_surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    """Add a ``surrogate`` to each ``kind`` and ``value``. It depends only on those, the key and the attempt."""
+def draw_surrogates(entities: DataFrame, key: str, attempt: int, given_names: GivenNames) -> DataFrame:
+    """Add a ``surrogate`` to each ``kind``, ``value`` and ``gender``. It depends on those, the key and the attempt."""
     kind, value = F.col("kind"), F.col("value")
     growth = max(0, attempt - _ATTEMPTS_IN_SHAPE + 1)
     stem = F.when(kind == "name", F.regexp_replace(value, _NAME_ENDING, "")).otherwise(value)
     seeded = entities.withColumns({"stem": stem, "seed": keyed_hash(key, kind, stem, F.lit(attempt))})
     seed, longer = F.col("seed"), F.concat(value, F.lit("0" * growth))
+    listed = _listed_name(value, seed, given_names if attempt < _ATTEMPTS_IN_LIST else {})
     surrogate = (
-        F.when(kind == "name", _name(value, F.col("stem"), seed, growth))
+        F.when(kind == "name", F.coalesce(listed, _invented_name(value, F.col("stem"), seed, growth)))
         .when(kind == "email", _email(value, seed, key, growth))
         .when(kind == "ipv4", _ipv4(value, seed, growth))
         .when(kind == "ipv6", _each_character(longer, lambda old, at: _hex_digit(old, seed, at)))
@@ -37,7 +54,7 @@ def draw_surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .when(kind == "iban", _iban(longer, seed))
         .otherwise(F.concat(_pick("2345678", seed, F.lit(-1)), _scramble(F.substr(longer, F.lit(2)), seed)))
     )
-    return seeded.select("kind", "value", surrogate.alias("surrogate"))
+    return seeded.select(*entities.columns, surrogate.alias("surrogate"))
 
 
 def keyed_hash(key: str, *parts: Column | str) -> Column:
@@ -57,18 +74,27 @@ def _each_character(text: Column, replace: Callable[[Column, Column], Column]) -
     return F.array_join(F.transform(F.split(text, ""), replace), "")
 
 
+def _first_of(cases: Iterable[tuple[Column, Column | str]], otherwise: Column | None) -> Column:
+    return reduce(lambda earlier, case: earlier.when(*case), cases, F.when(F.lit(False), "")).otherwise(otherwise)
+
+
+def _is_in(script: str, text: Column) -> Column:
+    return text.rlike(rf"^\p{{Is{script}}}")
+
+
 def _letter(old: Column, wants_vowel: Column, seed: Column, at: Column) -> Column:
-    """A letter of the script of ``old``. Anything but a letter stays."""
-    cases = (
-        (old.rlike(script), F.when(wants_vowel, _pick(vowels, seed, at)).otherwise(_pick(consonants, seed, at)))
-        for script, _, vowels, consonants in _SCRIPTS
-    )
-    return reduce(lambda earlier, case: earlier.when(*case), cases, F).otherwise(old)
+    """A letter of the script of ``old``: in a script that is not described, one nearby. Anything but a letter stays."""
+    cases = [
+        (_is_in(name, old), F.when(wants_vowel, _pick(vowels, seed, at)).otherwise(_pick(consonants, seed, at)))
+        for name, (_, vowels, consonants, *_) in _SCRIPTS.items()
+    ]
+    nearby = F.decode(F.unhex(F.lpad(F.hex(F.ascii(old).bitwiseXOR(_number(16, seed, at))), 8, "0")), "UTF-32")
+    return _first_of([*cases, (old.rlike(r"\p{Ll}") & nearby.rlike(r"\p{Ll}"), nearby)], old)
 
 
 def _scramble(text: Column, seed: Column) -> Column:
     """A digit for each digit, a vowel for each vowel and a consonant for each consonant."""
-    vowels = F.lit("".join(script[1] for script in _SCRIPTS))
+    vowels = F.lit("".join(script.all_vowels for script in _SCRIPTS.values()))
 
     def replace(old: Column, at: Column) -> Column:
         letter = _letter(old, vowels.contains(F.lower(old)), seed, at)
@@ -77,11 +103,26 @@ def _scramble(text: Column, seed: Column) -> Column:
     return _each_character(text, replace)
 
 
-def _name(name: Column, stem: Column, seed: Column, growth: int) -> Column:
-    """A stem that can be pronounced, before the name's own ending."""
+def _listed_name(name: Column, seed: Column, given_names: GivenNames) -> Column:
+    """One of the given names of the name's script and the row's ``gender``; null if there are none."""
+    cases = (
+        (_is_in(script, name) & (F.col("gender") == gender), F.get(F.lit(list(names)), _number(len(names), seed, name)))
+        for (script, gender), names in given_names.items()
+        if names
+    )
+    return F.lower(_first_of(cases, None))
+
+
+def _invented_name(name: Column, stem: Column, seed: Column, growth: int) -> Column:
+    """A stem that can be pronounced, before an ending for the row's ``gender`` or else the name's own."""
     shape = F.concat(stem, F.repeat(F.right(stem, F.lit(1)), growth))
     new_stem = _each_character(shape, lambda old, at: _letter(old, (F.length(shape) - at) % 2 == 0, seed, at))
-    return F.concat(new_stem, F.substr(name, F.length(stem) + 1))
+    endings = (
+        (_is_in(script, name) & (F.col("gender") == gender), getattr(letters, gender))
+        for script, letters in _SCRIPTS.items()
+        for gender in ("female", "male")
+    )
+    return F.concat(new_stem, _first_of(endings, F.substr(name, F.length(stem) + 1)))
 
 
 def _email(address: Column, seed: Column, key: str, growth: int) -> Column:

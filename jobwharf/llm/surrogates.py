@@ -2,75 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
 from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobwharf.llm.entities import GIVEN_NAMES, Detector, in_format_of, kind_of, value_of
+from jobwharf.llm.entities import has_identifiers, in_format_of, kind_of, mention_pattern, value_of
 from jobwharf.llm.frames import unpack_row, whole_row
+from jobwharf.llm.names import GIVEN_NAMES, GivenNames, find_people
 from jobwharf.llm.surrogate_values import draw_surrogates, keyed_hash
 from jobwharf.operators.grouping import join_lookup
 from jobwharf.storage import write_and_read
 
 _SPANS = "array<struct<kind: string, start: int, length: int>>"
+_ENTITY = ["kind", "value"]
 
 
-def replace_personal_data(
-    docs: DataFrame, key: str, given_names: Mapping[Hashable, Sequence[str]] = GIVEN_NAMES
-) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Rewrite each row's whole ``text``, and add the ``surrogates`` in it: ``kind``, ``start`` from 0 and ``length``.
 
-    It finds names, e-mail and IP addresses, and phone, card, social security and bank account numbers. A surrogate
-    keeps its mention's separators, case and script, and passes the same check digits. A name in ``given_names``
-    becomes another of its group, by default of its script and gender. Other names keep an ending that shows gender.
+    It finds e-mail and IP addresses, phone, card, social security and bank account numbers, and the names that
+    ``find_people`` learns from the table. A surrogate keeps its mention's separators, case and script, and passes the
+    same check digits. A name in ``given_names`` becomes another of its script and gender. So does one whose gender a
+    title shows, until the list runs out and names of that gender are invented. Other names keep an ending that shows
+    gender.
 
     One entity gets one surrogate throughout the table, however it is written, and that includes a surname that
     stands alone in a text with the full name. Two entities never share a surrogate, and none gets a value that
     was found in the table, except that given names trade places. Runs with one ``key`` agree on every entity that
     meets no collision. The key shows in query plans, so guard event logs as you guard it.
 
-    A text without personal data is returned as it is, null and empty ones too, and is never shuffled. Rows need
-    no id and may repeat. Other columns pass through, except one named ``surrogates``; an empty table stays empty.
+    A text without personal data is returned as it is, null and empty ones too. Texts and mentions may have any length.
+    Rows need no id and may repeat. Other columns pass through, except one named ``surrogates``; an empty table stays
+    empty.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    spark, text = docs.sparkSession, F.col("row.text")
-    detector = Detector(name for names in given_names.values() for name in names)
-    rows = docs.select(whole_row())
-
-    found = rows.where(detector.has_mentions(text)).withColumn("pattern", detector.mention_pattern(text))
-    found = write_and_read(found.withColumn("number", F.monotonically_increasing_id()))
+    text = F.col("row.text")
+    rows = docs.select(whole_row()).withColumns({"digest": F.xxhash64(text), "spread": F.xxhash64(F.to_json("row"))})
+    people = find_people(rows.select("digest", text.alias("text")), given_names)
+    names = people.mentions.groupBy("digest").agg(F.collect_list("spelling").alias("names"))
+    named = join_lookup(rows, names, ["digest"], spread_by=["spread"], how="left", lookup_rows=people.mentions.count())
+    pattern = F.when(F.isnotnull("names") | has_identifiers(text), mention_pattern(F.col("names"))).alias("pattern")
+    marked = write_and_read(named.select("row", pattern, F.monotonically_increasing_id().alias("number")))
+
+    found = marked.where(F.isnotnull("pattern"))
     mentions = write_and_read(_mentions(found))
-    table = assign_surrogates(mentions.select("kind", "value").distinct(), key, _traded_names(spark, given_names, key))
-    replaced = join_lookup(mentions, table, ["kind", "value"], spread_by=["number"], lookup_rows=table.count())
+    genders = people.parts.select(F.lit("name").alias("kind"), F.col("word").alias("value"), "gender")
+    table = assign_surrogates(mentions.select(*_ENTITY).distinct().join(genders, _ENTITY, "left"), key, given_names)
+    replaced = join_lookup(mentions, table, _ENTITY, spread_by=["number"], lookup_rows=table.count())
 
-    untouched = rows.where(~detector.has_mentions(text)).withColumn("surrogates", F.array().cast(_SPANS))
+    untouched = marked.where(F.isnull("pattern")).select("row", F.array().cast(_SPANS).alias("surrogates"))
     return unpack_row(untouched.unionByName(_rewrite(found, replaced)), ["surrogates"])
 
 
-def assign_surrogates(entities: DataFrame, key: str, settled: DataFrame) -> DataFrame:
-    """Extend ``settled`` (``kind``, ``value``, ``surrogate``) to all of the distinct ``entities``.
+def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
+    """A ``surrogate`` for the ``kind`` and ``value`` of all distinct ``entities``, each with a ``gender`` or null.
 
     An entity draws until it has a surrogate that is no real value and belongs to no one else. Of those that draw
     the same one at once, the smallest value gets it. Crowded shapes grow longer, so everyone is served in the end.
     """
     entities = write_and_read(entities)
-    waiting = entities.join(settled, ["kind", "value"], "left_anti")
+    traded = _traded_names(entities.sparkSession, given_names, key)
+    settled = write_and_read(traded.join(entities, _ENTITY, "left_semi"))
+    waiting = entities.join(settled, _ENTITY, "left_anti")
     for attempt in count():
-        taken = settled.select("kind", "surrogate").union(entities).distinct().withColumn("is_taken", F.lit(True))
-        drawn = draw_surrogates(waiting, key, attempt).join(taken, ["kind", "surrogate"], "left")
-        is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1
-        draws = write_and_read(drawn.withColumn("is_won", is_first & F.isnull("is_taken")))
-        settled = settled.unionByName(draws.where("is_won").select(*settled.columns))
-        waiting = draws.where("not is_won").select("kind", "value")
+        taken = settled.select("kind", "surrogate").union(entities.select(*_ENTITY)).distinct()
+        drawn = draw_surrogates(waiting, key, attempt, given_names).groupBy("kind", "surrogate")
+        won = write_and_read(drawn.agg(F.min("value").alias("value")).join(taken, ["kind", "surrogate"], "left_anti"))
+        settled, waiting = settled.unionByName(won), write_and_read(waiting.join(won, _ENTITY, "left_anti"))
         if waiting.isEmpty():
             return settled
 
 
-def _traded_names(spark: SparkSession, given_names: Mapping[Hashable, Sequence[str]], key: str) -> DataFrame:
+def _traded_names(spark: SparkSession, given_names: GivenNames, key: str) -> DataFrame:
     """The names of a group stand in a ring, in an order that the key decides, and each becomes the next.
 
     A name in several groups belongs to the last. One that is alone in its group is left to be drawn like a surname.
@@ -81,7 +87,7 @@ def _traded_names(spark: SparkSession, given_names: Mapping[Hashable, Sequence[s
     following = F.coalesce(F.lead("value").over(ring), F.first("value").over(ring))
     names = spark.createDataFrame(pa.table(columns)).coalesce(1)
     traded = names.select(F.lit("name").alias("kind"), "value", following.alias("surrogate"))
-    return write_and_read(traded.where("value != surrogate"))
+    return traded.where("value != surrogate")
 
 
 def _mentions(found: DataFrame) -> DataFrame:
