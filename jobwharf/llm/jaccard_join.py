@@ -6,6 +6,8 @@
 3. Each remaining set keeps its rarest segments, just enough for the pigeonhole principle, so a passage that many
    documents share brings no candidates. The sets that keep a segment form a neighbourhood.
 4. Neighbourhoods are verified in tiles of bounded size: by Hamming distance first, then on the sets themselves.
+5. Texts from one template crowd into a neighbourhood without linking. There, the shingles that a set has to itself
+   show which tiles it can skip.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobwharf.llm.arrays import portions
-from jobwharf.llm.frames import unit_hash, whole_text
+from jobwharf.llm.frames import unit_hash, unpack_row, whole_row, whole_text
 from jobwharf.llm.parity_sketch import BAND_BITS, Similarity
 from jobwharf.operators.graph import connected_components
 from jobwharf.operators.grouping import join_lookup, shuffle_partitions
@@ -35,6 +37,7 @@ _SET_WEIGHT = 500
 # About this many sets of a large neighbourhood visit all its blocks, which connects a crowd of near copies.
 _PIVOTS = 8
 _SALTS = 64
+_SIDES = 4
 
 _PROFILE = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "allowances": pa.map_(pa.int64(), pa.int64())}
@@ -48,7 +51,8 @@ class JaccardJoin:
 
     Words lie between ASCII white space, A-Z is lower-cased, and shingles are compared by 64-bit hash. A null or
     blank text has no shingles and no links. Neither has a row with a null id any links. Rows that share an id
-    each keep their result row and count as one node. Other columns are ignored; an empty table gives no rows.
+    each keep their result row and count as one node. A text is shingled whole however long it is, and then fills a
+    block by itself. Other columns are ignored; an empty table gives no rows.
     """
 
     similarity: Similarity
@@ -84,7 +88,7 @@ class JaccardJoin:
         crowded = self.members.where(blocks > 1)
         if not crowded.isEmpty():
             merged = _renamed(self.suspects, merges[0])
-            strays = write_and_read(self._stray_tiles(crowded.join(merged.select("node", "class_id"), "node")))
+            strays = write_and_read(self._stray_tiles(crowded, merged))
             if not strays.isEmpty():
                 merges.append(_smallest_reached(self._verify(strays, merged, spanning=True)))
 
@@ -115,21 +119,38 @@ class JaccardJoin:
     def _blocks(self, weight: str) -> Column:
         return F.ceil(F.col(weight) / self.block_shingles)
 
-    def _stray_tiles(self, members: DataFrame) -> DataFrame:
-        """The strays of a neighbourhood meet each other and its main component, which never meets itself."""
+    def _stray_tiles(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The strays of a neighbourhood meet each other and its main component, which never meets itself.
+
+        Each of the two is split into the sets with slack and those without. A set visits the blocks of such a side
+        only if its own slack and the most on that side leave room for a link.
+        """
+        members = members.join(suspects.select("node", "class_id"), "node")
         parts = members.groupBy("hood", "class_id").agg(F.sum("weight").alias("weight"))
         hoods = parts.groupBy("hood").agg(
             F.max_by("class_id", F.struct("weight", "class_id")).alias("main"),
-            F.max("weight").alias("main_weight"),
             (F.sum("weight") - F.max("weight")).alias("stray_weight"),
         )
         mixed = write_and_read(hoods.where("stray_weight > 0"))
-        marked = join_lookup(members, mixed, ["hood"], spread_by=["node"], lookup_rows=mixed.count())
-        strays, settled, lot = self._blocks("stray_weight"), self._blocks("main_weight"), F.xxhash64("node")
-        is_stray = F.col("class_id") != F.col("main")
-        block = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, settled))
-        partners = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
-        return marked.select("hood", "node", block.alias("block"), F.explode(partners).alias("partner"))
+        count = mixed.count()
+        marked = write_and_read(join_lookup(members, mixed, ["hood"], spread_by=["node"], lookup_rows=count))
+
+        # Strays that fit into one block cost linear time anyway.
+        are_many = self._blocks("stray_weight") > 1
+        slacks = write_and_read(_slacks(suspects.join(marked.where(are_many), "node", "left_semi"), self.similarity))
+        slack = F.when(are_many, F.col("slack")).otherwise(0)
+        side = 2 * (F.col("class_id") == F.col("main")).cast("int") + (slack < 0).cast("int")
+        sided = marked.join(slacks, "node", "left").withColumns({"side": side, "slack": slack})
+
+        sides = sided.groupBy("hood", "side").agg(F.sum("weight").alias("weight"), F.max("slack").alias("slack"))
+        described = F.collect_list(F.struct("side", F.struct(self._blocks("weight").alias("blocks"), "slack")))
+        layouts = sides.groupBy("hood").agg(F.map_from_entries(described).alias("sides"))
+        placed = join_lookup(sided, layouts, ["hood"], spread_by=["node"], lookup_rows=count)
+        met = placed.select("*", F.explode("sides").alias("other_side", "other"))
+        met = met.where("least(side, other_side) < 2 and slack + other.slack >= 0")
+        block = F.pmod(F.xxhash64("node"), F.element_at("sides", F.col("side"))["blocks"]) * _SIDES + F.col("side")
+        partners = F.sequence("other_side", F.col("other.blocks") * _SIDES - 1, F.lit(_SIDES))
+        return met.select("hood", "node", block.alias("block"), F.explode(partners).alias("partner"))
 
     def _verify(self, placed: DataFrame, suspects: DataFrame, spanning: bool) -> DataFrame:
         """Compare each ``block`` of a neighbourhood with its ``partner`` block."""
@@ -141,9 +162,21 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component. Rows without links always stay."""
-    components = JaccardJoin.of(docs, similarity).components()
-    return docs.join(components.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """The rows of ``docs`` with the smallest id of their component, and of rows that repeat an id and a text, one.
+
+    Other rows without links always stay. The columns keep their order.
+    """
+    join = JaccardJoin.of(docs, similarity)
+    dropped = join.components().where("doc_id != component_id").select("doc_id")
+    kept = docs.select(whole_row(), "doc_id").join(dropped, "doc_id", "left_anti")
+    repeated = write_and_read(join.classes.groupBy("doc_id").count().where("doc_id is not null and count > 1"))
+    if count := repeated.count():
+        content = F.to_json("row")
+        spread = kept.withColumn("spread", F.xxhash64(content, F.spark_partition_id()))
+        marked = join_lookup(write_and_read(spread), repeated, ["doc_id"], ["spread"], "left", lookup_rows=count)
+        single = marked.where("count > 1").groupBy("doc_id", "row.text").agg(F.min_by("row", content).alias("row"))
+        kept = marked.where(F.isnull("count")).select("row").union(single.select("row"))
+    return unpack_row(kept, [])
 
 
 def _classes(profiles: DataFrame) -> DataFrame:
@@ -193,6 +226,28 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return _with_totals(members, "hood", *totals).where("total_sets > 1")
 
 
+def _slacks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its ``slack``. Sets of two classes can link only if their slacks add up to 0 or more.
+
+    A set differs from every other class at least in the shingles that all of its class have, and no one else.
+    """
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in portions(batches):
+            sets = [shingles.view(np.int64) for shingles in similarity.shingle_sets(rows["text"])]
+            yield rows.select(["node", "class_id"]).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    sets = write_and_read(suspects.mapInArrow(spell_out, "node long, class_id long, shingles array<long>"))
+    shingles = sets.select("class_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    first, last = F.min("class_id").alias("class_id"), F.max("class_id").alias("last")
+    held = shingles.agg(first, last, F.count("*").alias("count"))
+    private = held.where("class_id = last").groupBy("class_id", "count").agg(F.count("*").alias("own"))
+    own = write_and_read(private.join(sets.groupBy("class_id").count(), ["class_id", "count"]))
+    sizes = sets.select("node", "class_id", F.size("shingles").cast("long").alias("size"))
+    counted = join_lookup(sizes, own, ["class_id"], spread_by=["node"], how="left", lookup_rows=own.count())
+    return counted.select("node", similarity.slack(F.col("size"), F.zeroifnull("own")).alias("slack"))
+
+
 def _with_totals(nodes: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Add aggregates of each node's group. Both sides are staged, so the result is cheap to read again."""
     nodes = write_and_read(nodes)

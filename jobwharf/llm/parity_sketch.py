@@ -92,11 +92,15 @@ class Similarity:
                         labels[labels == max(labels[one], labels[other])] = min(labels[one], labels[other])
                     yield one, other, shared
 
+    def slack[Amount](self, size: Amount, differences: Amount) -> Amount:
+        """By how much sets of this total size stay similar if they differ in so many shingles; below 0 they do not."""
+        return size * (100 - self.percent) - differences * (100 + self.percent)
+
     def _most_differences(self, smaller_size: int) -> int:
         return smaller_size * (100 - self.percent) // self.percent
 
     def _is_close(self, differences: np.ndarray, total_size: np.ndarray) -> np.ndarray:
-        return differences * (100 + self.percent) <= total_size * (100 - self.percent)
+        return self.slack(total_size, differences) >= 0
 
 
 def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -77,6 +77,34 @@ def test_a_crowd_of_near_copies_stays_in_few_neighbourhoods(spark):
     assert_rows(join.components().select("component_id"), [(0,)] * 1_500 + [(n,) for n in range(1_500, 1_999)])
 
 
+def templated(count, own_words=lambda number: 35):
+    return [f"{words(0, 204)} {words(1_000 * number, own_words(number))}" for number in range(1, count + 1)]
+
+
+def test_texts_from_one_template_that_just_fail_to_link_cost_linear_work(spark, monkeypatch):
+    sent, verify = [], JaccardJoin._verify
+
+    def counted(join, placed, *arguments, **options):
+        sent[-1] += placed.count()
+        return verify(join, placed, *arguments, **options)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counted)
+    for count in (500, 1_000):
+        sent.append(0)
+        texts = [twin for text in templated(count) for twin in (text, f"{text} again")]
+        components = JaccardJoin.of(texts_frame(spark, texts), block_shingles=30_000).components()
+        assert_rows(components.select("component_id"), [(number // 2 * 2,) for number in range(len(texts))])
+    assert 0 < sent[1] <= 2.5 * sent[0]
+
+
+def test_no_link_is_lost_in_a_template_whose_texts_straddle_the_threshold(spark):
+    texts = templated(300, lambda number: 25 if number % 50 == 0 else 26 + number % 9)
+    sets, links, components = brute_force(texts)
+    assert 0 < len(links) < 50
+    found = JaccardJoin.of(texts_frame(spark, texts), block_shingles=8_000).components()
+    assert_rows(found, zip(range(len(texts)), map(len, sets), components))
+
+
 def test_sets_that_fill_too_few_segments_still_share_a_key():
     one, other = np.arange(1, 5, dtype=np.uint64), np.arange(1, 6, dtype=np.uint64)
     similarity = Similarity()
@@ -88,7 +116,8 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, words(0, 50)), (2, words(0, 50)), (2, words(0, 50)), (2, words(500, 50)), (3, words(500, 51))]
     docs = with_columns_named(frame(spark, "doc_id bigint, text string", rows), "component_id node key")
     assert_rows(JaccardJoin.of(docs).components(), [(None, 46, None), *[(2, 46, 2)] * 3, (3, 47, 2)])
-    assert_rows(drop_near_duplicates(docs), [(*row, "mine", "mine", "mine") for row in rows[:4]])
+    kept = drop_near_duplicates(docs.select(*docs.columns[::-1]))
+    assert_rows(kept, [("mine", "mine", "mine", *row[::-1]) for row in set(rows[:4])])
 
 
 def test_an_empty_table(spark):
