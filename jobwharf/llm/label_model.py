@@ -7,7 +7,11 @@ estimated together by expectation maximisation, as in data programming (Ratner e
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +23,15 @@ _SMOOTHING = 0.02
 _MAX_STEPS = 100
 
 
+class Patterns(NamedTuple):
+    """Rows of ``votes`` that each stand for ``counts`` documents with one label: 0, 1 or NaN for none."""
+
+    votes: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
+    guesses: np.ndarray
+
+
 @dataclass(frozen=True)
 class LabelModel:
     prior: float
@@ -27,30 +40,33 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guesses: np.ndarray) -> LabelModel:
-        """Fit to rows of ``votes`` that each stand for ``counts`` documents with one label: 0, 1 or NaN for none.
+        """Fit to ``Patterns`` that are all at hand."""
+        return cls.fit_in_parts(lambda measure: measure(Patterns(votes, counts, labels, guesses)))
+
+    @classmethod
+    def fit_in_parts(cls, total: Callable[[Callable[[Patterns], np.ndarray]], np.ndarray]) -> LabelModel:
+        """Fit to patterns that lie anywhere. ``total`` has to add up a vector that is computed from each part of them.
 
         The search starts from the ``guesses``. Where there are labels they outweigh the rest, so that a large
         corpus cannot pull the two classes towards another split, such as by language.
         """
-        labelled, unlabelled = counts * ~np.isnan(labels), counts * np.isnan(labels)
-        unlabelled = unlabelled * (_UNLABELLED_WEIGHT / max(unlabelled.sum(), _UNLABELLED_WEIGHT))
-        shares = np.array([labelled, unlabelled, counts * (_GUESS_WEIGHT / max(counts.sum(), 1))])
-        labelled, unlabelled, guessed = shares * (counts.sum() / max(shares.sum(), 1))
-        weights, fixed_toxic = labelled + unlabelled + guessed, labelled * np.nan_to_num(labels) + guessed * guesses
+        documents, unlabelled = total(lambda part: np.array([part.counts.sum(), part.counts @ np.isnan(part.labels)]))
+        weights = np.array([1, min(_UNLABELLED_WEIGHT / max(unlabelled, 1), 1), _GUESS_WEIGHT / max(documents, 1)])
+        weights *= documents / max(weights @ [documents - unlabelled, unlabelled, documents], 1)
 
-        posterior = guesses
+        model, previous = None, 0
         for _ in range(_MAX_STEPS):
-            toxic = fixed_toxic + unlabelled * posterior
-            model = cls._from_masses(votes, np.maximum(weights - toxic, 0), toxic)
-            posterior, previous = model.posterior(votes), posterior
-            if np.allclose(posterior, previous, atol=1e-6):
+            masses = total(partial(_expected_masses, weights, model)).reshape(2, -1)
+            model = cls._from_masses(*masses)
+            if np.allclose(masses, previous, rtol=1e-6, atol=1e-6):
                 break
+            previous = masses
         return model
 
     @classmethod
-    def _from_masses(cls, votes: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> LabelModel:
-        prior = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 10)
-        joint = np.array([_pair_table(votes, clean), _pair_table(votes, toxic)])
+    def _from_masses(cls, clean: np.ndarray, toxic: np.ndarray) -> LabelModel:
+        prior = (toxic[0] + 1) / (clean[0] + toxic[0] + 10)
+        joint = np.array([_pair_table(clean), _pair_table(toxic)])
         independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
         information = np.tensordot([1 - prior, prior], (joint * np.log(joint / independent)).sum(axis=(3, 4)), 1)
         return cls(prior, joint, _heaviest_tree(information))
@@ -88,10 +104,20 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _pair_table(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    both = (votes.T * mass) @ votes
+def _expected_masses(weights: np.ndarray, model: LabelModel | None, part: Patterns) -> np.ndarray:
+    """For the clean and then the toxic documents: their mass, and that on which each two voters fire together."""
+    has_label = ~np.isnan(part.labels)
+    shares = weights[:, None] * [part.counts * has_label, part.counts * ~has_label, part.counts]
+    posterior = model.posterior(part.votes) if model else part.guesses
+    toxic = (shares * [np.nan_to_num(part.labels), posterior, part.guesses]).sum(axis=0)
+    classes = np.maximum(shares.sum(axis=0) - toxic, 0), toxic
+    return np.concatenate([np.append(mass.sum(), (part.votes.T * mass) @ part.votes) for mass in classes])
+
+
+def _pair_table(masses: np.ndarray) -> np.ndarray:
+    mass, both = masses[0], masses[1:].reshape(math.isqrt(len(masses) - 1), -1)
     first, second = np.diag(both)[:, None] - both, np.diag(both)[None, :] - both
-    cells = np.maximum([[mass.sum() - both - first - second, second], [first, both]], 0) + _SMOOTHING
+    cells = np.maximum([[mass - both - first - second, second], [first, both]], 0) + _SMOOTHING
     return np.moveaxis(cells / cells.sum(axis=(0, 1)), (0, 1), (2, 3))
 
 

@@ -6,7 +6,7 @@ are, and turns their votes into posterior labels. A linear classifier learns fro
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from jobwharf.llm.arrays import list_parts, offsets_of, portions, text_slices
 from jobwharf.llm.copy_weights import with_copy_weights
 from jobwharf.llm.frames import bounded_sample, whole_text
-from jobwharf.llm.label_model import LabelModel, sigmoid
+from jobwharf.llm.label_model import LabelModel, Patterns, sigmoid
 from jobwharf.llm.term_learning import MIN_PRECISION, MIN_SUPPORT, Examples, fit_classifier, induce_voters
 from jobwharf.llm.voters import DEFAULT_VOTERS, FeatureReader, Voter, find_terms, first_guess, vote_matrix
 from jobwharf.storage import write_and_read
 
-# The counts of all vote patterns are collected, and every voter can double their number.
-MAX_VOTERS = 16
+# Distinct vote patterns are collected if they hold at most this many votes. More are summed by Spark at every step.
+COLLECTED_VOTES = 2_000_000
 
 _COUNTS = ("documents", "toxic", "groups", "toxic_groups")
 
@@ -53,15 +53,15 @@ class ToxicityModel:
         Null labels, and labels without a document, are ignored; contradicting ones are averaged. Without any
         labels the voters alone decide, and without any documents the classifier calls everything clean.
         """
-        if not 0 < len(voters) <= MAX_VOTERS:
-            raise ValueError(f"give from 1 to {MAX_VOTERS} voters; one lexicon may have any number of terms")
+        if not voters:
+            raise ValueError("give at least one voter")
         docs = docs.select("doc_id", whole_text("text").alias("text"))
         labels = docs.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
         verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
         verdicts = write_and_read(verdicts.agg(F.avg(F.col("toxic").cast("int")).alias("target")))
         voters = [*voters, *_induce_voters(_training_sample(docs, verdicts, max_training_rows), voters)]
 
-        votes = write_and_read(_read_features(docs, FeatureReader(voters)).select("doc_id", "votes"))
+        votes = write_and_read(_read_features(docs, FeatureReader(voters)).toDF("doc_id", "votes"))
         label_model = _fit_label_model(votes.join(verdicts, "doc_id", "left"), voters)
 
         posteriors = votes.select("doc_id", _posterior("votes", label_model).alias("target"))
@@ -95,16 +95,16 @@ def _training_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> Data
 
 
 def _read_features(docs: DataFrame, reader: FeatureReader) -> DataFrame:
-    """Replace ``text`` by its ``votes`` and its sorted ``features``."""
+    """Replace ``text`` by its sorted ``features``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches):
             votes, text, feature = reader.read(rows["text"])
             offsets = offsets_of(np.bincount(text, minlength=len(votes)))
             features = pa.ListArray.from_arrays(offsets, feature[np.argsort(text, stable=True)].astype(np.int32))
-            yield rows.drop_columns("text").append_column("votes", votes).append_column("features", features)
+            yield rows.drop_columns("text").append_column("features", features)
 
-    return docs.mapInArrow(read, f"{docs.drop('text').schema.toDDL()}, votes long, features array<int>")
+    return docs.mapInArrow(read, f"{docs.drop('text').schema.toDDL()}, features array<int>")
 
 
 def _with_counts(sample: DataFrame) -> DataFrame:
@@ -139,11 +139,13 @@ def _collect_terms(terms: DataFrame) -> list[str]:
 
 
 def _collect_examples(sample: DataFrame, reader: FeatureReader) -> Examples:
-    counted = _sum_counts(_read_features(_with_counts(sample), reader), "features", "votes")
+    counted = _sum_counts(_read_features(_with_counts(sample), reader), "features")
     table = counted.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
-    features, offsets = list_parts(table["features"].combine_chunks())
+    lists = table["features"].combine_chunks()
+    features, offsets = list_parts(lists)
     example = np.repeat(np.arange(table.num_rows), np.diff(offsets))
-    return Examples(example, features.to_numpy(), *(table[name].to_numpy() for name in ("votes", *_COUNTS)))
+    counts = (table[name].to_numpy() for name in _COUNTS)
+    return Examples(example, features.to_numpy(), vote_matrix(lists, len(reader.voters)), *counts)
 
 
 def _induce_voters(sample: DataFrame, voters: Sequence[Voter]) -> list[Voter]:
@@ -173,15 +175,31 @@ def _unexplained(docs: DataFrame, reader: FeatureReader) -> DataFrame:
 
 
 def _fit_label_model(votes: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    patterns = votes.groupBy("votes", F.round("target", 1).alias("label")).count().toArrow()
-    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
-    bits, counts, labels = (patterns[name].to_numpy() for name in ("votes", "count", "label"))
-    return LabelModel.fit(vote_matrix(bits, len(voters)), counts, labels, first_guess(bits, voters))
+    label = F.coalesce(F.round("target", 1), F.lit(np.nan)).alias("label")
+    patterns = write_and_read(votes.groupBy("votes", label).count().orderBy("votes", "label"))
+
+    def read(rows: pa.RecordBatch) -> Patterns:
+        matrix = vote_matrix(rows["votes"], len(voters))
+        return Patterns(matrix, rows["count"].to_numpy(), rows["label"].to_numpy(), first_guess(matrix, voters))
+
+    def total(measure: Callable[[Patterns], np.ndarray]) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"sums": [sum((measure(read(rows)) for rows in batches), np.zeros(1))]})
+
+        # As decimals, the tasks' sums add up to the same in any order.
+        cells = patterns.mapInArrow(add_up, "sums array<double>").select(F.posexplode("sums"))
+        sums = cells.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(32, 14)")).cast("double").alias("sum"))
+        return sums.toArrow().sort_by("pos")["sum"].to_numpy()
+
+    if patterns.count() * len(voters) > COLLECTED_VOTES:
+        return LabelModel.fit_in_parts(total)
+    table = patterns.orderBy("votes", "label").toArrow()
+    return LabelModel.fit(*read(pa.record_batch([column.combine_chunks() for column in table], table.schema)))
 
 
 def _posterior(votes: str, label_model: LabelModel) -> Column:
     @F.arrow_udf("double")
-    def posterior(bits: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(vote_matrix(bits.to_numpy(), len(label_model.parents))))
+    def posterior(fired: pa.Array) -> pa.Array:
+        return pa.array(label_model.posterior(vote_matrix(fired, len(label_model.parents))))
 
     return posterior(votes)

@@ -103,32 +103,35 @@ class FeatureReader:
         self.terms = sorted({*more_terms, *(term for voter in voters for term in voter.terms)})
         self.width = len(self.voters) + len(self.terms)
         self._vocabulary = pa.array(self.terms, pa.string())
-        self._votes_of_term = np.zeros(len(self.terms), np.int64)
-        for place, voter in enumerate(voters):
-            listed = pc.is_in(self._vocabulary, pa.array(voter.terms, pa.string()))
-            self._votes_of_term[listed.to_numpy(zero_copy_only=False)] |= 1 << place
+        listed = (pc.is_in(self._vocabulary, pa.array(voter.terms, pa.string())) for voter in voters)
+        self._votes_of_term = np.column_stack([each.to_numpy(zero_copy_only=False) for each in listed])
+        self._is_abusive = self._votes_of_term[:, [voter.trust >= 0.5 for voter in voters]].any(axis=1)
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's votes as the bits of a long, and the pairs of a text and a feature that it has."""
+        """Each text's votes as a row of 0 and 1, and the pairs of a text and a feature that it has."""
         text, term, _ = find_terms(texts, self._vocabulary)
-        votes = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(votes, text, self._votes_of_term[term])
-        abusive = sum(1 << place for place, voter in enumerate(self.voters) if voter.trust >= 0.5)
-        abusive_terms = np.bincount(text[self._votes_of_term[term] & abusive != 0], minlength=len(texts))
+        votes = np.zeros((len(texts), len(self.voters)), np.uint8)
+        pair, voter = np.nonzero(self._votes_of_term[term])
+        votes[text[pair], voter] = 1
+        abusive_terms = np.bincount(text[self._is_abusive[term]], minlength=len(texts))
         for place, voter in enumerate(self.voters):
             if voter.tally:
-                votes[voter.tally(abusive_terms, pc.binary_length(texts).to_numpy())] |= 1 << place
+                votes[:, place] |= voter.tally(abusive_terms, pc.binary_length(texts).to_numpy())
             if voter.pattern:
-                votes[pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)] |= 1 << place
-        voting_text, voter = np.nonzero(vote_matrix(votes, len(self.voters)))
+                votes[:, place] |= pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)
+        voting_text, voter = np.nonzero(votes)
         return votes, np.concatenate((voting_text, text)), np.concatenate((voter, len(self.voters) + term))
 
 
-def vote_matrix(votes: np.ndarray, voters: int) -> np.ndarray:
-    """One row of 0 and 1 for each long of votes."""
-    return (votes[:, None] >> np.arange(voters) & 1).astype(np.uint8)
+def vote_matrix(features: pa.Array, voters: int) -> np.ndarray:
+    """One row of 0 and 1 for the votes in each list of features."""
+    values, offsets = list_parts(features)
+    row, feature = np.repeat(np.arange(len(features)), np.diff(offsets)), values.to_numpy()
+    votes = np.zeros((len(features), voters), np.uint8)
+    votes[row[feature < voters], feature[feature < voters]] = 1
+    return votes
 
 
 def first_guess(votes: np.ndarray, voters: Sequence[Voter]) -> np.ndarray:
     """The chance that at least one of the voters that fired is right, going by their trust alone."""
-    return 1 - np.prod(1 - vote_matrix(votes, len(voters)) * [voter.trust for voter in voters], axis=1)
+    return 1 - np.prod(1 - votes * [voter.trust for voter in voters], axis=1)

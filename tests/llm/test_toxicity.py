@@ -1,13 +1,15 @@
 """Weak supervision, by held-out accuracy and on votes of known origin. The abusive lines are made up for the tests."""
 
+import math
 import random
+import re
 import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobwharf.llm import queries
+from jobwharf.llm import queries, toxicity
 from jobwharf.llm.label_model import LabelModel
 from jobwharf.llm.toxicity import ToxicityModel
 from jobwharf.llm.voters import DEFAULT_VOTERS, FeatureReader, Voter
@@ -81,7 +83,7 @@ def test_voters_read_whole_words_stems_and_patterns():
         "": set(),
     }
     votes, _, _ = FeatureReader(DEFAULT_VOTERS).read(pa.array(list(cases)))
-    fired = [{voter.name for place, voter in enumerate(DEFAULT_VOTERS) if bits >> place & 1} for bits in votes]
+    fired = [{voter.name for voter, vote in zip(DEFAULT_VOTERS, row) if vote} for row in votes]
     assert fired == list(cases.values())
     with pytest.raises(ValueError):
         Voter("too short", 0.5, ("ab+",))
@@ -122,10 +124,58 @@ def test_any_number_of_abusive_words_is_learned(spark):
     words = gibberish(2_500, seed=5)
     model = train_on(spark, chatter(20_000), [f"{place} {word}" for word in words for place in ("a", "the", "over")])
     votes, _, _ = model.reader.read(pa.array(words))
-    assert np.all(votes >> len(DEFAULT_VOTERS))
+    assert votes[:, len(DEFAULT_VOTERS) :].any(axis=1).all()
     assert min(scores(spark, model, words)) >= 0.5
 
 
+def plain_terms(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return {*words, *(f"{word[:length]}+" for word in words for length in range(4, min(len(word), 9)))}
+
+
+def plain_votes(voters, text):
+    terms = plain_terms(text)
+    abusive = terms & {term for voter in voters if voter.trust >= 0.5 for term in voter.terms}
+
+    def fires(voter):
+        matches = voter.pattern and re.search(voter.pattern, text)
+        return terms & set(voter.terms) or matches or voter.tally and voter.tally(len(abusive), len(text.encode()))
+
+    return [int(bool(fires(voter))) for voter in voters]
+
+
+def plain_posterior(model, votes):
+    """Bayes' rule, with each vote conditioned on its parent's."""
+    chances = [1 - model.prior, model.prior]
+    for label in (0, 1):
+        for voter, parent in enumerate(model.parents):
+            table = model.joint[label, voter, parent]
+            given = 1 if voter == parent else table[0, votes[parent]] + table[1, votes[parent]]
+            chances[label] *= table[votes[voter], votes[parent]] / given
+    return chances[1] / sum(chances)
+
+
+def test_votes_posteriors_and_scores_of_eighty_voters_against_plain_python(spark, monkeypatch):
+    draw, slurs = random.Random(6), gibberish(64, seed=6)
+    voters = [*DEFAULT_VOTERS, *(Voter(word, 0.7, (word,)) for word in slurs)]
+    abuse = [*slurs, "IDIOTS!", "shut up", "f**k", "stupid", "thanks"]
+    texts = chatter(600) + [" ".join([text, *draw.sample(abuse, 3)]) for text in chatter(300, seed=7)]
+    docs, labels = texts_frame(spark, texts), frame(spark, LABELS, [(n, int(n >= 600)) for n in range(0, 900, 2)])
+    collected = ToxicityModel.train(docs, labels, voters)
+    monkeypatch.setattr(toxicity, "COLLECTED_VOTES", 0)
+    model = ToxicityModel.train(docs, labels, voters)
+    assert model.label_model.joint == pytest.approx(collected.label_model.joint, abs=1e-6)
+
+    votes = [plain_votes(model.reader.voters, text) for text in texts]
+    assert model.reader.read(pa.array(texts))[0].tolist() == votes
+    posteriors = [plain_posterior(model.label_model, row) for row in votes]
+    assert model.label_model.posterior(np.array(votes)) == pytest.approx(posteriors)
+    features = (row + [term in plain_terms(text) for term in model.reader.terms] for row, text in zip(votes, texts))
+    expected = [1 / (1 + math.exp(-model.bias - math.sumprod(row, model.weights))) for row in features]
+    assert scores(spark, model, texts) == pytest.approx(expected)
+    assert [score >= 0.5 for score in expected] == [False] * 600 + [True] * 300
+
+
 def test_empty_tables_null_ids_repeats_and_clashing_columns(spark):
     docs = frame(spark, "doc_id bigint, text string", [(None, "hello"), (1, None), (1, None)])
     docs = with_columns_named(docs, "score votes target")
