@@ -1,7 +1,8 @@
 """From raw documents to training tokens: drop toxic texts and near copies, hide personal data, mix and encode.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the last
-return the columns that they were given. Every stage accepts an empty table and nulls in any column.
+return the columns that they were given, in their order and whatever their names. Every stage accepts an empty table
+and nulls in any column, and works on whole texts of any length.
 """
 
 from __future__ import annotations
@@ -18,18 +19,27 @@ from jobwharf.storage import write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score as clean, which null and empty texts do."""
+    """Keep the documents that score as clean, which null and empty texts do.
+
+    A score depends on the text alone, so repeated rows stay or go together. One of exactly 0.5 is toxic.
+    """
     scored = queries.train_toxicity(docs, sf_dir).score(docs.select(whole_row(), "text"))
     return unpack_row(scored.where(F.col("score") < queries.TOXIC_FROM), [])
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. A text without words is in no group."""
+    """Keep the smallest id of each group of exact and near copies, and one of a repeated row.
+
+    A similarity of exactly 0.8 links. A text without words and a row without an id are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, and measure ``n_chars`` anew where that changed the text."""
+    """Replace personal data by surrogates, and measure ``n_chars`` anew where that changed the text.
+
+    Every row stays, and equal texts stay equal. Of two entities that draw one surrogate, the smaller keeps it.
+    """
     rest = whole_row().withField("text", F.lit(None).cast("string")).alias("rest")
     replaced = replace_personal_data(docs.select(rest, "text"), queries.surrogate_key(spark))
     n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
@@ -38,13 +48,16 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes copies of it: from none to three."""
+    """Give each document as many rows as the mix takes copies of it: from none to three.
+
+    A repeated row counts each time towards its source's size, and a null source is a source like any other.
+    """
     rows, weights = docs.select(whole_row(), "doc_id", "source"), queries.rotating_weights(docs)
     return unpack_row(repeat_copies(mix_sources(rows, weights, word_count("row.text"), prose_quality("row.text"))), [])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row of the mix."""
+    """The SentencePiece ids of every row of the mix, repeats too. A null text has none, and other columns go."""
     return queries.encode_and_verify(docs)
 
 

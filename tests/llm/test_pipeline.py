@@ -65,6 +65,38 @@ def test_the_mix_repeats_and_drops_documents_and_all_of_it_is_encoded(outputs):
     assert Counter(row["doc_id"] for row in outputs["sentencepiece"] if row["round_trip"]) == copies
 
 
+LONG = " ".join(f"w{number}" for number in range(120_000))
+ODD_TEXTS = {
+    1: f"{LONG} write to m.okafor@mail.test",
+    2: f"{LONG} you pathetic idiot, stupid moron",
+    3: "a b c d e f g h",
+    4: "a b c d e f g h i",
+    5: "Call 415-555-0134 today.",
+    6: None,
+}
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_takes_long_texts_ties_repeated_rows_and_clashing_columns(spark, corpus_dir, name):
+    ids = [*ODD_TEXTS, 5, 5]
+    odd = frame(spark, DOCUMENTS, [(-doc_id, ODD_TEXTS[doc_id], None, None, None) for doc_id in ids])
+    docs = odd.union(read_corpus_table(spark, corpus_dir, "documents")) if name == "toxicity" else odd
+    docs = with_columns_named(docs, "ids size count digest")
+    docs = docs.select(*docs.columns[::-1])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    rows = records(result.where("doc_id < 0"))
+    kept = sorted(-row["doc_id"] for row in rows)
+
+    if name == "sentencepiece":
+        assert kept == sorted(ids) and all(row["round_trip"] for row in rows)
+        return
+    assert result.columns == docs.columns and {row["digest"] for row in rows} == {"mine"}
+    assert kept == {"toxicity": [1, 3, 4, 5, 5, 5, 6], "near_duplicates": [2, 4, 5, 6]}.get(name, sorted(ids))
+    changed = {-row["doc_id"] for row in rows if row["text"] != ODD_TEXTS[-row["doc_id"]]}
+    assert changed == ({1, 5} if name == "pii" else set())
+    assert len({row["text"] for row in rows}) == len(set(kept))
+
+
 def test_an_empty_corpus(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         read_corpus_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
