@@ -1,192 +1,139 @@
-"""Approximate nearest neighbours by multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012).
+"""Approximate nearest neighbours by multi-index hashing.
 
-Vectors become binary codes under rotations learned by iterative quantisation (Gong and Lazebnik, CVPR 2011).
-A code is split into m substrings, each with its own table. Two codes within r bits of each other are within
-r // m bits in some substring, so probing the tables finds every code in that radius. Floats then rank them.
+Each substring of the binary codes has a table, which is cut into cells by the substring's leading bits. A query
+joins only the cells within its Hamming radius, and then only the blocks of vectors that hold a code found there.
+Floats rank those. The radius widens in rounds, until it covers the distance of the query's last result.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwharf.llm.arrays import offsets_of, places_in_runs, ranges, run_starts
+from jobwharf.llm.arrays import list_parts, run_starts, slices_by_weight
+from jobwharf.llm.binary_codes import Coder, codes_within, flip_masks, flips_allowed
 from jobwharf.llm.exact_search import top_inner_products
 from jobwharf.llm.frames import bounded_sample
 from jobwharf.llm.vectors import best_pairs, is_finite_vector, matrix_of, search_in_blocks
-from jobwharf.operators.grouping import top_per_key
+from jobwharf.operators.grouping import join_lookup, shuffle_partitions, top_per_key
 from jobwharf.storage import write_and_read
 
-# A table has about as many keys as a block has rows, for which probing is cheapest.
-_SUBSTRING_BITS = 12
-_ROTATION_STEPS = 20
-_CALIBRATION_QUERIES, _CALIBRATION_NEIGHBOURS, _CALIBRATION_STEPS = 200, 50, 20
-_QUERIES_AT_ONCE = 64
-_COMPONENTS_AT_ONCE = 1_000_000
+_NEIGHBOUR = "query long, query_id long, number long, vec_id long, score double"
+_FEWEST_KEY_BITS, _MOST_KEY_BITS = 8, 30
+# A tile takes this many queries to a cell. It takes fewer to a block, where each brings a list of candidates.
+_QUERIES_PER_CELL, _QUERIES_PER_BLOCK = 16_384, 1_024
+_NUMBERS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
-class Coder:
-    """Turns vectors into codes, and knows how many bits apart the codes of near vectors lie."""
+class _Layout:
+    """Where things lie in an index. Tasks receive this."""
 
-    centre: np.ndarray
-    projection: np.ndarray
-    distances: np.ndarray
-    radii: np.ndarray  # For neighbours up to each of the distances, and then all bits for those beyond.
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, substrings: int, coverage: float, seed: int) -> Coder:
-        centre = sample.mean(axis=0)
-        projection = _learn_projection(sample - centre, substrings * _SUBSTRING_BITS, np.random.default_rng(seed))
-        return cls(centre, projection, *_calibrate(sample - centre, projection, coverage))
-
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's code, as one integer for each substring."""
-        bits = ((vectors - self.centre) @ self.projection > 0).reshape(len(vectors), -1, _SUBSTRING_BITS)
-        return (bits @ (1 << np.arange(_SUBSTRING_BITS))).astype(np.int16)
-
-    def radius(self, distances: np.ndarray) -> np.ndarray:
-        return self.radii[np.searchsorted(self.distances, distances)]
-
-
-def _learn_projection(centred: np.ndarray, bits: int, random: np.random.Generator) -> np.ndarray:
-    """Principal axes, turned so that taking signs loses least. More bits than dimensions take several turns."""
-    width = min(bits, centred.shape[1])
-    scaled = centred / (np.abs(centred).max() or 1.0)
-    axes = np.linalg.eigh(scaled.T @ scaled).eigenvectors[:, -width:]
-    projected, turned_axes = scaled @ axes, []
-    for _ in range(math.ceil(bits / width)):
-        rotation = np.linalg.qr(random.normal(size=(width, width))).Q
-        for _ in range(_ROTATION_STEPS):
-            left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation))
-            rotation = left @ right
-        turned_axes.append(axes @ rotation)
-    return np.hstack(turned_axes)[:, :bits]
-
-
-def _calibrate(centred: np.ndarray, projection: np.ndarray, coverage: float) -> tuple[np.ndarray, np.ndarray]:
-    """Steps of distance, and the Hamming radius that holds ``coverage`` of the sample's neighbours in each."""
-    signs, squares = centred @ projection > 0, np.square(centred).sum(axis=1)
-    pairs = []
-    for query in range(min(len(centred), _CALIBRATION_QUERIES) if len(centred) > _CALIBRATION_NEIGHBOURS else 0):
-        distances = np.sqrt(np.maximum(squares + squares[query] - 2 * (centred @ centred[query]), 0))
-        nearest = np.argsort(distances)[1 : _CALIBRATION_NEIGHBOURS + 1]
-        pairs += zip(distances[nearest], (signs[nearest] != signs[query]).sum(axis=1))
-    steps = np.array_split(np.array(sorted(pairs)), _CALIBRATION_STEPS) if pairs else []
-    radii = [math.ceil(np.quantile(step[:, 1], coverage)) for step in steps]
-    return np.array([step[-1, 0] for step in steps]), np.maximum.accumulate([*radii, projection.shape[1]])
-
-
-class SubstringTables:
-    """The codes of one block, indexed by each of their substrings."""
-
-    def __init__(self, codes: np.ndarray) -> None:
-        keys = np.arange(1 << _SUBSTRING_BITS, dtype=np.int16)
-        self._flips = [keys[np.bitwise_count(keys) == count] for count in range(_SUBSTRING_BITS + 1)]
-        self._substrings = np.ascontiguousarray(codes.T)
-        self._rows = np.argsort(self._substrings, axis=1, kind="stable")
-        self._sizes = [np.bincount(substring, minlength=len(keys)) for substring in self._substrings]
-        self._starts = [offsets_of(sizes) for sizes in self._sizes]
-
-    def probe(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a row that widening the search to ``radius`` adds.
-
-        Each radius lets one more bit differ in one table. So radii 0 to r together miss only codes that
-        differ in more than r bits.
-        """
-        flipped, table = divmod(radius, len(self._substrings))
-        keys = codes[:, table, None] ^ self._flips[flipped]
-        sizes = self._sizes[table][keys]
-        rows = self._rows[table][ranges(self._starts[table][keys.ravel()], sizes.ravel())]
-        return np.repeat(np.arange(len(codes)), sizes.sum(axis=1)), rows
-
-    def distances(self, codes: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The Hamming distances of pairs over their whole codes."""
-        total = np.zeros(len(rows), np.int16)
-        for asked, stored in zip(codes.T, self._substrings):
-            total += np.bitwise_count(asked[queries] ^ stored[rows])
-        return total
-
-
-class _Block:
-    """A block of the index inside a task."""
-
-    def __init__(self, rows: pa.Table, coder: Coder) -> None:
-        self._ids, self._vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
-        self._tables, self._coder = SubstringTables(matrix_of(rows["code"])), coder
-
-    def search(self, queries: pa.RecordBatch, k: int, fixed_radius: int | None) -> list[np.ndarray]:
-        """Widen each query's radius bit by bit, until it covers the distance of its k-th best row so far."""
-        ids, vectors, codes = queries["vec_id"].to_numpy(), matrix_of(queries["embedding"]), matrix_of(queries["code"])
-        unseen, barred = -1, -2
-        hamming = np.where(ids[:, None] == self._ids, barred, unseen).astype(np.int16)
-        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        kth_distance, searching, radius = np.full(len(ids), np.inf), np.arange(len(ids)), 0
-        while len(searching):
-            query, row = self._tables.probe(codes[searching], radius)
-            query = searching[query]
-            is_new = hamming[query, row] == unseen
-            query, row = query[is_new], row[is_new]
-            hamming[query, row] = self._tables.distances(codes, query, row)
-
-            query, row = np.divmod(np.flatnonzero(hamming[searching] == radius), len(self._ids))
-            reached = searching[query], row, self._euclidean(vectors, searching[query], row)
-            query, row, distance = map(np.concatenate, zip(best, reached))
-            chosen = best_pairs(query, distance, self._ids[row], k)
-            best = query, row, distance = query[chosen], row[chosen], distance[chosen]
-            is_kth = places_in_runs(run_starts(query)) == k - 1
-            kth_distance[query[is_kth]] = distance[is_kth]
-
-            needed = self._coder.radius(kth_distance) if fixed_radius is None else np.full(len(ids), fixed_radius)
-            searching = searching[radius < np.minimum(needed[searching], codes.shape[1] * _SUBSTRING_BITS)]
-            radius += 1
-        return [ids[best[0]], self._ids[best[1]], best[2]]
-
-    def _euclidean(self, vectors: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        distances, step = np.empty(len(rows)), max(1, _COMPONENTS_AT_ONCE // vectors.shape[1])
-        for start in range(0, len(rows), step):
-            pairs = slice(start, start + step)
-            gaps = np.subtract(self._vectors[rows[pairs]], vectors[queries[pairs]], dtype=np.float64)
-            distances[pairs] = np.sqrt(np.square(gaps).sum(axis=1))
-        return distances
+    coder: Coder
+    prefix_bits: int
+    blocks: int
+
+    @property
+    def free_bits(self) -> int:
+        return self.coder.substring_bits - self.prefix_bits
+
+    @property
+    def cells(self) -> int:
+        return self.coder.substrings << self.prefix_bits
+
+    def cells_to_probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeat each query for every cell whose leading bits are near enough to its own."""
+        for queries in filter(len, batches):
+            prefixes = matrix_of(queries["code"]) >> self.free_bits
+            for table, allowed in enumerate(flips_allowed(queries["radius"].to_numpy(), prefixes.shape[1]).T):
+                for most in np.unique(allowed[allowed >= 0]).tolist():
+                    masks, asking = flip_masks(self.prefix_bits, most), np.flatnonzero(allowed == most)
+                    for some in np.array_split(asking, len(asking) * len(masks) // _NUMBERS_AT_ONCE + 1):
+                        cells = (prefixes[some, table, None] ^ masks).astype(np.int64) | table << self.prefix_bits
+                        yield queries.take(np.repeat(some, len(masks))).append_column("place", cells.ravel())
+
+    def probe(self, cell: int, asks: pa.StructArray, entries: pa.StructArray) -> Iterator[pa.RecordBatch]:
+        """For each query and block of vectors, the ``numbers`` in the cell that its radius has newly come to cover."""
+        codes, radii = (matrix_of(side.field("code")) for side in (entries, asks)), asks.field("radius").to_numpy()
+        for query, row, distance in codes_within(*codes, radii, cell >> self.prefix_bits, self.free_bits):
+            is_new = distance > asks.field("searched").to_numpy()[query]
+            numbers = entries.field("number").to_numpy()[row[is_new]]
+            groups = query[is_new] * self.blocks + numbers % self.blocks
+            order = np.argsort(groups)
+            starts = np.flatnonzero(run_starts(groups[order]))
+            query, block = np.divmod(groups[order[starts]], self.blocks)
+            lists = pa.ListArray.from_arrays(np.append(starts, len(order)), numbers[order])
+            yield pa.record_batch({"query": asks.field("query").take(query), "place": block, "numbers": lists})
 
 
 @dataclass(frozen=True)
 class HashIndex:
-    """A table of ``vec_id``, ``embedding`` and ``code``, with the coder that made the codes.
+    """The usable ``rows`` of a table, and the cells and blocks in which each distinct vector among them stands once.
 
     Rows and queries have ``vec_id`` and ``embedding``; other columns are ignored. One takes no part if its id
     is null, or if its vector is null or zero or has a null or non-finite component. A repeated row counts once,
-    and queries that share an id share one ranking. An empty table gives an index that finds nothing.
+    and queries that share an id share one ranking. An empty table gives an index that finds nothing, and no queries
+    give no rows.
 
     A query meets the rows of its own length. The coder is learned for the commonest one. Vectors of any other
-    length all have the code 0, and so are searched exhaustively.
+    length are searched exhaustively.
     """
 
     rows: DataFrame
-    coder: Coder
+    layout: _Layout
+    cells: DataFrame  # Each ``place`` with ``entries`` of a vector's number and code; a crowded one in several parts.
+    blocks: DataFrame  # Each ``place`` with ``entries`` of a number, its vector and the least and greatest id.
+    copies: DataFrame  # The ``number`` and each ``vec_id`` of the vectors that have several ids.
 
     @classmethod
     def build(
-        cls, rows: DataFrame, substrings: int = 10, coverage: float = 0.97, sample_rows: int = 8192, seed: int = 0
+        cls,
+        rows: DataFrame,
+        bits: int = 128,
+        coverage: float = 0.97,
+        sample_rows: int = 8192,
+        block_rows: int = 8192,
+        seed: int = 0,
     ) -> HashIndex:
         """Index every row, with a coder learned from at most ``sample_rows`` of them.
 
-        Codes have ``substrings`` times 12 bits. A search finds about ``coverage`` of the neighbours at the
-        distance of its last result, and more of the nearer ones.
+        Codes have about so many ``bits``, in substrings long enough to give most vectors a key of their own. A search
+        finds about ``coverage`` of the neighbours at the distance of its last result, and more of the nearer ones.
+        Cells and blocks hold about ``block_rows`` vectors.
         """
-        lengths = _usable(rows).groupBy(F.size("embedding").alias("length")).count()
-        length = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 1
-        sample = bounded_sample(_usable(rows).where(F.size("embedding") == length), "vec_id", sample_rows).toArrow()
-        vectors = matrix_of(sample["embedding"]).astype(np.float64) if sample.num_rows else np.zeros((1, length))
-        coder = Coder.fit(vectors, substrings, coverage, seed)
-        return cls(write_and_read(_with_codes(rows, coder)), coder)
+        rows = _usable(rows)
+        vectors = rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.max("vec_id").alias("last_id"))
+        vectors = write_and_read(vectors.withColumn("number", F.monotonically_increasing_id()))
+        lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
+        count, length = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (1, 1)
+        vectors = vectors.where(F.size("embedding") == length)
+
+        sample = bounded_sample(vectors, "vec_id", sample_rows).toArrow()["embedding"]
+        sample = matrix_of(sample).astype(np.float64) if len(sample) else np.zeros((1, length))
+        key_bits, blocks = min(max(count.bit_length(), _FEWEST_KEY_BITS), _MOST_KEY_BITS), math.ceil(count / block_rows)
+        coder = Coder.fit(sample, max(round(bits / key_bits), 1), key_bits, coverage, seed)
+        layout = _Layout(coder, min((blocks - 1).bit_length(), key_bits), blocks)
+
+        keyed = vectors.select("number", _code(coder)).select("*", F.posexplode("code").alias("table", "key"))
+        cell = F.shiftleft(F.col("table").cast("long"), layout.prefix_bits) + F.shiftright("key", layout.free_bits)
+        keyed, most = keyed.select(cell.alias("place"), "number", "code"), 2 * block_rows
+        cells = _packed(keyed, "number", count, most, layout.cells)
+        stored = _gathered(vectors.withColumns({"place": F.col("number") % blocks, "part": F.lit(0)}))
+        shared = write_and_read(vectors.where("vec_id != last_id").select("embedding", "number"))
+        copies = join_lookup(rows, shared.limit(0) if shared.isEmpty() else shared, ["embedding"], ["vec_id"])
+        tables = _sealed(cells), _sealed(stored), copies.select("number", "vec_id").distinct()
+        return cls(rows, layout, *map(write_and_read, tables))
+
+    @property
+    def coder(self) -> Coder:
+        return self.layout.coder
 
     def search(self, queries: DataFrame, k: int, radius: int | None = None, block_rows: int = 8192) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
@@ -195,20 +142,18 @@ class HashIndex:
         with its own id. With a ``radius``, exactly the codes within that many bits are ranked. Without one, each
         query widens its own, and gets all rows if they are fewer than ``k``.
         """
-        coder = self.coder
-        schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-
-        def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            if not asking.num_rows or not stored.num_rows:
-                return schema.empty_table()
-            block = _Block(stored, coder)
-            reach = radius if len(stored["embedding"][0]) == len(coder.centre) else 0
-            found = (block.search(some, k, reach) for some in asking.to_batches(_QUERIES_AT_ONCE))
-            return pa.Table.from_batches([pa.record_batch(columns, schema) for columns in found])
-
-        columns = "query_id long, vec_id long, score double"
-        found = search_in_blocks(_with_codes(queries, coder), self.rows, search, columns, block_rows)
-        return top_per_key(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+        queries, is_coded = _usable(queries), F.size("embedding") == len(self.coder.centre)
+        nearest = self._nearest_vectors(queries.where(is_coded), k, radius)
+        copies = write_and_read(top_per_key(self.copies, ["number"], ["vec_id"], k + 1).toDF("number", "copy", "rank"))
+        found = join_lookup(nearest, copies, ["number"], spread_by=["query"], how="left", lookup_rows=copies.count())
+        found = found.select("query_id", F.coalesce("copy", "vec_id").alias("vec_id"), "score")
+
+        if not queries.where(~is_coded).isEmpty():
+            others = queries.where(~is_coded), self.rows.where(~is_coded)
+            exact = search_in_blocks(*others, lambda a, b: _nearest_of_all(k, a, b), found.schema, block_rows)
+            found = found.union(exact)
+        ranked = top_per_key(found.where("vec_id != query_id"), ["query_id"], ["score", "vec_id"], k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
     def recall(self, queries: DataFrame, k: int) -> float:
         """The share of the true ``k`` nearest rows, by exhaustive search, that ``search`` finds; 1 if there are none.
@@ -226,6 +171,32 @@ class HashIndex:
         hits, total = true.join(found, ["query_id", "vec_id"], "left").agg(F.count("hit"), F.count("*")).first()
         return hits / total if total else 1.0
 
+    def _nearest_vectors(self, queries: DataFrame, k: int, fixed_radius: int | None) -> DataFrame:
+        """Each query's nearest distinct vectors. One more than ``k`` makes up for the one that may hold its own id."""
+        radius = F.lit(int(self.coder.radii[0]) if fixed_radius is None else fixed_radius)
+        coded = queries.distinct().select(F.col("vec_id").alias("query_id"), "embedding", _code(self.coder))
+        progress = {"query": F.monotonically_increasing_id(), "searched": F.lit(-1), "radius": radius}
+        asking = write_and_read(coded.withColumns(progress))
+        best = queries.sparkSession.createDataFrame([], _NEIGHBOUR).limit(0)
+        while count := asking.count():
+            asks = self._candidates(asking, count).join(asking.select("query", "query_id", "embedding"), "query")
+            asks = _packed(asks, "query", count, _QUERIES_PER_BLOCK, self.layout.blocks)
+            found = _in_tiles(asks, self.blocks, partial(_rerank, k + 1), _NEIGHBOUR)
+            ranked = write_and_read(top_per_key(best.union(found), ["query"], ["score", "vec_id"], k + 1))
+            best = ranked.drop("rank")
+            if fixed_radius is not None:
+                break
+            asking = write_and_read(_widened(asking, ranked.where(F.col("rank") == k), self.coder))
+        return best
+
+    def _candidates(self, asking: DataFrame, count: int) -> DataFrame:
+        """For each ``query`` and the ``place`` of a block, the ``numbers`` of the vectors to be ranked."""
+        asks = asking.select("query", "code", "searched", "radius")
+        probes = asks.mapInArrow(self.layout.cells_to_probe, f"{asks.schema.toDDL()}, place long")
+        probes = _packed(probes, "query", count, _QUERIES_PER_CELL, self.layout.cells)
+        found = _in_tiles(probes, self.cells, self.layout.probe, "query long, place long, numbers array<long>")
+        return found.groupBy("query", "place").agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_nonzero = F.exists("embedding", lambda component: component != 0)
@@ -233,13 +204,100 @@ def _usable(rows: DataFrame) -> DataFrame:
     return valid.select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _with_codes(rows: DataFrame, coder: Coder) -> DataFrame:
-    @F.arrow_udf("array<smallint>")
+def _code(coder: Coder) -> Column:
+    @F.arrow_udf("array<int>")
     def code(vectors: pa.Array) -> pa.Array:
-        fits = pc.list_value_length(vectors).to_numpy() == len(coder.centre)
-        codes = np.zeros((len(vectors), coder.projection.shape[1] // _SUBSTRING_BITS), np.int16)
-        if fits.any():
-            codes[fits] = coder.encode(matrix_of(vectors.filter(fits)))
-        return pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1]).cast(pa.list_(pa.int16()))
+        codes = coder.encode(matrix_of(vectors))
+        return pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1]).cast(pa.list_(pa.int32()))
+
+    return code("embedding").alias("code")
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    entry = F.struct(*rows.drop("place", "part").columns)
+    return rows.groupBy("place", "part").agg(F.collect_list(entry).alias("entries"))
+
+
+def _packed(rows: DataFrame, owner: str, owners: int, most: int, places: int) -> DataFrame:
+    """Gather the ``entries`` of each ``place`` in parts of about ``most``. Each of so many ``owners`` has one there."""
+    if owners <= most:
+        return _gathered(rows.withColumn("part", F.lit(0)))
+    rows = write_and_read(rows)
+    parts = rows.groupBy("place").agg(F.ceil(F.count("*") / most).alias("parts"))
+    counted = join_lookup(rows, parts, ["place"], spread_by=[owner], lookup_rows=places)
+    return _gathered(counted.withColumn("part", F.pmod(F.xxhash64(owner), "parts")).drop("parts"))
+
+
+def _sealed(gathered: DataFrame) -> DataFrame:
+    """Turn the ``entries`` into Arrow's own bytes, which every later search passes on without converting them."""
+
+    def as_bytes(entries: pa.ListScalar) -> bytes:
+        batch, sink = pa.RecordBatch.from_struct_array(entries.values), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        return sink.getvalue().to_pybytes()
+
+    seal = F.arrow_udf(lambda lists: pa.array(map(as_bytes, lists), pa.binary()), "binary")
+    return gathered.withColumn("entries", seal("entries"))
+
+
+def _in_tiles(asks: DataFrame, stored: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Call ``work`` on each part of the asks at a place, with each part of what is stored there."""
+
+    def work_on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in batches:
+            for place, asked, entries in zip(tiles["place"].to_pylist(), tiles["asks"], tiles["entries"]):
+                unsealed = pa.ipc.open_stream(entries.as_py()).read_next_batch()
+                yield from work(place, asked.values, unsealed.to_struct_array())
+
+    tiles = asks.toDF("place", "share", "asks").join(stored, "place")
+    return tiles.repartition(shuffle_partitions(tiles), "place", "share", "part").mapInArrow(work_on_tiles, schema)
+
+
+def _widened(asking: DataFrame, last_results: DataFrame, coder: Coder) -> DataFrame:
+    """The queries whose radius is too small for their last result. It grows by half at most, as that may improve."""
+
+    @F.arrow_udf("int")
+    def needed(distances: pa.Array) -> pa.Array:
+        return pa.array(coder.radius(distances.fill_null(math.inf).to_numpy()), pa.int32())
+
+    radius = F.least(needed("score"), (F.col("radius") * 1.5).cast("int") + coder.substrings)
+    widened = asking.join(last_results.select("query", "score"), "query", "left")
+    return widened.withColumns({"searched": F.col("radius"), "radius": radius}).where("radius > searched").drop("score")
+
+
+def _rerank(k: int, _: int, asks: pa.StructArray, entries: pa.StructArray) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` nearest candidates in a block, without a vector that has no id but the query's own."""
+    numbers, ids, last_ids = (entries.field(name).to_numpy() for name in ("number", "vec_id", "last_id"))
+    vectors, order = matrix_of(entries.field("embedding")), np.argsort(numbers)
+    for some in slices_by_weight(np.diff(list_parts(asks.field("numbers"))[1]), _NUMBERS_AT_ONCE):
+        asked = asks[some]
+        wanted, offsets = list_parts(asked.field("numbers"))
+        query = np.repeat(np.arange(len(asked)), np.diff(offsets))
+        row = order[np.searchsorted(numbers, wanted.to_numpy(), sorter=order)]
+        is_other = (ids[row] != asked.field("query_id").to_numpy()[query]) | (last_ids[row] != ids[row])
+        query, row = query[is_other], row[is_other]
+        distances = _euclidean(matrix_of(asked.field("embedding")), query, vectors, row)
+        best = best_pairs(query, distances, ids[row], k)
+        who = {name: asked.field(name).take(query[best]) for name in ("query", "query_id")}
+        yield pa.record_batch({**who, "number": numbers[row[best]], "vec_id": ids[row[best]], "score": distances[best]})
+
+
+def _nearest_of_all(k: int, asking: pa.Table, stored: pa.Table) -> pa.Table:
+    schema, found = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}), []
+    ids = stored["vec_id"].to_numpy()
+    for asked in filter(len, asking.to_batches(_NUMBERS_AT_ONCE // len(ids) + 1) if len(ids) else ()):
+        query, row = np.nonzero(asked["vec_id"].to_numpy()[:, None] != ids)
+        distances = _euclidean(matrix_of(asked["embedding"]), query, matrix_of(stored["embedding"]), row)
+        best = best_pairs(query, distances, ids[row], k)
+        found.append(pa.record_batch([asked["vec_id"].take(query[best]), ids[row[best]], distances[best]], schema))
+    return pa.Table.from_batches(found, schema)
+
 
-    return _usable(rows).withColumn("code", code("embedding"))
+def _euclidean(asked: np.ndarray, queries: np.ndarray, stored: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    distances, step = np.empty(len(rows)), _NUMBERS_AT_ONCE // asked.shape[1] + 1
+    for start in range(0, len(rows), step):
+        pairs = slice(start, start + step)
+        gaps = np.subtract(stored[rows[pairs]], asked[queries[pairs]], dtype=np.float64)
+        distances[pairs] = np.sqrt(np.square(gaps).sum(axis=1))
+    return distances

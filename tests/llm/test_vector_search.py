@@ -48,6 +48,7 @@ def test_exact_search_of_odd_rows(spark):
     found = top_inner_products(rows.where("not vec_id <=> 2 and not vec_id <=> 3"), rows, k=5)
     assert_rows(found, [(1, 1, 2, 0.0), (1, 2, 3, -1.0), (5, 1, 6, 0.0), (6, 1, 5, 0.0)])
     assert_rows(top_inner_products(rows, rows.limit(0), k=5), [])
+    assert_rows(top_inner_products(rows.limit(0), rows, k=5), [])
 
 
 def test_integer_scores_are_exact_beyond_doubles_and_stop_at_the_end_of_longs(spark):
@@ -77,14 +78,14 @@ def clustered(spark):
     vectors = centres[cluster] + random.normal(size=(1_500, 24)) * (cluster[:, None] + 1) / 4
     vectors[::3] = vectors[0]
     rows = vectors_frame(spark, enumerate(vectors.tolist()))
-    return vectors, rows, HashIndex.build(rows, sample_rows=600)
+    return vectors, rows, HashIndex.build(rows, sample_rows=600, block_rows=100)
 
 
 def test_probing_finds_exactly_the_codes_within_a_radius(clustered):
     vectors, rows, index = clustered
     codes = index.coder.encode(vectors)
     for radius in (0, 23):
-        found = index.search(rows.where("vec_id < 20"), k=2_000, radius=radius, block_rows=400)
+        found = index.search(rows.where("vec_id < 20"), k=2_000, radius=radius)
         within = np.bitwise_count(codes[:20, None] ^ codes).sum(axis=2) <= radius
         expected = [(query, row) for query, row in np.argwhere(within).tolist() if query != row]
         assert_rows(found.select("query_id", "vec_id"), expected)
@@ -96,6 +97,25 @@ def test_recall_on_clustered_vectors_with_an_index_fitted_on_a_sample(clustered)
     assert index.recall(rows.where("vec_id % 20 = 0"), k=10) >= 0.9
 
 
+def test_among_many_small_clusters_a_query_ranks_a_small_share_of_the_index(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    vectors = np.repeat(random.normal(size=(400, 32)), 50, axis=0) + random.normal(size=(20_000, 32)) / 5
+    rows, ranked_pairs, find = vectors_frame(spark, enumerate(vectors.tolist())), [], HashIndex._candidates
+
+    def counted(*arguments):
+        candidates = find(*arguments)
+        ranked_pairs.append(candidates.selectExpr("sum(size(numbers))").first()[0] or 0)
+        return candidates
+
+    monkeypatch.setattr(HashIndex, "_candidates", counted)
+    found = records(HashIndex.build(rows).search(rows.where("vec_id % 10 = 0"), k=10))
+    assert sum(ranked_pairs) < 0.01 * 2_000 * 20_000
+
+    costs = np.square(vectors).sum(axis=1) - 2 * vectors[::10] @ vectors.T
+    true = {(10 * query, row) for query, some in enumerate(np.argpartition(costs, 11)[:, :11]) for row in some.tolist()}
+    assert len(found) == 20_000 and sum((row["query_id"], row["vec_id"]) in true for row in found) >= 0.9 * 20_000
+
+
 def test_approximate_search_serves_vectors_of_every_length(spark):
     random = np.random.default_rng(4)
     vectors = [random.normal(size=length) for length in [8, 8, 3, 20] * 20]
@@ -111,6 +131,8 @@ def test_approximate_search_of_odd_rows(spark):
     usable = [(1, [3.0, 4.0]), (2, [3.0, 5.0]), (2, [3.0, 5.0]), (3, [3.0, 3.0]), (4, [-3.0, -4.0])]
     rows = vectors_frame(spark, [*usable, (5, [0.0, 0.0]), (6, [1.0]), (7, []), *UNUSABLE])
     rows = with_columns_named(rows, "code score length")
-    found = HashIndex.build(rows).search(rows.where("not vec_id between 2 and 4"), k=10)
+    index = HashIndex.build(rows)
+    assert_rows(index.search(rows.limit(0), k=10), [])
+    found = index.search(rows.where("not vec_id between 2 and 4"), k=10)
     assert_rows(found, [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, 10.0)])
     assert_rows(HashIndex.build(rows.limit(0)).search(rows, k=10), [])
