@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from jobwharf.operators.grouping import join_lookup
 from jobwharf.storage import write_and_read
 
+# The search merges the tables of so many passes into one, which keeps its plan small.
+_PASSES_PER_MERGE = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(node, neighbour)`` a ``component``, one of its nodes.
@@ -86,25 +89,28 @@ def shortest_depths(nodes: DataFrame, scope: Sequence[str], is_root: Column) ->
 
     Returns ``scope``, ``node`` and ``depth``, which is null where no root leads to the node. A node with a single
     way in lies one link below the node that it hangs from. Such chains are folded by pointer doubling, however
-    long they are, and the search itself visits only roots and junctions.
+    long they are, and so are chains that are linked both ways. The search itself takes a pass for each other junction
+    on the longest path.
     """
     keys = [*scope, "node"]
     nodes = write_and_read(nodes.select(*keys, "targets", is_root.alias("is_root")))
     links = nodes.select(*scope, F.col("node").alias("source"), F.explode("targets").alias("node"))
-    links = links.where("source != node")
+    links = links.where("source != node").distinct()
     mentions = nodes.select(*keys, "is_root").unionByName(links, allowMissingColumns=True)
-    sole_source = F.when((F.min("source") == F.max("source")) & ~F.max("is_root"), F.min("source"))
-    ways_in = mentions.groupBy(*keys).agg(F.max("is_root").alias("is_root"), sole_source.alias("target"))
-    ways_in = write_and_read(ways_in.where(F.isnotnull("is_root")))
+    sources = F.array(F.min("source"), F.max("source")).alias("sources")
+    ways_in = mentions.groupBy(*keys).agg(F.max("is_root").alias("is_root"), F.count("source").alias("ways"), sources)
+    sole_source = F.when(F.expr("ways = 1 and not is_root"), F.col("sources")[0])
+    ways_in = write_and_read(ways_in.where(F.isnotnull("is_root")).withColumn("target", sole_source))
 
     size, junctions = ways_in.count(), ways_in.where(F.isnull("target"))
     chains = follow_pointers(ways_in.where(F.isnotnull("target")), scope, max_hops=size)
     anchors = chains.union(junctions.select(*keys, "node", F.lit(0))).toDF(*keys, "anchor", "hops")
 
     crossings = links.join(junctions.where("not is_root"), keys, "left_semi")
+    crossings = _past_two_way_chains(crossings, ways_in.where("ways = 2 and not is_root"), scope, size)
     sources = anchors.withColumnRenamed("node", "source")
     folded = join_lookup(crossings, sources, [*scope, "source"], spread_by=["node"], lookup_rows=size)
-    edges = folded.where("anchor != node").groupBy(*keys, "anchor").agg((F.min("hops") + 1).alias("hops"))
+    edges = folded.where("anchor != node").groupBy(*keys, "anchor").agg(F.expr("min(hops + length) as hops"))
     depths = _search(write_and_read(edges), junctions.where("is_root").select(*keys), scope)
 
     anchored = depths.withColumnRenamed("node", "anchor")
@@ -112,16 +118,35 @@ def shortest_depths(nodes: DataFrame, scope: Sequence[str], is_root: Column) ->
     return placed.select(*keys, (F.col("depth") + F.col("hops")).alias("depth"))
 
 
+def _past_two_way_chains(links: DataFrame, passages: DataFrame, scope: Sequence[str], size: int) -> DataFrame:
+    """Move each link's ``source`` back to where its chain begins, and add the ``length`` that the link then has.
+
+    No shortest path turns straight back. So one that leaves a passage for one of its two ``sources`` came from the
+    other.
+    """
+    a, b = (F.col("sources")[side] for side in (0, 1))
+    steps = F.stack(F.lit(2), F.array("node", a), F.array(b, "node"), F.array("node", b), F.array(a, "node"))
+    chains = follow_pointers(passages.select(*scope, steps.alias("node", "target")), scope, max_hops=2 * size)
+    chains, named = chains.withColumnRenamed("node", "link"), links.withColumn("link", F.array("source", "node"))
+    traced = join_lookup(named, chains, [*scope, "link"], spread_by=["link"], how="left", lookup_rows=2 * size)
+    source = F.coalesce(F.col("target")[0], "source").alias("source")
+    return traced.select(*scope, "node", source, (F.zeroifnull("hops") + 1).alias("length"))
+
+
 def _search(edges: DataFrame, roots: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The ``depth`` of every node that edges of some ``hops`` lead to. The edges stay put; only the frontier moves."""
-    keys = [*scope, "node"]
-    reached = roots.withColumns({"depth": F.lit(0), "is_frontier": F.lit(True)})
-    while frontier_size := reached.where("is_frontier").count():
-        frontier = reached.where("is_frontier").withColumnRenamed("node", "anchor")
-        offers = join_lookup(edges, frontier, [*scope, "anchor"], spread_by=["node"], lookup_rows=frontier_size)
-        offers = offers.select(*keys, (F.col("depth") + F.col("hops")).alias("depth"), "is_frontier")
-        rivals = reached.withColumn("is_frontier", F.lit(False)).union(offers).groupBy(*keys)
-        known_depth = F.min(F.when(~F.col("is_frontier"), F.col("depth")))
-        improved = ~F.min("depth").eqNullSafe(known_depth)
-        reached = write_and_read(rivals.agg(F.min("depth").alias("depth"), improved.alias("is_frontier")))
-    return reached.drop("is_frontier")
+    """The ``depth`` of every node that edges of some ``hops`` lead to. A pass writes only the depths that it lowers."""
+    keys, depth = [*scope, "node"], F.min("depth").alias("depth")
+    reached = frontier = roots.withColumn("depth", F.lit(0))
+    passes = 0
+    while size := frontier.count():
+        anchors = frontier.withColumnRenamed("node", "anchor")
+        offers = join_lookup(edges, anchors, [*scope, "anchor"], spread_by=["node"], lookup_rows=size)
+        rivals = reached.select(*keys, "depth", F.col("depth").alias("known")).union(
+            offers.select(*keys, F.col("depth") + F.col("hops"), F.lit(None))
+        )
+        lowest = rivals.groupBy(*keys).agg(depth, F.min("known").alias("known"))
+        frontier = write_and_read(lowest.where("known is null or depth < known").drop("known"))
+        reached, passes = reached.union(frontier), passes + 1
+        if passes % _PASSES_PER_MERGE == 0:
+            reached = write_and_read(reached.groupBy(*keys).agg(depth))
+    return reached.groupBy(*keys).agg(depth)

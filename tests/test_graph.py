@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobwharf.operators import graph, grouping
-from tests.support import assert_rows, frame, records
+from tests.support import assert_rows, count_jobs, frame, records
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, monkeypatch):
@@ -51,10 +51,22 @@ def test_depth_has_no_limit(spark):
     assert_rows(depths(spark, [*nodes, (2, "1", [])]), [*expected, (2, "1", None)])
 
 
+def test_pages_that_are_linked_both_ways_take_few_jobs(spark):
+    line = [(1, str(page), [str(page - 1), str(page + 1), "0", "about"]) for page in range(1_000)] + [(1, "about", [])]
+    ring = [(2, str(page), [str((page + step) % 500) for step in (-1, 1)]) for page in range(500)]
+    island = [(3, one, [other for other in "abc" if other != one]) for one in "abc"]
+    expected = [(1, str(page), page) for page in range(1_000)] + [(1, "about", 1)]
+    expected += [(2, str(page), min(page, 500 - page)) for page in range(500)] + [(3, page, None) for page in "abc"]
+    assert count_jobs(spark, lambda: assert_rows(depths(spark, line + ring + island), expected)) < 150
+
+
 def test_depths_in_tangled_graphs_against_a_plain_search(spark):
     draw, nodes, expected = random.Random(1), [], []
-    for run in range(20):
+    for run in range(40):
         targets = {str(page): [str(draw.randrange(45)) for _ in range(draw.randrange(4))] for page in range(40)}
+        for page in range(40) if run % 2 else ():
+            neighbours = [str(page + step) for step in (-1, 1) if draw.random() < 0.9]
+            targets[str(page)] = neighbours + targets[str(page)][2:]
         found, queue = {"0": 0}, ["0"]
         for page in queue:
             fresh = set(targets.get(page, ())) - found.keys()
