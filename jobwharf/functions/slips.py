@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import math
 import sys
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +20,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOLERANCE = 0.25
 SWAP_COST, MISSING_LETTER_COST, WRONG_LETTER_COST = 1.0, 1.75, 2.0
 
+# A long word's keys get shorter rather than more than this many.
+_KEYS_PER_LENGTH = 256
+
+
+def slip_keys(word: Column | str, is_typed: bool) -> Column:
+    """Keys of which a typed word shares one with every meant word that it may be slips away from.
+
+    After k slips, dropping k letters at most from each word makes them equal. So the first few letters that are left
+    can be picked from either word's beginning by skipping no more than k. Those picks are the keys.
+    """
+
+    @F.arrow_udf("array<string>")
+    def keys(words: pa.Array) -> pa.Array:
+        return pa.array([_keys_of(word, is_typed) for word in words.to_pylist()], pa.list_(pa.string()))
+
+    return keys(word)
+
+
+def _keys_of(word: str, is_typed: bool) -> list[str]:
+    shapes = set()
+    for length in range(2 * len(word) + 1) if is_typed else [len(word)]:
+        slips, kept = int(TOLERANCE * length), 0
+        if abs(length - len(word)) <= slips:
+            while kept < length - slips and math.comb(kept + 1 + slips, slips) <= _KEYS_PER_LENGTH:
+                kept += 1
+            shapes.add((slips, kept))
+    picks = ((slips, pick) for slips, kept in shapes for pick in combinations(word[: kept + slips], kept))
+    return sorted({f"{slips}:{''.join(pick)}" for slips, pick in picks})
+
 
 def slip_count(typed: Column | str, meant: Column | str) -> Column:
     """The number of slips that turn the words of ``meant`` into those of ``typed``; null if they cost too much.

@@ -1,21 +1,33 @@
 """Classifying postings by their text with multinomial naive Bayes.
 
-The model is two tables, so it holds any number of labels and words. Training is one aggregation and scoring a
-join. Sums are taken in fixed point, so they do not depend on the order of the rows.
+The model is two tables, so it holds any number of labels and words, and training is one aggregation. In scoring,
+the tasks hold the tokens that many labels share, and only the others are joined. Sums are taken in fixed point, so
+they do not depend on the order of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import or_empty
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import join_crowds
 from jobwharf.storage import write_and_read
 
+# Tasks receive this module's code with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # How much more likely a token is under a label than one that the label never had, as a fixed-point logarithm.
 GAINS = "token string, label string, gain bigint"
 # A label's logarithmic prior, and the logarithmic chance under it of a token that it never had.
@@ -24,8 +36,10 @@ LABELS = "label string, prior double, floor double"
 _ONE = 2**16
 # Most tokens are unseen under any one label, so add-one smoothing would outweigh a small training set.
 _SMOOTHING, _ASSUMED_VOCABULARY = 0.02, 65_536
-# Every posting has this token, with no weight. It offers the commonest labels even if no other token is known.
-_FALLBACK_TOKEN, _FALLBACK_LABELS = "", 2
+
+# A task holds about this many labels, and at most this many gains. More labels take more passes.
+HELD_LABELS, HELD_GAINS = 10_000, 1_000_000
+_SUMS_AT_ONCE = 2_000_000
 
 
 def _words(text: Column) -> Column:
@@ -50,19 +64,58 @@ class TextFeatures:
     key_fields: Sequence[str]
     prose_fields: Sequence[str]
 
-    def tokens(self, postings: DataFrame, carried: str) -> DataFrame:
-        """Each ``token`` of each posting, with its ``weight``, the posting's total ``mass`` and one more column."""
+    def weighted_tokens(self, postings: DataFrame, carried: str) -> DataFrame:
+        """Each posting's ``tokens``, each a ``token`` and its ``weight``, their total ``mass``, and one more column."""
         prose = F.array_distinct(_words(F.concat_ws(" ", *self.prose_fields)))
         phrases = F.array_distinct(F.concat(*(_phrases(field) for field in self.key_fields)))
-        lists = {"prose": prose, "phrases": phrases, "fallback": F.array(F.lit(_FALLBACK_TOKEN))}
-        listed = postings.select(carried, *(tokens.alias(name) for name, tokens in lists.items()))
+        listed = postings.select(carried, prose.alias("prose"), phrases.alias("phrases"))
         full = F.lit(_ONE).cast("bigint")
         scaled = F.floor(_ONE / F.greatest(F.floor(F.sqrt(F.size("prose"))), F.lit(1)))
         mass = full * F.size("phrases") + scaled * F.size("prose")
-        weights = {"phrases": full, "prose": scaled, "fallback": full * 0}
-        kinds = (F.struct(F.col(name).alias("tokens"), weight.alias("weight")) for name, weight in weights.items())
-        weighted = listed.select(carried, mass.alias("mass"), F.inline(F.array(*kinds)))
-        return weighted.select(carried, "mass", F.explode("tokens").alias("token"), "weight")
+        weights = F.concat(F.array_repeat(full, F.size("phrases")), F.array_repeat(scaled, F.size("prose")))
+        tokens = F.arrays_zip(F.concat("phrases", "prose").alias("token"), weights.alias("weight"))
+        return listed.select(carried, mass.alias("mass"), tokens.alias("tokens"))
+
+
+class _Contest:
+    """Some labels, and the gains of some tokens under them, as a task holds them."""
+
+    def __init__(self, labels: pa.Table, held: pa.Table) -> None:
+        self._labels, self._prior, self._floor = (column.combine_chunks() for column in labels.sort_by("label"))
+        self._tokens, lists = (column.combine_chunks() for column in held)
+        self._widths = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        self._label_of, self._gains = self._numbered(lists)
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each posting's best label, its ``score``, and the ``odds`` of all labels together against it."""
+        for batch in batches:
+            tokens = batch["tokens"].flatten()
+            token = pc.index_in(tokens.field("token"), self._tokens).fill_null(-1).to_numpy()
+            row, weight = pc.list_parent_indices(batch["tokens"]).to_numpy(), tokens.field("weight").to_numpy()
+            row, weight, token = row[token >= 0], weight[token >= 0], token[token >= 0]
+            work = np.cumsum(np.bincount(row, self._widths[token], len(batch)) + len(self._labels))
+            for start, end in pairwise([*np.unique(work // _SUMS_AT_ONCE, return_index=True)[1], len(batch)]):
+                some = slice(*np.searchsorted(row, [start, end]))
+                yield self._judge(batch[start:end], row[some] - start, weight[some], token[some])
+
+    def _judge(self, batch: pa.RecordBatch, row: np.ndarray, weight: np.ndarray, token: np.ndarray) -> pa.RecordBatch:
+        labels, widths = len(self._labels), self._widths[token]
+        entries = np.arange(widths.sum()) + np.repeat(np.cumsum(self._widths)[token] - np.cumsum(widths), widths)
+        sums = np.zeros(len(batch) * labels, np.int64)
+        gains = np.repeat(weight, widths) * self._gains[entries]
+        np.add.at(sums, np.repeat(row * labels, widths) + self._label_of[entries], gains)
+        joined_labels, joined_gains = self._numbered(batch["joined"])
+        sums[pc.list_parent_indices(batch["joined"]).to_numpy() * labels + joined_labels] += joined_gains
+
+        unseen = np.outer(batch["mass"], self._floor) / _ONE
+        scores = self._prior.to_numpy() + unseen + sums.reshape(-1, labels) / _ONE**2
+        best = scores.max(axis=1)
+        verdict = [self._labels.take(scores.argmax(axis=1)), best, np.exp(scores - best[:, None]).sum(axis=1)]
+        return pa.record_batch([batch["key"], *verdict], ["key", "label", "score", "odds"])
+
+    def _numbered(self, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        labels, gains = lists.flatten().flatten()
+        return pc.index_in(labels, self._labels).to_numpy(), gains.to_numpy()
 
 
 @dataclass(frozen=True)
@@ -76,31 +129,52 @@ class TextClassifier:
     @classmethod
     def train(cls, examples: DataFrame, features: TextFeatures) -> TextClassifier:
         """Learn the string column ``label``."""
-        counts = features.tokens(examples, "label").groupBy("token", "label")
-        counts = write_and_read(counts.agg(F.sum("weight").alias("weight"), F.count("*").alias("examples")))
-        is_fallback = F.col("token") == _FALLBACK_TOKEN
-        fallbacks = counts.where(is_fallback).orderBy(F.desc("examples"), "label").limit(_FALLBACK_LABELS)
+        tokens = features.weighted_tokens(examples, "label").select("label", F.inline("tokens"))
+        counts = write_and_read(tokens.groupBy("token", "label").agg(F.sum("weight").alias("weight")))
         gain = F.round(F.log1p(F.col("weight") / (_ONE * _SMOOTHING)) * _ONE).cast("bigint")
-        gains = counts.where(~is_fallback).union(fallbacks).select("token", "label", gain.alias("gain"))
 
         floor = -F.log(F.sum("weight") / (_ONE * _SMOOTHING) + _ASSUMED_VOCABULARY)
-        labels = counts.groupBy("label").agg(F.log(F.max("examples")).alias("prior"), floor.alias("floor"))
-        return cls(features, gains, labels)
+        priors = examples.groupBy("label").agg(F.log(F.count("*")).alias("prior"))
+        labels = priors.join(counts.groupBy("label").agg(floor.alias("floor")), "label")
+        return cls(features, counts.select("token", "label", gain.alias("gain")), labels)
 
     def classify(self, postings: DataFrame, key: str) -> DataFrame:
-        """Each distinct ``key`` with its likeliest label, ``predicted``, and that label's ``confidence``.
+        """Each distinct ``key`` with its likeliest label, ``predicted``, and that label's ``confidence`` among all.
 
-        The labels that share a token with the posting compete, beside the commonest ones. An untrained model
-        gives no rows.
+        Of equally likely labels the first wins. An untrained model gives no rows.
         """
-        tokens = self.features.tokens(postings, key)
-        known = join_lookup(tokens, self.gains, ["token"], spread_by=[key], lookup_rows=self.gains.count())
-        evidence = known.groupBy(key, "mass", "label").agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
-        rivals = join_lookup(evidence, self.labels, ["label"], spread_by=[key], lookup_rows=self.labels.count())
-
-        score = F.col("prior") + F.col("floor") * F.col("mass") / _ONE + F.col("gain") / _ONE**2
-        odds = rivals.withColumn("odds", F.exp(score - F.max(score).over(Window.partitionBy(key))))
-        return odds.groupBy(key).agg(
-            F.min_by("label", F.struct(-F.col("odds"), "label")).alias("predicted"),
+        listed = self.features.weighted_tokens(postings, key).withColumnRenamed(key, "key")
+        passes = max(math.ceil(self.labels.count() / HELD_LABELS), 1)
+        contests = (self._contest(listed, F.pmod(F.xxhash64("label"), F.lit(passes)) == each) for each in range(passes))
+        winners = reduce(DataFrame.union, contests)
+        odds = F.col("odds") * F.exp(F.col("score") - F.max("score").over(Window.partitionBy("key")))
+        return winners.withColumn("odds", odds).groupBy(F.col("key").alias(key)).agg(
+            F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"),
             F.round(1 / F.sum("odds"), 6).alias("confidence"),
         )
+
+    def _contest(self, listed: DataFrame, takes_part: Column) -> DataFrame:
+        labels, (held, others) = self.labels.where(takes_part).toArrow(), split_gains(self.gains.where(takes_part))
+        if count := others.count():
+            known = join_crowds(listed.select("key", F.inline("tokens")), others, ["token"], ["key"], ["label"], count)
+            sums = known.groupBy("key", "label").agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
+            listed = listed.join(sums.groupBy("key").agg(_gain_list().alias("joined")), "key", "left")
+        else:
+            listed = listed.withColumn("joined", F.lit(None).cast("array<struct<label string, gain bigint>>"))
+        schema = f"{listed.select('key').schema.toDDL()}, label string, score double, odds double"
+        contest = _Contest(labels, held.groupBy("token").agg(_gain_list()).toArrow())
+        return listed.where(F.lit(len(labels) > 0)).mapInArrow(contest, schema)
+
+
+def split_gains(gains: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The gains of the tokens with the most labels, up to ``HELD_GAINS``, and those of the other tokens."""
+    if gains.count() <= HELD_GAINS:
+        return gains, gains.limit(0)
+    gains = write_and_read(gains.withColumn("width", F.count("*").over(Window.partitionBy("token"))))
+    widths, counts = zip(*sorted(gains.groupBy("width").count().collect(), reverse=True))
+    is_held = F.col("width") > next(width for width, total in zip(widths, accumulate(counts)) if total > HELD_GAINS)
+    return gains.where(is_held).drop("width"), gains.where(~is_held).drop("width")
+
+
+def _gain_list() -> Column:
+    return F.collect_list(F.struct("label", "gain"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwharf.functions.slips import MISSING_LETTER_COST, SWAP_COST, TOLERANCE, WRONG_LETTER_COST, slip_count
+from jobwharf.functions.slips import MISSING_LETTER_COST, SWAP_COST, TOLERANCE, WRONG_LETTER_COST, slip_count, slip_keys
 from jobwharf.functions.text import is_blank
 from jobwharf.functions.titles import WORD_CHARACTERS, TitleTerms, role_candidates
 from jobwharf.operators.graph import follow_pointers
-from jobwharf.operators.grouping import join_lookup, with_group_totals
+from jobwharf.operators.grouping import first_per_key, join_crowds, join_lookup, with_group_totals
 from jobwharf.storage import write_and_read
 
 # A spelling is taken for a slip of one that is at least this many times as common.
@@ -94,38 +96,43 @@ def _one_slip_away(spellings: DataFrame) -> DataFrame:
     return offers.where(is_commoner & is_close).select("spelling", "best")
 
 
-def _several_slips_away(spellings: DataFrame) -> DataFrame:
-    """Every far commoner spelling within the tolerance, as ``best``, with the number of ``slips`` to it.
+def slip_candidates(spellings: DataFrame) -> DataFrame:
+    """Each row as ``typed``, with every common one as ``meant`` that it may be several slips away from.
 
-    It is cut into one segment more than it may have slips. A character lies between the segments, so that no swap
-    spoils two of them. One segment therefore stands in the mistyped spelling too, close to its own place.
+    Slips stay within their words. So the distinct words are matched first, and a common wording then meets only the
+    spellings that have a match for its most telling word, in the same place among equally many.
     """
-    stride = int(SWAP_COST / TOLERANCE)
 
-    def segments(rows: DataFrame, step: int) -> DataFrame:
-        letters = F.array_join(F.sort_array(F.split("spelling", "")), "")
-        padded = F.concat(F.lit(" "), "spelling", F.lit(" " * stride))
-        places = F.explode(F.sequence(F.lit(1), F.length("spelling") + 1, F.lit(step)))
-        placed = rows.withColumn("letters", letters).withColumn("place", places)
-        segment = F.substring(padded, F.col("place"), stride - 1)
-        return placed.withColumn("segment", F.xxhash64(segment, F.regexp_count("wording", F.lit(" "))))
+    def words_of(rows: DataFrame, side: str) -> DataFrame:
+        words, row = F.split("wording", " "), F.struct("postings", "spelling", "wording").alias(side)
+        return rows.select(row, F.size(words).alias("words"), F.posexplode(words).alias("place", f"{side}_word"))
+
+    def keys_of(words: DataFrame, side: str) -> DataFrame:
+        keys = slip_keys(f"{side}_word", is_typed=side == "typed")
+        return write_and_read(words.select(f"{side}_word").distinct().withColumn("key", F.explode(keys)))
 
     common = spellings.where((F.col("postings") >= _SLIP_RATIO) & (TOLERANCE * F.length("spelling") >= 2 * SWAP_COST))
-    other = F.struct("postings", "spelling", "wording", "letters", "place").alias("other")
-    lookup = segments(common, stride).select("segment", other)
-    met = join_lookup(segments(spellings, 1), lookup, ["segment"], spread_by=["spelling"], lookup_rows=lookup.count())
-
-    allowance = TOLERANCE * F.length("other.spelling")
-    # No slip changes the sorted letters by more than it costs.
-    near = met.where(
-        (F.col("other.postings") >= _SLIP_RATIO * F.col("postings"))
-        & (F.abs(F.col("place") - F.col("other.place")) * MISSING_LETTER_COST <= allowance)
-        & (F.abs(F.length("spelling") - F.length("other.spelling")) * MISSING_LETTER_COST <= allowance)
-        & (F.levenshtein("letters", "other.letters") <= allowance)
-    )
-    best = F.struct("other.postings", "other.spelling").alias("best")
-    pairs = near.select("spelling", "postings", "wording", best, F.col("other.wording").alias("meant")).distinct()
-    counted = pairs.withColumn("slips", slip_count("wording", "meant"))
+    typed, meant, slot = words_of(spellings, "typed"), words_of(common, "meant"), ["words", "place"]
+    # A slip is two plain edits at most.
+    is_near = F.levenshtein("typed_word", "meant_word") <= 2 * F.floor(TOLERANCE * F.length("meant_word"))
+    near = _joined(keys_of(typed, "typed"), keys_of(meant, "meant"), ["key"]).drop("key").distinct().where(is_near)
+    slots = write_and_read(_joined(near, write_and_read(typed.groupBy(*slot, "typed_word").count()), ["typed_word"]))
+
+    reach = slots.groupBy(*slot, "meant_word").agg(F.sum("count").alias("reach"))
+    telling = first_per_key(_joined(meant, reach, [*slot, "meant_word"]), ["meant"], ["reach", "place"])
+    probes = write_and_read(_joined(telling, slots, [*slot, "meant_word"]).select(*slot, "typed_word", "meant"))
+    return _joined(typed, probes, [*slot, "typed_word"]).select("typed", "meant")
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_crowds(left, right, keys, left.columns, right.columns, right_rows=right.count())
+
+
+def _several_slips_away(spellings: DataFrame) -> DataFrame:
+    """Every far commoner spelling within the tolerance, as ``best``, with the number of ``slips`` to it."""
+    pairs = slip_candidates(spellings).where(F.col("meant.postings") >= _SLIP_RATIO * F.col("typed.postings"))
+    best, slips = F.struct("meant.postings", "meant.spelling"), slip_count("typed.wording", "meant.wording")
+    counted = pairs.select("typed.spelling", "typed.postings", best.alias("best"), slips.alias("slips"))
     # The same slips seldom come together twice, so a spelling that recurs must be rarer with each of them.
     is_rare = F.col("best.postings") / F.pow(F.lit(_SLIP_RATIO), "slips") >= F.col("postings") - 1
     return counted.where((F.col("slips") > 1) & is_rare).select("spelling", "best", "slips")

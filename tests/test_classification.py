@@ -1,8 +1,14 @@
 """The keyword rules, the learned models and the role families."""
 
 import json
+import math
+import random
 
+import pytest
+
+from jobwharf.functions.slips import slip_count
 from jobwharf.operators import classify, roles
+from jobwharf.operators import learning as bayes
 from jobwharf.plans import learning
 from jobwharf.queries import postings as queries
 from jobwharf.queries import postings_sql
@@ -91,6 +97,31 @@ def test_every_one_of_many_departments_can_be_predicted(spark, tmp_path):
     assert accuracy(records(predictions)) == 1
 
 
+@pytest.mark.parametrize(("held_labels", "held_gains"), [(bayes.HELD_LABELS, bayes.HELD_GAINS), (40, 1_500)])
+def test_all_labels_compete_however_few_a_task_holds(spark, monkeypatch, held_labels, held_gains):
+    monkeypatch.setattr(bayes, "HELD_LABELS", held_labels)
+    monkeypatch.setattr(bayes, "HELD_GAINS", held_gains)
+    draw, features = random.Random(1), bayes.TextFeatures(["title"], ["text"])
+    words = [f"w{rank}" for rank in range(1, 400) for _ in range(400 // rank)]
+    rows = [(n, f"d{draw.randrange(70)}", draw.choice(words), " ".join(draw.choices(words, k=30))) for n in range(300)]
+    postings = frame(spark, "id int, label string, title string, text string", [*rows, (-1, None, "new " * 9, "new")])
+    model = bayes.TextClassifier.train(postings.where("id >= 0"), features)
+
+    gains, labels, expected = {tuple(row[:2]): row.gain for row in model.gains.collect()}, model.labels.collect(), []
+    for key, mass, tokens in features.weighted_tokens(postings, "id").collect():
+        scores = {}
+        for label, prior, floor in sorted(labels):
+            gain = sum(gains.get((token, label), 0) * weight for token, weight in tokens)
+            scores[label] = prior + floor * mass / 2**16 + gain / 2**32
+        best = max(scores, key=scores.get)
+        expected.append((key, best, round(1 / sum(math.exp(score - scores[best]) for score in scores.values()), 6)))
+    assert_rows(model.classify(postings, "id"), expected)
+
+    held, joined = (side.groupBy("token").count().collect() for side in bayes.split_gains(model.gains))
+    assert sum(width for _, width in held) <= held_gains
+    assert min(width for _, width in held) > max((width for _, width in joined), default=0)
+
+
 def test_region_scores_with_no_label_or_a_single_one(spark, tmp_path):
     postings = frame(spark, "raw_postings", [{"record_id": 1, "job_url": "a"}])
     for label, expected in ((None, ("a", "unlabelled", None, 0.5, True)), (False, ("a", "train", False, 0.0, False))):
@@ -156,6 +187,30 @@ def test_role_families_bridge_as_many_slips_as_the_length_allows(spark):
     assert_rows(found.select("job_title", "family"), families.items())
 
 
+def made_up_roles(spark, count):
+    """Common roles of an invented word and a usual one, each with a rare spelling of up to four slips."""
+    draw, rows = random.Random(count), {}
+    for _ in range(count):
+        trade = "".join(draw.choice("bdgklmnrst") + draw.choice("aeiou") for _ in range(draw.choice([2, 4, 5, 7, 15])))
+        role = typed = f"{trade} {draw.choice(['engineer', 'manager', 'cook', 'administrator'])}"
+        for at in draw.sample(range(len(role) - 5), draw.randrange(1, 5)):
+            one, other = typed[at : at + 2]
+            slip = draw.choice([other + one, other + one, other, "x" + other, one + "x" + other])
+            typed = typed[:at] + slip + typed[at + 2 :]
+        rows |= {typed.replace(" ", ""): (1, typed), role.replace(" ", ""): (20, role)}
+    return frame(spark, "spelling string, postings bigint, wording string", [(key, *row) for key, row in rows.items()])
+
+
+def test_slip_candidates_miss_no_pair_and_grow_with_the_spellings(spark):
+    few, many = made_up_roles(spark, 200), made_up_roles(spark, 1_000)
+    found = roles.slip_candidates(few).selectExpr("typed.wording as typed", "meant.wording as meant")
+    every_pair = few.selectExpr("wording as typed").crossJoin(few.where("postings > 1").selectExpr("wording as meant"))
+    within_reach = every_pair.where(slip_count("typed", "meant") > 1)
+    assert within_reach.count() > 50
+    assert_rows(within_reach.exceptAll(found), [])
+    assert roles.slip_candidates(many).count() < 10 * found.count() < 20 * few.count()
+
+
 def test_role_families_cover_every_title_with_few_families(spark, data_dir):
     rows = records(queries.role_families(spark, data_dir))
     titled = [row for row in stored_records(data_dir, "raw_postings") if (row["job_title"] or "").strip()]
