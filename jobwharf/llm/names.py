@@ -65,6 +65,7 @@ _WORD = rf"(?:\p{{Lu}}['’])?{_CAPITALISED}(?:-{_CAPITALISED})*+"
 _PART = rf"(?=\p{{Lu}})(?!{_TITLE}|(?i:{'|'.join(OPENERS)}){WORD_END}){_WORD}{WORD_END}"
 _LINK = rf",? (?:(?:{'|'.join(PARTICLES)})[ -]|\p{{Lu}}\. )*+"
 _RUN = rf"(?=[^ a-z]){WORD_START}(?:{_TITLE})*+{_PART}(?:{_LINK}{_PART})*+"
+_HAS_COMPANY = "title is not null or next_word is not null"
 _PUNCTUATION = "\"'()[]*,.:;!?¿¡«»“”‘’"
 
 
@@ -85,7 +86,7 @@ def find_people(texts: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> Peop
     uses = sightings.groupBy("word", "title", F.when(~F.col("is_inverted"), F.col("next_word")).alias("next_word"))
     uses = write_and_read(uses.count())
     words = write_and_read(_words(uses, texts, [name.lower() for names in given_names.values() for name in names]))
-    links = write_and_read(_with_both_ends(uses.where("title is not null or next_word is not null"), words, uses.columns))
+    links = write_and_read(_with_both_ends(uses.where(_HAS_COMPANY), words, uses.columns))
 
     parts = _merged(_first_parts(links, texts), words)
     for step in range(GROWTH_STEPS):
@@ -121,7 +122,7 @@ def _sightings(runs: DataFrame) -> DataFrame:
 
 
 def _words(uses: DataFrame, texts: DataFrame, listed: Sequence[str]) -> DataFrame:
-    """Each capitalised ``word`` with its ``uses``. It ``is_proper`` unless more texts than that have it in lower case."""
+    """Each capitalised ``word`` with its ``uses``. It ``is_proper`` unless more texts have it in lower case."""
     tokens = texts.select(F.explode(F.array_distinct(F.split("text", r"\s"))).alias("token")).groupBy("token").count()
     plain = tokens.select(F.btrim("token", F.lit(_PUNCTUATION)).alias("word"), F.col("count").alias("plain"))
     words = uses.unionByName(plain, allowMissingColumns=True).groupBy("word")
@@ -161,7 +162,8 @@ def _merged(parts: DataFrame, words: DataFrame) -> DataFrame:
 def _continues_name(trusts_given: Column | bool = True) -> Column:
     """Whether the ``next`` word goes on with a name after the part ``own``."""
     is_given, is_proper = F.col("own.is_given"), F.col("own.is_proper")
-    return F.isnotnull("next") & (is_given & is_proper & trusts_given | F.col("next.is_proper") & (is_given | is_proper))
+    after_given_name = F.isnotnull("next") & is_given & is_proper & trusts_given
+    return after_given_name | (F.col("next.is_proper") & (is_given | is_proper))
 
 
 def _neighbours(links: DataFrame, parts: DataFrame, with_given: bool) -> DataFrame:
@@ -185,7 +187,7 @@ def _with_usage(parts: DataFrame, uses: DataFrame) -> DataFrame:
     def shows(gender: str) -> Column:
         return F.col("title").rlike(rf"(?<!\S)(?:{'|'.join(TITLES[gender])})\.? ").cast("int")
 
-    links = _with_both_ends(uses.where("title is not null or next_word is not null"), parts, uses.columns)
+    links = _with_both_ends(uses.where(_HAS_COMPANY), parts, uses.columns)
     begins, continues = links.where(F.isnotnull("title") | _continues_name()), links.where(_continues_name())
     lean = F.when(_continues_name(), (shows("female") - shows("male")) * F.col("count")).alias("lean")
     in_names = begins.select("word", "count", lean).union(continues.select("next_word", "count", F.lit(None)))

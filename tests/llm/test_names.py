@@ -48,7 +48,8 @@ def test_learned_names_keep_gender_script_and_coreference(spark):
             assert (surrogate.isupper(), surrogate.istitle()) == (mention.isupper(), mention.istitle())
 
     assert len(set(new.values())) == len(new)
-    assert new["aisha"].title() in GIVEN_NAMES["latin", "female"] and new["kevin"].title() in GIVEN_NAMES["latin", "male"]
+    assert new["aisha"].title() in GIVEN_NAMES["latin", "female"]
+    assert new["kevin"].title() in GIVEN_NAMES["latin", "male"]
     assert regex.fullmatch(r"\p{Armenian}+իկ \p{Armenian}+յան", f"{new['արամ']} {new['պետրոսյան']}")
     assert regex.fullmatch(r"\p{Glagolitic}+", new["ⰰⰱⰲⰳⰴⰵ"])
 
