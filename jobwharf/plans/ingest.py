@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.json import to_json_with_nulls
+from jobwharf.functions.times import utc_month
 from jobwharf.operators.normalise import as_profiles
 from jobwharf.operators.serving import merge_by_url, new_profile_id
 from jobwharf.schemas import PROFILE_FIELDS
@@ -75,3 +76,19 @@ def upsert_requests(
         table.replace_with_chosen(versions, chosen)
     shown = ["job_url", "action", "job_title", "company_name", "location", "scraped_at"]
     return winners.select(*shown, F.col("stored_id").alias("profile_id"), request_id.alias("request_id"))
+
+
+def upsert_and_account(requests: DataFrame, serving_dir: str, quarantine_dir: str) -> DataFrame:
+    """``upsert_requests``, with what it cost: each month's rows before and after, and whether its files are new."""
+    table = ServingTable(requests.sparkSession, serving_dir)
+
+    def months(side: str) -> DataFrame:
+        files = table.read().select(utc_month("scraped_at").alias("scrape_month"), F.input_file_name().alias("file"))
+        return files.groupBy("scrape_month").agg(F.count("*").alias(f"rows_{side}"), F.min("file").alias(side))
+
+    before = months("before")
+    upsert_requests(requests, serving_dir, quarantine_dir)
+    return before.unionByName(months("after"), allowMissingColumns=True).groupBy("scrape_month").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")),
+        (~F.max("before").eqNullSafe(F.max("after"))).alias("rewritten"),
+    )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobwharf.functions.times import instant
 from jobwharf.operators import listing, serving, sketches
-from jobwharf.plans.ingest import ingest_requests, upsert_requests
+from jobwharf.plans.ingest import ingest_requests, upsert_and_account, upsert_requests
 from jobwharf.plans.serving import backfill_from_lake, export_pages, rewrite_table
 from jobwharf.queries import SNAPSHOT_TIME
 from jobwharf.sinks.newest import NewestIndex
@@ -94,6 +95,15 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_requests(requests, f"{folder}/serving", f"{folder}/quarantine", stored)
 
 
+def serving_weekly_merge(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Merge the last week's requests into the table that the earlier ones left, and say which months it rewrote."""
+    folder = scratch_dir(spark, "merge")
+    requests, stored = (read_table(spark, data_dir, name) for name in ("push_requests", "job_profiles"))
+    is_recent = requests["received_at"] >= instant(as_of - timedelta(days=7))
+    upsert_requests(requests.where(~is_recent), f"{folder}/serving", f"{folder}/quarantine", stored)
+    return upsert_and_account(requests.where(is_recent), f"{folder}/serving", f"{folder}/quarantine")
+
+
 def serving_backfill(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Repair a working copy of the serving table from the lake, and return the sightings it lacked."""
     folder = scratch_dir(spark, "backfill")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries that fill, read and look after the serving table."""
 
-from jobwharf.queries.sql_fragments import LAKE, MATCHES_SEARCH, PUSHES, SEARCHES, TEXTS, utc
+from jobwharf.queries.sql_fragments import AS_OF, LAKE, MATCHES_SEARCH, PUSHES, SEARCHES, TEXTS, utc
 
 _NEWEST_FIRST = "ORDER BY scraped_at DESC NULLS LAST, profile_id"
 
@@ -117,6 +117,23 @@ SELECT job_url,
     job_title, company_name, location, seen_at AS scraped_at, stored_id AS profile_id, request_id
 FROM survivors LEFT JOIN stored_ids USING (job_url)"""
 
+SERVING_WEEKLY_MERGE = f"""
+WITH {PUSHES},
+versions AS (
+    SELECT job_url, {utc("scraped_at")} AS seen_at, true AS is_early FROM job_profiles
+    UNION ALL
+    SELECT job_url, seen_at, received < {AS_OF} - INTERVAL 7 DAYS FROM pushed),
+urls AS (
+    SELECT bool_or(is_early) AS was_stored, max(seen_at) FILTER (is_early) AS old_time, max(seen_at) AS new_time,
+        NOT was_stored OR old_time IS DISTINCT FROM new_time AS changed
+    FROM versions WHERE job_url <> '' GROUP BY job_url)
+SELECT date_trunc('month', seen_at)::DATE AS scrape_month, count(*) FILTER (is_old) AS rows_before,
+    count(*) FILTER (NOT is_old) AS rows_after, bool_or(changed) AS rewritten
+FROM (SELECT old_time AS seen_at, true AS is_old, changed FROM urls WHERE was_stored
+      UNION ALL
+      SELECT new_time, false, changed FROM urls)
+GROUP BY scrape_month"""
+
 SERVING_BACKFILL = f"""
 WITH {LAKE}
 SELECT job_url, text_time AS scraped_at, min(object_key) AS object_key, count(DISTINCT object_key) AS files,
