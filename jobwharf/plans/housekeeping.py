@@ -1,4 +1,4 @@
-"""Retention for a lake of files together with the table that was loaded from them."""
+"""Retention for a lake of files, alone or together with the table that was loaded from them."""
 
 from __future__ import annotations
 
@@ -28,11 +28,19 @@ class Housekeeping(NamedTuple):
 def enforce_retention(
     spark: SparkSession, lake_dir: str, table_dir: str, output_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS
 ) -> Housekeeping:
-    """Copy a lake into a new working folder under ``output_dir``, and ``purge_expired`` there. The lake is only read."""
+    """Copy a lake into a new folder under ``output_dir``, and ``purge_expired`` there. The lake is only read."""
     lake = WorkingLake.of_folder(spark, lake_dir, output_dir)
     return Housekeeping(lake, purge_expired(lake, table_dir, as_of, keep_days))
 
 
+def delete_expired(lake: WorkingLake, as_of: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Delete the expired files from storage, and give each file's age and whether it has ``expired``."""
+    aged = with_expiry(lake.listing(), as_of, keep_days)
+    if not aged.where("expired").isEmpty():
+        lake.delete(aged.where("expired"))
+    return aged.select("object_key", "size_bytes", "age_days", "expired")
+
+
 def purge_expired(lake: WorkingLake, table_dir: str, as_of: datetime, keep_days: int = KEEP_DAYS) -> DataFrame:
     """Delete the expired files from storage, and their rows from the table of postings.
 
@@ -67,7 +75,7 @@ def _report(deleted: DataFrame, purged: DataFrame, kept: DataFrame, postings: Da
     lost = urls.join(postings.select("job_url").distinct(), "job_url", "left_anti")
     counted = kept.join(postings.groupBy("object_key").count(), "object_key", "left")
     facts = (
-        figures(deleted, deleted_files="1", freed_bytes="size_bytes")
+        figures(deleted, deleted_files="1", freed_bytes="stored_bytes")
         .union(figures(purged, purged_postings="count"))
         .union(figures(lost, lost_urls="1"))
         .union(figures(counted, kept_files="1", kept_postings="count"))

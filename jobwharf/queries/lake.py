@@ -60,8 +60,9 @@ def lake_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_retention(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Keep a copy of the lake without its files of over a year ago, and say what became of each file."""
-    return lake.expire_objects(read_table(spark, data_dir, "lake_objects"), scratch_dir(spark, "archive"), as_of)
+    """Copy the lake, delete the copy's files of over a year ago, and say what became of each file."""
+    copy = WorkingLake.of_objects(read_table(spark, data_dir, "lake_objects"), scratch_dir(spark, "retention"))
+    return housekeeping.delete_expired(copy, as_of)
 
 
 def lake_housekeeping(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -31,21 +31,21 @@ class LakeCopy:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self._folder = spark, folder
-        self._catalogue = Table(spark, f"{folder}/catalogue", f"{LISTING_ENTRY}, number bigint")
+        self._catalogue = Table(spark, f"{folder}/catalogue", f"{LISTING_ENTRY}, number bigint, stored_bytes bigint")
 
     @property
     def folder(self) -> str:
         return self._folder
 
     def listing(self) -> DataFrame:
-        """Each file's key, its size on storage, the time of its original, and its ``number``."""
+        """The listing entry of each file's original, with the copy's ``number`` and ``stored_bytes``."""
         return self._catalogue.read()
 
     def read(self) -> DataFrame:
         """The objects with their bodies, as the lake operators take them."""
         number = F.substring_index("object_key", "/", -1).cast("bigint").alias("number")
         bodies = read_objects(self.spark, f"{self._folder}/files", suffix="").select(number, "body")
-        return self.listing().join(bodies, "number").drop("number")
+        return self.listing().join(bodies, "number").drop("number", "stored_bytes")
 
 
 class WorkingLake(LakeCopy):
@@ -77,10 +77,9 @@ class WorkingLake(LakeCopy):
 
     def _fill(self, objects: DataFrame, write: Callable[[pa.Scalar, pa.NativeFile], None]) -> WorkingLake:
         """Files are numbered in key order, so that a retried task writes the same ones again."""
-        in_order = objects.select("object_key", "last_modified", "source").sortWithinPartitions("object_key")
-        numbered = in_order.withColumn("number", F.monotonically_increasing_id())
-        stored = "object_key string, last_modified timestamp, number bigint, size_bytes bigint"
-        self._catalogue.replace(numbered.mapInArrow(partial(_store, self._files_uri, write), stored))
+        entries = objects.select("object_key", "size_bytes", "last_modified", "source")
+        numbered = entries.sortWithinPartitions("object_key").withColumn("number", F.monotonically_increasing_id())
+        self._catalogue.replace(numbered.mapInArrow(partial(_store, self._files_uri, write), self._catalogue.schema))
         return self
 
 
@@ -109,7 +108,7 @@ def _store(uri: str, write: Callable, batches: Iterator[pa.RecordBatch]) -> Iter
             with store.open_output_stream(f"{folder}/{number:d}") as target:
                 write(source, target)
                 sizes.append(target.tell())
-        yield batch.drop_columns("source").append_column("size_bytes", pa.array(sizes, pa.int64()))
+        yield batch.drop_columns("source").append_column("stored_bytes", pa.array(sizes, pa.int64()))
 
 
 def _delete(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

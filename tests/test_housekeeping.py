@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from jobwharf.plans.housekeeping import enforce_retention, purge_expired
+from jobwharf.plans.housekeeping import delete_expired, enforce_retention, purge_expired
 from jobwharf.plans.lake import load_lake, load_objects, postings_table
 from jobwharf.sinks.tables import Table
 from jobwharf.sinks.working_lake import LakeCopy, WorkingLake
@@ -50,7 +50,7 @@ def stored_bytes(lake):
 
 
 def assert_only_the_kept_remain(lake, folder):
-    assert_rows(LakeCopy(lake.spark, lake.folder).read(), [(key, len(body), time, body) for key, _, time, body in KEPT])
+    assert_rows(LakeCopy(lake.spark, lake.folder).read().drop("size_bytes"), [(key, *rest) for key, _, *rest in KEPT])
     assert len(file_states(Path(lake.folder, "files"))) == len(KEPT)
     postings = postings_table(lake.spark, f"{folder}/postings").read().select("object_key", "position", "job_url")
     curated = [("australian_jobs/a.json", 0, "stays"), ("australian_jobs/a.json", 1, None)]
@@ -80,6 +80,14 @@ def test_a_rerun_finishes_a_purge_that_stopped_before_a_step(tmp_path, lake, mon
     assert_only_the_kept_remain(lake, tmp_path)
 
 
+def test_files_expire_without_a_table_too_and_only_once(lake):
+    expired = delete_expired(lake, AS_OF, 7).where("expired")
+    assert_rows(expired, [("raw_data/old.json", 1, 7, True), ("cut", 1, 68, True)])
+    assert_rows(delete_expired(lake, AS_OF, 7).select("expired"), [(False,)] * len(KEPT))
+    assert_rows(lake.read(), KEPT)
+    assert stored_bytes(lake) == sum(len(body) for *_, body in KEPT)
+
+
 def test_a_given_folder_is_copied_and_never_changed(spark, tmp_path):
     given = tmp_path / "given"
     for key, _, time, body in EXPIRED + KEPT:
