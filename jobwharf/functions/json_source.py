@@ -36,6 +36,7 @@ _READING = pa.struct(
 _WHITE_SPACE = " \t\n\r"
 _GAP = re.compile(f"[{_WHITE_SPACE}]*")
 _BETWEEN_VALUES = re.compile(f"[{_WHITE_SPACE},:]*")
+_NOT_A_GAP = re.compile(rf'"(?:[^"\\]++|\\.)*+"|[^"{_WHITE_SPACE}]+')
 _CLOSERS = {"[": "]", "{": "}"}
 
 
@@ -157,7 +158,7 @@ def _reading(reader: _Reader, key_prefix: str, text: str, path: str | None) -> d
         is_object = members is not None
         texts.append({name: _text_of(members.pop(name, "null")) for name in TEXT_FIELDS} if is_object else None)
         rests.append(outlines.of_members(members) if is_object else outlines.of(element))
-        sources.append(None if is_object else element)
+        sources.append(None if is_object else "".join(_NOT_A_GAP.findall(element)))
     array = {} if elements is None else {"rests": rests, "texts": texts, "sources": sources}
     return {"head": outlines.of(head), "long_texts": outlines.long_texts, **array}
 
@@ -165,9 +166,10 @@ def _reading(reader: _Reader, key_prefix: str, text: str, path: str | None) -> d
 def read_source(text: Column, path: Column) -> Column:
     """A document, with its array at the ``path`` ``$`` or ``$.name`` taken apart if there is one; null if invalid.
 
-    Each element that is an object has its text fields in ``texts``, and any other its text in ``sources``.
-    ``rests`` has an outline of each element without those fields, and ``head`` one of the document with its array
-    emptied. ``long_texts`` maps the keys in these outlines to their strings. Of a repeated name the last counts.
+    Each element that is an object has its text fields in ``texts``. Any other has its text in ``sources``, less the
+    white space between values. ``rests`` has an outline of each element without those fields, and ``head`` one of the
+    document with its array emptied. ``long_texts`` maps the keys in these outlines to their strings. Of a repeated
+    name the last counts.
     """
     key_prefix = uuid.uuid4().hex
 

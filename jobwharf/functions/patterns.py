@@ -26,6 +26,8 @@ _TOKEN = re.compile(
 )
 # Choices in a row multiply. Beyond this many, a further one is taken to match anything.
 _MOST_WAYS = 64
+# A longer pattern has so many literals that looking them up would cost more than running it.
+_LONGEST_PATTERN = 2_000
 
 # One way to match: literals with anything between them. The first and last touch their neighbours in the pattern.
 Way = tuple[str, ...]
@@ -63,8 +65,9 @@ def required_literals(pattern: Column | str) -> Column:
 
 
 def ways_to_match(pattern: str) -> list[Way]:
+    """Whatever is not understood may match anything, so a real match always takes one of these ways."""
     outer, choices, ways, at = [], [], _NOTHING, 0
-    while token := _TOKEN.match(pattern, at):
+    while token := _TOKEN.match(pattern, at, _LONGEST_PATTERN):
         at = token.end()
         if token["open"]:
             outer.append((choices, ways))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobwharf.functions.evaluation import with_computed
 from jobwharf.functions.patterns import caseless, matches, required_literals
 from jobwharf.operators.grouping import join_crowds, join_lookup
 from jobwharf.storage import write_and_read
@@ -29,9 +30,10 @@ def with_terms(rows: DataFrame, texts: Sequence[Column], terms: DataFrame) -> Da
     """
     searched = rows.select(F.struct("*").alias("row"), F.array_compact(F.array(*texts)).alias("texts"))
     numbered = write_and_read(searched.withColumn("number", F.monotonically_increasing_id()))
-    candidates = term_candidates(text_grams(numbered), terms).groupBy("number").agg(F.collect_set("term").alias("terms"))
+    pairs = term_candidates(text_grams(numbered), terms)
+    candidates = pairs.groupBy("number").agg(F.collect_set("term").alias("terms"))
     found = F.filter("terms", lambda term: F.exists("texts", lambda text: text.contains(term)))
-    verified = numbered.join(candidates, "number").select("row", F.explode(F.array(found)).alias("terms"))
+    verified = with_computed(numbered.join(candidates, "number"), terms=found)
     return verified.where(F.size("terms") > 0).select("row.*", F.sort_array("terms").alias("terms"))
 
 
@@ -63,7 +65,8 @@ def pattern_candidates(patterns: DataFrame, values: DataFrame) -> DataFrame:
     Every way for it to match probes a trigram index of the values. One that needs no three characters in a row, or
     whose syntax is not plain, gets all values.
     """
-    values = write_and_read(values.select("field", "value").distinct().withColumn("id", F.monotonically_increasing_id()))
+    values = values.select("field", "value").distinct()
+    values = write_and_read(values.withColumn("id", F.monotonically_increasing_id()))
     entries = values.select("id", _trigrams(F.array_compact("value")))
     ways = patterns.select("field", "pattern", F.posexplode(required_literals("pattern")).alias("way", "literals"))
     needs = ways.select("field", "pattern", "way", _trigrams("literals"))

@@ -49,8 +49,8 @@ class CompactedLake:
         """
         storage.make_folder(self._spark, self.lake_dir)
         files = _with_document(lake.in_zones(list_objects(self._spark, source_dir, lake.ZONES)), dates)
-        facts = F.bit_xor(F.xxhash64("object_key", "size_bytes", "last_modified")), F.min(F.unix_seconds("last_modified"))
-        months = files.groupBy("document").agg(*facts).collect()
+        version, modified = F.xxhash64("object_key", "size_bytes", "last_modified"), F.unix_seconds("last_modified")
+        months = files.groupBy("document").agg(F.bit_xor(version), F.min(modified)).collect()
         wanted, written = {document: sources for document, sources, _ in months}, dict(self._versions.read().collect())
         due = sorted({document for document, _ in wanted.items() ^ written.items()})
         if not due:
@@ -58,9 +58,10 @@ class CompactedLake:
 
         self._record(written | dict.fromkeys(due))
         oldest = min((second for document, _, second in months if document in due), default=None)
-        is_recent = F.unix_seconds("last_modified") >= F.lit(oldest)
+        is_recent = modified >= F.lit(oldest)
         sources = lake.read_documents(self._spark, source_dir, wanted=is_recent, split_bytes=self._split_bytes)
-        self._write(storage.write_and_read(_items(_with_document(sources, dates).where(F.col("document").isin(due)))), due)
+        entries = _items(_with_document(sources, dates).where(F.col("document").isin(due)))
+        self._write(storage.write_and_read(entries), due)
         self._record(wanted)
 
     def read(self) -> DataFrame:

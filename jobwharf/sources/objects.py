@@ -1,7 +1,7 @@
 """A folder of files as rows of ``(object_key, size_bytes, last_modified, body)``.
 
 That is also the shape of the ``lake_objects`` table, so every lake operator takes either. Spark's ``binaryFile``
-source reads the bodies. It leaves out empty files, which the quarantine and the monitor need, so tasks make the listing.
+source reads the bodies. It leaves out empty files, which the quarantine and the monitor need, so tasks list them.
 """
 
 from __future__ import annotations

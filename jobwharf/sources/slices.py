@@ -73,7 +73,7 @@ def read_slices(files: DataFrame, root: str, array_path: Column, split_bytes: in
 
 
 def _stretches(surveys: DataFrame) -> DataFrame:
-    """The bytes from ``start`` to ``end`` between the first cuts of splits, with the ``cuts_before`` and last ``opener``.
+    """Each ``start`` and ``end`` between the first cuts of splits, with the ``cuts_before`` and the last ``opener``.
 
     A file is left out unless it is a single container of the right kind whose strings and brackets all close.
     """

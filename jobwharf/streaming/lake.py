@@ -47,7 +47,8 @@ class IncrementalLoad:
                 self.quarantine.append(unseen)
 
         reader = self._spark.readStream.options(**file_stream_options(files_per_batch))
-        arrivals, is_large = scan_files(self._spark, lake_dir, [lake.RAW_ZONE], reader), F.col("size_bytes") > split_bytes
+        arrivals = scan_files(self._spark, lake_dir, [lake.RAW_ZONE], reader)
+        is_large = F.col("size_bytes") > split_bytes
         named = arrivals.where(is_large).drop("body")
         run_batches(arrivals.where(~is_large).unionByName(named, allowMissingColumns=True), self._state_dir, store)
 

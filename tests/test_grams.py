@@ -27,8 +27,9 @@ def test_terms_of_every_length_are_found_in_texts_of_every_length(spark, monkeyp
     texts = [*drawn_texts(1, "ab🍜\n", 150, range(30)), None, "ab" * 100_000 + "needle"]
     rows = [*zip(texts, texts[::-1]), (None, None), ("aa", "aaa"), ("aa", "aaa")]
     terms = [*drawn_texts(2, "ab🍜\n", 200, range(12)), "aaaaa", "bneedle", "absent"]
+    searched = frame(spark, "number string, row string", rows)
     vocabulary = frame(spark, "term string", zip([*terms, None]))
-    found = grams.with_terms(frame(spark, "number string, row string", rows), [F.col("number"), F.col("row")], vocabulary)
+    found = grams.with_terms(searched, [F.col("number"), F.col("row")], vocabulary)
 
     held = (sorted({term for term in terms for text in row if text is not None and term in text}) for row in rows)
     assert_rows(found, [(*row, its_terms) for row, its_terms in zip(rows, held) if its_terms])
@@ -62,7 +63,7 @@ def test_required_literals(pattern, literals):
 def test_the_index_loses_no_match_of_any_pattern(spark):
     pieces = [*"aaabbAİßς", "ab", "aab", "ba", *"|().?*+^$", "(?:", "(ab|ba)", "{2}", "{0,1}", "[ab]", r"\.", r"\b"]
     odd = ["", "(?-i)aab", "(?x)a a b", r"(a)\1b", "(?<!b)aab", r"\x61ab", "[]aab]", "[a[b]]ab", "(a|b)" * 9, "😀😀😀?"]
-    patterns = [*drawn_texts(4, pieces, 1_500, range(1, 8)), *odd]
+    patterns = [*drawn_texts(4, pieces, 1_500, range(1, 8)), *odd, "ccc|" * 600 + "aab"]
     values = [*drawn_texts(5, "aaabbbABiIıẞΣσ.", 300, range(9)), None, "😀😀"]
     patterns, values = searches(spark, patterns, values)
     every_pair = patterns.join(values, "field").where(matches(F.col("value")[0], "pattern"))
@@ -70,8 +71,8 @@ def test_the_index_loses_no_match_of_any_pattern(spark):
 
 
 def test_characters_that_match_regardless_of_case_have_one_caseless_form(spark):
-    characters = frame(spark, "text string", [(each,) for each in map(chr, range(0x20000)) if each.lower() != each.upper()])
-    everything = characters.agg(F.array_join(F.collect_list("text"), "")).first()[0]
+    everything = "".join(each for each in map(chr, range(0x20000)) if each.lower() != each.upper())
+    characters = frame(spark, "text string", zip(everything))
     equals = F.regexp_extract_all(F.lit(everything), F.concat(F.lit("(?iu)"), "text"), 0)
     pairs = characters.withColumn("equal", F.explode(equals))
     assert pairs.count() > 2 * len(everything) * 0.9

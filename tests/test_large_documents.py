@@ -61,7 +61,8 @@ def plain_entries(key, text):
 def test_a_document_reads_the_same_wherever_it_is_split(spark, tmp_path, split_bytes):
     envelopes = [
         '{"jobs": [{"team": "old"}], "j\\u006fbs": [{"team": "new"}]}', '{"jobs": [{}], "jobs": 5}', '{"jobs": {}}',
-        '{"jobs": [ ]}', '{"jobs": [{},]}', '{"jobs": [,{}]}', '{"jobs": [{},,{}]}', '{"jobs": [{} {}]}', '{"jobs": [{}}]',
+        '{"jobs": [ ]}', '{"jobs": [{},]}', '{"jobs": [,{}]}', '{"jobs": [{},,{}]}', '{"jobs": [{} {}]}',
+        '{"jobs": [{}}]', '{"jobs": [{"a": [1}]]}', '{"a": [], "jobs": [], "b": {}}', '{"a": {"jobs": [{}]}}',
         '{"jobs": [{}]} x', '{"jobs": []}{"jobs": []}', '{"a": {1, 2}, "jobs": [{}]}', '{"a": ["b": 1], "jobs": [{}]}',
         '{"a": {"b": 1, }, "jobs": [{}]}', '[{"jobs": []}]', '}{"jobs": [{}]}{', '"text"', "   ", '{"jobs": [NaN',
     ]
