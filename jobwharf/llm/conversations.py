@@ -10,17 +10,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
-from io import StringIO
-from itertools import batched, chain, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from jobwharf.llm.arrays import string_parts
 from jobwharf.llm.frames import unpack_row, whole_row, whole_text
 from jobwharf.llm.role_grammar import END, SPEAKERS, START, TOPS, EditCosts, cheapest_repairs
+from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.ordering import OrderedGroups
 from jobwharf.storage import write_and_read
 
@@ -72,11 +74,12 @@ def repair_conversations(
 
     A role counts by its first letter, so a null or foreign one never stays as it is. Rows go by turn, nulls first,
     and then by role and text; a repeated row is a duplicate. Rows without an id are one conversation. Texts may
-    have any length, and are shuffled but never gathered. An empty table gives an empty result.
+    have any length, and are shuffled once and never gathered. An empty table gives an empty result.
     """
     if min(costs) < 0 or costs.insert == 0 or segment_rows < 1:
         raise ValueError("costs must not be negative, and an insertion and a segment must be more than nothing")
-    placed = write_and_read(_in_order(turns))
+    rows = write_and_read(_described(turns))
+    placed = write_and_read(_in_order(rows))
     segments = write_and_read(_segments(placed, segment_rows))
     routed = segments.join(_routes(segments, costs), ["conversation", "segment"], "left").fillna(
         {"entry": START, "exit": END, "steps_before": 0, "kept_before": 0}
@@ -89,7 +92,7 @@ def repair_conversations(
         F.when(F.col("action.edit") != "D", F.col("kept_before") + F.col("action.kept")).alias("position"),
         "action.*",
     )
-    return _edited(steps.join(placed, ["conversation", "place"]))
+    return _edited(steps.join(placed, ["conversation", "place"]).join(rows.select("row_id", "row"), "row_id"))
 
 
 def repaired_turns(steps: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ def summarise_repairs(steps: DataFrame) -> DataFrame:
         F.sum("cost").alias("cost"),
     )
     line = F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), "role", F.lit(":"), "text")
-    line = F.when(F.col("edit") != "D", line).cast("binary")
+    line = F.when(F.col("edit") != "D", line).otherwise("").cast("binary")
     lines = steps.select("conversation", "step", "edit", line.alias("line"))
     in_order = lines.repartition("conversation").sortWithinPartitions("conversation", "step").drop("step")
     digests = in_order.mapInArrow(_digests, "conversation string, audit string, repaired_sha256 string")
@@ -125,20 +128,36 @@ def _conversation() -> Column:
     return F.to_json(F.array("conv_id"))
 
 
-def _in_order(turns: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``place`` from 1, and all that the parser needs to know of its text."""
+def _described(turns: DataFrame) -> DataFrame:
+    """Each ``row`` with an id, and beside it all that the parser needs to know of it."""
     initial = F.substring("role", 1, 1)
-    initial = F.when(initial.isin("s", *SPEAKERS), initial).otherwise("?").alias("initial")
-    rows = turns.select(_conversation().alias("conversation"), initial, whole_row())
-    groups = OrderedGroups.of(rows, "conversation", ["row.turn", "row.role", "row.text"])
-    ending = F.right(F.rtrim(whole_text("row.text"), F.lit(_WHITE_SPACE)), F.lit(1))
-    facts = {"ending": ending, "digest": F.unhex(F.sha2("row.text", 256))}
-    return groups.with_number("place").with_next("initial", "next_initial").rows().withColumns(facts)
+    return turns.select(
+        whole_row(),
+        F.monotonically_increasing_id().alias("row_id"),
+        _conversation().alias("conversation"),
+        "turn",
+        "role",
+        F.when(initial.isin("s", *SPEAKERS), initial).otherwise("?").alias("initial"),
+        F.right(F.rtrim(whole_text("text"), F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending"),
+        F.unhex(F.coalesce(F.sha2("text", 256), F.lit(""))).alias("digest"),
+    )
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Each row's ``place`` from 1. Texts take part in the sort only where they differ within one turn and role."""
+    slots = rows.withColumn("slot", F.xxhash64("conversation", "turn", "role"))
+    ties = slots.groupBy("slot").agg((F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))).alias("is_tied"))
+    ties, keys, order = write_and_read(ties.where("is_tied")), rows.drop("row"), ["turn", "role"]
+    if count := ties.count():
+        texts = join_lookup(slots, ties, ["slot"], spread_by=["row_id"], lookup_rows=count).select("row_id", "row.text")
+        keys, order = keys.join(texts, "row_id", "left"), [*order, "text"]
+    groups = OrderedGroups.of(keys, "conversation", [*order, "row_id"], sized_by=rows)
+    return groups.with_number("place").with_next("initial", "next_initial").rows().drop("text")
 
 
 def _segments(placed: DataFrame, segment_rows: int) -> DataFrame:
     """Each segment's ``tokens``: for every row, the first letters of its role and of its fault."""
-    firsts = placed.groupBy("conversation", "row.role", "digest").agg(F.min("place").alias("place"))
+    firsts = placed.groupBy("conversation", "role", "digest").agg(F.min("place").alias("place"))
     firsts = firsts.select("conversation", "place", F.lit(True).alias("is_first"))
     fault = (
         F.when(F.col("ending") == "", "b")
@@ -235,15 +254,20 @@ def _edited(steps: DataFrame) -> DataFrame:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    def stretches() -> Iterator[tuple]:
+        """The edits and the lines of one conversation in a batch, which lie side by side in memory."""
+        for batch in batches:
+            runs, columns = pc.run_end_encode(batch["conversation"]), list(map(string_parts, batch.columns[1:]))
+            for conversation, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+                yield conversation, *(data[offsets[start] : offsets[end]].data for data, offsets in columns)
 
     def summaries() -> Iterator[tuple[str, str, str]]:
-        for conversation, steps in groupby(rows, itemgetter(0)):
-            audit, digest = StringIO(), hashlib.sha256()
-            for _, edit, line in steps:
-                audit.write(edit)
-                digest.update(line or b"")
-            yield conversation, audit.getvalue(), digest.hexdigest()
+        for conversation, parts in groupby(stretches(), itemgetter(0)):
+            audit, digest = bytearray(), hashlib.sha256()
+            for _, edits, lines in parts:
+                audit += edits
+                digest.update(lines)
+            yield conversation, audit.decode(), digest.hexdigest()
 
     for some in batched(summaries(), _SUMMARIES_AT_ONCE):
         yield pa.record_batch(list(zip(*some)), ["conversation", "audit", "repaired_sha256"])
