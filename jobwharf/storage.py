@@ -8,12 +8,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python exists several times outside the heap, and 10,000 texts are tens of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
@@ -49,7 +55,7 @@ def write_and_read(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_dir(spark, "pass")
-    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with _settings(spark, _WHILE_STAGING):
         rows.write.parquet(folder)
     file_system, location = _resolve(spark, folder)
     file_system.deleteOnExit(location)
@@ -72,15 +78,15 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the time being, unless the session has chosen its own."""
-    is_free = spark.conf.get(name, None) is None
-    if is_free:
-        spark.conf.set(name, value)
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give settings these values for the time being, unless the session has chosen its own."""
+    free = [name for name in values if spark.conf.get(name, None) is None]
+    for name in free:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:
-        if is_free:
+        for name in free:
             spark.conf.unset(name)
 
 
