@@ -15,6 +15,7 @@ from jobwharf.functions.times import parse_stamp
 from jobwharf.schemas import TEXT_FIELDS, strings
 from jobwharf.sources.objects import empty_files, scan_files
 from jobwharf.sources.slices import SPLIT_BYTES, read_slices
+from jobwharf.storage import write_and_read
 
 RAW_ZONE, CURATED_ZONE, EXPORT_ZONE = "raw_data", "australian_jobs", "exports"
 ZONES = (RAW_ZONE, CURATED_ZONE, EXPORT_ZONE)
@@ -56,7 +57,8 @@ def read_documents(
     """
     wanted, is_large = F.lit(True) if wanted is None else wanted, F.col("size_bytes") > split_bytes
     empty, files = (find(spark, lake_dir, zones).where(wanted) for find in (empty_files, scan_files))
-    return with_slices(files.where(~is_large).union(empty), files.where(is_large), lake_dir, split_bytes)
+    whole = files.where(~is_large).union(write_and_read(empty))
+    return with_slices(whole, files.where(is_large), lake_dir, split_bytes)
 
 
 def with_slices(whole: DataFrame, large: DataFrame, lake_dir: str, split_bytes: int) -> DataFrame:

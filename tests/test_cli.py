@@ -38,6 +38,7 @@ def test_pushed_postings_can_be_listed(run, data_dir, tmp_path):
     assert page[0]["total"] == run("stats", serving=serving)[0]["total_jobs"] == pushed
     counts = run("follow-counts", serving=serving, output=tmp_path / "counts", show=10_000)
     assert [row["jobs"] for row in counts if row["dimension"] == "all"] == [pushed]
+    assert run("list-superseded", serving=serving) == []
 
 
 def test_expired_files_are_listed_and_left_in_place(run, tmp_path):
@@ -51,3 +52,16 @@ def test_expired_files_are_listed_and_left_in_place(run, tmp_path):
 def test_a_query_result_can_be_kept(run, spark, data_dir, tmp_path):
     assert run("query", name="file_inventory", data=data_dir, result=tmp_path / "result") == []
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
+
+
+def test_a_lake_is_compacted_loaded_and_purged(run, tmp_path):
+    (tmp_path / "lake/exports").mkdir(parents=True)
+    (tmp_path / "lake/exports/a.json").write_text('[{"job_url": "a"}, {"job_url": "b"}]')
+    [span] = run("compact-files", lake=tmp_path / "lake", output=tmp_path / "monthly")
+    assert (span["source_key"], span["postings"]) == ("exports/a.json", 2)
+
+    lake, postings = tmp_path / "monthly/lake", tmp_path / "postings"
+    assert len(run("load-all-files", lake=lake, output=postings, quarantine=tmp_path / "quarantine")) == 2
+    [report] = run("purge-expired", lake=lake, postings=postings, output=tmp_path / "copies", as_of="2999-01-01")
+    assert (report["deleted_files"], report["lost_urls"], report["kept_postings"]) == (1, 2, 0)
+    assert (lake / span["document"]).exists()
