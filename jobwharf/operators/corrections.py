@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobwharf.functions.json import to_json_with_nulls
 from jobwharf.functions.text import or_empty
 from jobwharf.functions.times import parse_iso
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import Size, join_lookup
 from jobwharf.operators.ordering import OrderedGroups
 from jobwharf.schemas import POSTING_FIELDS, TEXT_FIELDS
 from jobwharf.storage import write_and_read
@@ -60,7 +60,7 @@ def without_retracted(profiles: DataFrame, retractions: DataFrame) -> DataFrame:
     """The profiles less the retracted copies. Of equal ones, those processed last go first."""
     retractions = write_and_read(retractions.select("digest", "copies"))
     keyed = profiles.withColumn("digest", content_digest())
-    marked = join_lookup(keyed, retractions, ["digest"], ["profile_id"], "left", lookup_rows=retractions.count())
+    marked = join_lookup(keyed, retractions, ["digest"], ["profile_id"], "left", lookup_rows=Size.of(retractions))
     hit = write_and_read(marked.where(F.isnotnull("copies")))
     numbered = OrderedGroups.of(hit, "digest", [F.desc("processed_at"), "profile_id"]).with_number("copy").rows()
     spared = numbered.where("copy > copies").select(*profiles.columns)

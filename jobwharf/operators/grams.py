@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobwharf.functions.evaluation import with_computed
 from jobwharf.functions.patterns import caseless, matches, required_literals
-from jobwharf.operators.grouping import join_crowds, join_lookup
+from jobwharf.operators.grouping import Size, join_crowds, join_lookup
 from jobwharf.storage import write_and_read
 
 # Terms are looked for in prose, where short grams are all common. The literals of a pattern are often short.
@@ -50,7 +50,7 @@ def term_candidates(grams: DataFrame, terms: DataFrame) -> DataFrame:
     beginnings = F.array_distinct(F.array(*(F.left("gram", F.lit(length)) for length in range(1, TERM_GRAM))))
     begun = counts.withColumn("term", F.explode(beginnings)).join(terms.where(is_short), "term", "left_semi")
     anchors = write_and_read(_rarest(needs, ["term"], counts).unionByName(begun).drop("count"))
-    return join_crowds(grams, anchors, ["gram"], ["number"], ["term"], right_rows=anchors.count())
+    return join_crowds(grams, anchors, ["gram"], ["number"], ["term"], right_rows=Size.of(anchors))
 
 
 def pattern_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
@@ -97,6 +97,6 @@ def _trigrams(texts: Column | str) -> Column:
 
 def _rarest(needs: DataFrame, needle: Sequence[str], counts: DataFrame) -> DataFrame:
     """Each needle's ``gram`` of least ``count``. A needle with a gram that no text has is left out."""
-    counted = join_lookup(needs, counts, ["gram"], spread_by=needle, how="left", lookup_rows=counts.count())
+    counted = join_lookup(needs, counts, ["gram"], spread_by=needle, how="left", lookup_rows=Size.of(counts))
     rarest = counted.fillna(0, "count").groupBy(*needle).agg(F.min(F.struct("count", "gram")).alias("rarest"))
     return rarest.select(*needle, "rarest.*").where("count > 0")

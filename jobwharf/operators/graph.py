@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import Size, join_lookup, widest_row
 from jobwharf.storage import write_and_read
 
 # The search merges the tables of so many passes into one, which keeps its plan small.
 _PASSES_PER_MERGE = 16
 
 
+def _sizes_from(nodes: DataFrame, per_row: int) -> Callable[[int], Size]:
+    """A bound on so many rows that each hold up to ``per_row`` of these ``nodes``, so that no pass has to measure."""
+    row_bytes = per_row * widest_row(nodes)
+    return lambda rows: Size(rows, rows * row_bytes)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(node, neighbour)`` a ``component``, one of its nodes.
 
@@ -23,12 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     edges = write_and_read(edges)
-    while node_bound := 2 * edges.count():
+    size_of = _sizes_from(edges, per_row=2)
+    while count := edges.count():
+        node_bound = size_of(2 * count)
         merges = write_and_read(_draw_merges(edges, seed=len(passes)))
         edges = write_and_read(_merge_ends(edges, merges, node_bound))
         passes.append((merges, node_bound))
 
-    components, later_bound = edges.toDF("node", "component"), 0
+    components, later_bound = edges.toDF("node", "component"), size_of(0)
     for merges, node_bound in reversed(passes):
         later = components.toDF("component", "merged_into")
         traced = join_lookup(merges, later, ["component"], spread_by=["node"], how="left", lookup_rows=later_bound)
@@ -52,7 +60,7 @@ def _draw_merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["holder"].alias("component"))
 
 
-def _merge_ends(edges: DataFrame, merges: DataFrame, node_bound: int) -> DataFrame:
+def _merge_ends(edges: DataFrame, merges: DataFrame, node_bound: Size) -> DataFrame:
     """The edges that are left between the merged nodes."""
     for _ in range(2):
         renamed = join_lookup(edges, merges, ["node"], spread_by=["neighbour"], lookup_rows=node_bound)
@@ -67,8 +75,8 @@ def follow_pointers(pointers: DataFrame, scope: Sequence[str], max_hops: int) ->
     more than ``max_hops`` hops. The distance covered doubles with every pass.
     """
     chains = write_and_read(pointers.select(*scope, "node", "target", F.lit(1).alias("hops")))
-    size = chains.count()
-    reach, moving = 1, size > 0
+    size = _sizes_from(chains, per_row=2)(chains.count())
+    reach, moving = 1, size.rows > 0
     while moving and reach <= max_hops:
         onward = chains.toDF(*scope, "target", "next_target", "more_hops")
         extended = write_and_read(join_lookup(chains, onward, [*scope, "target"], ["node"], "left", lookup_rows=size))
@@ -102,45 +110,46 @@ def shortest_depths(nodes: DataFrame, scope: Sequence[str], is_root: Column) ->
     sole_source = F.when(F.expr("ways = 1 and not is_root"), F.col("sources")[0])
     ways_in = write_and_read(ways_in.where(F.isnotnull("is_root")).withColumn("target", sole_source))
 
-    size, junctions = ways_in.count(), ways_in.where(F.isnull("target"))
-    chains = follow_pointers(ways_in.where(F.isnotnull("target")), scope, max_hops=size)
+    size_of = _sizes_from(ways_in, per_row=4)
+    size, junctions = size_of(ways_in.count()), ways_in.where(F.isnull("target"))
+    chains = follow_pointers(ways_in.where(F.isnotnull("target")), scope, max_hops=size.rows)
     anchors = chains.union(junctions.select(*keys, "node", F.lit(0))).toDF(*keys, "anchor", "hops")
 
     crossings = links.join(junctions.where("not is_root"), keys, "left_semi")
-    crossings = _past_two_way_chains(crossings, ways_in.where("ways = 2 and not is_root"), scope, size)
+    crossings = _past_two_way_chains(crossings, ways_in.where("ways = 2 and not is_root"), scope, size_of(2 * size.rows))
     sources = anchors.withColumnRenamed("node", "source")
     folded = join_lookup(crossings, sources, [*scope, "source"], spread_by=["node"], lookup_rows=size)
     edges = folded.where("anchor != node").groupBy(*keys, "anchor").agg(F.expr("min(hops + length) as hops"))
-    depths = _search(write_and_read(edges), junctions.where("is_root").select(*keys), scope)
+    depths = _search(write_and_read(edges), junctions.where("is_root").select(*keys), scope, size_of)
 
     anchored = depths.withColumnRenamed("node", "anchor")
     placed = join_lookup(anchors, anchored, [*scope, "anchor"], spread_by=["node"], how="left", lookup_rows=size)
     return placed.select(*keys, (F.col("depth") + F.col("hops")).alias("depth"))
 
 
-def _past_two_way_chains(links: DataFrame, passages: DataFrame, scope: Sequence[str], size: int) -> DataFrame:
+def _past_two_way_chains(links: DataFrame, passages: DataFrame, scope: Sequence[str], size: Size) -> DataFrame:
     """Move each link's ``source`` back to where its chain begins, and add the ``length`` that the link then has.
 
     No shortest path turns straight back. So one that leaves a passage for one of its two ``sources`` came from the
-    other.
+    other. ``size`` bounds the steps through the passages, in both directions.
     """
     a, b = (F.col("sources")[side] for side in (0, 1))
     steps = F.stack(F.lit(2), F.array("node", a), F.array(b, "node"), F.array("node", b), F.array(a, "node"))
-    chains = follow_pointers(passages.select(*scope, steps.alias("node", "target")), scope, max_hops=2 * size)
+    chains = follow_pointers(passages.select(*scope, steps.alias("node", "target")), scope, max_hops=size.rows)
     chains, named = chains.withColumnRenamed("node", "link"), links.withColumn("link", F.array("source", "node"))
-    traced = join_lookup(named, chains, [*scope, "link"], spread_by=["link"], how="left", lookup_rows=2 * size)
+    traced = join_lookup(named, chains, [*scope, "link"], spread_by=["link"], how="left", lookup_rows=size)
     source = F.coalesce(F.col("target")[0], "source").alias("source")
     return traced.select(*scope, "node", source, (F.zeroifnull("hops") + 1).alias("length"))
 
 
-def _search(edges: DataFrame, roots: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _search(edges: DataFrame, roots: DataFrame, scope: Sequence[str], size_of: Callable[[int], Size]) -> DataFrame:
     """The ``depth`` of every node that edges of some ``hops`` lead to. A pass writes only the depths that it lowers."""
     keys, depth = [*scope, "node"], F.min("depth").alias("depth")
     reached = frontier = roots.withColumn("depth", F.lit(0))
     passes = 0
-    while size := frontier.count():
+    while count := frontier.count():
         anchors = frontier.withColumnRenamed("node", "anchor")
-        offers = join_lookup(edges, anchors, [*scope, "anchor"], spread_by=["node"], lookup_rows=size)
+        offers = join_lookup(edges, anchors, [*scope, "anchor"], spread_by=["node"], lookup_rows=size_of(count))
         rivals = reached.select(*keys, "depth", F.col("depth").alias("known")).union(
             offers.select(*keys, F.col("depth") + F.col("hops"), F.lit(None))
         )

@@ -3,14 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-# A lookup of short values that is known to have no more rows than this is broadcast.
+# A lookup is broadcast only if it is known to stay within both of these.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 64 * 1_048_576
 
 _SALT = "_salt"
+# What a value takes in a row, beside any contents of varying length.
+_SLOT_BYTES = 8
+
+
+class Size(NamedTuple):
+    """Upper bounds on a table's rows and on their uncompressed bytes."""
+
+    rows: int
+    bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, rows: int | None = None) -> Size:
+        """Measure in one pass. That is spared if the ``rows`` are known and no value varies in length."""
+        width = _row_bytes(table)
+        if rows is not None and isinstance(width, int):
+            return cls(rows, rows * width)
+        return cls(*table.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(width)))).first())
+
+    @property
+    def is_small(self) -> bool:
+        return self.rows <= BROADCAST_ROWS and self.bytes <= BROADCAST_BYTES
+
+
+def widest_row(table: DataFrame) -> int:
+    """The bytes of the longest row, which bound those of any table that is put together from its values."""
+    width = _row_bytes(table)
+    return width if isinstance(width, int) else table.agg(F.max(width)).first()[0] or 0
+
+
+def _row_bytes(table: DataFrame) -> Column | int:
+    return sum(_value_bytes(table[place], each.dataType) for place, each in enumerate(table.schema))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    """A plain number for a type of fixed width."""
+    if isinstance(kind, StructType):
+        return _SLOT_BYTES + sum(_value_bytes(value[each.name], each.dataType) for each in kind)
+    if isinstance(kind, ArrayType):
+        start = F.lit(0).cast("long")
+        contents = F.aggregate(value, start, lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType | MapType | VariantType):
+        contents = F.octet_length(value.cast("string")).cast("long")
+    else:
+        return _SLOT_BYTES
+    return _SLOT_BYTES + F.zeroifnull(contents)
+
+
+def _may_broadcast(table: DataFrame, known: Size | int | None) -> bool:
+    """A count is not enough, since a few rows may hold very long values."""
+    if isinstance(known, int):
+        return known <= BROADCAST_ROWS and (known == 0 or Size.of(table, known).is_small)
+    return known is not None and known.is_small
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -82,15 +137,15 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    lookup_rows: int | None = None,
+    lookup_rows: Size | int | None = None,
 ) -> DataFrame:
     """An inner or left join to a ``lookup`` with few rows per key, for ``rows`` that crowd on some keys.
 
     The rows are salted by ``spread_by``, and a lookup row is copied only to the salts that its key
-    has in use, so rare keys are not copied at all. A caller that has counted the lookup passes
-    ``lookup_rows``, and a small one is then broadcast instead.
+    has in use, so rare keys are not copied at all. A caller that knows the number or the ``Size`` of the
+    ``lookup_rows`` passes it, and a lookup that is small in both rows and bytes is then broadcast instead.
     """
-    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+    if _may_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
@@ -103,7 +158,7 @@ def join_crowds(
     keys: Sequence[str],
     spread_left: Sequence[str],
     spread_right: Sequence[str],
-    right_rows: int | None = None,
+    right_rows: Size | int | None = None,
 ) -> DataFrame:
     """An inner join in which either side may crowd on a key.
 
@@ -111,7 +166,7 @@ def join_crowds(
     spreads over the tasks whichever side it is on, and a key with one row on each side is not copied at all. If
     ``right_rows`` says that the right side is small, it is broadcast instead.
     """
-    if right_rows is not None and right_rows <= BROADCAST_ROWS:
+    if _may_broadcast(right, right_rows):
         return left.join(F.broadcast(right), list(keys))
     salts = ["_left_salt", "_right_salt"]
     sides = _salted(left, spread_left), _salted(right, spread_right)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobwharf.functions.text import fold, is_filled, null_if_empty, or_empty
 from jobwharf.operators.graph import connected_components
-from jobwharf.operators.grouping import first_per_key, join_lookup, with_group_totals
+from jobwharf.operators.grouping import Size, first_per_key, join_lookup, with_group_totals
 from jobwharf.operators.history import SIGHTING_ORDER, dated_sightings
 from jobwharf.storage import checkpoint
 
@@ -25,10 +25,10 @@ def company_alias_groups(postings: DataFrame) -> DataFrame:
     components = checkpoint(connected_components(edges))
     aliases = with_group_totals(components, ["component"], ["node"], group_path=(F.min, "node"))
     aliases = checkpoint(aliases.select(F.col("node").alias("company_path"), "group_path"))
-    alias_count = aliases.count()
+    alias_size = Size.of(aliases)
 
     def with_group(rows: DataFrame) -> DataFrame:
-        grouped = join_lookup(rows, aliases, ["company_path"], rows.columns, "left", lookup_rows=alias_count)
+        grouped = join_lookup(rows, aliases, ["company_path"], rows.columns, "left", lookup_rows=alias_size)
         return grouped.withColumn("group_path", F.coalesce("group_path", "company_path"))
 
     listings = with_group(boards.select("company_path", null_if_empty("job_url").alias("job_url")).distinct())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobwharf.functions.patterns import PATTERN_FLAGS, is_pattern
 from jobwharf.functions.times import instant, utc_date
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import Size, join_lookup
 from jobwharf.operators.ordering import OrderedGroups, chunk_number, with_position
 from jobwharf.operators.searches import match_patterns, searched_values
 from jobwharf.schemas import PROFILE_FIELDS
@@ -150,16 +150,16 @@ def listing_batch(profiles: DataFrame, requests: DataFrame) -> DataFrame:
 
     cells = write_and_read(rows.groupBy("values", "day").count())
     matches = write_and_read(match_patterns(parsed.where("is_ok"), cells))
-    matched_cells = join_lookup(cells, matches, ["values"], spread_by=["day"], lookup_rows=matches.count())
+    matched_cells = join_lookup(cells, matches, ["values"], spread_by=["day"], lookup_rows=Size.of(matches))
     days = write_and_read(_count_days(matched_cells))
 
     page_days = parsed.where("is_ok").join(days, "patterns").where("before < last and before + count >= first")
     page_days = write_and_read(page_days.select("listing_id", "first", "last", "patterns", "day", "before"))
     wanted = write_and_read(matched_cells.join(page_days, ["patterns", "day"], "left_semi"))
-    nearby = join_lookup(rows, wanted, ["values", "day"], spread_by=["profile_id"], lookup_rows=wanted.count())
+    nearby = join_lookup(rows, wanted, ["values", "day"], spread_by=["profile_id"], lookup_rows=Size.of(wanted))
     nearby = write_and_read(nearby.drop("values").withColumn("list", F.to_json(F.struct("patterns", "day"))))
     numbered = OrderedGroups.of(nearby, "list", newest_first()).with_number("number").rows()
-    placed = join_lookup(numbered, page_days, ["patterns", "day"], ["profile_id"], lookup_rows=page_days.count())
+    placed = join_lookup(numbered, page_days, ["patterns", "day"], ["profile_id"], lookup_rows=Size.of(page_days))
     pages = placed.withColumn("position", F.col("before") + F.col("number")).where("position between first and last")
 
     totals = days.groupBy("patterns").agg(F.sum("count").alias("total"))
@@ -167,7 +167,7 @@ def listing_batch(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     outcome = F.when(F.col("is_ok"), "ok").otherwise("refused").alias("outcome")
     answers = write_and_read(parsed.join(totals, "patterns", "left").select("listing_id", "skip", outcome, total))
     shown = pages.select("listing_id", "position", "profile_id", "job_url")
-    filled = join_lookup(shown, answers, ["listing_id"], spread_by=["position"], lookup_rows=answers.count())
+    filled = join_lookup(shown, answers, ["listing_id"], spread_by=["position"], lookup_rows=Size.of(answers))
     empty = answers.where("(skip < total) is not true").withColumn("position", F.lit(0))
     results = filled.unionByName(empty, allowMissingColumns=True)
     return results.select("listing_id", "position", "outcome", "profile_id", "job_url", "total")
@@ -186,7 +186,7 @@ def search_reach(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     cells = profiles.groupBy(searched_values()).agg(F.count("*").alias("count"), F.max("scraped_at").alias("latest"))
     cells = write_and_read(cells)
     matches = write_and_read(match_patterns(searches, cells))
-    reach = join_lookup(matches, cells, ["values"], ["patterns"], lookup_rows=cells.count()).groupBy("patterns").agg(
+    reach = join_lookup(matches, cells, ["values"], ["patterns"], lookup_rows=Size.of(cells)).groupBy("patterns").agg(
         F.sum("count").alias("profiles"),
         F.count_distinct("values.company").alias("companies"),
         F.count_distinct("values.location").alias("locations"),

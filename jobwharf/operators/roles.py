@@ -11,7 +11,7 @@ from jobwharf.functions.slips import MISSING_LETTER_COST, SWAP_COST, TOLERANCE,
 from jobwharf.functions.text import is_blank
 from jobwharf.functions.titles import WORD_CHARACTERS, TitleTerms, role_candidates
 from jobwharf.operators.graph import follow_pointers
-from jobwharf.operators.grouping import first_per_key, join_crowds, join_lookup, with_group_totals
+from jobwharf.operators.grouping import Size, first_per_key, join_crowds, join_lookup, with_group_totals
 from jobwharf.storage import write_and_read
 
 # A spelling is taken for a slip of one that is at least this many times as common.
@@ -70,7 +70,7 @@ def _with_meant(rows: DataFrame, wording: str = "spelling") -> DataFrame:
     rows = write_and_read(rows)
     usual = F.max_by(wording, F.struct("postings", wording)).alias("wording")
     fixes = _spelling_fixes(write_and_read(rows.groupBy("spelling").agg(F.sum("postings").alias("postings"), usual)))
-    fixed = join_lookup(rows, fixes, ["spelling"], spread_by=["number"], how="left", lookup_rows=fixes.count())
+    fixed = join_lookup(rows, fixes, ["spelling"], spread_by=["number"], how="left", lookup_rows=Size.of(fixes))
     return fixed.withColumn("meant", F.coalesce("meant", "spelling"))
 
 
@@ -125,7 +125,7 @@ def slip_candidates(spellings: DataFrame) -> DataFrame:
 
 
 def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_crowds(left, right, keys, left.columns, right.columns, right_rows=right.count())
+    return join_crowds(left, right, keys, left.columns, right.columns, right_rows=Size.of(right))
 
 
 def _several_slips_away(spellings: DataFrame) -> DataFrame:

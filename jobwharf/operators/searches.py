@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.operators.grams import pattern_matches
-from jobwharf.operators.grouping import join_crowds, join_lookup, labelled
+from jobwharf.operators.grouping import Size, join_crowds, join_lookup, labelled
 from jobwharf.storage import write_and_read
 
 _FIELDS = ("company", "location")
@@ -43,7 +43,7 @@ def match_patterns(searches: DataFrame, rows: DataFrame) -> DataFrame:
 
     leading = join_crowds(led, hits, ["field", "pattern"], ["patterns"], ["value"]).drop("pattern")
     leading = write_and_read(leading)
-    pairs = join_lookup(values, leading, ["field", "value"], spread_by=["values"], lookup_rows=leading.count())
+    pairs = join_lookup(values, leading, ["field", "value"], spread_by=["values"], lookup_rows=Size.of(leading))
     seconds = hits.where("field = 'location'").selectExpr("pattern as second", "value as place")
     checked = pairs.withColumn("place", F.array("values.location"))
     both = checked.where(F.isnotnull("second")).join(seconds, ["second", "place"], "left_semi")

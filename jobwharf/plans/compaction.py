@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobwharf import storage
 from jobwharf.functions.json_source import element_sources
 from jobwharf.functions.times import format_clock, parse_iso, utc_date
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import Size, join_lookup
 from jobwharf.operators.ordering import OrderedGroups
 from jobwharf.schemas import POSTING_FIELDS
 from jobwharf.sinks.documents import envelope_head, write_documents
@@ -114,7 +114,7 @@ def _with_document(files: DataFrame, dates: DataFrame | None) -> DataFrame:
     time = F.col("last_modified")
     if dates is not None:
         given = dates.select("object_key", time.alias("given_time"))
-        files = join_lookup(files, given, ["object_key"], files.columns, "left", lookup_rows=given.count())
+        files = join_lookup(files, given, ["object_key"], files.columns, "left", lookup_rows=Size.of(given))
         time = F.coalesce("given_time", time)
     name = F.format_string("%s/month_%s.json", lake.zone_of("object_key"), F.left(format_clock(time), F.lit(7)))
     return files.withColumn("document", name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.times import utc_month
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import Size, join_lookup
 from jobwharf.schemas import INPUT_TABLES, LISTING_ENTRY
 from jobwharf.sinks.tables import Table
 from jobwharf.storage import write_and_read
@@ -45,5 +45,5 @@ class Archive:
 
     def _not_yet_stored(self, objects: DataFrame) -> DataFrame | None:
         versions = write_and_read(objects.select(*_VERSION).join(self._bodies.read(), _VERSION, "left_anti"))
-        count = versions.count()
-        return join_lookup(objects, versions, _VERSION, ["object_key"], lookup_rows=count) if count else None
+        size = Size.of(versions)
+        return join_lookup(objects, versions, _VERSION, ["object_key"], lookup_rows=size) if size.rows else None

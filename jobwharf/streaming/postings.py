@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import is_filled
-from jobwharf.operators.grouping import join_lookup
+from jobwharf.operators.grouping import Size, join_lookup
 from jobwharf.operators.history import SIGHTING_ORDER, newest_sightings
 from jobwharf.operators.listing import parse_requests
 from jobwharf.operators.searches import match_patterns, searched_values
@@ -71,15 +71,15 @@ def maintain_notifications(
     """Keep ``notifications`` up to date for the listing requests that have a pattern and no invalid one."""
     searches = parse_requests(requests).where("patterns_valid and (patterns.company != '' or patterns.location != '')")
     searches = write_and_read(searches.select("listing_id", "patterns"))
-    table, search_count = notifications(postings.sparkSession, table_dir), searches.count()
+    table, search_size = notifications(postings.sparkSession, table_dir), Size.of(searches)
 
     def notify(batch_rows: DataFrame, batch: str) -> None:
         earliest = F.min("first_landed_at").alias("first_landed_at")
         arrived = write_and_read(batch_rows.groupBy("values", "job_url").agg(earliest))
         matches = match_patterns(searches, arrived)
-        matches = join_lookup(matches, searches, ["patterns"], spread_by=["values"], lookup_rows=search_count)
+        matches = join_lookup(matches, searches, ["patterns"], spread_by=["values"], lookup_rows=search_size)
         matches = write_and_read(matches.select("values", "listing_id"))
-        pairs = join_lookup(arrived, matches, ["values"], spread_by=["job_url"], lookup_rows=matches.count())
+        pairs = join_lookup(arrived, matches, ["values"], spread_by=["job_url"], lookup_rows=Size.of(matches))
         table.upsert(pairs.groupBy("listing_id", "job_url").agg(earliest), batch)
 
     landed_at = F.col("landed_at").alias("first_landed_at")
