@@ -25,12 +25,27 @@ def _pushed_profiles(entries: DataFrame) -> DataFrame:
     return as_profiles(payloads.accepted_postings(entries), F.col("received_at")).drop("received_at")
 
 
+def _appended_profiles(entries: DataFrame, batch: str) -> DataFrame:
+    return _pushed_profiles(entries).withColumn("profile_id", new_profile_id(F.lit(batch), "request_id", "position"))
+
+
 def store_entries(entries: DataFrame, serving_dir: str, quarantine_dir: str, batch: str) -> None:
     """Append the postings among ``request_entries`` and quarantine the rest, each once per ``batch`` name."""
     spark = entries.sparkSession
-    profile_id = new_profile_id(F.lit(batch), "request_id", "position")
-    ServingTable(spark, serving_dir).append(_pushed_profiles(entries).withColumn("profile_id", profile_id), batch)
+    ServingTable(spark, serving_dir).append(_appended_profiles(entries, batch), batch)
+    quarantine_table(spark, quarantine_dir).append(payloads.rejected_entries(entries), batch)
+
+
+def store_correction(
+    entries: DataFrame, retractions: DataFrame, serving_dir: str, quarantine_dir: str, batch: str
+) -> None:
+    """Like ``store_entries``, for postings that must appear in the same step as the retracted ones go.
+
+    The serving table is written last, since it is what says that the batch is done.
+    """
+    spark = entries.sparkSession
     quarantine_table(spark, quarantine_dir).append(payloads.rejected_entries(entries), batch)
+    ServingTable(spark, serving_dir).retract(retractions, batch, _appended_profiles(entries, batch))
 
 
 def ingest_requests(requests: DataFrame, serving_dir: str, quarantine_dir: str, batch: str | None = None) -> DataFrame:

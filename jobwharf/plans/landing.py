@@ -16,7 +16,7 @@ from jobwharf.operators.grouping import join_lookup
 from jobwharf.operators.lake import document_key, run_of, run_payloads, wrap_as_payloads
 from jobwharf.schemas import POSTING_FIELDS, strings
 from jobwharf.sinks.documents import envelope_head, headers_of, items_of, read_lines, write_documents
-from jobwharf.sinks.landing import LEDGERS, ledger_batches, read_ledger, write_payloads
+from jobwharf.sinks.landing import LEDGERS, ledger_batches, numbered_batch_name, read_ledger, write_payloads
 from jobwharf.sinks.tables import KeyedTable, new_batch_name
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
 from jobwharf.vocabulary import KNOWN_COMPANIES
@@ -148,4 +148,5 @@ def push_curated_postings(spark: SparkSession, lake_dir: str, landing_dir: str)
     entries = storage.write_and_read(entries)
     added = entries.where("copies > 0").select("posting", F.explode(F.sequence(F.lit(1), "copies")))
     ledgers = {"runs": due.select(*version), "postings": entries.drop("posting")}
-    write_payloads(wrap_as_payloads(added), landing_dir, new_batch_name(), **ledgers)
+    retracts = bool(earlier) and not entries.where("copies < 0").isEmpty()
+    write_payloads(wrap_as_payloads(added), landing_dir, numbered_batch_name(len(earlier)), retracts, **ledgers)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,23 @@ from jobwharf.operators.corrections import ENTRY
 # The state of each run's input when it was pushed, and the postings that were sent or taken back.
 LEDGERS = {"runs": "run_id bigint, input_rows bigint, last_id bigint", "postings": ENTRY}
 
+_HELD = "_held"
 
-def write_payloads(payloads: DataFrame, landing_dir: str, batch: str, **ledgers: DataFrame) -> None:
+
+def numbered_batch_name(number: int) -> str:
+    """A new name that sorts after those of lower numbers, and that no other landing folder uses."""
+    return f"id-{number:010d}-{uuid.uuid4().hex}"
+
+
+def write_payloads(payloads: DataFrame, landing_dir: str, batch: str, held: bool = False, **ledgers: DataFrame) -> None:
     """Write each ``body`` as a line of the folder ``batch``, unless a batch of that name has landed before.
 
-    Named ``ledgers`` say what was sent. They appear in the same step as the payloads, hidden from the ingest job.
+    Named ``ledgers`` say what was sent. They appear in the same step as the payloads, hidden from the ingest stream.
+    So are ``held`` payloads, which are taken in together with the retractions in their ledger.
     """
 
     def write(draft: str) -> None:
-        payloads.select("body").write.text(draft)
+        payloads.select("body").write.text(f"{draft}/{_HELD}" if held else draft)
         for name, entries in ledgers.items():
             entries.write.parquet(f"{draft}/_ledgers/{name}")
 
@@ -28,8 +37,14 @@ def write_payloads(payloads: DataFrame, landing_dir: str, batch: str, **ledgers:
         storage.publish(payloads.sparkSession, f"{landing_dir}/{batch}", write)
 
 
+def held_lines(spark: SparkSession, landing_dir: str, batch: str) -> DataFrame | None:
+    """The lines of a batch's held payloads; None if it holds none back."""
+    folder = f"{landing_dir}/{batch}/{_HELD}"
+    return spark.read.text(f"{folder}/part-*") if storage.count_matches(spark, f"{folder}/part-*") else None
+
+
 def ledger_batches(spark: SparkSession, landing_dir: str, name: str) -> list[str]:
-    """The batches that have made entries in a ledger."""
+    """The batches that have made entries in a ledger, in the order of their names."""
     return [path.split("/")[-3] for path in storage.matching_paths(spark, f"{landing_dir}/[!_]*/_ledgers/{name}")]
 
 

@@ -99,12 +99,25 @@ class ServingTable:
         candidates = _as_stored(stored).unionByName(arrivals, allowMissingColumns=True)
         self._table.replace_partitions(months, _chosen_among(candidates, chosen))
 
-    def retract(self, retractions: DataFrame, batch: str) -> None:
-        """Remove so many ``copies`` of each ``digest``, once per ``batch``. Only their months are rewritten."""
+    def retract(self, retractions: DataFrame, batch: str, replacements: DataFrame | None = None) -> None:
+        """Remove so many ``copies`` of each ``digest`` and add any ``replacements``, in one step and once per name.
+
+        Only the months that lose a row are rewritten.
+        """
         months = self._table.partitions_of(retractions.select(utc_month("scraped_at").alias("scrape_month")))
         profiles = self._table.read().where(self._table.is_in(months))
-        remaining = _clustered(without_retracted(profiles, retractions)) if months else profiles
-        self._table.replace_partitions(months, remaining, batch)
+        if months:
+            profiles = without_retracted(profiles, retractions)
+        self._exchange(months, profiles, replacements, batch)
+
+    def _exchange(self, months: list[str], remaining: DataFrame, added: DataFrame | None, batch: str | None) -> None:
+        if added is None:
+            self._table.replace_partitions(months, _clustered(remaining), batch)
+        elif months:
+            rows = remaining.unionByName(added, allowMissingColumns=True)
+            self._table.replace_partitions(months, _clustered(rows), batch)
+        else:
+            self.append(added, batch)
 
 
 def _as_stored(profiles: DataFrame) -> DataFrame:

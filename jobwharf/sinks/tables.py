@@ -124,7 +124,10 @@ class Table:
         return self._partition().isin(*partitions)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> bool:
-        """Make ``rows`` the contents of their ``partitions``, in one step and once per name. No other file changes."""
+        """Put ``rows`` in place of some ``partitions``, in one step and once per name. No other file changes.
+
+        Rows that belong elsewhere are added to what is there. Without any partition, only the name is taken.
+        """
         if not partitions:
             return bool(batch) and self._add(batch, "", lambda draft: storage.make_folder(self.spark, draft))
         generation = self.generation()

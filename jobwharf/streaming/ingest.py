@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from jobwharf import storage
 from jobwharf.functions.times import instant
 from jobwharf.operators.corrections import retractions_among
-from jobwharf.plans.ingest import store_entries
-from jobwharf.sinks.landing import ledger_batches, read_ledger
+from jobwharf.plans.ingest import store_correction, store_entries
+from jobwharf.sinks.landing import held_lines, ledger_batches, read_ledger
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sinks.tables import Table
 from jobwharf.sources.payloads import request_entries
@@ -41,8 +41,9 @@ def ingest_landed_payloads(
 ) -> list[str]:
     """Take the payloads and retractions that are new in a landing folder into the one serving table that it feeds.
 
-    Retractions come last, so each finds the row that it means. Returns the batches from the lake that this call has
-    settled. The ``receipts`` lead from a served or quarantined row back to its payload.
+    Batches with retractions come last and in the order of their landing, so each finds the rows that it means. Their
+    payloads take effect in the same step, so no reader sees a corrected posting twice or not at all. Returns the
+    batches from the lake that this call has settled. The ``receipts`` lead from a row back to its payload.
     """
 
     def store(requests: DataFrame, batch: str) -> None:
@@ -53,9 +54,20 @@ def ingest_landed_payloads(
     serving = ServingTable(spark, serving_dir)
     unsettled = serving.unseen(ledger_batches(spark, landing_dir, "postings"))
     lines = spark.readStream.options(**file_stream_options()).text(landing_dir, recursiveFileLookup=True)
-    payloads = lines.selectExpr("_metadata.file_path as file", "sha1(value) as sha1", "value as body")
-    requests = payloads.withColumns({"request_id": F.xxhash64("file", "sha1"), "received_at": instant(received_at)})
-    run_batches(requests, f"{landing_dir}/_ingested", store)
+    run_batches(_as_requests(lines, received_at), f"{landing_dir}/_ingested", store)
     for batch in unsettled:
-        serving.retract(retractions_among(read_ledger(spark, landing_dir, "postings", [batch])), batch)
+        retractions = retractions_among(read_ledger(spark, landing_dir, "postings", [batch]))
+        if (held := held_lines(spark, landing_dir, batch)) is None:
+            serving.retract(retractions, batch)
+            continue
+        requests = _as_requests(held, received_at)
+        receipts(spark, landing_dir).append(requests, batch)
+        with storage.staging_scope(spark):
+            entries = storage.write_and_read(request_entries(requests.drop("file", "sha1")))
+            store_correction(entries, retractions, serving_dir, quarantine_dir, batch)
     return unsettled
+
+
+def _as_requests(lines: DataFrame, received_at: datetime) -> DataFrame:
+    payloads = lines.selectExpr("_metadata.file_path as file", "sha1(value) as sha1", "value as body")
+    return payloads.withColumns({"request_id": F.xxhash64("file", "sha1"), "received_at": instant(received_at)})

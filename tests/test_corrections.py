@@ -6,12 +6,14 @@ from collections import defaultdict
 
 import pytest
 
+from jobwharf import storage
 from jobwharf.plans import crawl
 from jobwharf.queries import SNAPSHOT_TIME
 from jobwharf.queries import crawl as queries
 from jobwharf.sinks.serving import ServingTable
+from jobwharf.streaming.ingest import receipts
 from tests.naive_crawler import HOST, crawl_naively, serving_rows
-from tests.support import Stopped, assert_rows, at, file_states, frame, json_files, stop, stored_records
+from tests.support import Stopped, assert_rows, at, bag, file_states, frame, json_files, stop, stored_records
 
 
 def board(*jobs):
@@ -126,6 +128,22 @@ def test_stops_between_the_steps_lose_and_double_nothing(spark, tmp_path, correc
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(owner, step, stop)
             correct(LATE)
-        assert table.read().where("job_title = 'Cook'").count() == 3
+        assert_rows(table.read().drop("profile_id"), serving_rows(crawl_naively(FIRST, [])))
     assert_rows(correct(LATE), changes_between(crawl_naively(FIRST, []), crawl_naively(FIRST + LATE, [])))
     assert_all_fetches_are_served(table)
+
+
+def test_a_backlog_of_corrections_is_served_in_order_and_each_in_one_step(spark, tmp_path, correct, monkeypatch):
+    later, landing = fetches(40, (1, "/visa/job/1", page("Head chef"))), str(tmp_path / "landing")
+    crawl.crawl_to_lake(frame(spark, "crawl_pages", FIRST + LATE), str(tmp_path / "lake"), landing, [])
+    table, publish, seen = ServingTable(spark, str(tmp_path / "serving")), storage.publish, []
+
+    def publish_and_look(session, folder, write):
+        publish(session, folder, write)
+        if folder.startswith(str(tmp_path / "serving")):
+            seen.append(bag(table.read().drop("profile_id")))
+
+    monkeypatch.setattr(storage, "publish", publish_and_look)
+    correct(later, stored=FIRST + LATE)
+    assert seen == [bag(serving_rows(crawl_naively(FIRST + late, []))) for late in (LATE, LATE + later)]
+    assert table.read_with_origin().join(receipts(spark, landing).read(), "request_id", "left_anti").isEmpty()
