@@ -11,13 +11,14 @@ Each of these takes one line, so the documents are valid JSON and can also be re
 from __future__ import annotations
 
 import io
+import os
 import posixpath
 import shutil
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,16 +26,26 @@ from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobwharf import storage
 from jobwharf.functions.json import READ_OPTIONS, to_json_with_nulls
+from jobwharf.operators.grouping import shuffle_partitions
 from jobwharf.sources.objects import file_name_of
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# In a mounted folder, a document of more bytes than this setting says is put together by many tasks.
+SHARED_FROM_SETTING, SHARED_FROM_BYTES = "spark.jobwharf.documents.sharedFromBytes", 256 * 1_048_576
+
 _HEAD, _ITEM, _TAIL = range(3)
 _BUFFER_BYTES = 1_048_576
+_FRAGMENT = "name string, path string, place long, size long, has_items boolean"
+# Where the fragment at ``path`` goes in its document's ``draft``.
+_PLACEMENT = pa.schema(
+    {"name": pa.string(), "draft": pa.string(), "path": pa.string(), "offset": pa.int64(), "needs_comma": pa.bool_()}
+)
 
 
 def envelope_head(header: Column) -> Column:
@@ -48,8 +59,9 @@ def write_documents(heads: DataFrame, items: DataFrame, order: Sequence[str], ro
     A head is ``[`` or an ``envelope_head``. A file appears whole, in place of any earlier one of its name. A
     document without items is written only over an earlier one.
 
-    Lines are sorted by range, so many tasks share a large document. Each streams its fragment to storage, and
-    all that is left for a single task is to copy those bytes into one file.
+    Lines are sorted by range, so many tasks share a large document. Each streams its fragment to storage. In a
+    mounted folder, the fragments of a huge document are then copied to their offsets side by side, and read back
+    before the file gets its name. Elsewhere a file has one writer, so one task copies the bytes.
     """
     spark = heads.sparkSession
     storage.make_folder(spark, root)
@@ -61,10 +73,27 @@ def write_documents(heads: DataFrame, items: DataFrame, order: Sequence[str], ro
 
     with storage.work_folder(spark, root) as work_dir:
         uris = storage.arrow_uri(spark, root), posixpath.basename(work_dir)
-        fragments = named.mapInArrow(partial(_write_fragments, *uris), "name string, place long, path string")
-        parts = F.sort_array(F.collect_list(F.struct("place", "path")))
+        fragments = named.mapInArrow(partial(_write_fragments, *uris), _FRAGMENT)
+        parts = F.sort_array(F.collect_list(F.struct("place", "path", "size", "has_items")))
         documents = fragments.groupBy("name").agg(parts.alias("parts"))
-        documents.mapInArrow(partial(_join_fragments, *uris), "name string").write.format("noop").mode("append").save()
+        join = partial(_join_fragments, *uris, int(spark.conf.get(SHARED_FROM_SETTING, str(SHARED_FROM_BYTES))))
+        placements = storage.write_and_read(documents.mapInArrow(join, from_arrow_schema(_PLACEMENT)))
+        if not placements.isEmpty():
+            # Each step is a job of its own, so that a lost executor never brings back an earlier one.
+            _for_each(placements, _copy_into_place)
+            _for_each(placements, _check_in_place)
+            _for_each(placements.select("name", "draft").distinct(), partial(_publish_once, *uris))
+
+
+def _for_each(rows: DataFrame, act: Callable[[dict], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                act(row)
+            yield batch
+
+    dealt = rows.repartition(shuffle_partitions(rows))
+    dealt.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -120,15 +149,24 @@ def _write_fragments(uri: str, work_name: str, batches: Iterator[pa.RecordBatch]
             for _, kind, line in rows:
                 stream.write(b"%s%s\n" % (b"" if kind != _ITEM else b"," if _ITEM in kinds else b" ", line))
                 kinds.add(kind)
+            size = stream.tell()
         if not kinds >= {_HEAD, _TAIL}:
-            yield pa.record_batch({"name": [name], "place": [TaskContext.get().partitionId()], "path": [draft]})
+            facts = {"place": TaskContext.get().partitionId(), "size": size, "has_items": _ITEM in kinds}
+            yield pa.RecordBatch.from_pylist([{"name": name, "path": draft, **facts}])
         elif _ITEM in kinds or folder.holds(name):
             folder.publish(draft, name)
 
 
-def _join_fragments(uri: str, work_name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_fragments(
+    uri: str, work_name: str, shared_from: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Publish the documents that one task is to put together, and give the placements of the others."""
     folder = _Folder(uri, work_name)
     for name, parts in _rows(batches):
+        is_huge = sum(part["size"] for part in parts if part["has_items"]) > shared_from
+        if is_huge and isinstance(folder.store, fs.LocalFileSystem):
+            yield pa.record_batch(list(zip(*_placements(name, parts))), _PLACEMENT)
+            continue
         (draft, stream), has_items = folder.new_draft(), False
         with stream:
             for part in parts:
@@ -141,4 +179,42 @@ def _join_fragments(uri: str, work_name: str, batches: Iterator[pa.RecordBatch])
                     shutil.copyfileobj(fragment, stream, _BUFFER_BYTES)
         if has_items or folder.holds(name):
             folder.publish(draft, name)
-        yield pa.record_batch({"name": [name]})
+
+
+def _placements(name: str, parts: Sequence[dict]) -> Iterator[tuple]:
+    """The first fragment serves as the draft, and the others follow it."""
+    offsets, earlier_items = (accumulate(map(itemgetter(fact), parts)) for fact in ("size", "has_items"))
+    for part, offset, follows_items in zip(parts[1:], offsets, earlier_items):
+        yield name, parts[0]["path"], part["path"], offset, bool(follows_items and part["has_items"])
+
+
+def _blocks_of(placement: dict) -> Iterator[bytes]:
+    with open(placement["path"], "rb") as fragment:
+        if placement["needs_comma"]:
+            fragment.seek(1)
+            yield b","
+        yield from iter(partial(fragment.read, _BUFFER_BYTES), b"")
+
+
+def _copy_into_place(placement: dict) -> None:
+    """A repeated attempt writes the same bytes, and none can bring back a draft that has been published."""
+    with open(placement["draft"], "r+b") as draft:
+        draft.seek(placement["offset"])
+        draft.writelines(_blocks_of(placement))
+        draft.flush()
+        os.fsync(draft.fileno())
+
+
+def _check_in_place(placement: dict) -> None:
+    """Some mounts, such as those of object stores, keep only what the last writer of a file has written."""
+    with open(placement["draft"], "rb") as draft:
+        draft.seek(placement["offset"])
+        if any(draft.read(len(block)) != block for block in _blocks_of(placement)):
+            raise OSError(f"the storage lost part of {placement['name']}; raise {SHARED_FROM_SETTING} above its size")
+
+
+def _publish_once(uri: str, work_name: str, document: dict) -> None:
+    """An earlier attempt of the task may have done it already."""
+    folder = _Folder(uri, work_name)
+    if os.path.exists(document["draft"]) or not folder.holds(document["name"]):
+        folder.publish(document["draft"], document["name"])
