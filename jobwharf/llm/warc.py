@@ -8,7 +8,6 @@ from __future__ import annotations
 import hashlib
 import io
 import uuid
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobwharf import storage
+from jobwharf.functions.text import string_array
 from jobwharf.functions.times import format_clock
 from jobwharf.llm.arrays import PORTION_BYTES
 from jobwharf.llm.frames import unit_hash
@@ -175,11 +175,13 @@ def _range_bounds(index: DataFrame, shards: int) -> list[str]:
 
 
 def _shard_of(key: str, bounds: list[str]) -> Column:
-    @F.arrow_udf("int")
-    def shard(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect_right(bounds, each) for each in keys.to_pylist()], pa.int32())
+    """How many of the ``bounds`` are not above the key, by a binary search that halves its stride."""
+    starts, strides = string_array(bounds), [2**power for power in range(len(bounds).bit_length(), -1, -1)]
 
-    return shard(key)
+    def advance(shard: Column, stride: Column) -> Column:
+        return F.when(F.get(starts, shard + stride - 1) <= F.col(key), shard + stride).otherwise(shard)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
