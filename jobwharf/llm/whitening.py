@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobwharf.llm.spectrum import Spectrum
 from jobwharf.llm.vectors import is_finite_vector, matrix_of
-from jobwharf.storage import write_and_read
+from jobwharf.storage import publish, write_and_read
 
 # One task merges this many spectra.
 FAN_IN = 16
@@ -36,6 +36,11 @@ _SPECTRUM = pa.schema(
     {"length": pa.int32(), "part": pa.int64(), "count": pa.int64()}
     | dict.fromkeys(("mean", "values", "axes"), pa.list_(pa.float64()))
 )
+_COMPONENTS = pa.schema(
+    {"count": pa.int64()}
+    | dict.fromkeys(("mean", "axes", "variances"), pa.list_(pa.float64()))
+    | {"total_variance": pa.float64()}
+)
 
 
 class Components(NamedTuple):
@@ -72,6 +77,21 @@ class Whitening:
         spectra = _merged(write_and_read(usable.mapInArrow(_partition_spectra, from_arrow_schema(_SPECTRUM))), fan_in)
         return cls(_refined(usable, spectra, components))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fit to a new folder, whole or not at all, so that later vectors can go into the same space."""
+        rows = [fit._replace(axes=fit.axes.ravel())._asdict() for fit in self.by_length.values()]
+        publish(spark, folder, spark.createDataFrame(pa.Table.from_pylist(rows, _COMPONENTS)).write.parquet)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """What ``save`` wrote, to the last bit."""
+        fits = {}
+        for row in spark.read.parquet(folder).toArrow().to_pylist():
+            mean, axes, variances = (np.array(row[name]) for name in ("mean", "axes", "variances"))
+            axes = axes.reshape(len(mean), len(variances))
+            fits[len(mean)] = Components(row["count"], mean, axes, variances, row["total_variance"])
+        return cls(fits)
+
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Add ``whitened``, in place of any column of that name: the centred vector on each axis, at unit variance.
 

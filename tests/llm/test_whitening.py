@@ -118,3 +118,15 @@ def test_the_query_on_the_sample(spark, corpus_dir):
     np.testing.assert_allclose([row["whitened"] for row in found], expected.ravel(), atol=1e-8)
     np.testing.assert_allclose([row["explained"] for row in found], np.tile(explained, len(steps)), atol=1e-9)
     assert {row["identity_error"] for row in found} == {0}
+
+
+def test_a_saved_fit_whitens_later_vectors_alike(spark, tmp_path):
+    whitening = Whitening.fit(vectors_frame(spark, enumerate([*correlated(50, 6), [1.0, 2.0]])), 3)
+    whitening.save(spark, f"{tmp_path}/fit")
+    later = vectors_frame(spark, enumerate([*correlated(9, 6, seed=2), [3.0, 4.0], [5.0], None]))
+    assert_rows(Whitening.load(spark, f"{tmp_path}/fit").transform(later), whitening.transform(later))
+    with pytest.raises(FileExistsError):
+        whitening.save(spark, f"{tmp_path}/fit")
+
+    Whitening({}).save(spark, f"{tmp_path}/empty")
+    assert Whitening.load(spark, f"{tmp_path}/empty").by_length == {}
