@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobwharf import storage
 from jobwharf.llm.frames import unit_hash, unpack_row, whole_row
 from jobwharf.operators.grouping import join_lookup, shuffle_partitions
 
+MANIFEST = "_manifest"
+
 _SLICES_PER_TASK = 8
 
 
@@ -53,12 +55,27 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, seed
     return unpack_row(rows.join(slots, "row_id"), ["shard", "slot"])
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write ``assign_shards`` as Parquet to a new folder, which appears whole or not at all.
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write ``assign_shards`` as Parquet to a new folder, which appears whole or not at all; return its manifest.
 
     Many tasks share a large shard. The files in ``shard=<n>``, taken by name, hold its rows in the order of slots.
     """
-    storage.publish(sharded.sparkSession, folder, sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet)
+    spark = sharded.sparkSession
+
+    def write(draft: str) -> None:
+        sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(draft)
+        slots = spark.read.schema("slot long, shard int").parquet(draft)
+        file = F.format_string("shard=%d/%s", "shard", "_metadata.file_name").alias("file")
+        files = slots.groupBy("shard", file, F.col("_metadata.file_size").alias("size_bytes"))
+        files.agg(F.min("slot").alias("first_slot"), F.count("*").alias("rows")).write.parquet(f"{draft}/{MANIFEST}")
+
+    storage.publish(spark, folder, write)
+    return read_manifest(spark, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file`` of each ``shard``, with its ``first_slot`` and ``rows``. A reader can resume at any slot by it."""
+    return spark.read.parquet(f"{folder}/{MANIFEST}/*.parquet")
 
 
 def _draws(rows: DataFrame, seed: int) -> DataFrame:

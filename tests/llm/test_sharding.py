@@ -101,12 +101,19 @@ def test_odd_rows_clashing_columns_and_too_few_rows(spark):
 
 def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path, unmerged_partitions):
     sharded = assign_shards(mixture(spark, 600), 2)
-    write_shards(sharded, f"{tmp_path}/shards")
+    manifest = write_shards(sharded, f"{tmp_path}/shards")
     assert_rows(spark.read.parquet(f"{tmp_path}/shards").select(*sharded.columns), sharded)
     files = sorted((tmp_path / "shards/shard=1").glob("*.parquet"))
     assert len(files) > 1
     assert [slot for path in files for slot in pq.ParquetFile(path).read()["slot"].to_pylist()] == list(range(300))
 
+    def entry(path):
+        slots = pq.ParquetFile(path).read()["slot"].to_pylist()
+        return 1, f"shard=1/{path.name}", path.stat().st_size, slots[0], len(slots)
+
+    assert_rows(manifest.where("shard = 1"), map(entry, files))
+    assert_rows(write_shards(sharded.limit(0), f"{tmp_path}/empty"), [])
+
 
 def test_the_query_on_the_sample(spark, corpus_dir, documents):
     sharded = queries.document_shards(spark, corpus_dir)
