@@ -27,7 +27,7 @@ from jobwharf.sources.objects import list_objects
 from jobwharf.sources.tables import read_table, stream_table
 from jobwharf.streaming import postings as posting_streams
 from jobwharf.streaming.crawl import LinkWatch
-from jobwharf.streaming.ingest import ingest_landed_payloads, ingest_request_stream
+from jobwharf.streaming.ingest import ingest_landed_payloads, ingest_request_stream, merge_request_stream
 from jobwharf.streaming.lake import IncrementalLoad
 from jobwharf.streaming.logs import RunWatch, maintain_log_windows
 from jobwharf.vocabulary import BOARD_HOST, KNOWN_COMPANIES
@@ -195,6 +195,14 @@ def upsert_requests(
     return ingest.upsert_requests(read_table(spark, data, "push_requests"), serving, quarantine, batch=batch)
 
 
+@command
+def merge_requests(
+    spark: SparkSession, data: str, serving: str, quarantine: str, batch: str | None = None
+) -> DataFrame:
+    """Merge a small push into a large serving table, looking up only the pushed URLs."""
+    return ingest.merge_requests(read_table(spark, data, "push_requests"), serving, quarantine, batch)
+
+
 @command
 def backfill(spark: SparkSession, lake: str, serving: str, quarantine: str, as_of: datetime) -> DataFrame:
     """Append the lake's curated postings that never reached the serving table."""
@@ -299,6 +307,15 @@ def follow_requests(
     return ServingTable(spark, serving).read()
 
 
+@command
+def follow_merges(
+    spark: SparkSession, data: str, serving: str, quarantine: str, state: str, every: str | None = None
+) -> DataFrame:
+    """Merge the postings of newly arrived requests into the serving table by URL."""
+    merge_request_stream(stream_table(spark, data, "push_requests"), serving, quarantine, state, every)
+    return ServingTable(spark, serving).read()
+
+
 @command
 def follow_postings(spark: SparkSession, data: str, output: str, every: str | None = None) -> DataFrame:
     """Keep a table of every posting's newest sighting."""

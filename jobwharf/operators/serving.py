@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwharf.functions.text import is_filled, null_if_empty
-from jobwharf.functions.times import utc_date
-from jobwharf.operators.grouping import first_per_key, labelled, top_per_key
+from jobwharf.functions.times import utc_date, utc_month
+from jobwharf.operators.grouping import first_per_key, labelled, last_per_key, top_per_key
 
 
 def dimension_counts(profiles: DataFrame) -> DataFrame:
@@ -78,6 +78,34 @@ def merge_by_url(versions: DataFrame) -> DataFrame:
     return winners.select("job_url", "winner.*", "stored_id").withColumn("action", action)
 
 
+def newest_pushed(pushed: DataFrame) -> DataFrame:
+    """Each URL's newest pushed version. Ties go to the higher request and position; rows without a URL are left out."""
+    return last_per_key(pushed.where(is_filled("job_url")), ["job_url"], ["scraped_at", "request_id", "position"])
+
+
+def merge_decisions(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to ``newest_pushed`` its ``action`` and ``profile_id``, and the ``stored_rows`` and ``months`` of its URL.
+
+    A pushed version replaces the stored ones if it is newer than them all. At equal times, a row that was never pushed
+    stays, and pushed ones go by request and position. So the order in which requests arrive makes no difference.
+    """
+    rank = F.struct("scraped_at", F.isnull("request_id").alias("is_loaded"), "request_id", "position")
+    rivals = stored.groupBy("job_url").agg(
+        F.max(rank).alias("stored_rank"),
+        F.max_by("profile_id", F.struct("scraped_at", "profile_id")).alias("profile_id"),
+        F.count("*").alias("stored_rows"),
+        # Inside a struct, the null month of rows without a time is kept.
+        F.collect_set(F.struct(utc_month("scraped_at").alias("month")))["month"].alias("months"),
+    )
+    action = F.when(F.isnull("stored_rank"), "inserted").when(rank > F.col("stored_rank"), "updated").otherwise("kept")
+    decided = {
+        "action": action,
+        "profile_id": F.coalesce("profile_id", new_profile_id("job_url")),
+        "stored_rows": F.zeroifnull("stored_rows"),
+    }
+    return newest.join(rivals, "job_url", "left").withColumns(decided).drop("stored_rank")
+
+
 def missing_sightings(lake_postings: DataFrame, profiles: DataFrame) -> DataFrame:
     """The first occurrence of each URL and time that the lake has and no profile does, with its ``files``."""
     sighting = ["job_url", "scraped_at"]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.json import to_json_with_nulls
 from jobwharf.functions.times import utc_month
 from jobwharf.operators.normalise import as_profiles
-from jobwharf.operators.serving import merge_by_url, new_profile_id
+from jobwharf.operators.serving import merge_by_url, merge_decisions, new_profile_id, newest_pushed
 from jobwharf.schemas import PROFILE_FIELDS
 from jobwharf.sinks.serving import IDENTITY, ServingTable
 from jobwharf.sinks.tables import Table, new_batch_name
@@ -76,12 +76,7 @@ def upsert_requests(
     entries = write_and_read(payloads.request_entries(requests))
     pushed = _pushed_profiles(entries)
     versions = pushed.unionByName(table.read_with_origin() if stored is None else stored, allowMissingColumns=True)
-    request_id, position = (F.when(F.isnull("profile_id"), F.col(name)) for name in ("request_id", "position"))
-
-    unkeyed = versions.where("job_url is null or job_url = ''")
-    content = to_json_with_nulls(F.struct("profile_id", *PROFILE_FIELDS))
-    rejected = payloads.rejected_entries(entries).union(unkeyed.select(request_id, position, F.lit("no_url"), content))
-    quarantine_table(spark, quarantine_dir).append(rejected, batch)
+    quarantine_table(spark, quarantine_dir).append(_unmergeable(entries, versions), batch)
 
     winners = write_and_read(merge_by_url(versions.select(*IDENTITY, "job_title")))
     chosen = winners.withColumn("new_id", F.coalesce("stored_id", new_profile_id("job_url")))
@@ -90,7 +85,41 @@ def upsert_requests(
     else:
         table.replace_with_chosen(versions, chosen)
     shown = ["job_url", "action", "job_title", "company_name", "location", "scraped_at"]
-    return winners.select(*shown, F.col("stored_id").alias("profile_id"), request_id.alias("request_id"))
+    return winners.select(*shown, F.col("stored_id").alias("profile_id"), _if_pushed("request_id"))
+
+
+def _if_pushed(name: str) -> Column:
+    return F.when(F.isnull("profile_id"), F.col(name)).alias(name)
+
+
+def _unmergeable(entries: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rejected entries, and the versions that have no URL to be merged by."""
+    content = to_json_with_nulls(F.struct("profile_id", *PROFILE_FIELDS))
+    unkeyed = versions.where("job_url is null or job_url = ''")
+    described = unkeyed.select(_if_pushed("request_id"), _if_pushed("position"), F.lit("no_url"), content)
+    return payloads.rejected_entries(entries).union(described)
+
+
+def merge_requests(requests: DataFrame, serving_dir: str, quarantine_dir: str, batch: str | None = None) -> DataFrame:
+    """Merge pushed postings by URL without going over the rest of the table; say what each pushed URL got.
+
+    Unlike ``upsert_requests``, this looks up only the pushed URLs. An update rewrites the months in which its URL was
+    stored, an insertion rewrites none, and a push with nothing new leaves the table alone. Repeats that the table has
+    of a URL stay until that URL is updated. The same requests give the same table in any order and any batches.
+    """
+    spark = requests.sparkSession
+    table = ServingTable(spark, serving_dir)
+    entries = write_and_read(payloads.request_entries(requests))
+    pushed = _pushed_profiles(entries)
+    rejected = _unmergeable(entries, pushed.withColumn("profile_id", F.lit(None).cast("bigint")))
+    quarantine_table(spark, quarantine_dir).append(rejected, batch)
+
+    newest = newest_pushed(pushed)
+    decisions = write_and_read(merge_decisions(newest, table.with_urls(newest)))
+    winners = decisions.where("action != 'kept'")
+    if not winners.isEmpty():
+        table.replace_urls(winners, batch)
+    return decisions.select("job_url", "action", "request_id", "position", "scraped_at", "profile_id", "stored_rows")
 
 
 def upsert_and_account(requests: DataFrame, serving_dir: str, quarantine_dir: str) -> DataFrame:

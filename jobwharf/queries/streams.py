@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobwharf.functions.text import is_filled
+from jobwharf.operators.grouping import last_per_key
 from jobwharf.plans.lake import restore_lake
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sources.lake import RAW_ZONE
@@ -11,7 +13,7 @@ from jobwharf.sources.tables import read_table, stream_table
 from jobwharf.storage import scratch_dir
 from jobwharf.streaming import postings
 from jobwharf.streaming.crawl import LinkWatch
-from jobwharf.streaming.ingest import ingest_request_stream
+from jobwharf.streaming.ingest import ingest_request_stream, merge_request_stream
 from jobwharf.streaming.lake import IncrementalLoad
 from jobwharf.streaming.logs import RunWatch, maintain_log_windows
 
@@ -33,6 +35,17 @@ def stream_push_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ServingTable(spark, f"{folder}/serving").read_with_origin().drop("profile_id")
 
 
+def stream_serving_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each URL's serving row once the stream of pushed requests has been merged into the newest stored ones."""
+    folder = scratch_dir(spark, "merge")
+    table, stored = ServingTable(spark, f"{folder}/serving"), read_table(spark, data_dir, "job_profiles")
+    table.append(last_per_key(stored.where(is_filled("job_url")), ["job_url"], ["scraped_at", "profile_id"]))
+    requests = stream_table(spark, data_dir, "push_requests")
+    merge_request_stream(requests, f"{folder}/serving", f"{folder}/quarantine", f"{folder}/state")
+    shown = ["job_url", "job_title", "company_name", "location", "scraped_at", "request_id"]
+    return table.read_with_origin().select(*shown)
+
+
 def stream_current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest sighting of every posting."""
     sightings = stream_table(spark, data_dir, "raw_postings")

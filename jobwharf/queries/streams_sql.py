@@ -1,6 +1,7 @@
 """DuckDB SQL for what each streaming job's table holds once all input has arrived."""
 
 from jobwharf.queries.postings_sql import LATEST_POSTINGS
+from jobwharf.queries.serving_sql import SERVING_UPSERT
 from jobwharf.queries.sql_fragments import EVENTS, LAKE, LINKS, MATCHES_SEARCH, PUSHES, SEARCHES, serving_row, utc
 
 STREAM_LAKE_LOAD = rf"""
@@ -13,6 +14,8 @@ FROM lake_files LEFT JOIN lake_postings USING (object_key, zone) WHERE zone = 'r
 
 STREAM_PUSH_INGEST = f"WITH {PUSHES} SELECT request_id, position, {serving_row('received', 'seen_at')} FROM pushed"
 
+STREAM_SERVING_MERGE = f"SELECT * EXCLUDE (action, profile_id) FROM ({SERVING_UPSERT})"
+
 STREAM_CURRENT_POSTINGS = f"SELECT * EXCLUDE (first_seen, sightings) FROM ({LATEST_POSTINGS})"
 
 STREAM_POSTING_ALERTS = f"""

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from jobwharf.functions.times import as_utc, instant, utc_month
 from jobwharf.operators.corrections import without_retracted
+from jobwharf.operators.grouping import Size, join_lookup
 from jobwharf.schemas import INPUT_TABLES
 from jobwharf.sinks.tables import Table
 
+# So many URLs are handed to the scan, which then asks each row group's Bloom filter before reading it.
+NAMED_URLS = Size(rows=1_000, bytes=1_048_576)
+
 # The request and the place in its data that a pushed row came from; null for other rows.
 _ORIGIN = {"request_id": "bigint", "position": "int"}
 _SORT_ORDER = ("scrape_month", "cell", "company_name", "location", "scraped_at")
@@ -23,6 +27,7 @@ _BLOOM_FILTERS = {
     "parquet.bloom.filter.enabled#company_name": "true",
     "parquet.bloom.filter.enabled#location": "true",
     "parquet.bloom.filter.enabled#job_title": "true",
+    "parquet.bloom.filter.enabled#job_url": "true",
 }
 
 
@@ -52,6 +57,14 @@ class ServingTable:
         """All profiles, with the ``request_id`` and ``position`` of those that were pushed."""
         return self._table.read().drop("scrape_month")
 
+    def with_urls(self, urls: DataFrame) -> DataFrame:
+        """The rows of ``read_with_origin`` that have one of these distinct values of ``job_url``."""
+        profiles, urls = self.read_with_origin(), urls.select("job_url")
+        size = Size.of(urls)
+        if size.rows <= NAMED_URLS.rows and size.bytes <= NAMED_URLS.bytes:
+            return profiles.where(F.col("job_url").isin([url for (url,) in urls.collect()]))
+        return join_lookup(profiles, urls, ["job_url"], ["profile_id"], lookup_rows=size).select(*profiles.columns)
+
     def version(self) -> str:
         """A name that stays the same until a merge, retraction or rewrite changes rows."""
         return self._table.version()
@@ -99,6 +112,19 @@ class ServingTable:
         candidates = _as_stored(stored).unionByName(arrivals, allowMissingColumns=True)
         self._table.replace_partitions(months, _chosen_among(candidates, chosen))
 
+    def replace_urls(self, profiles: DataFrame, batch: str | None = None) -> None:
+        """Make each of ``profiles`` the only row of its URL, in one step and once per ``batch``.
+
+        Each lists the ``months`` in which its URL is stored, and only those are rewritten. New URLs are just appended.
+        """
+        months = self._table.partitions_of(profiles.select(F.explode("months").alias("scrape_month")))
+        remaining = self._table.read().where(self._table.is_in(months))
+        if months:
+            urls = profiles.where(F.isnotnull("months")).select("job_url", F.lit(True).alias("is_replaced"))
+            marked = join_lookup(remaining, urls, ["job_url"], ["profile_id"], "left", lookup_rows=Size.of(urls))
+            remaining = marked.where(F.isnull("is_replaced"))
+        self._exchange(months, remaining, profiles, batch)
+
     def retract(self, retractions: DataFrame, batch: str, replacements: DataFrame | None = None) -> None:
         """Remove so many ``copies`` of each ``digest`` and add any ``replacements``, in one step and once per name.
 

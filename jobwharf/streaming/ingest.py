@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobwharf import storage
 from jobwharf.functions.times import instant
 from jobwharf.operators.corrections import retractions_among
-from jobwharf.plans.ingest import store_correction, store_entries
+from jobwharf.plans.ingest import merge_requests, store_correction, store_entries
 from jobwharf.sinks.landing import held_lines, ledger_batches, read_ledger
 from jobwharf.sinks.serving import ServingTable
 from jobwharf.sinks.tables import Table
@@ -31,6 +31,13 @@ def ingest_request_stream(
     run_batches(requests, state_dir, lambda rows, name: _store_requests(rows, serving_dir, quarantine_dir, name), every)
 
 
+def merge_request_stream(
+    requests: DataFrame, serving_dir: str, quarantine_dir: str, state_dir: str, every: str | None = None
+) -> None:
+    """Keep the newest version of each pushed URL in the serving table, however late it comes; quarantine the rest."""
+    run_batches(requests, state_dir, lambda rows, name: merge_requests(rows, serving_dir, quarantine_dir, name), every)
+
+
 def receipts(spark: SparkSession, landing_dir: str) -> Table:
     """For the ``request_id`` of each payload taken from a landing folder, its ``file`` and the SHA-1 of its line."""
     return Table(spark, f"{landing_dir}/_receipts", "request_id bigint, file string, sha1 string")
