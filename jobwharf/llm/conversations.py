@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
-from itertools import batched, groupby, pairwise
+from functools import cache, partial
+from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
 from jobwharf.llm.arrays import string_parts
 from jobwharf.llm.frames import unpack_row, whole_row, whole_text
@@ -31,6 +32,7 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _LEGAL_PAIRS = ("su", "ua", "au")
+_TOTALS = ("gaps", *FAULTS, "illegal", "cost")
 _SUMMARIES_AT_ONCE = 10_000
 
 _CROSSING = pa.struct(
@@ -71,6 +73,7 @@ def repair_conversations(
     - ``fault``: the first of 'blank' (null or only white space), 'duplicate' (role and text came earlier) and
       'truncated' (no closing ``.``, ``!`` or ``?``), or null. The first two are always deleted.
     - ``old_role``, and ``illegal``: whether the next input row's role cannot follow it.
+    - ``gaps``: the turn numbers that are missing between it and the next input row.
 
     A role counts by its first letter, so a null or foreign one never stays as it is. Rows go by turn, nulls first,
     and then by role and text; a repeated row is a duplicate. Rows without an id are one conversation. Texts may
@@ -79,7 +82,8 @@ def repair_conversations(
     if min(costs) < 0 or costs.insert == 0 or segment_rows < 1:
         raise ValueError("costs must not be negative, and an insertion and a segment must be more than nothing")
     rows = write_and_read(_described(turns))
-    placed = write_and_read(_in_order(rows))
+    groups = _in_order(rows)
+    placed = write_and_read(groups.rows().drop("text", "own"))
     segments = write_and_read(_segments(placed, segment_rows))
     routed = segments.join(_routes(segments, costs), ["conversation", "segment"], "left").fillna(
         {"entry": START, "exit": END, "steps_before": 0, "kept_before": 0}
@@ -92,13 +96,13 @@ def repair_conversations(
         F.when(F.col("action.edit") != "D", F.col("kept_before") + F.col("action.kept")).alias("position"),
         "action.*",
     )
-    return _edited(steps.join(placed, ["conversation", "place"]).join(rows.select("row_id", "row"), "row_id"))
+    return _edited(_with_rows(steps.join(placed, ["conversation", "place"]), rows, has_hot=groups.sliced))
 
 
 def repaired_turns(steps: DataFrame) -> DataFrame:
     """The conversations that ``repair_conversations`` leaves, with ``turn`` counted anew from 0."""
     kept = steps.where("edit != 'D'").withColumn("turn", F.col("position"))
-    return kept.drop("step", "position", "edit", "cost", "fault", "old_role", "illegal")
+    return kept.drop("step", "position", "edit", "cost", "fault", "old_role", "illegal", "gaps")
 
 
 def summarise_repairs(steps: DataFrame) -> DataFrame:
@@ -107,20 +111,19 @@ def summarise_repairs(steps: DataFrame) -> DataFrame:
     ``audit`` spells out the edits, and ``repaired_sha256`` is the digest of the remaining ``role:text`` lines. A
     digest cannot be computed in parts, so each conversation streams through one task, which holds only its audit.
     """
-    steps = steps.withColumn("conversation", _conversation())
-    gaps = F.max("turn").cast("long") - F.min("turn") + 1 - F.count_distinct("turn")
-    counts = steps.groupBy("conversation", "conv_id").agg(
-        F.coalesce(gaps, F.lit(0)).alias("gaps"),
-        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
-        F.count_if("illegal").alias("illegal"),
-        F.sum("cost").alias("cost"),
-    )
     line = F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), "role", F.lit(":"), "text")
     line = F.when(F.col("edit") != "D", line).otherwise("").cast("binary")
-    lines = steps.select("conversation", "step", "edit", line.alias("line"))
-    in_order = lines.repartition("conversation").sortWithinPartitions("conversation", "step").drop("step")
-    digests = in_order.mapInArrow(_digests, "conversation string, audit string, repaired_sha256 string")
-    return counts.join(digests, "conversation").drop("conversation")
+    flagged = steps.withColumns({fault: F.col("fault").eqNullSafe(fault) for fault in FAULTS})
+    lines = flagged.select("conv_id", "step", "edit", line.alias("line"), *_TOTALS)
+    # Spark leaves this shuffle out where the repair has kept each conversation together.
+    in_order = lines.repartition("conv_id").sortWithinPartitions("conv_id", "step")
+    schema = pa.schema(
+        {"conv_id": to_arrow_type(steps.schema["conv_id"].dataType)}
+        | dict.fromkeys(_TOTALS, pa.int64())
+        | dict.fromkeys(("audit", "repaired_sha256"), pa.string())
+    )
+    keyed = in_order.drop("step").withColumn("conversation", _conversation())
+    return keyed.mapInArrow(partial(_summaries, schema), from_arrow_schema(schema))
 
 
 def _conversation() -> Column:
@@ -135,6 +138,7 @@ def _described(turns: DataFrame) -> DataFrame:
         whole_row(),
         F.monotonically_increasing_id().alias("row_id"),
         _conversation().alias("conversation"),
+        "conv_id",
         "turn",
         "role",
         F.when(initial.isin("s", *SPEAKERS), initial).otherwise("?").alias("initial"),
@@ -143,16 +147,20 @@ def _described(turns: DataFrame) -> DataFrame:
     )
 
 
-def _in_order(rows: DataFrame) -> DataFrame:
-    """Each row's ``place`` from 1. Texts take part in the sort only where they differ within one turn and role."""
+def _in_order(rows: DataFrame) -> OrderedGroups:
+    """Each row's ``place`` from 1, and the initial and turn of the ``next``.
+
+    Texts take part in the sort only where they differ within one turn and role.
+    """
     slots = rows.withColumn("slot", F.xxhash64("conversation", "turn", "role"))
     ties = slots.groupBy("slot").agg((F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))).alias("is_tied"))
     ties, keys, order = write_and_read(ties.where("is_tied")), rows.drop("row"), ["turn", "role"]
     if count := ties.count():
         texts = join_lookup(slots, ties, ["slot"], spread_by=["row_id"], lookup_rows=count).select("row_id", "row.text")
         keys, order = keys.join(texts, "row_id", "left"), [*order, "text"]
+    keys = keys.withColumn("own", F.struct("initial", F.col("turn").cast("long").alias("turn")))
     groups = OrderedGroups.of(keys, "conversation", [*order, "row_id"], sized_by=rows)
-    return groups.with_number("place").with_next("initial", "next_initial").rows().drop("text")
+    return groups.with_number("place").with_next("own", "next")
 
 
 def _segments(placed: DataFrame, segment_rows: int) -> DataFrame:
@@ -170,7 +178,7 @@ def _segments(placed: DataFrame, segment_rows: int) -> DataFrame:
     return (
         placed.join(firsts, ["conversation", "place"], "left")
         .groupBy("conversation", segment)
-        .agg(F.array_join(tokens["token"], "").alias("tokens"), F.bool_or(F.isnull("next_initial")).alias("is_last"))
+        .agg(F.array_join(tokens["token"], "").alias("tokens"), F.bool_or(F.isnull("next.initial")).alias("is_last"))
     )
 
 
@@ -239,35 +247,53 @@ def _edit_scripts(costs: EditCosts, segments: pa.Array, entries: pa.Array, exits
     return pa.array(map(script, *(column.to_pylist() for column in (segments, entries, exits))), pa.list_(_STEP))
 
 
+def _with_rows(steps: DataFrame, rows: DataFrame, has_hot: bool) -> DataFrame:
+    """Give each step its ``row``, which is sorted in just before it.
+
+    Conversations stay together for whatever follows, unless one of them is more than a task's share.
+    """
+    both = rows.select("conv_id", "row_id", "row").unionByName(steps, allowMissingColumns=True)
+    dealt = both.repartition("row_id" if has_hot else "conv_id")
+    so_far = Window.partitionBy("conv_id", "row_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    return dealt.withColumn("row", F.first("row").over(so_far)).where(F.isnotnull("step"))
+
+
 def _edited(steps: DataFrame) -> DataFrame:
     is_given = F.col("edit") != "I"
-    is_legal = F.coalesce(F.concat("initial", "next_initial").isin(*_LEGAL_PAIRS), F.lit(True))
+    is_legal = F.coalesce(F.concat("initial", "next.initial").isin(*_LEGAL_PAIRS), F.lit(True))
     results = {
-        "conv_id": F.col("row.conv_id"),
+        "conv_id": F.col("conv_id"),
         "role": F.when(F.col("edit").isin("R", "I"), F.col("speaker")).otherwise(F.col("row.role")),
         "text": F.when(is_given, F.col("row.text")).otherwise(""),
         "old_role": F.when(is_given, F.col("row.role")),
         "illegal": is_given & ~is_legal,
+        "gaps": F.greatest(F.when(is_given, F.col("next.turn") - F.col("turn") - 1), F.lit(0)),
     }
     edited = steps.withColumns({**results, "row": F.when(is_given, F.col("row"))})
     return unpack_row(edited, ["step", "position", "edit", "cost", "fault", *results])
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def stretches() -> Iterator[tuple]:
-        """The edits and the lines of one conversation in a batch, which lie side by side in memory."""
+        """The totals of one conversation in a batch, and its edits and lines, which lie side by side in memory."""
         for batch in batches:
-            runs, columns = pc.run_end_encode(batch["conversation"]), list(map(string_parts, batch.columns[1:]))
-            for conversation, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-                yield conversation, *(data[offsets[start] : offsets[end]].data for data, offsets in columns)
-
-    def summaries() -> Iterator[tuple[str, str, str]]:
-        for conversation, parts in groupby(stretches(), itemgetter(0)):
-            audit, digest = bytearray(), hashlib.sha256()
-            for _, edits, lines in parts:
+            runs = pc.run_end_encode(batch["conversation"])
+            ends = runs.run_ends.to_pylist()
+            starts = [0, *ends[:-1]]
+            keys = zip(runs.values.to_pylist(), batch["conv_id"].take(starts).to_pylist())
+            amounts = np.column_stack([batch[name].cast(pa.int64()) for name in _TOTALS])
+            texts = string_parts(batch["edit"]), string_parts(batch["line"])
+            for key, totals, start, end in zip(keys, np.add.reduceat(amounts, starts), starts, ends):
+                yield *key, totals, *(data[offsets[start] : offsets[end]].data for data, offsets in texts)
+
+    def summaries() -> Iterator[tuple]:
+        for _, parts in groupby(stretches(), itemgetter(0)):
+            totals, audit, digest = 0, bytearray(), hashlib.sha256()
+            for _, conv_id, amounts, edits, lines in parts:
+                totals = totals + amounts
                 audit += edits
                 digest.update(lines)
-            yield conversation, audit.decode(), digest.hexdigest()
+            yield conv_id, *totals.tolist(), audit.decode(), digest.hexdigest()
 
     for some in batched(summaries(), _SUMMARIES_AT_ONCE):
-        yield pa.record_batch(list(zip(*some)), ["conversation", "audit", "repaired_sha256"])
+        yield pa.record_batch(list(zip(*some)), schema)

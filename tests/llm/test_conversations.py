@@ -1,5 +1,6 @@
 """Conversation repair, against an exhaustive alignment. The chat turns are made up for the tests."""
 
+import hashlib
 import random
 import re
 from itertools import product
@@ -101,6 +102,24 @@ def test_one_huge_conversation_is_repaired_by_many_tasks_as_by_one_parse(spark,
     assert re.fullmatch("s?(ua)+", "".join(row["role"][0] for row in kept))
     assert len({row["task"] for row in found}) > 2
 
+    digest = hashlib.sha256("\n".join(f"{row['role']}:{row['text']}" for row in kept).encode()).hexdigest()
+    summary = summarise_repairs(steps).where("conv_id = 1")
+    assert_rows(summary.drop("conv_id", "illegal"), [(0, 0, 2_999, 0, *whole[:2], digest)])
+
+
+def test_summaries_span_batches_and_need_no_shuffle_of_their_own(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    conversations = {conv_id and f"chat {conv_id}": rows for conv_id, rows in jumbled_conversations(40).items()}
+    conversations[""] = conversations.pop(0)
+    turns = [(conv_id, *row) for conv_id, rows in conversations.items() for row in rows]
+    steps = repair_conversations(frame(session, "conv_id string, turn int, role string, text string", turns))
+    summaries = summarise_repairs(steps)
+
+    plans = (rows._jdf.queryExecution().executedPlan().toString() for rows in (steps, summaries))
+    assert [plan.count("Exchange hashpartitioning(conv_id") for plan in plans] == [1, 1]
+    assert_rows(summaries, [(conv_id, *naive_repair.repair(rows)[0]) for conv_id, rows in conversations.items()])
+
 
 def test_the_sample_conversations(spark, corpus_dir):
     conversations = {}
