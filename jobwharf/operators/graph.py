@@ -116,7 +116,8 @@ def shortest_depths(nodes: DataFrame, scope: Sequence[str], is_root: Column) ->
     anchors = chains.union(junctions.select(*keys, "node", F.lit(0))).toDF(*keys, "anchor", "hops")
 
     crossings = links.join(junctions.where("not is_root"), keys, "left_semi")
-    crossings = _past_two_way_chains(crossings, ways_in.where("ways = 2 and not is_root"), scope, size_of(2 * size.rows))
+    passages = ways_in.where("ways = 2 and not is_root")
+    crossings = _past_two_way_chains(crossings, passages, scope, size_of(2 * size.rows))
     sources = anchors.withColumnRenamed("node", "source")
     folded = join_lookup(crossings, sources, [*scope, "source"], spread_by=["node"], lookup_rows=size)
     edges = folded.where("anchor != node").groupBy(*keys, "anchor").agg(F.expr("min(hops + length) as hops"))

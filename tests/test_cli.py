@@ -65,3 +65,11 @@ def test_a_lake_is_compacted_loaded_and_purged(run, tmp_path):
     [report] = run("purge-expired", lake=lake, postings=postings, output=tmp_path / "copies", as_of="2999-01-01")
     assert (report["deleted_files"], report["lost_urls"], report["kept_postings"]) == (1, 2, 0)
     assert (lake / span["document"]).exists()
+
+
+def test_requests_that_a_stream_has_merged_bring_nothing_new(run, data_dir, tmp_path):
+    folders = {"data": data_dir, "serving": tmp_path / "serving", "quarantine": tmp_path / "quarantine"}
+    served = run("follow-merges", **folders, state=tmp_path / "state", show=100_000)
+    decisions = run("merge-requests", **folders, show=100_000)
+    assert served and sorted(row["job_url"] for row in served) == sorted(row["job_url"] for row in decisions)
+    assert {row["action"] for row in decisions} == {"kept"}
