@@ -18,6 +18,7 @@ from jobwharf.plans import analysis, compaction, crawl, housekeeping, ingest, le
 from jobwharf.plans.lake import expire_folder, expire_objects, load_lake
 from jobwharf.plans.landing import land_raw_postings, push_raw_postings
 from jobwharf.plans.replay import replay_lake
+from jobwharf.plans.salvage import salvage_lake
 from jobwharf.plans.serving import backfill_from_lake, export_pages, rewrite_table
 from jobwharf.queries.catalogue import all_queries
 from jobwharf.sinks.newest import NewestIndex
@@ -118,6 +119,12 @@ def load_all_files(spark: SparkSession, lake: str, output: str, quarantine: str)
     return load_lake(spark, lake, output, quarantine)
 
 
+@command
+def salvage_files(spark: SparkSession, lake: str, postings: str, quarantine: str, output: str) -> DataFrame:
+    """Recover the whole postings of a load's cut-off files into a table, and report on each quarantined file."""
+    return salvage_lake(spark, lake, postings, quarantine, output).files
+
+
 @command
 def load_new_files(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Append the postings of the lake's new raw files to a table, and stop."""

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwharf.operators.lake import header_audit
-from jobwharf.plans import compaction, housekeeping, lake, landing, replay
+from jobwharf.plans import compaction, housekeeping, lake, landing, replay, salvage
 from jobwharf.queries import SNAPSHOT_TIME
 from jobwharf.sinks.working_lake import WorkingLake
 from jobwharf.sources.lake import CURATED_ZONE, RAW_ZONE
@@ -39,6 +39,24 @@ def lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_int(lake.load_lake(spark, f"{folder}/lake", f"{folder}/postings", f"{folder}/quarantine"), "position")
 
 
+def _salvage(spark: SparkSession, data_dir: str) -> salvage.Salvage:
+    folder = scratch_dir(spark, "salvage")
+    load = [f"{folder}/{name}" for name in ("lake", "postings", "quarantine")]
+    lake.restore_lake(read_table(spark, data_dir, "lake_objects"), f"{folder}/lake")
+    lake.load_lake(spark, *load)
+    return salvage.salvage_lake(spark, *load, f"{folder}/salvaged")
+
+
+def lake_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore and load the archived lake, and recover the whole postings of the files that were cut off."""
+    return _as_int(_salvage(spark, data_dir).postings, "position")
+
+
+def lake_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file of the archived lake that a load refuses, and how many postings a salvage recovers from it."""
+    return _salvage(spark, data_dir).files
+
+
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived lake's files, merge them into a document per zone and month, and read those back."""
     folder, objects = scratch_dir(spark, "compaction"), read_table(spark, data_dir, "lake_objects")

@@ -22,6 +22,37 @@ GROUP BY run_id, chunk"""
 
 LAKE_LOAD = f"WITH {LAKE} SELECT * EXCLUDE (text_time, is_undated) FROM lake_postings"
 
+_TOKEN = r'(?s)"(?:[^"\\]|\\.)*"?|[^"\[\]{}]+|.'
+_OPENS, _CLOSES = "token IN ('[', '{')", "token IN (']', '}')"
+
+_SALVAGED = f"""{LAKE},
+refused AS (SELECT object_key, zone, body FROM lake_files JOIN lake_objects USING (object_key) WHERE jobs IS NULL),
+tokens AS (
+    SELECT *, sum(({_OPENS})::INTEGER - ({_CLOSES})::INTEGER) OVER (PARTITION BY object_key ORDER BY place) AS depth
+    FROM (SELECT object_key, zone, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
+          FROM (SELECT *, regexp_extract_all(body, '{_TOKEN}') AS parts FROM refused))),
+ends AS (
+    SELECT object_key, max(place) FILTER ({_CLOSES} AND depth BETWEEN 1 AND if(zone = 'exports', 1, 2)) AS last_place,
+        arg_max(token, place) FILTER ({_OPENS} AND depth = 2) AS opener
+    FROM tokens GROUP BY object_key HAVING NOT bool_or({_CLOSES} AND depth = 0)),
+mended AS (
+    SELECT object_key, string_agg(token, '' ORDER BY place)
+        || if(arg_max(depth, place) = 2, if(opener = '[', ']', '}}'), '') || if(zone = 'exports', ']', '}}') AS body
+    FROM tokens JOIN ends USING (object_key) WHERE place <= last_place GROUP BY object_key, zone, opener),
+recovered AS (WITH lake_objects AS (FROM mended), {LAKE} SELECT * EXCLUDE (text_time, is_undated) FROM lake_postings),
+salvaged AS (
+    SELECT *, NOT EXISTS (FROM lake_postings WHERE job_url = recovered.job_url AND job_url <> '') AS is_only_copy
+    FROM recovered)"""
+
+LAKE_SALVAGE = f"WITH {_SALVAGED} FROM salvaged"
+
+LAKE_DAMAGE = f"""
+WITH {_SALVAGED}
+SELECT object_key, strlen(body) AS size_bytes,
+    CASE WHEN count(position) > 0 THEN 'salvaged' WHEN body = '' THEN 'empty' ELSE 'lost' END AS outcome,
+    count(position) AS postings, count(*) FILTER (is_only_copy) AS only_copies
+FROM refused LEFT JOIN salvaged USING (object_key) GROUP BY object_key, body"""
+
 LAKE_COMPACTION = f"""
 WITH {LAKE}
 SELECT zone, date_trunc('month', {utc("last_modified")})::DATE AS month,

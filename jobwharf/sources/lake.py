@@ -14,7 +14,7 @@ from jobwharf.functions.evaluation import with_computed
 from jobwharf.functions.times import parse_stamp
 from jobwharf.schemas import TEXT_FIELDS, strings
 from jobwharf.sources.objects import empty_files, scan_files
-from jobwharf.sources.slices import SPLIT_BYTES, read_slices
+from jobwharf.sources.slices import SPLIT_BYTES, read_cut_off, read_slices
 from jobwharf.storage import write_and_read
 
 RAW_ZONE, CURATED_ZONE, EXPORT_ZONE = "raw_data", "australian_jobs", "exports"
@@ -69,6 +69,11 @@ def with_slices(whole: DataFrame, large: DataFrame, lake_dir: str, split_bytes:
     return documents.drop("path")
 
 
+def cut_off_documents(files: DataFrame, lake_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like ``read_documents``, for what is left of those non-empty ``files`` of a listing that are cut off."""
+    return read_cut_off(files, lake_dir, _zone_array_path(), split_bytes).drop("path")
+
+
 def parse_documents(objects: DataFrame, zones: Sequence[str] = ZONES, **facts: Column) -> DataFrame:
     """One row per JSON file or slice in ``zones``: ``object_key``, ``zone``, ``document`` and its ``jobs`` array.
 

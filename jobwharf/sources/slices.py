@@ -15,6 +15,7 @@ import posixpath
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,10 @@ _SPLITS_PER_TASK, _SLICES_PER_SPLIT = 16, 16
 _LOOK_BACK_BYTES = 4_096
 _CLOSERS = {b"[": b"]", b"{": b"}"}
 
-# A split's marks on one level: their number, the place of the first, and the number and last of the opening ones.
-_LEVEL = pa.struct({"marks": pa.int64(), "first": pa.int64(), "openers": pa.int64(), "opener": pa.binary()})
-# The net change of depth, its lowest point, and the three levels from there up. No deeper one can hold a cut.
+# A split's marks on one level: their number, the place of the first, the place behind the last closing one, and the
+# number and last of the opening ones.
+_LEVEL = pa.struct(dict.fromkeys(("marks", "first", "closed", "openers"), pa.int64()) | {"opener": pa.binary()})
+# The net change of depth, its lowest point, and the four levels from there up. No deeper one can end an element.
 _REPORT = pa.struct({"rise": pa.int64(), "low": pa.int64(), "levels": pa.list_(_LEVEL)})
 _SURVEY = pa.schema({"flips": pa.bool_(), "outside": _REPORT, "inside": _REPORT})
 # A slice with the number of the cut before it, or without a number what its stretch holds outside of all slices.
@@ -55,15 +57,50 @@ def read_slices(files: DataFrame, root: str, array_path: Column, split_bytes: in
     such an array gives one row with nulls. Each element, and what lies beside the array, must fit into one value of
     Spark's, which holds 2 GB. A file that changes while it is being read is an error.
     """
+    return _read(files, root, array_path, split_bytes, cut_off=False)
+
+
+def read_cut_off(files: DataFrame, root: str, array_path: Column, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``read_slices`` for files that end before their outermost bracket closes, as a broken upload does.
+
+    Each is read as if its open brackets closed behind the last element that ends in a bracket of its own. No file is
+    changed. One that is not cut off, has no such element or is invalid before that point gives one row with nulls.
+    """
+    return _read(files, root, array_path, split_bytes, cut_off=True)
+
+
+class _Text(NamedTuple):
+    """The first ``kept`` bytes of a file, followed by an ``ending``."""
+
+    file: pa.NativeFile
+    kept: int
+    ending: bytes
+
+    def read_at(self, count: int, start: int) -> bytes:
+        stored = self.file.read_at(min(count, self.kept - start), start) if start < self.kept else b""
+        return stored + self.ending[max(start - self.kept, 0) : max(start + count - self.kept, 0)]
+
+
+def _text_bytes() -> Column:
+    return F.col("kept") + F.length("ending")
+
+
+def _read(files: DataFrame, root: str, array_path: Column, split_bytes: int, cut_off: bool) -> DataFrame:
     files = storage.write_and_read(files)
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(shuffle_partitions(files), math.ceil(total_bytes / (_SPLITS_PER_TASK * split_bytes)))
     visit = partial(_visit, storage.arrow_uri(files.sparkSession, root), tasks)
     cut = partial(_cut, math.ceil(split_bytes / _SLICES_PER_SPLIT))
 
+    def surveyed(texts: DataFrame) -> DataFrame:
+        splits = texts.withColumn("start", F.explode(F.sequence(F.lit(0), _text_bytes() - 1, F.lit(split_bytes))))
+        return _placed(visit(splits, partial(_survey, split_bytes), _SURVEY))
+
     levelled = files.withColumns({"array_path": array_path, "level": F.when(array_path == "$", 1).otherwise(2)})
-    splits = levelled.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))))
-    stretches = storage.write_and_read(_stretches(visit(splits, partial(_survey, split_bytes), _SURVEY)))
+    texts = levelled.withColumns({"kept": F.col("size_bytes"), "ending": F.lit(b"")})
+    if cut_off:
+        texts = storage.write_and_read(levelled.join(_endings(surveyed(texts)), "path"))
+    stretches = storage.write_and_read(_stretches(surveyed(texts)))
     arrays = storage.write_and_read(_valid_arrays(visit(stretches, cut, _SLICE)))
 
     slices = visit(stretches.join(arrays, "path"), cut, _SLICE).where("cut >= first_cut and cut < last_cut")
@@ -72,7 +109,37 @@ def read_slices(files: DataFrame, root: str, array_path: Column, split_bytes: in
     return readable.unionByName(files.join(arrays, "path", "left_anti"), allowMissingColumns=True)
 
 
-def _stretches(surveys: DataFrame) -> DataFrame:
+def _placed(surveys: DataFrame) -> DataFrame:
+    """Give each split the ``report`` that holds where it begins, and its lowest depth in the file: ``low``."""
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_string = F.count_if("flips").over(before) % 2 == 1
+    reported = surveys.withColumn("report", F.when(in_string, F.col("inside")).otherwise(F.col("outside")))
+    return reported.withColumn("low", F.zeroifnull(F.sum("report.rise").over(before)) + F.col("report.low"))
+
+
+def _marks_on(level: Column | int) -> Column:
+    return F.get("report.levels", (level - F.col("low")).try_cast("int"))
+
+
+def _endings(placed: DataFrame) -> DataFrame:
+    """For each file whose outermost bracket stays open, the bytes to be ``kept`` and the ``ending`` that they need."""
+    is_bare = F.col("level") == 1
+    files = placed.groupBy("path", "level").agg(
+        *(F.max(F.col("start") + _marks_on(level)["closed"]).alias(f"closed_{level}") for level in (1, 2, 3)),
+        F.max_by(_marks_on(2)["opener"], F.when(_marks_on(2)["openers"] > 0, F.col("start"))).alias("opener"),
+    )
+    kept = F.greatest("closed_2", F.when(~is_bare, F.col("closed_3")))
+    ending = (
+        F.when(is_bare, b"]")
+        .when(kept == F.col("closed_2"), b"}")
+        .when(F.col("opener") == b"[", b"]}")
+        .otherwise(b"}}")
+    )
+    cut_off = files.where(F.isnull("closed_1") & kept.isNotNull())
+    return cut_off.select("path", kept.alias("kept"), ending.alias("ending"))
+
+
+def _stretches(placed: DataFrame) -> DataFrame:
     """Each ``start`` and ``end`` between the first cuts of splits, with the ``cuts_before`` and the last ``opener``.
 
     A file is left out unless it is a single container of the right kind whose strings and brackets all close.
@@ -81,10 +148,7 @@ def _stretches(surveys: DataFrame) -> DataFrame:
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    in_string = F.count_if("flips").over(before) % 2 == 1
-    reported = surveys.withColumn("report", F.when(in_string, F.col("inside")).otherwise(F.col("outside")))
-    placed = reported.withColumn("low", F.zeroifnull(F.sum("report.rise").over(before)) + F.col("report.low"))
-    outermost, cuts = (F.get("report.levels", (level - F.col("low")).try_cast("int")) for level in (1, F.col("level")))
+    outermost, cuts = _marks_on(1), _marks_on(F.col("level"))
     is_sound = (
         (F.count_if("flips").over(whole) % 2 == 0)
         & (F.sum("report.rise").over(whole) == 0)
@@ -100,7 +164,7 @@ def _stretches(surveys: DataFrame) -> DataFrame:
             "start": F.when(F.col("start") == 0, 0).otherwise(F.col("start") + cuts["first"]),
         }
     )
-    end = F.coalesce(F.lead("start").over(in_order), "size_bytes")
+    end = F.coalesce(F.lead("start").over(in_order), _text_bytes())
     moved = counted.where("is_sound and start is not null").withColumn("end", end)
     return moved.drop(*_SURVEY.names, "report", "low", "is_sound")
 
@@ -119,16 +183,16 @@ def _valid_arrays(slices: DataFrame) -> DataFrame:
 
 
 def _visit(
-    uri: str, tasks: int, rows: DataFrame, read: Callable[[pa.NativeFile, dict], Iterable[tuple]], added: pa.Schema
+    uri: str, tasks: int, rows: DataFrame, read: Callable[[_Text, dict], Iterable[tuple]], added: pa.Schema
 ) -> DataFrame:
-    """Deal out the rows, and extend each by every tuple that ``read`` gives for it from its open file."""
+    """Deal out the rows, and extend each by every tuple that ``read`` gives for it from its file's text."""
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for index, row in enumerate(batch.to_pylist()):
                 with store.open_input_file(path := posixpath.join(base, row["path"])) as file:
-                    found = pa.record_batch(list(zip(*read(file, row))), added)
+                    found = pa.record_batch(list(zip(*read(_Text(file, row["kept"], row["ending"]), row))), added)
                 facts = store.get_file_info(path)
                 if facts.size != row["size_bytes"] or abs((facts.mtime - row["last_modified"]).total_seconds()) >= 1:
                     raise OSError(f"{path} changed while it was being read")
@@ -139,18 +203,17 @@ def _visit(
     return rows.repartition(tasks, "path", "start").mapInArrow(read_files, schema)
 
 
-def _survey(split_bytes: int, file: pa.NativeFile, split: dict) -> Iterator[tuple]:
-    start = split["start"]
-    data = file.read_at(min(split_bytes, split["size_bytes"] - start), start)
-    structure = find_structure(data, begins_escaped=_backslashes_before(file, start) % 2 == 1)
+def _survey(split_bytes: int, text: _Text, split: dict) -> Iterator[tuple]:
+    data = text.read_at(split_bytes, split["start"])
+    structure = find_structure(data, begins_escaped=_backslashes_before(text, split["start"]) % 2 == 1)
     yield structure.flips, _report(data, structure.outside), _report(data, structure.inside)
 
 
-def _backslashes_before(file: pa.NativeFile, place: int) -> int:
+def _backslashes_before(text: _Text, place: int) -> int:
     end = place
     while end > 0:
         start = max(end - _LOOK_BACK_BYTES, 0)
-        if others := file.read_at(end - start, start).rstrip(b"\\"):
+        if others := text.read_at(end - start, start).rstrip(b"\\"):
             return place - start - len(others)
         end = start
     return place
@@ -160,21 +223,23 @@ def _report(data: bytes, marks: Marks) -> tuple:
     levels, low = marks.levels(), np.cumsum(marks.steps).min(initial=0)
 
     def on_level(level: int) -> tuple:
-        places, openers = marks.places[levels == level], marks.places[(levels == level) & (marks.steps > 0)]
+        places, steps = marks.places[levels == level], marks.steps[levels == level]
+        openers, closers = places[steps > 0], places[steps < 0]
         opener = data[openers[-1] : openers[-1] + 1] if len(openers) else None
-        return len(places), places[0] if len(places) else None, len(openers), opener
+        first, closed = places[0] if len(places) else None, closers[-1] + 1 if len(closers) else None
+        return len(places), first, closed, len(openers), opener
 
-    return marks.steps.sum(), low, [on_level(level) for level in range(low, low + 3)]
+    return marks.steps.sum(), low, [on_level(level) for level in range(low, low + 4)]
 
 
-def _cut(slice_bytes: int, file: pa.NativeFile, stretch: dict) -> Iterator[tuple]:
+def _cut(slice_bytes: int, text: _Text, stretch: dict) -> Iterator[tuple]:
     """The slices of every container on the wanted level, each in that container's brackets, and then the remainder.
 
     In the remainder such an object is empty, and such an array holds the numbers of its first and last cut.
     """
     start, length, level = stretch["start"], stretch["end"] - stretch["start"], stretch["level"]
     # The next stretch's first cut ends this one's last slice.
-    data = file.read_at(min(length + 1, stretch["size_bytes"] - start), start)
+    data = text.read_at(length + 1, start)
     marks = find_structure(data).outside
     is_cut = marks.levels(level - (data[:1] in _CLOSERS) if start else 0) == level
     places, steps = marks.places[is_cut], marks.steps[is_cut]
