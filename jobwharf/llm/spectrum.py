@@ -7,6 +7,7 @@ from the vector for which the computed roots are exact, which keeps them orthogo
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +16,24 @@ _EPSILON = np.finfo(np.float64).eps
 _MAX_STEPS = 200
 
 
+class Triangle(NamedTuple):
+    """``count`` vectors around their ``mean``, rotated into ``rows`` of the same scatter, one per dimension at most."""
+
+    count: int
+    mean: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def empty(cls, length: int) -> Triangle:
+        return cls(0, np.zeros(length), np.zeros((0, length)))
+
+    def extended(self, vectors: np.ndarray) -> Triangle:
+        mean = vectors[0] + (vectors - vectors[0]).mean(axis=0)
+        total, shift = self.count + len(vectors), mean - self.mean
+        centred = np.vstack([self.rows, vectors - mean, shift * np.sqrt(self.count * len(vectors) / total)])
+        return Triangle(total, self.mean + shift * (len(vectors) / total), np.linalg.qr(centred, mode="r"))
+
+
 @dataclass
 class Spectrum:
     """``count`` vectors around their ``mean``. The eigenvalues rise, and ``axes`` has a column for each."""
@@ -28,14 +47,9 @@ class Spectrum:
     def empty(cls, length: int) -> Spectrum:
         return cls(0, np.zeros(length), np.zeros(length), np.eye(length))
 
-    def add(self, rows: np.ndarray) -> None:
-        """Take in a block of vectors.
-
-        The centred block is first rotated into a triangle, which has the same scatter in no more rows than there
-        are dimensions. So a block takes that many updates at most, however tall it is.
-        """
-        mean = rows[0] + (rows - rows[0]).mean(axis=0)
-        self._absorb(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+    def add(self, block: Triangle) -> None:
+        """Take in a block of vectors. However many they are, that takes one update per dimension and one more."""
+        self._absorb(*block)
 
     def merge(self, other: Spectrum) -> None:
         """Take in another spectrum, one eigenpair after the other."""

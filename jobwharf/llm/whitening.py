@@ -7,7 +7,7 @@ removes the rounding that the updates have piled up. Nothing is sampled, and no
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobwharf.llm.spectrum import Spectrum
+from jobwharf.llm.spectrum import Spectrum, Triangle
 from jobwharf.llm.vectors import is_finite_vector, matrix_of
 from jobwharf.storage import publish, write_and_read
 
 # One task merges this many spectra.
 FAN_IN = 16
 
+# An update costs the cube of the length, and a vector the square. So a block has this many vectors per dimension.
+_VECTORS_PER_UPDATE = 1_000
 # The refinement takes in this many axes beyond the wanted ones, in case their eigenvalues are close.
 _GUARD_AXES = 8
 # An axis with less than this share of the largest variance holds nothing but rounding.
@@ -42,6 +44,9 @@ _COMPONENTS = pa.schema(
     | {"total_variance": pa.float64()}
 )
 
+# For each vector length in a batch, figures that can be summed.
+_Moments = Iterator[tuple[int, np.ndarray]]
+
 
 class Components(NamedTuple):
     """The principal ``axes`` of ``count`` vectors, as columns by falling variance. Variances divide by ``count``."""
@@ -102,14 +107,14 @@ class Whitening:
 
     def identity_errors(self, whitened: DataFrame) -> dict[int, float]:
         """For each vector length in a ``transform``, how far any entry of its covariance is from the identity's."""
-        most = max((len(fit.variances) for fit in self.by_length.values()), default=0)
-        errors = (
-            F.abs(F.covar_pop(F.get("whitened", row), F.get("whitened", column)) - int(row == column))
-            for row in range(most)
-            for column in range(row + 1)
-        )
-        worst = F.array_max(F.array(F.lit(0.0), *errors))
-        return dict(whitened.where(F.isnotnull("whitened")).groupBy(F.size("embedding")).agg(worst).collect())
+        rows = whitened.where(F.isnotnull("whitened")).select(F.size("embedding").alias("length"), "whitened")
+        errors = {}
+        for length, sums in _summed(rows, _whitened_moments).items():
+            width = len(self.by_length[length].variances)
+            moments = sums.reshape(1 + width, -1) / sums[0]
+            covariance = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
+            errors[length] = float(np.abs(covariance - np.eye(width)).max(initial=0))
+        return errors
 
 
 def _usable_vector() -> Column:
@@ -135,11 +140,21 @@ def _spectra_in(table: pa.Table) -> Iterator[Spectrum]:
         yield Spectrum(count.as_py(), mean, values, axes.reshape(len(mean), -1))
 
 
-def _partition_spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spectra = {}
+def _triangles(batches: Iterator[pa.RecordBatch]) -> Iterator[Triangle]:
+    """The vectors in blocks of one length. A block spans batches, since a batch holds few long vectors."""
+    growing = {}
     for batch in batches:
         for length, _, rows in _blocks(batch["embedding"]):
-            spectra.setdefault(length, Spectrum.empty(length)).add(rows)
+            growing[length] = growing.get(length, Triangle.empty(length)).extended(rows)
+            if growing[length].count >= _VECTORS_PER_UPDATE * length:
+                yield growing.pop(length)
+    yield from growing.values()
+
+
+def _partition_spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spectra = {}
+    for block in _triangles(batches):
+        spectra.setdefault(len(block.mean), Spectrum.empty(len(block.mean))).add(block)
     for spectrum in spectra.values():
         yield _as_batch(TaskContext.get().partitionId(), spectrum)
 
@@ -166,15 +181,12 @@ def _refined(usable: DataFrame, spectra: Mapping[int, Spectrum], components: int
     """Project the covariance of all vectors on the leading axes, and rotate these into its eigenvectors."""
     width = components and components + _GUARD_AXES
     frames = {length: (spectrum.mean, spectrum.axes[:, ::-1][:, :width].copy()) for length, spectrum in spectra.items()}
-    parts = usable.mapInArrow(partial(_projected_moments, frames), "length long, moments array<double>")
-    cells = parts.select("length", F.posexplode("moments")).groupBy("length", "pos").agg(F.sum("col").alias("sum"))
-    sums = cells.toArrow().sort_by("pos")
+    sums = _summed(usable, partial(_projected_moments, frames))
 
     fits = {}
     for length, (mean, basis) in frames.items():
         count = spectra[length].count
-        moments = sums.filter(pc.field("length") == length)["sum"].to_numpy() / count
-        (square,), drift, projected = np.split(moments, [1, 1 + length])
+        (square,), drift, projected = np.split(sums[length] / count, [1, 1 + length])
         covariance = projected.reshape(basis.shape[1], -1) - np.outer(drift @ basis, drift @ basis)
         variances, rotation = np.linalg.eigh(covariance)
         leading = np.flatnonzero(variances > max(variances[-1], 0) * _NOISE)[::-1][:components]
@@ -184,20 +196,39 @@ def _refined(usable: DataFrame, spectra: Mapping[int, Spectrum], components: int
     return fits
 
 
-def _projected_moments(
-    frames: Mapping[int, tuple[np.ndarray, np.ndarray]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _summed(rows: DataFrame, moments_of: Callable[[pa.RecordBatch], _Moments]) -> dict[int, np.ndarray]:
+    """Each length's moments, summed over the batches of a task and then over the tasks."""
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for length, moments in moments_of(batch):
+                sums[length] = sums.get(length, 0) + moments
+        for length, moments in sums.items():
+            yield pa.record_batch({"length": [length], "moments": [moments]})
+
+    parts = rows.mapInArrow(task_sums, "length long, moments array<double>")
+    cells = parts.select("length", F.posexplode("moments")).groupBy("length", "pos").agg(F.sum("col").alias("sum"))
+    table = cells.toArrow().sort_by("pos")
+    lengths, sums = table["length"].to_numpy(), table["sum"].to_numpy()
+    return {length: sums[lengths == length] for length in np.unique(lengths).tolist()}
+
+
+def _projected_moments(frames: Mapping[int, tuple[np.ndarray, np.ndarray]], batch: pa.RecordBatch) -> _Moments:
     """The sums of the centred vectors' squared norms, of themselves, and of their projections' outer products."""
-    sums = {}
-    for batch in batches:
-        for length, _, rows in _blocks(batch["embedding"]):
-            mean, basis = frames[length]
-            centred = rows - mean
-            projected = centred @ basis
-            moments = np.hstack([np.vdot(centred, centred), centred.sum(axis=0), (projected.T @ projected).ravel()])
-            sums[length] = sums.get(length, 0) + moments
-    for length, moments in sums.items():
-        yield pa.record_batch({"length": [length], "moments": [moments]})
+    for length, _, rows in _blocks(batch["embedding"]):
+        mean, basis = frames[length]
+        centred = rows - mean
+        projected = centred @ basis
+        yield length, np.hstack([np.vdot(centred, centred), centred.sum(axis=0), (projected.T @ projected).ravel()])
+
+
+def _whitened_moments(batch: pa.RecordBatch) -> _Moments:
+    """The sums of the outer products. A 1 before each vector puts the count and the plain sums into the first row."""
+    lengths = batch["length"].to_numpy()
+    for length in np.unique(lengths).tolist():
+        rows = np.insert(matrix_of(batch["whitened"].filter(lengths == length)), 0, 1, axis=1)
+        yield length, (rows.T @ rows).ravel()
 
 
 def _whiten(by_length: Mapping[int, Components], vectors: pa.Array) -> pa.Array:

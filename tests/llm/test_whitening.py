@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jobwharf.llm import queries
-from jobwharf.llm.spectrum import Spectrum, rank_one_update
+from jobwharf.llm.spectrum import Spectrum, Triangle, rank_one_update
 from jobwharf.llm.whitening import Whitening
 from tests.llm.support import vectors_frame, with_columns_named
 from tests.support import assert_rows, records
@@ -60,7 +60,7 @@ def test_spectra_agree_however_the_rows_come_and_far_from_the_origin(block_rows)
     rows = correlated(600, 16) + 1e7
     halves = Spectrum.empty(16), Spectrum.empty(16)
     for number, start in enumerate(range(0, len(rows), block_rows)):
-        halves[number % 2].add(rows[start : start + block_rows])
+        halves[number % 2].add(Triangle.empty(16).extended(rows[start : start + block_rows]))
     halves[0].merge(halves[1])
     covariance = halves[0].axes * halves[0].values @ halves[0].axes.T / halves[0].count
     np.testing.assert_allclose(covariance, np.cov(rows.T, bias=True), atol=1e-5)
@@ -79,6 +79,36 @@ def test_any_partitioning_gives_the_dense_result(spark, partitions, fan_in, comp
     assert whitening.identity_errors(whitening.transform(vectors))[14] < 1e-8
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 300])
+def test_a_triangle_keeps_the_scatter_of_all_its_batches_in_a_row_per_dimension(batch_rows):
+    rows, block = correlated(600, 16) + 1e7, Triangle.empty(16)
+    for start in range(0, len(rows), batch_rows):
+        block = block.extended(rows[start : start + batch_rows])
+    assert block.rows.shape == (16, 16)
+    np.testing.assert_allclose(block.rows.T @ block.rows / block.count, np.cov(rows.T, bias=True), atol=1e-5)
+
+
+def test_a_partition_of_several_blocks_that_drift_apart(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    rows = correlated(30_000, 12) + np.outer(np.arange(30_000), np.arange(12)) / 100
+    whitening = Whitening.fit(vectors_frame(session, enumerate(rows)).coalesce(1), 2)
+    assert whitening.by_length[12].count == len(rows)
+    np.testing.assert_allclose(whitening.by_length[12].explained, dense_whitening(rows, 2)[1], rtol=1e-9)
+
+
+def test_the_identity_error_of_many_components_and_of_later_vectors(spark):
+    draw = np.random.default_rng(1)
+    vectors, later = (vectors_frame(spark, enumerate(draw.normal(mean, size=(900, 200)))) for mean in (0, 3))
+    whitening = Whitening.fit(vectors.coalesce(2))
+    assert len(whitening.by_length[200].variances) == 200
+    assert whitening.identity_errors(whitening.transform(vectors))[200] < 1e-10
+
+    covariance = np.cov(np.transpose(whitened_rows(whitening.transform(later))), bias=True)
+    expected = np.abs(covariance - np.eye(200)).max()
+    assert whitening.identity_errors(whitening.transform(later)) == {200: pytest.approx(expected)}
+
+
 def test_odd_vectors_take_no_part_and_each_length_is_fitted_alone(spark):
     flat = [[1.0, 0.0, 5.0], [3.0, 0.0, 5.0], [1.0, 0.0, 5.0], [3.0, 0.0, 5.0]]
     odd = [None, [], [1.0, None, 2.0], [math.nan, 0.0, 0.0], [math.inf, 0.0, 0.0]]
@@ -88,6 +118,7 @@ def test_odd_vectors_take_no_part_and_each_length_is_fitted_alone(spark):
     whitened = [(-1,), (1,), (-1,), (1,), *[None] * 5, (-1,), (1,), (), (), ()]
     expected = [(vec_id, "mine", "mine", each) for vec_id, each in enumerate(whitened)]
     assert_rows(whitening.transform(vectors).drop("embedding"), expected)
+    assert whitening.identity_errors(whitening.transform(vectors)) == pytest.approx({1: 0, 2: 0, 3: 0})
     assert whitened_rows(whitening.transform(vectors_frame(spark, [(None, [1.0] * 9)]))) == [None]
 
 
