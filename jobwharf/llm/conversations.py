@@ -1,16 +1,16 @@
 """Repairing conversations, so that user and assistant take turns after at most one system message.
 
 A conversation is parsed in segments of bounded length, which hold roles and faults but no texts. Where it has
-several, each is parsed from every stack top at once. One pass over their summaries then picks the tops at which
-they meet, and that gives the same repair as a single parse would.
+several, each is parsed from every stack top at once. Their summaries are chained up a tree, and on the way down the
+tops at which they meet are picked. That gives the same repair as a single parse would, in tasks of bounded size.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache, partial
-from itertools import batched, groupby
+from functools import cache, partial, reduce
+from itertools import batched, groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -28,6 +28,8 @@ from jobwharf.operators.ordering import OrderedGroups
 from jobwharf.storage import write_and_read
 
 SEGMENT_ROWS = 5_000
+# One task takes the summaries of this many segments, or of this many groups of them.
+FAN_IN = 1_000
 FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -38,6 +40,8 @@ _SUMMARIES_AT_ONCE = 10_000
 _CROSSING = pa.struct(
     {"entry": pa.string(), "exit": pa.string(), "cost": pa.int64(), "steps": pa.int64(), "kept": pa.int64()}
 )
+_SUMMARY = pa.schema({"conversation": pa.string(), "segment": pa.int64(), "crossings": pa.list_(_CROSSING)})
+_WHOLE_ROUTE = {"entry": START, "exit": END, "steps_before": 0, "kept_before": 0}
 _ROUTE = pa.schema(
     {
         "conversation": pa.string(),
@@ -61,7 +65,7 @@ _STEP = pa.struct(
 
 
 def repair_conversations(
-    turns: DataFrame, costs: EditCosts = EditCosts(), segment_rows: int = SEGMENT_ROWS
+    turns: DataFrame, costs: EditCosts = EditCosts(), segment_rows: int = SEGMENT_ROWS, fan_in: int = FAN_IN
 ) -> DataFrame:
     """The cheapest repair of every conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -81,13 +85,13 @@ def repair_conversations(
     """
     if min(costs) < 0 or costs.insert == 0 or segment_rows < 1:
         raise ValueError("costs must not be negative, and an insertion and a segment must be more than nothing")
+    if fan_in < 2:
+        raise ValueError(f"a task must take at least two segments, not {fan_in}")
     rows = write_and_read(_described(turns))
     groups = _in_order(rows)
     placed = write_and_read(groups.rows().drop("text", "own"))
     segments = write_and_read(_segments(placed, segment_rows))
-    routed = segments.join(_routes(segments, costs), ["conversation", "segment"], "left").fillna(
-        {"entry": START, "exit": END, "steps_before": 0, "kept_before": 0}
-    )
+    routed = segments.join(_routes(segments, costs, fan_in), ["conversation", "segment"], "left").fillna(_WHOLE_ROUTE)
     script = F.arrow_udf(lambda *columns: _edit_scripts(costs, *columns), from_arrow_type(pa.list_(_STEP)))
     steps = routed.select("*", F.posexplode(script("tokens", "entry", "exit")).alias("index", "action")).select(
         "conversation",
@@ -187,12 +191,25 @@ def _rows_of(tokens: str) -> list[tuple[str, str | None]]:
     return list(zip(tokens[0::2], map(faults.get, tokens[1::2])))
 
 
-def _routes(segments: DataFrame, costs: EditCosts) -> DataFrame:
+def _routes(segments: DataFrame, costs: EditCosts, fan_in: int) -> DataFrame:
     """The stack tops at which the best repair enters and leaves each segment, where a conversation has several."""
     crossings = F.arrow_udf(lambda *columns: _crossings(costs, *columns), from_arrow_type(pa.list_(_CROSSING)))
     parts = segments.where("segment > 0 or not is_last")
     summaries = parts.select("conversation", "segment", crossings("tokens", "is_last").alias("crossings"))
-    return summaries.groupBy("conversation").applyInArrow(_cheapest_route, from_arrow_schema(_ROUTE))
+    return _routes_through(summaries, segments.agg(F.max("segment")).first()[0] or 0, fan_in)
+
+
+def _routes_through(summaries: DataFrame, last_segment: int, fan_in: int) -> DataFrame:
+    """Route each group of segments between its own two tops. To find these, the groups are routed as segments."""
+    grouped, group = summaries.withColumn("group", F.expr(f"segment div {fan_in}")), ["conversation", "group"]
+    if last_segment < fan_in:
+        bounded = grouped.withColumns({name: F.lit(value) for name, value in _WHOLE_ROUTE.items()})
+    else:
+        grouped = write_and_read(grouped)
+        groups = grouped.groupBy(*group).applyInArrow(_group_summary, from_arrow_schema(_SUMMARY))
+        routes = _routes_through(groups, last_segment // fan_in, fan_in)
+        bounded = grouped.join(routes.withColumnRenamed("segment", "group"), group)
+    return bounded.groupBy(*group).applyInArrow(_cheapest_route, from_arrow_schema(_ROUTE))
 
 
 def _crossings(costs: EditCosts, segments: pa.Array, are_last: pa.Array) -> pa.Array:
@@ -210,19 +227,39 @@ def _crossings(costs: EditCosts, segments: pa.Array, are_last: pa.Array) -> pa.A
     return pa.array(map(ways_through, segments.to_pylist(), are_last.to_pylist()), pa.list_(_CROSSING))
 
 
+def _group_summary(summaries: pa.Table) -> pa.Table:
+    crossings = reduce(_chained, summaries.sort_by("segment")["crossings"].to_pylist())
+    return pa.table([summaries["conversation"][:1], summaries["group"][:1], [crossings]], _SUMMARY)
+
+
+def _chained(ways: list[dict], later_ways: list[dict]) -> list[dict]:
+    """The cheapest crossings of two neighbouring stretches, again in the order of their audits."""
+    best = {}
+    for first, second in product(ways, later_ways):
+        if first["exit"] == second["entry"]:
+            tops = first["entry"], second["exit"]
+            totals = {name: first[name] + second[name] for name in ("cost", "steps", "kept")}
+            if tops not in best or totals["cost"] < best[tops]["cost"]:
+                best.pop(tops, None)
+                best[tops] = {"entry": first["entry"], "exit": second["exit"], **totals}
+    return list(best.values())
+
+
 def _cheapest_route(summaries: pa.Table) -> pa.Table:
     """Work out backwards what is left to pay from each top, then take the first crossing that pays no more."""
     summaries = summaries.sort_by("segment")
-    to_pay, choices = {END: 0}, []
+    start, end, steps_before, kept_before = (summaries[name][0].as_py() for name in _WHOLE_ROUTE)
+    to_pay, choices = {end: 0}, []
     for segment in reversed(range(len(summaries))):
         best = {}
         for way in summaries["crossings"][segment].as_py():
-            way["cost"] += to_pay[way["exit"]]
-            best[way["entry"]] = min(best.get(way["entry"], way), way, key=itemgetter("cost"))
+            if way["exit"] in to_pay:
+                way["cost"] += to_pay[way["exit"]]
+                best[way["entry"]] = min(best.get(way["entry"], way), way, key=itemgetter("cost"))
         to_pay = {entry: way["cost"] for entry, way in best.items()}
         choices.append({entry: (way["exit"], way["steps"], way["kept"]) for entry, way in best.items()})
 
-    route, entry, steps_before, kept_before = [], START, 0, 0
+    route, entry = [], start
     for choice in reversed(choices):
         top, steps, kept = choice[entry]
         route.append((entry, top, steps_before, kept_before))

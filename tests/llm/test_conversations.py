@@ -41,11 +41,11 @@ def test_the_parser_finds_the_least_cost_and_audit_of_every_short_conversation()
             assert cheapest_repairs(tokens, EditCosts())[END][:2] == naive_repair.repair(rows)[0][5:7], shape
 
 
-@pytest.mark.parametrize("segment_rows", [1, 3, 5_000])
-def test_repairs_are_the_cheapest_wherever_the_segments_end(spark, segment_rows):
+@pytest.mark.parametrize(("segment_rows", "fan_in"), [(1, 2), (1, 1_000), (2, 3), (3, 1_000), (5_000, 1_000)])
+def test_repairs_are_the_cheapest_wherever_the_segments_and_their_groups_end(spark, segment_rows, fan_in):
     conversations = jumbled_conversations(300)
     turns = frame(spark, TURN, [(conv_id, *row) for conv_id, rows in conversations.items() for row in rows])
-    steps = repair_conversations(turns, segment_rows=segment_rows)
+    steps = repair_conversations(turns, segment_rows=segment_rows, fan_in=fan_in)
 
     expected = {conv_id: naive_repair.repair(rows) for conv_id, rows in conversations.items()}
     assert_rows(summarise_repairs(steps), [(conv_id, *summary) for conv_id, (summary, _) in expected.items()])
@@ -77,6 +77,8 @@ def test_costs_decide_the_edits(spark):
         assert_rows(summarise_repairs(repair_conversations(turns, costs)).select("audit"), [(audit,)])
     with pytest.raises(ValueError):
         repair_conversations(turns, EditCosts(insert=0))
+    with pytest.raises(ValueError):
+        repair_conversations(turns, fan_in=1)
 
 
 def test_odd_and_very_long_texts_and_an_empty_table(spark):
