@@ -133,6 +133,14 @@ def load_new_files(spark: SparkSession, lake: str, output: str) -> DataFrame:
     return load.file_summary()
 
 
+@command
+def reload_changed_files(spark: SparkSession, lake: str, output: str) -> DataFrame:
+    """Like load-new-files, and also replace the postings of raw files that were written again since their load."""
+    load = IncrementalLoad(spark, output)
+    load.reload_changed_files(lake)
+    return load.file_summary()
+
+
 @command
 def compact_files(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Merge the lake's files into a new lake of one document per zone and month, and say what came from where."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf.functions.times import utc_month
@@ -27,9 +27,10 @@ def postings_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{lake.LAKE_POSTING}, file_month date", ["file_month"])
 
 
-def dated_entries(objects: DataFrame, epoch_times: bool = True) -> DataFrame:
-    """The ``document_entries`` of files, as the ``postings_table`` takes them."""
-    return lake.document_entries(lake.parse_documents(objects, file_month=utc_month("last_modified")), epoch_times)
+def dated_entries(objects: DataFrame, epoch_times: bool = True, **facts: Column) -> DataFrame:
+    """The ``document_entries`` of files, as the ``postings_table`` takes them, with any further ``facts``."""
+    documents = lake.parse_documents(objects, file_month=utc_month("last_modified"), **facts)
+    return lake.document_entries(documents, epoch_times)
 
 
 def file_quarantine(spark: SparkSession, path: str) -> Table:

@@ -63,14 +63,19 @@ def read_documents(
 
 def with_slices(whole: DataFrame, large: DataFrame, lake_dir: str, split_bytes: int) -> DataFrame:
     """Files that have been read ``whole``, together with the slices of some that are too ``large`` for that."""
-    documents = whole.withColumn("first_position", F.lit(None).cast("bigint"))
-    if not large.isEmpty():
-        documents = documents.unionByName(read_slices(large.drop("body"), lake_dir, _zone_array_path(), split_bytes))
-    return documents.drop("path")
+    documents = whole.drop("path").withColumn("first_position", F.lit(None).cast("bigint"))
+    if large.isEmpty():
+        return documents
+    return documents.unionByName(sliced_documents(large.drop("body"), lake_dir, split_bytes))
+
+
+def sliced_documents(files: DataFrame, lake_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like ``read_documents``, for just these non-empty ``files`` of a listing."""
+    return read_slices(files, lake_dir, _zone_array_path(), split_bytes).drop("path")
 
 
 def cut_off_documents(files: DataFrame, lake_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Like ``read_documents``, for what is left of those non-empty ``files`` of a listing that are cut off."""
+    """Like ``sliced_documents``, for what is left of those among the ``files`` that are cut off."""
     return read_cut_off(files, lake_dir, _zone_array_path(), split_bytes).drop("path")
 
 
@@ -116,8 +121,8 @@ def postings_of(entries: DataFrame) -> DataFrame:
     return entries.where("is_posting").drop("is_readable", "is_posting")
 
 
-def readable_files(entries: DataFrame) -> DataFrame:
-    return entries.where("is_readable and coalesce(position, 0) = 0").select("object_key")
+def readable_files(entries: DataFrame, *facts: str) -> DataFrame:
+    return entries.where("is_readable and coalesce(position, 0) = 0").select("object_key", *facts)
 
 
 def unreadable_files(entries: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwharf import storage
+from jobwharf.operators.grouping import Size, join_lookup
 from jobwharf.plans.lake import dated_entries, file_quarantine, postings_table
+from jobwharf.schemas import LISTING_ENTRY
 from jobwharf.sinks.tables import Table
 from jobwharf.sources import lake
 from jobwharf.sources.objects import empty_files, scan_files
@@ -14,6 +16,9 @@ from jobwharf.sources.slices import SPLIT_BYTES
 from jobwharf.sources.tables import FILES_PER_BATCH, file_stream_options
 from jobwharf.streaming.batches import run_batches
 
+# What tells one version of a file from another.
+_VERSION = ("size_bytes", "last_modified")
+
 
 class IncrementalLoad:
     """Three tables under ``output_dir``: the ``postings``, the files ``loaded`` and those in ``quarantine``."""
@@ -21,7 +26,7 @@ class IncrementalLoad:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark, self._state_dir = spark, f"{output_dir}/_state"
         self.postings = postings_table(spark, f"{output_dir}/postings")
-        self.loaded = Table(spark, f"{output_dir}/loaded", "object_key string")
+        self.loaded = Table(spark, f"{output_dir}/loaded", LISTING_ENTRY)
         self.quarantine = file_quarantine(spark, f"{output_dir}/quarantine")
 
     def load_new_files(
@@ -36,9 +41,9 @@ class IncrementalLoad:
             with storage.cached(batch) as files:
                 whole, large = files.where(F.isnotnull("body")), files.where(F.isnull("body"))
                 documents = lake.with_slices(whole, large, lake_dir, split_bytes)
-                with storage.cached(dated_entries(documents, epoch_times=False)) as entries:
+                with storage.cached(_entries(documents)) as entries:
                     self.postings.append(lake.postings_of(entries), name)
-                    self.loaded.append(lake.readable_files(entries), name)
+                    self.loaded.append(lake.readable_files(entries, *_VERSION), name)
                     self.quarantine.append(lake.unreadable_files(entries), name)
 
         empty = empty_files(self._spark, lake_dir, [lake.RAW_ZONE])
@@ -52,6 +57,28 @@ class IncrementalLoad:
         named = arrivals.where(is_large).drop("body")
         run_batches(arrivals.where(~is_large).unionByName(named, allowMissingColumns=True), self._state_dir, store)
 
+    def reload_changed_files(self, lake_dir: str, split_bytes: int = SPLIT_BYTES) -> None:
+        """Load the new files, and then those that were written again, which a file stream never looks at twice.
+
+        That happens when a run lands again or a broken upload is repeated. Only changed and quarantined files are
+        opened. Their postings take the place of the earlier ones in one step, which rewrites only the months that
+        held these. A file that is unreadable or gone keeps what it gave. A second call finishes a stopped one.
+        """
+        self.load_new_files(lake_dir, split_bytes=split_bytes)
+        files = scan_files(self._spark, lake_dir, [lake.RAW_ZONE]).drop("body")
+        seen = files.join(self._outcomes(), "object_key", "left_semi")
+        changed = seen.join(self.loaded.read(), ["object_key", *_VERSION], "left_anti")
+        with storage.staging_scope(self._spark):
+            entries = storage.write_and_read(_entries(lake.sliced_documents(changed, lake_dir, split_bytes)))
+            renewed = lake.readable_files(entries, *_VERSION)
+            if not renewed.isEmpty():
+                self._exchange_postings(renewed, lake.postings_of(entries).drop(*_VERSION))
+                self.loaded.replace(self.loaded.read().join(renewed, "object_key", "left_anti").union(renewed))
+
+        quarantined, loaded = self.quarantine.read(), self.loaded.read()
+        if not quarantined.join(loaded, "object_key", "left_semi").isEmpty():
+            self.quarantine.replace(quarantined.join(loaded, "object_key", "left_anti"))
+
     def file_summary(self) -> DataFrame:
         """One row per file seen: its ``outcome``, and what the table of postings holds from it."""
         contents = self.postings.read().groupBy("object_key").agg(
@@ -62,6 +89,19 @@ class IncrementalLoad:
         summary = self._outcomes().join(contents, "object_key", "left").fillna(0)
         return summary.select("object_key", lake.file_time("object_key").alias("file_time"), *summary.columns[1:])
 
+    def _exchange_postings(self, files: DataFrame, postings: DataFrame) -> None:
+        keys = files.select("object_key", F.lit(True).alias("is_stale"))
+        marked = join_lookup(self.postings.read(), keys, ["object_key"], ["position"], "left", Size.of(keys))
+        if months := self.postings.partitions_of(marked.where("is_stale")):
+            kept = marked.where(self.postings.is_in(months) & F.isnull("is_stale")).drop("is_stale")
+            self.postings.replace_partitions(months, kept.unionByName(postings))
+        else:
+            self.postings.append(postings)
+
     def _outcomes(self) -> DataFrame:
-        loaded = self.loaded.read().withColumn("outcome", F.lit("loaded"))
+        loaded = self.loaded.read().select("object_key", F.lit("loaded").alias("outcome"))
         return loaded.union(self.quarantine.read().withColumn("outcome", F.lit("unreadable")))
+
+
+def _entries(documents: DataFrame) -> DataFrame:
+    return dated_entries(documents, epoch_times=False, **{name: F.col(name) for name in _VERSION})
