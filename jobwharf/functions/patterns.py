@@ -16,10 +16,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A pattern may match anywhere and ignores case, also beyond ASCII.
 PATTERN_FLAGS = "(?diu)"
 
-# The plain part of Java's syntax. Flags, lookarounds, back references and the like are not looked into.
+_QUOTATION_OR_ESCAPE = re.compile(r"\\Q(?P<quoted>.*?)(?:\\E|\Z)|(?P<escape>\\.)", re.DOTALL)
+# The common part of Java's syntax. Comment mode, character codes, nested classes and the like are not looked into.
 _TOKEN = re.compile(
-    r"""(?P<open>\((?:\?:)?) | (?P<choice>\|)
-      | (?: \\(?P<escaped>[^0-9A-Za-z]) | (?P<plain>[^\\\[\](){}.*+?^$]) | (?P<close>\))
+    r"""(?P<flags>\(\?[dimsu-]*\)) | (?P<choice>\|)
+      | (?P<open>\( (?: \? (?: [dimsu-]*: | > | <\w+> | (?P<lookaround><?[=!]) ) )? )
+      | (?: \\(?P<escaped>[^0-9A-Za-z]) | (?P<plain>[^\\\[\](){}.*+?^$]) | (?P<close>\)) | \\[1-9][0-9]* | \\k<\w+>
           | [.^$] | \\[AbBdDsSwWzZnrt] | \\[pP]\{\w+\} | \[\^?+(?:[^\\\[\]]|\\[^0-9A-Za-z]|\\[dDsSwW])+\] )
         (?: (?: (?P<optional>[*?]|\{0+(?:,[0-9]*)?\}) | (?P<repeated>\+|\{[0-9]+(?:,[0-9]*)?\}) ) [?+]? )?""",
     re.VERBOSE,
@@ -66,18 +68,19 @@ def required_literals(pattern: Column | str) -> Column:
 
 def ways_to_match(pattern: str) -> list[Way]:
     """Whatever is not understood may match anything, so a real match always takes one of these ways."""
+    pattern = _QUOTATION_OR_ESCAPE.sub(lambda found: found["escape"] or re.escape(found["quoted"]), pattern)
     outer, choices, ways, at = [], [], _NOTHING, 0
     while token := _TOKEN.match(pattern, at, _LONGEST_PATTERN):
         at = token.end()
         if token["open"]:
-            outer.append((choices, ways))
+            outer.append((choices, ways, token["lookaround"]))
             choices, ways = [], _NOTHING
         elif token["choice"]:
             choices, ways = choices + ways, _NOTHING
         elif token["close"] and outer:
-            group, (choices, ways) = choices + ways, outer.pop()
-            ways = _followed_by(ways, group, token)
-        else:
+            group, (choices, ways, takes_no_text) = choices + ways, outer.pop()
+            ways = _followed_by(ways, _NOTHING if takes_no_text else group, token)
+        elif not token["flags"]:
             character = token["escaped"] or token["plain"]
             ways = _followed_by(ways, [(character,)] if character else _ANYTHING, token)
     return choices + ways if at == len(pattern) else _ANYTHING

@@ -63,7 +63,7 @@ def pattern_candidates(patterns: DataFrame, values: DataFrame) -> DataFrame:
     """For each ``field`` and ``pattern``, blocks of the ``candidates`` that it has to be run on.
 
     Every way for it to match probes a trigram index of the values. One that needs no three characters in a row, or
-    whose syntax is not plain, gets all values.
+    whose syntax is rare, gets all values.
     """
     values = values.select("field", "value").distinct()
     values = write_and_read(values.withColumn("id", F.monotonically_increasing_id()))

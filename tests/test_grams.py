@@ -52,8 +52,14 @@ def test_a_term_meets_few_texts_however_many_lengths_there_are(spark):
         ("colou?r [a-z]{2}x{0,3}", [{"colo", "r "}]),
         ("a(?:bc)+d", [{"abc", "bcd"}]),
         ("perth|", [{"perth"}, set()]),
-        ("(?!abc)def", [set()]),
-        (r"\Qa|b\E", [set()]),
+        ("(?!abc)def", [{"def"}]),
+        ("(?<!north |south )syd(?=n)ney", [{"sydney"}]),
+        (r"\Qa|b\E", [{"a|b"}]),
+        (r"\Qc++\E? \\Q.\Q(au", [{"c+", r" \Q", "(au"}]),
+        ("(?i)per(?-i:th)", [{"perth"}]),
+        (r"(?<name>ab)c\k<name>d\12(?>ef)", [{"abc", "d", "ef"}]),
+        ("(?x)a b c", [set()]),
+        (r"\x61bcd", [set()]),
     ],
 )
 def test_required_literals(pattern, literals):
@@ -70,6 +76,15 @@ def test_the_index_loses_no_match_of_any_pattern(spark):
     assert_rows(grams.pattern_matches(patterns, values), every_pair.distinct())
 
 
+def test_the_index_loses_no_match_of_flags_quotations_lookarounds_and_back_references(spark):
+    pieces = ["a", "ab", "aab", "bA", *"|().?*+", "{0}", "(?i)", "(?-i)", "(?s:a.b)", "(?=ab)", "(?!", "(?<=a|bb)"]
+    pieces += ["(?<!ab)", "(?>a|ab)", "(?<n>ab)", r"\k<n>", r"\1", "1", r"\Q", r"\E", r"\Qa.\E", "\\", "[a", "]"]
+    patterns, values = drawn_texts(7, pieces, 6_000, range(2, 7)), drawn_texts(8, "aaabbbA.1|", 200, range(12))
+    patterns, values = searches(spark, patterns, values)
+    every_pair = patterns.join(values, "field").where(matches(F.col("value")[0], "pattern"))
+    assert_rows(grams.pattern_matches(patterns, values), every_pair.distinct())
+
+
 def test_characters_that_match_regardless_of_case_have_one_caseless_form(spark):
     everything = "".join(each for each in map(chr, range(0x20000)) if each.lower() != each.upper())
     characters = frame(spark, "text string", zip(everything))
